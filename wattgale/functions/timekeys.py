@@ -38,24 +38,27 @@ def parse_day(text: Column | str) -> Column:
     return F.when(shaped, F.try_to_date(text))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The whole seconds from one time to another."""
-    return (end - start).cast("interval second").cast("bigint")
+def epoch_seconds(time: str) -> str:
+    """SQL for the seconds from 1970-01-01 00:00 to a time, on that time's own clock.
 
+    Calendar functions build several Java objects per row; on the facts, arithmetic on this number is far cheaper.
+    """
+    return f"to_unix_timestamp({time})"
 
-def local_time(utc: Column, zone: str = LOCAL_ZONE) -> Column:
-    """The wall-clock time of a UTC instant in `zone`.
 
-    Goes through `from_utc_timestamp`, which looks the zone up once, where `convert_timezone` does so for every row.
-    """
-    seconds = seconds_between(time_literal(datetime(1970, 1, 1)), utc)
-    offset = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
-    return utc + offset.cast("interval second")
+def local_seconds(utc: str, zone: str = LOCAL_ZONE) -> str:
+    """SQL for the `epoch_seconds` of the wall clock in `zone` at a UTC time."""
+    return f"unix_seconds(from_utc_timestamp(timestamp_seconds({epoch_seconds(utc)}), '{zone}'))"
+
+
+def day_of(seconds: str) -> str:
+    """SQL for the date that some `epoch_seconds` fall on."""
+    return f"date_from_unix_date(int(floor({seconds} / 86400)))"
 
 
-def date_key(day: Column | str) -> Column:
-    """A date as the number yyyymmdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+def date_key(day: str) -> Column:
+    """A date column as the number yyyymmdd."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def key_to_date(key: str) -> Column:
@@ -68,20 +71,19 @@ def season(month: Column) -> Column:
     return F.get(F.lit(list(SEASONS)), (month % 12 / 3).cast("int"))
 
 
-def hour_start(column: str) -> Column:
-    """The start of the hour that holds a time."""
-    return F.expr(f"CAST(date({column}) AS TIMESTAMP_NTZ) + CAST(hour({column}) AS INTERVAL HOUR)")
-
-
 def with_local_keys(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add period_start_local, date_key and half_hour (0 to 47) for period_start_utc.
 
     Slots follow the wall clock, so two are absent on the day clocks go forward and occur twice when they go back.
     """
-    local = rows.withColumn("period_start_local", local_time(F.col("period_start_utc"), zone))
-    return local.withColumns(
-        {
-            "date_key": date_key("period_start_local"),
-            "half_hour": F.expr("hour(period_start_local) * 2 + int(minute(period_start_local) >= 30)"),
-        }
-    )
+    return with_wall_clock_keys(rows.selectExpr("*", f"{local_seconds('period_start_utc', zone)} AS wall_clock"))
+
+
+def with_wall_clock_keys(rows: DataFrame) -> DataFrame:
+    """As `with_local_keys`, for rows that already hold their `local_seconds` in the column wall_clock."""
+    keys = {
+        "period_start_local": F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST(wall_clock AS INTERVAL SECOND)"),
+        "date_key": date_key(day_of("wall_clock")),
+        "half_hour": F.expr("int(pmod(wall_clock, 86400) DIV 1800)"),
+    }
+    return rows.withColumns(keys).drop("wall_clock")

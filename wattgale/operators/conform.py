@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattgale.domain import FACTS, FUEL_IDS, FUELS, INTENSITY_RANGE, LOCAL_ZONE
 from wattgale.functions.columns import aggregates, evaluated_once, lookup
 from wattgale.functions.numbers import finite, fits, round_as_written
-from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
+from wattgale.functions.timekeys import local_seconds, parse_minute, parse_second, with_local_keys, with_wall_clock_keys
 from wattgale.sources import documents
 
 WEATHER_LISTS = ("hourly.time", "hourly.wind_speed_100m", "hourly.shortwave_radiation", "hourly.temperature_2m")
@@ -32,8 +32,12 @@ def _clip(records: DataFrame, time: Column, name: str = "period_start_utc") -> D
     return records.withColumn(name, evaluated_once(time)).where(_inside_window(F.col(name)))
 
 
-def _one_per(rows: DataFrame, key: Sequence[str], **winners: str) -> DataFrame:
-    return rows.groupBy(*key).agg(*aggregates(window_start="max(window_start)", **winners))
+def _one_per(rows: DataFrame, key: Sequence[str], zone: str, **winners: str) -> DataFrame:
+    """One row per key, with the given aggregates and the local keys of its period_start_utc."""
+    # Converting an aggregate, not the key itself, stops filters on the local keys from repeating it for every input.
+    wall_clock = local_seconds("max(period_start_utc)", zone)
+    merged = rows.groupBy(*key).agg(*aggregates(window_start="max(window_start)", wall_clock=wall_clock, **winners))
+    return with_wall_clock_keys(merged)
 
 
 def _as_fact(rows: DataFrame, name: str) -> DataFrame:
@@ -54,13 +58,13 @@ def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
     """Forecast and actual intensity per half-hour. The first entry for a time wins; impossible values are blanked."""
     listed = downloads.select("*", F.posexplode(documents.entries("national")).alias("position", "entry"))
     timed = _clip(listed, parse_minute("entry.from"))
-    first = _one_per(timed, _GRID_PERIOD, reading="min_by(entry.intensity, position)").selectExpr(
+    first = _one_per(timed, _GRID_PERIOD, zone, reading="min_by(entry.intensity, position)").selectExpr(
         "*",
         f"if({_possible('reading.forecast')}, reading.forecast, NULL) AS forecast",
         f"if({_possible('reading.actual')}, reading.actual, NULL) AS actual",
         "reading.index AS intensity_index",
     )
-    return _as_fact(with_local_keys(first, zone), "national_intensity")
+    return _as_fact(first, "national_intensity")
 
 
 def national_mix(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -68,8 +72,8 @@ def national_mix(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     timed = _clip(downloads.select("*", F.inline(documents.entries("generation"))), parse_minute("from"))
     items = timed.selectExpr("*", "inline(generationmix)").where(F.col("fuel").isin(*FUELS)).where("perc IS NOT NULL")
     numbered = items.withColumn("fuel_id", lookup("fuel", FUEL_IDS))
-    shares = _one_per(numbered, [*_GRID_PERIOD, "fuel_id"], share_pct="max(perc)")
-    return _as_fact(with_local_keys(shares, zone), "national_mix")
+    shares = _one_per(numbered, [*_GRID_PERIOD, "fuel_id"], zone, share_pct="max(perc)")
+    return _as_fact(shares, "national_mix")
 
 
 def failed_documents(downloads: DataFrame) -> DataFrame:
@@ -90,9 +94,9 @@ def accepted_regional(records: DataFrame) -> DataFrame:
 def regional_intensity(accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Intensity per half-hour and region. Among repeats the greatest value and the greatest label win, separately."""
     merged = _one_per(
-        accepted, REGION_PERIOD, intensity="max(intensity.forecast)", intensity_index="max(intensity.index)"
+        accepted, REGION_PERIOD, zone, intensity="max(intensity.forecast)", intensity_index="max(intensity.index)"
     )
-    return _as_fact(with_local_keys(merged, zone), "regional_intensity")
+    return _as_fact(merged, "regional_intensity")
 
 
 def regional_shares(accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -103,8 +107,9 @@ def regional_shares(accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """
     items = accepted.selectExpr("*", "inline(generationmix)").where(fits("perc", 4, 1))
     known = items.where(F.col("fuel").isin(*FUELS))
-    merged = _one_per(known, REGION_PERIOD, **{fuel: f"max(perc) FILTER (WHERE fuel = '{fuel}')" for fuel in FUELS})
-    return with_local_keys(merged.withColumns({fuel: round_as_written(fuel, 1) for fuel in FUELS}), zone)
+    greatest = {fuel: f"max(perc) FILTER (WHERE fuel = '{fuel}')" for fuel in FUELS}
+    merged = _one_per(known, REGION_PERIOD, zone, **greatest)
+    return merged.withColumns({fuel: round_as_written(fuel, 1) for fuel in FUELS})
 
 
 def _row_per_fuel(wide: DataFrame, value: str) -> DataFrame:
@@ -166,10 +171,11 @@ def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> Da
     first = _one_per(
         on_sale,
         REGION_PERIOD,
+        zone,
         price_p_kwh=f"CAST(min_by(rate.p, {order}) AS DECIMAL(7,3))",
         product_code=f"min_by(product, {order})",
     )
-    return _as_fact(with_local_keys(first, zone), "prices")
+    return _as_fact(first, "prices")
 
 
 def rejected_prices(records: DataFrame, regions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgale.domain import CAPACITY_BASES, Fact
@@ -38,10 +38,10 @@ def repeated_keys(rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
     return count_per_grid(keys, **{rule: "sum(copies - 1)"})
 
 
-def is_unknown(column: str, dimension: DataFrame) -> Column:
-    """Whether a column holds a code that the same column of a dimension lacks. Null is not a code."""
-    known = dimension.select(F.col(column).alias("code")).where(F.col("code") == F.col(column).outer())
-    return F.col(column).isNotNull() & ~known.exists()
+def with_is_unknown(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """Add is_unknown: whether a column holds a code that is not a key of a dimension. Null is not a code."""
+    matched = rows.join(dimension.selectExpr(column, "true AS is_known"), column, "left")
+    return matched.selectExpr(*rows.columns, f"{column} IS NOT NULL AND is_known IS NULL AS is_unknown")
 
 
 def constraint_report(counts: Sequence[DataFrame], rules: Mapping[str, bool], grids: DataFrame) -> DataFrame:

@@ -34,17 +34,19 @@ def resolve_regions(warnings: DataFrame, areas: DataFrame) -> DataFrame:
     return with_region(codes, areas).select("code", "region_id", "matched_by", "messages")
 
 
-def counted_warnings(warnings: DataFrame) -> DataFrame:
-    """The messages that count as a loss, with the `day` they were issued."""
-    counted = warnings.where(F.lower("type").isin(*COUNTED_TYPES)).where("issued IS NOT NULL")
-    return counted.selectExpr("*", "date(issued) AS day")
-
-
-def flood_losses(warnings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Counted warnings per region and day, each one unit of loss.
+def daily_counts(warnings: DataFrame, areas: DataFrame) -> DataFrame:
+    """Counted `warnings` per region and day of issue, how many were `severe`, and when the last was issued.
 
     They are counted per code and day before the join, so an area with most of the messages brings one row a day.
     """
-    per_code = counted_warnings(warnings).groupBy("code", "day").agg(F.count("*").alias("messages"))
+    counted = warnings.where(F.lower("type").isin(*COUNTED_TYPES)).where("issued IS NOT NULL")
+    per_code = counted.groupBy("code", F.expr("date(issued) AS day")).agg(
+        *aggregates(warnings="count(*)", severe=f"count_if(lower(type) = '{SEVERE_TYPE}')", last_issued="max(issued)")
+    )
     days = with_region(per_code, areas).groupBy("region_id", "day")
-    return days.agg(*aggregates(warnings="sum(messages)", loss="double(sum(messages))"))
+    return days.agg(*aggregates(warnings="sum(warnings)", severe="sum(severe)", last_issued="max(last_issued)"))
+
+
+def flood_losses(warnings: DataFrame, areas: DataFrame) -> DataFrame:
+    """Counted warnings per region and day. Each is one unit of loss, severe or not."""
+    return daily_counts(warnings, areas).selectExpr("region_id", "day", "warnings", "double(warnings) AS loss")

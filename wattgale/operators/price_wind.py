@@ -6,9 +6,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, union_all
 from wattgale.functions.numbers import TOLERANCE, round_half_even
-from wattgale.functions.timekeys import key_to_date, local_time
+from wattgale.functions.timekeys import day_of, epoch_seconds, key_to_date, local_seconds
 
 
 def daily_price_wind(prices: DataFrame, weather: DataFrame, wind_zone: str | None = None) -> DataFrame:
@@ -16,15 +16,18 @@ def daily_price_wind(prices: DataFrame, weather: DataFrame, wind_zone: str | Non
 
     Prices count in their local day. Wind counts in its UTC day, or in that of `wind_zone` if one is given.
     """
-    hour = F.col("hour_start_utc")
-    wind_day = (local_time(hour, wind_zone) if wind_zone else hour).cast("date")
-    priced = prices.groupBy("grid_id", "date_key").agg(
-        *aggregates(price="double(sum(price_p_kwh)) / count(*)", prices="count(*)")
+    clock = local_seconds("hour_start_utc", wind_zone) if wind_zone else epoch_seconds("hour_start_utc")
+    readings = [
+        prices.select("grid_id", key_to_date("date_key").alias("day"), "price_p_kwh"),
+        weather.selectExpr("grid_id", f"{day_of(clock)} AS day", "wind_speed_100m"),
+    ]
+    means = aggregates(
+        price="try_divide(double(sum(price_p_kwh)), count(price_p_kwh))",
+        wind="try_divide(double(sum(wind_speed_100m)), count(wind_speed_100m))",
+        prices="count(price_p_kwh)",
+        winds="count(wind_speed_100m)",
     )
-    measured = weather.where("wind_speed_100m IS NOT NULL").groupBy("grid_id", wind_day.alias("day"))
-    windy = measured.agg(*aggregates(wind="double(sum(wind_speed_100m)) / count(*)", winds="count(*)"))
-    days = priced.withColumn("day", key_to_date("date_key")).join(windy, ["grid_id", "day"])
-    return days.select("grid_id", "day", "price", "wind", "prices", "winds")
+    return union_all(readings).groupBy("grid_id", "day").agg(*means).where("prices > 0 AND winds > 0")
 
 
 def storm_day_flags(days: DataFrame, damaging: DataFrame, min_regions: int = 3) -> DataFrame:

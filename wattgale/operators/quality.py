@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from wattgale.domain import CAPACITY_BASES, FUEL_IDS, INTENSITY_RANGE, TECHNOLOGIES
 from wattgale.functions.columns import aggregates, union_all
-from wattgale.functions.timekeys import seconds_between
-
-_HALF_HOUR_SECONDS = 1800
+from wattgale.functions.timekeys import day_of, epoch_seconds
 
 # What a table's rows are grouped by within a grid, where it is not the half-hour.
 _GROUP_COLUMN = {"weather": "hour_start_utc", "capacity": "technology"}
@@ -24,6 +22,11 @@ def _group_column(table: str) -> str:
     return _GROUP_COLUMN.get(table, "period_start_utc")
 
 
+def _half_hours(start: str, end: str) -> str:
+    """SQL for the whole half-hours from one time to another."""
+    return f"({epoch_seconds(end)} - {epoch_seconds(start)}) DIV 1800"
+
+
 @dataclass(frozen=True)
 class Check:
     """A count of failures per grid.
@@ -79,8 +82,7 @@ def not_empty(name: str, table: str) -> Check:
 
 def no_gaps(name: str, table: str) -> Check:
     """A warning that counts the half-hours missing between a grid's first and last; null without rows."""
-    seconds = "bigint(CAST(max(period_start_utc) - min(period_start_utc) AS INTERVAL SECOND))"
-    missing = f"{seconds} DIV {_HALF_HOUR_SECONDS} + 1 - count(*)"
+    missing = f"{_half_hours('min(period_start_utc)', 'max(period_start_utc)')} + 1 - count(*)"
     return Check(name, False, {table: "count(*)"}, missing, baseline=None, grouped=True)
 
 
@@ -192,7 +194,7 @@ def gap_runs(facts: Mapping[str, DataFrame]) -> DataFrame:
     than a month of one grid.
     """
     named = union_all(rows.selectExpr("grid_id", f"'{name}' AS fact", "period_start_utc") for name, rows in facts.items())
-    times = named.distinct().selectExpr("*", "trunc(date(period_start_utc), 'month') AS month")
+    times = named.distinct().selectExpr("*", f"trunc({day_of(epoch_seconds('period_start_utc'))}, 'month') AS month")
     inside = times.selectExpr(
         "grid_id",
         "fact",
@@ -205,11 +207,11 @@ def gap_runs(facts: Mapping[str, DataFrame]) -> DataFrame:
     between = months.selectExpr(
         "grid_id", "fact", "lag(last) OVER (PARTITION BY grid_id, fact ORDER BY month) AS earlier", "first AS later"
     )
-    steps = inside.unionByName(between).withColumn("seconds", seconds_between(F.col("earlier"), F.col("later")))
+    steps = inside.unionByName(between)
     return steps.selectExpr(
         "grid_id",
         "fact",
         "earlier + INTERVAL 30 MINUTES AS gap_start",
         "later AS gap_end",
-        f"seconds DIV {_HALF_HOUR_SECONDS} - 1 AS missing",
+        f"{_half_hours('earlier', 'later')} - 1 AS missing",
     ).where("missing > 0")

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.domain import CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS, SOURCES
+from wattgale.domain import CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates
 from wattgale.functions.numbers import TOLERANCE, round_half_away
-from wattgale.functions.timekeys import date_key, hour_start, key_to_date, season
+from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
 from wattgale.operators.conform import REGION_PERIOD
 
 WHOLE_GRID = "ALL"
@@ -22,18 +22,21 @@ _SUMMARY_KEY = ["grid_id", "period", "region_id"]
 
 
 def reporting_periods(
-    intensity: DataFrame, first: date = SOURCES["regional"].origin, last: date = CALENDAR_LAST_DAY
+    intensity: DataFrame,
+    zone: str = LOCAL_ZONE,
+    first: date = SOURCES["regional"].origin,
+    last: date = CALENDAR_LAST_DAY,
 ) -> DataFrame:
     """Inclusive date keys of each calendar year from `first`, and of L12M, up to each grid's latest regional day."""
-    latest = intensity.groupBy("grid_id").agg(F.max("date_key").alias("latest_key"))
-    bounds = latest.withColumn("year_ago", F.add_months(key_to_date("latest_key"), -12) + 1).withColumns(
-        {"trailing_key": date_key("year_ago"), "end_key": F.expr(f"least(latest_key, {last:%Y%m%d})")}
+    latest = with_local_keys(intensity.groupBy("grid_id").agg(F.max("period_start_utc").alias("period_start_utc")), zone)
+    bounds = latest.withColumn("year_ago", F.add_months(key_to_date("date_key"), -12) + 1).withColumns(
+        {"trailing_key": date_key("year_ago"), "end_key": F.expr(f"least(date_key, {last:%Y%m%d})")}
     )
     years = f"""transform(sequence({first.year}, {last.year}), year -> struct(
         string(year) AS period,
         greatest(year * 10000 + 101, {first:%Y%m%d}) AS from_key,
         least(year * 10000 + 1231, end_key) AS to_key))"""
-    trailing = "struct('L12M' AS period, trailing_key AS from_key, latest_key AS to_key)"
+    trailing = "struct('L12M' AS period, trailing_key AS from_key, date_key AS to_key)"
     return bounds.selectExpr("grid_id", f"inline(array_append({years}, {trailing}))").where("from_key <= to_key")
 
 
@@ -140,13 +143,13 @@ def region_half_hour(
     """
     recent = _in_last_12_months(shares, periods).join(regions, "region_id", "left_semi")
     mix = recent.fillna(0, list(FUELS)).where("imports < 100")
-    wind = weather.groupBy("hour_start_utc", "grid_id").agg(
+    wind = weather.groupBy(F.expr(f"{epoch_seconds('hour_start_utc')} AS hour"), "grid_id").agg(
         *aggregates(wind_speed_100m="double(sum(wind_speed_100m)) / nullif(count(wind_speed_100m), 0)")
     )
     joined = (
         mix.join(_region_prices(prices, regions), REGION_PERIOD, "left")
-        .withColumn("hour_start_utc", hour_start("period_start_utc"))
-        .join(wind, ["hour_start_utc", "grid_id"], "left")
+        .withColumn("hour", F.expr(f"floor({epoch_seconds('period_start_utc')} / 3600) * 3600"))
+        .join(wind, ["hour", "grid_id"], "left")
     )
     return joined.withColumn("season", season(F.expr("date_key DIV 100 % 100"))).selectExpr(
         "grid_id",

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import SOURCES
-from wattgale.operators.constraints import CAPACITY_KEY, constraint_report, count_per_grid, is_unknown, repeated_keys
+from wattgale.operators.constraints import (
+    CAPACITY_KEY,
+    constraint_report,
+    count_per_grid,
+    repeated_keys,
+    with_is_unknown,
+)
 from wattgale.plans.facts import FeedFacts
 
 # Whether breaking each rule stops a load. The others describe dirt that the loaders drop, set aside or keep.
@@ -23,8 +29,8 @@ RULES = {
 def check_constraints(facts: FeedFacts) -> DataFrame:
     """Per grid and rule, the unknown codes, missing values and repeated keys among its current downloads."""
     sources = facts.windows.withColumn("is_unknown", ~F.col("source").isin(*SOURCES))
-    regional = facts.records("regional").withColumn("is_unknown", is_unknown("region_id", facts.regions))
-    prices = facts.records("prices").withColumn("is_unknown", is_unknown("tariff_letter", facts.regions))
+    regional = with_is_unknown(facts.records("regional"), "region_id", facts.regions)
+    prices = with_is_unknown(facts.records("prices"), "tariff_letter", facts.regions)
     counts = [
         count_per_grid(sources, source_allowed="count_if(is_unknown)"),
         count_per_grid(regional, region_filled="count_if(region_id IS NULL)", region_allowed="count_if(is_unknown)"),

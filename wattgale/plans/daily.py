@@ -1,28 +1,48 @@
-"""The daily job."""
+"""The daily job, and the backfill that comes before its first run."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattgale.domain import SOURCES
 from wattgale.functions.columns import aggregates
+from wattgale.operators.freshness import is_settled
 from wattgale.operators.inventory import fact_row_counts
 from wattgale.plans import export
+from wattgale.plans.facts import Facts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.sources.publishing import Releases
 from wattgale.sources.tables import Tables
 
 
+def bring_up_to_date(tables: Tables, warehouse: Warehouse, now: datetime) -> Facts:
+    """Set the warehouse up, log the downloads, load what is pending, and return the stored facts."""
+    warehouse.set_up(tables)
+    warehouse.log(tables["downloads"])
+    warehouse.load(tables, now)
+    return warehouse.read()
+
+
+def backfill(tables: Tables, warehouse: Warehouse, now: datetime) -> None:
+    """Load settled history one source at a time, so that a restart skips the sources that are done.
+
+    Settled windows are not fetched again. Keeping them apart from the provisional ones, which the daily job loads,
+    means that the bulk of the warehouse never holds replaced rows and is read without a join.
+    """
+    warehouse.set_up(tables)
+    warehouse.log(tables["downloads"])
+    for source in SOURCES:
+        warehouse.load(tables, now, only=(F.col("source") == source) & is_settled())
+
+
 def run_daily(tables: Tables, warehouse: Warehouse, releases: Releases, now: datetime) -> DataFrame:
     """Set up, log the downloads, load what is pending, check the stored facts and publish the grids that pass.
 
     Safe to repeat: a second run continues from the ledger. Returns a report with one row per grid, taken from what
     is stored and published.
     """
-    warehouse.set_up(tables)
-    warehouse.log(tables["downloads"])
-    warehouse.load(tables, now)
-    facts = warehouse.read()
+    facts = bring_up_to_date(tables, warehouse, now)
     gate = export.check_and_publish(facts, releases, now)
 
     windows = facts.windows.groupBy("grid_id").agg(F.count("*").alias("windows"))

@@ -19,9 +19,16 @@ FEEDS = {"regional": "regional_feed", "weather": "weather_feed", "prices": "pric
 class Facts(Mapping[str, DataFrame]):
     """The eight facts by name, and as "pending" the windows that are not loaded."""
 
-    def __init__(self, windows: DataFrame, regions: DataFrame):
+    def __init__(self, windows: DataFrame, regions: DataFrame, zone: str):
         self.windows = windows
         self.regions = regions
+        self.zone = zone
+        self._plans: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._plans:
+            self._plans[name] = self._plan(name)
+        return self._plans[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter([*FACTS, "pending"])
@@ -34,6 +41,10 @@ class Facts(Mapping[str, DataFrame]):
         """One row per grid that has a window."""
         return self.windows.select("grid_id").distinct()
 
+    @abstractmethod
+    def _plan(self, name: str) -> DataFrame:
+        """The rows of one table; a KeyError if there is none of that name."""
+
     @property
     @abstractmethod
     def regional_shares(self) -> DataFrame:
@@ -48,9 +59,8 @@ class FeedFacts(Facts):
     """The facts of the downloads in `windows`, computed from the input tables each time they are read."""
 
     def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE):
-        super().__init__(windows, tables["grid_regions"])
+        super().__init__(windows, tables["grid_regions"], zone)
         self.tables = tables
-        self.zone = zone
 
     @classmethod
     def of_latest(cls, tables: Tables, zone: str = LOCAL_ZONE) -> "FeedFacts":
@@ -69,11 +79,11 @@ class FeedFacts(Facts):
     def _accepted_regional(self) -> DataFrame:
         return conform.accepted_regional(self.records("regional"))
 
-    @property
+    @shared
     def regional_shares(self) -> DataFrame:
         return conform.regional_shares(self._accepted_regional, self.zone)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _plan(self, name: str) -> DataFrame:
         match name:
             case "national_intensity":
                 return conform.national_intensity(self.documents("national"), self.zone)

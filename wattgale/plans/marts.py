@@ -53,7 +53,8 @@ class Marts:
 
     @shared
     def reporting_periods(self) -> DataFrame:
-        return materialise(regional.reporting_periods(self.facts["regional_intensity"]), "reporting-periods")
+        periods = regional.reporting_periods(self.facts["regional_intensity"], self.facts.zone)
+        return materialise(periods, "reporting-periods")
 
     @shared
     def recent_facts(self) -> Facts:

@@ -14,11 +14,11 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
-from wattgale.functions.columns import union_all
+from wattgale.functions.columns import aggregates, union_all
 from wattgale.functions.timekeys import time_literal
 from wattgale.operators import conform, constraints, dimensions, ledger
 from wattgale.plans.facts import FEEDS, Facts, FeedFacts
@@ -147,14 +147,17 @@ class Load:
     def __init__(self, warehouse: Warehouse, tables: Tables, pending: DataFrame):
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
-        self._windows = materialise(pending.select(*ledger.LEDGER_COLUMNS), "pending-windows")
-        spans = self._windows.groupBy("source").agg(F.min("download_id"), F.max("download_id")).collect()
-        self.sources = [source for source, _, _ in spans]
+        observed = Observation()
+        id_range = "array(min(if(source = '{0}', download_id, NULL)), max(if(source = '{0}', download_id, NULL)))"
+        measured = pending.observe(observed, *aggregates(**{source: id_range.format(source) for source in SOURCES}))
+        self._windows = materialise(measured.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
+        id_ranges = {source: ids for source, ids in observed.get.items() if ids[0] is not None}
+        self.sources = list(id_ranges)
         # The range of pending ids reaches the Parquet scan, so a daily load skips the feeds' older row groups.
         narrowed = {
-            FEEDS[source]: tables[FEEDS[source]].where(F.col("download_id").between(first, last))
-            for source, first, last in spans
-            if source in FEEDS
+            feed: tables[feed].where(F.col("download_id").between(*id_ranges[source]))
+            for source, feed in FEEDS.items()
+            if source in id_ranges
         }
         self._facts = FeedFacts(tables.replacing(**narrowed), self._windows, warehouse.zone)
 
@@ -197,7 +200,7 @@ class StoredFacts(Facts):
     """The facts that one version of the ledger points to."""
 
     def __init__(self, warehouse: Warehouse, windows: DataFrame, regions: DataFrame, ranges: DataFrame | None = None):
-        super().__init__(windows, regions)
+        super().__init__(windows, regions, warehouse.zone)
         self._warehouse = warehouse
         self._ranges = ranges
 
@@ -220,7 +223,7 @@ class StoredFacts(Facts):
         reader = warehouse.spark.read.schema(schema).option("basePath", f"{warehouse.root}/{name}")
         return reader.parquet(*(warehouse.load_folder(name, load_id) for load_id in load_ids))
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _plan(self, name: str) -> DataFrame:
         """Loads that are wholly current are read as they are; only the others are joined to the replaced windows."""
         if name == "pending":
             return self.windows.where("loaded_at IS NULL").where(F.col("source").isin(*SOURCES))
@@ -237,7 +240,7 @@ class StoredFacts(Facts):
             rows = rows.join(self._ranges, "grid_id").where(f"{day} BETWEEN first_day AND last_day")
         return rows.selectExpr(*FACTS[name].columns, "window_start")
 
-    @property
+    @shared
     def regional_shares(self) -> DataFrame:
         return conform.shares_of_mix(self["regional_mix"])
 

@@ -28,6 +28,11 @@ def hazard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.contents()
 
 
+def gust_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's exact damage threshold, also for regions outside the portfolio."""
+    return storms.gust_thresholds(_hazards(spark, data_dir).gusts)
+
+
 def approx_gust_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every site's and region's damage threshold, from one pass over the gusts."""
     return storms.approx_gust_thresholds(_hazards(spark, data_dir).gusts)

@@ -31,6 +31,11 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_constraints(feed_facts(spark, data_dir))
 
 
+def failed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows behind the pending_loads check, with the download that cannot be loaded and the reason."""
+    return feed_facts(spark, data_dir)["pending"]
+
+
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of missing half-hours behind the two gap checks, so that they can be fetched again."""
     facts = feed_facts(spark, data_dir)

@@ -44,4 +44,4 @@ def stream_flood_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     table = flood_counts.count_table(spark, f"{root}/counts")
     consume = partial(flood_counts.update_counts, f"{root}/landing", f"{root}/progress", hazards.areas, table)
     replay(hazards.warnings.drop("office", "name"), f"{root}/landing", ["issued", "code"], consume)
-    return table.read()
+    return table.read().drop("batch_id")

@@ -11,7 +11,7 @@ from wattgale.operators import inventory, ledger
 from wattgale.plans import daily, export
 from wattgale.plans.facts import FeedFacts
 from wattgale.plans.warehouse import Warehouse
-from wattgale.queries import AS_OF, feed_facts
+from wattgale.queries import AS_OF
 from wattgale.sources.publishing import Releases
 from wattgale.sources.storage import scratch_folder
 from wattgale.sources.tables import Tables
@@ -86,9 +86,21 @@ def resume_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     )
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Load the downloads in two steps, compact away the replaced rows, and count what each grid and fact holds."""
+    tables, warehouse = Tables(spark, data_dir), _new_warehouse(spark)
+    for step in ("loaded_at IS NOT NULL", "loaded_at IS NULL"):
+        warehouse.log(tables["downloads"].where(step))
+        warehouse.load(tables, now)
+    warehouse.compact()
+    facts = warehouse.read()
+    return inventory.load_report(facts, facts.windows)
+
+
 def export_marts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Publish the marts and checks of all grids without a gate, and count the records and nulls in the files."""
-    facts, releases = feed_facts(spark, data_dir), Releases(spark, scratch_folder(spark, "published"))
+    warehouse, releases = _new_warehouse(spark), Releases(spark, scratch_folder(spark, "published"))
+    facts = daily.bring_up_to_date(Tables(spark, data_dir), warehouse, now)
     export.publish(facts, export.all_checks(facts, now), releases, now)
     return export.release_contents(releases)
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
     file_system, location = _locate(spark, path)

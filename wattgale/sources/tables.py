@@ -3,6 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wattgale.sources.storage import stored_bytes
 
 MIX_TYPE = "ARRAY<STRUCT<fuel: STRING, perc: DOUBLE>>"
 REGIONAL_INTENSITY_TYPE = "STRUCT<forecast: INT, index: STRING>"
@@ -48,6 +51,23 @@ SCHEMAS = {
     ),
 }
 
+# These feeds hold a whole series in each row, at about two stored bytes a reading, so few bytes are much work.
+_SERIES_FEEDS = ("weather_feed", "price_feed", "gust_feed")
+_FEED_BYTES_PER_TASK = 96 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def columns(table: str) -> list[str]:
+    """The column names of an input table."""
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
+def _spread(feed: DataFrame, size: int) -> DataFrame:
+    """Deal a small feed out over the cores that its few file splits would leave idle. A large one is left alone."""
+    tasks = min(feed.sparkSession.sparkContext.defaultParallelism, size // _FEED_BYTES_PER_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return feed.repartition(tasks) if tasks >= 4 * splits else feed
+
 
 class Tables:
     """The input tables by name: `<folder>/<name>.parquet`, unless a DataFrame is given in its place."""
@@ -62,7 +82,9 @@ class Tables:
             return self._frames[name]
         if self._folder is None:
             raise KeyError(f"no folder and no DataFrame was given for table {name}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        path = f"{self._folder}/{name}.parquet"
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return _spread(rows, stored_bytes(self.spark, path)) if name in _SERIES_FEEDS else rows
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""

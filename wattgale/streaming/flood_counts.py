@@ -1,43 +1,44 @@
 """Daily flood warning counts per region, kept current as warnings arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattgale.functions.columns import aggregates
 from wattgale.operators import floods
 from wattgale.sources.storage import SnapshotTable
-from wattgale.sources.tables import SCHEMAS
-from wattgale.streaming.runner import catch_up, upsert
-
-_KEY = ["region_id", "day"]
-_SCHEMA = "region_id BIGINT, day DATE, warnings BIGINT, severe BIGINT, last_issued TIMESTAMP_NTZ"
-
+from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
 
-def daily_counts(warnings: DataFrame, areas: DataFrame) -> DataFrame:
-    """Counted and severe warnings per region and day, with the time of the last. `warnings` may be a stream.
-
-    There is no watermark, so no warning is too late. The state is one row per region and day, however many arrive.
-    """
-    placed = floods.with_region(floods.counted_warnings(warnings.select("issued", "code", "type")), areas)
-    return placed.groupBy(*_KEY).agg(
-        *aggregates(
-            warnings="count(*)", severe=f"count_if(lower(type) = '{floods.SEVERE_TYPE}')", last_issued="max(issued)"
-        )
-    )
+# batch_id is the last batch that added to the row.
+_SCHEMA = "region_id BIGINT, day DATE, warnings BIGINT, severe BIGINT, last_issued TIMESTAMP_NTZ, batch_id BIGINT"
 
 
 def count_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The stored table of daily counts."""
+    """The stored table of daily counts. It belongs with one checkpoint: start a new table with a new checkpoint."""
     return SnapshotTable(spark, path, _SCHEMA)
 
 
+def add_batch(stored: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+    """The stored counts plus those of one batch. A day that already holds this batch stays as it is."""
+    key = ["region_id", "day"]
+    unseen = counts.join(stored.where(F.col("batch_id") >= batch_id), key, "left_anti")
+    days = stored.unionByName(unseen.withColumn("batch_id", F.lit(batch_id))).groupBy(*key)
+    return days.agg(
+        *aggregates(warnings="sum(warnings)", severe="sum(severe)", last_issued="max(last_issued)"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def update_counts(
-    landing: str, checkpoint: str, areas: DataFrame, table: SnapshotTable, files_per_batch: int = 10_000
+    landing: str, checkpoint: str, areas: DataFrame, table: SnapshotTable, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Bring `table` up to date with the warnings that have landed since the last call.
+    """Bring `table` up to date with the warnings that have landed since the last call. None is too late.
 
-    Each batch yields the new totals of the days it changed, not increments, so repeating one counts nothing twice.
+    The table is the state. Each batch goes through the batch operator, which counts per area code before it joins;
+    a streaming aggregate would have to join first, and send a much-warned area's messages to one task.
     """
-    reader = table.spark.readStream.schema(SCHEMAS["flood_warnings"]).option("maxFilesPerTrigger", files_per_batch)
-    catch_up(daily_counts(reader.parquet(landing), areas), checkpoint, partial(upsert, table, _KEY))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.replace(add_batch(table.read(), floods.daily_counts(batch, areas), batch_id))
+
+    warnings = file_stream(table.spark, "flood_warnings", landing, files_per_batch)
+    catch_up(warnings.select("issued", "code", "type"), checkpoint, apply)

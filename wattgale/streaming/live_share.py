@@ -1,7 +1,6 @@
 """Each region's clean share in the newest half-hour, from the live regional feed."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +9,17 @@ from wattgale.domain import CLEAN_FUELS
 from wattgale.functions.columns import evaluated_once
 from wattgale.functions.timekeys import parse_minute
 from wattgale.sources.storage import SnapshotTable
-from wattgale.sources.tables import SCHEMAS
-from wattgale.streaming.runner import catch_up, upsert
+from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
 
 _KEY = ["grid_id", "region_id"]
 _SCHEMA = "grid_id BIGINT, region_id BIGINT, period_start_utc TIMESTAMP_NTZ, download_id BIGINT, clean_pct DOUBLE"
 
 
+def _newest(shares: DataFrame) -> DataFrame:
+    newest = F.expr("max(struct(period_start_utc, download_id, clean_pct)) AS newest")
+    return shares.groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*")
+
+
 def latest_clean_share(feed: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS) -> DataFrame:
     """Per grid and region, the clean share of its latest half-hour. `feed` may be a table or a stream.
 
@@ -32,8 +35,7 @@ def latest_clean_share(feed: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS
     first = listed.selectExpr("*", *(f"get(shares, int(array_position(fuels, '{f}')) - 1) AS {f}" for f in fuels))
     *clean, imports = (f"if(abs({fuel}) < double('inf'), {fuel}, 0)" for fuel in fuels)
     clean_pct = f"100 * ({' + '.join(clean)}) / greatest(100 - {imports}, 1) AS clean_pct"
-    newest = F.expr(f"max(struct(period_start_utc, download_id, {clean_pct})) AS newest")
-    return first.groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*")
+    return _newest(first.selectExpr("*", clean_pct))
 
 
 def share_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -41,7 +43,11 @@ def share_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, _SCHEMA)
 
 
-def update_shares(landing: str, checkpoint: str, table: SnapshotTable, files_per_batch: int = 10_000) -> None:
+def update_shares(landing: str, checkpoint: str, table: SnapshotTable, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Bring `table` up to date with the regional feed rows that have landed since the last call."""
-    reader = table.spark.readStream.schema(SCHEMAS["regional_feed"]).option("maxFilesPerTrigger", files_per_batch)
-    catch_up(latest_clean_share(reader.parquet(landing)), checkpoint, partial(upsert, table, _KEY))
+
+    def apply(changed: DataFrame, _: int) -> None:
+        table.replace(_newest(table.read().unionByName(changed)))
+
+    feed = file_stream(table.spark, "regional_feed", landing, files_per_batch)
+    catch_up(latest_clean_share(feed), checkpoint, apply)

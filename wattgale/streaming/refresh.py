@@ -11,11 +11,16 @@ from wattgale.plans.facts import Facts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.sources.storage import scratch_folder
 from wattgale.sources.tables import SCHEMAS, Tables
-from wattgale.streaming.runner import catch_up
+from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
 
 
 def refresh_warehouse(
-    landing: str, checkpoint: str, tables: Tables, warehouse: Warehouse, now: datetime, files_per_batch: int = 10_000
+    landing: str,
+    checkpoint: str,
+    tables: Tables,
+    warehouse: Warehouse,
+    now: datetime,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Log and load the downloads that have landed since the last call. Their feed records must be in `tables`.
 
@@ -24,7 +29,7 @@ def refresh_warehouse(
     """
     spark = warehouse.spark
 
-    def load_batch(batch: DataFrame) -> None:
+    def load_batch(batch: DataFrame, _: int) -> None:
         # Each fact reads only its own columns and source from a written batch, and with adaptive execution.
         folder = f"{scratch_folder(spark, 'arrivals')}/rows"
         batch.where(F.col("source").isin(*SOURCES)).write.parquet(folder)
@@ -32,8 +37,7 @@ def refresh_warehouse(
         warehouse.log(arrivals)
         warehouse.load(tables.replacing(downloads=arrivals), now)
 
-    reader = spark.readStream.schema(SCHEMAS["downloads"]).option("maxFilesPerTrigger", files_per_batch)
-    catch_up(reader.parquet(landing), checkpoint, load_batch)
+    catch_up(file_stream(spark, "downloads", landing, files_per_batch), checkpoint, load_batch)
 
 
 def window_report(facts: Facts) -> DataFrame:

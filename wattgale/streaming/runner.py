@@ -2,27 +2,26 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgale.sources.storage import SnapshotTable
+from wattgale.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 10_000
 
-def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], None]) -> None:
-    """Pass everything that is new since `checkpoint` to `handle` in batches, then stop.
 
-    After a failure the last batch is passed again, so `handle` must be safe to repeat.
-    """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def file_stream(spark: SparkSession, table: str, landing: str, files_per_batch: int) -> DataFrame:
+    """The rows of an input table, as a stream of the Parquet files that land in a folder."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+
 
+def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that is new since `checkpoint` to `handle` in numbered batches, then stop.
 
-def upsert(table: SnapshotTable, key: Sequence[str], updates: DataFrame) -> None:
-    """Replace the stored rows that have the key of an update, and add the other updates. Safe to repeat."""
-    rows = table.read().selectExpr("*", "false AS is_update").unionByName(updates.selectExpr("*", "true AS is_update"))
-    values = ", ".join(column for column in updates.columns if column not in key)
-    merged = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), is_update) AS newest"))
-    table.replace(merged.select(*key, "newest.*"))
+    After a failure the last batch is passed again, so `handle` must be safe to repeat.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(
