@@ -6,6 +6,10 @@ import pytest
 from wattgale.session import create_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the subfolder of TEST_DATA_DIR to run whole queries on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session whose time zone is deliberately neither UTC nor the warehouse's."""
@@ -24,11 +28,6 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir(request) -> str:
+    """The folder of sample tables that whole queries are run on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))

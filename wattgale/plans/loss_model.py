@@ -192,7 +192,7 @@ def _price_records(model: LossModel, facts: Facts) -> DataFrame:
     days = price_wind.daily_price_wind(facts["prices"], facts["weather"])
     relative = materialise(price_wind.relative_price(days), "relative-prices")
     deciles = price_wind.wind_deciles(relative).selectExpr("grid_id", "struct(* EXCEPT (grid_id)) AS decile")
-    nested = deciles.groupBy("grid_id").agg(F.expr("sort_array(collect_list(decile)) AS deciles"))
+    nested = deciles.groupBy("grid_id").agg(F.expr("sort_array(collect_list(decile)) AS wind_deciles"))
     summary = price_wind.price_wind_summary(price_wind.storm_day_flags(relative, model.damaging_gusts))
     return summary.join(nested, "grid_id")
 

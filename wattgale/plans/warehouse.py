@@ -153,6 +153,7 @@ class Load:
         self._windows = materialise(measured.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
         id_ranges = {source: ids for source, ids in observed.get.items() if ids[0] is not None}
         self.sources = list(id_ranges)
+        self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in id_ranges}
         # The range of pending ids reaches the Parquet scan, so a daily load skips the feeds' older row groups.
         narrowed = {
             feed: tables[feed].where(F.col("download_id").between(*id_ranges[source]))
@@ -163,7 +164,7 @@ class Load:
 
     def write(self, facts: Sequence[str]) -> None:
         """Write the windows' rows of some facts, and set aside the feed rows of their sources that are rejected."""
-        fed = [FACTS[name] for name in facts if FACTS[name].source in self.sources]
+        fed = [FACTS[name] for name in facts if name in self._unwritten]
         tasks = [partial(self._write_fact, fact.name) for fact in fed]
         tasks += [partial(self._set_aside, source) for source in {fact.source for fact in fed}]
         in_parallel(self._warehouse.spark, tasks)
@@ -171,6 +172,7 @@ class Load:
     def _write_fact(self, name: str) -> None:
         rows = constraints.enforce(self._facts[name], FACTS[name])
         rows.write.parquet(self._warehouse.load_folder(name, self.id))
+        self._unwritten.remove(name)
 
     def _set_aside(self, source: str) -> None:
         if (rejected := self._facts.rejected(source)) is not None:
@@ -178,6 +180,8 @@ class Load:
 
     def commit(self, now: datetime) -> None:
         """Mark the windows as loaded at `now` and living in this load; for the failed ones, record the reason."""
+        if self._unwritten:
+            raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
         outcomes = self._windows.selectExpr("download_id", "true AS attempted")
         if documented := [source for source in self.sources if source in DOCUMENT_SOURCES]:
             failed = conform.failed_documents(self._facts.documents(*documented))
