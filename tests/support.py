@@ -29,12 +29,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def by_sql(name: str, data_dir: str, **filters: str) -> pa.Table:
-    """The result of a SQL statement over a folder of tables, some of which may be narrowed by a condition."""
+def by_sql(name: str, data_dir: str) -> pa.Table:
+    """The result of a SQL statement over a folder of tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            source = f"'{data_dir}/{table}.parquet' WHERE {filters.get(table, 'true')}"
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM {source}")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return connection.sql(sql.statement(name)).to_arrow_table()
 
 

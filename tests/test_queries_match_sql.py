@@ -3,7 +3,6 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
 from tests.support import assert_same_rows, by_sql
@@ -16,25 +15,6 @@ QUERIES = {
     if function.__module__ == module.__name__
 }
 
-# These compare the warehouse of the loaded downloads (`earlier`) with that of all downloads (`later`).
-TWO_STEP_SQL = {
-    "incremental_load": """
-        SELECT grid_id, fact, window_start, later.download_id, coalesce(earlier.row_count, 0) AS rows_before,
-               if(later.failed, rows_before, later.row_count) AS rows_after, NOT later.failed AS loaded
-        FROM later LEFT JOIN earlier USING (grid_id, fact, window_start) WHERE later.loaded_at IS NULL""",
-    "compact_warehouse": """
-        SELECT grid_id, fact, coalesce(sum(if(later.failed, earlier.row_count, later.row_count)), 0)::BIGINT AS row_count,
-               count(*) FILTER (WHERE later.failed) AS failed_windows
-        FROM (SELECT DISTINCT grid_id FROM ledger) CROSS JOIN facts
-        LEFT JOIN later USING (grid_id, fact) LEFT JOIN earlier USING (grid_id, fact, window_start) GROUP BY ALL""",
-    "warehouse_status": """
-        SELECT grid_id, source, count(*) AS windows, count(*) - count(loaded_at) AS not_loaded,
-               min(window_start) AS first_window, max(window_end) AS last_window,
-               round(sum(compressed_bytes) / 1048576, 1) AS mib_compressed, coalesce(max(stored), 0) AS fact_rows
-        FROM ledger LEFT JOIN (SELECT grid_id, source, sum(row_count)::BIGINT AS stored FROM earlier GROUP BY ALL)
-        USING (grid_id, source) GROUP BY ALL""",
-}
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
@@ -45,16 +25,6 @@ def results(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", TWO_STEP_SQL)
-def test_query_matches_sql_before_and_after_the_pending_downloads(results, data_dir, name):
-    with duckdb.connect() as connection:
-        connection.register("earlier", by_sql("window_rows", data_dir, downloads="loaded_at IS NOT NULL"))
-        connection.register("later", by_sql("window_rows", data_dir))
-        connection.register("ledger", by_sql("latest_downloads", data_dir))
-        connection.register("facts", by_sql("fact_sources", data_dir))
-        assert_same_rows(results[name].result(), connection.sql(TWO_STEP_SQL[name]).to_arrow_table())
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
 def test_query_matches_sql(results, data_dir, name):
     assert_same_rows(results[name].result(), by_sql(name, data_dir))

@@ -28,7 +28,9 @@ def position_in(value: Column | str, choices: Sequence[str]) -> Column:
 
 def lookup(key: Column | str, table: Mapping) -> Column:
     """The entry for `key` in a small constant table, or null if there is none."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)
+    key = F.col(key) if isinstance(key, str) else key
+    (first, value), *others = table.items()
+    return reduce(lambda cases, case: cases.when(key == case[0], F.lit(case[1])), others, F.when(key == first, F.lit(value)))
 
 
 def aggregates(**expressions: str) -> list[Column]:

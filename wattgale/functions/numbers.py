@@ -23,12 +23,9 @@ def fits(value: Column | str, precision: int, scale: int) -> Column:
 def round_as_written(column: str, digits: int) -> Column:
     """A double column rounded half away from zero on its shortest decimal form, so that 1.15 gives 1.2.
 
-    Equal to `round`, without turning each number into text: the value is compared with the double nearest to the
-    half above it.
+    `round` turns each number into text. Most published numbers need no rounding, and skip that.
     """
-    scale = f"1e{digits}"
-    units = f"floor(abs({column}) * {scale})"
-    return F.expr(f"signum({column}) * ({units} + int(abs({column}) >= ({units} + 0.5D) / {scale})) / {scale} + 0D")
+    return F.expr(f"if(rint({column} * 1e{digits}) / 1e{digits} = {column}, {column}, round({column}, {digits}))")
 
 
 def round_half_away(expression: str, digits: int) -> Column:

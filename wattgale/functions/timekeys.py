@@ -76,14 +76,10 @@ def with_local_keys(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Slots follow the wall clock, so two are absent on the day clocks go forward and occur twice when they go back.
     """
-    return with_wall_clock_keys(rows.selectExpr("*", f"{local_seconds('period_start_utc', zone)} AS wall_clock"))
-
-
-def with_wall_clock_keys(rows: DataFrame) -> DataFrame:
-    """As `with_local_keys`, for rows that already hold their `local_seconds` in the column wall_clock."""
+    clocked = rows.selectExpr("*", f"{local_seconds('period_start_utc', zone)} AS wall_clock")
     keys = {
         "period_start_local": F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST(wall_clock AS INTERVAL SECOND)"),
         "date_key": date_key(day_of("wall_clock")),
         "half_hour": F.expr("int(pmod(wall_clock, 86400) DIV 1800)"),
     }
-    return rows.withColumns(keys).drop("wall_clock")
+    return clocked.withColumns(keys).drop("wall_clock")

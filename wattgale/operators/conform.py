@@ -1,6 +1,6 @@
 """From raw records to typed facts.
 
-Each function takes records that already carry their download's grid_id, window_start and window_end (see
+Each function takes records that already carry their download's grid_id, window_start, from_utc and until_utc (see
 `ledger.current_records`). It keeps window_start in its result, so that stored rows can be replaced window by window.
 Repeats are resolved with aggregates, which shrink any number of copies to one row per task before the shuffle.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattgale.domain import FACTS, FUEL_IDS, FUELS, INTENSITY_RANGE, LOCAL_ZONE
 from wattgale.functions.columns import aggregates, evaluated_once, lookup
 from wattgale.functions.numbers import finite, fits, round_as_written
-from wattgale.functions.timekeys import local_seconds, parse_minute, parse_second, with_local_keys, with_wall_clock_keys
+from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
 from wattgale.sources import documents
 
 WEATHER_LISTS = ("hourly.time", "hourly.wind_speed_100m", "hourly.shortwave_radiation", "hourly.temperature_2m")
@@ -23,21 +23,19 @@ _GRID_PERIOD = ("period_start_utc", "grid_id")
 REGION_PERIOD = [*_GRID_PERIOD, "region_id"]
 
 
-def _inside_window(time: Column) -> Column:
-    return (time >= F.col("window_start")) & (time < F.col("window_end"))
+def _in_bounds(time: Column) -> Column:
+    return (time >= F.col("from_utc")) & (time < F.col("until_utc"))
 
 
 def _clip(records: DataFrame, time: Column, name: str = "period_start_utc") -> DataFrame:
-    """Add a parsed time, and drop the rows where it is unreadable or outside the download's window."""
-    return records.withColumn(name, evaluated_once(time)).where(_inside_window(F.col(name)))
+    """Add a parsed time, and drop the rows where it is unreadable or out of bounds."""
+    return records.withColumn(name, evaluated_once(time)).where(_in_bounds(F.col(name)))
 
 
-def _one_per(rows: DataFrame, key: Sequence[str], zone: str, **winners: str) -> DataFrame:
-    """One row per key, with the given aggregates and the local keys of its period_start_utc."""
-    # Converting an aggregate, not the key itself, stops filters on the local keys from repeating it for every input.
-    wall_clock = local_seconds("max(period_start_utc)", zone)
-    merged = rows.groupBy(*key).agg(*aggregates(window_start="max(window_start)", wall_clock=wall_clock, **winners))
-    return with_wall_clock_keys(merged)
+def _one_per(rows: DataFrame, key: Sequence[str], **winners: str) -> DataFrame:
+    """One row per key, with the given aggregates and the columns that follow from its grid and time."""
+    implied = [name for name in ("window_start", "period_start_local", "date_key", "half_hour") if name in rows.columns]
+    return rows.groupBy(*key).agg(*aggregates(**{name: f"max({name})" for name in implied}, **winners))
 
 
 def _as_fact(rows: DataFrame, name: str) -> DataFrame:
@@ -57,8 +55,8 @@ def lists_align(lists: Sequence[str]) -> Column:
 def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Forecast and actual intensity per half-hour. The first entry for a time wins; impossible values are blanked."""
     listed = downloads.select("*", F.posexplode(documents.entries("national")).alias("position", "entry"))
-    timed = _clip(listed, parse_minute("entry.from"))
-    first = _one_per(timed, _GRID_PERIOD, zone, reading="min_by(entry.intensity, position)").selectExpr(
+    timed = with_local_keys(_clip(listed, parse_minute("entry.from")), zone)
+    first = _one_per(timed, _GRID_PERIOD, reading="min_by(entry.intensity, position)").selectExpr(
         "*",
         f"if({_possible('reading.forecast')}, reading.forecast, NULL) AS forecast",
         f"if({_possible('reading.actual')}, reading.actual, NULL) AS actual",
@@ -69,65 +67,58 @@ def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
 
 def national_mix(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each known fuel's share per half-hour, the greatest among repeats."""
-    timed = _clip(downloads.select("*", F.inline(documents.entries("generation"))), parse_minute("from"))
-    items = timed.selectExpr("*", "inline(generationmix)").where(F.col("fuel").isin(*FUELS)).where("perc IS NOT NULL")
-    numbered = items.withColumn("fuel_id", lookup("fuel", FUEL_IDS))
-    shares = _one_per(numbered, [*_GRID_PERIOD, "fuel_id"], zone, share_pct="max(perc)")
-    return _as_fact(shares, "national_mix")
+    listed = downloads.select("*", F.inline(documents.entries("generation")))
+    items = with_local_keys(_clip(listed, parse_minute("from")), zone).selectExpr("*", "inline(generationmix)")
+    known = items.withColumn("fuel_id", lookup("fuel", FUEL_IDS)).where("fuel_id IS NOT NULL AND perc IS NOT NULL")
+    return _as_fact(_one_per(known, [*_GRID_PERIOD, "fuel_id"], share_pct="max(perc)"), "national_mix")
 
 
 def failed_documents(downloads: DataFrame) -> DataFrame:
     """The downloads that cannot be loaded, with the `reason`: an unreadable body, or a national one without a row."""
-    has_row = F.exists(documents.entries("national"), lambda entry: _inside_window(parse_minute(entry["from"])))
+    has_row = F.exists(documents.entries("national"), lambda entry: _in_bounds(parse_minute(entry["from"])))
     is_national = F.col("source") == "national"
     usable = F.when(is_national, has_row.eqNullSafe(True)).otherwise(documents.is_readable())
     reason = F.when(documents.is_readable(), "no rows").otherwise("unreadable")
     return downloads.where(~usable).select("grid_id", "source", "window_start", "download_id", reason.alias("reason"))
 
 
-def accepted_regional(records: DataFrame) -> DataFrame:
-    """The regional records with a region, a possible intensity and a period_start_utc inside their window."""
+def accepted_regional(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The regional records with a region, a possible intensity and a time inside their window, with its local keys."""
     usable = records.where(f"region_id IS NOT NULL AND {_possible('intensity.forecast')}")
-    return _clip(usable, parse_minute("period_from"))
+    return with_local_keys(_clip(usable, parse_minute("period_from")), zone)
 
 
-def regional_intensity(accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def regional_intensity(accepted: DataFrame) -> DataFrame:
     """Intensity per half-hour and region. Among repeats the greatest value and the greatest label win, separately."""
-    merged = _one_per(
-        accepted, REGION_PERIOD, zone, intensity="max(intensity.forecast)", intensity_index="max(intensity.index)"
-    )
-    return _as_fact(merged, "regional_intensity")
+    greatest = {"intensity": "max(intensity.forecast)", "intensity_index": "max(intensity.index)"}
+    return _as_fact(_one_per(accepted, REGION_PERIOD, **greatest), "regional_intensity")
 
 
-def regional_shares(accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def regional_shares(accepted: DataFrame) -> DataFrame:
     """The regional mix with a column per fuel: its greatest share among repeats, to one decimal, or null.
 
-    Resolving repeats in this shape shuffles one row per half-hour and region instead of one per fuel. Rounding never
-    changes which share is greatest, so it waits until after the shuffle.
+    Resolving repeats in this shape shuffles one row per half-hour and region instead of one per fuel.
     """
     items = accepted.selectExpr("*", "inline(generationmix)").where(fits("perc", 4, 1))
-    known = items.where(F.col("fuel").isin(*FUELS))
-    greatest = {fuel: f"max(perc) FILTER (WHERE fuel = '{fuel}')" for fuel in FUELS}
-    merged = _one_per(known, REGION_PERIOD, zone, **greatest)
-    return merged.withColumns({fuel: round_as_written(fuel, 1) for fuel in FUELS})
+    shares = items.withColumns({"fuel_id": lookup("fuel", FUEL_IDS), "share_pct": round_as_written("perc", 1)})
+    return shares_of_mix(shares).dropna(how="all", subset=FUELS)
 
 
-def _row_per_fuel(wide: DataFrame, value: str) -> DataFrame:
-    """Turn the fuel columns into rows of fuel_id and `value`, leaving out the null ones."""
-    long = wide.selectExpr("*", f"posexplode(array({', '.join(FUELS)})) AS (position, {value})")
-    return long.where(f"{value} IS NOT NULL").selectExpr("*", "position + 1 AS fuel_id")
+def shares_of_mix(mix: DataFrame) -> DataFrame:
+    """Rows of fuel_id and share_pct, such as the regional_mix fact, in the shape of `regional_shares`."""
+    shares = {fuel: f"double(max(share_pct) FILTER (WHERE fuel_id = {FUEL_IDS[fuel]}))" for fuel in FUELS}
+    return _one_per(mix, REGION_PERIOD, **shares)
 
 
-def regional_mix(shares: DataFrame) -> DataFrame:
-    """`regional_shares` as a fact with one row per half-hour, region and fuel."""
-    long = _row_per_fuel(shares, "share").selectExpr("*", "CAST(share AS DECIMAL(4,1)) AS share_pct")
-    return _as_fact(long, "regional_mix")
+def _row_per_fuel(wide: DataFrame) -> DataFrame:
+    """Turn the fuel columns into rows of fuel_id and value, leaving out the null ones."""
+    long = wide.selectExpr("*", f"posexplode(array({', '.join(FUELS)})) AS (position, value)")
+    return long.where("value IS NOT NULL").selectExpr("*", "position + 1 AS fuel_id")
 
 
-def shares_of_mix(mix: DataFrame) -> DataFrame:
-    """The regional_mix fact back in the shape of `regional_shares`."""
-    shares = {fuel: f"double(max(share_pct) FILTER (WHERE fuel_id = {FUEL_IDS[fuel]}))" for fuel in FUELS}
-    return mix.groupBy(*REGION_PERIOD).agg(*aggregates(date_key="max(date_key)", half_hour="max(half_hour)", **shares))
+def regional_mix(shares: DataFrame) -> DataFrame:
+    """`regional_shares` as a fact with one row per half-hour, region and fuel."""
+    return _as_fact(_row_per_fuel(shares).selectExpr("*", "CAST(value AS DECIMAL(4,1)) AS share_pct"), "regional_mix")
 
 
 def weather(records: DataFrame) -> DataFrame:
@@ -152,26 +143,24 @@ def rejected_weather(records: DataFrame) -> DataFrame:
 
 def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Megawatts per half-hour and fuel, with embedded wind added to wind. Repeats and negative values stay."""
-    megawatts = {column: f"try_cast({column} AS DECIMAL(8,1))" for column in (*FUELS, "wind_emb")}
-    megawatts["wind"] = f"try_cast({megawatts['wind']} + coalesce({megawatts.pop('wind_emb')}, 0) AS DECIMAL(8,1))"
-    timed = with_local_keys(_clip(records, parse_second("period_from")), zone)
-    typed = timed.withColumns({fuel: F.expr(expression) for fuel, expression in megawatts.items()})
-    return _as_fact(_row_per_fuel(typed, "mw"), "generation")
+    texts = _row_per_fuel(with_local_keys(_clip(records, parse_second("period_from")), zone))
+    amount = "try_cast({} AS DECIMAL(8,1))".format
+    all_wind = amount(f"{amount('value')} + coalesce({amount('wind_emb')}, 0)")
+    mw = F.expr(f"if(fuel_id = {FUEL_IDS['wind']}, {all_wind}, {amount('value')})")
+    return _as_fact(texts.withColumn("mw", evaluated_once(mw)).where("mw IS NOT NULL"), "generation")
 
 
 def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Price per half-hour and region. The first usable rate that lies in its tariff version's dates wins."""
-    placed = records.join(regions.select("tariff_letter", "region_id"), "tariff_letter")
-    rates = placed.selectExpr("*", "posexplode(rates) AS (position, rate)").where(fits("rate.p", 7, 3))
-    on_sale = _clip(rates, parse_minute("rate.from")).where(
-        "period_start_utc >= valid_from AND period_start_utc < valid_to"
+    on_sale = records.join(regions.select("tariff_letter", "region_id"), "tariff_letter").withColumns(
+        {"from_utc": F.greatest("from_utc", "valid_from"), "until_utc": F.least("until_utc", "valid_to")}
     )
+    rates = on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)").where(fits("rate.p", 7, 3))
     # Document order as one number: an aggregate over fixed-width values is hashed instead of sorted.
     order = "shiftleft(bigint(entry_no), 32) + position"
     first = _one_per(
-        on_sale,
+        with_local_keys(_clip(rates, parse_minute("rate.from")), zone),
         REGION_PERIOD,
-        zone,
         price_p_kwh=f"CAST(min_by(rate.p, {order}) AS DECIMAL(7,3))",
         product_code=f"min_by(product, {order})",
     )

@@ -59,13 +59,20 @@ def ledger_status(ledger: DataFrame, by: Sequence[str] = ("grid_id", "source"))
     )
 
 
+def with_bounds(downloads: DataFrame) -> DataFrame:
+    """Add from_utc and until_utc: the window's dates as times, converted once and not for each of its readings."""
+    return downloads.selectExpr(
+        "*", "CAST(window_start AS TIMESTAMP_NTZ) AS from_utc", "CAST(window_end AS TIMESTAMP_NTZ) AS until_utc"
+    )
+
+
 def current_records(feed: DataFrame, windows: DataFrame, source: str) -> DataFrame:
-    """The rows of a feed that belong to the downloads in `windows`, with each download's grid and window."""
-    chosen = windows.where(F.col("source") == source).select("download_id", "grid_id", "window_start", "window_end")
-    return feed.drop("grid_id").join(chosen, "download_id")
+    """The rows of a feed that belong to the downloads in `windows`, with each download's grid, window and bounds."""
+    chosen = windows.where(F.col("source") == source).selectExpr("download_id", "grid_id", "window_start", "window_end")
+    return feed.drop("grid_id").join(with_bounds(chosen), "download_id")
 
 
 def current_documents(downloads: DataFrame, windows: DataFrame, *sources: str) -> DataFrame:
-    """The downloads of some sources, bodies included, that are named in `windows`."""
+    """The downloads of some sources that are named in `windows`, with their bodies and bounds."""
     wanted = F.col("source").isin(*sources)
-    return downloads.where(wanted).join(windows.where(wanted), "download_id", "left_semi")
+    return with_bounds(downloads.where(wanted).join(windows.where(wanted), "download_id", "left_semi"))

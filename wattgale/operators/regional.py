@@ -47,14 +47,19 @@ def _in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     return joined.where("date_key BETWEEN from_key AND to_key")
 
 
-def last_12_months(periods: DataFrame) -> DataFrame:
-    """Each grid's L12M period, with the UTC days first_day and last_day that cover it in any time zone."""
-    trailing = periods.where("period = 'L12M'").drop("period")
-    return trailing.withColumns({"first_day": key_to_date("from_key") - 1, "last_day": key_to_date("to_key") + 1})
+def _with_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    return rows.join(periods.where("period = 'L12M'"), "grid_id")
 
 
 def _in_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    return rows.join(last_12_months(periods), "grid_id").where("date_key BETWEEN from_key AND to_key")
+    return _with_last_12_months(rows, periods).where("date_key BETWEEN from_key AND to_key")
+
+
+def recent_windows(ledger: DataFrame, periods: DataFrame) -> DataFrame:
+    """The windows that reach into their grid's L12M period, with a day's slack for the time zone."""
+    starts_in_time = F.col("window_start") <= key_to_date("to_key") + 1
+    ends_in_time = F.col("window_end") >= key_to_date("from_key")
+    return _with_last_12_months(ledger, periods).where(starts_in_time & ends_in_time).selectExpr(*ledger.columns)
 
 
 def region_intensity_rank(intensity: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:

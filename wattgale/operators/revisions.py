@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattgale.functions.columns import aggregates
 from wattgale.operators import conform
+from wattgale.operators.ledger import with_bounds
 
 _COUNTS = {
     "added": "count_if(old_intensity IS NULL)",
@@ -42,7 +43,7 @@ def revision_changes(downloads: DataFrame, regional_feed: DataFrame) -> DataFram
         "stack(2, true, download_id, download_end, false, previous_id, previous_end)"
         " AS (is_new, download_id, window_end)",
     )
-    accepted = conform.accepted_regional(regional_feed.drop("grid_id").join(sides, "download_id"))
+    accepted = conform.accepted_regional(regional_feed.drop("grid_id").join(with_bounds(sides), "download_id"))
     readings = accepted.groupBy(*conform.REGION_PERIOD, "window_start").agg(
         *aggregates(
             new_intensity="max(intensity.forecast) FILTER (WHERE is_new)",

@@ -54,8 +54,9 @@ def sample_years(models: DataFrame, keys: Sequence[str], years: int, stream: Col
     kinds = dict(models.dtypes)
     fields = [*(f"{key} {kinds[key]}" for key in keys), "sim_year INT"]
     fields += [f"{peril}_days INT, {peril}_loss DOUBLE" for peril in PERILS]
-    # Blocks are few bytes and much work, so they are spread by count; by size they would share one task.
-    spread = blocks.repartition(models.sparkSession.sparkContext.defaultParallelism)
+    # Blocks are few bytes and much work, so they are dealt out in turn; spread by size they would share one task.
+    turn = F.expr(f"int(pmod(xxhash64({', '.join(keys)}), 1000000) + first_year DIV {_BLOCK_YEARS})")
+    spread = blocks.repartitionById(models.sparkSession.sparkContext.defaultParallelism, turn)
     losses = [f"{peril}_loss" for peril in PERILS]
     return spread.mapInArrow(sample, ", ".join(fields)).selectExpr(
         *keys, "sim_year", *(f"{peril}_days" for peril in PERILS), *losses, f"{' + '.join(losses)} AS total_loss"

@@ -45,14 +45,14 @@ class Facts(Mapping[str, DataFrame]):
     def _plan(self, name: str) -> DataFrame:
         """The rows of one table; a KeyError if there is none of that name."""
 
-    @property
     @abstractmethod
+    def only(self, windows: DataFrame) -> "Facts":
+        """The facts of some of the windows."""
+
+    @shared
     def regional_shares(self) -> DataFrame:
         """The regional mix with a column per fuel."""
-
-    @abstractmethod
-    def around(self, ranges: DataFrame) -> "Facts":
-        """Facts that hold at least the rows from each grid's first_day to its last_day, and skip most others."""
+        return conform.shares_of_mix(self["regional_mix"])
 
 
 class FeedFacts(Facts):
@@ -77,11 +77,11 @@ class FeedFacts(Facts):
 
     @shared
     def _accepted_regional(self) -> DataFrame:
-        return conform.accepted_regional(self.records("regional"))
+        return conform.accepted_regional(self.records("regional"), self.zone)
 
     @shared
     def regional_shares(self) -> DataFrame:
-        return conform.regional_shares(self._accepted_regional, self.zone)
+        return conform.regional_shares(self._accepted_regional)
 
     def _plan(self, name: str) -> DataFrame:
         match name:
@@ -90,7 +90,7 @@ class FeedFacts(Facts):
             case "national_mix":
                 return conform.national_mix(self.documents("generation"), self.zone)
             case "regional_intensity":
-                return conform.regional_intensity(self._accepted_regional, self.zone)
+                return conform.regional_intensity(self._accepted_regional)
             case "regional_mix":
                 return conform.regional_mix(self.regional_shares)
             case "weather":
@@ -114,6 +114,5 @@ class FeedFacts(Facts):
                 return conform.rejected_prices(self.records(source), self.regions)
         return None
 
-    def around(self, ranges: DataFrame) -> "FeedFacts":
-        near = self.windows.join(ranges, "grid_id").where("window_end > first_day AND window_start <= last_day")
-        return FeedFacts(self.tables, materialise(near.select(*ledger.LEDGER_COLUMNS), "recent-windows"), self.zone)
+    def only(self, windows: DataFrame) -> "FeedFacts":
+        return FeedFacts(self.tables, windows, self.zone)

@@ -58,8 +58,9 @@ class Marts:
 
     @shared
     def recent_facts(self) -> Facts:
-        """The facts around each grid's last 12 months, so that older history is neither parsed nor shuffled."""
-        return self.facts.around(regional.last_12_months(self.reporting_periods))
+        """The windows that touch each grid's last 12 months, so that older history is neither parsed nor shuffled."""
+        windows = regional.recent_windows(self.facts.windows, self.reporting_periods)
+        return self.facts.only(materialise(windows, "recent-windows"))
 
     @shared
     def region_intensity_rank(self) -> DataFrame:

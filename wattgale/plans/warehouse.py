@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
@@ -121,10 +121,19 @@ class Warehouse:
         }
 
     def compact(self) -> None:
-        """Copy the current rows of every fact into one new load, so that reading them needs no join and few files."""
+        """Copy the current rows of every fact into one new load, in order of time.
+
+        Reading them then needs no join, and a mart of the last 12 months skips the files of earlier years.
+        """
         facts, load_id = self.read(), uuid.uuid4().hex
-        writes = (partial(facts[name].write.parquet, self.load_folder(name, load_id)) for name in self.fact_names)
-        in_parallel(self.spark, writes)
+
+        def rewrite(name: str) -> None:
+            # The reading task is part of the range key, so that even identical rows can be split over several files.
+            order = ["window_start", *FACTS[name].columns[:3]]
+            ranged = facts[name].repartitionByRange(*order, F.spark_partition_id())
+            ranged.sortWithinPartitions(*order).write.parquet(self.load_folder(name, load_id))
+
+        in_parallel(self.spark, (partial(rewrite, name) for name in self.fact_names))
         state = {
             "load_id": F.when(F.col("load_id").isNotNull(), load_id),
             "replaced_loads": F.lit(None).cast("array<string>"),
@@ -147,11 +156,8 @@ class Load:
     def __init__(self, warehouse: Warehouse, tables: Tables, pending: DataFrame):
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
-        observed = Observation()
-        id_range = "array(min(if(source = '{0}', download_id, NULL)), max(if(source = '{0}', download_id, NULL)))"
-        measured = pending.observe(observed, *aggregates(**{source: id_range.format(source) for source in SOURCES}))
-        self._windows = materialise(measured.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
-        id_ranges = {source: ids for source, ids in observed.get.items() if ids[0] is not None}
+        self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
+        id_ranges = dict(self._windows.groupBy("source").agg(F.expr("array(min(download_id), max(download_id))")).collect())
         self.sources = list(id_ranges)
         self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in id_ranges}
         # The range of pending ids reaches the Parquet scan, so a daily load skips the feeds' older row groups.
@@ -203,20 +209,19 @@ class Load:
 class StoredFacts(Facts):
     """The facts that one version of the ledger points to."""
 
-    def __init__(self, warehouse: Warehouse, windows: DataFrame, regions: DataFrame, ranges: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, windows: DataFrame, regions: DataFrame):
         super().__init__(windows, regions, warehouse.zone)
         self._warehouse = warehouse
-        self._ranges = ranges
 
     @shared
     def loads(self) -> dict[str, dict[str, bool]]:
         """By source, the loads that hold current rows, and for each whether it also holds replaced ones."""
         current = self.windows.selectExpr("source", "load_id", "true AS is_current")
         replaced = self.windows.selectExpr("source", "explode(replaced_loads) AS load_id", "false AS is_current")
-        uses = current.unionByName(replaced).groupBy("source", "load_id")
-        uses = uses.agg(F.expr("bool_or(is_current) AS is_used"), F.expr("bool_or(NOT is_current) AS is_mixed"))
+        uses = union_all([current, replaced]).groupBy("source", "load_id")
+        states = uses.agg(*aggregates(is_used="bool_or(is_current)", is_mixed="bool_or(NOT is_current)"))
         loads = {source: {} for source in SOURCES}
-        for row in uses.where("is_used AND load_id IS NOT NULL").collect():
+        for row in states.where("is_used AND load_id IS NOT NULL").collect():
             loads[row.source][row.load_id] = row.is_mixed
         return loads
 
@@ -239,16 +244,24 @@ class StoredFacts(Facts):
             of_source = self.windows.where(F.col("source") == source)
             replaced = of_source.selectExpr("grid_id", "window_start", "explode(replaced_loads) AS load")
             rows = union_all([rows, self._read_loads(name, mixed).join(replaced, replaced.columns, "left_anti")])
-        if self._ranges is not None and name != "capacity":
-            day = f"date({FACTS[name].columns[1]})"
-            rows = rows.join(self._ranges, "grid_id").where(f"{day} BETWEEN first_day AND last_day")
-        return rows.selectExpr(*FACTS[name].columns, "window_start")
+        return rows.drop("load")
 
-    @shared
-    def regional_shares(self) -> DataFrame:
-        return conform.shares_of_mix(self["regional_mix"])
+    def only(self, windows: DataFrame) -> Facts:
+        return _StoredWindows(self, windows)
+
+
+class _StoredWindows(Facts):
+    """Some windows of the stored facts. The earliest start among them reaches the scan, which skips older data."""
+
+    def __init__(self, stored: StoredFacts, windows: DataFrame):
+        super().__init__(windows, stored.regions, stored.zone)
+        self._stored = stored
+        self._earliest = dict(windows.groupBy("source").agg(F.min("window_start")).collect())
+
+    def _plan(self, name: str) -> DataFrame:
+        source = FACTS[name].source
+        recent = self._stored[name].where(F.col("window_start") >= self._earliest.get(source))
+        return recent.join(self.windows.where(F.col("source") == source), ["grid_id", "window_start"], "left_semi")
 
-    def around(self, ranges: DataFrame) -> "StoredFacts":
-        narrowed = StoredFacts(self._warehouse, self.windows, self.regions, ranges)
-        narrowed.loads = self.loads
-        return narrowed
+    def only(self, windows: DataFrame) -> Facts:
+        return self._stored.only(windows)

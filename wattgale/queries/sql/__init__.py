@@ -1,6 +1,7 @@
 """What the queries return, stated a second time in plain DuckDB SQL. The tests compare the two.
 
 Each file holds one SELECT over the input tables and over other files, which it names on a line `-- uses: a, b`.
+A name in braces stands for that whole statement, so that it can be run over other input.
 """
 
 import re
@@ -29,4 +30,4 @@ def _needed(name: str) -> list[str]:
 def statement(name: str) -> str:
     """A statement that needs only the input tables, as views under their own names."""
     steps = ",\n".join(f"{step} AS (\n{_selects()[step]})" for step in _needed(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\{([a-z_]+)\}", lambda nested: statement(nested[1]), f"WITH {steps}\nSELECT * FROM {name}")

@@ -3,7 +3,7 @@ WITH centred AS (
     SELECT code, 6378137 / sqrt(1 - 0.00669437999014 * sin(radians(lat)) ** 2) AS nu,
            nu * cos(radians(lat)) * cos(radians(lon)) AS x, nu * cos(radians(lat)) * sin(radians(lon)) AS y,
            nu * (1 - 0.00669437999014) * sin(radians(lat)) AS z, radians(1 / 3600) AS arcsecond
-    FROM flood_areas WHERE lat BETWEEN 45 AND 65 AND lon BETWEEN -12 AND 6),
+    FROM flood_areas WHERE isfinite(lat + lon) AND lat BETWEEN 45 AND 65 AND lon BETWEEN -12 AND 6),
 shifted AS (
     SELECT code, -446.448 + 1.000020489 * x + (0.842 * y - 0.247 * z) * arcsecond AS x2,
            125.157 + 1.000020489 * y + (0.150 * z - 0.842 * x) * arcsecond AS y2,
