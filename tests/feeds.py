@@ -95,7 +95,9 @@ def healthy_grid(grid: int) -> dict[str, list]:
     kinds = ("offshore wind", "onshore wind", "solar", "battery")
     capacity = {
         "fes": {"2024": [scenario(kind, "Ten Year Forecast", {"2023": 1000, "2030": 2000}) for kind in kinds]},
-        "adequacy": [{"Technology": t, "Future Year": "2030/31", "Installed Capacity (MW)": 3000} for t in TECHNOLOGIES],
+        "adequacy": [
+            {"Technology": name, "Future Year": "2030/31", "Installed Capacity (MW)": 3000} for name in TECHNOLOGIES
+        ],
     }
     mix = {"data": [{"from": time, "generationmix": [{"fuel": "wind", "perc": 100}]}]}
     return {
@@ -117,8 +119,10 @@ def healthy_grid(grid: int) -> dict[str, list]:
 
 def tables(spark: SparkSession, *parts: dict[str, list], **rows: list) -> Tables:
     """Input tables from the rows of several parts and keywords. Tables without rows are empty."""
-    names = ("downloads", *FEEDS.values())
-    frames = {name: frame(spark, name, [row for part in (*parts, rows) for row in part.get(name, [])]) for name in names}
+    frames = {
+        name: frame(spark, name, [row for part in (*parts, rows) for row in part.get(name, [])])
+        for name in ("downloads", *FEEDS.values())
+    }
     return Tables(spark, frames={**frames, "grid_regions": frame(spark, "grid_regions", REGIONS)})
 
 

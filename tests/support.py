@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import json
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattgale.queries import sql
+from wattgale.sources.publishing import Releases
 from wattgale.sources.tables import SCHEMAS
 
 day = date.fromisoformat
@@ -29,6 +32,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def published(releases: Releases, dataset: str) -> list[dict]:
+    """The records of a dataset in the current release, read without Spark."""
+    files = Path(releases.dataset(dataset)).glob("*.json")
+    return [json.loads(line) for path in files for line in path.read_text(encoding="utf-8").splitlines()]
+
+
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a SQL statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -51,4 +60,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-11, err_msg=name)
         elif not found.equals(wanted):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            raise AssertionError(next(f"{name}: {left} != {right}" for left, right in pairs if left[name] != right[name]))
+            left, right = next(pair for pair in pairs if pair[0][name] != pair[1][name])
+            raise AssertionError(f"{name}: {left} != {right}")

@@ -46,19 +46,25 @@ def test_the_later_of_a_provisional_and_a_settled_file_counts(spark, tmp_path):
 
 
 def test_documents_unpack_into_the_feed_tables(spark, tmp_path):
-    region = {"regionid": 3, "intensity": {"forecast": 100, "index": "low"}, "generationmix": [{"fuel": "gas", "perc": 5}]}
+    mix = [{"fuel": "gas", "perc": 5}]
+    region = {"regionid": 3, "intensity": {"forecast": 100, "index": "low"}, "generationmix": mix}
+    output = {"DATETIME": TIME, "GAS": 7, "WIND_EMB": "1.5"}
     hourly = feeds.weather(0, 2, [TIME], [1.5])["hourly"]
     part = {"product": "V1", "from": "2024-05-01", "to": "2024-06-01"}
     parts = [part | {"regions": {"B": [{"from": TIME, "p": 2}], "A": []}}, part, part | {"regions": {"C": []}}]
     save(tmp_path / "regional/2024-05-01.json", {"data": [{"from": TIME, "to": "unused", "regions": [region]}]})
     save(tmp_path / "weather/2024-05-01.json", [{}, {"hourly": hourly}])
     save(tmp_path / "prices/2024-05-01.json", {"parts": parts})
-    save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [{"DATETIME": TIME, "GAS": 7, "WIND_EMB": "1.5"}]}})
+    save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [output]}})
     found = archive.unpack_feeds(archive.read_downloads(spark, [str(tmp_path)]))
     expected = {
         "regional_feed": [feeds.regional(0, TIME, 3, mix=[("gas", 5.0)])],
         "weather_feed": [{"grid_id": 1, "point_id": 1}, feeds.weather(0, 2, [TIME], [1.5])],
-        "price_feed": [feeds.prices(0, 1, "B", [(TIME, 2.0)]), feeds.prices(0, 2, "A", []), feeds.prices(0, 3, "C", [])],
+        "price_feed": [
+            feeds.prices(0, 1, "B", [(TIME, 2.0)]),
+            feeds.prices(0, 2, "A", []),
+            feeds.prices(0, 3, "C", []),
+        ],
         "megawatt_feed": [feeds.megawatts(0, TIME, gas="7", wind_emb="1.5")],
     }
     for name, rows in expected.items():
@@ -81,9 +87,11 @@ def test_hazard_files(spark, tmp_path):
     assert_table(spark, archive.read_flood_areas(spark, areas), "flood_areas", [("011A", 52.0, -1.5)])
 
     outline = [[[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]]
-    features = save(tmp_path / "map.json", {"features": [{"properties": {"Name": "_A"}, "geometry": {"coordinates": outline}}]})
+    feature = {"properties": {"Name": "_A"}, "geometry": {"coordinates": outline}}
+    features = save(tmp_path / "map.json", {"features": [feature]})
     assert_table(spark, archive.read_boundaries(spark, features), "boundaries", [(1, "_A", outline)])
 
     text = 'issued,office,code,name,type\n2024-03-10 02:30:00,East,011A,"The ""Mill"",\nHolm",Flood Warning\n'
     warnings = archive.read_flood_warnings(spark, save(tmp_path / "warnings.csv", text))
-    assert_table(spark, warnings, "flood_warnings", [(at("2024-03-10 02:30"), "East", "011A", 'The "Mill",\nHolm', "Flood Warning")])
+    message = (at("2024-03-10 02:30"), "East", "011A", 'The "Mill",\nHolm', "Flood Warning")
+    assert_table(spark, warnings, "flood_warnings", [message])

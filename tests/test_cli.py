@@ -19,6 +19,7 @@ def test_a_made_up_archive_is_imported_loaded_and_blocked_by_the_checks(spark, t
     assert run("status", warehouse, f"--report={tmp_path}/status") == 0
     assert rows_of(spark.read.json(f"{tmp_path}/status"), "source", "windows", "fact_rows") == [("national", 1, 1)]
     assert run("plan-fetch", warehouse, f"--report={tmp_path}/fetch") == 0
-    assert rows_of(spark.read.json(f"{tmp_path}/fetch").where("source = 'national'"), "window_start") == [("2018-05-25",)]
+    to_fetch = spark.read.json(f"{tmp_path}/fetch").where("source = 'national'")
+    assert rows_of(to_fetch, "window_start") == [("2018-05-25",)]
     assert run("check", warehouse) == cli.NEEDS_ATTENTION
     assert "capacity_incomplete,generation_empty" in capsys.readouterr().out

@@ -14,8 +14,10 @@ NAN = float("nan")
 
 def test_only_one_complete_json_object_is_readable(spark):
     readable = ["{}", ' {\n "data" : [ ] }\n', '{"data": "odd", "a": 1, "a": 2}']
-    broken = [None, "", "null", "[{}]", '{"data": [', "{} x", "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', "<html>"]
-    verdicts = frame(spark, "body STRING", [(body,) for body in readable + broken]).select("body", documents.is_readable())
+    broken = [None, "", "null", "[{}]", '{"data": [', "{'a': 1}", '{"a": NaN}', "<html>"]
+    broken += ["{}" + rest for rest in (" x", "{}", ",{}", "]}")]
+    bodies = frame(spark, "body STRING", [(body,) for body in readable + broken])
+    verdicts = bodies.selectExpr("body", documents.is_readable())
     assert dict(verdicts.collect()) == dict.fromkeys(readable, True) | dict.fromkeys(broken, False)
 
 
@@ -101,8 +103,9 @@ def test_regional_repeats_and_bad_intensities(spark):
 
 def test_weather_keeps_repeats_and_rejects_ragged_lists(spark):
     times = [TEN, TEN, "2024-05-02T11:00", "2024-05-02T12:00", "2024-06-01T00:00"]
+    lists = ([1.15, None, NAN, 1e9, 1.0], [2.5, None, None, 3e9, 1.0], [-0.05, 4.0, None, NAN, 1.0])
     records = [
-        feeds.weather(1, 1, times, [1.15, None, NAN, 1e9, 1.0], [2.5, None, None, 3e9, 1.0], [-0.05, 4.0, None, NAN, 1.0]),
+        feeds.weather(1, 1, times, *lists),
         feeds.weather(1, 2, [TEN, HALF_PAST], [1.0]),
         feeds.weather(1, 3, [TEN], None),
     ]
@@ -141,8 +144,9 @@ def test_the_first_usable_price_of_the_version_on_sale_wins(spark):
 
 
 def test_capacity_records_are_melted_across_spellings(spark):
+    years = {"2023": "1,200", "2024": "n/a", "2025": "Infinity", "2026 note": 5}
     records = [
-        scenario(" Solar PV ", "", {"2023": "1,200", "2024": "n/a", "2025": "Infinity", "2026 note": 5}, Pathway="Green"),
+        scenario(" Solar PV ", "", years, Pathway="Green"),
         scenario("battery", "Slow", {"2023": 7.5, "3023": 1, "2024": None, "2025": "1d"}),
         scenario("wave", "Slow", {"2023": 1}),
         scenario("solar", None, {"2023": 1}),

@@ -18,10 +18,9 @@ def test_the_newest_fetch_wins_and_then_the_greatest_id(spark):
 
 
 def test_upsert_ignores_older_and_repeated_arrivals(spark):
-    stored = frame(spark, "downloads", [download(10 * grid, "prices", grid=grid, loaded="2024-06-21") for grid in (1, 2, 3)])
-    arrivals = frame(
-        spark, "downloads", [download(n, "prices", grid=grid) for n, grid in ((5, 1), (20, 2), (31, 3), (32, 3), (7, 4))]
-    )
+    loaded = [download(10 * grid, "prices", grid=grid, loaded="2024-06-21") for grid in (1, 2, 3)]
+    arrived = [download(number, "prices", grid=grid) for number, grid in ((5, 1), (20, 2), (31, 3), (32, 3), (7, 4))]
+    stored, arrivals = frame(spark, "downloads", loaded), frame(spark, "downloads", arrived)
     once = ledger.upsert(stored, arrivals)
     assert rows_of(ledger.changes(stored, once), "download_id", "loaded_at IS NULL", "action") == [
         (7, True, "inserted"),
@@ -45,7 +44,7 @@ def test_expected_windows_run_without_gaps_from_each_origin_to_today(spark):
 
 def test_no_window_is_expected_before_a_source_begins(spark):
     windows = freshness.expected_windows(frame(spark, "grid_id BIGINT", [(1,)]), day("2009-02-01"))
-    assert rows_of(windows, "source", "window_end") == [("megawatts", day("2009-02-01")), ("megawatts", day("2009-03-01"))]
+    assert rows_of(windows, "source", "month(window_start)") == [("megawatts", 1), ("megawatts", 2)]
 
 
 def test_a_window_is_fresh_from_exactly_seven_days(spark):
@@ -99,7 +98,7 @@ def test_a_revision_is_compared_with_the_download_before_it(spark):
     time = "2024-05-02T10:00Z"
     downloads = [download(n, "regional", grid=grid) for n, grid in ((1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3))]
     older = [regional(2, time, 1, 10, None), regional(2, time, 2), regional(2, time, 3), regional(2, time, 4)]
-    newer = [regional(3, time, 1, 10, None), regional(3, time, 2, 99), regional(3, time, 3, label="Low"), regional(3, time, 5)]
-    feed = frame(spark, "regional_feed", [regional(1, time, 5), *older, *newer])
+    newer = [regional(3, time, 1, 10, None), regional(3, time, 2, 99), regional(3, time, 3, label="Low")]
+    feed = frame(spark, "regional_feed", [regional(1, time, 5), *older, *newer, regional(3, time, 5)])
     changes = revisions.revision_changes(frame(spark, "downloads", downloads), feed).drop("window_start")
     assert rows_of(changes) == [(1, 3, 2, 1, 1, 2, 1), (2, 5, 4, 0, 0, 0, 0)]

@@ -8,11 +8,13 @@ import pytest
 
 from tests.support import at, day, frame, rows_of
 from wattgale.functions import numbers, projection, timekeys
+from wattgale.functions.columns import literal
 from wattgale.operators.quantiles import exact_quantile
 
 
 def apply(spark, kind, values, expression) -> list:
-    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows.selectExpr(expression).collect()]
 
 
 @pytest.mark.parametrize(
@@ -25,7 +27,7 @@ def apply(spark, kind, values, expression) -> list:
                 "2024-05-01T10:30:59+01:00": at("2024-05-01 10:30"),
                 "2024-03-10T02:30": at("2024-03-10 02:30"),
             },
-            ["2024-05-01 10:30", "2024-05-01T10:3", "2024-05-01T1:30Z", "2024-05-01", "2024-05-01T24:00", "2023-02-29T10:00"],
+            ["2023-02-29T10:00", *("2024-05-01" + time for time in (" 10:30", "T10:3", "T1:30Z", "", "T24:00"))],
         ),
         (
             timekeys.parse_second,
@@ -44,12 +46,20 @@ def test_times_are_read_strictly(spark, parse, readable, unreadable):
     assert apply(spark, "STRING", expected, parse("value")) == list(expected.values())
 
 
+def test_constants_survive_being_written_as_sql(spark):
+    constants = ["it's a \\ {x}", 0.1 + 0.2, -1e-300, float("inf"), 7, True, None]
+    constants += [day("2024-02-29"), [at("2024-03-10 02:30")]]
+    assert list(spark.range(1).selectExpr(*map(literal, constants)).first()) == constants
+
+
 @pytest.mark.parametrize("zone", ["Europe/London", "Australia/Adelaide"])
 def test_local_keys_follow_the_zone_rules_all_year(spark, zone):
     times = [at("2024-01-01") + timedelta(minutes=30 * step) for step in range(366 * 48)]
     keyed = timekeys.with_local_keys(frame(spark, "period_start_utc TIMESTAMP_NTZ", [(time,) for time in times]), zone)
     clocks = [time.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None) for time in times]
-    expected = [(utc, local, int(f"{local:%Y%m%d}"), local.hour * 2 + local.minute // 30) for utc, local in zip(times, clocks)]
+    expected = [
+        (utc, local, int(f"{local:%Y%m%d}"), local.hour * 2 + local.minute // 30) for utc, local in zip(times, clocks)
+    ]
     assert rows_of(keyed) == expected
     assert {46, 48, 50} <= set(Counter(row[2] for row in expected).values())
 

@@ -46,7 +46,7 @@ def test_a_peril_without_losses_or_without_draws_gives_zero_years():
 
 
 @repeatable
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), min_size=3, max_size=40), st.sampled_from([0, 0.9, 2.7]))
+@given(st.lists(st.tuples(*[st.integers(0, 12)] * 2), min_size=3, max_size=40), st.sampled_from([0, 0.9, 2.7]))
 def test_simplifying_in_passes_equals_the_recursive_rule(corners, tolerance):
     ring = [*corners, corners[0]]
     xs, ys = np.array(ring, dtype=float).T

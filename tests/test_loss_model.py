@@ -1,19 +1,17 @@
 """The fitted and sampled results on the sample tables, against models rebuilt from SQL and solved by convolution."""
 
-import json
 from collections import defaultdict
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import by_sql, day
+from tests.support import by_sql, day, published
 from wattgale.domain import MODEL
 from wattgale.functions.kernels import fit_pareto
 from wattgale.operators import severity, year_losses
-from wattgale.plans.loss_model import publish_model
+from wattgale.plans.risk_release import publish_model
 from wattgale.queries import feed_facts
 from wattgale.queries.losses import loss_model
 from wattgale.sources.publishing import Releases
@@ -67,15 +65,15 @@ def test_return_levels_match_the_exact_distribution(model, daily):
     assert len(curves) == 3 * (model.hazards.portfolio.count() + 1)
     for key, levels in curves.items():
         assert levels == sorted(levels) and levels[0] >= 0
-        for years in (2, 500):
-            brute_force.assert_return_level(levels[year_losses.RETURN_PERIODS.index(years)], years, perils_of(daily, *key))
+        for years, level in ((2, levels[0]), (500, levels[-1])):
+            brute_force.assert_return_level(level, years, perils_of(daily, *key))
 
 
 def test_sampled_years_do_not_depend_on_what_else_is_sampled_or_where(model):
     models = materialise(severity.with_tails(model.all_models), "models")
 
     def portfolio_years(rows):
-        years = year_losses.sample_years(rows, severity.SCOPE, 30_000, F.xxhash64("region_id"))
+        years = year_losses.sample_years(rows, severity.SCOPE, 30_000, "xxhash64(region_id)")
         return years.where("region_id IS NULL").toArrow().sort_by("sim_year")
 
     assert portfolio_years(models.repartition(5)).equals(portfolio_years(models.where("region_id IS NULL")))
@@ -122,7 +120,8 @@ def test_every_variant_is_recalibrated(model, data_dir):
     for row in rows:
         power = {"power_2": 2, "power_4": 4}.get(row.variant, 3)
         share = {"tail_5": 0.05, "tail_20": 0.2, "tail_none": 0}.get(row.variant, 0.1)
-        storm = (gusts.region_id.map(properties) * (gusts.gust_ms / gusts.threshold - 1) ** power).groupby(gusts.day).sum()
+        index = gusts.region_id.map(properties) * (gusts.gust_ms / gusts.threshold - 1) ** power
+        storm = index.groupby(gusts.day).sum()
         chosen = [event for event in events if row.event_id in (None, event.event_id)]
         storm_scale = sum(e.wind_claims for e in chosen) / sum(storm.loc[e.start_day : e.end_day].sum() for e in chosen)
         flood_scale = (863e6 - storm_scale * during(storm, [2023]).sum()) / during(flood, [2023]).sum()
@@ -137,14 +136,11 @@ def test_every_variant_is_recalibrated(model, data_dir):
 def test_published_figures_agree_with_each_other_and_with_sql(spark, model, daily, data_dir, tmp_path):
     releases = Releases(spark, str(tmp_path))
     publish_model(model, feed_facts(spark, data_dir), releases, day("2026-09-18"))
-
-    def records(name):
-        files = Path(releases.dataset(name)).glob("*.json")
-        return [json.loads(line) for path in files for line in path.read_text(encoding="utf-8").splitlines()]
-
+    records = partial(published, releases)
     regions, [whole], [meta] = records("regions"), records("portfolio"), records("meta")
     eal = {(row["region_id"], row["peril"]): row["eal"] for row in by_sql("annual_losses", data_dir).to_pylist()}
-    assert {(row["region_id"], peril): row[f"{peril}_eal"] for row in regions for peril in MODEL.years} == pytest.approx(eal)
+    found = {(row["region_id"], peril): row[f"{peril}_eal"] for row in regions for peril in MODEL.years}
+    assert found == pytest.approx(eal)
     for figure, rank in (("eal", "eal_rank"), ("cost_per_property", "cost_rank")):
         ranked = sorted((-row[figure], row["region_id"], row[rank]) for row in regions)
         assert [position for *_, position in ranked] == list(range(1, len(regions) + 1))

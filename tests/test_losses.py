@@ -11,7 +11,7 @@ from wattgale.domain import ModelSettings
 from wattgale.operators import calibration, floods, history, severity, storms
 from wattgale.plans.hazards import Hazards
 from wattgale.plans.loss_model import LossModel
-from wattgale.sources.tables import Tables
+from wattgale.sources.tables import SCHEMAS, Tables
 
 GUSTS = "region_id BIGINT, site_id BIGINT, day DATE, gust_ms DOUBLE"
 SETTINGS = ModelSettings(range(2020, 2024), range(2022, 2024), calibration_total=1000.0, sampled_years=13_000)
@@ -24,7 +24,7 @@ def losses(spark, *rows):
 
 def events(spark, *rows):
     """Observed events from tuples of first day, last day, claims and wind claims."""
-    listed = [(n, "", day(first), day(last), claims, wind, "storm", "") for n, (first, last, claims, wind) in enumerate(rows)]
+    listed = [(n, "", day(first), day(last), *claims, "storm", "") for n, (first, last, *claims) in enumerate(rows)]
     return frame(spark, "loss_events", listed)
 
 
@@ -45,7 +45,8 @@ def test_gust_lists_must_align_and_readings_be_real(spark):
 @pytest.mark.parametrize("unit", [1.0, 3.6])
 def test_only_gusts_above_a_positive_threshold_do_damage_in_any_unit(spark, portfolio, unit):
     readings = {1: [10.0] * 200 + [20.0, 15.0], 2: [0.0] * 200 + [30.0], 3: [10.0] * 200 + [20.0]}
-    gusts = frame(spark, GUSTS, [(r, 1, day("2020-01-01"), gust * unit) for r, values in readings.items() for gust in values])
+    rows = [(region, 1, day("2020-01-01"), gust * unit) for region, values in readings.items() for gust in values]
+    gusts = frame(spark, GUSTS, rows)
     index = storms.storm_losses(storms.damaging_gusts(gusts, storms.gust_thresholds(gusts)), portfolio, powers=[2, 3])
     assert rows_of(index, "power", "region_id", "readings", "loss") == [(2, 1, 2, 1250), (3, 1, 2, 1125)]
 
@@ -134,7 +135,8 @@ def test_years_are_zero_filled_inside_the_record_only(spark, portfolio):
         (2022, 0, 7.6, 7.6, True),
         (2023, 0, 0, 0, False),
     ]
-    assert rows_of(history.worst_days(table, count=2)) == [(1, day("2019-06-01"), 999, 1), (2, day("2020-06-01"), 8.4, 1)]
+    worst = history.worst_days(table, count=2)
+    assert rows_of(worst) == [(1, day("2019-06-01"), 999, 1), (2, day("2020-06-01"), 8.4, 1)]
 
 
 def test_a_tail_needs_twenty_losses_and_one_above_the_threshold(spark):
@@ -144,7 +146,8 @@ def test_a_tail_needs_twenty_losses_and_one_above_the_threshold(spark):
         for region, sample in samples.items()
         for n, loss in enumerate(sample)
     ]
-    models = severity.loss_models(losses(spark, *rows), frame(spark, "region_id BIGINT", [(n,) for n in samples]), SETTINGS)
+    scopes = frame(spark, "region_id BIGINT", [(region,) for region in samples])
+    models = severity.loss_models(losses(spark, *rows), scopes, SETTINGS)
     assert rows_of(severity.fit_tails(models), "region_id", "threshold", "excesses", "fitted_shape > 1", "shape") == [
         (3, pytest.approx(18.1), 2, False, -1),
         (4, pytest.approx(1.9), 10, True, 0.9),
@@ -152,7 +155,7 @@ def test_a_tail_needs_twenty_losses_and_one_above_the_threshold(spark):
 
 
 def test_a_model_without_any_hazard_reports_its_calibration_and_gives_zeros(spark, caplog):
-    empty = {name: frame(spark, name, []) for name in ("gust_feed", "flood_warnings", "flood_areas", "boundaries", "loss_events")}
+    empty = {name: frame(spark, name, []) for name in SCHEMAS}
     tables = Tables(spark, frames=empty | {"grid_regions": frame(spark, "grid_regions", feeds.REGIONS)})
     model = LossModel(Hazards(tables), SETTINGS)
     assert rows_of(model.portfolio_risk) == [(4000, 0, 0, 0, 0, None, None, 0, 0, 0, 0, 0)]

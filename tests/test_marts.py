@@ -8,9 +8,10 @@ from tests.support import at, frame, rows_of
 from wattgale.domain import FACTS, FUEL_IDS, FUELS
 from wattgale.operators import capacity, insights, progress
 from wattgale.operators import regional as regional_marts
+from wattgale.operators.progress import FUEL_GROUPS
 from wattgale.plans.marts import Marts
 
-ANNUAL = "grid_id BIGINT, period STRING, clean_pct DOUBLE, " + ", ".join(f"{g}_pct DOUBLE" for g in progress.FUEL_GROUPS)
+ANNUAL = "grid_id BIGINT, period STRING, " + ", ".join(f"{name}_pct DOUBLE" for name in ("clean", *FUEL_GROUPS))
 LATEST = "grid_id BIGINT, last_period_utc TIMESTAMP_NTZ"
 GIGAWATTS = "grid_id BIGINT, technology STRING, basis STRING, year INT, gw DOUBLE"
 BANDS = "grid_id BIGINT, region_id BIGINT, band STRING, half_hours BIGINT, gas_pct DOUBLE, price DOUBLE"
@@ -126,7 +127,7 @@ def marts(spark):
             spark,
             downloads=[download(1, "regional"), download(2, "prices"), download(3, "weather")],
             regional_feed=[regional(1, time, region, level, mix=mix.items()) for region, (level, mix) in mixes.items()],
-            price_feed=[feeds.prices(2, n, letter, [(time, p)]) for n, (letter, p) in enumerate(zip("ABC", (60, 10, 20)))],
+            price_feed=[feeds.prices(2, n, "ABC"[n], [(time, price)]) for n, price in enumerate((60, 10, 20))],
             weather_feed=[feeds.weather(3, n, ["2024-05-02T10:00"], [wind]) for n, wind in enumerate((3.9, 4.1, None))],
         )
     )
@@ -161,7 +162,8 @@ def test_the_calm_premium_takes_halves_upward(spark):
     pairs = [(28.51, 15.12), (12.6, 10.1), (10.1, 12.6), (None, 1.0)]
     rows = [(1, n, band, 3, 9.0, price) for n, pair in enumerate(pairs) for band, price in zip(("Calm", "Windy"), pair)]
     spread = insights.band_spread(frame(spark, BANDS, [*rows, (1, 9, "Calm", 1, 1.0, 1.0)]))
-    assert rows_of(spread, "region_id", "calm_hours", "calm_premium") == [(0, 1.5, 13), (1, 1.5, 3), (2, 1.5, -2), (3, 1.5, None)]
+    expected = [(0, 1.5, 13), (1, 1.5, 3), (2, 1.5, -2), (3, 1.5, None)]
+    assert rows_of(spread, "region_id", "calm_hours", "calm_premium") == expected
 
 
 def test_extreme_hours_go_to_the_earliest_on_a_tie(spark):

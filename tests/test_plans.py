@@ -46,7 +46,7 @@ def test_no_nested_loops_single_partitions_or_python(spark, data_dir, plan, quer
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan(query(spark, data_dir)))
 
 
-def test_the_largest_fact_is_combined_per_task_and_shuffled_once_before_it_becomes_a_row_per_fuel(spark, data_dir, plan):
+def test_the_largest_fact_is_combined_and_shuffled_once_before_it_becomes_a_row_per_fuel(spark, data_dir, plan):
     steps = operators(plan(feed_facts(spark, data_dir)["regional_mix"]))
     assert steps.count("Exchange") == 1
     shuffle = steps.index("Exchange")

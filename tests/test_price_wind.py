@@ -14,7 +14,8 @@ def test_prices_count_in_local_days_and_wind_in_utc_days_unless_told(spark):
     rows = [{"grid_id": 1, "hour_start_utc": at(hour), "wind_speed_100m": wind} for hour, wind in hours]
     weather = frame(spark, FACTS["weather"].schema, rows)
     assert rows_of(price_wind.daily_price_wind(prices, weather)) == [(1, day("2024-06-02"), 9, 6, 1, 1)]
-    assert rows_of(price_wind.daily_price_wind(prices, weather, "Europe/London")) == [(1, day("2024-06-02"), 9, 4, 1, 2)]
+    local = price_wind.daily_price_wind(prices, weather, "Europe/London")
+    assert rows_of(local) == [(1, day("2024-06-02"), 9, 4, 1, 2)]
 
 
 def test_a_month_that_averages_zero_has_no_relative_price(spark):
@@ -25,8 +26,10 @@ def test_a_month_that_averages_zero_has_no_relative_price(spark):
 
 def test_bins_are_cut_at_quantiles_and_keep_equal_winds_together(spark):
     winds = {1: range(3045), 2: [1] * 8 + [2, 3], 3: [4]}
-    rows = [(grid, day("2010-01-01") + timedelta(n), 1.0, float(w)) for grid in winds for n, w in enumerate(winds[grid])]
-    bins = rows_of(price_wind.wind_deciles(price_wind.relative_price(frame(spark, DAYS, rows))), "grid_id", "decile", "days")
+    first = day("2010-01-01")
+    rows = [(grid, first + timedelta(n), 1.0, float(wind)) for grid in winds for n, wind in enumerate(winds[grid])]
+    deciles = price_wind.wind_deciles(price_wind.relative_price(frame(spark, DAYS, rows)))
+    bins = rows_of(deciles, "grid_id", "decile", "days")
     assert [days for grid, _, days in bins if grid == 1] == [305, 304, 305, 304, 305, 304, 304, 305, 304, 305]
     assert bins[10:] == [(2, 1, 8), (2, 9, 1), (2, 10, 1), (3, 1, 1)]
 
@@ -36,4 +39,5 @@ def test_a_storm_day_needs_three_different_regions(spark):
     hits = [(day("2024-01-02"), region) for region in (1, 1, 2)] + [(day("2024-01-03"), region) for region in (1, 2, 3)]
     flagged = price_wind.storm_day_flags(price_wind.relative_price(days), frame(spark, "day DATE, region_id INT", hits))
     assert rows_of(flagged, "damaged_regions", "is_storm") == [(0, False), (2, False), (3, True)]
-    assert rows_of(price_wind.price_wind_summary(flagged)) == [(1, day("2024-01-01"), day("2024-01-03"), 3, 1, 50, -50, -50, 20)]
+    summary = price_wind.price_wind_summary(flagged)
+    assert rows_of(summary) == [(1, day("2024-01-01"), day("2024-01-03"), 3, 1, 50, -50, -50, 20)]

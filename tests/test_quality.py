@@ -70,12 +70,13 @@ def test_incomplete_periods_show_what_was_found(faulty):
 
 def test_only_a_positive_blocking_count_closes_the_gate(spark):
     results = [(1, "b", True, 1), (1, "a", False, 2), (2, "b", True, None), (2, "a", False, 3), (3, "b", True, -1)]
-    gate = quality.quality_gate(frame(spark, "grid_id INT, check_name STRING, is_blocking BOOLEAN, failures INT", results))
+    schema = "grid_id INT, check_name STRING, is_blocking BOOLEAN, failures INT"
+    gate = quality.quality_gate(frame(spark, schema, results))
     assert rows_of(gate) == [(1, 0, 1, 1, "a,b", False), (2, 1, 0, 1, "a", True), (3, 1, 0, 0, "", True)]
 
 
 def test_gaps_run_across_months_and_years(spark):
-    times = ["2023-11-30 23:30", "2023-12-01 00:00", "2023-12-01 00:00", "2023-12-01 00:59", "2023-12-01 02:00", "2024-02-01"]
+    times = ["2023-11-30 23:30", *(f"2023-12-01 {time}" for time in ("00:00", "00:00", "00:59", "02:00")), "2024-02-01"]
     fact = frame(spark, "grid_id INT, period_start_utc TIMESTAMP_NTZ", [(1, at(time)) for time in times])
     assert rows_of(quality.gap_runs({"generation": fact}), "gap_start", "gap_end", "missing") == [
         (at("2023-12-01 01:29"), at("2023-12-01 02:00"), 1),

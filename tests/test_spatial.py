@@ -1,12 +1,10 @@
-import json
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests import brute_force, feeds
-from tests.support import assert_same_rows, by_sql, frame, rows_of
+from tests.support import assert_same_rows, by_sql, frame, published, rows_of
 from wattgale.operators import spatial
 from wattgale.plans.hazards import Hazards
 from wattgale.plans.region_map import publish_map
@@ -28,7 +26,8 @@ def rings_of(spark, features):
 
 def locate(spark, rings, points, **options):
     table = frame(spark, "code INT, easting DOUBLE, northing DOUBLE", [(n, *point) for n, point in enumerate(points)])
-    return [row[1:] for row in rows_of(spatial.locate_points(table, rings, **options), "code", "region_id", "is_inside")]
+    located = spatial.locate_points(table, spatial.ring_segments(rings), **options)
+    return [row[1:] for row in rows_of(located, "code", "region_id", "is_inside")]
 
 
 @pytest.fixture(scope="module")
@@ -105,8 +104,7 @@ def test_sample_areas_match_another_projection_and_a_search_of_all_segments(spar
 def test_the_map_drops_holes_and_small_islands(spark, islands, tmp_path):
     releases = Releases(spark, str(tmp_path))
     assert rows_of(publish_map(islands, releases).groupBy("region_id").count()) == [(1, 5), (2, 5)]
-    files = Path(releases.dataset("outlines")).glob("*.json")
-    records = [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    records = published(releases, "outlines")
     assert min(records, key=lambda record: record["region_id"]) == {
         "region_id": 1,
         "extent": {"min_x": 0, "min_y": 0, "max_x": 220 * KM, "max_y": 100 * KM},
@@ -118,7 +116,8 @@ def test_sample_outlines_are_simplified_as_by_recursion(spark, data_dir):
     expected = []
     for ring in Hazards(Tables(spark, data_dir)).rings.where("NOT is_hole AND area_m2 >= 6e7").collect():
         if len(kept := brute_force.simplify(list(zip(ring.xs, ring.ys)), 1800)) >= 4:
-            expected += [(ring.feature_no, ring.polygon_no, i + 1, ring.region_id, ring.xs[i], ring.ys[i]) for i in kept]
+            key = (ring.feature_no, ring.polygon_no)
+            expected += [(*key, i + 1, ring.region_id, ring.xs[i], ring.ys[i]) for i in kept]
     west, north = min(row[4] for row in expected), max(row[5] for row in expected)
     mapped = [(*row, (row[4] - west) / 1000, (north - row[5]) / 1000) for row in sorted(expected)]
     assert rows_of(queries.generalise_boundaries(spark, data_dir)) == mapped

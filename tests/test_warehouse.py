@@ -1,6 +1,5 @@
 """The life of a stored warehouse, on made-up downloads."""
 
-import json
 import shutil
 from pathlib import Path
 
@@ -8,7 +7,7 @@ import pytest
 
 from tests import feeds
 from tests.feeds import NOW, download, healthy_grid, national, regional
-from tests.support import rows_of
+from tests.support import published, rows_of
 from wattgale.plans import daily, export
 from wattgale.plans.catalog import register_views
 from wattgale.plans.warehouse import Warehouse
@@ -27,11 +26,6 @@ def forecasts(warehouse: Warehouse) -> list[int]:
     return [forecast for (forecast,) in rows_of(warehouse.read()["national_intensity"], "forecast")]
 
 
-def published(releases: Releases, dataset: str) -> list[dict]:
-    files = Path(releases.dataset(dataset)).glob("*.json")
-    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
-
-
 def test_a_reload_replaces_only_its_own_window_and_a_failed_one_keeps_the_old_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), facts=["national_intensity"])
     first = [
@@ -66,7 +60,8 @@ def test_a_stopped_load_shows_nothing_and_an_empty_reload_clears_both_facts(spar
     names = ["regional_intensity", "regional_mix"]
     warehouse = Warehouse(spark, str(tmp_path), facts=names)
     records = [regional(1, MAY, 1, mix=[("wind", 1.0), ("gas", 2.0)]), regional(2, MAY, 1, mix=[("gas", 1.0)])]
-    tables = feeds.tables(spark, downloads=[download(1, "regional"), download(2, "regional", grid=2)], regional_feed=records)
+    downloads = [download(1, "regional"), download(2, "regional", grid=2)]
+    tables = feeds.tables(spark, downloads=downloads, regional_feed=records)
 
     def counts():
         facts = Warehouse(spark, str(tmp_path), facts=names).read()
@@ -93,7 +88,7 @@ def test_a_pending_window_waits_until_its_download_is_supplied(spark, tmp_path):
 
 def test_a_backfill_loads_settled_windows_and_sets_rejected_rows_aside(spark, tmp_path):
     downloads = [download(1, "prices"), download(2, "prices", grid=2, fetched="2024-05-20")]
-    records = [feeds.prices(1, 1, "A", [(MAY, 1.0)]), feeds.prices(1, 2, "?", []), feeds.prices(2, 1, "A", [(MAY, 2.0)])]
+    records = [feeds.prices(1, 2, "?", []), *(feeds.prices(number, 1, "A", [(MAY, 1.0)]) for number in (1, 2))]
     warehouse = Warehouse(spark, str(tmp_path), facts=["prices"])
     daily.backfill(feeds.tables(spark, downloads=downloads, price_feed=records), warehouse, NOW)
     assert rows_of(warehouse.read()["prices"], "grid_id") == [(1,)]
@@ -116,10 +111,10 @@ def two_days(spark, tmp_path_factory):
         ],
         "megawatt_feed": [feeds.megawatts(n, "2024-05-02T10:00:00", wind="100", gas="100") for n in (901, 902)],
     }
-    reports = [
-        rows_of(daily.run_daily(feeds.tables(spark, *parts), warehouse, releases, NOW).drop("warnings", "projected_pct"))
-        for parts in (first, (*first, second))
-    ]
+    reports = []
+    for parts in (first, (*first, second)):
+        report = daily.run_daily(feeds.tables(spark, *parts), warehouse, releases, NOW)
+        reports.append(rows_of(report.drop("warnings", "projected_pct")))
     return warehouse, releases, reports
 
 
@@ -141,13 +136,14 @@ def test_a_blocked_grid_keeps_its_last_good_export(two_days):
 def test_published_records_are_in_key_order_within_a_grid(two_days):
     records = published(two_days[1], "capacity")
     for grid in (1, 2):
-        keys = [(record["technology"], record["basis"], record["year"]) for record in records if record["grid_id"] == grid]
+        keys = [(row["technology"], row["basis"], row["year"]) for row in records if row["grid_id"] == grid]
         assert len(keys) == 12 and keys == sorted(keys)
 
 
 def test_the_warehouse_can_be_queried_in_sql(spark, two_days):
     register_views(two_days[0], marts=["annual_mix"])
-    joined = """SELECT fuel, double(mw), day_name FROM generation JOIN dim_fuel USING (fuel_id) JOIN dim_date USING (date_key)
+    joined = """SELECT fuel, double(mw), day_name
+                FROM generation JOIN dim_fuel USING (fuel_id) JOIN dim_date USING (date_key)
                 WHERE grid_id = 1 AND is_clean"""
     assert rows_of(spark.sql(joined)) == [("wind", 100.0, "Thu")]
     assert rows_of(spark.sql("SELECT DISTINCT clean_pct FROM annual_mix")) == [(50.0,)]

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wattgale.operators import freshness, inventory, quality
 from wattgale.plans import daily, export
 from wattgale.plans.hazards import Hazards, HazardStore
-from wattgale.plans.loss_model import LossModel, publish_model
+from wattgale.plans.loss_model import LossModel
 from wattgale.plans.region_map import publish_map
+from wattgale.plans.risk_release import publish_model
 from wattgale.plans.warehouse import Warehouse
 from wattgale.session import create_session
 from wattgale.sources import archive

@@ -1 +1,5 @@
-"""Column expressions and the small numeric helpers that operators share."""
+"""Building blocks that operators share.
+
+Scalar functions take SQL expressions as text and return one, so they nest freely and can be used in `selectExpr`,
+`where`, `with_columns` and `aggregates` alike.
+"""

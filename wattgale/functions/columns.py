@@ -1,47 +1,74 @@
-"""General helpers for building DataFrames."""
+"""General helpers for building DataFrames from SQL expressions."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def literal(value) -> str:
+    """A Python constant, or a list of them, as SQL. A datetime is a TIMESTAMP_NTZ and a float is a DOUBLE."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value}'"
+        case date():
+            return f"DATE '{value}'"
+        case float():
+            return f"double('{value}')"
+        case Iterable():
+            return f"array({', '.join(map(literal, value))})"
+    return str(value)
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value`, computed once per row however many later filters mention it.
+def one_of(value: str, choices: Iterable) -> str:
+    """Whether `value` is among some constants."""
+    return f"{value} IN ({', '.join(map(literal, choices))})"
 
-    Filter pushdown copies a column's expression into every predicate on it, which multiplies the cost of parsing.
-    The output of a generator is never copied, so the value is passed through a generator of one element.
-    """
-    return F.explode(F.array(value))
+
+def lookup(key: str, table: Mapping) -> str:
+    """The entry for `key` in a small constant table, or null if there is none."""
+    cases = " ".join(f"WHEN {literal(known)} THEN {literal(entry)}" for known, entry in table.items())
+    return f"CASE {key} {cases} END"
 
 
-def position_in(value: Column | str, choices: Sequence[str]) -> Column:
+def position_in(value: str, choices: Iterable) -> str:
     """The position of `value` among `choices`, from 1, or null if it is none of them."""
     return lookup(value, {choice: number for number, choice in enumerate(choices, start=1)})
 
 
-def lookup(key: Column | str, table: Mapping) -> Column:
-    """The entry for `key` in a small constant table, or null if there is none."""
-    key = F.col(key) if isinstance(key, str) else key
-    (first, value), *others = table.items()
-    return reduce(lambda cases, case: cases.when(key == case[0], F.lit(case[1])), others, F.when(key == first, F.lit(value)))
+def evaluated_once(value: str) -> str:
+    """`value`, computed once per row however many later filters mention it. It must be a column of its own.
+
+    Filter pushdown copies a column's expression into every predicate on it, which multiplies the cost of parsing.
+    The output of a generator is never copied, so the value is passed through a generator of one element.
+    """
+    return f"explode(array({value}))"
 
 
 def aggregates(**expressions: str) -> list[Column]:
-    """SQL expressions named by their keywords, to be passed to `agg`."""
+    """Expressions named by their keywords, to be passed to `agg`."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def with_overall(report: DataFrame, **figures: Column) -> DataFrame:
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace the columns named by the keywords."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def with_overall(report: DataFrame, /, **figures: str) -> DataFrame:
     """Repeat aggregates over a whole report on each of its rows, without computing the report twice.
 
     Only for reports whose length is set by a parameter, such as a number of runs or years.
     """
-    packed = report.agg(F.expr("collect_list(struct(*)) AS rows"), *(f.alias(name) for name, f in figures.items()))
-    return packed.selectExpr("inline(rows)", *figures)
+    return report.agg(*aggregates(rows="collect_list(struct(*))", **figures)).selectExpr("inline(rows)", *figures)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

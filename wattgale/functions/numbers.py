@@ -1,47 +1,42 @@
-"""Rounding rules and quantiles of sorted arrays."""
+"""Rounding rules and quantiles of sorted arrays. All take and give doubles."""
 
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Computed values closer together than this are treated as equal, so that the order of a sum cannot change a result.
 TOLERANCE = 1e-9
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> str:
     """Whether a number is neither NaN nor infinite. Null stays null."""
-    return F.abs(value) < float("inf")
+    return f"abs({value}) < double('inf')"
 
 
-def fits(value: Column | str, precision: int, scale: int) -> Column:
-    """Whether a double, once rounded, fits DECIMAL(precision, scale). NaN does not."""
-    limit = 10 ** (precision - scale) - Decimal(5).scaleb(-scale - 1)
-    return F.abs(value) < float(limit)
+def fits(value: str, precision: int, scale: int) -> str:
+    """Whether a number, once rounded, fits DECIMAL(precision, scale). NaN does not."""
+    return f"abs({value}) < {10 ** (precision - scale) - Decimal(5).scaleb(-scale - 1)}D"
 
 
-def round_as_written(column: str, digits: int) -> Column:
-    """A double column rounded half away from zero on its shortest decimal form, so that 1.15 gives 1.2.
+def round_as_written(value: str, digits: int) -> str:
+    """A published number rounded half away from zero on its shortest decimal form, so that 1.15 gives 1.2.
 
     `round` turns each number into text. Most published numbers need no rounding, and skip that.
     """
-    return F.expr(f"if(rint({column} * 1e{digits}) / 1e{digits} = {column}, {column}, round({column}, {digits}))")
+    return f"if(rint(({value}) * 1e{digits}) / 1e{digits} = {value}, {value}, round({value}, {digits}))"
 
 
-def round_half_away(expression: str, digits: int) -> Column:
-    """A SQL expression of type double, rounded half away from zero. Within TOLERANCE of a half counts as a half."""
-    return F.expr(f"round(({expression}) + signum({expression}) * {TOLERANCE}, {digits})")
+def round_half_away(value: str, digits: int) -> str:
+    """A computed number rounded half away from zero. Within TOLERANCE of a half counts as a half."""
+    return f"round(({value}) + signum({value}) * {TOLERANCE}, {digits})"
 
 
-def round_half_even(expression: str, digits: int) -> Column:
-    """A SQL expression of type double, rounded half to even. Within TOLERANCE of a half counts as a half."""
-    nearby = f"round({expression}, {digits + 1})"
-    return F.expr(f"bround(if(abs({nearby} - ({expression})) <= {TOLERANCE}, {nearby}, {expression}), {digits})")
+def round_half_even(value: str, digits: int) -> str:
+    """A computed number rounded half to even. Within TOLERANCE of a half counts as a half."""
+    nearby = f"round({value}, {digits + 1})"
+    return f"bround(if(abs({nearby} - ({value})) <= {TOLERANCE}, {nearby}, {value}), {digits})"
 
 
-def sorted_quantile(values: Column | str, q: Column | float) -> Column:
+def sorted_quantile(values: str, q: str | float) -> str:
     """The q quantile of a sorted array, interpolated linearly at position (n - 1) * q. Null for an empty array."""
-    position = (F.size(values) - 1) * q
-    below = F.floor(position).cast("int")
-    low, high = F.get(values, below), F.get(values, F.ceil(position).cast("int"))
-    return low + (position - below) * (high - low)
+    position = f"((size({values}) - 1) * double({q}))"
+    low, high = f"get({values}, int(floor({position})))", f"get({values}, int(ceil({position})))"
+    return f"({low} + ({position} - floor({position})) * ({high} - {low}))"

@@ -4,6 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from wattgale.functions.columns import literal
+
 # Semi-major and semi-minor axes in metres.
 _WGS84 = (6378137.0, 6356752.314245)
 _AIRY_1830 = (6377563.396, 6356256.909)
@@ -19,25 +21,21 @@ _GRID_SCALE = 0.9996012717
 _FALSE_ORIGIN = (400000.0, -100000.0)
 
 
-def _double(value: float) -> str:
-    return f"({value:.17e})"
-
-
 def _eccentricity_squared(axes: tuple[float, float]) -> float:
     return 1 - (axes[1] / axes[0]) ** 2
 
 
 def _shift_datum(points: DataFrame) -> DataFrame:
     """Add grid_lat and grid_lon in OSGB36 degrees: through Earth-centred coordinates, and back by Bowring's formula."""
-    e2 = _double(_eccentricity_squared(_WGS84))
-    tx, ty, tz = map(_double, _TRANSLATION)
-    rx, ry, rz = (_double(math.radians(seconds / 3600)) for seconds in _ROTATION)
-    scale = _double(1 + _SCALE_PPM / 1e6)
+    e2 = literal(_eccentricity_squared(_WGS84))
+    tx, ty, tz = map(literal, _TRANSLATION)
+    rx, ry, rz = (literal(math.radians(seconds / 3600)) for seconds in _ROTATION)
+    scale = literal(1 + _SCALE_PPM / 1e6)
     major, minor = _AIRY_1830
     focus_squared = major**2 - minor**2
     centred = points.selectExpr(
         "*",
-        f"{_double(_WGS84[0])} / sqrt(1 - {e2} * pow(sin(radians(lat)), 2)) AS radius",
+        f"{literal(_WGS84[0])} / sqrt(1 - {e2} * pow(sin(radians(lat)), 2)) AS radius",
         "radius * cos(radians(lat)) * cos(radians(lon)) AS x",
         "radius * cos(radians(lat)) * sin(radians(lon)) AS y",
         f"radius * (1 - {e2}) * sin(radians(lat)) AS z",
@@ -47,12 +45,13 @@ def _shift_datum(points: DataFrame) -> DataFrame:
         f"{tx} + {scale} * x - {rz} * y + {ry} * z AS new_x",
         f"{ty} + {rz} * x + {scale} * y - {rx} * z AS new_y",
         f"{tz} - {ry} * x + {rx} * y + {scale} * z AS new_z",
-        f"atan2(new_z * {_double(major / minor)}, hypot(new_x, new_y)) AS reduced",
+        "hypot(new_x, new_y) AS from_axis",
+        f"atan2(new_z * {literal(major / minor)}, from_axis) AS reduced",
     )
     return shifted.selectExpr(
         *points.columns,
-        f"""degrees(atan2(new_z + {_double(focus_squared / minor)} * pow(sin(reduced), 3),
-                          hypot(new_x, new_y) - {_double(focus_squared / major)} * pow(cos(reduced), 3))) AS grid_lat""",
+        f"""degrees(atan2(new_z + {literal(focus_squared / minor)} * pow(sin(reduced), 3),
+                          from_axis - {literal(focus_squared / major)} * pow(cos(reduced), 3))) AS grid_lat""",
         "degrees(atan2(new_y, new_x)) AS grid_lon",
     )
 
@@ -71,17 +70,17 @@ def transverse_mercator(points: DataFrame) -> DataFrame:
     conformal = points.selectExpr(
         "*",
         "sin(radians(grid_lat)) AS sine",
-        f"radians(grid_lon - {_double(_ORIGIN[1])}) AS from_meridian",
-        f"sinh(atanh(sine) - {_double(e)} * atanh({_double(e)} * sine)) AS tangent",
+        f"radians(grid_lon - {literal(_ORIGIN[1])}) AS from_meridian",
+        f"sinh(atanh(sine) - {literal(e)} * atanh({literal(e)} * sine)) AS tangent",
         "atan2(tangent, cos(from_meridian)) AS xi",
         "atanh(sin(from_meridian) / hypot(1, tangent)) AS eta",
     )
-    east = " + ".join(f"{_double(term)} * cos({k} * xi) * sinh({k} * eta)" for k, term in terms.items())
-    north = " + ".join(f"{_double(term)} * sin({k} * xi) * cosh({k} * eta)" for k, term in terms.items())
+    east = " + ".join(f"{literal(term)} * cos({k} * xi) * sinh({k} * eta)" for k, term in terms.items())
+    north = " + ".join(f"{literal(term)} * sin({k} * xi) * cosh({k} * eta)" for k, term in terms.items())
     return conformal.selectExpr(
         *(column for column in points.columns if column not in ("grid_lat", "grid_lon")),
-        f"{_double(_FALSE_ORIGIN[0])} + {_double(radius)} * (eta + {east}) AS easting",
-        f"{_double(equator)} + {_double(radius)} * (xi + {north}) AS northing",
+        f"{literal(_FALSE_ORIGIN[0])} + {literal(radius)} * (eta + {east}) AS easting",
+        f"{literal(equator)} + {literal(radius)} * (xi + {north}) AS northing",
     )
 
 

@@ -1,45 +1,39 @@
 """Strict time parsing and local calendar keys.
 
-Times are TIMESTAMP_NTZ throughout, and nothing here depends on the session's time zone. The parsers pin the
-separators by position and leave the digits to the cast, which is several times faster than a pattern or a format.
+Times are TIMESTAMP_NTZ throughout, and nothing here depends on the session's time zone.
 """
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import LOCAL_ZONE
+from wattgale.functions.columns import literal, one_of
 
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
 
-def time_literal(moment: datetime) -> Column:
-    """A naive datetime as a TIMESTAMP_NTZ constant."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
-
+def parse_minute(text: str) -> str:
+    """The first 16 characters read as yyyy-MM-ddTHH:mm, or null.
 
-def parse_minute(text: Column | str) -> Column:
-    """The first 16 characters read as yyyy-MM-ddTHH:mm, or null."""
-    shaped = (F.substring(text, 5, 1) == "-") & (F.substring(text, 11, 1) == "T")
-    return F.when(shaped, F.concat(F.rpad(text, 16, "?"), F.lit(":00")).try_cast("timestamp_ntz"))
+    Pinning two separators and leaving the digits to the cast is several times faster than a pattern or a format.
+    """
+    shaped = f"substring({text}, 5, 1) = '-' AND substring({text}, 11, 1) = 'T'"
+    return f"if({shaped}, try_cast(concat(rpad({text}, 16, '?'), ':00') AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_second(text: Column | str) -> Column:
+def parse_second(text: str) -> str:
     """yyyy-MM-dd, then 'T' or a space, then HH:mm:ss, or null. Spaces around it are ignored."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\z"), trimmed.try_cast("timestamp_ntz"))
+    pattern = literal(r"\A *\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d *\z")
+    return f"if({text} RLIKE {pattern}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
-def parse_day(text: Column | str) -> Column:
+def parse_day(text: str) -> str:
     """Text that is exactly yyyy-MM-dd as a date, or null."""
-    day_part = F.substring(text, 8, 4)
-    shaped = day_part.isin([f"-{day:02}" for day in range(1, 32)]) & (F.substring(text, 5, 1) == "-")
-    return F.when(shaped, F.try_to_date(text))
+    ends_with_day = one_of(f"substring({text}, 8, 4)", (f"-{day:02}" for day in range(1, 32)))
+    return f"if({ends_with_day} AND substring({text}, 5, 1) = '-', try_cast({text} AS DATE), NULL)"
 
 
 def epoch_seconds(time: str) -> str:
-    """SQL for the seconds from 1970-01-01 00:00 to a time, on that time's own clock.
+    """The seconds from 1970-01-01 00:00 to a time, on that time's own clock.
 
     Calendar functions build several Java objects per row; on the facts, arithmetic on this number is far cheaper.
     """
@@ -47,28 +41,28 @@ def epoch_seconds(time: str) -> str:
 
 
 def local_seconds(utc: str, zone: str = LOCAL_ZONE) -> str:
-    """SQL for the `epoch_seconds` of the wall clock in `zone` at a UTC time."""
-    return f"unix_seconds(from_utc_timestamp(timestamp_seconds({epoch_seconds(utc)}), '{zone}'))"
+    """The `epoch_seconds` of the wall clock in `zone` at a UTC time."""
+    return f"unix_seconds(from_utc_timestamp(timestamp_seconds({epoch_seconds(utc)}), {literal(zone)}))"
 
 
 def day_of(seconds: str) -> str:
-    """SQL for the date that some `epoch_seconds` fall on."""
+    """The date that some `epoch_seconds` fall on."""
     return f"date_from_unix_date(int(floor({seconds} / 86400)))"
 
 
-def date_key(day: str) -> Column:
-    """A date column as the number yyyymmdd."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+def date_key(day: str) -> str:
+    """A date as the number yyyymmdd."""
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def key_to_date(key: str) -> Column:
-    """The date of a yyyymmdd column."""
-    return F.expr(f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)")
+def key_to_date(key: str) -> str:
+    """The date of a number yyyymmdd."""
+    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)"
 
 
-def season(month: Column) -> Column:
+def season(month: str) -> str:
     """The three-month season of a month number. Winter is December to February."""
-    return F.get(F.lit(list(SEASONS)), (month % 12 / 3).cast("int"))
+    return f"{literal(SEASONS)}[({month}) % 12 DIV 3]"
 
 
 def with_local_keys(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -76,10 +70,9 @@ def with_local_keys(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Slots follow the wall clock, so two are absent on the day clocks go forward and occur twice when they go back.
     """
-    clocked = rows.selectExpr("*", f"{local_seconds('period_start_utc', zone)} AS wall_clock")
-    keys = {
-        "period_start_local": F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST(wall_clock AS INTERVAL SECOND)"),
-        "date_key": date_key(day_of("wall_clock")),
-        "half_hour": F.expr("int(pmod(wall_clock, 86400) DIV 1800)"),
-    }
-    return clocked.withColumns(keys).drop("wall_clock")
+    return rows.selectExpr("*", f"{local_seconds('period_start_utc', zone)} AS wall_clock").selectExpr(
+        "* EXCEPT (wall_clock)",
+        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST(wall_clock AS INTERVAL SECOND) AS period_start_local",
+        f"{date_key(day_of('wall_clock'))} AS date_key",
+        "int(pmod(wall_clock, 86400) DIV 1800) AS half_hour",
+    )

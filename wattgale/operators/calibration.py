@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import MODEL, PERILS, ModelSettings
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, union_all, with_columns
 from wattgale.functions.numbers import finite, round_half_even
 from wattgale.operators.intervals import join_days
 
@@ -60,10 +60,10 @@ def calibration_scales(
             units.where(f"year(day) = {year}").selectExpr(*by, "peril AS term", "loss AS amount"),
         ]
     )
-    totals = {term: f"coalesce(sum(amount) FILTER (WHERE term = '{term}'), 0)" for term in ("claims", "events", *PERILS)}
+    total = "coalesce(sum(amount) FILTER (WHERE term = '{}'), 0)"
     return (
         terms.groupBy(*by)
-        .agg(*aggregates(**totals))
+        .agg(*aggregates(**{term: total.format(term) for term in ("claims", "events", *PERILS)}))
         .selectExpr(
             *by,
             "claims AS wind_claims",
@@ -93,4 +93,4 @@ def backtest(
     )
     ratio = F.col("ratio")
     verdict = F.when(ratio.between(*good), "good").when(ratio.between(*off), "off").when(ratio.isNotNull(), "bad")
-    return modelled.withColumn("ratio", round_half_even("try_divide(model, claims)", 2)).withColumn("verdict", verdict)
+    return with_columns(modelled, ratio=round_half_even("try_divide(model, claims)", 2)).withColumn("verdict", verdict)

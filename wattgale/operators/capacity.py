@@ -1,10 +1,10 @@
 """Built, expected and needed generating capacity, from capacity documents to a verdict per technology."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import FACTS, TARGET, TECHNOLOGIES
-from wattgale.functions.columns import aggregates, lookup, position_in
+from wattgale.functions.columns import aggregates, evaluated_once, literal, lookup, one_of, position_in, with_columns
+from wattgale.functions.numbers import finite
 from wattgale.sources.documents import capacity_part
 
 # How scenario records spell each technology, once trimmed and lower-cased.
@@ -15,33 +15,33 @@ _SPELLINGS = {
     "solar pv": "Solar",
     "battery": "Batteries",
 }
-_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_YEAR = literal(r"\A[12]\d{3}\z")
+_NUMBER = literal(r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
 _EXACT_MW = "try_cast(mw AS DECIMAL(28,14))"
 
 
-def _number(text: Column) -> Column:
-    """Text that is a finite decimal number as a double, else null."""
-    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+def _with_megawatts(rows: DataFrame, text: str) -> DataFrame:
+    """Add `mw`, and drop the rows whose text is not a finite decimal number."""
+    number = f"if({text} RLIKE {_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
+    return with_columns(rows, mw=evaluated_once(number)).where(finite("mw"))
 
 
 def melt_capacity(downloads: DataFrame) -> DataFrame:
     """One row per scenario record and year column that holds a number. Nothing is summed or deduplicated."""
-    editions = downloads.select("grid_id", "window_start", F.explode(capacity_part("fes")).alias("key", "records"))
-    records = editions.selectExpr("*", "try_cast(key AS INT) AS edition", "explode(records) AS record")
-    described = records.where("record['Variable'] = 'Capacity (MW)'").withColumns(
-        {
-            "scenario": F.expr("coalesce(nullif(record['Scenario'], ''), nullif(record['Pathway'], ''))"),
-            "technology": lookup(F.expr("lower(trim(record['Type']))"), _SPELLINGS),
-        }
-    )
-    cells = described.dropna(subset=["edition", "scenario", "technology"]).selectExpr(
-        "grid_id", "window_start", "edition", "scenario", "technology", "explode(record) AS (heading, text)"
-    )
-    years = cells.where(F.col("heading").rlike(r"\A[12]\d{3}\z")).withColumns(
-        {"year": F.expr("try_cast(heading AS INT)"), "mw": _number(F.expr("replace(text, ',')"))}
-    )
-    return years.where("mw IS NOT NULL").drop("heading", "text")
+    editions = downloads.selectExpr("*", f"explode({capacity_part('fes')}) AS (key, records)")
+    records = editions.selectExpr("*", "explode(records) AS record").where("record['Variable'] = 'Capacity (MW)'")
+    technology = lookup("lower(trim(record['Type']))", _SPELLINGS)
+    described = records.selectExpr(
+        "grid_id",
+        "window_start",
+        "try_cast(key AS INT) AS edition",
+        "coalesce(nullif(record['Scenario'], ''), nullif(record['Pathway'], '')) AS scenario",
+        f"{technology} AS technology",
+        "record",
+    ).dropna()
+    cells = described.selectExpr("*", "explode(record) AS (heading, text)").where(f"heading RLIKE {_YEAR}")
+    years = _with_megawatts(cells.selectExpr("*", "try_cast(heading AS INT) AS year"), "replace(text, ',')")
+    return years.drop("record", "heading", "text")
 
 
 def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_prefix: str = "Ten Year") -> DataFrame:
@@ -51,11 +51,11 @@ def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_pref
     up every scenario whose name starts with `outlook_prefix`.
     """
     edition = ["grid_id", "window_start", "edition", "technology"]
-    flagged = melted.withColumn("in_outlook", (F.col("year") == year) & F.col("scenario").startswith(outlook_prefix))
-    scenarios = flagged.groupBy(*edition, "scenario").agg(
+    in_outlook = f"year = {year} AND startswith(scenario, {literal(outlook_prefix)})"
+    scenarios = melted.groupBy(*edition, "scenario").agg(
         *aggregates(
             built=f"sum({_EXACT_MW}) FILTER (WHERE year = edition - 1)",
-            expected=f"sum({_EXACT_MW}) FILTER (WHERE in_outlook)",
+            expected=f"sum({_EXACT_MW}) FILTER (WHERE {in_outlook})",
         )
     )
     dated = scenarios.selectExpr("*", "edition = max(edition) OVER (PARTITION BY grid_id) AS is_newest")
@@ -77,17 +77,12 @@ def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_pref
 
 def capacity_targets(downloads: DataFrame, year: int = TARGET.year) -> DataFrame:
     """The capacity that each technology needs in the planning year that starts in `year`."""
-    records = downloads.select("grid_id", "window_start", F.explode(capacity_part("adequacy")).alias("record"))
+    records = downloads.selectExpr("*", f"explode({capacity_part('adequacy')}) AS record")
+    planned = records.where(f"record['Future Year'] = '{year}/{(year + 1) % 100:02}'")
+    known = with_columns(planned, technology="record['Technology']").where(one_of("technology", TECHNOLOGIES))
     # The column was renamed between editions. The new name counts wherever it is present, even without a value.
-    text = F.expr(
-        "if(map_contains_key(record, 'Installed_Capacity_in_MW'),"
-        " record['Installed_Capacity_in_MW'], record['Installed Capacity (MW)'])"
-    )
-    needed = (
-        records.where(f"record['Future Year'] = '{year}/{(year + 1) % 100:02}'")
-        .withColumns({"technology": F.expr("record['Technology']"), "mw": _number(text)})
-        .where(F.col("technology").isin(*TECHNOLOGIES))
-    )
+    new, old = literal("Installed_Capacity_in_MW"), literal("Installed Capacity (MW)")
+    needed = _with_megawatts(known, f"if(map_contains_key(record, {new}), record[{new}], record[{old}])")
     totals = needed.groupBy("grid_id", "window_start", "technology").agg(*aggregates(total=f"sum({_EXACT_MW})"))
     return _whole_megawatts(
         totals.selectExpr("*", "'target' AS basis", f"{year} AS year", "'Target portfolio' AS source_name")
@@ -134,14 +129,12 @@ def capacity_status(gigawatts: DataFrame, close_ratio: float = 0.8) -> DataFrame
         "(rint(target_gw * 10) - rint(outlook_gw * 10)) / 10 AS shortfall_gw",
         "try_divide(rint(outlook_gw * 10), rint(target_gw * 10)) AS ratio",
     )
-    ratio = F.col("ratio")
-    worst_first = Window.partitionBy("grid_id").orderBy(ratio.asc_nulls_last(), position_in("technology", TECHNOLOGIES))
-    status = F.when(ratio >= 1, "on pace").when(ratio >= close_ratio, "a little behind")
-    return compared.withColumns(
-        {
-            "status": status.when(ratio.isNotNull(), "well behind"),
-            "is_furthest_behind": ratio.isNotNull() & (F.row_number().over(worst_first) == 1),
-        }
+    worst_first = f"PARTITION BY grid_id ORDER BY ratio NULLS LAST, {position_in('technology', TECHNOLOGIES)}"
+    return with_columns(
+        compared,
+        status=f"""CASE WHEN ratio >= 1 THEN 'on pace' WHEN ratio >= {close_ratio} THEN 'a little behind'
+                        WHEN ratio IS NOT NULL THEN 'well behind' END""",
+        is_furthest_behind=f"ratio IS NOT NULL AND row_number() OVER ({worst_first}) = 1",
     )
 
 

@@ -7,11 +7,10 @@ Repeats are resolved with aggregates, which shrink any number of copies to one r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import FACTS, FUEL_IDS, FUELS, INTENSITY_RANGE, LOCAL_ZONE
-from wattgale.functions.columns import aggregates, evaluated_once, lookup
+from wattgale.functions.columns import aggregates, evaluated_once, lookup, with_columns
 from wattgale.functions.numbers import finite, fits, round_as_written
 from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
 from wattgale.sources import documents
@@ -23,13 +22,13 @@ _GRID_PERIOD = ("period_start_utc", "grid_id")
 REGION_PERIOD = [*_GRID_PERIOD, "region_id"]
 
 
-def _in_bounds(time: Column) -> Column:
-    return (time >= F.col("from_utc")) & (time < F.col("until_utc"))
+def _in_bounds(time: str) -> str:
+    return f"{time} >= from_utc AND {time} < until_utc"
 
 
-def _clip(records: DataFrame, time: Column, name: str = "period_start_utc") -> DataFrame:
+def _clip(records: DataFrame, time: str, name: str = "period_start_utc") -> DataFrame:
     """Add a parsed time, and drop the rows where it is unreadable or out of bounds."""
-    return records.withColumn(name, evaluated_once(time)).where(_in_bounds(F.col(name)))
+    return records.selectExpr("*", f"{evaluated_once(time)} AS {name}").where(_in_bounds(name))
 
 
 def _one_per(rows: DataFrame, key: Sequence[str], **winners: str) -> DataFrame:
@@ -46,15 +45,15 @@ def _possible(intensity: str) -> str:
     return "{} BETWEEN {} AND {}".format(intensity, *INTENSITY_RANGE)
 
 
-def lists_align(lists: Sequence[str]) -> Column:
+def lists_align(lists: Sequence[str]) -> str:
     """Whether parallel lists are all present and equally long. Never null."""
-    first, *others = lists
-    return F.expr("(" + " AND ".join(f"array_size({first}) = array_size({other})" for other in others) + ") IS TRUE")
+    matches = " AND ".join(f"array_size({lists[0]}) = array_size({other})" for other in lists[1:])
+    return f"coalesce({matches}, false)"
 
 
 def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Forecast and actual intensity per half-hour. The first entry for a time wins; impossible values are blanked."""
-    listed = downloads.select("*", F.posexplode(documents.entries("national")).alias("position", "entry"))
+    listed = downloads.selectExpr("*", f"posexplode({documents.entries('national')}) AS (position, entry)")
     timed = with_local_keys(_clip(listed, parse_minute("entry.from")), zone)
     first = _one_per(timed, _GRID_PERIOD, reading="min_by(entry.intensity, position)").selectExpr(
         "*",
@@ -67,19 +66,18 @@ def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
 
 def national_mix(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each known fuel's share per half-hour, the greatest among repeats."""
-    listed = downloads.select("*", F.inline(documents.entries("generation")))
-    items = with_local_keys(_clip(listed, parse_minute("from")), zone).selectExpr("*", "inline(generationmix)")
-    known = items.withColumn("fuel_id", lookup("fuel", FUEL_IDS)).where("fuel_id IS NOT NULL AND perc IS NOT NULL")
+    listed = downloads.selectExpr("*", f"inline({documents.entries('generation')}) AS (period_from, mix)")
+    items = with_local_keys(_clip(listed, parse_minute("period_from")), zone).selectExpr("*", "inline(mix)")
+    known = with_columns(items, fuel_id=lookup("fuel", FUEL_IDS)).where("fuel_id IS NOT NULL AND perc IS NOT NULL")
     return _as_fact(_one_per(known, [*_GRID_PERIOD, "fuel_id"], share_pct="max(perc)"), "national_mix")
 
 
 def failed_documents(downloads: DataFrame) -> DataFrame:
     """The downloads that cannot be loaded, with the `reason`: an unreadable body, or a national one without a row."""
-    has_row = F.exists(documents.entries("national"), lambda entry: _in_bounds(parse_minute(entry["from"])))
-    is_national = F.col("source") == "national"
-    usable = F.when(is_national, has_row.eqNullSafe(True)).otherwise(documents.is_readable())
-    reason = F.when(documents.is_readable(), "no rows").otherwise("unreadable")
-    return downloads.where(~usable).select("grid_id", "source", "window_start", "download_id", reason.alias("reason"))
+    has_row = f"exists({documents.entries('national')}, entry -> {_in_bounds(parse_minute('entry.from'))})"
+    failed = downloads.where(f"if(source = 'national', {has_row}, {documents.is_readable()}) IS NOT TRUE")
+    reason = f"if({documents.is_readable()}, 'no rows', 'unreadable') AS reason"
+    return failed.selectExpr("grid_id", "source", "window_start", "download_id", reason)
 
 
 def accepted_regional(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -100,7 +98,7 @@ def regional_shares(accepted: DataFrame) -> DataFrame:
     Resolving repeats in this shape shuffles one row per half-hour and region instead of one per fuel.
     """
     items = accepted.selectExpr("*", "inline(generationmix)").where(fits("perc", 4, 1))
-    shares = items.withColumns({"fuel_id": lookup("fuel", FUEL_IDS), "share_pct": round_as_written("perc", 1)})
+    shares = with_columns(items, fuel_id=lookup("fuel", FUEL_IDS), share_pct=round_as_written("perc", 1))
     return shares_of_mix(shares).dropna(how="all", subset=FUELS)
 
 
@@ -126,7 +124,7 @@ def weather(records: DataFrame) -> DataFrame:
     hours = records.where(lists_align(WEATHER_LISTS)).selectExpr(
         "*", f"inline(arrays_zip({', '.join(WEATHER_LISTS)})) AS (time, wind, radiation, temperature)"
     )
-    measured = hours.where(finite("wind") | finite("radiation") | finite("temperature"))
+    measured = hours.where(" OR ".join(map(finite, ("wind", "radiation", "temperature"))))
     typed = _clip(measured, parse_minute("time"), "hour_start_utc").selectExpr(
         "*",
         "try_cast(wind AS DECIMAL(4,1)) AS wind_speed_100m",
@@ -138,7 +136,7 @@ def weather(records: DataFrame) -> DataFrame:
 
 def rejected_weather(records: DataFrame) -> DataFrame:
     """The weather records whose lists cannot be matched up hour by hour."""
-    return records.where(~lists_align(WEATHER_LISTS))
+    return records.where(f"NOT {lists_align(WEATHER_LISTS)}")
 
 
 def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -146,15 +144,14 @@ def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     texts = _row_per_fuel(with_local_keys(_clip(records, parse_second("period_from")), zone))
     amount = "try_cast({} AS DECIMAL(8,1))".format
     all_wind = amount(f"{amount('value')} + coalesce({amount('wind_emb')}, 0)")
-    mw = F.expr(f"if(fuel_id = {FUEL_IDS['wind']}, {all_wind}, {amount('value')})")
-    return _as_fact(texts.withColumn("mw", evaluated_once(mw)).where("mw IS NOT NULL"), "generation")
+    mw = f"if(fuel_id = {FUEL_IDS['wind']}, {all_wind}, {amount('value')})"
+    return _as_fact(with_columns(texts, mw=evaluated_once(mw)).where("mw IS NOT NULL"), "generation")
 
 
 def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Price per half-hour and region. The first usable rate that lies in its tariff version's dates wins."""
-    on_sale = records.join(regions.select("tariff_letter", "region_id"), "tariff_letter").withColumns(
-        {"from_utc": F.greatest("from_utc", "valid_from"), "until_utc": F.least("until_utc", "valid_to")}
-    )
+    placed = records.join(regions, "tariff_letter")
+    on_sale = with_columns(placed, from_utc="greatest(from_utc, valid_from)", until_utc="least(until_utc, valid_to)")
     rates = on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)").where(fits("rate.p", 7, 3))
     # Document order as one number: an aggregate over fixed-width values is hashed instead of sorted.
     order = "shiftleft(bigint(entry_no), 32) + position"
@@ -175,8 +172,8 @@ def rejected_prices(records: DataFrame, regions: DataFrame) -> DataFrame:
 def reported_periods(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every half-hour that a grid's regional feed mentions, with its local keys and its number of `records`."""
     stamps = feed.groupBy("grid_id", "period_from").count()
-    timed = stamps.withColumn("period_start_utc", evaluated_once(parse_minute("period_from")))
+    timed = with_columns(stamps, period_start_utc=evaluated_once(parse_minute("period_from")))
     periods = timed.where("period_start_utc IS NOT NULL").groupBy("grid_id", "period_start_utc")
-    return with_local_keys(periods.agg(F.sum("count").alias("records")), zone).select(
+    return with_local_keys(periods.agg(*aggregates(records="sum(count)")), zone).select(
         "grid_id", "period_start_utc", "period_start_local", "date_key", "half_hour", "records"
     )

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import CAPACITY_BASES, Fact
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, literal, lookup, one_of, union_all, with_columns
 
 CAPACITY_KEY = ("technology", "year", "basis")
 
@@ -18,13 +17,11 @@ def enforce(rows: DataFrame, fact: Fact) -> DataFrame:
     with the write instead of costing a pass of their own.
     """
     if fact.name == "capacity":
-        is_unique = F.count("*").over(Window.partitionBy("grid_id", *CAPACITY_KEY)) == 1
-        problem = F.raise_error(F.lit("capacity has a repeated key or an unknown basis"))
-        basis = F.when(is_unique & F.col("basis").isin(*CAPACITY_BASES), F.col("basis")).otherwise(problem)
-        rows = rows.withColumn("basis", basis)
-    return rows.withColumns(
-        {name: F.expr(f"coalesce({name}, raise_error('{fact.name}.{name} is null'))") for name in fact.required}
-    )
+        is_unique = f"count(*) OVER (PARTITION BY grid_id, {', '.join(CAPACITY_KEY)}) = 1"
+        problem = "raise_error('capacity has a repeated key or an unknown basis')"
+        rows = with_columns(rows, basis=f"if({is_unique} AND {one_of('basis', CAPACITY_BASES)}, basis, {problem})")
+    guards = {name: f"coalesce({name}, raise_error('{fact.name}.{name} is null'))" for name in fact.required}
+    return with_columns(rows, **guards)
 
 
 def count_per_grid(rows: DataFrame, **counts: str) -> DataFrame:
@@ -34,7 +31,7 @@ def count_per_grid(rows: DataFrame, **counts: str) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
     """Per grid, the number of rows beyond the first for each key."""
-    keys = rows.groupBy(*key, "grid_id").agg(F.count("*").alias("copies"))
+    keys = rows.groupBy(*key, "grid_id").agg(*aggregates(copies="count(*)"))
     return count_per_grid(keys, **{rule: "sum(copies - 1)"})
 
 
@@ -46,7 +43,6 @@ def with_is_unknown(rows: DataFrame, column: str, dimension: DataFrame) -> DataF
 
 def constraint_report(counts: Sequence[DataFrame], rules: Mapping[str, bool], grids: DataFrame) -> DataFrame:
     """One row per grid and rule, also without violations. `rules` tells for each whether it stops a write."""
-    passing = grids.select("grid_id", F.explode(F.lit(list(rules))).alias("rule"), F.lit(0).alias("violations"))
-    stops_write = F.col("rule").isin([rule for rule, stops in rules.items() if stops]).alias("stops_write")
-    totals = union_all([passing, *counts]).groupBy("grid_id", "rule", stops_write)
-    return totals.agg(F.sum("violations").alias("violations"))
+    passing = grids.selectExpr("grid_id", f"explode({literal(rules.keys())}) AS rule", "0 AS violations")
+    totals = union_all([passing, *counts]).groupBy("grid_id", "rule")
+    return totals.agg(*aggregates(stops_write=lookup("rule", rules), violations="sum(violations)"))

@@ -4,26 +4,26 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattgale.domain import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, literal, one_of
 from wattgale.functions.timekeys import date_key, season
 
 
 def calendar(spark: SparkSession, first: date = CALENDAR_FIRST_DAY, last: date = CALENDAR_LAST_DAY) -> DataFrame:
     """One row per day from `first` to `last`. Weekdays run from 1 for Monday to 7."""
     days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(f"DATE '{first}' + int(id) AS day")
-    described = days.select(date_key("day").alias("date_key"), "day").selectExpr(
-        "*",
+    return days.selectExpr(
+        f"{date_key('day')} AS date_key",
+        "day",
         "year(day) AS year",
         "month(day) AS month",
         "monthname(day) AS month_name",
         "weekday(day) + 1 AS day_of_week",
         "dayname(day) AS day_name",
         "weekday(day) >= 5 AS is_weekend",
+        f"{season('month')} AS season",
     )
-    return described.withColumn("season", season(F.col("month")))
 
 
 def calendar_coverage(days: DataFrame, generation: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def calendar_coverage(days: DataFrame, generation: DataFrame) -> DataFrame:
 
 def fuels(spark: SparkSession, clean_fuels: Sequence[str] = CLEAN_FUELS) -> DataFrame:
     """One row per fuel, with its id and whether it counts as clean."""
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(FUELS))).alias("position", "fuel"))
-    return listed.selectExpr("position + 1 AS fuel_id", "fuel").withColumn("is_clean", F.col("fuel").isin(*clean_fuels))
+    listed = spark.sql(f"SELECT posexplode({literal(FUELS)}) AS (position, fuel)")
+    return listed.selectExpr("position + 1 AS fuel_id", "fuel", f"{one_of('fuel', clean_fuels)} AS is_clean")
 
 
 def weather_points(weather_feed: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """From flood warnings to units of flood loss per region and day."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, one_of, with_columns
 
 # The lower-cased message types that count as a loss. Alerts, watches and updates do not.
 SEVERE_TYPE = "severe flood warning"
@@ -16,11 +15,11 @@ def with_region(rows: DataFrame, areas: DataFrame, prefix_length: int = 3) -> Da
     A retired code is no longer among the areas. Its prefix names the team that issued it, so it takes the region
     that holds most of that team's areas, the smallest on a tie.
     """
-    team = F.substring("code", 1, prefix_length)
+    team = f"left(code, {prefix_length})"
     placed = areas.where("region_id IS NOT NULL").selectExpr("code", "region_id AS own_region")
-    teams = placed.groupBy(team.alias("team"), "own_region").count().groupBy("team")
-    teams = teams.agg(*aggregates(team_region="min_by(own_region, struct(-count, own_region))"))
-    matched = rows.where("code IS NOT NULL").join(placed, "code", "left").withColumn("team", team).join(teams, "team")
+    teams = with_columns(placed, team=team).groupBy("team").agg(*aggregates(team_region="mode(own_region, true)"))
+    coded = with_columns(rows.where("code IS NOT NULL"), team=team)
+    matched = coded.join(placed, "code", "left").join(teams, "team")
     return matched.selectExpr(
         *rows.columns,
         "coalesce(own_region, team_region) AS region_id",
@@ -30,7 +29,7 @@ def with_region(rows: DataFrame, areas: DataFrame, prefix_length: int = 3) -> Da
 
 def resolve_regions(warnings: DataFrame, areas: DataFrame) -> DataFrame:
     """The region of every warned code that can be placed, with its number of `messages`."""
-    codes = warnings.groupBy("code").agg(F.count("*").alias("messages"))
+    codes = warnings.groupBy("code").agg(*aggregates(messages="count(*)"))
     return with_region(codes, areas).select("code", "region_id", "matched_by", "messages")
 
 
@@ -39,8 +38,9 @@ def daily_counts(warnings: DataFrame, areas: DataFrame) -> DataFrame:
 
     They are counted per code and day before the join, so an area with most of the messages brings one row a day.
     """
-    counted = warnings.where(F.lower("type").isin(*COUNTED_TYPES)).where("issued IS NOT NULL")
-    per_code = counted.groupBy("code", F.expr("date(issued) AS day")).agg(
+    counted = warnings.where(f"{one_of('lower(type)', COUNTED_TYPES)} AND issued IS NOT NULL")
+    code_days = with_columns(counted, day="date(issued)").groupBy("code", "day")
+    per_code = code_days.agg(
         *aggregates(warnings="count(*)", severe=f"count_if(lower(type) = '{SEVERE_TYPE}')", last_issued="max(issued)")
     )
     days = with_region(per_code, areas).groupBy("region_id", "day")

@@ -3,12 +3,10 @@
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import SOURCES, Source
-from wattgale.functions.columns import position_in
-from wattgale.functions.timekeys import time_literal
+from wattgale.functions.columns import literal, one_of, position_in, with_columns
 from wattgale.operators.ledger import WINDOW_KEY
 
 # Publishers correct a window for this long after it ends; snapshots are fetched again this often.
@@ -18,7 +16,7 @@ SNAPSHOT_LIFETIME = timedelta(days=7)
 
 def _windows_of(source: Source, as_of: date) -> str:
     """SQL for the array of a source's windows that start on or before `as_of`."""
-    origin, today = f"DATE '{source.origin}'", f"DATE '{as_of}'"
+    origin, today = literal(source.origin), literal(as_of)
     if source.step:
         starts = f"sequence({origin}, greatest({origin}, {today}), INTERVAL {source.step})"
         end = f"start + INTERVAL {source.step}"
@@ -34,9 +32,9 @@ def expected_windows(grids: DataFrame, as_of: date, sources: Iterable[Source] =
     return grids.select("grid_id").distinct().selectExpr("grid_id", f"inline(concat({windows}))")
 
 
-def is_settled(settling_time: timedelta = SETTLING_TIME) -> Column:
+def is_settled(settling_time: timedelta = SETTLING_TIME) -> str:
     """Whether a ledger row's download was fetched late enough to be final."""
-    return F.col("fetched_at") >= F.col("window_end").cast("timestamp_ntz") + settling_time
+    return f"fetched_at >= CAST(window_end AS TIMESTAMP_NTZ) + INTERVAL {settling_time.total_seconds()} SECONDS"
 
 
 def stale_windows(
@@ -51,13 +49,11 @@ def stale_windows(
 
     `limit` keeps the first so many of each grid, for a fetcher with a request budget.
     """
-    is_snapshot = F.col("source").isin([source.name for source in SOURCES.values() if not source.step])
-    expired = F.col("fetched_at") < time_literal(now - snapshot_lifetime)
-    reason = F.when(is_snapshot, F.when(expired, "expired")).when(~is_settled(settling_time), "unsettled")
-    held = ledger.select(*WINDOW_KEY, reason.alias("reason"), "fetched_at")
-    judged = expected.join(held, WINDOW_KEY, "left").withColumn(
-        "reason", F.expr("if(fetched_at IS NULL, 'missing', reason)")
-    )
-    order = Window.partitionBy("grid_id").orderBy(position_in("source", list(SOURCES)), "window_start")
-    stale = judged.where("reason IS NOT NULL").withColumn("fetch_order", F.row_number().over(order))
-    return stale if limit is None else stale.where(F.col("fetch_order") <= limit)
+    is_snapshot = one_of("source", (source.name for source in SOURCES.values() if not source.step))
+    reason = f"""CASE WHEN {is_snapshot} THEN if(fetched_at < {literal(now - snapshot_lifetime)}, 'expired', NULL)
+                      WHEN NOT {is_settled(settling_time)} THEN 'unsettled' END"""
+    held = ledger.selectExpr(*WINDOW_KEY, f"{reason} AS reason", "fetched_at")
+    judged = with_columns(expected.join(held, WINDOW_KEY, "left"), reason="if(fetched_at IS NULL, 'missing', reason)")
+    order = f"PARTITION BY grid_id ORDER BY {position_in('source', SOURCES)}, window_start"
+    stale = with_columns(judged.where("reason IS NOT NULL"), fetch_order=f"row_number() OVER ({order})")
+    return stale if limit is None else stale.where(f"fetch_order <= {limit}")

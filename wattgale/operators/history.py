@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import MODEL, PERILS, ModelSettings
 from wattgale.functions.columns import aggregates, lookup, union_all, with_overall
 
 
-def in_record(settings: ModelSettings) -> Column:
+def in_record(settings: ModelSettings) -> str:
     """Whether a loss row's day lies in the years of record of its peril."""
-    spans = (f"peril = '{peril}' AND year(day) BETWEEN {years[0]} AND {years[-1]}" for peril, years in settings.years.items())
-    return F.expr(" OR ".join(spans))
+    span = "peril = '{}' AND year(day) BETWEEN {} AND {}"
+    return " OR ".join(span.format(peril, years[0], years[-1]) for peril, years in settings.years.items())
 
 
-def record_length(settings: ModelSettings) -> Column:
+def record_length(settings: ModelSettings) -> str:
     """The number of years of record of a row's peril."""
     return lookup("peril", {peril: len(years) for peril, years in settings.years.items()})
 
@@ -44,10 +44,10 @@ def expected_losses(
     losses: DataFrame, portfolio: DataFrame, settings: ModelSettings = MODEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group with losses: the expected annual loss of each peril, their sum, and the calibration year's loss."""
-    total = "coalesce(sum(loss) FILTER (WHERE {}), 0)".format
-    figures = {f"{peril}_eal": f"{total(f'peril = {peril!r}')} / {len(years)}" for peril, years in settings.years.items()}
+    total = "coalesce(sum(loss) FILTER (WHERE {} = {!r}), 0)".format
+    figures = {f"{peril}_eal": f"{total('peril', peril)} / {len(years)}" for peril, years in settings.years.items()}
     figures["eal"] = " + ".join(figures.values())
-    figures[f"model_{settings.calibration_year}"] = total(f"year = {settings.calibration_year}")
+    figures[f"model_{settings.calibration_year}"] = total("year", settings.calibration_year)
     return _insured(losses, portfolio, settings).groupBy(*by).agg(*aggregates(**figures))
 
 
@@ -60,7 +60,7 @@ def loss_history(losses: DataFrame, portfolio: DataFrame, settings: ModelSetting
     years = union_all([every_year, _insured(losses, portfolio, settings)]).groupBy("year")
     by_peril = {peril: f"sum(loss) FILTER (WHERE peril = '{peril}')" for peril in PERILS}
     totals = years.agg(*aggregates(**by_peril, total="sum(loss)"))
-    compared = with_overall(totals, worst_year=F.expr("max_by(year, struct(round(total), year))"))
+    compared = with_overall(totals, worst_year="max_by(year, struct(round(total), year))")
     return compared.selectExpr(*totals.columns, "year = worst_year AS is_worst")
 
 
@@ -68,5 +68,5 @@ def worst_days(losses: DataFrame, peril: str = "storm", count: int = 5) -> DataF
     """The days with the greatest loss from a peril over all regions, numbered from 1. Earlier days win ties."""
     days = losses.where(F.col("peril") == peril).groupBy("day").agg(*aggregates(loss="sum(loss)", regions="count(*)"))
     worst = days.orderBy(F.desc("loss"), "day").limit(count)
-    ranked = with_overall(worst, ranking=F.expr("sort_array(collect_list(struct(-loss, day))).day"))
+    ranked = with_overall(worst, ranking="sort_array(collect_list(struct(-loss, day))).day")
     return ranked.selectExpr("int(array_position(ranking, day)) AS position", *worst.columns)

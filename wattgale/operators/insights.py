@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import TECHNOLOGIES
-from wattgale.functions.columns import aggregates, position_in
+from wattgale.functions.columns import aggregates, position_in, with_columns
 from wattgale.operators.regional import WHOLE_GRID
 
 
@@ -72,9 +72,7 @@ def profile_extremes(
 
 
 def _largest_shortfall(status: DataFrame) -> DataFrame:
-    tenths = status.withColumns(
-        {"tenths": F.expr("rint(shortfall_gw * 10)"), "tie_order": position_in("technology", TECHNOLOGIES)}
-    )
+    tenths = with_columns(status, tenths="rint(shortfall_gw * 10)", tie_order=position_in("technology", TECHNOLOGIES))
     return tenths.groupBy("grid_id").agg(
         *aggregates(
             technology="max_by(technology, struct(tenths, -tie_order))",

@@ -7,17 +7,18 @@ years it touches, which turns the join into one on equal years with the range as
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from wattgale.functions.columns import with_columns
 
 
 def _per_year(ranges: DataFrame, first: str, last: str) -> DataFrame:
-    years = f"explode(if({first} <= {last}, sequence(year({first}), year({last})), NULL))"
-    return ranges.withColumn("join_year", F.expr(years))
+    years = f"if({first} <= {last}, sequence(year({first}), year({last})), NULL)"
+    return with_columns(ranges, join_year=f"explode({years})")
 
 
 def join_days(rows: DataFrame, ranges: DataFrame, first: str, last: str, on: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the ranges that hold its `day`, both ends included, and agree with it in the `on` columns."""
-    joined = rows.withColumn("join_year", F.year("day")).join(_per_year(ranges, first, last), [*on, "join_year"])
+    joined = with_columns(rows, join_year="year(day)").join(_per_year(ranges, first, last), [*on, "join_year"])
     return joined.where(f"day BETWEEN {first} AND {last}").drop("join_year")
 
 
@@ -29,6 +30,6 @@ def join_overlaps(
     Ranges are given as the names of a start and an exclusive end column.
     """
     joined = _per_year(left, *left_range).join(_per_year(right, *right_range), [*on, "join_year"])
-    starts, ends = zip(left_range, right_range)
-    overlaps = joined.withColumns({"overlap_from": F.greatest(*starts), "overlap_to": F.least(*ends)})
+    starts, ends = map(", ".join, zip(left_range, right_range))
+    overlaps = with_columns(joined, overlap_from=f"greatest({starts})", overlap_to=f"least({ends})")
     return overlaps.where("overlap_from < overlap_to AND join_year = year(overlap_from)").drop("join_year")

@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, SOURCES, facts_of
-from wattgale.functions.columns import aggregates, lookup, union_all
+from wattgale.functions.columns import aggregates, literal, lookup, union_all, with_columns
 from wattgale.operators.ledger import ledger_status
 
 
@@ -20,19 +19,20 @@ def fact_row_counts(facts: Mapping[str, DataFrame], by: Sequence[str] = ("grid_i
 
 def with_source_rows(rows: DataFrame, facts: Mapping[str, DataFrame], by: Sequence[str] = ("grid_id",)) -> DataFrame:
     """Add row_count: the rows in all the facts that a row's `source` feeds and that agree in the `by` columns."""
-    counts = fact_row_counts(facts, by).groupBy(*by, "source").agg(F.sum("row_count").alias("row_count"))
+    counts = fact_row_counts(facts, by).groupBy(*by, "source").agg(*aggregates(row_count="sum(row_count)"))
     return rows.join(counts, [*by, "source"], "left").selectExpr(*rows.columns, "coalesce(row_count, 0) AS row_count")
 
 
 def per_fact(windows: DataFrame) -> DataFrame:
     """Each row once for every `fact` that its source feeds."""
-    return windows.withColumn("fact", F.explode(lookup("source", {source: facts_of(source) for source in SOURCES})))
+    fed = lookup("source", {source: facts_of(source) for source in SOURCES})
+    return with_columns(windows, fact=f"explode({fed})")
 
 
 def load_report(facts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
     """For every grid and fact, the stored rows and the windows of its source that failed to load."""
-    sources = ledger.select("grid_id").distinct().withColumn("source", F.explode(F.lit(list(SOURCES))))
-    failed = ledger.groupBy("grid_id", "source").agg(F.count("failure").alias("failed_windows"))
+    sources = with_columns(ledger.select("grid_id").distinct(), source=f"explode({literal(SOURCES.keys())})")
+    failed = ledger.groupBy("grid_id", "source").agg(*aggregates(failed_windows="count(failure)"))
     parts = union_all([per_fact(union_all([sources, failed])), fact_row_counts(facts)])
     return parts.groupBy("grid_id", "fact").agg(
         *aggregates(row_count="coalesce(sum(row_count), 0)", failed_windows="coalesce(sum(failed_windows), 0)")
@@ -53,17 +53,9 @@ def warehouse_summary(facts: Mapping[str, DataFrame], ledger: DataFrame) -> Data
     for name, column in counts.items():
         measures = {column: "count(*)", **(time_range if name == "generation" else {})}
         parts.append(facts[name].groupBy("grid_id").agg(*aggregates(**measures)))
-    return (
-        union_all(parts)
-        .groupBy("grid_id")
-        .agg(
-            *aggregates(
-                **{column: f"max({column})" for column in time_range},
-                **{column: f"coalesce(max({column}), 0)" for column in counts.values()},
-                **downloads,
-            )
-        )
-    )
+    times = {column: f"max({column})" for column in time_range}
+    rows = {column: f"coalesce(max({column}), 0)" for column in counts.values()}
+    return union_all(parts).groupBy("grid_id").agg(*aggregates(**times, **rows, **downloads))
 
 
 def reload_report(changes: DataFrame, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, one_of, union_all
 from wattgale.functions.numbers import round_half_away
 
 WINDOW_KEY = ["grid_id", "source", "window_start"]
@@ -41,7 +40,7 @@ def upsert(ledger: DataFrame, arrivals: DataFrame, keep: Sequence[str] = ()) ->
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later of two ledgers, with the `action` that each window saw: inserted, replaced or kept."""
     earlier = before.selectExpr(*WINDOW_KEY, "download_id AS earlier_id")
-    action = "CASE WHEN earlier_id IS NULL THEN 'inserted' WHEN earlier_id = download_id THEN 'kept' ELSE 'replaced' END"
+    action = "if(earlier_id IS NULL, 'inserted', if(earlier_id = download_id, 'kept', 'replaced'))"
     return after.join(earlier, WINDOW_KEY, "left").selectExpr(*LEDGER_COLUMNS, f"{action} AS action")
 
 
@@ -54,11 +53,16 @@ def ledger_status(ledger: DataFrame, by: Sequence[str] = ("grid_id", "source"))
             not_loaded="count_if(loaded_at IS NULL)",
             first_window="min(window_start)",
             last_window="max(window_end)",
-        ),
-        round_half_away("sum(compressed_bytes) / 1048576", 1).alias("mib_compressed"),
+            mib_compressed=round_half_away("sum(compressed_bytes) / 1048576", 1),
+        )
     )
 
 
+def of_sources(rows: DataFrame, *sources: str) -> DataFrame:
+    """The downloads or windows of some sources."""
+    return rows.where(one_of("source", sources))
+
+
 def with_bounds(downloads: DataFrame) -> DataFrame:
     """Add from_utc and until_utc: the window's dates as times, converted once and not for each of its readings."""
     return downloads.selectExpr(
@@ -68,11 +72,10 @@ def with_bounds(downloads: DataFrame) -> DataFrame:
 
 def current_records(feed: DataFrame, windows: DataFrame, source: str) -> DataFrame:
     """The rows of a feed that belong to the downloads in `windows`, with each download's grid, window and bounds."""
-    chosen = windows.where(F.col("source") == source).selectExpr("download_id", "grid_id", "window_start", "window_end")
+    chosen = of_sources(windows, source).selectExpr("download_id", "grid_id", "window_start", "window_end")
     return feed.drop("grid_id").join(with_bounds(chosen), "download_id")
 
 
 def current_documents(downloads: DataFrame, windows: DataFrame, *sources: str) -> DataFrame:
     """The downloads of some sources that are named in `windows`, with their bodies and bounds."""
-    wanted = F.col("source").isin(*sources)
-    return with_bounds(downloads.where(wanted).join(windows.where(wanted), "download_id", "left_semi"))
+    return with_bounds(of_sources(downloads, *sources).join(of_sources(windows, *sources), "download_id", "left_semi"))

@@ -3,8 +3,7 @@
 `daily_price_wind` reduces the facts to one row per grid and day, so the windows here hold a calendar's worth of rows.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.functions.columns import aggregates, union_all
 from wattgale.functions.numbers import TOLERANCE, round_half_even
@@ -18,7 +17,7 @@ def daily_price_wind(prices: DataFrame, weather: DataFrame, wind_zone: str | Non
     """
     clock = local_seconds("hour_start_utc", wind_zone) if wind_zone else epoch_seconds("hour_start_utc")
     readings = [
-        prices.select("grid_id", key_to_date("date_key").alias("day"), "price_p_kwh"),
+        prices.selectExpr("grid_id", f"{key_to_date('date_key')} AS day", "price_p_kwh"),
         weather.selectExpr("grid_id", f"{day_of(clock)} AS day", "wind_speed_100m"),
     ]
     means = aggregates(
@@ -32,7 +31,7 @@ def daily_price_wind(prices: DataFrame, weather: DataFrame, wind_zone: str | Non
 
 def storm_day_flags(days: DataFrame, damaging: DataFrame, min_regions: int = 3) -> DataFrame:
     """Add damaged_regions, the number of regions with a damaging gust that day, and whether that makes it a storm."""
-    damage = damaging.groupBy("day").agg(F.count_distinct("region_id").alias("hit"))
+    damage = damaging.groupBy("day").agg(*aggregates(hit="count(DISTINCT region_id)"))
     return days.join(damage, "day", "left").selectExpr(
         *days.columns, "coalesce(hit, 0) AS damaged_regions", f"coalesce(hit, 0) >= {min_regions} AS is_storm"
     )
@@ -66,29 +65,27 @@ def with_wind_decile(days: DataFrame, bins: int = 10) -> DataFrame:
     return ranked.selectExpr(*days.columns, f"{' + '.join(['1', *exceeded])} AS decile")
 
 
-def _one_decimal(**expressions: str) -> list[Column]:
-    return [round_half_even(expression, 1).alias(name) for name, expression in expressions.items()]
+def _one_decimal(**expressions: str) -> dict[str, str]:
+    return {name: round_half_even(expression, 1) for name, expression in expressions.items()}
 
 
 def wind_deciles(relative: DataFrame, bins: int = 10) -> DataFrame:
     """Mean wind, price and price against the month for each bin of days, from calmest to windiest."""
     means = _one_decimal(wind_ms="avg(wind)", price_p="avg(price)", vs_month_pct="100 * avg(relative)")
-    return with_wind_decile(relative, bins).groupBy("grid_id", "decile").agg(F.count("*").alias("days"), *means)
+    return with_wind_decile(relative, bins).groupBy("grid_id", "decile").agg(*aggregates(days="count(*)", **means))
 
 
 def price_wind_summary(flagged: DataFrame, bins: int = 10) -> DataFrame:
     """Per grid, how its calmest, windiest and stormy days are priced. Takes relative prices with their storm flags."""
     calm, windy = "FILTER (WHERE decile = 1)", f"FILTER (WHERE decile = {bins})"
-    return (
-        with_wind_decile(flagged, bins)
-        .groupBy("grid_id")
-        .agg(
-            *aggregates(first_day="min(day)", last_day="max(day)", days="count(*)", storm_days="count_if(is_storm)"),
-            *_one_decimal(
-                calm_vs_month_pct=f"100 * avg(relative) {calm}",
-                windy_vs_month_pct=f"100 * avg(relative) {windy}",
-                storm_vs_month_pct="100 * avg(relative) FILTER (WHERE is_storm)",
-                calm_minus_windy_p=f"avg(price) {calm} - avg(price) {windy}",
-            ),
-        )
+    effects = _one_decimal(
+        calm_vs_month_pct=f"100 * avg(relative) {calm}",
+        windy_vs_month_pct=f"100 * avg(relative) {windy}",
+        storm_vs_month_pct="100 * avg(relative) FILTER (WHERE is_storm)",
+        calm_minus_windy_p=f"avg(price) {calm} - avg(price) {windy}",
+    )
+    grids = with_wind_decile(flagged, bins).groupBy("grid_id")
+    return grids.agg(
+        *aggregates(first_day="min(day)", last_day="max(day)", days="count(*)", storm_days="count_if(is_storm)"),
+        *aggregates(**effects),
     )

@@ -5,11 +5,10 @@ Only `latest_periods` and `annual_mix` read the generation fact. The rest work o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import CLEAN_FUELS, FUEL_IDS, TARGET, Target
-from wattgale.functions.columns import aggregates, position_in
+from wattgale.functions.columns import aggregates, one_of, position_in, with_columns
 from wattgale.functions.numbers import round_half_away
 
 # The fuels behind each reported share. Imports are not generated in the grid, so they belong to none.
@@ -26,11 +25,13 @@ FUEL_GROUPS = {
 _RANKING_ORDER = ("wind", "gas", "nuclear", "other_clean", "solar", "coal", "other")
 
 _YEAR = "try_cast(period AS INT)"
+# The middle of the last 12 months, as a fractional year.
+_MIDDLE_OF_L12M = "year(last_period_utc) + (month(last_period_utc) - 1) / 12 - 0.5D + day(last_period_utc) / 365"
 
 
 def latest_periods(generation: DataFrame) -> DataFrame:
     """Each grid's latest half-hour, as last_period_utc."""
-    return generation.groupBy("grid_id").agg(F.max("period_start_utc").alias("last_period_utc"))
+    return generation.groupBy("grid_id").agg(*aggregates(last_period_utc="max(period_start_utc)"))
 
 
 def annual_mix(generation: DataFrame, latest: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS) -> DataFrame:
@@ -40,25 +41,22 @@ def annual_mix(generation: DataFrame, latest: DataFrame, clean_fuels: Sequence[s
     fuels have no row has a null share.
     """
     groups = {**FUEL_GROUPS, "clean": clean_fuels}
-    ids = {group: ", ".join(str(FUEL_IDS[fuel]) for fuel in fuels) for group, fuels in groups.items()}
-    sums = {group: f"sum(mw) FILTER (WHERE fuel_id IN ({ids[group]}))" for group in groups}
-    generated = generation.where(F.col("fuel_id") != FUEL_IDS["imports"])
+    members = {group: one_of("fuel_id", (FUEL_IDS[fuel] for fuel in fuels)) for group, fuels in groups.items()}
+    sums = {group: f"sum(mw) FILTER (WHERE {is_member})" for group, is_member in members.items()}
+    generated = generation.where(f"fuel_id <> {FUEL_IDS['imports']}")
     half_hours = generated.groupBy("period_start_utc", "grid_id").agg(
         *aggregates(year="max(date_key) DIV 10000", total="sum(mw)", **sums)
     )
     trailing = """CASE WHEN period_start_utc > last_period_utc - INTERVAL 1 YEAR THEN 'L12M'
                        WHEN period_start_utc > last_period_utc - INTERVAL 2 YEARS THEN 'P12M' END"""
     labelled = half_hours.join(latest, "grid_id").selectExpr("*", f"explode(array(string(year), {trailing})) AS period")
-    shares = {group: f"try_divide(100 * double(sum({group})), double(sum(total)))" for group in groups}
-    return (
-        labelled.where("period IS NOT NULL")
-        .groupBy("grid_id", "period")
-        .agg(
-            F.count("*").alias("half_hours"),
-            round_half_away("double(sum(total)) / 2e6", 1).alias("generated_twh"),
-            *(round_half_away(share, 1).alias(f"{group}_pct") for group, share in shares.items()),
-        )
-    )
+    shares = {
+        f"{group}_pct": round_half_away(f"try_divide(100 * double(sum({group})), double(sum(total)))", 1)
+        for group in groups
+    }
+    terawatt_hours = round_half_away("double(sum(total)) / 2e6", 1)
+    periods = labelled.where("period IS NOT NULL").groupBy("grid_id", "period")
+    return periods.agg(*aggregates(half_hours="count(*)", generated_twh=terawatt_hours, **shares))
 
 
 def target_pace(
@@ -90,29 +88,23 @@ def target_pace(
         f"datediff(DATE '{target.day}', date(last_period_utc) - 183) / 365.25D AS years",
         "try_divide(target_pct - clean_l12m, years) AS needed",
     )
-    return paces.withColumns(
-        {
-            "recent_pace": round_half_away("slope", 2),
-            "needed_pace": round_half_away("needed", 2),
-            "pace_ratio": round_half_away("try_divide(needed, slope)", 1),
-            "years_left": round_half_away("years", 2),
-            "projected_pct": round_half_away("clean_l12m + slope * years", 1),
-        }
+    return with_columns(
+        paces,
+        recent_pace=round_half_away("slope", 2),
+        needed_pace=round_half_away("needed", 2),
+        pace_ratio=round_half_away("try_divide(needed, slope)", 1),
+        years_left=round_half_away("years", 2),
+        projected_pct=round_half_away("clean_l12m + slope * years", 1),
     ).drop("slope", "years", "needed")
 
 
-def _middle_of_last_year() -> Column:
-    """The middle of the last 12 months, as a fractional year."""
-    return F.expr("year(last_period_utc) + (month(last_period_utc) - 1) / 12 - 0.5D + day(last_period_utc) / 365")
-
-
 def _years_until(first: str, last: int) -> str:
     return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS year"
 
 
 def glide_path(pace: DataFrame, target: Target = TARGET) -> DataFrame:
     """Straight lines from today's clean share to the target and to the projection, read at the middle of each year."""
-    started = pace.withColumn("start_x", _middle_of_last_year())
+    started = with_columns(pace, start_x=_MIDDLE_OF_L12M)
     years = started.selectExpr("*", _years_until("int(ceil(start_x))", target.year))
     along = f"(year + 0.5D - start_x) / ({target.year} + 0.5D - start_x)"
     return years.selectExpr(
@@ -154,24 +146,21 @@ def region_share_series(summary: DataFrame, annual: DataFrame, latest: DataFrame
         f"period = 'L12M' OR {_YEAR} BETWEEN {first_year} AND year(last_period_utc) - 1"
     )
     grid = annual.selectExpr("grid_id", "period", "clean_pct AS grid_clean_pct")
-    x = F.coalesce(F.expr(f"{_YEAR} + 0.5D"), _middle_of_last_year())
-    return shown.join(grid, ["grid_id", "period"], "left").select(
-        "grid_id", "region_id", "period", x.alias("x"), "clean_pct", "grid_clean_pct"
-    )
+    x = f"coalesce({_YEAR} + 0.5D, {_MIDDLE_OF_L12M}) AS x"
+    paired = shown.join(grid, ["grid_id", "period"], "left")
+    return paired.selectExpr("grid_id", "region_id", "period", x, "clean_pct", "grid_clean_pct")
 
 
 def _group_shares(annual: DataFrame) -> DataFrame:
-    shares = [F.col(f"{group}_pct").alias(group) for group in FUEL_GROUPS]
-    return annual.unpivot(["grid_id", "period"], shares, "fuel_group", "share_pct")
+    shares = annual.selectExpr("grid_id", "period", *(f"{group}_pct AS {group}" for group in FUEL_GROUPS))
+    return shares.unpivot(["grid_id", "period"], None, "fuel_group", "share_pct")
 
 
 def fuel_ranking(annual: DataFrame, minor_pct: float = 0.5) -> DataFrame:
     """The fuel groups of each period by falling share, with those below `minor_pct` or without a share flagged."""
-    share = F.col("share_pct")
-    order = Window.partitionBy("grid_id", "period").orderBy(share.desc(), position_in("fuel_group", _RANKING_ORDER))
-    return _group_shares(annual).withColumns(
-        {"position": F.row_number().over(order), "is_minor": share.isNull() | (share < minor_pct)}
-    )
+    order = f"PARTITION BY grid_id, period ORDER BY share_pct DESC, {position_in('fuel_group', _RANKING_ORDER)}"
+    is_minor = f"share_pct IS NULL OR share_pct < {minor_pct}"
+    return with_columns(_group_shares(annual), position=f"row_number() OVER ({order})", is_minor=is_minor)
 
 
 def fuel_transition(annual: DataFrame, latest: DataFrame) -> DataFrame:

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattgale.domain import CAPACITY_BASES, FUEL_IDS, INTENSITY_RANGE, TECHNOLOGIES
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, literal, union_all
 from wattgale.functions.timekeys import day_of, epoch_seconds
 
 # What a table's rows are grouped by within a grid, where it is not the half-hour.
@@ -114,7 +113,7 @@ def blocking_checks(price_range: tuple[float, float] = (-100, 500)) -> list[Chec
 def warning_checks(now: datetime, grace: timedelta = timedelta(days=7)) -> list[Check]:
     """The checks that report gaps and oddities in what was published. Actuals may arrive up to `grace` late."""
     may_be_negative = f"fuel_id IN ({FUEL_IDS['storage']}, {FUEL_IDS['imports']})"
-    overdue = f"period_start_utc < TIMESTAMP_NTZ '{now - grace}'"
+    overdue = f"period_start_utc < {literal(now - grace)}"
     return [
         no_gaps("national_gaps", "national_intensity"),
         no_gaps("generation_gaps", "generation"),
@@ -144,11 +143,10 @@ def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame], grids:
 
     `tables` holds the facts by name, and as "pending" the ledger's windows that are not loaded.
     """
-    baselines = ["NULL" if check.baseline is None else str(check.baseline) for check in checks]
-    parts = [grids.selectExpr("grid_id", _check_rows(checks, baselines))]
+    parts = [grids.selectExpr("grid_id", _check_rows(checks, [literal(check.baseline) for check in checks]))]
     for name in sorted({table for check in checks for table in check.measures}):
         parts.append(_check_table(name, tables[name], [check for check in checks if name in check.measures]))
-    return union_all(parts).groupBy("grid_id", "check_name", "is_blocking").agg(F.sum("failures").alias("failures"))
+    return union_all(parts).groupBy("grid_id", "check_name", "is_blocking").agg(*aggregates(failures="sum(failures)"))
 
 
 def failed_checks(results: DataFrame) -> DataFrame:
@@ -193,8 +191,9 @@ def gap_runs(facts: Mapping[str, DataFrame]) -> DataFrame:
     Neighbours are found within each month, and between months from their first and last time, so no task sorts more
     than a month of one grid.
     """
-    named = union_all(rows.selectExpr("grid_id", f"'{name}' AS fact", "period_start_utc") for name, rows in facts.items())
-    times = named.distinct().selectExpr("*", f"trunc({day_of(epoch_seconds('period_start_utc'))}, 'month') AS month")
+    named = (rows.selectExpr("grid_id", f"'{name}' AS fact", "period_start_utc") for name, rows in facts.items())
+    month = f"trunc({day_of(epoch_seconds('period_start_utc'))}, 'month') AS month"
+    times = union_all(named).distinct().selectExpr("*", month)
     inside = times.selectExpr(
         "grid_id",
         "fact",
@@ -207,8 +206,7 @@ def gap_runs(facts: Mapping[str, DataFrame]) -> DataFrame:
     between = months.selectExpr(
         "grid_id", "fact", "lag(last) OVER (PARTITION BY grid_id, fact ORDER BY month) AS earlier", "first AS later"
     )
-    steps = inside.unionByName(between)
-    return steps.selectExpr(
+    return inside.unionByName(between).selectExpr(
         "grid_id",
         "fact",
         "earlier + INTERVAL 30 MINUTES AS gap_start",

@@ -7,11 +7,10 @@ on keys that include the time, or reduced by partial aggregates, so a grid with
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS, LOCAL_ZONE, SOURCES
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.numbers import TOLERANCE, round_half_away
 from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
 from wattgale.operators.conform import REGION_PERIOD
@@ -19,6 +18,13 @@ from wattgale.operators.conform import REGION_PERIOD
 WHOLE_GRID = "ALL"
 _REPORTED_FUELS = [fuel for fuel in FUELS if fuel != "storage"]
 _SUMMARY_KEY = ["grid_id", "period", "region_id"]
+_MEAN_PRICE = "double(sum(price_p_kwh)) / count(*)"
+# Means over half-hours, so the shares are means of ratios.
+_PLAIN_MEANS = {
+    "clean_pct": round_half_away("avg(clean_pct)", 1),
+    "gas_pct": round_half_away("avg(gas_pct)", 1),
+    "price": round_half_away("avg(price)", 2),
+}
 
 
 def reporting_periods(
@@ -28,9 +34,11 @@ def reporting_periods(
     last: date = CALENDAR_LAST_DAY,
 ) -> DataFrame:
     """Inclusive date keys of each calendar year from `first`, and of L12M, up to each grid's latest regional day."""
-    latest = with_local_keys(intensity.groupBy("grid_id").agg(F.max("period_start_utc").alias("period_start_utc")), zone)
-    bounds = latest.withColumn("year_ago", F.add_months(key_to_date("date_key"), -12) + 1).withColumns(
-        {"trailing_key": date_key("year_ago"), "end_key": F.expr(f"least(date_key, {last:%Y%m%d})")}
+    latest = intensity.groupBy("grid_id").agg(*aggregates(period_start_utc="max(period_start_utc)"))
+    bounds = with_columns(
+        with_local_keys(latest, zone),
+        trailing_key=date_key("add_months(date(period_start_local), -12) + 1"),
+        end_key=f"least(date_key, {last:%Y%m%d})",
     )
     years = f"""transform(sequence({first.year}, {last.year}), year -> struct(
         string(year) AS period,
@@ -57,29 +65,23 @@ def _in_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
 
 def recent_windows(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """The windows that reach into their grid's L12M period, with a day's slack for the time zone."""
-    starts_in_time = F.col("window_start") <= key_to_date("to_key") + 1
-    ends_in_time = F.col("window_end") >= key_to_date("from_key")
-    return _with_last_12_months(ledger, periods).where(starts_in_time & ends_in_time).selectExpr(*ledger.columns)
+    overlaps = f"window_start <= {key_to_date('to_key')} + 1 AND window_end >= {key_to_date('from_key')}"
+    return _with_last_12_months(ledger, periods).where(overlaps).selectExpr(*ledger.columns)
 
 
 def region_intensity_rank(intensity: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """Mean intensity and share of low half-hours per period and region. Aggregates are ranked among themselves."""
-    means = (
-        _in_periods(intensity, periods)
-        .groupBy(*_SUMMARY_KEY)
-        .agg(
-            *aggregates(
-                periods="count(*)", mean="avg(intensity)", low="count_if(intensity_index IN ('very low', 'low'))"
-            )
-        )
+    groups = _in_periods(intensity, periods).groupBy(*_SUMMARY_KEY)
+    means = groups.agg(
+        *aggregates(periods="count(*)", mean="avg(intensity)", low="count_if(intensity_index IN ('very low', 'low'))")
     )
-    return means.join(regions, "region_id").select(
+    return means.join(regions, "region_id").selectExpr(
         *_SUMMARY_KEY,
         "is_aggregate",
         "periods",
-        round_half_away("mean", 1).alias("avg_intensity"),
-        round_half_away("low / periods", 4).alias("low_share"),
-        F.expr("rank() OVER (PARTITION BY grid_id, period, is_aggregate ORDER BY mean) AS greenest_rank"),
+        f"{round_half_away('mean', 1)} AS avg_intensity",
+        f"{round_half_away('low / periods', 4)} AS low_share",
+        "rank() OVER (PARTITION BY grid_id, period, is_aggregate ORDER BY mean) AS greenest_rank",
     )
 
 
@@ -95,17 +97,17 @@ def region_summary(
     Each fuel is averaged over the half-hours that report it. The clean share is a ratio of those means, and is null
     if any of them is.
     """
-    means = _in_periods(shares, periods).groupBy(*_SUMMARY_KEY)
-    means = means.agg(*aggregates(**{fuel: f"avg({fuel})" for fuel in FUELS}))
+    groups = _in_periods(shares, periods).groupBy(*_SUMMARY_KEY)
+    means = groups.agg(*aggregates(**{fuel: f"avg({fuel})" for fuel in FUELS}))
     clean = f"100 * ({' + '.join(clean_fuels)}) / if(abs(100 - imports) > {TOLERANCE}, 100 - imports, NULL)"
     named = ranked.join(regions.select("region_id", "region_name", "country"), "region_id")
-    return named.join(means, _SUMMARY_KEY, "left").select(
+    return named.join(means, _SUMMARY_KEY, "left").selectExpr(
         *_SUMMARY_KEY,
         "region_name",
         "country",
         *(column for column in ranked.columns if column not in _SUMMARY_KEY),
-        *(round_half_away(fuel, 1).alias(f"{fuel}_pct") for fuel in _REPORTED_FUELS),
-        round_half_away(clean, 1).alias("clean_pct"),
+        *(f"{round_half_away(fuel, 1)} AS {fuel}_pct" for fuel in _REPORTED_FUELS),
+        f"{round_half_away(clean, 1)} AS clean_pct",
     )
 
 
@@ -114,14 +116,10 @@ def _areas(regions: DataFrame) -> DataFrame:
     return regions.selectExpr("region_id", f"explode(array_distinct(array(country, '{WHOLE_GRID}'))) AS area")
 
 
-def _mean_price() -> Column:
-    return F.expr("double(sum(price_p_kwh)) / count(*) AS price")
-
-
 def area_prices(prices: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """The mean price over the regions of each country, and of the whole grid, per half-hour of the last 12 months."""
     placed = _in_last_12_months(prices, periods).join(_areas(regions), "region_id")
-    return placed.groupBy("grid_id", "period_start_utc", "area").agg(F.count("*").alias("regions"), _mean_price())
+    return placed.groupBy("grid_id", "period_start_utc", "area").agg(*aggregates(regions="count(*)", price=_MEAN_PRICE))
 
 
 def _region_prices(prices: DataFrame, regions: DataFrame) -> DataFrame:
@@ -129,8 +127,8 @@ def _region_prices(prices: DataFrame, regions: DataFrame) -> DataFrame:
     own = regions.where("NOT is_aggregate").selectExpr("region_id", "region_id AS shown_as")
     totals = regions.where("is_aggregate").selectExpr("country AS area", "region_id AS shown_as")
     counted_in = own.unionByName(_areas(regions).join(totals, "area").drop("area"))
-    relabelled = prices.join(counted_in, "region_id").withColumn("region_id", F.col("shown_as"))
-    return relabelled.groupBy(*REGION_PERIOD).agg(_mean_price())
+    relabelled = with_columns(prices.join(counted_in, "region_id"), region_id="shown_as")
+    return relabelled.groupBy(*REGION_PERIOD).agg(*aggregates(price=_MEAN_PRICE))
 
 
 def region_half_hour(
@@ -148,19 +146,15 @@ def region_half_hour(
     """
     recent = _in_last_12_months(shares, periods).join(regions, "region_id", "left_semi")
     mix = recent.fillna(0, list(FUELS)).where("imports < 100")
-    wind = weather.groupBy(F.expr(f"{epoch_seconds('hour_start_utc')} AS hour"), "grid_id").agg(
-        *aggregates(wind_speed_100m="double(sum(wind_speed_100m)) / nullif(count(wind_speed_100m), 0)")
-    )
-    joined = (
-        mix.join(_region_prices(prices, regions), REGION_PERIOD, "left")
-        .withColumn("hour", F.expr(f"floor({epoch_seconds('period_start_utc')} / 3600) * 3600"))
-        .join(wind, ["hour", "grid_id"], "left")
-    )
-    return joined.withColumn("season", season(F.expr("date_key DIV 100 % 100"))).selectExpr(
+    hours = with_columns(weather, hour=epoch_seconds("hour_start_utc")).groupBy("hour", "grid_id")
+    wind = hours.agg(*aggregates(wind_speed_100m="try_divide(double(sum(wind_speed_100m)), count(wind_speed_100m))"))
+    priced = mix.join(_region_prices(prices, regions), REGION_PERIOD, "left")
+    hourly = with_columns(priced, hour=f"floor({epoch_seconds('period_start_utc')} / 3600) * 3600")
+    return hourly.join(wind, ["hour", "grid_id"], "left").selectExpr(
         "grid_id",
         "period_start_utc",
         "region_id",
-        "season",
+        f"{season('date_key DIV 100 % 100')} AS season",
         "half_hour",
         f"100 * ({' + '.join(clean_fuels)}) / (100 - imports) AS clean_pct",
         "100 * gas / (100 - imports) AS gas_pct",
@@ -169,19 +163,10 @@ def region_half_hour(
     )
 
 
-def _plain_means() -> list[Column]:
-    return [
-        round_half_away("avg(clean_pct)", 1).alias("clean_pct"),
-        round_half_away("avg(gas_pct)", 1).alias("gas_pct"),
-        round_half_away("avg(price)", 2).alias("price"),
-    ]
-
-
 def region_profile(half_hours: DataFrame) -> DataFrame:
     """The average day: mean shares and price by region and local hour, for each season and for 'All year'."""
-    seasons = half_hours.withColumn("season", F.expr("explode(array(season, 'All year'))"))
-    hours = seasons.selectExpr("*", "int(half_hour DIV 2) AS hour_uk")
-    return hours.groupBy("grid_id", "region_id", "season", "hour_uk").agg(*_plain_means())
+    hours = with_columns(half_hours, season="explode(array(season, 'All year'))", hour_uk="int(half_hour DIV 2)")
+    return hours.groupBy("grid_id", "region_id", "season", "hour_uk").agg(*aggregates(**_PLAIN_MEANS))
 
 
 def wind_bands(half_hours: DataFrame, calm_below: float = 4, windy_from: float = 10) -> DataFrame:
@@ -189,16 +174,13 @@ def wind_bands(half_hours: DataFrame, calm_below: float = 4, windy_from: float =
     banded = half_hours.where("wind_speed_100m IS NOT NULL").selectExpr(
         "*", f"1 + int(wind_speed_100m >= {calm_below}) + int(wind_speed_100m >= {windy_from}) AS band_order"
     )
-    bands = banded.groupBy("grid_id", "region_id", "band_order").agg(F.count("*").alias("half_hours"), *_plain_means())
-    counted = bands.selectExpr("*", "sum(half_hours) OVER (PARTITION BY grid_id, region_id) AS all_half_hours")
-    return counted.withColumn("share_of_time", round_half_away("half_hours / all_half_hours", 4)).selectExpr(
+    bands = banded.groupBy("grid_id", "region_id", "band_order").agg(*aggregates(half_hours="count(*)", **_PLAIN_MEANS))
+    return with_columns(bands, in_all_bands="sum(half_hours) OVER (PARTITION BY grid_id, region_id)").selectExpr(
         "grid_id",
         "region_id",
         "band_order",
         "elt(band_order, 'Calm', 'Breezy', 'Windy') AS band",
         "half_hours",
-        "share_of_time",
-        "clean_pct",
-        "gas_pct",
-        "price",
+        f"{round_half_away('half_hours / in_all_bands', 4)} AS share_of_time",
+        *_PLAIN_MEANS,
     )

@@ -1,13 +1,14 @@
 """Headline risk figures for each region and for the whole portfolio."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattgale.domain import PERILS
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.numbers import round_half_even
 from wattgale.operators.year_losses import level
 
+_HEADLINE_LEVELS = [f"{level('total', years)} AS rp{years}" for years in (10, 200)]
+
 
 def region_risk(portfolio: DataFrame, frequency: DataFrame, curves: DataFrame) -> DataFrame:
     """Each region's expected and extreme losses and its cost per property, with its rank by cost and by loss.
@@ -20,9 +21,9 @@ def region_risk(portfolio: DataFrame, frequency: DataFrame, curves: DataFrame) -
         figures[f"{peril}_days_per_year"] = f"max(per_year) FILTER (WHERE peril = '{peril}')"
         figures[f"{peril}_loss_per_day"] = f"max(mean_loss) FILTER (WHERE peril = '{peril}')"
     expected = frequency.groupBy("region_id").agg(*aggregates(**figures))
-    extreme = curves.select("scope", "region_id", level("total", 10).alias("rp10"), level("total", 200).alias("rp200"))
+    extreme = curves.selectExpr("scope", "region_id", *_HEADLINE_LEVELS)
     regions = portfolio.join(expected, "region_id").join(extreme, "region_id")
-    return regions.withColumn("cost_per_property", round_half_even("try_divide(eal, properties)", 2)).selectExpr(
+    return with_columns(regions, cost_per_property=round_half_even("try_divide(eal, properties)", 2)).selectExpr(
         "region_id",
         "region_name",
         "properties",
@@ -38,14 +39,16 @@ def region_risk(portfolio: DataFrame, frequency: DataFrame, curves: DataFrame) -
 
 def portfolio_risk(portfolio: DataFrame, expected: DataFrame, scales: DataFrame, curves: DataFrame) -> DataFrame:
     """One row with the portfolio's size, its `expected` losses, its calibration and its extreme years."""
-    return curves.select(
-        portfolio.agg(F.expr("coalesce(sum(properties), 0)")).scalar().alias("properties"),
-        expected.selectExpr("struct(*)").scalar().alias("expected"),
-        scales.selectExpr("struct(storm_scale, flood_scale)").scalar().alias("scales"),
-        F.struct(
-            "sampled_eal",
-            level("total", 10).alias("rp10"),
-            level("total", 200).alias("rp200"),
-            *(level(peril, 200).alias(f"{peril}_rp200") for peril in PERILS),
-        ).alias("sampled"),
-    ).select("properties", "expected.*", "scales.*", "sampled.*")
+    single_rows = {
+        "properties": portfolio.selectExpr("coalesce(sum(properties), 0)").scalar(),
+        "expected": expected.selectExpr("struct(*)").scalar(),
+        "scales": scales.selectExpr("struct(storm_scale, flood_scale)").scalar(),
+    }
+    return curves.withColumns(single_rows).selectExpr(
+        "properties",
+        "expected.*",
+        "scales.*",
+        "sampled_eal",
+        *_HEADLINE_LEVELS,
+        *(f"{level(peril, 200)} AS {peril}_rp200" for peril in PERILS),
+    )

@@ -6,11 +6,11 @@ warnings or regions lie behind it.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import MODEL, PERILS, ModelSettings
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.functions.kernels import fit_pareto
 from wattgale.functions.numbers import TOLERANCE, sorted_quantile
 from wattgale.operators.history import in_record, record_length
@@ -35,7 +35,7 @@ def in_region_scopes(losses: DataFrame, portfolio: DataFrame) -> DataFrame:
 
 def in_portfolio_scope(losses: DataFrame) -> DataFrame:
     """All losses in the scope of the whole portfolio."""
-    return losses.withColumns({"scope": F.lit("portfolio"), "region_id": F.lit(None).cast("bigint")})
+    return with_columns(losses, scope="'portfolio'", region_id="bigint(NULL)")
 
 
 def loss_models(losses: DataFrame, scopes: DataFrame, settings: ModelSettings = MODEL) -> DataFrame:
@@ -49,10 +49,10 @@ def loss_models(losses: DataFrame, scopes: DataFrame, settings: ModelSettings =
 
 def models_of_daily_losses(daily: DataFrame, scopes: DataFrame, settings: ModelSettings = MODEL) -> DataFrame:
     """As `loss_models`, for rows that each are one daily loss within the years of record."""
-    every_model = scopes.withColumn("peril", F.explode(F.lit(list(PERILS))))
+    every_model = with_columns(scopes, peril=f"explode({literal(PERILS)})")
     models = union_all([every_model, daily]).groupBy(*every_model.columns)
     listed = models.agg(*aggregates(losses="sort_array(collect_list(loss))"))
-    return listed.withColumn("per_year", F.size("losses") / record_length(settings))
+    return with_columns(listed, per_year=f"size(losses) / {record_length(settings)}")
 
 
 def frequency_severity(models: DataFrame) -> DataFrame:
@@ -66,11 +66,11 @@ def frequency_severity(models: DataFrame) -> DataFrame:
     )
 
 
-def with_tails(models: DataFrame, settings: ModelSettings = MODEL, share: Column | None = None) -> DataFrame:
+def with_tails(models: DataFrame, settings: ModelSettings = MODEL, share: str | None = None) -> DataFrame:
     """Add `tail`: a generalised Pareto fit to the largest losses, or null where there is too little to fit.
 
     Its fields are threshold, excesses, fitted_shape, shape (after the cap, without refitting) and scale. `share`
-    gives each model its own tail share instead of that in `settings`.
+    names a column with each model's own tail share, to be used instead of that in `settings`.
     """
 
     @F.pandas_udf("shape DOUBLE, scale DOUBLE")
@@ -78,10 +78,11 @@ def with_tails(models: DataFrame, settings: ModelSettings = MODEL, share: Column
         fits = [fit_pareto(values) if len(values) else (None, None) for values in excesses]
         return pd.DataFrame(fits, columns=["shape", "scale"], dtype=float)
 
-    share = F.lit(settings.tail_share) if share is None else share
-    threshold = F.when(F.size("losses") >= settings.tail_min_losses, sorted_quantile("losses", 1 - share))
+    cut = sorted_quantile("losses", f"1 - {share or literal(settings.tail_share)}")
     excesses = f"filter(transform(losses, loss -> loss - threshold), excess -> excess > {TOLERANCE} * threshold)"
-    fitted = models.withColumn("threshold", threshold).selectExpr("*", f"{excesses} AS above").withColumn("fit", fit("above"))
+    fitted = models.selectExpr(
+        "*", f"if(size(losses) >= {settings.tail_min_losses}, {cut}, NULL) AS threshold", f"{excesses} AS above"
+    ).withColumn("fit", fit("above"))
     tail = f"""struct(threshold, bigint(size(above)) AS excesses, fit.shape AS fitted_shape,
                       least(fit.shape, double({settings.tail_max_shape})) AS shape, fit.scale AS scale)"""
     return fitted.selectExpr(*models.columns, f"if(size(above) > 0, {tail}, NULL) AS tail")

@@ -4,8 +4,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, literal, with_columns
 from wattgale.functions.kernels import simplify_ring
+from wattgale.functions.numbers import finite
 from wattgale.functions.projection import with_grid_position
 
 # The degrees of latitude and longitude within which the projection is trusted.
@@ -13,7 +14,7 @@ _PROJECTABLE = "lat BETWEEN 45 AND 65 AND lon BETWEEN -12 AND 6"
 
 # Outlines are indexed by horizontal strips, and by square cells from 4 km up to a size that spans the globe.
 _STRIP_METRES = 1000
-_CELL_METRES = f"array({', '.join(f'{4000 * 4**level}D' for level in range(7))})"
+_CELL_METRES = [4000.0 * 4**level for level in range(7)]
 _TIE_METRES = 1e-6
 
 # The cell index has about 8 rows of 80 bytes per segment, so it stays under some 100 MB.
@@ -26,14 +27,12 @@ def boundary_rings(boundaries: DataFrame, regions: DataFrame) -> DataFrame:
     A feature's name is its region's tariff letter after any underscores. Rings with under four points or a missing
     coordinate are dropped, and the others keep their numbers.
     """
-    named = boundaries.selectExpr("feature_no", "trim(LEADING '_' FROM name) AS tariff_letter", "coordinates")
-    polygons = named.join(regions, "tariff_letter").selectExpr(
-        "feature_no", "region_id", "posexplode(coordinates) AS (polygon_index, polygon)"
-    )
-    complete = "forall(ring, point -> (abs(get(point, 0)) + abs(get(point, 1)) < double('inf')) IS TRUE)"
-    rings = polygons.selectExpr("*", "posexplode(polygon) AS (ring_index, ring)").where(f"size(ring) >= 4 AND {complete}")
+    named = with_columns(boundaries, tariff_letter="trim(LEADING '_' FROM name)").join(regions, "tariff_letter")
+    polygons = named.selectExpr("feature_no", "region_id", "posexplode(coordinates) AS (polygon_index, polygon)")
+    rings = polygons.selectExpr("*", "posexplode(polygon) AS (ring_index, ring)")
+    complete = f"forall(ring, point -> {finite('get(point, 0)')} AND {finite('get(point, 1)')})"
     shoelace = "(total, i) -> total + (ring[i - 1][0] * ring[i][1] - ring[i][0] * ring[i - 1][1])"
-    return rings.selectExpr(
+    return rings.where(f"size(ring) >= 4 AND {complete}").selectExpr(
         "feature_no",
         "polygon_index + 1 AS polygon_no",
         "ring_index + 1 AS ring_no",
@@ -43,29 +42,39 @@ def boundary_rings(boundaries: DataFrame, regions: DataFrame) -> DataFrame:
         f"abs(aggregate(sequence(1, size(ring) - 1), 0D, {shoelace})) / 2 AS area_m2",
         "transform(ring, point -> point[0]) AS xs",
         "transform(ring, point -> point[1]) AS ys",
-    ).selectExpr("*", "array_min(xs) AS min_x", "array_min(ys) AS min_y", "array_max(xs) AS max_x", "array_max(ys) AS max_y")
+        "array_min(xs) AS min_x",
+        "array_min(ys) AS min_y",
+        "array_max(xs) AS max_x",
+        "array_max(ys) AS max_y",
+    )
 
 
-def _segments(rings: DataFrame) -> DataFrame:
+def ring_segments(rings: DataFrame) -> DataFrame:
+    """One row per straight piece of a ring, from (x1, y1) to (x2, y2)."""
     ends = "slice(xs, 1, points - 1), slice(ys, 1, points - 1), slice(xs, 2, points), slice(ys, 2, points)"
     return rings.selectExpr(
         "feature_no", "polygon_no", "region_id", "is_hole", f"inline(arrays_zip({ends})) AS (x1, y1, x2, y2)"
     )
 
 
-def _with_cells(rows: DataFrame, west: str, east: str, south: str, north: str) -> DataFrame:
-    """Each row once for every `cell` of its cell_size that a box touches. A row without a box stays, without a cell."""
-    columns = rows.selectExpr("*", f"explode_outer(sequence(floor({west} / cell_size), floor({east} / cell_size))) AS i")
-    cells = columns.selectExpr(
-        "*", f"explode_outer(sequence(floor({south} / cell_size), floor({north} / cell_size))) AS j"
-    )
-    return cells.selectExpr("*", "if(i IS NULL, NULL, xxhash64(cell_size, i, j)) AS cell")
+def _steps(one_end: str, other_end: str, size: str | int) -> str:
+    """The numbers of the strips or cells that lie between two coordinates."""
+    return f"explode_outer(sequence(floor(({one_end}) / {size}), floor(({other_end}) / {size})))"
+
+
+def _with_cells(rows: DataFrame, xs: tuple[str, str], ys: tuple[str, str]) -> DataFrame:
+    """Each row once for every `cell` of its cell_size that a box touches. A row without a box stays, with no cell."""
+    cells = with_columns(with_columns(rows, i=_steps(*xs, "cell_size")), j=_steps(*ys, "cell_size"))
+    return with_columns(cells, cell="if(i IS NULL, NULL, xxhash64(cell_size, i, j))")
+
+
+def _with_cells_within(points: DataFrame, metres: str) -> DataFrame:
+    return _with_cells(points, *((f"{axis} - {metres}", f"{axis} + {metres}") for axis in ("easting", "northing")))
 
 
 def _with_containing_region(points: DataFrame, segments: DataFrame, join_hint: str) -> DataFrame:
     """Add inside_region, by counting the segments of the point's strip that a ray to the east crosses."""
-    span = f"sequence(floor(least(y1, y2) / {_STRIP_METRES}), floor(greatest(y1, y2) / {_STRIP_METRES}))"
-    strips = segments.selectExpr("*", f"explode({span}) AS strip").hint(join_hint)
+    strips = with_columns(segments, strip=_steps("y1", "y2", _STRIP_METRES)).hint(join_hint)
     side = "((x2 - x1) * (northing - y1) - (y2 - y1) * (easting - x1))"
     crosses = f"(y1 > northing) <> (y2 > northing) AND {side} * (y2 - y1) > 0"
     touches = f"{side} = 0 AND (easting - x1) * (easting - x2) + (northing - y1) * (northing - y2) <= 0"
@@ -84,41 +93,38 @@ def _with_nearest_region(points: DataFrame, segments: DataFrame, join_hint: str)
     One vertex from each cell around the point, at every cell size, gives a distance within which some outline
     surely lies. Only the segments in the cells within that `reach` are then measured, so the answer is exact.
     """
-    sized = segments.selectExpr("*", f"explode({_CELL_METRES}) AS cell_size")
-    index = _with_cells(sized, "least(x1, x2)", "greatest(x1, x2)", "least(y1, y2)", "greatest(y1, y2)").selectExpr(
+    sized = with_columns(segments, cell_size=f"explode({literal(_CELL_METRES)})")
+    index = _with_cells(sized, ("x1", "x2"), ("y1", "y2")).selectExpr(
         "cell", "feature_no", "region_id", "x1", "y1", "x2 - x1 AS dx", "y2 - y1 AS dy"
     )
     vertices = index.groupBy("cell").agg(*aggregates(x="min(x1)", y="min_by(y1, x1)"))
 
-    outside = points.selectExpr("*", f"explode_outer(if(inside_region IS NULL, {_CELL_METRES}, NULL)) AS cell_size")
-    box = ("(easting - {0})", "(easting + {0})", "(northing - {0})", "(northing + {0})")
-    around = _with_cells(outside, *(edge.format("cell_size") for edge in box)).join(vertices.hint(join_hint), "cell", "left")
+    outside = with_columns(points, cell_size=f"explode_outer(if(inside_region IS NULL, {literal(_CELL_METRES)}, NULL))")
+    around = _with_cells_within(outside, "cell_size").join(vertices.hint(join_hint), "cell", "left")
     bounded = around.groupBy(*points.columns).agg(*aggregates(reach="min(hypot(easting - x, northing - y)) + 1"))
 
-    search = bounded.selectExpr("*", f"array_min(filter({_CELL_METRES}, metres -> metres >= reach / 4)) AS cell_size")
-    near = _with_cells(search, *(edge.format("reach") for edge in box)).join(index.hint(join_hint), "cell", "left")
-    measured = near.selectExpr(
-        "*", "least(greatest(try_divide((easting - x1) * dx + (northing - y1) * dy, dx * dx + dy * dy), 0), 1) AS along"
-    )
-    features = measured.groupBy(*points.columns, "feature_no", "region_id").agg(
+    sizes = " ".join(f"WHEN reach <= {4 * metres} THEN {literal(metres)}" for metres in _CELL_METRES)
+    search = _with_cells_within(with_columns(bounded, cell_size=f"CASE {sizes} END"), "reach")
+    along = "least(greatest(try_divide((easting - x1) * dx + (northing - y1) * dy, dx * dx + dy * dy), 0), 1)"
+    near = with_columns(search.join(index.hint(join_hint), "cell", "left"), along=along)
+    features = near.groupBy(*points.columns, "feature_no", "region_id").agg(
         *aggregates(distance="sqrt(min(pow(x1 + along * dx - easting, 2) + pow(y1 + along * dy - northing, 2)))")
     )
-    compared = features.selectExpr("*", f"min(distance) OVER (PARTITION BY {', '.join(points.columns)}) AS least")
+    compared = with_columns(features, least=f"min(distance) OVER (PARTITION BY {', '.join(points.columns)})")
     return compared.groupBy(*points.columns).agg(
         *aggregates(nearest_region=f"min_by(region_id, feature_no) FILTER (WHERE distance <= least + {_TIE_METRES})")
     )
 
 
 def locate_points(
-    points: DataFrame, rings: DataFrame, key: str = "code", max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS
+    points: DataFrame, segments: DataFrame, key: str = "code", max_broadcast_segments: int = MAX_BROADCAST_SEGMENTS
 ) -> DataFrame:
     """Add region_id and is_inside to points with a unique `key`, an easting and a northing.
 
     A point belongs to the region that contains it, or else to the nearest; ties go to the smallest feature_no. Every
-    step is an equi-join to an index of the outlines. If that is small enough to broadcast, the points are shuffled
-    once; otherwise the same joins run as sort-merge joins.
+    step is an equi-join to an index of the `ring_segments`. If that is small enough to broadcast, the points are
+    shuffled once; otherwise the same joins run as sort-merge joins.
     """
-    segments = _segments(rings)
     join_hint = "broadcast" if segments.count() <= max_broadcast_segments else "merge"
     contained = _with_containing_region(points.repartition(key), segments, join_hint)
     return _with_nearest_region(contained, segments, join_hint).selectExpr(
@@ -130,9 +136,8 @@ def locate_points(
 
 def assign_regions(areas: DataFrame, rings: DataFrame) -> DataFrame:
     """Project each flood area's centre and find its region. A missing or far-off centre gives nulls."""
-    projected = with_grid_position(areas.select("code", "lat", "lon"))
-    trusted = {axis: F.expr(f"if({_PROJECTABLE}, {axis}, NULL)") for axis in ("easting", "northing")}
-    return locate_points(projected.withColumns(trusted), rings)
+    trusted = {axis: f"if({_PROJECTABLE}, {axis}, NULL)" for axis in ("easting", "northing")}
+    return locate_points(with_columns(with_grid_position(areas), **trusted), ring_segments(rings))
 
 
 def simplify_outlines(rings: DataFrame, min_area_m2: float = 60e6, tolerance_m: float = 1800) -> DataFrame:
@@ -148,8 +153,8 @@ def simplify_outlines(rings: DataFrame, min_area_m2: float = 60e6, tolerance_m:
 
 
 def _with_extent(outlines: DataFrame) -> DataFrame:
-    extent = "struct(min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y)"
-    return outlines.withColumn("extent", outlines.agg(F.expr(extent)).scalar())
+    extent = outlines.selectExpr("struct(min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y)")
+    return outlines.withColumn("extent", extent.scalar())
 
 
 def with_map_position(outlines: DataFrame) -> DataFrame:
@@ -161,8 +166,8 @@ def with_map_position(outlines: DataFrame) -> DataFrame:
 
 def map_records(mapped: DataFrame) -> DataFrame:
     """One record per region, with its rings as lists of map positions and the `extent` of the whole map in metres."""
-    rings = _with_extent(mapped).groupBy("region_id", "extent", "feature_no", "polygon_no")
-    rings = rings.agg(*aggregates(ring="sort_array(collect_list(struct(point_no, array(map_x, map_y) AS point))).point"))
+    ring = "sort_array(collect_list(struct(point_no, array(map_x, map_y) AS point))).point"
+    rings = _with_extent(mapped).groupBy("region_id", "extent", "feature_no", "polygon_no").agg(*aggregates(ring=ring))
     return rings.groupBy("region_id", "extent").agg(
         *aggregates(rings="sort_array(collect_list(struct(feature_no, polygon_no, ring))).ring")
     )

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattgale.domain import MODEL
-from wattgale.functions.columns import aggregates, evaluated_once
+from wattgale.functions.columns import aggregates, evaluated_once, literal, with_columns
 from wattgale.functions.numbers import finite
 from wattgale.functions.timekeys import parse_day
 from wattgale.operators.conform import lists_align
@@ -17,14 +16,15 @@ _LISTS = ("daily.time", "daily.wind_gusts_10m_max")
 
 def gust_readings(feed: DataFrame) -> DataFrame:
     """One row per site and day with a real date and a finite gust. Repeats stay."""
-    days = feed.where(lists_align(_LISTS)).selectExpr("*", f"inline(arrays_zip({', '.join(_LISTS)})) AS (time, gust_ms)")
-    dated = days.where(finite("gust_ms")).withColumn("day", evaluated_once(parse_day("time")))
+    aligned = feed.where(lists_align(_LISTS))
+    days = aligned.selectExpr("*", f"inline(arrays_zip({', '.join(_LISTS)})) AS (time, gust_ms)")
+    dated = with_columns(days.where(finite("gust_ms")), day=evaluated_once(parse_day("time")))
     return dated.where("day IS NOT NULL").select("region_id", "site_id", "day", "gust_ms")
 
 
 def rejected_gusts(feed: DataFrame) -> DataFrame:
     """The feed rows whose two lists cannot be matched up day by day."""
-    return feed.where(~lists_align(_LISTS))
+    return feed.where(f"NOT {lists_align(_LISTS)}")
 
 
 def gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile) -> DataFrame:
@@ -54,7 +54,7 @@ def storm_losses(
 ) -> DataFrame:
     """The loss index per `power`, portfolio region and day: the sum of properties * (gust / threshold - 1) ^ power."""
     exposed = damaging.where("threshold > 0").join(portfolio.select("region_id", "properties"), "region_id")
-    curves = exposed.withColumn("power", F.explode(F.lit([float(power) for power in powers])))
+    curves = with_columns(exposed, power=f"explode({literal(map(float, powers))})")
     days = curves.groupBy("power", "region_id", "day").agg(
         *aggregates(
             readings="count(*)",

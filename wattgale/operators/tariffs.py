@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.timekeys import parse_day
 from wattgale.operators.intervals import join_overlaps
 
@@ -15,7 +15,7 @@ def merge_versions(products: DataFrame, prefix: str = "AGILE", excluded: str = "
     """
     code = F.col("code")
     wanted = products.where(F.col("is_known") | (code.startswith(prefix) & ~code.contains(excluded)))
-    dated = wanted.withColumn("listed", parse_day(F.substring("available_from", 1, 10))).where("listed IS NOT NULL")
+    dated = with_columns(wanted, listed=parse_day("left(available_from, 10)")).where("listed IS NOT NULL")
     return dated.groupBy("grid_id", "code").agg(
         *aggregates(
             on_sale="coalesce(min(listed) FILTER (WHERE is_known), min(listed))", is_new="NOT bool_or(is_known)"

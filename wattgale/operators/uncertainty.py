@@ -5,11 +5,10 @@ Seeds, runs and variants are key columns, so each study is one plan that fits an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import MODEL, PERILS, ModelSettings
-from wattgale.functions.columns import aggregates, lookup, with_overall
+from wattgale.functions.columns import aggregates, lookup, with_columns, with_overall
 from wattgale.operators import calibration, history, severity
 from wattgale.operators.year_losses import level, loss_curves, sample_years
 
@@ -17,16 +16,16 @@ OTHER_POWERS = (2, 4)
 OTHER_TAIL_SHARES = {"tail_5": 0.05, "tail_20": 0.20, "tail_none": 0.0}
 
 
-def _rp200(models: DataFrame, key: str, stream: Column, settings: ModelSettings) -> DataFrame:
+def _rp200(models: DataFrame, key: str, stream: str, settings: ModelSettings) -> DataFrame:
     years = sample_years(models, [key], settings.sampled_years, stream)
-    return loss_curves(years, [key]).select(key, level("total", 200).alias("rp200"))
+    return loss_curves(years, [key]).selectExpr(key, f"{level('total', 200)} AS rp200")
 
 
 def seed_spread(fitted: DataFrame, settings: ModelSettings = MODEL, seeds: int = 10) -> DataFrame:
     """The 1-in-200 loss of the portfolio's fitted models under consecutive seeds, with its least and greatest."""
     seeded = fitted.selectExpr("*", f"explode(sequence({settings.seed}, {settings.seed + seeds - 1})) AS seed")
-    levels = _rp200(seeded, "seed", F.xxhash64("seed"), settings)
-    return with_overall(levels, rp200_min=F.min("rp200"), rp200_max=F.max("rp200"))
+    levels = _rp200(seeded, "seed", "xxhash64(seed)", settings)
+    return with_overall(levels, rp200_min="min(rp200)", rp200_max="max(rp200)")
 
 
 def history_bootstrap(losses: DataFrame, settings: ModelSettings = MODEL, runs: int = 30) -> DataFrame:
@@ -36,17 +35,17 @@ def history_bootstrap(losses: DataFrame, settings: ModelSettings = MODEL, runs:
     """
     numbered = losses.sparkSession.sql(f"SELECT explode(sequence(1, {runs})) AS run")
     first_year = lookup("peril", {peril: years[0] for peril, years in settings.years.items()})
-    offset = F.pmod(F.xxhash64(F.lit(settings.seed), "run", "peril", "year"), history.record_length(settings))
-    drawn = history.per_year_of_record(numbered, settings).withColumn("year", (first_year + offset).cast("int"))
+    offset = f"pmod(xxhash64({settings.seed}, run, peril, year), {history.record_length(settings)})"
+    drawn = with_columns(history.per_year_of_record(numbered, settings), year=f"int({first_year} + {offset})")
 
-    daily = losses.groupBy("peril", "day").agg(F.sum("loss").alias("loss")).withColumn("year", F.year("day"))
+    daily = losses.groupBy("peril", "day").agg(*aggregates(loss="sum(loss)", year="year(day)"))
     models = severity.models_of_daily_losses(daily.join(drawn, ["peril", "year"]), numbered, settings)
-    stream = F.xxhash64(F.lit(settings.seed), F.lit("bootstrap"), "run")
+    stream = f"xxhash64({settings.seed}, 'bootstrap', run)"
     levels = _rp200(severity.with_tails(models, settings), "run", stream, settings)
 
     lists = {f"{peril}_years": f"sort_array(collect_list(year) FILTER (WHERE peril = '{peril}'))" for peril in PERILS}
     report = drawn.groupBy("run").agg(*aggregates(**lists)).join(levels, "run")
-    return with_overall(report, **{f"rp200_p{p}": F.percentile("rp200", p / 100) for p in (10, 50, 90)})
+    return with_overall(report, **{f"rp200_p{p}": f"percentile(rp200, {p / 100})" for p in (10, 50, 90)})
 
 
 def variants(events: DataFrame, settings: ModelSettings = MODEL) -> DataFrame:
@@ -84,7 +83,9 @@ def variant_scales(units: DataFrame, events: DataFrame, settings: ModelSettings
     return listed.join(scales.select("model", "storm_scale", "flood_scale"), "model", "left")
 
 
-def sensitivity(units: DataFrame, scaled: DataFrame, portfolio: DataFrame, settings: ModelSettings = MODEL) -> DataFrame:
+def sensitivity(
+    units: DataFrame, scaled: DataFrame, portfolio: DataFrame, settings: ModelSettings = MODEL
+) -> DataFrame:
     """The expected and 1-in-200 loss of every row of `variant_scales`, and its change against the base model.
 
     All variants use the same random stream, so that their differences come from the choices and not from chance.
@@ -93,15 +94,11 @@ def sensitivity(units: DataFrame, scaled: DataFrame, portfolio: DataFrame, setti
     losses = calibration.calibrated_losses(by_model, scaled, by=["model"])
     expected = history.expected_losses(losses, portfolio, settings, by=["model"])
     models = severity.loss_models(losses, scaled.select("model"), settings).join(scaled, "model")
-    fitted = severity.with_tails(models, settings, F.col("tail_share"))
-    levels = _rp200(fitted, "model", F.xxhash64(F.lit(settings.seed)), settings)
+    fitted = severity.with_tails(models, settings, share="tail_share")
+    levels = _rp200(fitted, "model", f"xxhash64({settings.seed})", settings)
     report = scaled.join(levels, "model").join(expected, "model", "left")
     report = report.selectExpr("variant", "event_id", "storm_scale", "flood_scale", "coalesce(eal, 0) AS eal", "rp200")
-    compared = with_overall(
-        report,
-        base=F.expr("max(rp200) FILTER (WHERE variant = 'base')"),
-        rp200_low=F.min("rp200"),
-        rp200_high=F.max("rp200"),
-    )
+    base = "max(rp200) FILTER (WHERE variant = 'base')"
+    compared = with_overall(report, base=base, rp200_low="min(rp200)", rp200_high="max(rp200)")
     change = "100 * (try_divide(rp200, base) - 1) AS change_pct"
     return compared.selectExpr(*report.columns, change, "rp200_low", "rp200_high")

@@ -4,11 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wattgale.domain import PERILS
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, literal, with_columns
 from wattgale.functions.kernels import sample_annual_losses
 from wattgale.functions.numbers import sorted_quantile
 
@@ -18,19 +17,17 @@ RETURN_PERIODS = (2, 5, 10, 20, 50, 100, 200, 500)
 _BLOCK_YEARS = 12_500
 
 
-def sample_years(models: DataFrame, keys: Sequence[str], years: int, stream: Column) -> DataFrame:
+def sample_years(models: DataFrame, keys: Sequence[str], years: int, stream: str) -> DataFrame:
     """For each value of `keys`, a row per sim_year with every peril's loss days and loss, and the total_loss.
 
     A peril has a Poisson number of loss days a year, each drawn from its model's losses or tail. The work is cut into
     blocks of years that Spark spreads over the cluster. A block's draws depend only on its position and on `stream`,
-    a number computed from the keys, so neither partitioning nor a retried task changes them.
+    an expression of the keys, so neither partitioning nor a retried task changes them.
     """
     keys = list(keys)
     model = "first(struct(per_year, losses, tail)) FILTER (WHERE peril = '{}')"
     side_by_side = models.groupBy(*keys).agg(*aggregates(**{peril: model.format(peril) for peril in PERILS}))
-    blocks = side_by_side.withColumn("stream", stream).selectExpr(
-        "*", f"explode(sequence(1, {years}, {_BLOCK_YEARS})) AS first_year"
-    )
+    blocks = with_columns(side_by_side, stream=stream, first_year=f"explode(sequence(1, {years}, {_BLOCK_YEARS}))")
 
     def sample_block(block: pa.RecordBatch) -> pa.RecordBatch:
         first = block["first_year"][0].as_py()
@@ -55,8 +52,9 @@ def sample_years(models: DataFrame, keys: Sequence[str], years: int, stream: Col
     fields = [*(f"{key} {kinds[key]}" for key in keys), "sim_year INT"]
     fields += [f"{peril}_days INT, {peril}_loss DOUBLE" for peril in PERILS]
     # Blocks are few bytes and much work, so they are dealt out in turn; spread by size they would share one task.
-    turn = F.expr(f"int(pmod(xxhash64({', '.join(keys)}), 1000000) + first_year DIV {_BLOCK_YEARS})")
-    spread = blocks.repartitionById(models.sparkSession.sparkContext.defaultParallelism, turn)
+    turn = f"int(pmod(xxhash64({', '.join(keys)}), 1000000) + first_year DIV {_BLOCK_YEARS})"
+    cores = models.sparkSession.sparkContext.defaultParallelism
+    spread = with_columns(blocks, turn=turn).repartitionById(cores, "turn")
     losses = [f"{peril}_loss" for peril in PERILS]
     return spread.mapInArrow(sample, ", ".join(fields)).selectExpr(
         *keys, "sim_year", *(f"{peril}_days" for peril in PERILS), *losses, f"{' + '.join(losses)} AS total_loss"
@@ -72,14 +70,14 @@ def loss_curves(year_losses: DataFrame, keys: Sequence[str]) -> DataFrame:
     return year_losses.groupBy(*keys).agg(*aggregates(**curves, sampled_eal="avg(total_loss)"))
 
 
-def level(curve: str, return_years: Column | int) -> Column:
+def level(curve: str, return_years: str | int) -> str:
     """The annual loss on a curve that is exceeded once in so many years."""
-    return sorted_quantile(curve, 1 - 1 / return_years)
+    return sorted_quantile(curve, f"1 - 1 / {return_years}")
 
 
 def return_levels(curves: DataFrame, keys: Sequence[str], periods: Sequence[int] = RETURN_PERIODS) -> DataFrame:
     """The `level` of each peril and of the total at each return period. Levels do not add across perils."""
-    listed = curves.withColumn("return_years", F.explode(F.lit(list(periods))))
-    levels = [level(name, F.col("return_years")).alias(name) for name in (*PERILS, "total")]
-    long = listed.unpivot([*keys, "return_years"], levels, "peril", "level")
+    listed = with_columns(curves, return_years=f"explode({literal(periods)})")
+    levels = ", ".join(f"'{name}', {level(name, 'return_years')}" for name in (*PERILS, "total"))
+    long = listed.selectExpr("*", f"explode(map({levels})) AS (peril, level)")
     return long.select(*keys, "peril", "return_years", "level")

@@ -37,4 +37,5 @@ def register_views(warehouse: Warehouse, marts: Iterable[str] = MART_VIEWS) -> N
         "local_half_hour": ("INT", "hour(local_time(utc)) * 2 + int(minute(local_time(utc)) >= 30)"),
     }
     for name, (kind, body) in functions.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(utc TIMESTAMP_NTZ) RETURNS {kind} RETURN {body}")
+        signature = f"{name}(utc TIMESTAMP_NTZ) RETURNS {kind}"
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

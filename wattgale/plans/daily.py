@@ -33,7 +33,7 @@ def backfill(tables: Tables, warehouse: Warehouse, now: datetime) -> None:
     warehouse.set_up(tables)
     warehouse.log(tables["downloads"])
     for source in SOURCES:
-        warehouse.load(tables, now, only=(F.col("source") == source) & is_settled())
+        warehouse.load(tables, now, only=f"source = '{source}' AND {is_settled()}")
 
 
 def run_daily(tables: Tables, warehouse: Warehouse, releases: Releases, now: datetime) -> DataFrame:

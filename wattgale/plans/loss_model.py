@@ -1,24 +1,24 @@
-"""The storm and flood loss model, from hazards to published risk figures."""
+"""The storm and flood loss model, from hazards to risk figures."""
 
 import logging
-from collections.abc import Callable
-from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from wattgale.domain import MODEL, ModelSettings
-from wattgale.operators import calibration, floods, history, price_wind, risk, severity, storms, uncertainty, year_losses
+from wattgale.functions.columns import literal, with_columns
+from wattgale.operators import calibration, floods, history, risk, severity, storms, uncertainty, year_losses
 from wattgale.operators.severity import SCOPE
-from wattgale.plans.facts import Facts
 from wattgale.plans.hazards import Hazards
 from wattgale.session import in_parallel, shared
-from wattgale.sources.publishing import Releases, write_json
 from wattgale.sources.storage import materialise
 
 log = logging.getLogger(__name__)
 
+_WHY_UNUSABLE = {
+    "storm": "the calibration events have no wind claims or no storm index",
+    "flood": "the calibration year has no flood warnings, or its storms alone exceed its total",
+}
+
 
 class LossModel:
     """Each stage of the model as an attribute that is built on first use.
@@ -61,27 +61,24 @@ class LossModel:
         return storm.unionByName(flood)
 
     @shared
-    def _scales(self) -> DataFrame:
-        scales = calibration.calibration_scales(self.unit_losses, self.hazards.events, self.settings)
-        return materialise(scales, "scales")
+    def _scale_sums(self) -> DataFrame:
+        return calibration.calibration_scales(self.unit_losses, self.hazards.events, self.settings)
 
     @shared
     def calibration(self) -> Row:
-        """The one row of `scales`. An unusable scale is logged with what it means for the results."""
-        row = self._scales.first()
-        causes = {
-            "storm": "the calibration events have no wind claims or no storm index",
-            "flood": "the calibration year has no flood warnings, or its storms alone exceed its total",
-        }
-        for peril, cause in causes.items():
-            if not (scale := row[f"{peril}_scale"]) or scale < 0:
+        """The two scales and the sums behind them. An unusable scale is logged with what it means for the results."""
+        [row] = self._scale_sums.collect()
+        for peril, cause in _WHY_UNUSABLE.items():
+            if (scale := row[f"{peril}_scale"]) is None or scale <= 0:
                 log.warning("invalid calibration: %s_scale is %s, as %s; that peril has no losses", peril, scale, cause)
         return row
 
     @shared
     def scales(self) -> DataFrame:
-        log.info("calibration: %s", self.calibration.asDict())
-        return self._scales
+        """`calibration` as a table of one row."""
+        row = self.calibration
+        columns = (f"CAST({literal(row[name])} AS {kind}) AS {name}" for name, kind in self._scale_sums.dtypes)
+        return self.spark.sql(f"SELECT {', '.join(columns)}")
 
     @shared
     def losses(self) -> DataFrame:
@@ -119,7 +116,7 @@ class LossModel:
 
     def sample(self, models: DataFrame) -> DataFrame:
         """The year-loss table of each scope. A null adds nothing to a hash, so the portfolio's stream is the seed's."""
-        stream = F.xxhash64(F.lit(self.settings.seed), "region_id")
+        stream = f"xxhash64({self.settings.seed}, region_id)"
         fitted = severity.with_tails(models, self.settings)
         return year_losses.sample_years(fitted, SCOPE, self.settings.sampled_years, stream)
 
@@ -150,75 +147,16 @@ class LossModel:
     def history_bootstrap(self) -> DataFrame:
         return uncertainty.history_bootstrap(self.losses, self.settings)
 
+    def _storm_by_power(self) -> DataFrame:
+        powers = uncertainty.variant_powers(self.settings)
+        return materialise(storms.storm_losses(self.damaging_gusts, self.hazards.portfolio, powers), "storm-by-power")
+
+    def _flood_by_power(self) -> DataFrame:
+        return with_columns(self._flood_units, power=f"explode({literal(uncertainty.variant_powers(self.settings))})")
+
     @shared
     def sensitivity(self) -> DataFrame:
-        portfolio, powers = self.hazards.portfolio, uncertainty.variant_powers(self.settings)
-        storm, flood = in_parallel(
-            self.spark,
-            [
-                lambda: materialise(storms.storm_losses(self.damaging_gusts, portfolio, powers), "storm-by-power"),
-                lambda: self._flood_units.withColumn("power", F.explode(F.lit(powers))),
-            ],
-        )
+        storm, flood = in_parallel(self.spark, [self._storm_by_power, self._flood_by_power])
         units = calibration.loss_table(["power"], storm=storm, flood=flood)
         scaled = materialise(uncertainty.variant_scales(units, self.hazards.events, self.settings), "variants")
-        return uncertainty.sensitivity(units, scaled, portfolio, self.settings)
-
-
-def _as_list(report: DataFrame) -> Column:
-    """A short report as one nested list, in the order of its columns."""
-    return report.agg(F.expr("sort_array(collect_list(struct(*)))")).scalar()
-
-
-def _portfolio_record(model: LossModel) -> DataFrame:
-    nested = {
-        "return_levels": _as_list(model.return_levels(model.portfolio_models).drop(*SCOPE)),
-        "loss_history": _as_list(model.loss_history),
-        "worst_days": _as_list(model.worst_storm_days),
-    }
-    return model.portfolio_risk.withColumns(nested)
-
-
-def _sensitivity_records(model: LossModel) -> DataFrame:
-    variants = model.sensitivity
-    spreads = {
-        "seeds": model.seed_spread.agg(F.expr("first(struct(rp200_min, rp200_max))")).scalar(),
-        "history": model.history_bootstrap.agg(F.expr("first(struct(rp200_p10, rp200_p50, rp200_p90))")).scalar(),
-    }
-    return variants.withColumns(spreads).select(*variants.columns, "seeds.*", "history.*")
-
-
-def _price_records(model: LossModel, facts: Facts) -> DataFrame:
-    days = price_wind.daily_price_wind(facts["prices"], facts["weather"])
-    relative = materialise(price_wind.relative_price(days), "relative-prices")
-    deciles = price_wind.wind_deciles(relative).selectExpr("grid_id", "struct(* EXCEPT (grid_id)) AS decile")
-    nested = deciles.groupBy("grid_id").agg(F.expr("sort_array(collect_list(decile)) AS wind_deciles"))
-    summary = price_wind.price_wind_summary(price_wind.storm_day_flags(relative, model.damaging_gusts))
-    return summary.join(nested, "grid_id")
-
-
-def _meta_record(model: LossModel, built: date) -> DataFrame:
-    return model.scales.selectExpr(
-        f"'{built}' AS built",
-        *(f"array({years[0]}, {years[-1]}) AS {peril}_years" for peril, years in model.settings.years.items()),
-        f"{model.settings.sampled_years} AS sampled_years",
-        "is_valid AS calibration_is_valid",
-    )
-
-
-def publish_model(model: LossModel, facts: Facts, releases: Releases, built: date) -> None:
-    """Run the whole model and the price study, and publish their six outputs as one release."""
-    outputs = {
-        "regions": lambda: model.region_risk,
-        "portfolio": partial(_portfolio_record, model),
-        "checks": lambda: model.backtest,
-        "sensitivity": partial(_sensitivity_records, model),
-        "prices": partial(_price_records, model, facts),
-        "meta": partial(_meta_record, model, built),
-    }
-
-    def write(folder: str, records: Callable[[], DataFrame]) -> None:
-        write_json(records(), folder)
-
-    with releases.next_version() as release:
-        in_parallel(model.spark, (partial(write, f"{release}/{name}", records) for name, records in outputs.items()))
+        return uncertainty.sensitivity(units, scaled, self.hazards.portfolio, self.settings)

@@ -14,12 +14,11 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
-from wattgale.functions.columns import aggregates, union_all
-from wattgale.functions.timekeys import time_literal
+from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.operators import conform, constraints, dimensions, ledger
 from wattgale.plans.facts import FEEDS, Facts, FeedFacts
 from wattgale.session import in_parallel, shared
@@ -94,13 +93,13 @@ class Warehouse:
         """Enter downloads in the ledger. Windows that are new, or that have a newer download now, become pending."""
         self.ledger.replace(ledger.upsert(self.ledger.read(), downloads, keep=_LOAD_STATE))
 
-    def begin_load(self, tables: Tables, only: Column | str = "true") -> "Load":
+    def begin_load(self, tables: Tables, only: str = "true") -> "Load":
         """Start loading the pending windows whose downloads are in `tables` and whose ledger rows meet `only`."""
         sources = {FACTS[name].source for name in self.fact_names}
-        pending = self.ledger.read().where("loaded_at IS NULL").where(F.col("source").isin(*sources)).where(only)
+        pending = ledger.of_sources(self.ledger.read(), *sources).where(f"loaded_at IS NULL AND ({only})")
         return Load(self, tables, pending.join(tables["downloads"], "download_id", "left_semi"))
 
-    def load(self, tables: Tables, now: datetime, only: Column | str = "true") -> None:
+    def load(self, tables: Tables, now: datetime, only: str = "true") -> None:
         """Load pending windows, each replacing its own earlier rows. One that fails keeps them and stays pending."""
         load = self.begin_load(tables, only)
         if load.sources:
@@ -134,11 +133,8 @@ class Warehouse:
             ranged.sortWithinPartitions(*order).write.parquet(self.load_folder(name, load_id))
 
         in_parallel(self.spark, (partial(rewrite, name) for name in self.fact_names))
-        state = {
-            "load_id": F.when(F.col("load_id").isNotNull(), load_id),
-            "replaced_loads": F.lit(None).cast("array<string>"),
-        }
-        self.ledger.replace(facts.windows.withColumns(state))
+        moved = f"if(load_id IS NULL, NULL, '{load_id}')"
+        self.ledger.replace(with_columns(facts.windows, load_id=moved, replaced_loads="CAST(NULL AS ARRAY<STRING>)"))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current ledger no longer needs. A retention job may remove them while no job runs."""
@@ -157,7 +153,9 @@ class Load:
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
         self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
-        id_ranges = dict(self._windows.groupBy("source").agg(F.expr("array(min(download_id), max(download_id))")).collect())
+        id_ranges = dict(
+            self._windows.groupBy("source").agg(F.expr("array(min(download_id), max(download_id))")).collect()
+        )
         self.sources = list(id_ranges)
         self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in id_ranges}
         # The range of pending ids reaches the Parquet scan, so a daily load skips the feeds' older row groups.
@@ -195,15 +193,16 @@ class Load:
         else:
             outcomes = outcomes.selectExpr("*", "string(NULL) AS reason")
         entries = self._warehouse.ledger.read().join(outcomes, "download_id", "left")
-        loaded = F.expr("attempted AND reason IS NULL")
-        replaced = F.expr("array_compact(array_append(coalesce(replaced_loads, array(string(NULL))), load_id))")
-        state = {
-            "loaded_at": F.when(loaded, time_literal(now)).otherwise(F.col("loaded_at")),
-            "failure": F.expr("if(attempted, reason, failure)"),
-            "load_id": F.when(loaded, self.id).otherwise(F.col("load_id")),
-            "replaced_loads": F.when(loaded, replaced).otherwise(F.col("replaced_loads")),
-        }
-        self._warehouse.ledger.replace(entries.withColumns(state).selectExpr(*ledger.LEDGER_COLUMNS, *_LOAD_STATE))
+        loaded = "attempted AND reason IS NULL"
+        with_earlier_load = "array_compact(concat(coalesce(replaced_loads, array()), array(load_id)))"
+        updated = with_columns(
+            entries,
+            loaded_at=f"if({loaded}, {literal(now)}, loaded_at)",
+            failure="if(attempted, reason, failure)",
+            load_id=f"if({loaded}, '{self.id}', load_id)",
+            replaced_loads=f"if({loaded}, {with_earlier_load}, replaced_loads)",
+        )
+        self._warehouse.ledger.replace(updated.selectExpr(*ledger.LEDGER_COLUMNS, *_LOAD_STATE))
 
 
 class StoredFacts(Facts):
@@ -235,13 +234,13 @@ class StoredFacts(Facts):
     def _plan(self, name: str) -> DataFrame:
         """Loads that are wholly current are read as they are; only the others are joined to the replaced windows."""
         if name == "pending":
-            return self.windows.where("loaded_at IS NULL").where(F.col("source").isin(*SOURCES))
+            return ledger.of_sources(self.windows, *SOURCES).where("loaded_at IS NULL")
         if name not in self._warehouse.fact_names:
             raise KeyError(name)
         source = FACTS[name].source
         rows = self._read_loads(name, [load for load, is_mixed in self.loads[source].items() if not is_mixed])
         if mixed := [load for load, is_mixed in self.loads[source].items() if is_mixed]:
-            of_source = self.windows.where(F.col("source") == source)
+            of_source = ledger.of_sources(self.windows, source)
             replaced = of_source.selectExpr("grid_id", "window_start", "explode(replaced_loads) AS load")
             rows = union_all([rows, self._read_loads(name, mixed).join(replaced, replaced.columns, "left_anti")])
         return rows.drop("load")
@@ -261,7 +260,7 @@ class _StoredWindows(Facts):
     def _plan(self, name: str) -> DataFrame:
         source = FACTS[name].source
         recent = self._stored[name].where(F.col("window_start") >= self._earliest.get(source))
-        return recent.join(self.windows.where(F.col("source") == source), ["grid_id", "window_start"], "left_semi")
+        return recent.join(ledger.of_sources(self.windows, source), ["grid_id", "window_start"], "left_semi")
 
     def only(self, windows: DataFrame) -> Facts:
         return self._stored.only(windows)

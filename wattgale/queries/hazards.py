@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgale.operators import floods, spatial, storms
+from wattgale.operators import floods, storms
 from wattgale.plans.hazards import Hazards, HazardStore
 from wattgale.plans.region_map import publish_map
 from wattgale.sources.publishing import Releases

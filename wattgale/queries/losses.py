@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wattgale.functions.columns import aggregates, union_all
 from wattgale.operators import calibration, history, severity
 from wattgale.plans.hazards import Hazards
-from wattgale.plans.loss_model import LossModel, publish_model
+from wattgale.plans.loss_model import LossModel
+from wattgale.plans.risk_release import publish_model
 from wattgale.queries import AS_OF, feed_facts
 from wattgale.sources.publishing import Releases
 from wattgale.sources.storage import scratch_folder

@@ -1,6 +1,7 @@
 -- uses: all_grids, fact_sources, latest_downloads, load_generation, load_weather, load_capacity
 WITH regional AS (
-    SELECT w.grid_id, region_id FROM regional_feed JOIN latest_downloads w USING (download_id) WHERE source = 'regional'),
+    SELECT w.grid_id, region_id FROM regional_feed JOIN latest_downloads w USING (download_id)
+    WHERE source = 'regional'),
 prices AS (
     SELECT w.grid_id, tariff_letter, rates FROM price_feed JOIN latest_downloads w USING (download_id)
     WHERE source = 'prices'),

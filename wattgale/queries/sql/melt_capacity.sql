@@ -6,7 +6,8 @@ cells AS (
            coalesce(nullif(record ->> 'Scenario', ''), nullif(record ->> 'Pathway', '')) AS scenario,
            CASE lower(trim(record ->> 'Type'))
                 WHEN 'offshore wind' THEN 'Offshore wind' WHEN 'onshore wind' THEN 'Onshore wind'
-                WHEN 'solar' THEN 'Solar' WHEN 'solar pv' THEN 'Solar' WHEN 'battery' THEN 'Batteries' END AS technology,
+                WHEN 'solar' THEN 'Solar' WHEN 'solar pv' THEN 'Solar'
+                WHEN 'battery' THEN 'Batteries' END AS technology,
            unnest(json_keys(record)) AS heading, unnest(record ->> '$.*') AS cell
     FROM records WHERE (record ->> 'Variable') = 'Capacity (MW)')
 SELECT grid_id, edition, scenario, technology, try_cast(heading AS INT) AS year,

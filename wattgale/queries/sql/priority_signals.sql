@@ -16,6 +16,7 @@ SELECT grid_id, technology, shortfall_gw,
            SELECT coalesce(sum(s.shortfall_gw::DECIMAL(18, 1)), 0) FROM capacity_status s
            WHERE s.grid_id = l.grid_id AND s.technology <> l.technology AND s.shortfall_gw > 0) AS exceeds_others,
        north_region_id, north_clean_pct, worst_region_id, worst_clean_pct,
-       grid_id IN (SELECT grid_id FROM wind_bands JOIN whole USING (region_id) WHERE band = 'Calm' AND gas_pct >= 10) AS calm_gas_high,
+       grid_id IN (SELECT grid_id FROM wind_bands JOIN whole USING (region_id)
+                   WHERE band = 'Calm' AND gas_pct >= 10) AS calm_gas_high,
        grid_id IN (SELECT grid_id FROM band_spread JOIN whole USING (region_id) WHERE calm_premium >= 1) AS calm_dearer
 FROM largest l LEFT JOIN north USING (grid_id) LEFT JOIN worst USING (grid_id)

@@ -13,7 +13,8 @@ SELECT m.grid_id, m.period_start_utc, m.region_id,
        CASE WHEN is_aggregate THEN a.price ELSE p.price_p_kwh::DOUBLE END AS price, wind_speed_100m
 FROM mix m
 JOIN grid_regions r ON r.region_id = m.region_id
-LEFT JOIN load_prices p ON p.grid_id = m.grid_id AND p.period_start_utc = m.period_start_utc AND p.region_id = m.region_id
+LEFT JOIN load_prices p ON p.grid_id = m.grid_id AND p.period_start_utc = m.period_start_utc
+    AND p.region_id = m.region_id
 LEFT JOIN area_prices a ON a.grid_id = m.grid_id AND a.period_start_utc = m.period_start_utc AND a.area = r.country
 LEFT JOIN wind w ON w.grid_id = m.grid_id AND w.hour_start_utc = date_trunc('hour', m.period_start_utc)
 WHERE home_grown > 0

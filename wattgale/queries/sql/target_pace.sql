@@ -7,9 +7,11 @@ trend AS (
     WHERE year BETWEEN year(last_period_utc) - 7 AND year(last_period_utc) - 1 AND clean_pct IS NOT NULL
     GROUP BY grid_id),
 exact AS (
-    SELECT latest.*, 95::DOUBLE AS target_pct, l.clean_pct AS clean_l12m, p.clean_pct AS clean_p12m, l.gas_pct AS gas_l12m,
+    SELECT latest.*, 95::DOUBLE AS target_pct, l.clean_pct AS clean_l12m, p.clean_pct AS clean_p12m,
+           l.gas_pct AS gas_l12m,
            b.clean_pct AS clean_base, trend_from_year, trend_to_year, slope,
-           (DATE '2030-07-01' - (last_period_utc::DATE - 183)) / 365.25 AS span, (95 - clean_l12m) / nullif(span, 0) AS needed,
+           (DATE '2030-07-01' - (last_period_utc::DATE - 183)) / 365.25 AS span,
+           (95 - clean_l12m) / nullif(span, 0) AS needed,
            needed / nullif(slope, 0) AS ratio, clean_l12m + slope * span AS projected
     FROM latest
     LEFT JOIN trend ON trend.grid_id = latest.grid_id

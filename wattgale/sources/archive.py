@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import FUELS, SOURCES
+from wattgale.functions.columns import with_columns
 from wattgale.functions.timekeys import parse_day
 from wattgale.sources import tables
 from wattgale.sources.documents import DOCUMENT_SOURCES
@@ -50,10 +51,10 @@ def read_downloads(spark: SparkSession, folders: Sequence[str], aliases: Mapping
         "string(content) AS body",
     )
     named = described.replace(dict(aliases), subset=["source"]) if aliases else described
-    dated = named.withColumn("window_start", parse_day("start_text")).where("window_start IS NOT NULL")
-    ends = (f"WHEN '{source.name}' THEN window_start + INTERVAL {source.step}" for source in SOURCES.values() if source.step)
-    window_end = F.expr(f"CASE source {' '.join(ends)} ELSE date(fetched_at) END")
-    return _shaped_as(dated.withColumn("window_end", window_end), "downloads")
+    dated = with_columns(named, window_start=parse_day("start_text")).where("window_start IS NOT NULL")
+    stepped = (source for source in SOURCES.values() if source.step)
+    ends = " ".join(f"WHEN '{source.name}' THEN window_start + INTERVAL {source.step}" for source in stepped)
+    return _shaped_as(with_columns(dated, window_end=f"CASE source {ends} ELSE date(fetched_at) END"), "downloads")
 
 
 def unpack_feeds(downloads: DataFrame) -> dict[str, DataFrame]:

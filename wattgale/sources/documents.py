@@ -1,9 +1,8 @@
-"""The JSON documents that downloads carry in their body: schemas, validation, landing and quarantine."""
+"""The JSON documents that downloads carry in their `body` column: schemas, validation, landing and quarantine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wattgale.functions.columns import union_all
+from wattgale.functions.columns import one_of, with_columns
 
 # One entry of the `data` list, by source. Other fields are ignored.
 _ENTRY_SCHEMAS = {
@@ -15,46 +14,40 @@ _CAPACITY_SCHEMAS = {"fes": "MAP<STRING, ARRAY<MAP<STRING, STRING>>>", "adequacy
 
 DOCUMENT_SOURCES = (*_ENTRY_SCHEMAS, "capacity")
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _LANDED_SCHEMA = "download_id BIGINT, grid_id BIGINT, body STRING, source STRING"
 
 
-def is_readable(body: Column | str = "body") -> Column:
-    """Whether the text is exactly one complete, valid JSON object. Never null.
+def is_readable() -> str:
+    """Whether the body is exactly one complete, valid JSON object. Never null.
 
     The JSON reader stops after the first value, so the text is wrapped in a list that is followed by another field:
     anything left over then shows as a second element or as a syntax error.
     """
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, "values ARRAY<STRUCT<>>, closed BOOLEAN, fault STRING", _STRICT)
-    return F.to_json(parsed, {"ignoreNullFields": "true"}).eqNullSafe('{"values":[{}],"closed":true}')
+    wrapped = """concat('{"values":[', body, '],"closed":true}')"""
+    outline = f"from_json({wrapped}, 'values ARRAY<STRUCT<>>, closed BOOLEAN, fault STRING', {_STRICT})"
+    one_object = """'{"values":[{}],"closed":true}'"""
+    return f"(to_json({outline}, map('ignoreNullFields', 'true')) <=> {one_object})"
 
 
-def entries(source: str, body: Column | str = "body") -> Column:
+def _field(name: str, kind: str) -> str:
+    return f"from_json(body, '{name} {kind}').{name}"
+
+
+def entries(source: str) -> str:
     """The typed `data` list of a national or generation document; null if the document is unreadable.
 
     A value of the wrong type becomes null. An entry that is not even an object would cost the whole list, so such a
     list is read again entry by entry.
     """
     entry = _ENTRY_SCHEMAS[source]
-    at_once = F.from_json(body, f"data ARRAY<{entry}>")["data"]
-    one_by_one = F.transform(F.from_json(body, "data ARRAY<STRING>")["data"], lambda text: F.from_json(text, entry))
-    return F.when(is_readable(body), F.coalesce(at_once, one_by_one))
+    one_by_one = f"transform({_field('data', 'ARRAY<STRING>')}, text -> from_json(text, '{entry}'))"
+    return f"if({is_readable()}, coalesce({_field('data', f'ARRAY<{entry}>')}, {one_by_one}), NULL)"
 
 
-def capacity_part(part: str, body: Column | str = "body") -> Column:
+def capacity_part(part: str) -> str:
     """The `fes` editions or the `adequacy` records of a capacity document; null if the document is unreadable."""
-    return F.when(is_readable(body), F.from_json(body, f"{part} {_CAPACITY_SCHEMAS[part]}")[part])
-
-
-def _entry_count(source: str) -> Column:
-    """The number of entries in a readable document, whatever they hold."""
-    if source == "capacity":
-        editions = F.map_values(F.from_json("body", "fes MAP<STRING, ARRAY<STRING>>")["fes"])
-        lists = [F.flatten(F.array_compact(editions)), F.from_json("body", "adequacy ARRAY<STRING>")["adequacy"]]
-    else:
-        lists = [F.from_json("body", "data ARRAY<STRING>")["data"]]
-    return sum(F.zeroifnull(F.array_size(items)) for items in lists).cast("bigint")
+    return f"if({is_readable()}, {_field(part, _CAPACITY_SCHEMAS[part])}, NULL)"
 
 
 def land(downloads: DataFrame, landing: str) -> None:
@@ -62,17 +55,18 @@ def land(downloads: DataFrame, landing: str) -> None:
 
     Documents are packed many to a Parquet file, since a file for each would swamp the file system at scale.
     """
-    documents = downloads.where(F.col("source").isin(*DOCUMENT_SOURCES))
-    documents.select("download_id", "grid_id", "body", "source").write.parquet(landing, "append", "source")
+    documents = downloads.where(one_of("source", DOCUMENT_SOURCES)).select("download_id", "grid_id", "body", "source")
+    documents.write.parquet(landing, mode="append", partitionBy="source")
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed documents, with `readable` and their number of `entries` (null if unreadable)."""
-    documents = spark.read.schema(_LANDED_SCHEMA).parquet(landing).withColumn("readable", is_readable())
-    return union_all(
-        documents.where(F.col("source") == source).withColumn("entries", F.when(F.col("readable"), _entry_count(source)))
-        for source in DOCUMENT_SOURCES
-    )
+    """The landed documents, with `readable` and their number of `entries` of any kind (null if unreadable)."""
+    count = "coalesce(array_size({}), 0L)".format
+    data, adequacy = count(_field("data", "ARRAY<STRING>")), count(_field("adequacy", "ARRAY<STRING>"))
+    editions = count(f"flatten(array_compact(map_values({_field('fes', 'MAP<STRING, ARRAY<STRING>>')})))")
+    documents = with_columns(spark.read.schema(_LANDED_SCHEMA).parquet(landing), readable=is_readable())
+    listed = f"if(source = 'capacity', {editions} + {adequacy}, {data})"
+    return with_columns(documents, entries=f"if(readable, {listed}, NULL)")
 
 
 def quarantine(documents: DataFrame, folder: str) -> None:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattgale.domain import CLEAN_FUELS
-from wattgale.functions.columns import evaluated_once
+from wattgale.functions.columns import aggregates, evaluated_once, with_columns
+from wattgale.functions.numbers import finite
 from wattgale.functions.timekeys import parse_minute
 from wattgale.sources.storage import SnapshotTable
 from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
@@ -16,8 +16,8 @@ _SCHEMA = "grid_id BIGINT, region_id BIGINT, period_start_utc TIMESTAMP_NTZ, dow
 
 
 def _newest(shares: DataFrame) -> DataFrame:
-    newest = F.expr("max(struct(period_start_utc, download_id, clean_pct)) AS newest")
-    return shares.groupBy(*_KEY).agg(newest).select(*_KEY, "newest.*")
+    newest = "max(struct(period_start_utc, download_id, clean_pct))"
+    return shares.groupBy(*_KEY).agg(*aggregates(newest=newest)).select(*_KEY, "newest.*")
 
 
 def latest_clean_share(feed: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS) -> DataFrame:
@@ -27,13 +27,13 @@ def latest_clean_share(feed: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS
     below 1. Equal times go to the greatest download_id and then share, so the order of arrival does not matter and
     the state is one row per region.
     """
-    timed = feed.withColumn("period_start_utc", evaluated_once(parse_minute("period_from")))
+    timed = with_columns(feed, period_start_utc=evaluated_once(parse_minute("period_from")))
     listed = timed.dropna(subset=["period_start_utc", "region_id"]).selectExpr(
         *_KEY, "period_start_utc", "download_id", "generationmix.fuel AS fuels", "generationmix.perc AS shares"
     )
     fuels = [*clean_fuels, "imports"]
     first = listed.selectExpr("*", *(f"get(shares, int(array_position(fuels, '{f}')) - 1) AS {f}" for f in fuels))
-    *clean, imports = (f"if(abs({fuel}) < double('inf'), {fuel}, 0)" for fuel in fuels)
+    *clean, imports = (f"if({finite(fuel)}, {fuel}, 0)" for fuel in fuels)
     clean_pct = f"100 * ({' + '.join(clean)}) / greatest(100 - {imports}, 1) AS clean_pct"
     return _newest(first.selectExpr("*", clean_pct))
 
