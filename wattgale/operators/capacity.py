@@ -50,10 +50,11 @@ def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_pref
     Scenarios differ a little even about the past, so the greatest positive total is taken as built. The outlook adds
     up every scenario whose name starts with `outlook_prefix`.
     """
-    edition = ["grid_id", "window_start", "edition", "technology"]
+    edition = ["grid_id", "edition", "technology"]
     in_outlook = f"year = {year} AND startswith(scenario, {literal(outlook_prefix)})"
     scenarios = melted.groupBy(*edition, "scenario").agg(
         *aggregates(
+            window_start="max(window_start)",
             built=f"sum({_EXACT_MW}) FILTER (WHERE year = edition - 1)",
             expected=f"sum({_EXACT_MW}) FILTER (WHERE {in_outlook})",
         )
@@ -61,6 +62,7 @@ def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_pref
     dated = scenarios.selectExpr("*", "edition = max(edition) OVER (PARTITION BY grid_id) AS is_newest")
     editions = dated.groupBy(*edition).agg(
         *aggregates(
+            window_start="max(window_start)",
             built="max(built) FILTER (WHERE built > 0)",
             expected="sum(expected) FILTER (WHERE is_newest)",
             label="min(scenario) FILTER (WHERE expected IS NOT NULL)",
@@ -83,7 +85,9 @@ def capacity_targets(downloads: DataFrame, year: int = TARGET.year) -> DataFrame
     # The column was renamed between editions. The new name counts wherever it is present, even without a value.
     new, old = literal("Installed_Capacity_in_MW"), literal("Installed Capacity (MW)")
     needed = _with_megawatts(known, f"if(map_contains_key(record, {new}), record[{new}], record[{old}])")
-    totals = needed.groupBy("grid_id", "window_start", "technology").agg(*aggregates(total=f"sum({_EXACT_MW})"))
+    totals = needed.groupBy("grid_id", "technology").agg(
+        *aggregates(window_start="max(window_start)", total=f"sum({_EXACT_MW})")
+    )
     return _whole_megawatts(
         totals.selectExpr("*", "'target' AS basis", f"{year} AS year", "'Target portfolio' AS source_name")
     )

@@ -111,22 +111,21 @@ def region_summary(
     )
 
 
-def _areas(regions: DataFrame) -> DataFrame:
-    """The areas whose mean price each region counts in: its country and the whole grid."""
-    return regions.selectExpr("region_id", f"explode(array_distinct(array(country, '{WHOLE_GRID}'))) AS area")
-
-
 def area_prices(prices: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """The mean price over the regions of each country, and of the whole grid, per half-hour of the last 12 months."""
-    placed = _in_last_12_months(prices, periods).join(_areas(regions), "region_id")
+    areas = regions.selectExpr("region_id", f"explode(array_distinct(array(country, '{WHOLE_GRID}'))) AS area")
+    placed = _in_last_12_months(prices, periods).join(areas, "region_id")
     return placed.groupBy("grid_id", "period_start_utc", "area").agg(*aggregates(regions="count(*)", price=_MEAN_PRICE))
 
 
 def _region_prices(prices: DataFrame, regions: DataFrame) -> DataFrame:
     """A network region's own price and an aggregate region's area price, in one pass over the prices."""
-    own = regions.where("NOT is_aggregate").selectExpr("region_id", "region_id AS shown_as")
-    totals = regions.where("is_aggregate").selectExpr("country AS area", "region_id AS shown_as")
-    counted_in = own.unionByName(_areas(regions).join(totals, "area").drop("area"))
+    # A subquery, because Spark sizes a join as the product of its sides and would then not broadcast this small map.
+    totals = regions.where("is_aggregate").selectExpr("collect_list(struct(country, region_id))").scalar()
+    covering = f"filter(totals, total -> total.country IN (country, '{WHOLE_GRID}')).region_id"
+    counted_in = regions.withColumn("totals", totals).selectExpr(
+        "region_id", f"explode(concat(if(is_aggregate, array(), array(region_id)), {covering})) AS shown_as"
+    )
     relabelled = with_columns(prices.join(counted_in, "region_id"), region_id="shown_as")
     return relabelled.groupBy(*REGION_PERIOD).agg(*aggregates(price=_MEAN_PRICE))
 

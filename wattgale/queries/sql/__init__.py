@@ -22,8 +22,7 @@ def names() -> list[str]:
 
 def _needed(name: str) -> list[str]:
     """A statement and all that it builds on, each after those it uses."""
-    declared = re.search(r"^-- uses: (.+)$", _selects()[name], re.MULTILINE)
-    used = declared[1].split(", ") if declared else []
+    used = [other for line in re.findall(r"-- uses: (.+)", _selects()[name]) for other in line.split(", ")]
     return list(dict.fromkeys([*(step for other in used for step in _needed(other)), name]))
 
 

@@ -1,4 +1,5 @@
--- uses: warehouse_summary, annual_mix, target_pace, capacity_gw, region_summary, region_profile, wind_bands, blocking_checks, warning_checks
+-- uses: warehouse_summary, annual_mix, target_pace, capacity_gw, region_summary, region_profile, wind_bands
+-- uses: blocking_checks, warning_checks
 SELECT dataset, grid_id, count(*) AS records,
        sum(len(list_filter(json_type(record, '$.*'), lambda kind: kind = 'NULL')))::BIGINT AS null_values
 FROM (SELECT 'summary' AS dataset, grid_id, to_json(t) AS record FROM warehouse_summary t

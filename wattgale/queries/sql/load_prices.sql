@@ -1,7 +1,8 @@
 -- uses: latest_downloads
 WITH rates AS (
     SELECT *,
-           try_strptime(regexp_extract(rate."from", '^\d{4}-\d\d-\d\dT\d\d:\d\d'), '%Y-%m-%dT%H:%M') AS period_start_utc,
+           try_strptime(regexp_extract(rate."from", '^\d{4}-\d\d-\d\dT\d\d:\d\d'), '%Y-%m-%dT%H:%M')
+               AS period_start_utc,
            timezone('Europe/London', timezone('UTC', period_start_utc)) AS wall_clock,
            try_cast(rate.p::VARCHAR AS DECIMAL(7, 3)) AS price_p_kwh
     FROM (SELECT w.*, region_id, entry_no, product, valid_from, valid_to,

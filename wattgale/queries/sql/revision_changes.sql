@@ -6,13 +6,17 @@ WITH pairs AS (
 readings AS (
     SELECT download_id, period_start_utc, region_id, max(intensity.forecast) AS value, max(intensity.index) AS label
     FROM regional_records GROUP BY ALL),
-older AS (SELECT r.* REPLACE (p.download_id AS download_id) FROM pairs p JOIN readings r ON r.download_id = p.previous_id),
+older AS (SELECT r.* REPLACE (p.download_id AS download_id)
+          FROM pairs p JOIN readings r ON r.download_id = p.previous_id),
 outcomes AS (
     SELECT download_id,
            CASE WHEN o.value IS NULL THEN 'added' WHEN n.value IS NULL THEN 'removed'
-                WHEN n.value <> o.value OR n.label IS DISTINCT FROM o.label THEN 'changed' ELSE 'unchanged' END AS outcome
+                WHEN n.value <> o.value OR n.label IS DISTINCT
+                FROM o.label THEN 'changed' ELSE 'unchanged' END AS outcome
     FROM readings n FULL JOIN older o USING (download_id, period_start_utc, region_id))
-SELECT pairs.*, count(*) FILTER (WHERE outcome = 'added') AS added, count(*) FILTER (WHERE outcome = 'removed') AS removed,
-       count(*) FILTER (WHERE outcome = 'changed') AS changed, count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged
+SELECT pairs.*, count(*) FILTER (WHERE outcome = 'added') AS added,
+       count(*) FILTER (WHERE outcome = 'removed') AS removed,
+       count(*) FILTER (WHERE outcome = 'changed') AS changed,
+       count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged
 FROM pairs LEFT JOIN outcomes USING (download_id)
 GROUP BY ALL
