@@ -80,18 +80,18 @@ def test_a_cut_off_feed_document_does_not_pass_as_an_empty_window(spark, tmp_pat
 
 def test_hazard_files(spark, tmp_path):
     daily = {"time": ["2020-01-01"], "wind_gusts_10m_max": [20.5]}
-    gusts = archive.read_gusts(spark, save(tmp_path / "gusts.json", [{"daily": daily}] * 2))
+    gusts = archive.read_table(spark, "gust_feed", save(tmp_path / "gusts.json", [{"daily": daily}] * 2))
     assert_table(spark, gusts, "gust_feed", [(1, 1, daily), (2, 2, daily)])
 
     areas = save(tmp_path / "areas.json", {"items": [{"notation": "011A", "lat": 52, "long": -1.5}]})
-    assert_table(spark, archive.read_flood_areas(spark, areas), "flood_areas", [("011A", 52.0, -1.5)])
+    assert_table(spark, archive.read_table(spark, "flood_areas", areas), "flood_areas", [("011A", 52.0, -1.5)])
 
     outline = [[[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]]
     feature = {"properties": {"Name": "_A"}, "geometry": {"coordinates": outline}}
     features = save(tmp_path / "map.json", {"features": [feature]})
-    assert_table(spark, archive.read_boundaries(spark, features), "boundaries", [(1, "_A", outline)])
+    assert_table(spark, archive.read_table(spark, "boundaries", features), "boundaries", [(1, "_A", outline)])
 
     text = 'issued,office,code,name,type\n2024-03-10 02:30:00,East,011A,"The ""Mill"",\nHolm",Flood Warning\n'
-    warnings = archive.read_flood_warnings(spark, save(tmp_path / "warnings.csv", text))
+    warnings = archive.read_table(spark, "flood_warnings", save(tmp_path / "warnings.csv", text))
     message = (at("2024-03-10 02:30"), "East", "011A", 'The "Mill",\nHolm', "Flood Warning")
     assert_table(spark, warnings, "flood_warnings", [message])

@@ -1,25 +1,28 @@
 import json
 
 from tests import feeds
-from tests.support import frame, rows_of
+from tests.support import rows_of
 from wattgale import cli
 
+REGIONS_CSV = "region_id,region_name,country,is_aggregate,tariff_letter,properties,flood_coverage\n1,Up,N,false,A,9,\n"
+
 
 def test_a_made_up_archive_is_imported_loaded_and_blocked_by_the_checks(spark, tmp_path, capsys):
-    (tmp_path / "raw/national").mkdir(parents=True)
-    (tmp_path / "raw/national/2018-05-11.json").write_text(json.dumps(feeds.national(("2018-05-12T10:00Z", 1, 2))))
-    frame(spark, "grid_regions", feeds.REGIONS).write.parquet(f"{tmp_path}/tables/grid_regions.parquet")
-    tables, warehouse = f"--tables={tmp_path}/tables", f"--warehouse={tmp_path}/warehouse"
+    (tmp_path / "raw/carbon").mkdir(parents=True)
+    (tmp_path / "raw/carbon/2018-05-11.json").write_text(json.dumps(feeds.national(("2018-05-12T10:00Z", 1, 2))))
+    (tmp_path / "regions.csv").write_text(REGIONS_CSV)
+    tables, warehouse, now = f"--tables={tmp_path}/tables", f"--warehouse={tmp_path}/warehouse", "--now=2018-05-26"
 
     def run(*arguments):
-        return cli.main([*arguments, "--now=2018-05-26T06:00"], spark)
+        return cli.main(arguments, spark)
 
-    assert run("import", f"--archive={tmp_path}/raw", tables) == 0
-    assert run("load", tables, warehouse) == 0
+    assert run("import", f"--archive={tmp_path}/raw", "--alias=carbon=national", tables) == 0
+    assert run("import-table", "--table=grid_regions", f"--files={tmp_path}/regions.csv", tables) == 0
+    assert run("load", tables, warehouse, now) == 0
     assert run("status", warehouse, f"--report={tmp_path}/status") == 0
     assert rows_of(spark.read.json(f"{tmp_path}/status"), "source", "windows", "fact_rows") == [("national", 1, 1)]
-    assert run("plan-fetch", warehouse, f"--report={tmp_path}/fetch") == 0
-    to_fetch = spark.read.json(f"{tmp_path}/fetch").where("source = 'national'")
-    assert rows_of(to_fetch, "window_start") == [("2018-05-25",)]
-    assert run("check", warehouse) == cli.NEEDS_ATTENTION
+    assert run("plan-fetch", warehouse, now, "--grids=2", "--limit=1", f"--report={tmp_path}/fetch") == 0
+    to_fetch = rows_of(spark.read.json(f"{tmp_path}/fetch"), "grid_id", "source", "window_start")
+    assert to_fetch == [(1, "national", "2018-05-25"), (2, "national", "2018-05-11")]
+    assert run("check", warehouse, now) == cli.NEEDS_ATTENTION
     assert "capacity_incomplete,generation_empty" in capsys.readouterr().out

@@ -49,7 +49,9 @@ def test_a_reload_replaces_only_its_own_window_and_a_failed_one_keeps_the_old_ro
     for folder in warehouse.unused_folders():
         shutil.rmtree(folder)
     assert forecasts(warehouse) == [3, 4, 5]
-    assert len(list(Path(tmp_path, "national_intensity").glob("load=*"))) == 1
+    loads = {path.name.split("-")[-1]: str(path) for path in Path(tmp_path, "national_intensity").glob("load=*")}
+    stored = {part: rows_of(spark.read.parquet(folder), "forecast") for part, folder in loads.items()}
+    assert stored == {"settled": [(3,), (5,)], "open": [(4,)]}
 
     deliver(warehouse, downloads=[download(6, "national", body=national((MAY, 6, 6)), grid=2)])
     assert forecasts(warehouse) == [3, 5, 6]
@@ -79,6 +81,18 @@ def test_a_stopped_load_shows_nothing_and_an_empty_reload_clears_both_facts(spar
     assert counts() == [1, 1, 0]
 
 
+def test_a_load_cannot_commit_over_a_ledger_that_has_moved_on(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), facts=["national_intensity"])
+    tables = feeds.tables(spark, downloads=[download(1, "national", body=national((MAY, 1, 1)))])
+    warehouse.log(tables["downloads"])
+    slow = warehouse.begin_load(tables)
+    slow.write(warehouse.fact_names)
+    deliver(warehouse, downloads=[download(2, "national", body=national((MAY, 2, 2)))])
+    with pytest.raises(RuntimeError, match="changed by another job"):
+        slow.commit(NOW)
+    assert forecasts(warehouse) == [2]
+
+
 def test_a_pending_window_waits_until_its_download_is_supplied(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), facts=["national_intensity"])
     warehouse.log(feeds.tables(spark, downloads=[download(1, "national")])["downloads"])

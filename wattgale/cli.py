@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattgale.functions.columns import literal, union_all
 from wattgale.operators import freshness, inventory, quality
 from wattgale.plans import daily, export
 from wattgale.plans.hazards import Hazards, HazardStore
@@ -36,12 +37,19 @@ def _exit_code(is_fine: bool) -> int:
 
 
 def import_archive(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Turn a folder of raw JSON files, one per source and window, into the downloads and feed tables."""
-    for name, rows in archive.unpack_feeds(archive.read_downloads(spark, [args.archive])).items():
+    """Turn folders of raw JSON files, one per source and window, into the downloads and feed tables."""
+    downloads = archive.read_downloads(spark, args.archive, dict(pair.split("=") for pair in args.alias))
+    for name, rows in archive.unpack_feeds(downloads).items():
         rows.write.parquet(f"{args.tables}/{name}.parquet")
     return 0
 
 
+def import_table(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Turn raw JSON, GeoJSON or CSV files into one of the other input tables."""
+    archive.read_table(spark, args.table, args.files).write.parquet(f"{args.tables}/{args.table}.parquet")
+    return 0
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load settled history, one source at a time."""
     daily.backfill(Tables(spark, args.tables), Warehouse(spark, args.warehouse), args.now)
@@ -95,7 +103,9 @@ def status(spark: SparkSession, args: argparse.Namespace) -> int:
 def plan_fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the windows that are missing, unsettled or expired."""
     ledger = Warehouse(spark, args.warehouse).ledger.read()
-    _report(freshness.stale_windows(freshness.expected_windows(ledger, args.now.date()), ledger, args.now), args)
+    new_grids = spark.sql(f"SELECT explode(CAST({literal(args.grids)} AS ARRAY<BIGINT>)) AS grid_id")
+    expected = freshness.expected_windows(union_all([ledger, new_grids]), args.now.date())
+    _report(freshness.stale_windows(expected, ledger, args.now, limit=args.limit), args)
     return 0
 
 
@@ -128,41 +138,51 @@ def draw_map(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
-_FOLDERS = {
-    "archive": "folder of raw JSON files",
-    "tables": "folder of input tables",
-    "landing": "folder where Parquet files of new downloads arrive",
-    "warehouse": "root of the warehouse",
-    "hazards": "root of the stored hazards",
-    "publish": "folder of published releases",
+def _utc(text: str) -> datetime:
+    moment = datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+_OPTIONS = {
+    "archive": {"required": True, "nargs": "+", "help": "folders of [grid=<id>/]<source>/<window start>.json files"},
+    "alias": {"nargs": "+", "default": [], "metavar": "FOLDER=SOURCE", "help": "folders not named after their source"},
+    "table": {"required": True, "choices": archive.FILE_TABLES},
+    "files": {"required": True, "help": "raw file, or folder of them"},
+    "tables": {"required": True, "help": "folder of input tables"},
+    "landing": {"required": True, "help": "folder where Parquet files of new downloads arrive"},
+    "warehouse": {"required": True, "help": "root of the warehouse"},
+    "hazards": {"required": True, "help": "root of the stored hazards"},
+    "publish": {"required": True, "help": "folder of published releases"},
+    "grids": {"nargs": "+", "type": int, "default": [], "help": "grids to plan for besides those in the ledger"},
+    "limit": {"type": int, "help": "most windows to list per grid"},
+    "now": {"type": _utc, "default": "now", "help": "ISO time to take as the present; UTC unless it has an offset"},
+    "report": {"help": "new folder for the whole report as JSON, instead of printing its first rows"},
 }
 _COMMANDS = {
-    "import": (import_archive, "archive", "tables"),
-    "backfill": (backfill, "tables", "warehouse"),
-    "daily": (run_daily, "tables", "warehouse", "publish"),
-    "load": (load, "tables", "warehouse"),
-    "refresh": (refresh, "landing", "tables", "warehouse"),
-    "check": (check, "warehouse"),
-    "publish": (publish, "warehouse", "publish"),
-    "status": (status, "warehouse"),
-    "plan-fetch": (plan_fetch, "warehouse"),
+    "import": (import_archive, "archive alias tables"),
+    "import-table": (import_table, "table files tables"),
+    "backfill": (backfill, "tables warehouse now"),
+    "daily": (run_daily, "tables warehouse publish now report"),
+    "load": (load, "tables warehouse now report"),
+    "refresh": (refresh, "landing tables warehouse now"),
+    "check": (check, "warehouse now report"),
+    "publish": (publish, "warehouse publish now report"),
+    "status": (status, "warehouse report"),
+    "plan-fetch": (plan_fetch, "warehouse grids limit now report"),
     "compact": (compact, "warehouse"),
-    "ingest-hazards": (ingest_hazards, "tables", "hazards"),
-    "loss-model": (run_loss_model, "tables", "hazards", "warehouse", "publish"),
-    "map": (draw_map, "tables", "publish"),
+    "ingest-hazards": (ingest_hazards, "tables hazards report"),
+    "loss-model": (run_loss_model, "tables hazards warehouse publish now"),
+    "map": (draw_map, "tables publish"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattgale", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    for name, (job, *folders) in _COMMANDS.items():
+    for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        command.add_argument("--now", type=datetime.fromisoformat, default=now, help="the present in UTC, without zone")
-        command.add_argument("--report", help="new folder for the whole report as JSON, instead of its first rows")
+        for option in options.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
         command.set_defaults(job=job)
     return parser
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wattgale.domain import MODEL
-from wattgale.functions.columns import aggregates, evaluated_once, literal, with_columns
+from wattgale.functions.columns import aggregates, evaluated_once, literal, union_all, with_columns
 from wattgale.functions.numbers import finite
 from wattgale.functions.timekeys import parse_day
 from wattgale.operators.conform import lists_align
@@ -32,16 +32,21 @@ def gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile) -> DataFra
     return exact_quantile(gusts, ["region_id"], "gust_ms", q, "threshold")
 
 
-def approx_gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile, accuracy: int = 4000) -> DataFrame:
-    """Each site's and each region's threshold from one pass of mergeable sketches, to 1 / `accuracy` in rank."""
-    groups = gusts.groupingSets([["region_id"], ["region_id", "site_id"]], "region_id", "site_id")
-    return groups.agg(
-        *aggregates(
-            scope="if(grouping(site_id) = 1, 'region', 'site')",
-            readings="count(*)",
-            threshold=f"approx_percentile(gust_ms, {q}, {accuracy})",
-        )
-    ).select("scope", "region_id", "site_id", "readings", "threshold")
+def approx_gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile, k: int = 8000) -> DataFrame:
+    """Each site's and each region's threshold from one pass: a KLL sketch per site, merged into one per region.
+
+    Sketches are randomised, so estimates vary a little between runs. In 99 cases of 100 the error in rank is below
+    3 / k, and groups of up to k readings are exact.
+    """
+    sites = gusts.groupBy("region_id", "site_id").agg(*aggregates(sketch=f"kll_sketch_agg_double(gust_ms, {k})"))
+    regions = sites.groupBy("region_id").agg(*aggregates(sketch=f"kll_merge_agg_double(sketch, {k})"))
+    return union_all([with_columns(sites, scope="'site'"), with_columns(regions, scope="'region'")]).selectExpr(
+        "scope",
+        "region_id",
+        "site_id",
+        "kll_sketch_get_n_double(sketch) AS readings",
+        f"kll_sketch_get_quantile_double(sketch, {literal(q)}) AS threshold",
+    )
 
 
 def damaging_gusts(gusts: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates, literal, union_all, with_columns
-from wattgale.operators import conform, constraints, dimensions, ledger
+from wattgale.operators import conform, constraints, dimensions, freshness, ledger
 from wattgale.plans.facts import FEEDS, Facts, FeedFacts
 from wattgale.session import in_parallel, shared
 from wattgale.sources.documents import DOCUMENT_SOURCES
@@ -71,7 +71,7 @@ class Warehouse:
         """Create the ledger and facts if absent, refresh three dimensions and add missing days to the fourth."""
 
         def create_fact(name: str) -> None:
-            empty_table(self.spark, _stored_schema(name)).write.parquet(f"{self.root}/{name}/schema")
+            empty_table(self.spark, _stored_schema(name)).write.parquet(self.load_folder(name, "empty"))
 
         def extend_calendar(stored: SnapshotTable) -> None:
             missing = dimensions.calendar(self.spark).join(stored.read(), "date_key", "left_anti")
@@ -120,20 +120,26 @@ class Warehouse:
         }
 
     def compact(self) -> None:
-        """Copy the current rows of every fact into one new load, in order of time.
+        """Copy the current rows of every fact into two new loads, of settled and of open windows, in order of time.
 
-        Reading them then needs no join, and a mart of the last 12 months skips the files of earlier years.
+        Reading them then needs no join, and a mart of the last 12 months skips the files of earlier years. Only open
+        windows are expected to be replaced again, so the large load stays that way.
         """
-        facts, load_id = self.read(), uuid.uuid4().hex
+        version, facts, run = self.ledger.current(), self.read(), uuid.uuid4().hex
+        is_open = f"loaded_at IS NULL OR NOT {freshness.is_settled()}"
 
-        def rewrite(name: str) -> None:
-            # The reading task is part of the range key, so that even identical rows can be split over several files.
+        def rewrite(name: str, part: str, join_type: str) -> None:
+            open_windows = ledger.of_sources(facts.windows, FACTS[name].source).where(is_open)
+            rows = facts[name].join(open_windows, ["grid_id", "window_start"], join_type)
             order = ["window_start", *FACTS[name].columns[:3]]
-            ranged = facts[name].repartitionByRange(*order, F.spark_partition_id())
-            ranged.sortWithinPartitions(*order).write.parquet(self.load_folder(name, load_id))
+            # The reading task is part of the range key, so that even identical rows can be split over several files.
+            ranged = rows.repartitionByRange(*order, F.spark_partition_id())
+            ranged.sortWithinPartitions(*order).write.parquet(self.load_folder(name, f"{run}-{part}"))
 
-        in_parallel(self.spark, (partial(rewrite, name) for name in self.fact_names))
-        moved = f"if(load_id IS NULL, NULL, '{load_id}')"
+        parts = (("settled", "left_anti"), ("open", "left_semi"))
+        in_parallel(self.spark, (partial(rewrite, name, *part) for name in self.fact_names for part in parts))
+        moved = f"CASE WHEN load_id IS NULL THEN NULL WHEN {is_open} THEN '{run}-open' ELSE '{run}-settled' END"
+        self.ledger.require_current(version)
         self.ledger.replace(with_columns(facts.windows, load_id=moved, replaced_loads="CAST(NULL AS ARRAY<STRING>)"))
 
     def unused_folders(self) -> list[str]:
@@ -152,6 +158,7 @@ class Load:
     def __init__(self, warehouse: Warehouse, tables: Tables, pending: DataFrame):
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
+        self._ledger_version = warehouse.ledger.current()
         self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
         id_ranges = dict(
             self._windows.groupBy("source").agg(F.expr("array(min(download_id), max(download_id))")).collect()
@@ -186,6 +193,7 @@ class Load:
         """Mark the windows as loaded at `now` and living in this load; for the failed ones, record the reason."""
         if self._unwritten:
             raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
+        self._warehouse.ledger.require_current(self._ledger_version)
         outcomes = self._windows.selectExpr("download_id", "true AS attempted")
         if documented := [source for source in self.sources if source in DOCUMENT_SOURCES]:
             failed = conform.failed_documents(self._facts.documents(*documented))

@@ -85,28 +85,36 @@ def unpack_feeds(downloads: DataFrame) -> dict[str, DataFrame]:
     return {name: _shaped_as(rows, name) for name, rows in unpacked.items()}
 
 
-def read_gusts(spark: SparkSession, path: str) -> DataFrame:
-    """gust_feed from documents that list one site per region, in the order of the region ids."""
+def _read_gusts(spark: SparkSession, path: str) -> DataFrame:
     sites = F.from_json("value", f"ARRAY<STRUCT<daily: {tables.DAILY_TYPE}>>", _STRICT)["daily"]
     listed = spark.read.text(path, wholetext=True).select(F.posexplode(sites).alias("position", "daily"))
     return listed.selectExpr("bigint(position + 1) AS site_id", "bigint(position + 1) AS region_id", "daily")
 
 
-def read_flood_areas(spark: SparkSession, path: str) -> DataFrame:
-    """flood_areas from documents with a list of `items`."""
+def _read_flood_areas(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema("items ARRAY<STRUCT<notation: STRING, lat: DOUBLE, long: DOUBLE>>").options(**_STRICT)
     return reader.json(path).selectExpr("inline(items) AS (code, lat, lon)")
 
 
-def read_flood_warnings(spark: SparkSession, path: str) -> DataFrame:
-    """flood_warnings from CSV files with a header and the table's columns in order."""
-    return spark.read.options(**_STRICT).csv(path, tables.SCHEMAS["flood_warnings"], header=True, escape='"')
-
-
-def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """boundaries from one GeoJSON file of multipolygons, each named by its property `Name`."""
+def _read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     feature = f"STRUCT<properties: STRUCT<Name: STRING>, geometry: STRUCT<coordinates: {tables.POLYGONS_TYPE}>>"
     features = spark.read.schema(f"features ARRAY<{feature}>").options(**_STRICT).json(path)
     return features.selectExpr("posexplode(features) AS (position, feature)").selectExpr(
         "bigint(position + 1) AS feature_no", "feature.properties.Name AS name", "feature.geometry.coordinates"
     )
+
+
+_JSON_READERS = {"gust_feed": _read_gusts, "flood_areas": _read_flood_areas, "boundaries": _read_boundaries}
+FILE_TABLES = (*_JSON_READERS, "flood_warnings", "grid_regions", "loss_events", "tariff_products")
+
+
+def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """One of the FILE_TABLES from its raw files. A malformed file fails the job.
+
+    gust_feed comes from JSON lists with one site per region, in the order of the region ids; flood_areas from JSON
+    with a list of `items`; boundaries from one GeoJSON file of multipolygons, each named by its property `Name`. The
+    others are CSV with a header and the table's columns in order.
+    """
+    if table in _JSON_READERS:
+        return _JSON_READERS[table](spark, path)
+    return spark.read.options(**_STRICT).csv(path, tables.SCHEMAS[table], header=True, escape='"')

@@ -89,6 +89,11 @@ class Versions:
         folders = (f"{self.path}/{name}" for name in reversed(children(self.spark, self.path, _VERSION)))
         return next((folder for folder in folders if exists(self.spark, f"{folder}/{_SEAL}")), None)
 
+    def require_current(self, folder: str | None) -> None:
+        """Fail if another version has appeared since `folder` was current, which makes work based on that stale."""
+        if self.current() != folder:
+            raise RuntimeError(f"{self.path} was changed by another job; run this one again")
+
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Give an unused folder to write into, and make it current if the block ends without an error."""
