@@ -26,6 +26,11 @@ def forecasts(warehouse: Warehouse) -> list[int]:
     return [forecast for (forecast,) in rows_of(warehouse.read()["national_intensity"], "forecast")]
 
 
+def test_a_mistyped_root_does_not_pass_as_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, f"{tmp_path}/elsewhere").read()
+
+
 def test_a_reload_replaces_only_its_own_window_and_a_failed_one_keeps_the_old_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), facts=["national_intensity"])
     first = [

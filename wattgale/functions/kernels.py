@@ -78,7 +78,7 @@ def simplify_ring(xs: np.ndarray, ys: np.ndarray, tolerance: float) -> np.ndarra
     point against the line between its kept neighbours, and keeps the farthest of each stretch if it is far enough.
     """
     points = xs + 1j * ys
-    kept = np.unique([0, np.abs(points - points[0]).argmax(), len(points) - 1])
+    kept = np.unique([0, ((xs - xs[0]) ** 2 + (ys - ys[0]) ** 2).argmax(), len(points) - 1])
     while True:
         stretch = np.repeat(np.arange(len(kept) - 1), np.diff(kept))
         start, line = points[kept[stretch]], np.diff(points[kept])[stretch]

@@ -29,7 +29,10 @@ def _windows_of(source: Source, as_of: date) -> str:
 def expected_windows(grids: DataFrame, as_of: date, sources: Iterable[Source] = SOURCES.values()) -> DataFrame:
     """Every window of every source up to `as_of`, for each distinct grid_id. The last window is not shortened."""
     windows = ", ".join(_windows_of(source, as_of) for source in sources)
-    return grids.select("grid_id").distinct().selectExpr("grid_id", f"inline(concat({windows}))")
+    # Each id becomes over a thousand rows, so the ids are spread by the number of cores and not by their own size.
+    cores = grids.sparkSession.sparkContext.defaultParallelism
+    spread = grids.select("grid_id").distinct().repartition(cores, "grid_id")
+    return spread.selectExpr("grid_id", f"inline(concat({windows}))")
 
 
 def is_settled(settling_time: timedelta = SETTLING_TIME) -> str:

@@ -108,6 +108,8 @@ class Warehouse:
 
     def read(self) -> "StoredFacts":
         """The facts as the ledger stands now. Later loads do not change what they return."""
+        if not self.ledger.current():
+            raise FileNotFoundError(f"there is no warehouse in {self.root}")
         return StoredFacts(self, self.ledger.read(), self.dimensions["dim_region"].read())
 
     def stored_tables(self) -> dict[str, DataFrame]:
