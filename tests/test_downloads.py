@@ -100,5 +100,6 @@ def test_a_revision_is_compared_with_the_download_before_it(spark):
     older = [regional(2, time, 1, 10, None), regional(2, time, 2), regional(2, time, 3), regional(2, time, 4)]
     newer = [regional(3, time, 1, 10, None), regional(3, time, 2, 99), regional(3, time, 3, label="Low")]
     feed = frame(spark, "regional_feed", [regional(1, time, 5), *older, *newer, regional(3, time, 5)])
-    changes = revisions.revision_changes(frame(spark, "downloads", downloads), feed).drop("window_start")
+    pairs = revisions.last_two_downloads(frame(spark, "downloads", downloads))
+    changes = revisions.revision_changes(pairs, feed).drop("window_start")
     assert rows_of(changes) == [(1, 3, 2, 1, 1, 2, 1), (2, 5, 4, 0, 0, 0, 0)]

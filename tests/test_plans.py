@@ -5,6 +5,7 @@ import re
 import pytest
 
 from wattgale.operators import calibration
+from wattgale.operators.joins import broadcast_if_small
 from wattgale.queries import downloads, feed_facts, hazards, losses, marts, price_study, quality
 from wattgale.sources.tables import Tables
 
@@ -59,5 +60,12 @@ def test_scans_skip_the_large_columns_they_do_not_need(spark, data_dir, plan):
     assert "generationmix" not in intensity and "LessThanOrEqual(intensity.forecast,1000)" in intensity
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+def test_a_side_is_broadcast_by_its_rows_and_not_by_its_compressed_size(spark, plan, tmp_path, max_rows, join):
+    spark.range(100).write.parquet(f"{tmp_path}/a side")
+    side = broadcast_if_small(spark.read.parquet(f"{tmp_path}/a side"), max_rows)
+    assert join in operators(plan(spark.range(10**9).join(side, "id")))
+
+
 def test_points_are_shuffled_once(spark, data_dir, plan):
     assert len(re.findall(r"hashpartitioning\(code", plan(hazards.assign_regions(spark, data_dir)))) == 1

@@ -13,6 +13,7 @@ from wattgale.domain import FACTS, FUEL_IDS, FUELS, INTENSITY_RANGE, LOCAL_ZONE
 from wattgale.functions.columns import aggregates, evaluated_once, lookup, with_columns
 from wattgale.functions.numbers import finite, fits, round_as_written
 from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
+from wattgale.operators.joins import broadcast_if_small
 from wattgale.sources import documents
 
 WEATHER_LISTS = ("hourly.time", "hourly.wind_speed_100m", "hourly.shortwave_radiation", "hourly.temperature_2m")
@@ -150,7 +151,7 @@ def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Price per half-hour and region. The first usable rate that lies in its tariff version's dates wins."""
-    placed = records.join(regions, "tariff_letter")
+    placed = records.join(broadcast_if_small(regions), "tariff_letter")
     on_sale = with_columns(placed, from_utc="greatest(from_utc, valid_from)", until_utc="least(until_utc, valid_to)")
     rates = on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)").where(fits("rate.p", 7, 3))
     # Document order as one number: an aggregate over fixed-width values is hashed instead of sorted.
@@ -166,7 +167,7 @@ def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> Da
 
 def rejected_prices(records: DataFrame, regions: DataFrame) -> DataFrame:
     """The price records whose tariff letter belongs to no region."""
-    return records.join(regions, "tariff_letter", "left_anti")
+    return records.join(broadcast_if_small(regions), "tariff_letter", "left_anti")
 
 
 def reported_periods(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattgale.domain import CAPACITY_BASES, Fact
 from wattgale.functions.columns import aggregates, literal, lookup, one_of, union_all, with_columns
+from wattgale.operators.joins import broadcast_if_small
 
 CAPACITY_KEY = ("technology", "year", "basis")
 
@@ -37,7 +38,7 @@ def repeated_keys(rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
 
 def with_is_unknown(rows: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
     """Add is_unknown: whether a column holds a code that is not a key of a dimension. Null is not a code."""
-    matched = rows.join(dimension.selectExpr(column, "true AS is_known"), column, "left")
+    matched = rows.join(broadcast_if_small(dimension.selectExpr(column, "true AS is_known")), column, "left")
     return matched.selectExpr(*rows.columns, f"{column} IS NOT NULL AND is_known IS NULL AS is_unknown")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wattgale.functions.columns import aggregates, one_of, with_columns
+from wattgale.operators.joins import broadcast_if_small
 
 # The lower-cased message types that count as a loss. Alerts, watches and updates do not.
 SEVERE_TYPE = "severe flood warning"
@@ -19,7 +20,7 @@ def with_region(rows: DataFrame, areas: DataFrame, prefix_length: int = 3) -> Da
     placed = areas.where("region_id IS NOT NULL").selectExpr("code", "region_id AS own_region")
     teams = with_columns(placed, team=team).groupBy("team").agg(*aggregates(team_region="mode(own_region, true)"))
     coded = with_columns(rows.where("code IS NOT NULL"), team=team)
-    matched = coded.join(placed, "code", "left").join(teams, "team")
+    matched = coded.join(placed, "code", "left").join(broadcast_if_small(teams), "team")
     return matched.selectExpr(
         *rows.columns,
         "coalesce(own_region, team_region) AS region_id",

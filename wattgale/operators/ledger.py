@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattgale.functions.columns import aggregates, one_of, union_all
 from wattgale.functions.numbers import round_half_away
+from wattgale.operators.joins import broadcast_if_small
 
 WINDOW_KEY = ["grid_id", "source", "window_start"]
 _DOWNLOAD = ["window_end", "download_id", "compressed_bytes", "fetched_at", "loaded_at"]
@@ -70,12 +71,13 @@ def with_bounds(downloads: DataFrame) -> DataFrame:
     )
 
 
-def current_records(feed: DataFrame, windows: DataFrame, source: str) -> DataFrame:
-    """The rows of a feed that belong to the downloads in `windows`, with each download's grid, window and bounds."""
-    chosen = of_sources(windows, source).selectExpr("download_id", "grid_id", "window_start", "window_end")
-    return feed.drop("grid_id").join(with_bounds(chosen), "download_id")
+def current_records(feed: DataFrame, windows: DataFrame, source: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The feed rows of the downloads in `windows`, with each download's grid, window, bounds and `carry` columns."""
+    chosen = of_sources(windows, source).selectExpr("download_id", "grid_id", "window_start", "window_end", *carry)
+    return feed.drop("grid_id").join(broadcast_if_small(with_bounds(chosen)), "download_id")
 
 
 def current_documents(downloads: DataFrame, windows: DataFrame, *sources: str) -> DataFrame:
     """The downloads of some sources that are named in `windows`, with their bodies and bounds."""
-    return with_bounds(of_sources(downloads, *sources).join(of_sources(windows, *sources), "download_id", "left_semi"))
+    chosen = broadcast_if_small(of_sources(windows, *sources))
+    return with_bounds(of_sources(downloads, *sources).join(chosen, "download_id", "left_semi"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from wattgale.domain import CLEAN_FUELS, FUEL_IDS, TARGET, Target
 from wattgale.functions.columns import aggregates, one_of, position_in, with_columns
 from wattgale.functions.numbers import round_half_away
+from wattgale.operators.joins import broadcast_if_small
 
 # The fuels behind each reported share. Imports are not generated in the grid, so they belong to none.
 FUEL_GROUPS = {
@@ -49,7 +50,8 @@ def annual_mix(generation: DataFrame, latest: DataFrame, clean_fuels: Sequence[s
     )
     trailing = """CASE WHEN period_start_utc > last_period_utc - INTERVAL 1 YEAR THEN 'L12M'
                        WHEN period_start_utc > last_period_utc - INTERVAL 2 YEARS THEN 'P12M' END"""
-    labelled = half_hours.join(latest, "grid_id").selectExpr("*", f"explode(array(string(year), {trailing})) AS period")
+    dated = half_hours.join(broadcast_if_small(latest), "grid_id")
+    labelled = dated.selectExpr("*", f"explode(array(string(year), {trailing})) AS period")
     shares = {
         f"{group}_pct": round_half_away(f"try_divide(100 * double(sum({group})), double(sum(total)))", 1)
         for group in groups

@@ -1,7 +1,7 @@
 """Regional marts: how clean and how dear power is by region, hour, season and wind.
 
-`shares` is the regional mix with a column per fuel (`conform.regional_shares`). Facts are only ever grouped or joined
-on keys that include the time, or reduced by partial aggregates, so a grid with most of the rows is still spread out.
+`shares` is the regional mix with a column per fuel (`conform.regional_shares`). Facts are shuffled only on keys that
+include the time; the per-grid periods and the regions come to them, so a grid with most of the rows stays spread out.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.numbers import TOLERANCE, round_half_away
 from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
 from wattgale.operators.conform import REGION_PERIOD
+from wattgale.operators.joins import broadcast_if_small
 
 WHOLE_GRID = "ALL"
 _REPORTED_FUELS = [fuel for fuel in FUELS if fuel != "storage"]
@@ -51,12 +52,12 @@ def reporting_periods(
 def _in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Each row once for every period of its grid that holds its date_key. Joining on the year too keeps that to two."""
     years = periods.selectExpr("*", "explode(sequence(from_key DIV 10000, to_key DIV 10000)) AS year")
-    joined = rows.selectExpr("*", "date_key DIV 10000 AS year").join(years, ["grid_id", "year"])
+    joined = with_columns(rows, year="date_key DIV 10000").join(broadcast_if_small(years), ["grid_id", "year"])
     return joined.where("date_key BETWEEN from_key AND to_key")
 
 
 def _with_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    return rows.join(periods.where("period = 'L12M'"), "grid_id")
+    return rows.join(broadcast_if_small(periods.where("period = 'L12M'")), "grid_id")
 
 
 def _in_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
@@ -111,22 +112,23 @@ def region_summary(
     )
 
 
+def _areas(regions: DataFrame) -> DataFrame:
+    """The areas whose mean price each region counts in: its country and the whole grid."""
+    return regions.selectExpr("region_id", f"explode(array_distinct(array(country, '{WHOLE_GRID}'))) AS area")
+
+
 def area_prices(prices: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """The mean price over the regions of each country, and of the whole grid, per half-hour of the last 12 months."""
-    areas = regions.selectExpr("region_id", f"explode(array_distinct(array(country, '{WHOLE_GRID}'))) AS area")
-    placed = _in_last_12_months(prices, periods).join(areas, "region_id")
+    placed = _in_last_12_months(prices, periods).join(broadcast_if_small(_areas(regions)), "region_id")
     return placed.groupBy("grid_id", "period_start_utc", "area").agg(*aggregates(regions="count(*)", price=_MEAN_PRICE))
 
 
 def _region_prices(prices: DataFrame, regions: DataFrame) -> DataFrame:
     """A network region's own price and an aggregate region's area price, in one pass over the prices."""
-    # A subquery, because Spark sizes a join as the product of its sides and would then not broadcast this small map.
-    totals = regions.where("is_aggregate").selectExpr("collect_list(struct(country, region_id))").scalar()
-    covering = f"filter(totals, total -> total.country IN (country, '{WHOLE_GRID}')).region_id"
-    counted_in = regions.withColumn("totals", totals).selectExpr(
-        "region_id", f"explode(concat(if(is_aggregate, array(), array(region_id)), {covering})) AS shown_as"
-    )
-    relabelled = with_columns(prices.join(counted_in, "region_id"), region_id="shown_as")
+    own = regions.where("NOT is_aggregate").selectExpr("region_id", "region_id AS shown_as")
+    totals = regions.where("is_aggregate").selectExpr("country AS area", "region_id AS shown_as")
+    counted_in = own.unionByName(_areas(regions).join(totals, "area").drop("area"))
+    relabelled = with_columns(prices.join(broadcast_if_small(counted_in), "region_id"), region_id="shown_as")
     return relabelled.groupBy(*REGION_PERIOD).agg(*aggregates(price=_MEAN_PRICE))
 
 
@@ -143,7 +145,7 @@ def region_half_hour(
     A missing fuel counts as 0, and half-hours of pure imports are dropped. Wind is the mean over all the grid's
     weather points in that hour. `prices` and `weather` may be cut down to about the last 12 months beforehand.
     """
-    recent = _in_last_12_months(shares, periods).join(regions, "region_id", "left_semi")
+    recent = _in_last_12_months(shares, periods).join(broadcast_if_small(regions), "region_id", "left_semi")
     mix = recent.fillna(0, list(FUELS)).where("imports < 100")
     hours = with_columns(weather, hour=epoch_seconds("hour_start_utc")).groupBy("hour", "grid_id")
     wind = hours.agg(*aggregates(wind_speed_100m="try_divide(double(sum(wind_speed_100m)), count(wind_speed_100m))"))

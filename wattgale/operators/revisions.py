@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wattgale.functions.columns import aggregates
 from wattgale.operators import conform
-from wattgale.operators.ledger import with_bounds
+from wattgale.operators.ledger import current_records
 
 _COUNTS = {
     "added": "count_if(old_intensity IS NULL)",
@@ -14,7 +14,7 @@ _COUNTS = {
 }
 
 
-def _last_two(downloads: DataFrame) -> DataFrame:
+def last_two_downloads(downloads: DataFrame) -> DataFrame:
     """The regional windows that were fetched at least twice, with their last download and the one before it."""
     ranked = downloads.where("source = 'regional'").selectExpr(
         "*",
@@ -31,19 +31,19 @@ def _last_two(downloads: DataFrame) -> DataFrame:
     ).where("download_id <> previous_id")
 
 
-def revision_changes(downloads: DataFrame, regional_feed: DataFrame) -> DataFrame:
-    """Per regional window, the intensity readings that its last download added, removed, changed and left alone.
+def revision_changes(pairs: DataFrame, regional_feed: DataFrame) -> DataFrame:
+    """For each of `last_two_downloads`, the intensity readings that the last added, removed, changed and left alone.
 
     Both downloads are conformed in one pass over the feed, side by side in the same aggregate.
     """
-    pairs = _last_two(downloads)
     sides = pairs.selectExpr(
         "grid_id",
+        "'regional' AS source",
         "window_start",
         "stack(2, true, download_id, download_end, false, previous_id, previous_end)"
         " AS (is_new, download_id, window_end)",
     )
-    accepted = conform.accepted_regional(regional_feed.drop("grid_id").join(with_bounds(sides), "download_id"))
+    accepted = conform.accepted_regional(current_records(regional_feed, sides, "regional", carry=["is_new"]))
     readings = accepted.groupBy(*conform.REGION_PERIOD, "window_start").agg(
         *aggregates(
             new_intensity="max(intensity.forecast) FILTER (WHERE is_new)",

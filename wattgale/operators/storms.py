@@ -9,6 +9,7 @@ from wattgale.functions.columns import aggregates, evaluated_once, literal, unio
 from wattgale.functions.numbers import finite
 from wattgale.functions.timekeys import parse_day
 from wattgale.operators.conform import lists_align
+from wattgale.operators.joins import broadcast_if_small
 from wattgale.operators.quantiles import exact_quantile
 
 _LISTS = ("daily.time", "daily.wind_gusts_10m_max")
@@ -51,14 +52,14 @@ def approx_gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile, k:
 
 def damaging_gusts(gusts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The readings strictly above their region's threshold, with it."""
-    return gusts.join(thresholds, "region_id").where("gust_ms > threshold")
+    return gusts.join(broadcast_if_small(thresholds), "region_id").where("gust_ms > threshold")
 
 
 def storm_losses(
     damaging: DataFrame, portfolio: DataFrame, powers: Sequence[float] = (MODEL.damage_power,)
 ) -> DataFrame:
     """The loss index per `power`, portfolio region and day: the sum of properties * (gust / threshold - 1) ^ power."""
-    exposed = damaging.where("threshold > 0").join(portfolio.select("region_id", "properties"), "region_id")
+    exposed = damaging.where("threshold > 0").join(broadcast_if_small(portfolio), "region_id")
     curves = with_columns(exposed, power=f"explode({literal(map(float, powers))})")
     days = curves.groupBy("power", "region_id", "day").agg(
         *aggregates(

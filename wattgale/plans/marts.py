@@ -14,8 +14,8 @@ from wattgale.sources.storage import materialise
 class Marts:
     """Each mart as an attribute that is built on first use.
 
-    The per-grid bounds that facts are joined to are always written out first, so that Spark knows their size and can
-    broadcast them when they are small. With `reuse`, so are the marts that several others are derived from; that
+    The per-grid bounds that facts are joined to are always written out first, so that they can be measured and
+    broadcast when they are small. With `reuse`, so are the marts that several others are derived from; that
     pays when more than one of those is read.
     """
 

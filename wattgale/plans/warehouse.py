@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.operators import conform, constraints, dimensions, freshness, ledger
+from wattgale.operators.joins import broadcast_if_small
 from wattgale.plans.facts import FEEDS, Facts, FeedFacts
 from wattgale.session import in_parallel, shared
 from wattgale.sources.documents import DOCUMENT_SOURCES
@@ -132,7 +133,7 @@ class Warehouse:
 
         def rewrite(name: str, part: str, join_type: str) -> None:
             open_windows = ledger.of_sources(facts.windows, FACTS[name].source).where(is_open)
-            rows = facts[name].join(open_windows, ["grid_id", "window_start"], join_type)
+            rows = facts[name].join(broadcast_if_small(open_windows), ["grid_id", "window_start"], join_type)
             order = ["window_start", *FACTS[name].columns[:3]]
             # The reading task is part of the range key, so that even identical rows can be split over several files.
             ranged = rows.repartitionByRange(*order, F.spark_partition_id())
@@ -252,7 +253,8 @@ class StoredFacts(Facts):
         if mixed := [load for load, is_mixed in self.loads[source].items() if is_mixed]:
             of_source = ledger.of_sources(self.windows, source)
             replaced = of_source.selectExpr("grid_id", "window_start", "explode(replaced_loads) AS load")
-            rows = union_all([rows, self._read_loads(name, mixed).join(replaced, replaced.columns, "left_anti")])
+            kept = self._read_loads(name, mixed).join(broadcast_if_small(replaced), replaced.columns, "left_anti")
+            rows = union_all([rows, kept])
         return rows.drop("load")
 
     def only(self, windows: DataFrame) -> Facts:
@@ -270,7 +272,8 @@ class _StoredWindows(Facts):
     def _plan(self, name: str) -> DataFrame:
         source = FACTS[name].source
         recent = self._stored[name].where(F.col("window_start") >= self._earliest.get(source))
-        return recent.join(ledger.of_sources(self.windows, source), ["grid_id", "window_start"], "left_semi")
+        chosen = broadcast_if_small(ledger.of_sources(self.windows, source))
+        return recent.join(chosen, ["grid_id", "window_start"], "left_semi")
 
     def only(self, windows: DataFrame) -> Facts:
         return self._stored.only(windows)

@@ -8,7 +8,7 @@ from wattgale.domain import SOURCES
 from wattgale.operators import conform, dimensions, freshness, ledger, revisions, tariffs
 from wattgale.queries import AS_OF, feed_facts
 from wattgale.sources import documents
-from wattgale.sources.storage import scratch_folder
+from wattgale.sources.storage import materialise, scratch_folder
 from wattgale.sources.tables import Tables
 
 
@@ -50,7 +50,8 @@ def split_by_validity(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What downloading a regional window again added, removed and corrected."""
     tables = Tables(spark, data_dir)
-    return revisions.revision_changes(tables["downloads"], tables["regional_feed"])
+    pairs = materialise(revisions.last_two_downloads(tables["downloads"]), "revised-windows")
+    return revisions.revision_changes(pairs, tables["regional_feed"])
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to scratch space and return them read back.
 
-    The result is computed once, survives the loss of executors and has a measured size, from which Spark decides
-    whether it is small enough to broadcast.
+    The result is computed once, survives the loss of executors, and is cheap to measure before a broadcast.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
