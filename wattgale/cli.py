@@ -127,7 +127,7 @@ def ingest_hazards(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def run_loss_model(spark: SparkSession, args: argparse.Namespace) -> int:
     """Calibrate the loss model on the stored hazards, and publish its figures with the price study."""
-    model = LossModel(HazardStore(Tables(spark, args.tables), args.hazards))
+    model = LossModel(HazardStore(Tables(spark, args.tables), args.hazards), reuse=True)
     publish_model(model, Warehouse(spark, args.warehouse).read(), Releases(spark, args.publish), args.now.date())
     return _exit_code(model.calibration.is_valid)
 

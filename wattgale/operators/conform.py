@@ -105,7 +105,7 @@ def regional_shares(accepted: DataFrame) -> DataFrame:
 
 def shares_of_mix(mix: DataFrame) -> DataFrame:
     """Rows of fuel_id and share_pct, such as the regional_mix fact, in the shape of `regional_shares`."""
-    shares = {fuel: f"double(max(share_pct) FILTER (WHERE fuel_id = {FUEL_IDS[fuel]}))" for fuel in FUELS}
+    shares = {fuel: f"max(double(share_pct)) FILTER (WHERE fuel_id = {FUEL_IDS[fuel]})" for fuel in FUELS}
     return _one_per(mix, REGION_PERIOD, **shares)
 
 

@@ -56,7 +56,7 @@ def stale_windows(
     reason = f"""CASE WHEN {is_snapshot} THEN if(fetched_at < {literal(now - snapshot_lifetime)}, 'expired', NULL)
                       WHEN NOT {is_settled(settling_time)} THEN 'unsettled' END"""
     held = ledger.selectExpr(*WINDOW_KEY, f"{reason} AS reason", "fetched_at")
-    judged = with_columns(expected.join(held, WINDOW_KEY, "left"), reason="if(fetched_at IS NULL, 'missing', reason)")
+    graded = with_columns(expected.join(held, WINDOW_KEY, "left"), reason="if(fetched_at IS NULL, 'missing', reason)")
     order = f"PARTITION BY grid_id ORDER BY {position_in('source', SOURCES)}, window_start"
-    stale = with_columns(judged.where("reason IS NOT NULL"), fetch_order=f"row_number() OVER ({order})")
+    stale = with_columns(graded.where("reason IS NOT NULL"), fetch_order=f"row_number() OVER ({order})")
     return stale if limit is None else stale.where(f"fetch_order <= {limit}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import MODEL, PERILS, ModelSettings
-from wattgale.functions.columns import aggregates, lookup, union_all, with_overall
+from wattgale.functions.columns import aggregates, literal, lookup, union_all, with_overall
 
 
 def in_record(settings: ModelSettings) -> str:
@@ -44,7 +44,10 @@ def expected_losses(
     losses: DataFrame, portfolio: DataFrame, settings: ModelSettings = MODEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group with losses: the expected annual loss of each peril, their sum, and the calibration year's loss."""
-    total = "coalesce(sum(loss) FILTER (WHERE {} = {!r}), 0)".format
+
+    def total(column: str, value: str | int) -> str:
+        return f"coalesce(sum(loss) FILTER (WHERE {column} = {literal(value)}), 0)"
+
     figures = {f"{peril}_eal": f"{total('peril', peril)} / {len(years)}" for peril, years in settings.years.items()}
     figures["eal"] = " + ".join(figures.values())
     figures[f"model_{settings.calibration_year}"] = total("year", settings.calibration_year)

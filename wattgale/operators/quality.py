@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from wattgale.domain import CAPACITY_BASES, FUEL_IDS, INTENSITY_RANGE, TECHNOLOGIES
-from wattgale.functions.columns import aggregates, literal, union_all
+from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.functions.timekeys import day_of, epoch_seconds
 
 # What a table's rows are grouped by within a grid, where it is not the half-hour.
@@ -156,8 +156,8 @@ def failed_checks(results: DataFrame) -> DataFrame:
 
 def quality_gate(results: DataFrame) -> DataFrame:
     """Per grid, how many checks passed and failed, which ones failed, and whether it `may_export`."""
-    judged = results.selectExpr("*", "(failures > 0) IS TRUE AS failed")
-    return judged.groupBy("grid_id").agg(
+    graded = results.selectExpr("*", "(failures > 0) IS TRUE AS failed")
+    return graded.groupBy("grid_id").agg(
         *aggregates(
             blocking_passed="int(count_if(is_blocking AND NOT failed))",
             blocking_failed="int(count_if(is_blocking AND failed))",
@@ -188,28 +188,17 @@ def incomplete_periods(tables: Mapping[str, DataFrame], rules: Sequence[PeriodRu
 def gap_runs(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Each stretch of missing half-hours in some facts, from gap_start to the exclusive gap_end.
 
-    Neighbours are found within each month, and between months from their first and last time, so no task sorts more
-    than a month of one grid.
+    Neighbours are found within each month first. Only the first and last time of each month then meet in a window
+    over the whole grid, to find the gaps between months.
     """
-    named = (rows.selectExpr("grid_id", f"'{name}' AS fact", "period_start_utc") for name, rows in facts.items())
-    month = f"trunc({day_of(epoch_seconds('period_start_utc'))}, 'month') AS month"
-    times = union_all(named).distinct().selectExpr("*", month)
-    inside = times.selectExpr(
-        "grid_id",
-        "fact",
-        "lag(period_start_utc) OVER (PARTITION BY grid_id, fact, month ORDER BY period_start_utc) AS earlier",
-        "period_start_utc AS later",
+    named = (facts[name].selectExpr("grid_id", f"'{name}' AS fact", "period_start_utc AS time") for name in facts)
+    times = with_columns(union_all(named).distinct(), month=f"trunc({day_of(epoch_seconds('time'))}, 'month')")
+    in_month = "OVER (PARTITION BY grid_id, fact, month ORDER BY time)"
+    neighbours = with_columns(times, earlier=f"lag(time) {in_month}", later=f"lead(time) {in_month}")
+    is_edge, missing = "earlier IS NULL OR later IS NULL", f"{_half_hours('earlier', 'time')} - 1"
+    among_edges = f"OVER (PARTITION BY grid_id, fact, if({is_edge}, NULL, month) ORDER BY time)"
+    candidates = neighbours.where(f"{is_edge} OR {missing} > 0")
+    gaps = with_columns(candidates, earlier=f"coalesce(earlier, lag(time) {among_edges})").where(f"{missing} > 0")
+    return gaps.selectExpr(
+        "grid_id", "fact", "earlier + INTERVAL 30 MINUTES AS gap_start", "time AS gap_end", f"{missing} AS missing"
     )
-    months = times.groupBy("grid_id", "fact", "month").agg(
-        *aggregates(first="min(period_start_utc)", last="max(period_start_utc)")
-    )
-    between = months.selectExpr(
-        "grid_id", "fact", "lag(last) OVER (PARTITION BY grid_id, fact ORDER BY month) AS earlier", "first AS later"
-    )
-    return inside.unionByName(between).selectExpr(
-        "grid_id",
-        "fact",
-        "earlier + INTERVAL 30 MINUTES AS gap_start",
-        "later AS gap_end",
-        f"{_half_hours('earlier', 'later')} - 1 AS missing",
-    ).where("missing > 0")

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattgale.domain import SOURCES
 from wattgale.functions.columns import aggregates
@@ -45,20 +44,13 @@ def run_daily(tables: Tables, warehouse: Warehouse, releases: Releases, now: dat
     facts = bring_up_to_date(tables, warehouse, now)
     gate = export.check_and_publish(facts, releases, now)
 
-    windows = facts.windows.groupBy("grid_id").agg(F.count("*").alias("windows"))
-    rows = fact_row_counts(facts).groupBy("grid_id").agg(F.sum("row_count").alias("fact_rows"))
-    headline = "max(double(fields['{}'])) FILTER (WHERE dataset = 'on_track')"
-    published = (
-        export.published_records(releases)
-        .groupBy("grid_id")
-        .agg(
-            *aggregates(
-                records="count(*)",
-                clean_l12m=headline.format("clean_l12m"),
-                projected_pct=headline.format("projected_pct"),
-            )
-        )
-    )
+    windows = facts.windows.groupBy("grid_id").agg(*aggregates(windows="count(*)"))
+    rows = fact_row_counts(facts).groupBy("grid_id").agg(*aggregates(fact_rows="sum(row_count)"))
+    headline = {
+        name: f"max(double(fields['{name}'])) FILTER (WHERE dataset = 'on_track')"
+        for name in ("clean_l12m", "projected_pct")
+    }
+    published = export.published_records(releases).groupBy("grid_id").agg(*aggregates(records="count(*)", **headline))
     report = windows.join(gate, "grid_id").join(rows, "grid_id", "left").join(published, "grid_id", "left")
     return report.selectExpr(
         "grid_id",

@@ -46,9 +46,7 @@ def run_and_report_checks(facts: Facts, now: datetime) -> DataFrame:
     return results
 
 
-def publish(
-    facts: Facts, checks: DataFrame, releases: Releases, now: datetime, grids: DataFrame | None = None
-) -> None:
+def publish(facts: Facts, checks: DataFrame, releases: Releases, now: datetime, grids: DataFrame | None = None) -> None:
     """Publish seven marts, the check results and the export time as a new release.
 
     With `grids`, only those get new records; every other grid keeps its records from the previous release. The

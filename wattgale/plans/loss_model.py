@@ -24,18 +24,21 @@ class LossModel:
     """Each stage of the model as an attribute that is built on first use.
 
     Gusts and warnings are read only up to `unit_losses`, which is written out with at most one row per peril, region
-    and day. Everything after it is independent of how many readings and messages there were.
+    and day. Everything after it is independent of how many readings and messages there were. With `reuse`, the
+    damaging gusts are written out too, which pays when the sensitivity or the price study also needs them.
     """
 
-    def __init__(self, hazards: Hazards, settings: ModelSettings = MODEL):
+    def __init__(self, hazards: Hazards, settings: ModelSettings = MODEL, reuse: bool = False):
         self.hazards = hazards
         self.settings = settings
         self.spark = hazards.spark
+        self._reuse = reuse
 
     @shared
     def damaging_gusts(self) -> DataFrame:
         thresholds = storms.gust_thresholds(self.hazards.gusts, self.settings.gust_quantile)
-        return storms.damaging_gusts(self.hazards.gusts, materialise(thresholds, "gust-thresholds"))
+        damaging = storms.damaging_gusts(self.hazards.gusts, materialise(thresholds, "gust-thresholds"))
+        return materialise(damaging, "damaging-gusts") if self._reuse else damaging
 
     @shared
     def storm_losses(self) -> DataFrame:

@@ -128,7 +128,8 @@ def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_model_run(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run and publish the whole model, and give each output's number of records and control total."""
     releases = Releases(spark, scratch_folder(spark, "risk"))
-    publish_model(loss_model(spark, data_dir), feed_facts(spark, data_dir), releases, now.date())
+    model = LossModel(Hazards(Tables(spark, data_dir)), reuse=True)
+    publish_model(model, feed_facts(spark, data_dir), releases, now.date())
     return union_all(
         releases.read_records([output]).agg(
             F.lit(output).alias("output"),
