@@ -1,5 +1,5 @@
 -- uses: decile_days, storm_day_flags
-SELECT grid_id, first_day, last_day, days, storm_days, round_even(round(10 * COLUMNS('_p$|_pct$'), 8), 0) / 10
+SELECT grid_id, first_day, last_day, days, storm_days, round_even(round(10 * COLUMNS('_p$|_pct$'), 8), 0) / 10 + 0e0
 FROM (SELECT grid_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
              count(*) FILTER (WHERE is_storm) AS storm_days,
              100 * avg(relative) FILTER (WHERE decile = 1) AS calm_vs_month_pct,
