@@ -1,15 +1,17 @@
 """Folders on the cluster's file system: scratch space, and tables that are replaced without being overwritten."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SEAL = "_SEALED"
 _VERSION = "version="
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as it knows it."""
@@ -43,24 +45,54 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as code that does not know the session's default file system needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, which must not hold anything yet, and return its full URI."""
+    if children(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return full_uri(spark, path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that every executor can reach. It lasts until the session ends.
+    """Make a new folder that every executor can reach. It lasts until the session ends.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    It lies under `spark.checkpoint.dir` or, where that is not set, under the session's warehouse folder.
     """
-    context = spark.sparkContext
-    if not (root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()):
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattgale-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    )
     folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that are made inside the block when it ends. Nothing may read them afterwards."""
+    token = _scoped_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to scratch space and return them read back.
 
