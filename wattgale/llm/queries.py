@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.llm.bpe import BytePairTokenizer
+from wattgale.llm.decontamination import decontaminate
 from wattgale.llm.html_text import extract_main_text
+from wattgale.llm.jaccard_join import JaccardJoin
+from wattgale.llm.language_id import LanguageModel
+from wattgale.llm.quality_classifier import QualityModel
 from wattgale.llm.quality_rules import apply_quality_rules
 from wattgale.llm.token_counts import TokenCounter
 from wattgale.llm.token_shards import read_shards, write_shards
@@ -13,13 +17,6 @@ from wattgale.llm.warc import read_warc, write_warc
 from wattgale.queries import AS_OF
 from wattgale.sources.storage import scratch_folder
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-}
-
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
@@ -27,7 +24,7 @@ END_OF_DOCUMENT_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables in SCHEMAS, with the columns and types that its files have."""
+    """One of the corpus tables: `documents`, `labels`, `benchmark` or `pages`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -85,6 +82,46 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizer.round_trip(table(spark, data_dir, "documents")).select("doc_id", *token_digests())
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document lies in one of some folds that depend on its id alone. A null id lies in none."""
+    return (F.crc32(F.col("doc_id").cast("STRING")) % folds).eqNullSafe(fold)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a network that never saw the quarter of them that is `held_out`."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of benchmark items, and of which items."""
+    return decontaminate(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("BIGINT").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, learned from all labels but those of the third of the documents that is held out."""
+    return QualityModel.fit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~_in_fold(1, 3)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of good quality, and whether its label was `held_out` from training."""
+    scored = quality_model(spark, data_dir).score(table(spark, data_dir, "documents"))
+    return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", "predicted")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group under links of Jaccard similarity 0.75 or more."""
+    return JaccardJoin(table(spark, data_dir, "documents")).components()
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, copies as revisits, and report each page's record as read back."""
     folder = scratch_folder(spark, "warc")
