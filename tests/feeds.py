@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from tests.support import at, day, frame
 from wattgale.domain import TECHNOLOGIES
 from wattgale.operators import ledger
-from wattgale.plans.facts import FEEDS, FeedFacts
-from wattgale.sources.tables import Tables
+from wattgale.plans.facts import FeedFacts
+from wattgale.sources.tables import FEEDS, Tables
 
 NOW = at("2024-07-01 06:00")
 

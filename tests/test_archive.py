@@ -5,14 +5,16 @@ import os
 from datetime import UTC
 from pathlib import Path
 
-import pytest
-
 from tests import feeds
 from tests.support import at, day, frame, rows_of
 from wattgale.operators import ledger
-from wattgale.sources import archive
+from wattgale.plans.imports import ArchiveImport, import_hazards
+from wattgale.plans.warehouse import Warehouse
+from wattgale.sources import archive, hazard_files
+from wattgale.sources.tables import Tables
 
 TIME = "2024-05-02T10:00Z"
+TODAY = day("2024-07-01")
 
 
 def save(path: Path, document, modified: str = "2024-06-20") -> str:
@@ -30,36 +32,42 @@ def assert_table(spark, found, name: str, rows: list) -> None:
 
 
 def test_the_later_of_a_provisional_and_a_settled_file_counts(spark, tmp_path):
-    save(tmp_path / "national/2024-05-03.json", '{"copy": "settled é"}', "2024-05-30")
-    save(tmp_path / "_provisional/national/2024-05-03.json", '{"copy": "provisional"}', "2024-05-10")
-    save(tmp_path / "grid=7/output/2024-02-01.json", "{}", "2024-03-10 02:30")
-    save(tmp_path / "capacity/2019-01-01.json", "{}", "2024-06-20")
+    save(tmp_path / "national/2024-05-03.json", '{"data": ["settled é"]}', "2024-05-30")
+    save(tmp_path / "_provisional/national/2024-05-03.json", '{"data": ["provisional"]}', "2024-05-10")
+    save(tmp_path / "grid=7/output/2024-02-01.json", {"result": {"records": []}}, "2024-03-10 02:30")
+    save(tmp_path / "capacity/2019-01-01.json", {"adequacy": []}, "2024-06-20")
     save(tmp_path / "national/notes.json", "{}")
-    downloads = archive.read_downloads(spark, [str(tmp_path), f"{tmp_path}/_provisional"], {"output": "megawatts"})
+    save(tmp_path / "national/2024-05-04.json", {"data": []})
+    save(tmp_path / "weather/2024-08-01.json", [])
+    job = ArchiveImport(spark, f"{tmp_path}/tables")
+    seen = job.add_folders([str(tmp_path), f"{tmp_path}/_provisional"], TODAY, {"output": "megawatts"})
+    assert seen.where("status = 'ignored'").count() == 3
+    downloads = Tables(spark, job.folder)["downloads"]
     latest = ledger.latest_downloads(downloads)
     assert rows_of(latest, "grid_id", "source", "window_end", "fetched_at", "superseded") == [
         (1, "capacity", day("2024-06-20"), at("2024-06-20"), 0),
         (1, "national", day("2024-05-17"), at("2024-05-30"), 1),
         (7, "megawatts", day("2024-03-01"), at("2024-03-10 02:30"), 0),
     ]
-    assert rows_of(ledger.current_documents(downloads, latest, "national"), "body") == [('{"copy": "settled é"}',)]
+    assert rows_of(ledger.current_documents(downloads, latest, "national"), "body") == [('{"data": ["settled é"]}',)]
 
 
 def test_documents_unpack_into_the_feed_tables(spark, tmp_path):
-    mix = [{"fuel": "gas", "perc": 5}]
+    mix = [{"fuel": "gas", "perc": 5}, 7, {"fuel": "coal", "perc": "1,2"}]
     region = {"regionid": 3, "intensity": {"forecast": 100, "index": "low"}, "generationmix": mix}
     output = {"DATETIME": TIME, "GAS": 7, "WIND_EMB": "1.5"}
     hourly = feeds.weather(0, 2, [TIME], [1.5])["hourly"]
     part = {"product": "V1", "from": "2024-05-01", "to": "2024-06-01"}
     parts = [part | {"regions": {"B": [{"from": TIME, "p": 2}], "A": []}}, part, part | {"regions": {"C": []}}]
-    save(tmp_path / "regional/2024-05-01.json", {"data": [{"from": TIME, "to": "unused", "regions": [region]}]})
-    save(tmp_path / "weather/2024-05-01.json", [{}, {"hourly": hourly}])
+    save(tmp_path / "regional/2024-04-26.json", {"data": [0, {"from": TIME, "to": "", "regions": ["n/a", region]}]})
+    save(tmp_path / "weather/2024-05-01.json", [{}, 7, {"hourly": hourly | {"temperature_2m": ["NaN"]}}])
     save(tmp_path / "prices/2024-05-01.json", {"parts": parts})
-    save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [output]}})
-    found = archive.unpack_feeds(archive.read_downloads(spark, [str(tmp_path)]))
+    save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [None, output]}})
+    ArchiveImport(spark, f"{tmp_path}/tables").add_folders([str(tmp_path)], TODAY)
+    found = Tables(spark, f"{tmp_path}/tables")
     expected = {
-        "regional_feed": [feeds.regional(0, TIME, 3, mix=[("gas", 5.0)])],
-        "weather_feed": [{"grid_id": 1, "point_id": 1}, feeds.weather(0, 2, [TIME], [1.5])],
+        "regional_feed": [feeds.regional(0, TIME, 3, mix=[("gas", 5.0), None, ("coal", None)])],
+        "weather_feed": [{"grid_id": 1, "point_id": 1}, feeds.weather(0, 3, [TIME], [1.5])],
         "price_feed": [
             feeds.prices(0, 1, "B", [(TIME, 2.0)]),
             feeds.prices(0, 2, "A", []),
@@ -69,29 +77,78 @@ def test_documents_unpack_into_the_feed_tables(spark, tmp_path):
     }
     for name, rows in expected.items():
         assert_table(spark, found[name], name, rows)
-    assert rows_of(found["downloads"], "body") == [(None,)] * 4
+    assert rows_of(found["downloads"], "body", "compressed_bytes > 0") == [(None, True)] * 4
 
 
-def test_a_cut_off_feed_document_does_not_pass_as_an_empty_window(spark, tmp_path):
-    save(tmp_path / "regional/2024-05-01.json", '{"data": [{"from": ')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        archive.unpack_feeds(archive.read_downloads(spark, [str(tmp_path)]))["regional_feed"].collect()
+def test_the_next_day_adds_only_its_files_sets_a_broken_one_aside_and_loads_only_its_batch(spark, tmp_path):
+    job, warehouse = ArchiveImport(spark, f"{tmp_path}/tables"), Warehouse(spark, f"{tmp_path}/store", ["generation"])
 
+    def output(month: str, mw: int) -> dict:
+        return {"result": {"records": [{"DATETIME": f"2024-{month}-02T10:00:00", "GAS": mw}]}}
 
-def test_hazard_files(spark, tmp_path):
-    daily = {"time": ["2020-01-01"], "wind_gusts_10m_max": [20.5]}
-    gusts = archive.read_table(spark, "gust_feed", save(tmp_path / "gusts.json", [{"daily": daily}] * 2))
-    assert_table(spark, gusts, "gust_feed", [(1, 1, daily), (2, 2, daily)])
+    def run() -> tuple[list, list]:
+        seen = job.add_folders([f"{tmp_path}/raw"], TODAY)
+        warehouse.log(Tables(spark, job.folder)["downloads"])
+        # Earlier batches are deliberately corrupted while the load runs, so that reading one would fail it.
+        *batches, _ = sorted(tmp_path.glob("tables/arrivals/*"))
+        earlier = [path for batch in batches for path in batch.glob("*/*.parquet")]
+        contents = [path.read_bytes() for path in earlier]
+        for path in earlier:
+            path.write_bytes(b"not Parquet")
+        warehouse.load(Tables(spark, job.folder), feeds.NOW)
+        for path, content in zip(earlier, contents):
+            path.write_bytes(content)
+        return rows_of(seen, "month(window_start)", "status"), rows_of(warehouse.read()["generation"], "int(mw)")
+
+    for month, mw in (("03", 1), ("04", 2), ("05", 3)):
+        save(tmp_path / f"raw/megawatts/2024-{month}-01.json", output(month, mw), "2024-06-20")
+    assert run() == ([(3, "imported"), (4, "imported"), (5, "imported")], [(1,), (2,), (3,)])
+
+    save(tmp_path / "raw/megawatts/2024-04-01.json", '{"result": {"records": [', "2024-06-21")
+    save(tmp_path / "raw/megawatts/2024-05-01.json", output("05", 30), "2024-06-21")
+    save(tmp_path / "raw/megawatts/2024-06-01.json", output("06", 40), "2024-06-19")
+    assert run() == ([(4, "quarantined"), (5, "imported"), (6, "imported")], [(1,), (2,), (30,), (40,)])
+    assert rows_of(job.quarantined(), "body") == [('{"result": {"records": [',)]
 
-    areas = save(tmp_path / "areas.json", {"items": [{"notation": "011A", "lat": 52, "long": -1.5}]})
-    assert_table(spark, archive.read_table(spark, "flood_areas", areas), "flood_areas", [("011A", 52.0, -1.5)])
+    assert job.add_folders([f"{tmp_path}/raw"], TODAY).isEmpty()
+    assert Tables(spark, job.folder)["megawatt_feed"].count() == 5
 
-    outline = [[[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]]
-    feature = {"properties": {"Name": "_A"}, "geometry": {"coordinates": outline}}
-    features = save(tmp_path / "map.json", {"features": [feature]})
-    assert_table(spark, archive.read_table(spark, "boundaries", features), "boundaries", [(1, "_A", outline)])
 
+def test_imports_add_to_flat_tables_and_an_unfinished_one_is_neither_read_nor_remembered(spark, tmp_path):
+    frame(spark, "downloads", [feeds.download(1, "national")]).write.parquet(f"{tmp_path}/downloads.parquet")
+    files = frame(spark, "archive_files", [(2, 1, "weather/2024-05-01.json", at("2024-06-20"), "[]")])
+    ArchiveImport(spark, str(tmp_path)).add(files, TODAY)
+    next(tmp_path.glob("arrivals/*/_SEALED")).unlink()
+    assert rows_of(Tables(spark, str(tmp_path))["downloads"], "download_id") == [(1,)]
+    ArchiveImport(spark, str(tmp_path)).add(files, TODAY)
+    assert rows_of(Tables(spark, str(tmp_path))["downloads"], "download_id", "arrival") == [(1, None), (2, 2)]
+
+
+def test_hazard_files(spark, tmp_path):
+    daily = {"time": ["2020-01-01", "2020-01-02"], "wind_gusts_10m_max": [20.5, None]}
+    site = {"site_id": 9, "daily": daily | {"wind_gusts_10m_max": [20.5, "NaN"]}}
+    save(tmp_path / "raw/gusts/2020.json", [site, "n/a", site, site])
+    areas = [{"notation": "011A", "lat": 52, "long": -1.5}, 7, {"notation": 7, "lat": "52"}]
+    save(tmp_path / "raw/flood_areas/page.json", {"items": areas})
+    rings = [[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]
+    shapes = [{"type": "MultiPolygon", "coordinates": [rings]}, {"type": "Polygon", "coordinates": rings}, None]
+    features = [{"properties": {"Name": "_A"}, "geometry": shape} for shape in shapes]
+    save(tmp_path / "raw/boundaries/map.json", {"features": features})
+    save(tmp_path / "later/boundaries/map.json", "<html>")
+    save(tmp_path / "later/tides/any.json", [])
+
+    regions = frame(spark, "grid_regions", feeds.REGIONS)
+    for folder, broken in (("raw", []), ("later", [("boundaries",), ("tides",)])):
+        files = hazard_files.read_files(spark, f"{tmp_path}/{folder}")
+        assert rows_of(import_hazards(files, regions, f"{tmp_path}/tables"), "kind") == broken
+    tables = Tables(spark, f"{tmp_path}/tables")
+    assert_table(spark, tables["gust_feed"], "gust_feed", [(9, 1, daily), (9, 3, daily)])
+    assert_table(spark, tables["flood_areas"], "flood_areas", [("011A", 52.0, -1.5), (None, None, None)])
+    assert_table(spark, tables["boundaries"], "boundaries", [(1, "_A", [rings]), (2, "_A", [rings]), (3, "_A", None)])
+
+
+def test_csv_files(spark, tmp_path):
     text = 'issued,office,code,name,type\n2024-03-10 02:30:00,East,011A,"The ""Mill"",\nHolm",Flood Warning\n'
-    warnings = archive.read_table(spark, "flood_warnings", save(tmp_path / "warnings.csv", text))
+    warnings = archive.read_csv(spark, "flood_warnings", save(tmp_path / "warnings.csv", text))
     message = (at("2024-03-10 02:30"), "East", "011A", 'The "Mill",\nHolm', "Flood Warning")
     assert_table(spark, warnings, "flood_warnings", [message])

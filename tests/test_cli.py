@@ -16,13 +16,16 @@ def test_a_made_up_archive_is_imported_loaded_and_blocked_by_the_checks(spark, t
     def run(*arguments):
         return cli.main(arguments, spark)
 
-    assert run("import", f"--archive={tmp_path}/raw", "--alias=carbon=national", tables) == 0
-    assert run("import-table", "--table=grid_regions", f"--files={tmp_path}/regions.csv", tables) == 0
+    for _ in range(2):
+        assert run("import", f"--archive={tmp_path}/raw", "--alias=carbon=national", tables) == 0
+        assert run("import-table", "--table=grid_regions", f"--files={tmp_path}/regions.csv", tables) == 0
     assert run("load", tables, warehouse, now) == 0
     assert run("status", warehouse, f"--report={tmp_path}/status") == 0
     assert rows_of(spark.read.json(f"{tmp_path}/status"), "source", "windows", "fact_rows") == [("national", 1, 1)]
-    assert run("plan-fetch", warehouse, now, "--grids=2", "--limit=1", f"--report={tmp_path}/fetch") == 0
-    to_fetch = rows_of(spark.read.json(f"{tmp_path}/fetch"), "grid_id", "source", "window_start")
+    assert run("plan-fetch", warehouse, now, "--grids=2") == 0
+    total, folder = capsys.readouterr().out.splitlines()[-1].split(" rows written to ")
+    assert int(total) == spark.read.json(folder).count() == 2 * (2 + 2 + 3 + 1 + 1 + 113) - 1
+    to_fetch = rows_of(spark.read.json(folder).where("fetch_order = 1"), "grid_id", "source", "window_start")
     assert to_fetch == [(1, "national", "2018-05-25"), (2, "national", "2018-05-11")]
     assert run("check", warehouse, now) == cli.NEEDS_ATTENTION
     assert "capacity_incomplete,generation_empty" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from decimal import Decimal
 from tests import feeds
 from tests.feeds import download, megawatts, national, regional, scenario
 from tests.support import at, frame, rows_of
-from wattgale.operators import capacity, conform
+from wattgale.operators import capacity, conform, rejections
 from wattgale.sources import documents
 
 TEN, HALF_PAST = "2024-05-02T10:00Z", "2024-05-02T10:30Z"
@@ -16,6 +16,7 @@ def test_only_one_complete_json_object_is_readable(spark):
     readable = ["{}", ' {\n "data" : [ ] }\n', '{"data": "odd", "a": 1, "a": 2}']
     broken = [None, "", "null", "[{}]", '{"data": [', "{'a': 1}", '{"a": NaN}', "<html>"]
     broken += ["{}" + rest for rest in (" x", "{}", ",{}", "]}")]
+    broken += ['{"data":[]}],"x":[1', '{}],"closed":true} junk', '{}],"value":[{},{}', '"{}"', '{"a": "line\nbreak"}']
     bodies = frame(spark, "body STRING", [(body,) for body in readable + broken])
     verdicts = bodies.selectExpr("body", documents.is_readable())
     assert dict(verdicts.collect()) == dict.fromkeys(readable, True) | dict.fromkeys(broken, False)
@@ -82,6 +83,13 @@ def test_national_mix_keeps_the_greatest_share_that_fits(spark):
     assert rows_of(rows, "fuel_id", "share_pct") == [(1, Decimal("1.2")), (10, Decimal("-0.3"))]
 
 
+def test_one_bad_mix_item_costs_only_itself(spark):
+    mix = [{"fuel": "wind", "perc": 60}, "n/a", 7, {"fuel": "coal", "perc": "1,2"}, {"fuel": "gas", "perc": 39.95}]
+    body = {"data": [{"from": TEN, "generationmix": mix}, [], {"from": HALF_PAST, "generationmix": "none"}]}
+    rows = feeds.facts(spark, downloads=[download(1, "generation", body=body)])["national_mix"]
+    assert rows_of(rows, "fuel_id", "share_pct") == [(1, Decimal("60.0")), (8, Decimal("40.0"))]
+
+
 def test_regional_repeats_and_bad_intensities(spark):
     records = [
         regional(1, TEN, 1, 999, "very low", [("wind", 99.0)]),
@@ -185,3 +193,35 @@ def test_capacity_actuals_outlook_and_targets(spark):
         ("Solar", 2030, "outlook", "Edition 2024 Ten Year B", 25),
         ("Solar", 2030, "target", "Target portfolio", 41),
     ]
+
+
+def test_one_bad_capacity_record_costs_only_itself(spark):
+    editions = {"2022": "n/a", "2023": [7], "2024": ["n/a", scenario("Solar\t", "Slow", {"2023": 5}), [1]]}
+    adequacy = [7, {"Technology": "Solar", "Future Year": "2030/31", "Installed Capacity (MW)": 9}, "n/a"]
+    facts = feeds.facts(spark, downloads=[download(1, "capacity", body={"fes": editions, "adequacy": adequacy})])
+    assert rows_of(facts["capacity"], "basis", "year", "capacity_mw") == [("actual", 2023, 5), ("target", 2030, 9)]
+
+
+def test_huge_capacities_are_summed_and_an_overflow_fails_only_its_window(spark):
+    def built(*amounts):
+        return {"fes": {"2024": [scenario("solar", "Slow", {"2023": mw, "2040": 1e300}) for mw in amounts]}}
+
+    bodies = [built(1e15, 0.5), built(5e18, 5e18), built("1e40")]
+    downloads = [download(grid, "capacity", body=body, grid=grid) for grid, body in enumerate(bodies)]
+    facts = feeds.facts(spark, downloads=downloads)
+    assert rows_of(facts["capacity"], "grid_id", "capacity_mw") == [(0, 10**15 + 1)]
+    assert rows_of(facts["pending"], "grid_id", "reason") == [(1, "overflow"), (2, "overflow")]
+
+
+def test_every_dropped_price_has_its_first_reason(spark):
+    rates = [None, ("soon", None), ("2024-06-02T00:00Z", None), (TEN, None), (TEN, 1e5), (TEN, 1.0), (TEN, 2.0)]
+    records = [feeds.prices(1, 1, "A", rates), feeds.prices(1, 2, "B", [(TEN, 1.0)]), feeds.prices(1, 3, "?", rates)]
+    facts = feeds.facts(spark, downloads=[download(1, "prices")], price_feed=records)
+    assert rows_of(rejections.prices(facts.records("prices"), facts.regions), "reason", "whole_row", "records") == [
+        ("bad_time", False, 2),
+        ("no_value", False, 2),
+        ("outside_dates", False, 1),
+        ("repeat", False, 1),
+        ("unknown_letter", True, 1),
+    ]
+    assert facts["prices"].count() == 2

@@ -61,7 +61,8 @@ def test_a_window_is_fresh_from_exactly_seven_days(spark):
         (1, 2, "prices", "unsettled"),
         (2, 1, "capacity", "expired"),
     ]
-    assert rows_of(freshness.stale_windows(*arguments, limit=1), "source") == [("capacity",), ("regional",)]
+    first = freshness.stale_windows(*arguments).where("fetch_order = 1")
+    assert rows_of(first, "source") == [("capacity",), ("regional",)]
 
 
 def test_the_catalogue_adds_versions_but_never_redates_known_ones(spark):

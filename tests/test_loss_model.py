@@ -13,7 +13,7 @@ from wattgale.functions.kernels import fit_pareto
 from wattgale.operators import severity, year_losses
 from wattgale.plans.risk_release import publish_model
 from wattgale.queries import feed_facts
-from wattgale.queries.losses import loss_model
+from wattgale.queries.losses import loss_model, loss_model_run
 from wattgale.sources.publishing import Releases
 from wattgale.sources.storage import materialise
 
@@ -58,6 +58,11 @@ def test_tails_reach_the_greatest_likelihood(model, daily):
         assert brute_force.pareto_likelihood(excesses, row.fitted_shape, row.scale) >= best - 1e-8
 
 
+def test_tail_fits_are_spread_over_tasks(spark, model):
+    tasks = severity.with_tails(model.all_models).selectExpr("spark_partition_id() AS task", "tail").toPandas().task
+    assert tasks.value_counts().max() <= 2 + len(tasks) / spark.sparkContext.defaultParallelism
+
+
 def test_return_levels_match_the_exact_distribution(model, daily):
     curves = defaultdict(list)
     for row in model.return_levels(model.all_models).orderBy("return_years").collect():
@@ -117,6 +122,8 @@ def test_every_variant_is_recalibrated(model, data_dir):
     rows = model.sensitivity.collect()
     assert len(rows) == 6 + len(events)
     base = next(row.rp200 for row in rows if row.variant == "base")
+    levels = [row.rp200 for row in rows]
+    assert {(row.rp200_low, row.rp200_high) for row in rows} == {(min(levels), max(levels))} and min(levels) > 0
     for row in rows:
         power = {"power_2": 2, "power_4": 4}.get(row.variant, 3)
         share = {"tail_5": 0.05, "tail_20": 0.2, "tail_none": 0}.get(row.variant, 0.1)
@@ -145,7 +152,20 @@ def test_published_figures_agree_with_each_other_and_with_sql(spark, model, dail
         ranked = sorted((-row[figure], row["region_id"], row[rank]) for row in regions)
         assert [position for *_, position in ranked] == list(range(1, len(regions) + 1))
     for row in regions:
-        brute_force.assert_return_level(row["rp200"], 200, perils_of(daily, row["region_id"]))
+        for years in (10, 200):
+            brute_force.assert_return_level(row[f"rp{years}"], years, perils_of(daily, row["region_id"]))
+        total = sum(eal[row["region_id"], peril] for peril in MODEL.years)
+        cost = pytest.approx(total / row["properties"], abs=0.005) if row["properties"] else None
+        assert row["cost_per_property"] == cost
+        for peril, record in MODEL.years.items():
+            losses = [loss for _, loss in daily.get((row["region_id"], peril), [])]
+            expected = (len(losses) / len(record), np.mean(losses or 0))
+            assert (row[f"{peril}_days_per_year"], row[f"{peril}_loss_per_day"]) == pytest.approx(expected)
+    assert all(any(row[name] for row in regions) for name in ("rp10", "cost_per_property", "flood_loss_per_day"))
+
+    brute_force.assert_return_level(whole["storm_rp200"], 200, perils_of(daily, peril="storm"))
+    assert whole["sampled_eal"] == pytest.approx(model.sample(model.portfolio_models).toPandas().total_loss.mean())
+    assert whole["sampled_eal"] > 0 and whole["storm_rp200"] > 0
 
     assert (whole["eal"], whole["model_2023"]) == pytest.approx((sum(eal.values()), 863e6))
     levels = {(row["peril"], row["return_years"]): row["level"] for row in whole["return_levels"]}
@@ -159,3 +179,20 @@ def test_published_figures_agree_with_each_other_and_with_sql(spark, model, dail
     assert all(row["days"] == sum(decile["days"] for decile in row["wind_deciles"]) for row in records("prices"))
     assert len(records("checks")) == model.hazards.events.count()
     assert (meta["built"], meta["storm_years"], meta["sampled_years"]) == ("2026-09-18", [1979, 2025], 100_000)
+
+
+def test_the_whole_run_reports_six_control_totals(spark, data_dir):
+    def totals(statement: str, column: str) -> tuple:
+        values = by_sql(statement, data_dir)[column].to_pylist()
+        return len(values), pytest.approx(sum(values))
+
+    by_scope = {(row["region_id"], row["peril"]): row["eal"] for row in by_sql("annual_losses", data_dir).to_pylist()}
+    variants = next(row for row in by_sql("loss_model_run", data_dir).to_pylist() if row["output"] == "sensitivity")
+    assert {row.output: (row.records, row.total) for row in loss_model_run(spark, data_dir).collect()} == {
+        "regions": (len(by_scope) // 2, pytest.approx(sum(by_scope.values()))),
+        "portfolio": (1, pytest.approx(sum(by_scope.values()))),
+        "checks": totals("backtest", "model"),
+        "sensitivity": (variants["records"], pytest.approx(variants["total"])),
+        "prices": totals("price_wind_summary", "days"),
+        "meta": (1, 100_000),
+    }

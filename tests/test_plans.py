@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wattgale.operators import calibration
+from wattgale.operators import calibration, joins
 from wattgale.operators.joins import broadcast_if_small
 from wattgale.queries import downloads, feed_facts, hazards, losses, marts, price_study, quality
 from wattgale.sources.tables import Tables
@@ -67,5 +67,25 @@ def test_a_side_is_broadcast_by_its_rows_and_not_by_its_compressed_size(spark, p
     assert join in operators(plan(spark.range(10**9).join(side, "id")))
 
 
+def test_millions_of_rows_in_a_tiny_file_are_not_broadcast(spark, plan, tmp_path):
+    spark.range(joins.MAX_BROADCAST_ROWS + 1).selectExpr("0L AS id").write.parquet(f"{tmp_path}/side")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 2**17
+    side = broadcast_if_small(spark.read.parquet(f"{tmp_path}/side"))
+    assert "SortMergeJoin" in operators(plan(spark.range(10**9).join(side, "id")))
+
+
+def test_documents_are_parsed_above_the_join_and_once_for_facts_and_failures(spark, data_dir, plan):
+    facts = feed_facts(spark, data_dir)
+    below_join, join, above = plan(facts.parse_documents("national")).rpartition(") BroadcastHashJoin")
+    assert join and "from_json" in above and "from_json" not in below_join
+    parsed = set(facts.documents("national").inputFiles())
+    for name in ("national_intensity", "pending"):
+        assert "from_json" not in plan(facts[name]) and parsed <= set(facts[name].inputFiles())
+
+
+def test_recent_marts_push_their_first_day_into_the_scan_of_the_regional_feed(spark, data_dir, plan):
+    assert re.search(r"GreaterThanOrEqual\(period_from,202\d", plan(marts.region_half_hour(spark, data_dir)))
+
+
 def test_points_are_shuffled_once(spark, data_dir, plan):
     assert len(re.findall(r"hashpartitioning\(code", plan(hazards.assign_regions(spark, data_dir)))) == 1

@@ -6,11 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_same_rows, by_sql
-from wattgale.queries import downloads, hazards, loads, losses, marts, price_study, quality, sql, streams, warehouse
+from wattgale.queries import (
+    downloads,
+    hazards,
+    imports,
+    loads,
+    losses,
+    marts,
+    price_study,
+    quality,
+    sql,
+    streams,
+    warehouse,
+)
 
 QUERIES = {
     name: function
-    for module in (streams, warehouse, loads, downloads, quality, marts, hazards, losses, price_study)
+    for module in (streams, warehouse, imports, loads, downloads, quality, marts, hazards, losses, price_study)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }

@@ -7,12 +7,14 @@ from pyspark.errors import PySparkException
 from tests.support import at, frame, rows_of
 from wattgale.session import in_parallel, shared
 from wattgale.sources.publishing import for_dashboard, write_json
-from wattgale.sources.storage import SnapshotTable, materialise
+from wattgale.sources.storage import SnapshotTable, exists, materialise, scratch_folder, scratch_scope
 
 
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     table = SnapshotTable(spark, f"{tmp_path}/numbers", "id BIGINT")
-    assert rows_of(table.read()) == []
+    with pytest.raises(FileNotFoundError, match="never been written"):
+        table.read()
+    assert rows_of(table.read_or_empty()) == []
     table.replace(spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('stopped')) AS id"))
@@ -27,6 +29,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_releases_the_scratch_folders_of_its_own_jobs_and_no_others(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope(spark):
+        inner = [scratch_folder(spark, "inner"), *in_parallel(spark, [lambda: scratch_folder(spark, "threaded")])]
+        assert all(exists(spark, folder) for folder in inner)
+    assert exists(spark, outer) and not any(exists(spark, folder) for folder in inner)
+
+
 def test_dashboard_records_keep_nulls_and_write_midnight_columns_as_dates(spark, tmp_path):
     rows = [(1 / 3, at("2024-03-10"), at("2024-03-10")), (None, None, at("2024-03-10 02:30"))]
     records = for_dashboard(frame(spark, "share DOUBLE, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ", rows))

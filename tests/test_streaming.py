@@ -29,11 +29,13 @@ def test_the_newest_revision_stays_whatever_the_order_of_arrival(spark, tmp_path
     def revision(number):
         return download(number, "national", body=national(("2024-05-02T10:00Z", number, None)), loaded="2024-06-21")
 
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
     assert arrive(revision(2), download(9, "tides")) == ([(2,)], [(2,)])
     assert arrive(revision(3)) == ([(3,)], [(3,)])
     forget_commit(checkpoint, 1)
     assert arrive() == ([(3,)], [(3,)])
     assert arrive(revision(1)) == ([(3,)], [(3,)])
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
 
 
 def test_a_late_half_hour_never_replaces_a_newer_share(spark, tmp_path):

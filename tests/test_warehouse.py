@@ -7,10 +7,13 @@ import pytest
 
 from tests import feeds
 from tests.feeds import NOW, download, healthy_grid, national, regional
-from tests.support import published, rows_of
+from tests.support import assert_same_rows, by_sql, frame, published, rows_of
+from wattgale.operators import dimensions, inventory
 from wattgale.plans import daily, export
 from wattgale.plans.catalog import register_views
+from wattgale.plans.marts import Marts
 from wattgale.plans.warehouse import Warehouse
+from wattgale.queries.warehouse import compact_warehouse
 from wattgale.sources.publishing import Releases
 
 MAY, APRIL = "2024-05-02T10:00Z", "2024-04-02T10:00Z"
@@ -31,6 +34,13 @@ def test_a_mistyped_root_does_not_pass_as_an_empty_warehouse(spark, tmp_path):
         Warehouse(spark, f"{tmp_path}/elsewhere").read()
 
 
+def test_a_regional_mart_over_a_warehouse_that_was_never_set_up_is_an_error(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), facts=["regional_intensity"])
+    deliver(warehouse, downloads=[download(1, "regional")], regional_feed=[regional(1, MAY, 1)])
+    with pytest.raises(FileNotFoundError, match="dim_region"):
+        Marts(warehouse.read()).region_intensity_rank.collect()
+
+
 def test_a_reload_replaces_only_its_own_window_and_a_failed_one_keeps_the_old_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), facts=["national_intensity"])
     first = [
@@ -160,7 +170,7 @@ def test_published_records_are_in_key_order_within_a_grid(two_days):
 
 
 def test_the_warehouse_can_be_queried_in_sql(spark, two_days):
-    register_views(two_days[0], marts=["annual_mix"])
+    register_views(two_days[0], NOW, marts=["annual_mix"])
     joined = """SELECT fuel, double(mw), day_name
                 FROM generation JOIN dim_fuel USING (fuel_id) JOIN dim_date USING (date_key)
                 WHERE grid_id = 1 AND is_clean"""
@@ -168,3 +178,48 @@ def test_the_warehouse_can_be_queried_in_sql(spark, two_days):
     assert rows_of(spark.sql("SELECT DISTINCT clean_pct FROM annual_mix")) == [(50.0,)]
     moment = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-31 23:30:00' AS utc")
     assert rows_of(moment, "local_date_key(utc)", "local_half_hour(utc)") == [(20240401, 1)]
+    failed = "SELECT check_name FROM data_checks WHERE grid_id = 2 AND is_blocking AND failures > 0"
+    assert rows_of(spark.sql(failed)) == [("pending_loads",)]
+    assert rows_of(spark.sql("SELECT grid_id FROM quality_gate WHERE may_export")) == [(1,)]
+
+
+def test_the_ledger_counts_what_the_facts_hold_without_scanning_them(two_days):
+    facts = two_days[0].read()
+    assert rows_of(facts.row_counts) == rows_of(inventory.count_rows(facts))
+    scanned = Marts(facts).warehouse_summary.inputFiles() + facts.row_counts.inputFiles()
+    assert not any("load=" in path for path in scanned)
+
+
+def test_dimension_attributes_are_validated_stored_and_outlive_a_plain_set_up(spark, tmp_path):
+    warehouse, tables = Warehouse(spark, str(tmp_path), facts=[]), feeds.tables(spark, healthy_grid(1))
+    fuels = dimensions.fuels(spark).selectExpr("*", "upper(fuel) AS name", "'Any' AS category", "true AS is_renewable")
+
+    def points(*rows):
+        return frame(spark, "point_id INT, name STRING, is_offshore BOOLEAN, latitude DOUBLE", list(rows))
+
+    with pytest.raises(ValueError, match="point_id is unique; name is given; latitude"):
+        warehouse.set_up(tables, fuels, points((7, "Bank", True, 99.0), (7, None, False, None)))
+    assert not any(tmp_path.iterdir())
+
+    warehouse.set_up(tables, fuels, points((7, "Bank", True, 54.5)))
+    assert rows_of(warehouse.stored_tables()["dim_weather_point"]) == [(7, "Bank", None, True, 54.5, None)]
+    warehouse.set_up(tables)
+    stored, facts = warehouse.stored_tables(), feeds.facts(spark, healthy_grid(1))
+    members = stored["dim_fuel"], stored["dim_weather_point"]
+    usage = dimensions.member_usage(*members, facts["generation"], facts["weather"])
+    assert rows_of(usage.where("member_id IN (1, 7)"), "dimension", "member_id", "name", "fact_rows", "mean_value") == [
+        ("fuel", 1, "WIND", 1, 300.0),
+        ("fuel", 7, "OTHER", 0, None),
+        ("weather_point", 1, None, 1, 12.0),
+        ("weather_point", 7, "Bank", 0, None),
+    ]
+
+
+def test_compaction_removes_the_replaced_rows_and_no_others(spark, data_dir):
+    report, expected = compact_warehouse(spark, data_dir).toArrow(), by_sql("compacted_rows", data_dir)
+    current = ["grid_id", "fact", "row_count", "failed_windows"]
+    assert_same_rows(report.select(current), expected.select(current))
+    found = report.to_pandas()
+    assert (found.stored_rows_after == found.row_count).all()
+    assert ((found.files_after > 0) == (found.row_count > 0)).all()
+    assert (found.stored_rows_before - found.stored_rows_after).sum() == sum(expected["replaced_rows"].to_pylist()) > 0

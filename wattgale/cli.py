@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -9,27 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattgale.functions.columns import literal, union_all
 from wattgale.operators import freshness, inventory, quality
-from wattgale.plans import daily, export
+from wattgale.plans import daily, export, imports
 from wattgale.plans.hazards import Hazards, HazardStore
 from wattgale.plans.loss_model import LossModel
 from wattgale.plans.region_map import publish_map
 from wattgale.plans.risk_release import publish_model
 from wattgale.plans.warehouse import Warehouse
 from wattgale.session import create_session
-from wattgale.sources import archive
+from wattgale.sources import archive, hazard_files
 from wattgale.sources.publishing import Releases, write_json
-from wattgale.sources.tables import Tables
+from wattgale.sources.storage import materialise
+from wattgale.sources.tables import Tables, snapshot_in
 from wattgale.streaming.refresh import refresh_warehouse
 
 # The exit code of a job that finished but has results that someone must look at.
 NEEDS_ATTENTION = 3
 
+_SCREEN_ROWS = 40
 
-def _report(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.report:
-        write_json(rows, args.report)
-    else:
-        rows.orderBy(*rows.columns).show(100, truncate=False)
+
+def _report(rows: DataFrame, args: argparse.Namespace, root: str) -> DataFrame:
+    """Write a whole report, by default under `root`, say where it is, and return it. One that fits is shown as well."""
+    rows = materialise(rows, "report")
+    name = f"{args.command}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+    folder, total = args.report or f"{root}/reports/{name}", rows.count()
+    write_json(rows, folder)
+    if total <= _SCREEN_ROWS:
+        rows.orderBy(*rows.columns).show(total, truncate=False)
+    print(f"{total} rows written to {folder}")
+    return rows
 
 
 def _exit_code(is_fine: bool) -> int:
@@ -37,16 +46,22 @@ def _exit_code(is_fine: bool) -> int:
 
 
 def import_archive(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Turn folders of raw JSON files, one per source and window, into the downloads and feed tables."""
-    downloads = archive.read_downloads(spark, args.archive, dict(pair.split("=") for pair in args.alias))
-    for name, rows in archive.unpack_feeds(downloads).items():
-        rows.write.parquet(f"{args.tables}/{name}.parquet")
-    return 0
+    """Add the new and revised raw JSON files under some folders to the downloads and feed tables."""
+    aliases = dict(pair.split("=") for pair in args.alias)
+    seen = imports.ArchiveImport(spark, args.tables).add_folders(args.archive, args.now.date(), aliases)
+    return _exit_code(_report(seen, args, args.tables).where("status = 'quarantined'").isEmpty())
+
+
+def import_hazards(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Replace the gust, flood area and boundary tables with what their raw JSON files hold."""
+    files, regions = hazard_files.read_files(spark, args.files), Tables(spark, args.tables)["grid_regions"]
+    quarantined = imports.import_hazards(files, regions, args.tables)
+    return _exit_code(_report(quarantined.drop("body"), args, args.tables).isEmpty())
 
 
 def import_table(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Turn raw JSON, GeoJSON or CSV files into one of the other input tables."""
-    archive.read_table(spark, args.table, args.files).write.parquet(f"{args.tables}/{args.table}.parquet")
+    """Replace one of the other input tables with what its CSV files hold."""
+    snapshot_in(spark, args.tables, args.table).replace(archive.read_csv(spark, args.table, args.files))
     return 0
 
 
@@ -60,14 +75,13 @@ def run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Log and load downloads, run the checks, and publish the grids that pass."""
     warehouse, releases = Warehouse(spark, args.warehouse), Releases(spark, args.publish)
     report = daily.run_daily(Tables(spark, args.tables), warehouse, releases, args.now)
-    _report(report, args)
-    return _exit_code(report.where("NOT exported").isEmpty())
+    return _exit_code(_report(report, args, args.warehouse).where("NOT exported").isEmpty())
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Log and load downloads, without checking or publishing."""
     facts = daily.bring_up_to_date(Tables(spark, args.tables), Warehouse(spark, args.warehouse), args.now)
-    _report(inventory.load_report(facts, facts.windows), args)
+    _report(inventory.load_report(facts.row_counts, facts.windows), args, args.warehouse)
     return _exit_code(facts["pending"].isEmpty())
 
 
@@ -82,30 +96,29 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data-quality checks on the stored facts."""
     gate = quality.quality_gate(export.run_and_report_checks(Warehouse(spark, args.warehouse).read(), args.now))
-    _report(gate, args)
-    return _exit_code(gate.where("NOT may_export").isEmpty())
+    return _exit_code(_report(gate, args, args.warehouse).where("NOT may_export").isEmpty())
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the checks and publish the marts of the grids that pass."""
     gate = export.check_and_publish(Warehouse(spark, args.warehouse).read(), Releases(spark, args.publish), args.now)
-    _report(gate, args)
-    return _exit_code(gate.where("NOT may_export").isEmpty())
+    return _exit_code(_report(gate, args, args.warehouse).where("NOT may_export").isEmpty())
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show the windows and fact rows of each grid and source."""
     facts = Warehouse(spark, args.warehouse).read()
-    _report(inventory.warehouse_status(facts, facts.windows), args)
+    _report(inventory.warehouse_status(facts.row_counts, facts.windows), args, args.warehouse)
     return 0
 
 
 def plan_fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the windows that are missing, unsettled or expired."""
-    ledger = Warehouse(spark, args.warehouse).ledger.read()
+    stored = Warehouse(spark, args.warehouse).ledger
+    ledger = stored.read_or_empty() if args.grids else stored.read()
     new_grids = spark.sql(f"SELECT explode(CAST({literal(args.grids)} AS ARRAY<BIGINT>)) AS grid_id")
     expected = freshness.expected_windows(union_all([ledger, new_grids]), args.now.date())
-    _report(freshness.stale_windows(expected, ledger, args.now, limit=args.limit), args)
+    _report(freshness.stale_windows(expected, ledger, args.now), args, args.warehouse)
     return 0
 
 
@@ -121,7 +134,7 @@ def ingest_hazards(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store gusts, placed flood areas, warnings and the portfolio for the loss model."""
     store = HazardStore(Tables(spark, args.tables), args.hazards)
     store.ingest()
-    _report(store.contents(), args)
+    _report(store.contents(), args, args.hazards)
     return 0
 
 
@@ -146,7 +159,7 @@ def _utc(text: str) -> datetime:
 _OPTIONS = {
     "archive": {"required": True, "nargs": "+", "help": "folders of [grid=<id>/]<source>/<window start>.json files"},
     "alias": {"nargs": "+", "default": [], "metavar": "FOLDER=SOURCE", "help": "folders not named after their source"},
-    "table": {"required": True, "choices": archive.FILE_TABLES},
+    "table": {"required": True, "choices": archive.CSV_TABLES},
     "files": {"required": True, "help": "raw file, or folder of them"},
     "tables": {"required": True, "help": "folder of input tables"},
     "landing": {"required": True, "help": "folder where Parquet files of new downloads arrive"},
@@ -154,12 +167,12 @@ _OPTIONS = {
     "hazards": {"required": True, "help": "root of the stored hazards"},
     "publish": {"required": True, "help": "folder of published releases"},
     "grids": {"nargs": "+", "type": int, "default": [], "help": "grids to plan for besides those in the ledger"},
-    "limit": {"type": int, "help": "most windows to list per grid"},
     "now": {"type": _utc, "default": "now", "help": "ISO time to take as the present; UTC unless it has an offset"},
-    "report": {"help": "new folder for the whole report as JSON, instead of printing its first rows"},
+    "report": {"help": "new folder for the report as JSON Lines; by default one under reports/"},
 }
 _COMMANDS = {
-    "import": (import_archive, "archive alias tables"),
+    "import": (import_archive, "archive alias tables now report"),
+    "import-hazards": (import_hazards, "files tables report"),
     "import-table": (import_table, "table files tables"),
     "backfill": (backfill, "tables warehouse now"),
     "daily": (run_daily, "tables warehouse publish now report"),
@@ -168,7 +181,7 @@ _COMMANDS = {
     "check": (check, "warehouse now report"),
     "publish": (publish, "warehouse publish now report"),
     "status": (status, "warehouse report"),
-    "plan-fetch": (plan_fetch, "warehouse grids limit now report"),
+    "plan-fetch": (plan_fetch, "warehouse grids now report"),
     "compact": (compact, "warehouse"),
     "ingest-hazards": (ingest_hazards, "tables hazards report"),
     "loss-model": (run_loss_model, "tables hazards warehouse publish now"),
@@ -178,7 +191,7 @@ _COMMANDS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattgale", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in options.split():

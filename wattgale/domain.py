@@ -122,6 +122,7 @@ FACTS = {
             "prices",
             "grid_id BIGINT, period_start_utc TIMESTAMP_NTZ, region_id BIGINT, date_key INT, half_hour INT, "
             "price_p_kwh DECIMAL(7,3), product_code STRING",
+            optional=("product_code",),
         ),
         Fact(
             "generation",

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from wattgale.domain import FACTS, TARGET, TECHNOLOGIES
 from wattgale.functions.columns import aggregates, evaluated_once, literal, lookup, one_of, position_in, with_columns
 from wattgale.functions.numbers import finite
-from wattgale.sources.documents import capacity_part
 
 # How scenario records spell each technology, once trimmed and lower-cased.
 _SPELLINGS = {
@@ -17,20 +16,44 @@ _SPELLINGS = {
 }
 _YEAR = literal(r"\A[12]\d{3}\z")
 _NUMBER = literal(r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
-_EXACT_MW = "try_cast(mw AS DECIMAL(28,14))"
+_OUTER_SPACE = literal(r"(?U)\A\s+|\s+\z")
+_EXACT_MW = "CAST(mw AS DECIMAL(38,18))"
+# Just under the greatest BIGINT, which totals are stored as.
+_MOST_MW = 9e18
+
+# The column was renamed between editions. The new name counts wherever it is present, even without a value.
+_NEEDED_MW = """if(map_contains_key(record, 'Installed_Capacity_in_MW'),
+                   record['Installed_Capacity_in_MW'], record['Installed Capacity (MW)'])"""
+
+
+def _number(text: str) -> str:
+    return f"if({text} RLIKE {_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def _with_megawatts(rows: DataFrame, text: str) -> DataFrame:
     """Add `mw`, and drop the rows whose text is not a finite decimal number."""
-    number = f"if({text} RLIKE {_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
-    return with_columns(rows, mw=evaluated_once(number)).where(finite("mw"))
+    return with_columns(rows, mw=evaluated_once(_number(text))).where(finite("mw"))
+
+
+def overflows(year: int = TARGET.year) -> str:
+    """Whether the figures of a capacity `document` that go into totals are too large for them. Never null."""
+
+    def total(records: str, text: str) -> str:
+        sizes = f"transform({records}, record -> abs({_number(text)}))"
+        return f"coalesce(aggregate({sizes}, 0D, (mw, size) -> mw + if({finite('size')}, size, 0)), 0)"
+
+    scenarios = "filter(edition.value, record -> record['Variable'] = 'Capacity (MW)')"
+    headings = ("string(try_cast(edition.key AS INT) - 1L)", f"'{year}'")
+    of_edition = " + ".join(total(scenarios, f"replace(record[{heading}], ',')") for heading in headings)
+    editions = f"coalesce(aggregate(map_entries(document.fes), 0D, (all_mw, edition) -> all_mw + {of_edition}), 0)"
+    return f"({editions} + {total('document.adequacy', _NEEDED_MW)} > {_MOST_MW})"
 
 
-def melt_capacity(downloads: DataFrame) -> DataFrame:
+def melt_capacity(documents: DataFrame) -> DataFrame:
     """One row per scenario record and year column that holds a number. Nothing is summed or deduplicated."""
-    editions = downloads.selectExpr("*", f"explode({capacity_part('fes')}) AS (key, records)")
+    editions = documents.selectExpr("*", "explode(document.fes) AS (key, records)")
     records = editions.selectExpr("*", "explode(records) AS record").where("record['Variable'] = 'Capacity (MW)'")
-    technology = lookup("lower(trim(record['Type']))", _SPELLINGS)
+    technology = lookup(f"lower(regexp_replace(record['Type'], {_OUTER_SPACE}, ''))", _SPELLINGS)
     described = records.selectExpr(
         "grid_id",
         "window_start",
@@ -77,14 +100,12 @@ def actuals_and_outlook(melted: DataFrame, year: int = TARGET.year, outlook_pref
     return _whole_megawatts(rows)
 
 
-def capacity_targets(downloads: DataFrame, year: int = TARGET.year) -> DataFrame:
+def capacity_targets(documents: DataFrame, year: int = TARGET.year) -> DataFrame:
     """The capacity that each technology needs in the planning year that starts in `year`."""
-    records = downloads.selectExpr("*", f"explode({capacity_part('adequacy')}) AS record")
+    records = documents.selectExpr("*", "explode(document.adequacy) AS record")
     planned = records.where(f"record['Future Year'] = '{year}/{(year + 1) % 100:02}'")
     known = with_columns(planned, technology="record['Technology']").where(one_of("technology", TECHNOLOGIES))
-    # The column was renamed between editions. The new name counts wherever it is present, even without a value.
-    new, old = literal("Installed_Capacity_in_MW"), literal("Installed Capacity (MW)")
-    needed = _with_megawatts(known, f"if(map_contains_key(record, {new}), record[{new}], record[{old}])")
+    needed = _with_megawatts(known, _NEEDED_MW)
     totals = needed.groupBy("grid_id", "technology").agg(
         *aggregates(window_start="max(window_start)", total=f"sum({_EXACT_MW})")
     )
@@ -98,9 +119,9 @@ def _whole_megawatts(totals: DataFrame) -> DataFrame:
     return rounded.selectExpr(*FACTS["capacity"].columns, "window_start")
 
 
-def capacity_fact(downloads: DataFrame, year: int = TARGET.year) -> DataFrame:
-    """Actual, outlook and target megawatts per technology."""
-    return actuals_and_outlook(melt_capacity(downloads), year).unionByName(capacity_targets(downloads, year))
+def capacity_fact(documents: DataFrame, year: int = TARGET.year) -> DataFrame:
+    """Actual, outlook and target megawatts per technology, from parsed documents none of which `overflows`."""
+    return actuals_and_outlook(melt_capacity(documents), year).unionByName(capacity_targets(documents, year))
 
 
 def capacity_gw(capacity: DataFrame) -> DataFrame:

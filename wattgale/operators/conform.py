@@ -13,23 +13,26 @@ from wattgale.domain import FACTS, FUEL_IDS, FUELS, INTENSITY_RANGE, LOCAL_ZONE
 from wattgale.functions.columns import aggregates, evaluated_once, lookup, with_columns
 from wattgale.functions.numbers import finite, fits, round_as_written
 from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
+from wattgale.operators import capacity
 from wattgale.operators.joins import broadcast_if_small
-from wattgale.sources import documents
 
 WEATHER_LISTS = ("hourly.time", "hourly.wind_speed_100m", "hourly.shortwave_radiation", "hourly.temperature_2m")
+HAS_WEATHER = " OR ".join(map(finite, ("wind", "radiation", "temperature")))
+HAS_PRICE = fits("rate.p", 7, 3)
 
 # The time comes first because it tells rows apart soonest when an aggregate has to sort.
 _GRID_PERIOD = ("period_start_utc", "grid_id")
 REGION_PERIOD = [*_GRID_PERIOD, "region_id"]
 
 
-def _in_bounds(time: str) -> str:
+def in_bounds(time: str) -> str:
+    """Whether a time lies within a record's from_utc and until_utc."""
     return f"{time} >= from_utc AND {time} < until_utc"
 
 
 def _clip(records: DataFrame, time: str, name: str = "period_start_utc") -> DataFrame:
     """Add a parsed time, and drop the rows where it is unreadable or out of bounds."""
-    return records.selectExpr("*", f"{evaluated_once(time)} AS {name}").where(_in_bounds(name))
+    return records.selectExpr("*", f"{evaluated_once(time)} AS {name}").where(in_bounds(name))
 
 
 def _one_per(rows: DataFrame, key: Sequence[str], **winners: str) -> DataFrame:
@@ -52,9 +55,9 @@ def lists_align(lists: Sequence[str]) -> str:
     return f"coalesce({matches}, false)"
 
 
-def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def national_intensity(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Forecast and actual intensity per half-hour. The first entry for a time wins; impossible values are blanked."""
-    listed = downloads.selectExpr("*", f"posexplode({documents.entries('national')}) AS (position, entry)")
+    listed = documents.selectExpr("*", "posexplode(document.data) AS (position, entry)")
     timed = with_local_keys(_clip(listed, parse_minute("entry.from")), zone)
     first = _one_per(timed, _GRID_PERIOD, reading="min_by(entry.intensity, position)").selectExpr(
         "*",
@@ -65,20 +68,26 @@ def national_intensity(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
     return _as_fact(first, "national_intensity")
 
 
-def national_mix(downloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def national_mix(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each known fuel's share per half-hour, the greatest among repeats."""
-    listed = downloads.selectExpr("*", f"inline({documents.entries('generation')}) AS (period_from, mix)")
+    listed = documents.selectExpr("*", "inline(document.data) AS (period_from, mix)")
     items = with_local_keys(_clip(listed, parse_minute("period_from")), zone).selectExpr("*", "inline(mix)")
-    known = with_columns(items, fuel_id=lookup("fuel", FUEL_IDS)).where("fuel_id IS NOT NULL AND perc IS NOT NULL")
-    return _as_fact(_one_per(known, [*_GRID_PERIOD, "fuel_id"], share_pct="max(perc)"), "national_mix")
+    typed = with_columns(items, fuel_id=lookup("fuel", FUEL_IDS), share="try_cast(perc AS DECIMAL(4,1))")
+    known = typed.where("fuel_id IS NOT NULL AND share IS NOT NULL")
+    return _as_fact(_one_per(known, [*_GRID_PERIOD, "fuel_id"], share_pct="max(share)"), "national_mix")
 
 
-def failed_documents(downloads: DataFrame) -> DataFrame:
-    """The downloads that cannot be loaded, with the `reason`: an unreadable body, or a national one without a row."""
-    has_row = f"exists({documents.entries('national')}, entry -> {_in_bounds(parse_minute('entry.from'))})"
-    failed = downloads.where(f"if(source = 'national', {has_row}, {documents.is_readable()}) IS NOT TRUE")
-    reason = f"if({documents.is_readable()}, 'no rows', 'unreadable') AS reason"
-    return failed.selectExpr("grid_id", "source", "window_start", "download_id", reason)
+def with_failure(documents: DataFrame, source: str) -> DataFrame:
+    """Add the `reason` why a parsed download cannot be loaded, if there is one.
+
+    It is `unreadable`, a national one has `no rows`, or the totals of a capacity one would `overflow`.
+    """
+    has_row = f"exists(document.data, entry -> {in_bounds(parse_minute('entry.from'))})"
+    rules = {
+        "national": f"WHEN {has_row} IS NOT TRUE THEN 'no rows'",
+        "capacity": f"WHEN {capacity.overflows()} THEN 'overflow'",
+    }
+    return with_columns(documents, reason=f"CASE WHEN document IS NULL THEN 'unreadable' {rules.get(source, '')} END")
 
 
 def accepted_regional(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -120,12 +129,16 @@ def regional_mix(shares: DataFrame) -> DataFrame:
     return _as_fact(_row_per_fuel(shares).selectExpr("*", "CAST(value AS DECIMAL(4,1)) AS share_pct"), "regional_mix")
 
 
-def weather(records: DataFrame) -> DataFrame:
-    """Wind, radiation and temperature per point and hour. Repeated hours stay; an hour with no measure goes."""
-    hours = records.where(lists_align(WEATHER_LISTS)).selectExpr(
+def weather_hours(records: DataFrame) -> DataFrame:
+    """Each list position of the records whose lists line up, as its raw time, wind, radiation and temperature."""
+    return records.where(lists_align(WEATHER_LISTS)).selectExpr(
         "*", f"inline(arrays_zip({', '.join(WEATHER_LISTS)})) AS (time, wind, radiation, temperature)"
     )
-    measured = hours.where(" OR ".join(map(finite, ("wind", "radiation", "temperature"))))
+
+
+def weather(records: DataFrame) -> DataFrame:
+    """Wind, radiation and temperature per point and hour. Repeated hours stay; an hour with no measure goes."""
+    measured = weather_hours(records).where(HAS_WEATHER)
     typed = _clip(measured, parse_minute("time"), "hour_start_utc").selectExpr(
         "*",
         "try_cast(wind AS DECIMAL(4,1)) AS wind_speed_100m",
@@ -149,12 +162,17 @@ def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     return _as_fact(with_columns(texts, mw=evaluated_once(mw)).where("mw IS NOT NULL"), "generation")
 
 
-def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Price per half-hour and region. The first usable rate that lies in its tariff version's dates wins."""
+def listed_rates(records: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each `rate` of a known tariff letter with its region, and with bounds narrowed to its tariff version's dates."""
     placed = records.join(broadcast_if_small(regions), "tariff_letter")
     on_sale = with_columns(placed, from_utc="greatest(from_utc, valid_from)", until_utc="least(until_utc, valid_to)")
-    rates = on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)").where(fits("rate.p", 7, 3))
-    # Document order as one number: an aggregate over fixed-width values is hashed instead of sorted.
+    return on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)")
+
+
+def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Price per half-hour and region. The first usable rate that lies in its tariff version's dates wins."""
+    rates = listed_rates(records, regions).where(HAS_PRICE)
+    # Document order as one number, which is cheaper to compare than a struct.
     order = "shiftleft(bigint(entry_no), 32) + position"
     first = _one_per(
         with_local_keys(_clip(rates, parse_minute("rate.from")), zone),

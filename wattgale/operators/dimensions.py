@@ -1,15 +1,51 @@
 """The dimensions of the star schema."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgale.domain import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS
-from wattgale.functions.columns import aggregates, literal, one_of
+from wattgale.functions.columns import aggregates, literal, one_of, union_all
 from wattgale.functions.timekeys import date_key, season
 
 
+@dataclass(frozen=True)
+class Attributes:
+    """The columns of a dimension that callers may supply. The first is its id; the `required` ones are never null."""
+
+    schema: str
+    required: tuple[str, ...]
+    rules: tuple[str, ...] = ()
+
+    def validated(self, members: DataFrame) -> DataFrame:
+        """The members in the stored shape, with null for absent columns. A ValueError names all that is wrong."""
+        kinds = dict(field.split() for field in self.schema.split(", "))
+        given = {name: name if name in members.columns else "NULL" for name in kinds}
+        shaped = members.selectExpr(*(f"CAST({given[name]} AS {kind}) AS {name}" for name, kind in kinds.items()))
+        key = shaped.columns[0]
+        checks = {
+            f"{key} is unique": f"count({key}) = count(DISTINCT {key})",
+            **{f"{name} is given": f"count({name}) = count(*)" for name in self.required},
+            **{rule: f"count_if(NOT ({rule})) = 0" for rule in self.rules},
+        }
+        if broken := [name for name, holds in zip(checks, shaped.selectExpr(*checks.values()).first()) if not holds]:
+            raise ValueError(f"the members break these rules: {'; '.join(broken)}")
+        return shaped
+
+
+FUEL_TYPES = Attributes(
+    "fuel_id INT, fuel STRING, is_clean BOOLEAN, name STRING, category STRING, is_renewable BOOLEAN",
+    required=("fuel_id", "fuel", "is_clean", "name", "category", "is_renewable"),
+)
+WEATHER_POINTS = Attributes(
+    "point_id BIGINT, name STRING, region_id BIGINT, is_offshore BOOLEAN, latitude DOUBLE, longitude DOUBLE",
+    required=("point_id", "name", "is_offshore"),
+    rules=("latitude BETWEEN -90 AND 90", "longitude BETWEEN -180 AND 180"),
+)
+
+
 def calendar(spark: SparkSession, first: date = CALENDAR_FIRST_DAY, last: date = CALENDAR_LAST_DAY) -> DataFrame:
     """One row per day from `first` to `last`. Weekdays run from 1 for Monday to 7."""
     days = spark.range((last - first).days + 1, numPartitions=1).selectExpr(f"DATE '{first}' + int(id) AS day")
@@ -42,3 +78,19 @@ def fuels(spark: SparkSession, clean_fuels: Sequence[str] = CLEAN_FUELS) -> Data
 def weather_points(weather_feed: DataFrame) -> DataFrame:
     """One row per point that the weather feed reports."""
     return weather_feed.select("point_id").distinct()
+
+
+def member_usage(fuel_types: DataFrame, points: DataFrame, generation: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each fuel and weather point with its attributes, its `fact_rows`, and their mean megawatts or wind speed."""
+
+    def described(dimension: str, members: DataFrame, fact: DataFrame, measure: str) -> DataFrame:
+        key, *attributes = members.columns
+        mean = f"try_divide(double(sum({measure})), count({measure}))"
+        used = members.join(fact.groupBy(key).agg(*aggregates(fact_rows="count(*)", mean_value=mean)), key, "left")
+        named = (f"'{dimension}' AS dimension", f"bigint({key}) AS member_id", *attributes)
+        return used.selectExpr(*named, "coalesce(fact_rows, 0) AS fact_rows", "mean_value")
+
+    by_fuel = described("fuel", fuel_types.select("fuel_id", "name", "category", "is_renewable"), generation, "mw")
+    placed = points.select("point_id", "name", "region_id", "is_offshore")
+    members = union_all([by_fuel, described("weather_point", placed, weather, "wind_speed_100m")])
+    return members.selectExpr("* EXCEPT (fact_rows, mean_value)", "fact_rows", "mean_value")

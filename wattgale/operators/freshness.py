@@ -46,17 +46,12 @@ def stale_windows(
     now: datetime,
     settling_time: timedelta = SETTLING_TIME,
     snapshot_lifetime: timedelta = SNAPSHOT_LIFETIME,
-    limit: int | None = None,
 ) -> DataFrame:
-    """The expected windows that are `missing`, `unsettled` or `expired`, numbered per grid in fetch_order.
-
-    `limit` keeps the first so many of each grid, for a fetcher with a request budget.
-    """
+    """The expected windows that are `missing`, `unsettled` or `expired`, numbered per grid in fetch_order."""
     is_snapshot = one_of("source", (source.name for source in SOURCES.values() if not source.step))
     reason = f"""CASE WHEN {is_snapshot} THEN if(fetched_at < {literal(now - snapshot_lifetime)}, 'expired', NULL)
                       WHEN NOT {is_settled(settling_time)} THEN 'unsettled' END"""
     held = ledger.selectExpr(*WINDOW_KEY, f"{reason} AS reason", "fetched_at")
     graded = with_columns(expected.join(held, WINDOW_KEY, "left"), reason="if(fetched_at IS NULL, 'missing', reason)")
     order = f"PARTITION BY grid_id ORDER BY {position_in('source', SOURCES)}, window_start"
-    stale = with_columns(graded.where("reason IS NOT NULL"), fetch_order=f"row_number() OVER ({order})")
-    return stale if limit is None else stale.where(f"fetch_order <= {limit}")
+    return with_columns(graded.where("reason IS NOT NULL"), fetch_order=f"row_number() OVER ({order})")

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 
 from wattgale.domain import FACTS, SOURCES, facts_of
 from wattgale.functions.columns import aggregates, literal, lookup, union_all, with_columns
-from wattgale.operators.ledger import ledger_status
+from wattgale.operators.ledger import WINDOW_KEY, ledger_status
 
 
-def fact_row_counts(facts: Mapping[str, DataFrame], by: Sequence[str] = ("grid_id",)) -> DataFrame:
-    """The row_count of every `fact` per group, with the fact's `source`. Groups without rows are absent."""
-    return union_all(
-        facts[name].groupBy(*by).agg(*aggregates(fact=f"'{name}'", source=f"'{fact.source}'", row_count="count(*)"))
-        for name, fact in FACTS.items()
+def count_rows(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The row_count of each window in every `fact` that is given, by scanning them. Windows without rows are absent."""
+    labelled = (
+        facts[name].selectExpr("grid_id", f"'{FACTS[name].source}' AS source", "window_start", f"'{name}' AS fact")
+        for name in sorted(FACTS.keys() & set(facts))
     )
+    return union_all(labelled).groupBy(*WINDOW_KEY, "fact").agg(*aggregates(row_count="count(*)"))
 
 
-def with_source_rows(rows: DataFrame, facts: Mapping[str, DataFrame], by: Sequence[str] = ("grid_id",)) -> DataFrame:
-    """Add row_count: the rows in all the facts that a row's `source` feeds and that agree in the `by` columns."""
-    counts = fact_row_counts(facts, by).groupBy(*by, "source").agg(*aggregates(row_count="sum(row_count)"))
-    return rows.join(counts, [*by, "source"], "left").selectExpr(*rows.columns, "coalesce(row_count, 0) AS row_count")
+def with_source_rows(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ("grid_id",)) -> DataFrame:
+    """Add row_count: the `counts` of all the facts that a row's `source` feeds and that agree in the `by` columns."""
+    totals = counts.groupBy(*by, "source").agg(*aggregates(row_count="sum(row_count)"))
+    return rows.join(totals, [*by, "source"], "left").selectExpr(*rows.columns, "coalesce(row_count, 0) AS row_count")
 
 
 def per_fact(windows: DataFrame) -> DataFrame:
@@ -29,33 +30,29 @@ def per_fact(windows: DataFrame) -> DataFrame:
     return with_columns(windows, fact=f"explode({fed})")
 
 
-def load_report(facts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
+def load_report(counts: DataFrame, ledger: DataFrame) -> DataFrame:
     """For every grid and fact, the stored rows and the windows of its source that failed to load."""
     sources = with_columns(ledger.select("grid_id").distinct(), source=f"explode({literal(SOURCES.keys())})")
     failed = ledger.groupBy("grid_id", "source").agg(*aggregates(failed_windows="count(failure)"))
-    parts = union_all([per_fact(union_all([sources, failed])), fact_row_counts(facts)])
+    parts = union_all([per_fact(union_all([sources, failed])), counts])
     return parts.groupBy("grid_id", "fact").agg(
         *aggregates(row_count="coalesce(sum(row_count), 0)", failed_windows="coalesce(sum(failed_windows), 0)")
     )
 
 
-def warehouse_status(facts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
+def warehouse_status(counts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per grid and source: the windows held and not yet loaded, their dates and size, and the stored fact_rows."""
-    return with_source_rows(ledger_status(ledger).drop("sources"), facts).withColumnRenamed("row_count", "fact_rows")
+    return with_source_rows(ledger_status(ledger).drop("sources"), counts).withColumnRenamed("row_count", "fact_rows")
 
 
-def warehouse_summary(facts: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
-    """One row per grid: the time range of its generation, the rows of each fact, and its downloads."""
-    counts = {name: f"{name}_rows" for name in ("generation", *FACTS)}
-    time_range = {"first_period_utc": "min(period_start_utc)", "last_period_utc": "max(period_start_utc)"}
+def warehouse_summary(counts: DataFrame, ledger: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per grid: the time range of its generation from `spans`, the rows of each fact, and its downloads."""
+    times = {column: f"max({column})" for column in ("first_period_utc", "last_period_utc")}
+    total = "coalesce(sum(row_count) FILTER (WHERE fact = '{}'), 0)".format
+    rows = {f"{name}_rows": total(name) for name in ("generation", *FACTS)}
     downloads = {"sources": "max(sources)", "api_downloads": "max(windows)", "mib_compressed": "max(mib_compressed)"}
-    parts = [ledger_status(ledger, ["grid_id"])]
-    for name, column in counts.items():
-        measures = {column: "count(*)", **(time_range if name == "generation" else {})}
-        parts.append(facts[name].groupBy("grid_id").agg(*aggregates(**measures)))
-    times = {column: f"max({column})" for column in time_range}
-    rows = {column: f"coalesce(max({column}), 0)" for column in counts.values()}
-    return union_all(parts).groupBy("grid_id").agg(*aggregates(**times, **rows, **downloads))
+    parts = union_all([ledger_status(ledger, ["grid_id"]), counts, spans])
+    return parts.groupBy("grid_id").agg(*aggregates(**times, **rows, **downloads))
 
 
 def reload_report(changes: DataFrame, before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,6 +60,6 @@ def reload_report(changes: DataFrame, before: Mapping[str, DataFrame], after: Ma
     key = ["grid_id", "fact", "window_start"]
     report = per_fact(changes.where("action <> 'kept'"))
     for column, facts in (("rows_before", before), ("rows_after", after)):
-        counts = fact_row_counts(facts, ["grid_id", "window_start"]).selectExpr(*key, f"row_count AS {column}")
+        counts = count_rows(facts).selectExpr(*key, f"row_count AS {column}")
         report = report.join(counts, key, "left").fillna(0, [column])
     return report.selectExpr(*key, "download_id", "rows_before", "rows_after", "loaded_at IS NOT NULL AS loaded")

@@ -1,38 +1,17 @@
 """Choosing how a fact is joined to a smaller table."""
 
-from itertools import accumulate
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from wattgale.sources.storage import stored_bytes
-
 # A few hundred megabytes in memory, for the narrow rows that facts are joined to.
 MAX_BROADCAST_ROWS = 4_000_000
 
-# Less stored input than this cannot hold that many distinct keys. More than this is not worth a pass to count.
-_SURELY_SMALL_BYTES = 2**20
-_COUNTABLE_BYTES = 2**28
-
-
-def _input_bytes(rows: DataFrame) -> int | None:
-    """The size of the files behind `rows`, added up only as far as it matters. None if there are no files."""
-    total = None
-    for total in accumulate(stored_bytes(rows.sparkSession, path) for path in map(unquote, rows.inputFiles())):
-        if total > _COUNTABLE_BYTES:
-            break
-    return total
-
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it is known to be small, so that the fact is not shuffled on a skewed key.
+def broadcast_if_small(side: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it has few enough rows, so that the fact is not shuffled for the join.
 
-    Spark's own choice goes by compressed size, which says little about repetitive tables, so rows are counted where
-    that is in doubt. A side with too many is sort-merge joined, and adaptive execution splits the hot keys. One that
-    comes from too much input to count is left to adaptive execution altogether.
+    Spark's own choice goes by compressed size, which says little about repetitive tables, so the side is counted
+    unless the caller has just counted its `rows`. A side with too many is sort-merge joined, and adaptive execution
+    splits the hot keys. Sides should be stored tables, or cheap to derive from them.
     """
-    size = _input_bytes(side)
-    if size is not None and size > _COUNTABLE_BYTES:
-        return side
-    is_tiny = size is not None and size <= min(_SURELY_SMALL_BYTES, max_rows)
-    return side.hint("broadcast" if is_tiny or side.count() <= max_rows else "merge")
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    return side.hint("broadcast" if (side.count() if rows is None else rows) <= limit else "merge")

@@ -24,18 +24,19 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
     return windows.selectExpr(*WINDOW_KEY, *(f"newest.{column}" for column in _DOWNLOAD), "superseded")
 
 
-def upsert(ledger: DataFrame, arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def upsert(ledger: DataFrame, arrivals: DataFrame, keep: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The ledger after `arrivals`: each is pending if its window is new or it is newer than the stored download.
 
     Older and repeated arrivals change nothing, so their order does not matter. The `keep` columns of the ledger
-    belong to the window and not to its download; they outlive a replacement.
+    belong to the window and outlive a replacement. The `carry` columns go with the download, where it has them.
     """
-    stored = ledger.selectExpr(*LEDGER_COLUMNS, *keep, "true AS is_stored")
-    arrived = arrivals.selectExpr(*(column for column in LEDGER_COLUMNS if column != "loaded_at"), "false AS is_stored")
-    newest = "max(struct(fetched_at, download_id, is_stored, window_end, compressed_bytes, loaded_at))"
-    windows = union_all([stored, arrived]).groupBy(*WINDOW_KEY)
+    given = [column for column in (*LEDGER_COLUMNS, *carry) if column != "loaded_at" and column in arrivals.columns]
+    stored = ledger.selectExpr(*LEDGER_COLUMNS, *carry, *keep, "true AS is_stored")
+    details = ", ".join(["window_end", "compressed_bytes", "loaded_at", *carry])
+    newest = f"max(struct(fetched_at, download_id, is_stored, {details}))"
+    windows = union_all([stored, arrivals.selectExpr(*given, "false AS is_stored")]).groupBy(*WINDOW_KEY)
     merged = windows.agg(*aggregates(newest=newest, **{column: f"max({column})" for column in keep}))
-    return merged.selectExpr(*WINDOW_KEY, *(f"newest.{column}" for column in _DOWNLOAD), *keep)
+    return merged.selectExpr(*WINDOW_KEY, *(f"newest.{column}" for column in (*_DOWNLOAD, *carry)), *keep)
 
 
 def changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -71,13 +72,18 @@ def with_bounds(downloads: DataFrame) -> DataFrame:
     )
 
 
-def current_records(feed: DataFrame, windows: DataFrame, source: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The feed rows of the downloads in `windows`, with each download's grid, window, bounds and `carry` columns."""
+def current_records(
+    feed: DataFrame, windows: DataFrame, source: str, carry: Sequence[str] = (), n_windows: int | None = None
+) -> DataFrame:
+    """The feed rows of the downloads in `windows`, with each download's grid, window, bounds and `carry` columns.
+
+    `n_windows` is the number of windows of this source, if the caller has counted them.
+    """
     chosen = of_sources(windows, source).selectExpr("download_id", "grid_id", "window_start", "window_end", *carry)
-    return feed.drop("grid_id").join(broadcast_if_small(with_bounds(chosen)), "download_id")
+    return feed.drop("grid_id").join(broadcast_if_small(with_bounds(chosen), rows=n_windows), "download_id")
 
 
-def current_documents(downloads: DataFrame, windows: DataFrame, *sources: str) -> DataFrame:
-    """The downloads of some sources that are named in `windows`, with their bodies and bounds."""
-    chosen = broadcast_if_small(of_sources(windows, *sources))
-    return with_bounds(of_sources(downloads, *sources).join(chosen, "download_id", "left_semi"))
+def current_documents(downloads: DataFrame, windows: DataFrame, source: str, n_windows: int | None = None) -> DataFrame:
+    """The downloads of a source that are named in `windows`, with their bodies and bounds."""
+    chosen = broadcast_if_small(of_sources(windows, source), rows=n_windows)
+    return with_bounds(of_sources(downloads, source).join(chosen, "download_id", "left_semi"))

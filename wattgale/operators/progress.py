@@ -31,8 +31,9 @@ _MIDDLE_OF_L12M = "year(last_period_utc) + (month(last_period_utc) - 1) / 12 - 0
 
 
 def latest_periods(generation: DataFrame) -> DataFrame:
-    """Each grid's latest half-hour, as last_period_utc."""
-    return generation.groupBy("grid_id").agg(*aggregates(last_period_utc="max(period_start_utc)"))
+    """Each grid's latest half-hour as last_period_utc, and its first_period_utc."""
+    span = aggregates(first_period_utc="min(period_start_utc)", last_period_utc="max(period_start_utc)")
+    return generation.groupBy("grid_id").agg(*span)
 
 
 def annual_mix(generation: DataFrame, latest: DataFrame, clean_fuels: Sequence[str] = CLEAN_FUELS) -> DataFrame:
@@ -50,7 +51,10 @@ def annual_mix(generation: DataFrame, latest: DataFrame, clean_fuels: Sequence[s
     )
     trailing = """CASE WHEN period_start_utc > last_period_utc - INTERVAL 1 YEAR THEN 'L12M'
                        WHEN period_start_utc > last_period_utc - INTERVAL 2 YEARS THEN 'P12M' END"""
-    dated = half_hours.join(broadcast_if_small(latest), "grid_id")
+    # Joining on the year as well keeps a grid spread out if the bounds are too many to broadcast.
+    recent = with_columns(latest, utc_year="explode(sequence(year(last_period_utc) - 2, year(last_period_utc)))")
+    dated = with_columns(half_hours, utc_year="year(period_start_utc)")
+    dated = dated.join(broadcast_if_small(recent), ["grid_id", "utc_year"], "left")
     labelled = dated.selectExpr("*", f"explode(array(string(year), {trailing})) AS period")
     shares = {
         f"{group}_pct": round_half_away(f"try_divide(100 * double(sum({group})), double(sum(total)))", 1)

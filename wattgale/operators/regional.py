@@ -1,15 +1,15 @@
 """Regional marts: how clean and how dear power is by region, hour, season and wind.
 
-`shares` is the regional mix with a column per fuel (`conform.regional_shares`). Facts are shuffled only on keys that
-include the time; the per-grid periods and the regions come to them, so a grid with most of the rows stays spread out.
+`shares` is the regional mix with a column per fuel (`conform.regional_shares`). Marts over all history reduce the facts
+to days before they meet the periods. Where half-hours themselves are joined to them, the key includes the month.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wattgale.domain import CALENDAR_LAST_DAY, CLEAN_FUELS, FUELS, LOCAL_ZONE, SOURCES
+from wattgale.domain import CALENDAR_LAST_DAY, CLEAN_FUELS, FUEL_IDS, FUELS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.numbers import TOLERANCE, round_half_away
 from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
@@ -19,6 +19,7 @@ from wattgale.operators.joins import broadcast_if_small
 WHOLE_GRID = "ALL"
 _REPORTED_FUELS = [fuel for fuel in FUELS if fuel != "storage"]
 _SUMMARY_KEY = ["grid_id", "period", "region_id"]
+_DAY_KEY = ["grid_id", "date_key", "region_id"]
 _MEAN_PRICE = "double(sum(price_p_kwh)) / count(*)"
 # Means over half-hours, so the shares are means of ratios.
 _PLAIN_MEANS = {
@@ -50,31 +51,45 @@ def reporting_periods(
 
 
 def _in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each row once for every period of its grid that holds its date_key. Joining on the year too keeps that to two."""
-    years = periods.selectExpr("*", "explode(sequence(from_key DIV 10000, to_key DIV 10000)) AS year")
-    joined = with_columns(rows, year="date_key DIV 10000").join(broadcast_if_small(years), ["grid_id", "year"])
+    """Each row once for every period of its grid that holds its date_key, by an equi-join on grid and month."""
+    every_month = "explode(filter(sequence(from_key DIV 100, to_key DIV 100), month -> month % 100 BETWEEN 1 AND 12))"
+    months = broadcast_if_small(with_columns(periods, month=every_month))
+    joined = with_columns(rows, month="date_key DIV 100").join(months, ["grid_id", "month"])
     return joined.where("date_key BETWEEN from_key AND to_key")
 
 
-def _with_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(periods.where("period = 'L12M'")), "grid_id")
-
-
 def _in_last_12_months(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    return _with_last_12_months(rows, periods).where("date_key BETWEEN from_key AND to_key")
+    return _in_periods(rows, periods.where("period = 'L12M'"))
 
 
 def recent_windows(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """The windows that reach into their grid's L12M period, with a day's slack for the time zone."""
     overlaps = f"window_start <= {key_to_date('to_key')} + 1 AND window_end >= {key_to_date('from_key')}"
-    return _with_last_12_months(ledger, periods).where(overlaps).selectExpr(*ledger.columns)
+    return ledger.join(periods.where("period = 'L12M'"), "grid_id").where(overlaps).selectExpr(*ledger.columns)
+
+
+def _daily(rows: DataFrame, shares: Mapping[str, str]) -> DataFrame:
+    totals = {f"{fuel}_{total}": f"{total}({share})" for fuel, share in shares.items() for total in ("sum", "count")}
+    return rows.groupBy(*_DAY_KEY).agg(*aggregates(**totals))
+
+
+def daily_shares(shares: DataFrame) -> DataFrame:
+    """Per grid, local day and region, the sum and the count of each fuel's shares."""
+    return _daily(shares, {fuel: fuel for fuel in FUELS})
+
+
+def daily_shares_of_mix(mix: DataFrame) -> DataFrame:
+    """`daily_shares` straight from the regional_mix fact, without putting its half-hours together first."""
+    return _daily(mix, {fuel: f"if(fuel_id = {number}, double(share_pct), NULL)" for fuel, number in FUEL_IDS.items()})
 
 
 def region_intensity_rank(intensity: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """Mean intensity and share of low half-hours per period and region. Aggregates are ranked among themselves."""
-    groups = _in_periods(intensity, periods).groupBy(*_SUMMARY_KEY)
-    means = groups.agg(
-        *aggregates(periods="count(*)", mean="avg(intensity)", low="count_if(intensity_index IN ('very low', 'low'))")
+    days = intensity.groupBy(*_DAY_KEY).agg(
+        *aggregates(periods="count(*)", total="sum(intensity)", low="count_if(intensity_index IN ('very low', 'low'))")
+    )
+    means = _in_periods(days, periods).groupBy(*_SUMMARY_KEY).agg(
+        *aggregates(periods="sum(periods)", mean="sum(total) / sum(periods)", low="sum(low)")
     )
     return means.join(regions, "region_id").selectExpr(
         *_SUMMARY_KEY,
@@ -88,18 +103,18 @@ def region_intensity_rank(intensity: DataFrame, periods: DataFrame, regions: Dat
 
 def region_summary(
     ranked: DataFrame,
-    shares: DataFrame,
+    days: DataFrame,
     periods: DataFrame,
     regions: DataFrame,
     clean_fuels: Sequence[str] = CLEAN_FUELS,
 ) -> DataFrame:
     """`region_intensity_rank` with each fuel's mean share, and the clean share of what was not imported.
 
-    Each fuel is averaged over the half-hours that report it. The clean share is a ratio of those means, and is null
-    if any of them is.
+    Each fuel is averaged over the half-hours that report it, from the `daily_shares` in `days`. The clean share is a
+    ratio of those means, and is null if any of them is.
     """
-    groups = _in_periods(shares, periods).groupBy(*_SUMMARY_KEY)
-    means = groups.agg(*aggregates(**{fuel: f"avg({fuel})" for fuel in FUELS}))
+    groups = _in_periods(days, periods).groupBy(*_SUMMARY_KEY)
+    means = groups.agg(*aggregates(**{fuel: f"try_divide(sum({fuel}_sum), sum({fuel}_count))" for fuel in FUELS}))
     clean = f"100 * ({' + '.join(clean_fuels)}) / if(abs(100 - imports) > {TOLERANCE}, 100 - imports, NULL)"
     named = ranked.join(regions.select("region_id", "region_name", "country"), "region_id")
     return named.join(means, _SUMMARY_KEY, "left").selectExpr(

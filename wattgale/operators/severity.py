@@ -80,7 +80,8 @@ def with_tails(models: DataFrame, settings: ModelSettings = MODEL, share: str |
 
     cut = sorted_quantile("losses", f"1 - {share or literal(settings.tail_share)}")
     excesses = f"filter(transform(losses, loss -> loss - threshold), excess -> excess > {TOLERANCE} * threshold)"
-    fitted = models.selectExpr(
+    # Models are few bytes and much work, so adaptive execution would otherwise leave them all in one task.
+    fitted = models.repartition(models.sparkSession.sparkContext.defaultParallelism).selectExpr(
         "*", f"if(size(losses) >= {settings.tail_min_losses}, {cut}, NULL) AS threshold", f"{excesses} AS above"
     ).withColumn("fit", fit("above"))
     tail = f"""struct(threshold, bigint(size(above)) AS excesses, fit.shape AS fitted_shape,

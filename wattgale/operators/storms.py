@@ -12,20 +12,24 @@ from wattgale.operators.conform import lists_align
 from wattgale.operators.joins import broadcast_if_small
 from wattgale.operators.quantiles import exact_quantile
 
-_LISTS = ("daily.time", "daily.wind_gusts_10m_max")
+GUST_LISTS = ("daily.time", "daily.wind_gusts_10m_max")
+
+
+def gust_days(feed: DataFrame) -> DataFrame:
+    """Each list position of the feed rows whose lists line up, as its raw time and gust_ms."""
+    aligned = feed.where(lists_align(GUST_LISTS))
+    return aligned.selectExpr("*", f"inline(arrays_zip({', '.join(GUST_LISTS)})) AS (time, gust_ms)")
 
 
 def gust_readings(feed: DataFrame) -> DataFrame:
     """One row per site and day with a real date and a finite gust. Repeats stay."""
-    aligned = feed.where(lists_align(_LISTS))
-    days = aligned.selectExpr("*", f"inline(arrays_zip({', '.join(_LISTS)})) AS (time, gust_ms)")
-    dated = with_columns(days.where(finite("gust_ms")), day=evaluated_once(parse_day("time")))
+    dated = with_columns(gust_days(feed).where(finite("gust_ms")), day=evaluated_once(parse_day("time")))
     return dated.where("day IS NOT NULL").select("region_id", "site_id", "day", "gust_ms")
 
 
 def rejected_gusts(feed: DataFrame) -> DataFrame:
     """The feed rows whose two lists cannot be matched up day by day."""
-    return feed.where(f"NOT {lists_align(_LISTS)}")
+    return feed.where(f"NOT {lists_align(GUST_LISTS)}")
 
 
 def gust_thresholds(gusts: DataFrame, q: float = MODEL.gust_quantile) -> DataFrame:

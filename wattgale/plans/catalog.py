@@ -1,9 +1,17 @@
-"""The warehouse for SQL users: its tables and marts as temporary views, and its time functions."""
+"""The warehouse for SQL users: its tables, marts and checks as temporary views, and its time functions."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from wattgale.functions.columns import literal
+from wattgale.operators.quality import quality_gate
+from wattgale.plans.export import all_checks
 from wattgale.plans.marts import Marts
 from wattgale.plans.warehouse import Warehouse
+from wattgale.session import in_parallel
 
 MART_VIEWS = (
     "warehouse_summary",
@@ -19,17 +27,22 @@ MART_VIEWS = (
 )
 
 
-def register_views(warehouse: Warehouse, marts: Iterable[str] = MART_VIEWS) -> None:
-    """Make the stored tables, some marts and three functions of a UTC time available to `spark.sql`.
+def register_views(warehouse: Warehouse, now: datetime, marts: Sequence[str] = MART_VIEWS) -> None:
+    """Make the stored tables, some marts, the checks and three functions of a UTC time available to `spark.sql`.
 
-    The functions are local_time, local_date_key and local_half_hour. The views show the warehouse as it is now;
-    register them again after a load.
+    The view data_checks has all checks as of `now`, and quality_gate their verdict. The functions are local_time,
+    local_date_key and local_half_hour. The views show the warehouse as it is now; register them again after a load.
     """
-    for name, rows in warehouse.stored_tables().items():
+    facts = warehouse.read()
+    built, checks = Marts(facts), all_checks(facts, now)
+    views = {
+        **warehouse.stored_tables(),
+        **dict(zip(marts, in_parallel(warehouse.spark, (partial(getattr, built, name) for name in marts)))),
+        "data_checks": checks,
+        "quality_gate": quality_gate(checks),
+    }
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    built = Marts(warehouse.read())
-    for name in marts:
-        getattr(built, name).createOrReplaceTempView(name)
 
     functions = {
         "local_time": ("TIMESTAMP_NTZ", f"convert_timezone('UTC', '{warehouse.zone}', utc)"),
@@ -39,3 +52,19 @@ def register_views(warehouse: Warehouse, marts: Iterable[str] = MART_VIEWS) -> N
     for name, (kind, body) in functions.items():
         signature = f"{name}(utc TIMESTAMP_NTZ) RETURNS {kind}"
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def view_contents(spark: SparkSession, marts: Sequence[str] = MART_VIEWS) -> DataFrame:
+    """For every grid and registered mart or check view: its `row_count` and, for the checks, how many are `failing`."""
+    failing = dict.fromkeys(marts) | {"data_checks": "failures > 0", "quality_gate": "NOT may_export"}
+    rows = " UNION ALL ".join(
+        f"SELECT grid_id, '{view}', 1, int({condition or 'NULL'}) FROM {view}" for view, condition in failing.items()
+    )
+    return spark.sql(
+        f"""SELECT grid_id, view_name, sum(is_row) AS row_count,
+                   if(array_contains({literal(marts)}, view_name), NULL, count_if(fails = 1)) AS failing
+            FROM (SELECT grid_id, explode({literal(list(failing))}) AS view_name, 0 AS is_row, 0 AS fails
+                  FROM (SELECT DISTINCT grid_id FROM ledger)
+                  UNION ALL {rows})
+            GROUP BY grid_id, view_name"""
+    )

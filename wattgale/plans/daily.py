@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from wattgale.domain import SOURCES
 from wattgale.functions.columns import aggregates
 from wattgale.operators.freshness import is_settled
-from wattgale.operators.inventory import fact_row_counts
 from wattgale.plans import export
 from wattgale.plans.facts import Facts
 from wattgale.plans.warehouse import Warehouse
@@ -45,7 +44,7 @@ def run_daily(tables: Tables, warehouse: Warehouse, releases: Releases, now: dat
     gate = export.check_and_publish(facts, releases, now)
 
     windows = facts.windows.groupBy("grid_id").agg(*aggregates(windows="count(*)"))
-    rows = fact_row_counts(facts).groupBy("grid_id").agg(*aggregates(fact_rows="sum(row_count)"))
+    rows = facts.row_counts.groupBy("grid_id").agg(*aggregates(fact_rows="sum(row_count)"))
     headline = {
         name: f"max(double(fields['{name}'])) FILTER (WHERE dataset = 'on_track')"
         for name in ("clean_l12m", "projected_pct")

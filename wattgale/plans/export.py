@@ -33,7 +33,7 @@ DATASETS = (*_MART_DATASETS, "data_checks")
 
 def all_checks(facts: Facts, now: datetime) -> DataFrame:
     """The result of every blocking and warning check for every grid."""
-    return quality.run_checks([*quality.blocking_checks(), *quality.warning_checks(now)], facts, facts.grids)
+    return quality.run_checks([*quality.blocking_checks(), *quality.warning_checks(now)], facts.prepared(), facts.grids)
 
 
 def run_and_report_checks(facts: Facts, now: datetime) -> DataFrame:

@@ -1,34 +1,33 @@
 """The star schema as the marts and checks see it, and how it is derived straight from the feeds."""
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping
-
-from pyspark.sql import DataFrame
-
-from wattgale.domain import FACTS, LOCAL_ZONE
-from wattgale.operators import capacity, conform, ledger
-from wattgale.session import shared
-from wattgale.sources.documents import DOCUMENT_SOURCES
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from threading import Lock
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
+from wattgale.functions.columns import aggregates, union_all
+from wattgale.operators import capacity, conform, inventory, ledger, regional
+from wattgale.session import in_parallel, shared
+from wattgale.sources.documents import DOCUMENT_SOURCES, parsed
 from wattgale.sources.storage import materialise
-from wattgale.sources.tables import Tables
-
-# The table that holds the records of each source whose downloads have no body.
-FEEDS = {"regional": "regional_feed", "weather": "weather_feed", "prices": "price_feed", "megawatts": "megawatt_feed"}
+from wattgale.sources.tables import FEEDS, Tables
 
 
 class Facts(Mapping[str, DataFrame]):
     """The eight facts by name, and as "pending" the windows that are not loaded."""
 
-    def __init__(self, windows: DataFrame, regions: DataFrame, zone: str):
+    def __init__(self, windows: DataFrame, zone: str):
         self.windows = windows
-        self.regions = regions
         self.zone = zone
-        self._plans: dict[str, DataFrame] = {}
+        self._made: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._plans:
-            self._plans[name] = self._plan(name)
-        return self._plans[name]
+        return self._once(name, partial(self._plan, name))
 
     def __iter__(self) -> Iterator[str]:
         return iter([*FACTS, "pending"])
@@ -36,11 +35,27 @@ class Facts(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(FACTS) + 1
 
+    def _once(self, key: str, make: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
+
+    def prepared(self, names: Iterable[str] | None = None) -> "Facts":
+        """The same facts, after the small jobs that planning some or all of them takes have run side by side."""
+        in_parallel(self.windows.sparkSession, (partial(self.__getitem__, name) for name in names or self))
+        return self
+
     @property
     def grids(self) -> DataFrame:
         """One row per grid that has a window."""
         return self.windows.select("grid_id").distinct()
 
+    @property
+    @abstractmethod
+    def regions(self) -> DataFrame:
+        """The region dimension."""
+
     @abstractmethod
     def _plan(self, name: str) -> DataFrame:
         """The rows of one table; a KeyError if there is none of that name."""
@@ -54,12 +69,22 @@ class Facts(Mapping[str, DataFrame]):
         """The regional mix with a column per fuel."""
         return conform.shares_of_mix(self["regional_mix"])
 
+    @shared
+    def daily_shares(self) -> DataFrame:
+        """The regional mix added up per day."""
+        return regional.daily_shares_of_mix(self["regional_mix"])
+
+    @shared
+    def row_counts(self) -> DataFrame:
+        """The rows of each window in each fact, as `inventory.count_rows` gives them."""
+        return inventory.count_rows(self.prepared(FACTS))
+
 
 class FeedFacts(Facts):
     """The facts of the downloads in `windows`, computed from the input tables each time they are read."""
 
     def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE):
-        super().__init__(windows, tables["grid_regions"], zone)
+        super().__init__(windows, zone)
         self.tables = tables
 
     @classmethod
@@ -67,22 +92,65 @@ class FeedFacts(Facts):
         """The facts of the newest download of every window."""
         return cls(tables, materialise(ledger.latest_downloads(tables["downloads"]), "windows"), zone)
 
+    @shared
+    def regions(self) -> DataFrame:
+        return self.tables["grid_regions"]
+
+    @shared
+    def extents(self) -> dict[str, Row]:
+        """For each source with windows: how many, their first day, their range of ids and the batches they came in."""
+        arrival = "arrival" if "arrival" in self.windows.columns else "int(NULL)"
+        sources = ledger.of_sources(self.windows, *SOURCES).groupBy("source")
+        figures = aggregates(
+            n_windows="count(*)",
+            first_day="min(window_start)",
+            ids="array(min(download_id), max(download_id))",
+            arrivals=f"flatten(collect_set(array({arrival})))",
+        )
+        return {row.source: row for row in sources.agg(*figures).collect()}
+
+    def _current(self, join: Callable[..., DataFrame], table: str, source: str) -> DataFrame:
+        """A source's rows of an input table. Only its windows' batches are read, and there only their range of ids."""
+        if not (extent := self.extents.get(source)):
+            return join(self.tables[table].limit(0), self.windows, source, n_windows=0)
+        rows = self.tables.of_arrivals(extent.arrivals)[table].where(F.col("download_id").between(*extent.ids))
+        return join(rows, self.windows, source, n_windows=extent.n_windows)
+
     def records(self, source: str) -> DataFrame:
         """The feed rows of a source's downloads."""
-        return ledger.current_records(self.tables[FEEDS[source]], self.windows, source)
+        return self._current(ledger.current_records, FEEDS[source], source)
 
-    def documents(self, *sources: str) -> DataFrame:
-        """The downloads of some sources, with their bodies."""
-        return ledger.current_documents(self.tables["downloads"], self.windows, *sources)
+    def parse_documents(self, source: str) -> DataFrame:
+        """A source's downloads with their typed `document` and the `reason`, if any, why it cannot be loaded."""
+        downloads = self._current(ledger.current_documents, "downloads", source)
+        return conform.with_failure(parsed(downloads, source), source)
+
+    def documents(self, source: str) -> DataFrame:
+        """`parse_documents` written out, so that the facts and the failures come from one parse."""
+        return self._once(f"{source} documents", lambda: materialise(self.parse_documents(source), "documents"))
+
+    def failures(self, *sources: str) -> DataFrame:
+        """The windows of some document sources that cannot be loaded, with the `reason`."""
+        documents = in_parallel(self.tables.spark, (partial(self.documents, source) for source in sources))
+        columns = ("grid_id", "source", "window_start", "download_id", "reason")
+        return union_all(rows.select(*columns) for rows in documents).where("reason IS NOT NULL")
 
     @shared
     def _accepted_regional(self) -> DataFrame:
-        return conform.accepted_regional(self.records("regional"), self.zone)
+        records = self.records("regional")
+        # Readable times sort as text, so this bound reaches the scan of the largest feed.
+        if extent := self.extents.get("regional"):
+            records = records.where(F.col("period_from") >= str(extent.first_day))
+        return conform.accepted_regional(records, self.zone)
 
     @shared
     def regional_shares(self) -> DataFrame:
         return conform.regional_shares(self._accepted_regional)
 
+    @shared
+    def daily_shares(self) -> DataFrame:
+        return regional.daily_shares(self.regional_shares)
+
     def _plan(self, name: str) -> DataFrame:
         match name:
             case "national_intensity":
@@ -100,11 +168,15 @@ class FeedFacts(Facts):
             case "generation":
                 return conform.generation(self.records("megawatts"), self.zone)
             case "capacity":
-                return capacity.capacity_fact(self.documents("capacity"))
+                return capacity.capacity_fact(self.documents("capacity").where("reason IS NULL"))
             case "pending":
-                return conform.failed_documents(self.documents(*DOCUMENT_SOURCES))
+                return self.failures(*DOCUMENT_SOURCES)
         raise KeyError(name)
 
+    def arranged(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A fact after a shuffle by grid and window. The mix goes through it while it has one row for all fuels."""
+        return conform.regional_mix(arrange(self.regional_shares)) if name == "regional_mix" else arrange(self[name])
+
     def rejected(self, source: str) -> DataFrame | None:
         """The feed rows of a source that cannot be loaded as they stand, if it has rules for that."""
         match source:

@@ -32,7 +32,7 @@ class Marts:
 
     @shared
     def warehouse_summary(self) -> DataFrame:
-        return inventory.warehouse_summary(self.facts, self.facts.windows)
+        return inventory.warehouse_summary(self.facts.row_counts, self.facts.windows, self.latest_periods)
 
     @shared
     def latest_periods(self) -> DataFrame:
@@ -69,7 +69,7 @@ class Marts:
 
     def _summary(self, facts: Facts, periods: DataFrame) -> DataFrame:
         ranked = regional.region_intensity_rank(facts["regional_intensity"], periods, facts.regions)
-        return regional.region_summary(ranked, facts.regional_shares, periods, facts.regions, self.clean_fuels)
+        return regional.region_summary(ranked, facts.daily_shares, periods, facts.regions, self.clean_fuels)
 
     @shared
     def region_summary(self) -> DataFrame:

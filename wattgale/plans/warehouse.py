@@ -1,7 +1,7 @@
 """The stored warehouse: a ledger, four dimensions and eight facts in Parquet.
 
     <root>/ledger/version=N, <root>/dim_*/version=N    replaced whole
-    <root>/<fact>/load=<id>                             the rows that one load wrote
+    <root>/<fact>/load=<id>/window_year=<year>          the rows that one load wrote, in order of grid and time
     <root>/rejected/<source>/load=<id>                  the feed rows that it set aside
 
 A load appends the rows of its windows and then records in the ledger that those windows now live in it. That one
@@ -10,6 +10,7 @@ a load that stops half way leaves nothing to undo, and no load rewrites or remov
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
@@ -19,21 +20,22 @@ from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates, literal, union_all, with_columns
-from wattgale.operators import conform, constraints, dimensions, freshness, ledger
+from wattgale.operators import constraints, dimensions, freshness, inventory, ledger
 from wattgale.operators.joins import broadcast_if_small
-from wattgale.plans.facts import FEEDS, Facts, FeedFacts
+from wattgale.plans.facts import Facts, FeedFacts
 from wattgale.session import in_parallel, shared
 from wattgale.sources.documents import DOCUMENT_SOURCES
 from wattgale.sources.storage import SnapshotTable, children, empty_table, exists, materialise
 from wattgale.sources.tables import SCHEMAS, Tables
 
-# After the download's own columns: why its load failed, the load that holds the window's rows, and the earlier loads
-# that still hold replaced rows of it.
+# After the download's own columns: the batch it came in, why its load failed, the load that holds the window's rows,
+# how many those are, and the earlier loads that still hold replaced rows of it.
 LEDGER_SCHEMA = (
     "grid_id BIGINT, source STRING, window_start DATE, window_end DATE, download_id BIGINT, compressed_bytes BIGINT, "
-    "fetched_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, failure STRING, load_id STRING, replaced_loads ARRAY<STRING>"
+    "fetched_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, arrival INT, failure STRING, load_id STRING, "
+    "row_counts ARRAY<STRUCT<fact: STRING, row_count: BIGINT>>, replaced_loads ARRAY<STRING>"
 )
-_LOAD_STATE = ("failure", "load_id", "replaced_loads")
+_LOAD_STATE = ("failure", "load_id", "row_counts", "replaced_loads")
 
 _DIMENSION_SCHEMAS = {
     "dim_date": (
@@ -41,8 +43,8 @@ _DIMENSION_SCHEMAS = {
         "is_weekend BOOLEAN, season STRING"
     ),
     "dim_region": SCHEMAS["grid_regions"],
-    "dim_weather_point": "point_id BIGINT",
-    "dim_fuel": "fuel_id INT, fuel STRING, is_clean BOOLEAN",
+    "dim_weather_point": dimensions.WEATHER_POINTS.schema,
+    "dim_fuel": dimensions.FUEL_TYPES.schema,
 }
 _LOAD = "load="
 
@@ -51,6 +53,16 @@ def _stored_schema(fact: str) -> str:
     return f"{FACTS[fact].schema}, window_start DATE"
 
 
+def _by_year_and_grid(rows: DataFrame) -> DataFrame:
+    """Bring each year of each grid together, so that its days lie in one file. Spark splits one that is too large."""
+    return with_columns(rows, window_year="year(window_start)").hint("rebalance", "window_year", "grid_id")
+
+
+def _write_load(rows: DataFrame, fact: str, folder: str) -> None:
+    dated = with_columns(rows, window_year="year(window_start)")
+    dated.sortWithinPartitions("window_year", *FACTS[fact].columns[:2]).write.parquet(folder, partitionBy="window_year")
+
+
 class Warehouse:
     """A warehouse under `root`. It holds all facts, or always the same few that `facts` names. One writer at a time."""
 
@@ -68,36 +80,59 @@ class Warehouse:
         """Where one load keeps its rows of a table."""
         return f"{self.root}/{table}/{_LOAD}{load_id}"
 
-    def set_up(self, tables: Tables) -> None:
-        """Create the ledger and facts if absent, refresh three dimensions and add missing days to the fourth."""
+    def read_loads(self, fact: str, load_ids: Sequence[str]) -> DataFrame:
+        """All the rows that some loads wrote to a fact, also replaced ones, with their `load` and `window_year`."""
+        schema = f"{_stored_schema(fact)}, load STRING, window_year INT"
+        if not load_ids:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{fact}")
+        return reader.parquet(*(self.load_folder(fact, load_id) for load_id in load_ids))
+
+    def set_up(self, tables: Tables, fuels: DataFrame | None = None, weather_points: DataFrame | None = None) -> None:
+        """Create the ledger and facts if absent, refresh three dimensions and add missing days to the fourth.
+
+        `fuels` and `weather_points` replace those dimensions whole, after both have been validated; `dimensions` says
+        which columns they may have. Without them, the standard fuels and the feed's points are stored, and whatever
+        was given earlier is kept.
+        """
+        given = {
+            "dim_fuel": fuels and dimensions.FUEL_TYPES.validated(fuels),
+            "dim_weather_point": weather_points and dimensions.WEATHER_POINTS.validated(weather_points),
+        }
 
         def create_fact(name: str) -> None:
             empty_table(self.spark, _stored_schema(name)).write.parquet(self.load_folder(name, "empty"))
 
-        def extend_calendar(stored: SnapshotTable) -> None:
-            missing = dimensions.calendar(self.spark).join(stored.read(), "date_key", "left_anti")
-            if not stored.current() or not missing.isEmpty():
-                stored.replace(stored.read().unionByName(missing))
+        def store(name: str, members: DataFrame) -> None:
+            table = self.dimensions[name]
+            stored = table.read_or_empty()
+            missing = members.join(stored, members.columns[0], "left_anti")
+            if given.get(name):
+                table.replace(given[name])
+            elif name != "dim_date" or not table.current() or not missing.isEmpty():
+                table.replace(union_all([stored, missing]))
 
         tasks = [
-            partial(extend_calendar, self.dimensions["dim_date"]),
+            partial(store, "dim_date", dimensions.calendar(self.spark)),
             partial(self.dimensions["dim_region"].replace, tables["grid_regions"]),
-            partial(self.dimensions["dim_weather_point"].replace, dimensions.weather_points(tables["weather_feed"])),
-            partial(self.dimensions["dim_fuel"].replace, dimensions.fuels(self.spark)),
+            partial(store, "dim_weather_point", dimensions.weather_points(tables["weather_feed"])),
+            partial(store, "dim_fuel", dimensions.fuels(self.spark)),
             *(partial(create_fact, name) for name in self.fact_names if not exists(self.spark, f"{self.root}/{name}")),
         ]
         if not self.ledger.current():
-            tasks.append(partial(self.ledger.replace, self.ledger.read()))
+            tasks.append(partial(self.ledger.replace, self.ledger.read_or_empty()))
         in_parallel(self.spark, tasks)
 
     def log(self, downloads: DataFrame) -> None:
         """Enter downloads in the ledger. Windows that are new, or that have a newer download now, become pending."""
-        self.ledger.replace(ledger.upsert(self.ledger.read(), downloads, keep=_LOAD_STATE))
+        self.ledger.replace(ledger.upsert(self.ledger.read_or_empty(), downloads, keep=_LOAD_STATE, carry=["arrival"]))
 
     def begin_load(self, tables: Tables, only: str = "true") -> "Load":
         """Start loading the pending windows whose downloads are in `tables` and whose ledger rows meet `only`."""
         sources = {FACTS[name].source for name in self.fact_names}
         pending = ledger.of_sources(self.ledger.read(), *sources).where(f"loaded_at IS NULL AND ({only})")
+        if tables.arrivals:
+            tables = tables.of_arrivals([row.arrival for row in pending.select("arrival").distinct().collect()])
         return Load(self, tables, pending.join(tables["downloads"], "download_id", "left_semi"))
 
     def load(self, tables: Tables, now: datetime, only: str = "true") -> None:
@@ -109,9 +144,7 @@ class Warehouse:
 
     def read(self) -> "StoredFacts":
         """The facts as the ledger stands now. Later loads do not change what they return."""
-        if not self.ledger.current():
-            raise FileNotFoundError(f"there is no warehouse in {self.root}")
-        return StoredFacts(self, self.ledger.read(), self.dimensions["dim_region"].read())
+        return StoredFacts(self, self.ledger.read())
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """Every table of the warehouse by name."""
@@ -123,10 +156,10 @@ class Warehouse:
         }
 
     def compact(self) -> None:
-        """Copy the current rows of every fact into two new loads, of settled and of open windows, in order of time.
+        """Copy the current rows of every fact into two new loads, of settled and of open windows.
 
-        Reading them then needs no join, and a mart of the last 12 months skips the files of earlier years. Only open
-        windows are expected to be replaced again, so the large load stays that way.
+        Reading them then takes fewer files and no join. Only open windows are expected to be replaced again, so the
+        large load stays that way.
         """
         version, facts, run = self.ledger.current(), self.read(), uuid.uuid4().hex
         is_open = f"loaded_at IS NULL OR NOT {freshness.is_settled()}"
@@ -134,10 +167,7 @@ class Warehouse:
         def rewrite(name: str, part: str, join_type: str) -> None:
             open_windows = ledger.of_sources(facts.windows, FACTS[name].source).where(is_open)
             rows = facts[name].join(broadcast_if_small(open_windows), ["grid_id", "window_start"], join_type)
-            order = ["window_start", *FACTS[name].columns[:3]]
-            # The reading task is part of the range key, so that even identical rows can be split over several files.
-            ranged = rows.repartitionByRange(*order, F.spark_partition_id())
-            ranged.sortWithinPartitions(*order).write.parquet(self.load_folder(name, f"{run}-{part}"))
+            _write_load(_by_year_and_grid(rows), name, self.load_folder(name, f"{run}-{part}"))
 
         parts = (("settled", "left_anti"), ("open", "left_semi"))
         in_parallel(self.spark, (partial(rewrite, name, *part) for name in self.fact_names for part in parts))
@@ -145,6 +175,17 @@ class Warehouse:
         self.ledger.require_current(version)
         self.ledger.replace(with_columns(facts.windows, load_id=moved, replaced_loads="CAST(NULL AS ARRAY<STRING>)"))
 
+    def footprint(self) -> DataFrame:
+        """Per grid and fact, the `stored_rows` that a reader goes through, replaced ones too, and their `files`."""
+        loads = self.read().loads
+
+        def measured(name: str) -> DataFrame:
+            rows = with_columns(self.read_loads(name, list(loads[FACTS[name].source])), file="input_file_name()")
+            figures = aggregates(fact=f"'{name}'", stored_rows="count(*)", files="count(DISTINCT file)")
+            return rows.groupBy("grid_id").agg(*figures)
+
+        return union_all(map(measured, self.fact_names))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current ledger no longer needs. A retention job may remove them while no job runs."""
         facts = self.read()
@@ -162,19 +203,11 @@ class Load:
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
         self._ledger_version = warehouse.ledger.current()
-        self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS), "pending-windows")
-        id_ranges = dict(
-            self._windows.groupBy("source").agg(F.expr("array(min(download_id), max(download_id))")).collect()
-        )
-        self.sources = list(id_ranges)
-        self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in id_ranges}
-        # The range of pending ids reaches the Parquet scan, so a daily load skips the feeds' older row groups.
-        narrowed = {
-            feed: tables[feed].where(F.col("download_id").between(*id_ranges[source]))
-            for source, feed in FEEDS.items()
-            if source in id_ranges
-        }
-        self._facts = FeedFacts(tables.replacing(**narrowed), self._windows, warehouse.zone)
+        self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS, "arrival"), "pending-windows")
+        self._facts = FeedFacts(tables, self._windows, warehouse.zone)
+        self.sources = list(self._facts.extents)
+        self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in self.sources}
+        self._written: dict[str, DataFrame] = {}
 
     def write(self, facts: Sequence[str]) -> None:
         """Write the windows' rows of some facts, and set aside the feed rows of their sources that are rejected."""
@@ -184,8 +217,9 @@ class Load:
         in_parallel(self._warehouse.spark, tasks)
 
     def _write_fact(self, name: str) -> None:
-        rows = constraints.enforce(self._facts[name], FACTS[name])
-        rows.write.parquet(self._warehouse.load_folder(name, self.id))
+        rows = constraints.enforce(self._facts.arranged(name, _by_year_and_grid), FACTS[name])
+        _write_load(rows, name, self._warehouse.load_folder(name, self.id))
+        self._written[name] = self._warehouse.read_loads(name, [self.id])
         self._unwritten.remove(name)
 
     def _set_aside(self, source: str) -> None:
@@ -193,13 +227,21 @@ class Load:
             rejected.write.parquet(self._warehouse.load_folder(f"rejected/{source}", self.id))
 
     def commit(self, now: datetime) -> None:
-        """Mark the windows as loaded at `now` and living in this load; for the failed ones, record the reason."""
+        """Mark the windows as loaded at `now` and living in this load; for the failed ones, record the reason.
+
+        The rows that were written are counted from their files, so that reports need not count all history again.
+        """
         if self._unwritten:
             raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
         self._warehouse.ledger.require_current(self._ledger_version)
-        outcomes = self._windows.selectExpr("download_id", "true AS attempted")
+        counts = inventory.count_rows(self._written or {"capacity": self._warehouse.read_loads("capacity", [])})
+        outcomes = self._windows.join(
+            counts.groupBy(*ledger.WINDOW_KEY).agg(*aggregates(written="collect_list(struct(fact, row_count))")),
+            ledger.WINDOW_KEY,
+            "left",
+        ).selectExpr("download_id", "true AS attempted", "written")
         if documented := [source for source in self.sources if source in DOCUMENT_SOURCES]:
-            failed = conform.failed_documents(self._facts.documents(*documented))
+            failed = self._facts.failures(*documented)
             outcomes = outcomes.join(failed.select("download_id", "reason"), "download_id", "left")
         else:
             outcomes = outcomes.selectExpr("*", "string(NULL) AS reason")
@@ -211,18 +253,27 @@ class Load:
             loaded_at=f"if({loaded}, {literal(now)}, loaded_at)",
             failure="if(attempted, reason, failure)",
             load_id=f"if({loaded}, '{self.id}', load_id)",
+            row_counts=f"if({loaded}, written, row_counts)",
             replaced_loads=f"if({loaded}, {with_earlier_load}, replaced_loads)",
         )
-        self._warehouse.ledger.replace(updated.selectExpr(*ledger.LEDGER_COLUMNS, *_LOAD_STATE))
+        self._warehouse.ledger.replace(updated.selectExpr(*ledger.LEDGER_COLUMNS, "arrival", *_LOAD_STATE))
 
 
 class StoredFacts(Facts):
     """The facts that one version of the ledger points to."""
 
-    def __init__(self, warehouse: Warehouse, windows: DataFrame, regions: DataFrame):
-        super().__init__(windows, regions, warehouse.zone)
+    def __init__(self, warehouse: Warehouse, windows: DataFrame):
+        super().__init__(windows, warehouse.zone)
         self._warehouse = warehouse
 
+    @shared
+    def regions(self) -> DataFrame:
+        return self._warehouse.dimensions["dim_region"].read()
+
+    @shared
+    def row_counts(self) -> DataFrame:
+        return self.windows.selectExpr(*ledger.WINDOW_KEY, "inline(row_counts)")
+
     @shared
     def loads(self) -> dict[str, dict[str, bool]]:
         """By source, the loads that hold current rows, and for each whether it also holds replaced ones."""
@@ -235,45 +286,63 @@ class StoredFacts(Facts):
             loads[row.source][row.load_id] = row.is_mixed
         return loads
 
-    def _read_loads(self, name: str, load_ids: Sequence[str]) -> DataFrame:
-        warehouse, schema = self._warehouse, f"{_stored_schema(name)}, load STRING"
-        if not load_ids:
-            return empty_table(warehouse.spark, schema)
-        reader = warehouse.spark.read.schema(schema).option("basePath", f"{warehouse.root}/{name}")
-        return reader.parquet(*(warehouse.load_folder(name, load_id) for load_id in load_ids))
+    def current_rows(self, name: str) -> DataFrame:
+        """A fact with the `window_year` of its folders.
 
-    def _plan(self, name: str) -> DataFrame:
-        """Loads that are wholly current are read as they are; only the others are joined to the replaced windows."""
-        if name == "pending":
-            return ledger.of_sources(self.windows, *SOURCES).where("loaded_at IS NULL")
+        Loads that are wholly current are read as they are; only the others are joined to the replaced windows.
+        """
         if name not in self._warehouse.fact_names:
             raise KeyError(name)
-        source = FACTS[name].source
-        rows = self._read_loads(name, [load for load, is_mixed in self.loads[source].items() if not is_mixed])
+        source, read = FACTS[name].source, partial(self._warehouse.read_loads, name)
+        rows = read([load for load, is_mixed in self.loads[source].items() if not is_mixed])
         if mixed := [load for load, is_mixed in self.loads[source].items() if is_mixed]:
             of_source = ledger.of_sources(self.windows, source)
             replaced = of_source.selectExpr("grid_id", "window_start", "explode(replaced_loads) AS load")
-            kept = self._read_loads(name, mixed).join(broadcast_if_small(replaced), replaced.columns, "left_anti")
-            rows = union_all([rows, kept])
+            rows = union_all([rows, read(mixed).join(broadcast_if_small(replaced), replaced.columns, "left_anti")])
         return rows.drop("load")
 
+    def _plan(self, name: str) -> DataFrame:
+        if name == "pending":
+            return ledger.of_sources(self.windows, *SOURCES).where("loaded_at IS NULL")
+        return self.current_rows(name).drop("window_year")
+
     def only(self, windows: DataFrame) -> Facts:
         return _StoredWindows(self, windows)
 
 
 class _StoredWindows(Facts):
-    """Some windows of the stored facts. The earliest start among them reaches the scan, which skips older data."""
+    """Some windows of the stored facts.
+
+    Only the folders of their years are read, each with its own range of grids and first day pushed into the scan. So a
+    grid whose history ends early costs its own last months, and not the years since.
+    """
 
     def __init__(self, stored: StoredFacts, windows: DataFrame):
-        super().__init__(windows, stored.regions, stored.zone)
+        super().__init__(windows, stored.zone)
         self._stored = stored
-        self._earliest = dict(windows.groupBy("source").agg(F.min("window_start")).collect())
+        years = windows.groupBy("source", F.year("window_start").alias("year"))
+        grids = {"low": "min(grid_id)", "high": "max(grid_id)"}
+        figures = aggregates(n_windows="count(*)", first_day="min(window_start)", **grids)
+        self._years = years.agg(*figures).collect()
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._stored.regions
 
     def _plan(self, name: str) -> DataFrame:
-        source = FACTS[name].source
-        recent = self._stored[name].where(F.col("window_start") >= self._earliest.get(source))
-        chosen = broadcast_if_small(ledger.of_sources(self.windows, source))
-        return recent.join(chosen, ["grid_id", "window_start"], "left_semi")
+        source, stored, alike = FACTS[name].source, self._stored.current_rows(name), defaultdict(list)
+        for year in sorted(year for year in self._years if year.source == source):
+            alike[year.low, year.high].append(year)
+        scans = [
+            stored.where(F.col("window_year").isin([year.year for year in years]))
+            .where(F.col("grid_id").between(*grids))
+            .where(F.col("window_start") >= years[0].first_day)
+            for grids, years in alike.items()
+        ]
+        n_windows = sum(year.n_windows for years in alike.values() for year in years)
+        chosen = broadcast_if_small(ledger.of_sources(self.windows, source), rows=n_windows)
+        rows = union_all(scans or [stored.limit(0)]).drop("window_year")
+        return rows.join(chosen, ["grid_id", "window_start"], "left_semi")
 
     def only(self, windows: DataFrame) -> Facts:
         return self._stored.only(windows)

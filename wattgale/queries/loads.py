@@ -61,4 +61,4 @@ def load_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def melt_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity scenarios behind `load_capacity`, as one row per record and year."""
-    return capacity.melt_capacity(feed_facts(spark, data_dir).documents("capacity")).drop("window_start")
+    return capacity.melt_capacity(feed_facts(spark, data_dir).parse_documents("capacity")).drop("window_start")

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgale.operators import quality
+from wattgale.functions.columns import union_all
+from wattgale.operators import quality, rejections
 from wattgale.plans import audit, export
 from wattgale.queries import AS_OF, feed_facts
 
@@ -12,13 +13,13 @@ from wattgale.queries import AS_OF, feed_facts
 def blocking_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six checks whose failure stops a grid's export."""
     facts = feed_facts(spark, data_dir)
-    return quality.run_checks(quality.blocking_checks(), facts, facts.grids)
+    return quality.run_checks(quality.blocking_checks(), facts.prepared(), facts.grids)
 
 
 def warning_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The eight checks that report gaps and oddities without stopping the export."""
     facts = feed_facts(spark, data_dir)
-    return quality.run_checks(quality.warning_checks(now), facts, facts.grids)
+    return quality.run_checks(quality.warning_checks(now), facts.prepared(), facts.grids)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -45,3 +46,15 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-hours and hours behind the coverage and mix-total checks."""
     return quality.incomplete_periods(feed_facts(spark, data_dir))
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weather, price and gust records the loaders leave out, per grid or site and reason."""
+    facts = feed_facts(spark, data_dir)
+    return union_all(
+        [
+            rejections.weather(facts.records("weather")),
+            rejections.prices(facts.records("prices"), facts.regions),
+            rejections.gusts(facts.tables["gust_feed"]),
+        ]
+    )

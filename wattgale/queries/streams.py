@@ -35,7 +35,7 @@ def latest_clean_share(spark: SparkSession, data_dir: str) -> DataFrame:
     consume = partial(live_share.update_shares, f"{root}/landing", f"{root}/progress", table)
     feed = Tables(spark, data_dir)["regional_feed"].drop("intensity")
     replay(feed, f"{root}/landing", ["download_id", "period_from"], consume)
-    return table.read()
+    return table.read_or_empty()
 
 
 def stream_flood_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def stream_flood_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     table = flood_counts.count_table(spark, f"{root}/counts")
     consume = partial(flood_counts.update_counts, f"{root}/landing", f"{root}/progress", hazards.areas, table)
     replay(hazards.warnings.drop("office", "name"), f"{root}/landing", ["issued", "code"], consume)
-    return table.read().drop("batch_id")
+    return table.read_or_empty().drop("batch_id")

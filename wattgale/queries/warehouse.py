@@ -3,12 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattgale.domain import SOURCES
 from wattgale.functions.columns import aggregates, union_all
 from wattgale.operators import inventory, ledger
-from wattgale.plans import daily, export
+from wattgale.plans import catalog, daily, export
 from wattgale.plans.facts import FeedFacts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.queries import AS_OF
@@ -47,7 +46,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     warehouse.log(tables["downloads"])
     warehouse.load(tables, now)
     facts = warehouse.read()
-    return inventory.load_report(facts, facts.windows)
+    return inventory.load_report(facts.row_counts, facts.windows)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -75,7 +74,7 @@ def resume_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
     at_stop = ledger.ledger_status(restarted.ledger.read()).selectExpr("grid_id", "source", "not_loaded AS at_stop")
     restarted.load(tables, now)
     facts = restarted.read()
-    at_end = inventory.warehouse_status(facts, facts.windows).where(F.col("source").isin(*SOURCES))
+    at_end = inventory.warehouse_status(inventory.count_rows(facts), ledger.of_sources(facts.windows, *SOURCES))
     return at_end.join(at_stop, ["grid_id", "source"]).selectExpr(
         "grid_id",
         "source",
@@ -87,14 +86,19 @@ def resume_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> Da
 
 
 def compact_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Load the downloads in two steps, compact away the replaced rows, and count what each grid and fact holds."""
+    """Load the downloads in two steps and compact. Reports current rows, and stored rows and files before and after."""
     tables, warehouse = Tables(spark, data_dir), _new_warehouse(spark)
     for step in ("loaded_at IS NOT NULL", "loaded_at IS NULL"):
         warehouse.log(tables["downloads"].where(step))
         warehouse.load(tables, now)
+    before = warehouse.footprint()
     warehouse.compact()
     facts = warehouse.read()
-    return inventory.load_report(facts, facts.windows)
+    report = inventory.load_report(inventory.count_rows(facts), facts.windows)
+    for moment, footprint in (("before", before), ("after", warehouse.footprint())):
+        names = {name: f"{name}_{moment}" for name in ("stored_rows", "files")}
+        report = report.join(footprint.withColumnsRenamed(names), ["grid_id", "fact"], "left")
+    return report.fillna(0)
 
 
 def export_marts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -115,4 +119,13 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid and source, the windows held and waiting, and the fact rows of the downloads loaded so far."""
     tables = Tables(spark, data_dir)
     loaded = FeedFacts.of_latest(tables.replacing(downloads=tables["downloads"].where("loaded_at IS NOT NULL")))
-    return inventory.warehouse_status(loaded, ledger.latest_downloads(tables["downloads"]))
+    return inventory.warehouse_status(loaded.row_counts, ledger.latest_downloads(tables["downloads"]))
+
+
+def warehouse_views(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Load a warehouse, open it to SQL, and count each grid's rows in nine marts, the checks and the gate by name."""
+    warehouse = _new_warehouse(spark)
+    daily.bring_up_to_date(Tables(spark, data_dir), warehouse, now)
+    marts = [name for name in catalog.MART_VIEWS if name != "area_prices"]
+    catalog.register_views(warehouse, now, marts)
+    return catalog.view_contents(spark, marts)

@@ -1,120 +1,134 @@
-"""Turning an archive of raw files, as the publishers send them, into the input tables.
+"""Turning an archive of raw files, as the publishers send them, into the downloads and feed tables.
 
 Each file is one JSON document and is parsed by the task that reads it. Nothing is shuffled.
 """
 
+import zlib
 from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.domain import FUELS, SOURCES
-from wattgale.functions.columns import with_columns
+from wattgale.functions.columns import evaluated_once, literal, one_of, with_columns
+from wattgale.functions.json_text import read_json
 from wattgale.functions.timekeys import parse_day
 from wattgale.sources import tables
-from wattgale.sources.documents import DOCUMENT_SOURCES
+from wattgale.sources.documents import DOCUMENT_SOURCES, OUTLINE
 
-_STRICT = {"mode": "FAILFAST", "multiLine": "true"}
+CSV_TABLES = ("flood_warnings", "grid_regions", "loss_events", "tariff_products")
+
+_PATH = literal(r"\A(?:_unsettled/)?([^/]+)/([^/]{10})\.json\z")
 _MEGAWATT_COLUMNS = (*FUELS, "wind_emb")
 
 _REGION = f"STRUCT<regionid: BIGINT, intensity: {tables.REGIONAL_INTENSITY_TYPE}, generationmix: {tables.MIX_TYPE}>"
 _MEGAWATT_RECORD = f"STRUCT<DATETIME: STRING, {', '.join(f'{name.upper()}: STRING' for name in _MEGAWATT_COLUMNS)}>"
-_PRICE_PART = f"STRUCT<product: STRING, `from`: DATE, `to`: DATE, regions: MAP<STRING, {tables.RATES_TYPE}>>"
-_FEED_DOCUMENTS = {
-    "regional": f"STRUCT<data: ARRAY<STRUCT<`from`: STRING, regions: ARRAY<{_REGION}>>>>",
-    "weather": f"ARRAY<STRUCT<hourly: {tables.HOURLY_TYPE}>>",
-    "prices": f"STRUCT<parts: ARRAY<{_PRICE_PART}>>",
-    "megawatts": f"STRUCT<result: STRUCT<records: ARRAY<{_MEGAWATT_RECORD}>>>",
+_PRICE_PART = f"STRUCT<product: STRING, `from`: STRING, `to`: STRING, regions: MAP<STRING, {tables.RATES_TYPE}>>"
+
+# For each source: the schema of its documents, and the way to the list that a document must hold.
+_OUTER_LISTS = {
+    "national": (OUTLINE, ".data"),
+    "generation": (OUTLINE, ".data"),
+    "capacity": (OUTLINE, ".adequacy"),
+    "regional": (f"data ARRAY<STRUCT<`from`: STRING, regions: ARRAY<{_REGION}>>>", ".data"),
+    "weather": (f"ARRAY<STRUCT<hourly: {tables.HOURLY_TYPE}>>", ""),
+    "prices": (f"parts ARRAY<{_PRICE_PART}>", ".parts"),
+    "megawatts": (f"result STRUCT<records: ARRAY<{_MEGAWATT_RECORD}>>", ".result.records"),
 }
 
 
-def _shaped_as(rows: DataFrame, table: str) -> DataFrame:
-    return rows.select(*tables.columns(table))
-
-
-def read_downloads(spark: SparkSession, folders: Sequence[str], aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """A download for every file `[grid=<id>/]<source>/<window start>*.json` under some folders, with its whole text.
+def read_files(
+    spark: SparkSession,
+    folders: Sequence[str],
+    aliases: Mapping[str, str] | None = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Every file `[grid=<id>/]<source>/<window start>*.json` under some folders, as a row of archive_files.
 
-    Files outside a `grid=` folder belong to grid 1. A file was fetched when it was last modified, so of a provisional
-    and a settled copy the later one counts. Its size stands in for compressed_bytes. `aliases` maps folder names to
-    source names.
+    Files outside a `grid=` folder belong to grid 1. A file that is written again gets a new id. `aliases` maps folder
+    names to source names. Files modified before `since` (UTC) are not opened.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    described = files.load(list(folders)).selectExpr(
-        "xxhash64(path, modificationTime) AS download_id",
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = reader.load(list(folders))
+    described = (files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC)) if since else files).selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
         r"coalesce(try_cast(regexp_extract(path, '/grid=([0-9]+)/') AS BIGINT), 1) AS grid_id",
         "split_part(path, '/', -2) AS source",
-        "left(split_part(path, '/', -1), 10) AS start_text",
-        "length AS compressed_bytes",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS loaded_at",
+        "left(split_part(path, '/', -1), 10) AS day",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
         "string(content) AS body",
     )
     named = described.replace(dict(aliases), subset=["source"]) if aliases else described
-    dated = with_columns(named, window_start=parse_day("start_text")).where("window_start IS NOT NULL")
-    stepped = (source for source in SOURCES.values() if source.step)
-    ends = " ".join(f"WHEN '{source.name}' THEN window_start + INTERVAL {source.step}" for source in stepped)
-    return _shaped_as(with_columns(dated, window_end=f"CASE source {ends} ELSE date(fetched_at) END"), "downloads")
+    return with_columns(named, path="concat(source, '/', day, '.json')").select(*tables.columns("archive_files"))
 
 
-def unpack_feeds(downloads: DataFrame) -> dict[str, DataFrame]:
-    """Split `read_downloads` into the downloads table and the four feed tables.
+def with_windows(files: DataFrame, today: date) -> DataFrame:
+    """Add the source, window_start and window_end that a file's path names; null unless it is a window up to today."""
+    ends = []
+    for source in SOURCES.values():
+        origin, step = literal(source.origin), f"INTERVAL {source.step}"
+        last = literal(max(source.origin, today))
+        starts = f"sequence({origin}, {last}, {step})" if source.step else f"array({origin})"
+        end = f"start + {step}" if source.step else "date(modified_at)"
+        ends.append(f"WHEN named = '{source.name}' AND array_contains({starts}, start) THEN {end}")
+    parts = with_columns(files, named=f"regexp_extract(path, {_PATH}, 1)", day=f"regexp_extract(path, {_PATH}, 2)")
+    dated = parts.selectExpr("*", f"{parse_day('day')} AS start", f"CASE {' '.join(ends)} END AS window_end")
+    known = with_columns(dated, source="nvl2(window_end, named, NULL)", window_start="nvl2(window_end, start, NULL)")
+    return known.select(*files.columns, "source", "window_start", "window_end")
 
-    The feed tables cannot mark a download as broken, so a malformed document of their sources fails the job instead
-    of passing as an empty window.
-    """
-
-    def parsed(source: str) -> DataFrame:
-        document = F.from_json("body", _FEED_DOCUMENTS[source], _STRICT).alias("document")
-        return downloads.where(F.col("source") == source).select("download_id", "grid_id", document)
-
-    periods = parsed("regional").selectExpr("*", "inline(document.data) AS (period_from, regions)")
-    points = parsed("weather").selectExpr("*", "posexplode(document.hourly) AS (position, hourly)")
-    letters = """flatten(transform(document.parts, part -> transform(map_entries(coalesce(part.regions, map())),
-        entry -> struct(part.product AS product, part.from AS valid_from, part.to AS valid_to,
-                        entry.key AS tariff_letter, entry.value AS rates))))"""
-    entries = parsed("prices").selectExpr("*", f"posexplode({letters}) AS (position, entry)")
-    megawatts = f"inline(document.result.records) AS (period_from, {', '.join(_MEGAWATT_COLUMNS)})"
-    unpacked = {
-        "downloads": downloads.withColumn("body", F.when(F.col("source").isin(*DOCUMENT_SOURCES), F.col("body"))),
-        "regional_feed": periods.selectExpr("*", "inline(regions) AS (region_id, intensity, generationmix)"),
-        "weather_feed": points.selectExpr("*", "bigint(position + 1) AS point_id"),
-        "price_feed": entries.selectExpr("*", "position + 1 AS entry_no", "entry.*"),
-        "megawatt_feed": parsed("megawatts").selectExpr("*", megawatts),
-    }
-    return {name: _shaped_as(rows, name) for name, rows in unpacked.items()}
 
+def _compressed_bytes(body: Column) -> Column:
+    def sizes(bodies: pa.Array) -> pa.Array:
+        return pa.array([len(zlib.compress(text.as_py() or b"", 1, wbits=31)) for text in bodies], pa.int64())
 
-def _read_gusts(spark: SparkSession, path: str) -> DataFrame:
-    sites = F.from_json("value", f"ARRAY<STRUCT<daily: {tables.DAILY_TYPE}>>", _STRICT)["daily"]
-    listed = spark.read.text(path, wholetext=True).select(F.posexplode(sites).alias("position", "daily"))
-    return listed.selectExpr("bigint(position + 1) AS site_id", "bigint(position + 1) AS region_id", "daily")
+    return F.arrow_udf(sizes, "BIGINT")(body.cast("BINARY"))
 
 
-def _read_flood_areas(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.schema("items ARRAY<STRUCT<notation: STRING, lat: DOUBLE, long: DOUBLE>>").options(**_STRICT)
-    return reader.json(path).selectExpr("inline(items) AS (code, lat, lon)")
-
-
-def _read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    feature = f"STRUCT<properties: STRUCT<Name: STRING>, geometry: STRUCT<coordinates: {tables.POLYGONS_TYPE}>>"
-    features = spark.read.schema(f"features ARRAY<{feature}>").options(**_STRICT).json(path)
-    return features.selectExpr("posexplode(features) AS (position, feature)").selectExpr(
-        "bigint(position + 1) AS feature_no", "feature.properties.Name AS name", "feature.geometry.coordinates"
-    )
-
-
-_JSON_READERS = {"gust_feed": _read_gusts, "flood_areas": _read_flood_areas, "boundaries": _read_boundaries}
-FILE_TABLES = (*_JSON_READERS, "flood_warnings", "grid_regions", "loss_events", "tariff_products")
+def parse_files(files: DataFrame) -> DataFrame:
+    """Read the rows of `with_windows`, each once, and give each a `status`: ignored, quarantined or imported.
 
+    A file is quarantined unless it is one valid JSON document with its source's list. The items of the four feed
+    sources end up in a column named after the source, and only the other files keep their body.
+    """
+    lists = {
+        source: f"if(source = '{source}', ({read_json('body', schema)}){path}, NULL)"
+        for source, (schema, path) in _OUTER_LISTS.items()
+    }
+    # Of the other documents only the length of the list is kept here, as they are stored whole and read at load time.
+    lists |= {source: f"array_size({lists[source]})" for source in DOCUMENT_SOURCES}
+    fields = ", ".join(f"{items} AS {source}" for source, items in lists.items())
+    sized = files.withColumn("compressed_bytes", _compressed_bytes(F.col("body")))
+    read = with_columns(sized, lists=evaluated_once(f"struct({fields})")).selectExpr("* EXCEPT (lists)", "lists.*")
+    has_list = " OR ".join(f"{source} IS NOT NULL" for source in lists)
+    status = f"CASE WHEN source IS NULL THEN 'ignored' WHEN {has_list} THEN 'imported' ELSE 'quarantined' END"
+    body = f"if(status = 'quarantined' OR {one_of('source', DOCUMENT_SOURCES)}, body, NULL)"
+    return with_columns(with_columns(read, status=status), body=body).drop(*DOCUMENT_SOURCES)
+
+
+def unpack(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The imported rows of `parse_files` as the downloads table and the four feeds. Only objects become records."""
+    files = with_columns(parsed.where("status = 'imported'"), download_id="file_id")
+
+    def objects(rows: DataFrame, items: str) -> DataFrame:
+        return rows.selectExpr("*", f"posexplode({items}) AS (position, item)").where("item IS NOT NULL")
+
+    periods = files.selectExpr("download_id", "grid_id", "inline(regional) AS (period_from, regions)")
+    letters = f"""flatten(transform(prices, part -> transform(map_entries(coalesce(part.regions, map())),
+        entry -> struct(part.product AS product, {parse_day("part.from")} AS valid_from,
+                        {parse_day("part.to")} AS valid_to, entry.key AS tariff_letter, entry.value AS rates))))"""
+    amounts = (f"item.{name.upper()} AS {name}" for name in _MEGAWATT_COLUMNS)
+    unpacked = {
+        "downloads": with_columns(files, fetched_at="modified_at", loaded_at="CAST(NULL AS TIMESTAMP_NTZ)"),
+        "regional_feed": objects(periods, "regions").selectExpr("*", "item.*", "item.regionid AS region_id"),
+        "weather_feed": objects(files, "weather").selectExpr("*", "item.*", "bigint(position + 1) AS point_id"),
+        "price_feed": objects(files, letters).selectExpr("*", "item.*", "position + 1 AS entry_no"),
+        "megawatt_feed": objects(files, "megawatts").selectExpr("*", "item.DATETIME AS period_from", *amounts),
+    }
+    return {name: rows.select(*tables.columns(name)) for name, rows in unpacked.items()}
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """One of the FILE_TABLES from its raw files. A malformed file fails the job.
 
-    gust_feed comes from JSON lists with one site per region, in the order of the region ids; flood_areas from JSON
-    with a list of `items`; boundaries from one GeoJSON file of multipolygons, each named by its property `Name`. The
-    others are CSV with a header and the table's columns in order.
-    """
-    if table in _JSON_READERS:
-        return _JSON_READERS[table](spark, path)
-    return spark.read.options(**_STRICT).csv(path, tables.SCHEMAS[table], header=True, escape='"')
+def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """One of the CSV_TABLES from files with a header and its columns in order. A malformed file fails the job."""
+    return spark.read.csv(path, tables.SCHEMAS[table], header=True, escape='"', multiLine=True, mode="FAILFAST")

@@ -2,52 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattgale.functions.columns import one_of, with_columns
+from wattgale.functions.columns import evaluated_once, one_of, with_columns
+from wattgale.functions.json_text import read_json
 
-# One entry of the `data` list, by source. Other fields are ignored.
-_ENTRY_SCHEMAS = {
-    "national": "STRUCT<`from`: STRING, intensity: STRUCT<forecast: INT, actual: INT, index: STRING>>",
-    "generation": "STRUCT<`from`: STRING, generationmix: ARRAY<STRUCT<fuel: STRING, perc: DECIMAL(4,1)>>>",
-}
 # Capacity records are read as maps, because their keys change between editions.
-_CAPACITY_SCHEMAS = {"fes": "MAP<STRING, ARRAY<MAP<STRING, STRING>>>", "adequacy": "ARRAY<MAP<STRING, STRING>>"}
+_RECORDS = "ARRAY<MAP<STRING, STRING>>"
+_INTENSITY = "intensity: STRUCT<forecast: INT, actual: INT, index: STRING>"
+_MIX = "generationmix: ARRAY<STRUCT<fuel: STRING, perc: STRING>>"
+_SCHEMAS = {
+    "national": f"data ARRAY<STRUCT<`from`: STRING, {_INTENSITY}>>",
+    "generation": f"data ARRAY<STRUCT<`from`: STRING, {_MIX}>>",
+    "capacity": f"fes MAP<STRING, {_RECORDS}>, adequacy {_RECORDS}",
+}
+
+DOCUMENT_SOURCES = tuple(_SCHEMAS)
 
-DOCUMENT_SOURCES = (*_ENTRY_SCHEMAS, "capacity")
+# The lists of any of the documents, with their items left as text.
+OUTLINE = "data ARRAY<STRING>, fes MAP<STRING, ARRAY<STRING>>, adequacy ARRAY<STRING>"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _LANDED_SCHEMA = "download_id BIGINT, grid_id BIGINT, body STRING, source STRING"
 
 
 def is_readable() -> str:
-    """Whether the body is exactly one complete, valid JSON object. Never null.
-
-    The JSON reader stops after the first value, so the text is wrapped in a list that is followed by another field:
-    anything left over then shows as a second element or as a syntax error.
-    """
-    wrapped = """concat('{"values":[', body, '],"closed":true}')"""
-    outline = f"from_json({wrapped}, 'values ARRAY<STRUCT<>>, closed BOOLEAN, fault STRING', {_STRICT})"
-    one_object = """'{"values":[{}],"closed":true}'"""
-    return f"(to_json({outline}, map('ignoreNullFields', 'true')) <=> {one_object})"
-
-
-def _field(name: str, kind: str) -> str:
-    return f"from_json(body, '{name} {kind}').{name}"
-
-
-def entries(source: str) -> str:
-    """The typed `data` list of a national or generation document; null if the document is unreadable.
-
-    A value of the wrong type becomes null. An entry that is not even an object would cost the whole list, so such a
-    list is read again entry by entry.
-    """
-    entry = _ENTRY_SCHEMAS[source]
-    one_by_one = f"transform({_field('data', 'ARRAY<STRING>')}, text -> from_json(text, '{entry}'))"
-    return f"if({is_readable()}, coalesce({_field('data', f'ARRAY<{entry}>')}, {one_by_one}), NULL)"
+    """Whether the body is exactly one complete, valid JSON object. Never null."""
+    return f"({read_json('body', 'STRUCT<>')} IS NOT NULL)"
 
 
-def capacity_part(part: str) -> str:
-    """The `fes` editions or the `adequacy` records of a capacity document; null if the document is unreadable."""
-    return f"if({is_readable()}, {_field(part, _CAPACITY_SCHEMAS[part])}, NULL)"
+def parsed(downloads: DataFrame, source: str) -> DataFrame:
+    """Replace the body of one source's downloads by its typed `document`, which is null if it is unreadable."""
+    return with_columns(downloads, document=evaluated_once(read_json("body", _SCHEMAS[source]))).drop("body")
 
 
 def land(downloads: DataFrame, landing: str) -> None:
@@ -62,13 +45,14 @@ def land(downloads: DataFrame, landing: str) -> None:
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landed documents, with `readable` and their number of `entries` of any kind (null if unreadable)."""
     count = "coalesce(array_size({}), 0L)".format
-    data, adequacy = count(_field("data", "ARRAY<STRING>")), count(_field("adequacy", "ARRAY<STRING>"))
-    editions = count(f"flatten(array_compact(map_values({_field('fes', 'MAP<STRING, ARRAY<STRING>>')})))")
-    documents = with_columns(spark.read.schema(_LANDED_SCHEMA).parquet(landing), readable=is_readable())
-    listed = f"if(source = 'capacity', {editions} + {adequacy}, {data})"
-    return with_columns(documents, entries=f"if(readable, {listed}, NULL)")
+    editions = count("flatten(array_compact(map_values(outline.fes)))")
+    listed = f"if(source = 'capacity', {editions} + {count('outline.adequacy')}, {count('outline.data')})"
+    documents = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
+    return with_columns(documents, outline=evaluated_once(read_json("body", OUTLINE))).selectExpr(
+        *documents.columns, "outline IS NOT NULL AS readable", f"if(outline IS NULL, NULL, {listed}) AS entries"
+    )
 
 
 def quarantine(documents: DataFrame, folder: str) -> None:
     """Copy the unreadable rows of `read_landed` to a folder per source, for someone to look at."""
-    land(documents.where("NOT readable"), folder)
+    land(documents.where(f"NOT {is_readable()}"), folder)

@@ -25,12 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
     file_system, location = _locate(spark, path)
@@ -120,6 +114,17 @@ class Versions:
         folders = (f"{self.path}/{name}" for name in reversed(children(self.spark, self.path, _VERSION)))
         return next((folder for folder in folders if exists(self.spark, f"{folder}/{_SEAL}")), None)
 
+    def sealed(self) -> dict[int, str]:
+        """The folder of every complete version, by its number."""
+        file_system, location = _locate(self.spark, f"{self.path}/{_VERSION}*/{_SEAL}")
+        names = (seal.getPath().getParent().getName() for seal in file_system.globStatus(location))
+        return {self.number(name): f"{self.path}/{name}" for name in sorted(names)}
+
+    @staticmethod
+    def number(folder: str) -> int:
+        """The number of a version's folder."""
+        return int(folder.rpartition(_VERSION)[2])
+
     def require_current(self, folder: str | None) -> None:
         """Fail if another version has appeared since `folder` was current, which makes work based on that stale."""
         if self.current() != folder:
@@ -129,7 +134,7 @@ class Versions:
     def next_version(self) -> Iterator[str]:
         """Give an unused folder to write into, and make it current if the block ends without an error."""
         names = children(self.spark, self.path, _VERSION)
-        number = int(names[-1].removeprefix(_VERSION)) + 1 if names else 1
+        number = self.number(names[-1]) + 1 if names else 1
         folder = f"{self.path}/{_VERSION}{number:010}"
         yield folder
         file_system, seal = _locate(self.spark, f"{folder}/{_SEAL}")
@@ -150,9 +155,14 @@ class SnapshotTable(Versions):
         self.schema = schema
 
     def read(self) -> DataFrame:
-        """The current rows; none if the table was never written."""
-        folder = self.current()
-        return self.spark.read.schema(self.schema).parquet(folder) if folder else empty_table(self.spark, self.schema)
+        """The current rows. A table that was never written is an error, lest it pass as an empty one."""
+        if not (folder := self.current()):
+            raise FileNotFoundError(f"the table {self.path} has never been written")
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def read_or_empty(self) -> DataFrame:
+        """The current rows or none, for the job that writes the table's first version as well as its later ones."""
+        return self.read() if self.current() else empty_table(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents."""

@@ -1,11 +1,13 @@
 """The raw input tables and their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattgale.sources.storage import stored_bytes
+from wattgale.functions.columns import union_all
+from wattgale.sources.storage import SnapshotTable, Versions, children
 
 MIX_TYPE = "ARRAY<STRUCT<fuel: STRING, perc: DOUBLE>>"
 REGIONAL_INTENSITY_TYPE = "STRUCT<forecast: INT, index: STRING>"
@@ -49,12 +51,12 @@ SCHEMAS = {
         "event_id BIGINT, name STRING, start_day DATE, end_day DATE, claims DOUBLE, wind_claims DOUBLE, "
         "fits STRING, role STRING"
     ),
+    "archive_files": "file_id BIGINT, grid_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, body STRING",
+    "hazard_files": "file_id BIGINT, kind STRING, body STRING",
 }
 
-# These feeds hold a whole series in each row, at about two stored bytes a reading, so few bytes are much work.
-_SERIES_FEEDS = ("weather_feed", "price_feed", "gust_feed")
-_FEED_BYTES_PER_TASK = 96 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# The table that holds the records of each source whose downloads have no body.
+FEEDS = {"regional": "regional_feed", "weather": "weather_feed", "prices": "price_feed", "megawatts": "megawatt_feed"}
 
 
 def columns(table: str) -> list[str]:
@@ -62,30 +64,60 @@ def columns(table: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[table]).names
 
 
-def _spread(feed: DataFrame, size: int) -> DataFrame:
-    """Deal a small feed out over the cores that its few file splits would leave idle. A large one is left alone."""
-    tasks = min(feed.sparkSession.sparkContext.defaultParallelism, size // _FEED_BYTES_PER_TASK)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return feed.repartition(tasks) if tasks >= 4 * splits else feed
+def arrivals_in(spark: SparkSession, folder: str) -> Versions:
+    """The batches that imports have added to a folder of input tables."""
+    return Versions(spark, f"{folder}/arrivals")
+
+
+def snapshot_in(spark: SparkSession, folder: str, table: str) -> SnapshotTable:
+    """An input table that an import replaces whole."""
+    return SnapshotTable(spark, f"{folder}/{table}", SCHEMAS[table])
 
 
 class Tables:
-    """The input tables by name: `<folder>/<name>.parquet`, unless a DataFrame is given in its place."""
+    """The input tables by name, as they stood in a folder when this was made, unless a DataFrame is given instead.
+
+        <folder>/<name>.parquet              rows that another tool wrote
+        <folder>/<name>/version=N            a table that imports replace whole; it stands in for the first
+        <folder>/arrivals/version=N/<name>   the downloads and feed records that one import added to the first
+
+    Where there are arrivals, downloads have the further column `arrival`: the number of their batch, if any.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self._folder = folder
         self._frames = dict(frames or {})
+        self._stored = set(children(spark, folder) if folder else ())
+        self.arrivals = arrivals_in(spark, folder).sealed() if "arrivals" in self._stored else {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
         if self._folder is None:
             raise KeyError(f"no folder and no DataFrame was given for table {name}")
-        path = f"{self._folder}/{name}.parquet"
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return _spread(rows, stored_bytes(self.spark, path)) if name in _SERIES_FEEDS else rows
+        if name in self._stored:
+            return snapshot_in(self.spark, self._folder, name).read()
+        parts = [self._arrived(name)] if self.arrivals and name in ("downloads", *FEEDS.values()) else []
+        if not parts or f"{name}.parquet" in self._stored:
+            parts.append(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet"))
+        return union_all(parts)
+
+    def _arrived(self, name: str) -> DataFrame:
+        schema = f"{SCHEMAS[name]}, arrival INT" if name == "downloads" else SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(*(f"{batch}/{name}" for batch in self.arrivals.values()))
+
+    def of_arrivals(self, numbers: Collection[int | None]) -> "Tables":
+        """The same tables with only some batches of downloads and records; with all if one of those is unknown."""
+        if not numbers or not self.arrivals.keys() >= set(numbers):
+            return self
+        narrowed = copy(self)
+        narrowed.arrivals = {number: self.arrivals[number] for number in numbers}
+        narrowed._stored = {name for name in self._stored if not name.endswith(".parquet")}
+        return narrowed
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""
-        return Tables(self.spark, self._folder, {**self._frames, **frames})
+        replaced = copy(self)
+        replaced._frames = {**self._frames, **frames}
+        return replaced

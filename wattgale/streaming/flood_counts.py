@@ -38,7 +38,7 @@ def update_counts(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.replace(add_batch(table.read(), floods.daily_counts(batch, areas), batch_id))
+        table.replace(add_batch(table.read_or_empty(), floods.daily_counts(batch, areas), batch_id))
 
     warnings = file_stream(table.spark, "flood_warnings", landing, files_per_batch)
     catch_up(warnings.select("issued", "code", "type"), checkpoint, apply)

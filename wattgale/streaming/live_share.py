@@ -47,7 +47,7 @@ def update_shares(landing: str, checkpoint: str, table: SnapshotTable, files_per
     """Bring `table` up to date with the regional feed rows that have landed since the last call."""
 
     def apply(changed: DataFrame, _: int) -> None:
-        table.replace(_newest(table.read().unionByName(changed)))
+        table.replace(_newest(table.read_or_empty().unionByName(changed)))
 
     feed = file_stream(table.spark, "regional_feed", landing, files_per_batch)
     catch_up(latest_clean_share(feed), checkpoint, apply)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import SOURCES
-from wattgale.operators.inventory import with_source_rows
+from wattgale.operators.inventory import count_rows, with_source_rows
 from wattgale.plans.facts import Facts
 from wattgale.plans.warehouse import Warehouse
-from wattgale.sources.storage import scratch_folder
+from wattgale.sources.storage import scratch_folder, scratch_scope
 from wattgale.sources.tables import SCHEMAS, Tables
 from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
 
@@ -31,18 +31,19 @@ def refresh_warehouse(
 
     def load_batch(batch: DataFrame, _: int) -> None:
         # Each fact reads only its own columns and source from a written batch, and with adaptive execution.
-        folder = f"{scratch_folder(spark, 'arrivals')}/rows"
-        batch.where(F.col("source").isin(*SOURCES)).write.parquet(folder)
-        arrivals = spark.read.schema(SCHEMAS["downloads"]).parquet(folder)
-        warehouse.log(arrivals)
-        warehouse.load(tables.replacing(downloads=arrivals), now)
+        with scratch_scope(spark):
+            folder = f"{scratch_folder(spark, 'arrivals')}/rows"
+            batch.where(F.col("source").isin(*SOURCES)).write.parquet(folder)
+            arrivals = spark.read.schema(SCHEMAS["downloads"]).parquet(folder)
+            warehouse.log(arrivals)
+            warehouse.load(tables.replacing(downloads=arrivals), now)
 
     catch_up(file_stream(spark, "downloads", landing, files_per_batch), checkpoint, load_batch)
 
 
 def window_report(facts: Facts) -> DataFrame:
     """Each window with its newest download, whether that is `loaded` and, if so, its stored row_count."""
-    counted = with_source_rows(facts.windows, facts, by=["grid_id", "window_start"])
+    counted = with_source_rows(facts.windows, count_rows(facts), by=["grid_id", "window_start"])
     return counted.selectExpr(
         "grid_id",
         "source",
