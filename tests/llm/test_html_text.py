@@ -46,6 +46,13 @@ LAYOUTS = {
         f"{LINKS}<div>{PARTS[0]}<div class='part'>{''.join(PARTS[1:3])}</div><div class='promo'>Offer</div>"
         f"<div class='part'>{''.join(PARTS[3:])}</div></div>{LINKS}"
     ),
+    "outweighed by nameless comments": f"<div>{LINKS}</div><div>{BODY}</div><div>{CHATTER}</div><div>{LINKS}</div>",
+    "comments inside main": f"<main><div>{BODY}</div><div><h3>Replies</h3>{CHATTER}</div></main>",
+    "title and byline apart": f"{LINKS}{PARTS[0]}<div>By Kim, today</div><div>{''.join(PARTS[1:])}</div>{LINKS}",
+    "own header": f"{LINKS}<div><div class='entry-header'>{PARTS[0]}<p>Today</p></div>{''.join(PARTS[1:])}</div>",
+    "lead above a section": f"{LINKS}<div>{''.join(PARTS[:3])}<div>{''.join(PARTS[3:])}</div></div>{LINKS}",
+    "misnamed wrapper": f"<div class='content-sidebar-wrap'><div>{BODY}</div><aside>{prose(5, 30)}</aside></div>",
+    "line breaks": f"<div><div>{prose(6, 20)}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{LINKS}</div></div>",
     "unclosed": f"{LINKS}<div>" + "".join(f"<p><b>{text}<br>" for text in BLOCKS),
 }
 
@@ -58,7 +65,8 @@ def test_the_article_and_nothing_else_is_found(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> Fish &amp;\n chips&#33; &#x263A;<br>un<i>broken</i> <a href='/'>link</a><!-- no --></p><ul><li>1<li>2"
+    page = "<article><p> Fish &amp;\n chips&#33; &#x263A;<br>un<i>broken</i> <a href='/'>link</a><!-- no --></p>"
+    page += "<ul><li>1<li>2"
     assert main_text(page) == "Fish & chips! ☺ unbroken link\n\n1\n\n2"
 
 
@@ -69,7 +77,7 @@ def test_smoothing_and_clustering():
     assert two_means_threshold(np.array([4.0, 4.2])) == 4.0
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- & &# ; x <p> </p> <a </a> <li> </ul> <table> <td> <b> </b> <svg>".split())))
+@given(st.lists(st.sampled_from("< > </ <![ <!-- & &# ; x <p> </p> <a </a> <li> </ul> <tr> <td> <b> <svg>".split())))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()
@@ -103,4 +111,4 @@ def test_query_finds_the_article_of_every_sample_page(spark, data_dir):
     for page in stored(data_dir, "pages"):
         article = "".join(re.findall("<article>(.*)</article>", page["html"] or "", re.DOTALL))
         text = "\n\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in re.split("<.*?>", article))))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]

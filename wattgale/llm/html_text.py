@@ -8,8 +8,10 @@ brings back an article's headings and short paragraphs.
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from wattgale.llm.tasks import map_texts
 
 # HTML elements by the part that they play.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE = frozenset(("html", "body"))
 _GROUPS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 _BLOCKS = _HEADINGS | _GROUPS | frozenset(
     "address article aside body caption center details dialog div dt fieldset figcaption footer form header hgroup hr "
@@ -44,7 +47,11 @@ _DESCRIBES_PAGE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-_ARTICLE_WEIGHT = 4
+# Text counts this many times over inside an article or main element, and again if the page's title leads it.
+_DECLARED_WEIGHT = 4
+# A byline and a date may stand between a title and its text.
+_TITLE_REACH = 3
+_SHORT_LINE_CHARS = 80
 
 
 @dataclass(eq=False, slots=True)
@@ -52,9 +59,11 @@ class _Element:
     """An element, what it inherits from those around it, and the range of lines inside it."""
 
     tag: str
+    position: tuple[int, int] = (0, 0)
     classes: str = ""
     outer_block: "_Element | None" = None
     article: "_Element | None" = None
+    is_declared_content: bool = False
     furniture: str | None = None
     is_unseen: bool = False
     is_link: bool = False
@@ -76,29 +85,29 @@ class _Line:
 
 def _furniture(tag: str, attributes: dict[str, str], parent: _Element) -> str | None:
     """Which kind of page furniture an element is or lies in, if any."""
-    if tag in ("html", "body", "main") or attributes.get("role") == "main":
-        return None
     if parent.furniture not in (None, "header") and (parent.furniture, tag) != ("form", "article"):
         return parent.furniture
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))}
     if tag in _FURNITURE or words & _FURNITURE_WORDS:
         return "form" if tag == "form" else "other"
-    if tag == "header" or "header" in words or parent.furniture == "header":
-        return None if tag in _HEADINGS and parent.article else "header"
-    return None
+    return "header" if tag == "header" or "header" in words else parent.furniture
 
 
 class _LineParser(HTMLParser):
-    """Turns the events of one page into lines, keeping only the open elements and those that lines refer to."""
+    """Turns the events of one page into lines, keeping only the open elements and those that lines refer to.
+
+    Elements that start at one of the `trusted` positions are no furniture, whatever they are called.
+    """
 
-    def __init__(self):
+    def __init__(self, trusted: Collection[tuple[int, int]]):
         super().__init__()
+        self._trusted = trusted
         self.lines: list[_Line] = []
         self._open = [_Element("html")]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._own_chars = self._tags = 0
+        self._own_chars = self._tags = self._breaks = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not self._open[-1].is_unseen:
@@ -112,12 +121,15 @@ class _LineParser(HTMLParser):
         self._tags += 1
         if tag == "br":
             self._pieces.append(" ")
+            self._breaks += 1
+            if self._breaks == 2:
+                self._end_line()
         elif tag not in _VOID:
             self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag):
         self._tags += 1
-        if tag not in ("body", "html"):
+        if tag not in _PAGE:
             self._close(tag)
 
     def handle_data(self, data):
@@ -125,6 +137,7 @@ class _LineParser(HTMLParser):
         if element.is_unseen or (element.furniture and not element.block.furniture):
             return
         self._pieces.append(data)
+        self._breaks *= data.isspace()
         if not element.is_link and not element.furniture:
             self._own_chars += len(data.strip(" \t\r\n|·•»›/-"))
 
@@ -139,18 +152,22 @@ class _LineParser(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+        is_main = "main" in (tag, attributes.get("role"))
+        is_article = "article" in (tag, attributes.get("role"))
+        is_page = is_main or tag in _PAGE or self.getpos() in self._trusted
         element = _Element(
             tag,
-            attributes.get("class", ""),
-            parent.block,
-            parent.article,
-            _furniture(tag, attributes, parent),
-            parent.is_unseen or is_hidden or tag in _UNSEEN,
-            parent.is_link or (tag == "a" and "href" in attributes),
-            len(self.lines),
+            position=self.getpos(),
+            classes=attributes.get("class", ""),
+            outer_block=parent.block,
+            article=parent.article,
+            is_declared_content=parent.is_declared_content or is_main or is_article,
+            furniture=None if is_page else _furniture(tag, attributes, parent),
+            is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN,
+            is_link=parent.is_link or (tag == "a" and "href" in attributes),
+            first_line=len(self.lines),
         )
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        if is_article and not (parent.article and parent.article.tag == "article"):
+        if is_article and not parent.article:
             element.article = element
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -191,55 +208,107 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
+def _around(block: _Element) -> Iterator[_Element]:
+    while block := block.outer_block:
+        yield block
+
+
 def _container(block: _Element) -> _Element:
-    """The element whose text a block is part of: its article, or else the first around it that is no list or table."""
-    container = block.article or block.outer_block or block
-    while container.tag in _GROUPS:
-        container = container.outer_block
-    return container
-
-
-def _content_lines(lines: list[_Line], sigma: float) -> list[_Line]:
-    ratios = np.log1p([line.own_chars / line.tags for line in lines])
-    if not ratios.any():
-        return []
-    smoothed = np.where(ratios > 0, smooth(ratios, sigma), 0.0)
+    """The element whose text a block is part of.
+
+    That is its article, or itself if it holds several lines, or else the first around it that is no list or table.
+    """
+    holds_lines = block.tag != "p" and block.tag not in _GROUPS and block.end_line != block.first_line + 1
+    outer = (element for element in _around(block) if element.tag not in _GROUPS)
+    return block.article or (block if holds_lines else next(outer, block))
+
+
+def _title(lines: list[_Line], first: int) -> int | None:
+    """The line of an h1 that opens a region or stands just before it, with no other text of any length in between."""
+    for number in [*range(first, min(first + _TITLE_REACH, len(lines))), *reversed(range(first)[-_TITLE_REACH:])]:
+        if lines[number].block.tag == "h1" and lines[number].own_chars:
+            between = lines[first:number] + lines[number + 1 : first]
+            return number if all(line.own_chars < _SHORT_LINE_CHARS for line in between) else None
+    return None
+
+
+def _regions(lines: list[_Line], sigma: float) -> dict[_Element, list[int]]:
+    """The lines in the upper cluster of smoothed text-to-tag ratios, by their container."""
+    ratios = np.log1p([line.own_chars * _DECLARED_WEIGHT**line.block.is_declared_content / line.tags for line in lines])
     regions: dict[_Element, list[int]] = {}
-    for number in np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist():
-        regions.setdefault(_container(lines[number].block), []).append(number)
+    if ratios.any():
+        smoothed = np.where(ratios > 0, smooth(ratios, sigma), 0.0)
+        for number in np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist():
+            regions.setdefault(_container(lines[number].block), []).append(number)
+    return regions
+
+
+def _extent(lines: list[_Line], regions: dict[_Element, list[int]]) -> tuple[int, int | None]:
+    """The range of lines of the heaviest region, with the sections beside it and the paragraphs around it."""
 
     def weight(container: _Element) -> int:
-        return sum(lines[n].own_chars for n in regions[container]) * (_ARTICLE_WEIGHT if container.article else 1)
+        title = _title(lines, regions[container][0] if container.tag in _PAGE else container.first_line)
+        signs = container.is_declared_content + (title is not None and title <= regions[container][-1])
+        return sum(lines[number].own_chars for number in regions[container]) * _DECLARED_WEIGHT**signs
 
     main = max(regions, key=weight)
-    if main.tag in ("body", "html"):
-        first, end = regions[main][0], regions[main][-1] + 1
-    else:
-        kind = (main.tag, main.classes, main.outer_block)
-        sections = [other for other in regions if (other.tag, other.classes, other.outer_block) == kind]
-        first, end = sections[0].first_line, sections[-1].end_line
-    while first and not main.article and lines[first - 1].block.tag in _HEADINGS and lines[first - 1].own_chars:
-        first -= 1
-    return [
-        line
-        for line in lines[first:end]
-        if not line.block.furniture and (line.own_chars or line.block.tag == "p" or line.block.tag in _HEADINGS)
-    ]
+    if main.tag in _PAGE:
+        return regions[main][0], regions[main][-1] + 1
+    while not main.article and main.outer_block.tag not in _PAGE:
+        if not any(lines[number].block.tag == "p" for number in regions.get(main.outer_block, ())):
+            break
+        main = main.outer_block
+    kind, is_named = (main.tag, main.classes, main.outer_block), main.classes or main.tag == "section"
+    alike = [other for other in regions if is_named and (other.tag, other.classes, other.outer_block) == kind] or [main]
+    return alike[0].first_line, alike[-1].end_line
+
+
+def _is_content(line: _Line) -> bool:
+    """Within the main region, all is content but furniture and lists of links. A header keeps its headings."""
+    if line.block.tag in _HEADINGS:
+        return line.block.furniture in (None, "header")
+    return not line.block.furniture and (line.own_chars > 0 or line.block.tag == "p")
+
+
+def _lines(html: str, trusted: Collection[tuple[int, int]] = ()) -> list[_Line]:
+    parser = _LineParser(trusted)
+    parser.feed(html)
+    parser.close()
+    return parser.lines
+
+
+def _misnamed_wrappers(lines: list[_Line]) -> set[tuple[int, int]]:
+    """Where supposed furniture starts that holds the last h1 and most of the page, such as a "content-sidebar-wrap"."""
+    titles = [line.block for line in lines if line.block.tag == "h1"]
+    chars = [0, *accumulate(len(line.text) for line in lines)]
+    return {
+        element.position
+        for element in (_around(titles[-1]) if titles and all(title.furniture for title in titles) else ())
+        if element.furniture in ("form", "other") and element.tag in ("article", "div", "form", "section")
+        if 2 * (chars[element.end_line or -1] - chars[element.first_line]) > chars[-1]
+    }
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The content blocks of one page in their order, each with single spaces, joined by blank lines."""
-    parser = _LineParser()
     # Python refuses to convert references of thousands of digits; any of over seven is out of range anyway.
-    parser.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html))
-    parser.close()
-    return "\n\n".join(line.text for line in _content_lines(parser.lines, sigma))
+    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html)
+    lines = _lines(html)
+    if wrappers := _misnamed_wrappers(lines):
+        lines = _lines(html, wrappers)
+    if not (regions := _regions(lines, sigma)):
+        return ""
+    first, end = _extent(lines, regions)
+    title = _title(lines, first)
+    chosen = ([lines[title]] if title is not None and title < first else []) + lines[first:end]
+    return "\n\n".join(line.text for line in chosen if _is_content(line))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add `text`: each page's article without menus, headers, footers, sidebars, notices, adverts, forms or comments.
 
-    `sigma` is the width of the smoothing in lines. Character references are decoded, and `<br>` counts as a space.
+    `sigma` is the width of the smoothing in lines. Character references are decoded. One `<br>` counts as a space, and
+    two in a row end a block.
 
     A null or empty page, or one with nothing but furniture, gives the empty text. Pages of any length are read whole,
     and unclosed or stray tags are tolerated. Of two equally heavy regions the first wins. Rows are mapped alone, so
