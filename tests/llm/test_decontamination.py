@@ -38,7 +38,7 @@ def test_automaton_finds_exactly_the_windows_and_the_longest_matches(windowed, s
         if run in runs_of(item, window)
     }
     for _, end, length, _ in matches:
-        known = (size for size in range(end + 1) if any(stream[end - size : end] in runs_of(item, size) for item in items))
+        known = (size for item in items for size in range(end + 1) if stream[end - size : end] in runs_of(item, size))
         assert length == max(known)
 
 
@@ -50,8 +50,9 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, limits, aut
         return "".join(chance.choice(["a", "A", "é", "É"]) + chance.choice(" ,\n_") for _ in range(size))
 
     items = [(3 * number, babble(size)) for number, size in enumerate([0, 5, 6, 9, 10, 11, 14, 30, 60])]
-    texts = [*AWKWARD_TEXTS, *(babble(20) + chance.choice(items)[1][chance.randrange(9) :] + babble(9) for _ in range(60))]
-    found = by_id(decontaminate(documents(spark, texts), benchmark(spark, items), limits, automaton_bytes=automaton_bytes))
+    texts = [babble(20) + chance.choice(items)[1][chance.randrange(9) :] + babble(9) for _ in range(60)] + AWKWARD_TEXTS
+    docs = documents(spark, texts)
+    found = by_id(decontaminate(docs, benchmark(spark, items), limits, automaton_bytes=automaton_bytes))
     for number, text in enumerate(texts):
         words, hit, item_ids = words_of(text), set(), set()
         for item_id, item in items:
@@ -68,7 +69,8 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, limits, aut
 
 def test_a_passage_is_cut_from_the_end_of_a_long_text_but_never_across_documents(spark):
     item = "One two three four five six seven eight nine ten eleven zwölf"
-    texts = [f"{prose(0, 200_000)} «Ça» ({item.replace(' ', ', ')})!", "one two three four five", "six seven eight nine ten"]
+    halves = ["one two three four five", "six seven eight nine ten"]
+    texts = [f"{prose(0, 200_000)} «Ça» ({item.replace(' ', ', ')})!", *halves]
     found = by_id(decontaminate(documents(spark, texts).coalesce(1), benchmark(spark, [(1, item)])))
     assert found[0]["clean_text"] == f"{prose(0, 200_000)} «Ça» ()!"
     assert [(row["n_hit"], row["longest_match"]) for row in found.values()] == [(12, 12), (0, 0), (0, 0)]

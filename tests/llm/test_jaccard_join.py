@@ -61,11 +61,13 @@ def test_a_crowd_of_near_copies_with_stragglers_and_chains_is_split_into_blocks(
         chain.append(edited(chain[-1], seed, 3))
     crowd = [edited(base, seed, seed % 9) for seed in range(180)]
     quoting = [f"{base} {prose(seed, seed)}" for seed in range(10, 130, 6)]
-    texts = [*AWKWARD_TEXTS, *crowd, *chain, *quoting, "Two  words", "two WORDS", "É", "é", *(prose(n, 80) for n in range(200, 240))]
+    others = ["Two  words", "two WORDS", "É", "é", *(prose(seed, 80) for seed in range(200, 240))]
+    texts = [*AWKWARD_TEXTS, *crowd, *chain, *quoting, *others]
     random.Random(0).shuffle(texts)
     join = JaccardJoin(documents(spark, texts), block_bytes=40_000)
     assert rows_of(join.components()) == brute_force_components(texts)
-    assert rows_of(join.copies()) == [(number, [text or "" for text in texts].index(text or "")) for number, text in enumerate(texts)]
+    filled = [text or "" for text in texts]
+    assert rows_of(join.copies()) == [(number, filled.index(text)) for number, text in enumerate(filled)]
     originals = {texts.index(text) for text in texts}
     assert rows_of(join.pairs()) == [link for link in brute_force_links(texts) if set(link[:2]) <= originals]
 

@@ -74,5 +74,6 @@ def test_training_ignores_partitioning_and_survives_an_empty_table(spark, labell
 def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     found = by_id(queries.language_id(spark, data_dir))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
-    rows = [row for row in stored(data_dir, "documents") if row["lang"] and row["text"] and found[row["doc_id"]]["held_out"]]
+    labelled = [row for row in stored(data_dir, "documents") if row["lang"] and row["text"]]
+    rows = [row for row in labelled if found[row["doc_id"]]["held_out"]]
     assert sum(found[row["doc_id"]]["lang_pred"] == row["lang"] for row in rows) >= 0.98 * len(rows)

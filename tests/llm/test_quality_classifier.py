@@ -63,8 +63,9 @@ def test_a_bounded_sample_of_odd_rows_gives_a_model_for_unseen_texts(spark):
     assert 0 < len(model.rules) < 20
 
     unseen = documents(spark, [(number, example(number)) for number in range(500, 540)] + [(540, prose(0, 50_000))])
-    assert rows_of(model.score(unseen), "doc_id", "predicted") == [(number, 1 - number % 2) for number in range(500, 541)]
-    blanks = documents(spark, [(1, None), (1, None), (None, "")]).withColumns({"score": F.lit("old"), "_statistics": F.lit(7)})
+    assert rows_of(model.score(unseen), "doc_id", "predicted") == [(n, 1 - n % 2) for n in range(500, 541)]
+    blanks = documents(spark, [(1, None), (1, None), (None, "")])
+    blanks = blanks.withColumns({"score": F.lit("old"), "_statistics": F.lit(7)})
     [(score, untouched)] = set(rows_of(model.score(blanks), "score", "_statistics"))
     assert 0 <= score <= 1 and untouched == 7
     assert model.score(documents(spark, [])).isEmpty()
@@ -81,5 +82,5 @@ def test_query_scores_natively_and_is_accurate_on_held_out_labels(spark, data_di
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
     found = by_id(result)
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in found.items())
-    marks = [row for row in stored(data_dir, "labels") if row["quality"] is not None and found[row["doc_id"]]["held_out"]]
+    marks = [row for row in stored(data_dir, "labels") if row["quality"] in (0, 1) and found[row["doc_id"]]["held_out"]]
     assert sum(found[row["doc_id"]]["predicted"] == row["quality"] for row in marks) >= 0.95 * len(marks)

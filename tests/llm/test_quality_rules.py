@@ -81,6 +81,6 @@ def test_query_is_one_native_scan_that_separates_the_labels(spark, data_dir):
     found = by_id(result)
     for row in stored(data_dir, "documents"):
         assert base_counts(row["text"]).items() <= found[row["doc_id"]].items()
-    judged = [(row["quality"], found[row["doc_id"]]) for row in stored(data_dir, "labels") if row["quality"] is not None]
+    judged = [(row["quality"], found[row["doc_id"]]) for row in stored(data_dir, "labels") if row["quality"] in (0, 1)]
     agrees = [row["kept"] == bool(quality) for quality, row in judged if not row["base_failed"]]
     assert sum(agrees) >= 0.98 * len(agrees)

@@ -20,14 +20,15 @@ BYTES = "byte_bpe_50k.json"
 
 def library_ids(texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTES))
-    return [[*found.ids, 2] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
 @given(st.data(), st.integers(1, 32))
 def test_packing_is_the_little_endian_sum_of_shifted_ids(data, bits):
     ids = data.draw(st.lists(st.integers(0, 2**bits - 1), max_size=40))
     packed = pack(np.array(ids, np.uint32), bits)
-    assert packed == sum(value << bits * at for at, value in enumerate(ids)).to_bytes(-(-len(ids) * bits // 8), "little")
+    number = sum(value << bits * at for at, value in enumerate(ids))
+    assert packed == number.to_bytes(-(-len(ids) * bits // 8), "little")
     assert unpack(packed, bits, len(ids)).tolist() == ids
 
 

@@ -26,13 +26,15 @@ def member(payload: bytes, level: int = 6) -> bytes:
 def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     hundred, long = "é" * 50, prose(0, 300_000) + "\r\n\r\nWARC/1.1\r\n"
     # The second URL is made up to look like an attempt to inject a header.
-    pages = [(7, "http://a.example/é", hundred), (3, "http://b.example/a b\r\nWARC-Type: x", hundred), (None, "", hundred)]
-    pages += [(4, None, "x" * 99), (5, None, "x" * 99), (6, None, None), (8, None, long), (8, None, long), (9, None, long)]
+    pages = [(7, "http://a.example/é", hundred), (3, "http://b.example/a b\r\nWARC-Type: x", hundred)]
+    pages += [(None, "", hundred), (4, None, "x" * 99), (5, None, "x" * 99), (6, None, None)]
+    pages += [(8, None, long), (8, None, long), (9, None, long)]
     table = frame(spark, PAGES, pages).withColumns({"digest": F.lit(0), "refers_to": F.lit(0)})
     folder = tmp_path / "with space"
     files = write_warc(table, str(folder), FETCHED, archive_bytes=1000)
     records = read_warc(spark, str(folder), split_bytes=50_000)
-    assert rows_of(records, "headers['page-id']", "record_type", "headers['refers-to-page-id']", "url", "string(payload)") == [
+    shown = ("headers['page-id']", "record_type", "headers['refers-to-page-id']", "url", "string(payload)")
+    assert rows_of(records, *shown) == [
         (None, "response", None, "about:blank", hundred),
         ("3", "response", None, "http://b.example/a%20b%0D%0AWARC-Type:%20x", hundred),
         ("4", "response", None, "about:blank", "x" * 99),
@@ -60,7 +62,8 @@ def test_every_record_is_read_once_although_payloads_hold_archives(spark, tmp_pa
     (tmp_path / "tricky.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "empty.warc.gz").touch()
     found = rows_of(read_warc(spark, str(tmp_path), split_bytes), "offset", "payload", "headers['x-note']")
-    assert found == [(at, payload, "folded line") for at, payload in zip(accumulate(map(len, members), initial=0), payloads)]
+    offsets = accumulate(map(len, members), initial=0)
+    assert found == [(offset, payload, "folded line") for offset, payload in zip(offsets, payloads)]
 
 
 def test_ranges_may_end_at_any_byte(spark, tmp_path):

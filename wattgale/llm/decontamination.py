@@ -120,9 +120,11 @@ def _without(text: Column, spans: Column) -> Column:
     """The text less the bytes of some ordered spans."""
     data = text.cast("BINARY")
     starts, ends = F.array_prepend(spans["end_byte"], 0), F.array_append(spans["first_byte"], F.length(data))
-    pieces = F.transform(
-        F.array(data), lambda whole: F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("STRING"))
-    )
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("STRING"))
+
+    pieces = F.transform(F.array(data), cut)
     return F.when(F.size(spans) > 0, F.concat_ws("", pieces[0])).otherwise(text)
 
 

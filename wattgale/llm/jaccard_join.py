@@ -3,7 +3,7 @@
 Sets are put into size bands, and each band hashes all shingles into its own number of segments. Suppose that two sets
 differ in at most H shingles, and that one gives its segments levels of 0, 1 or 2 which add up to H + 1. Then in some
 segment they differ by less than its level: the subsets are equal, or one is the other with a shingle deleted. So it is
-enough to index subsets and their one-deletion neighbourhoods, and each set may put its levels where the lists are short.
+enough to index subsets and their one-deletion neighbourhoods, and a set may put its levels where the lists are short.
 
 1. Exact copies become one set.
 2. Segment subsets are counted over the corpus. A set with more than H subsets that no other has can allocate its levels
@@ -220,7 +220,7 @@ class JaccardJoin:
 
     @cached_property
     def _groups(self) -> DataFrame:
-        """For each set that has candidates, the most central set that it meets. Near copies tend to share this `hub`."""
+        """For each set that has candidates, the most central set it meets. Near copies tend to share this `hub`."""
         hubs = self._matches.groupBy("set_id").agg(F.max_by("hub", "hub_centrality").alias("hub"))
         weights = self._sets.select("set_id", F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)).alias("weight"))
         return materialise(hubs.join(weights, "set_id").withColumn("core", F.lit(_NO_CORE).cast("BIGINT")), "groups")
@@ -234,9 +234,11 @@ class JaccardJoin:
 
     def _tiles(self, blocks: DataFrame) -> DataFrame:
         """Which sets go to which pair of blocks: those that meet the other block in a list, unless in the same core."""
-        placed = materialise(self._matches.join(blocks, "set_id").select("list", "is_probe", "core", "block", "set_id"), "placed")
+        placed = self._matches.join(blocks, "set_id").select("list", "is_probe", "core", "block", "set_id")
+        placed = materialise(placed, "placed")
         seats = placed.select("list", "is_probe", "core").distinct()
-        others = placed.selectExpr("list", "NOT is_probe AS is_probe", "core AS other_core", "block AS other").distinct()
+        opposite = ("NOT is_probe AS is_probe", "core AS other_core", "block AS other")
+        others = placed.selectExpr("list", *opposite).distinct()
         offers = seats.join(others, ["list", "is_probe"]).where(f"core = {_NO_CORE} OR core != other_core")
         met = placed.join(materialise(offers.drop("other_core"), "offers"), ["list", "is_probe", "core"])
         return met.selectExpr(
@@ -280,9 +282,8 @@ class JaccardJoin:
         spokes = self._verify(with_hub.toDF("low", "high", "block", "set_id").distinct(), as_stars=False)
         spokes = materialise(spokes, "spokes")
         linked = spokes.selectExpr("stack(2, node, parent, parent, node) AS (set_id, hub)", "true AS is_linked")
-        core = F.expr("IF(is_linked OR set_id = hub, hub, core)")
-        groups = blocks.join(linked, ["set_id", "hub"], "left")
-        groups = groups.select("set_id", "hub", "weight", F.when(F.col("n_blocks") > 1, core).otherwise(_NO_CORE).alias("core"))
+        core = "IF(n_blocks > 1 AND (is_linked OR set_id = hub), hub, core) AS core"
+        groups = blocks.join(linked, ["set_id", "hub"], "left").selectExpr("set_id", "hub", "weight", core)
         return spokes.union(self._verify(self._tiles(self._blocks(materialise(groups, "groups"))), as_stars=True))
 
     @cached_property

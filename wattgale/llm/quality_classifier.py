@@ -29,8 +29,8 @@ def _distinct_share(items: Column) -> Column:
     return _ratio(F.size(F.array_distinct(items)), F.size(items))
 
 
-def _word_pairs(words: Column) -> Column:
-    return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+def _distinct_pairs(words: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))))
 
 
 # Each statistic from a text, its words and its non-empty lines. All are 0 for the empty text.
@@ -44,7 +44,7 @@ STATISTICS = {
     "exclamations_per_word": lambda text, words, lines: _ratio(_matches(text, "[!?]"), F.size(words)),
     "stops_per_word": lambda text, words, lines: _ratio(_matches(text, r"[.。](?!\S)"), F.size(words)),
     "distinct_word_share": lambda text, words, lines: _distinct_share(words),
-    "distinct_pair_share": lambda text, words, lines: _ratio(F.size(F.array_distinct(_word_pairs(words))), F.size(words)),
+    "distinct_pair_share": lambda text, words, lines: _ratio(_distinct_pairs(words), F.size(words)),
     "distinct_line_share": lambda text, words, lines: _distinct_share(lines),
 }
 

@@ -108,7 +108,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, learned from all labels but those of the third of the documents that is held out."""
-    return QualityModel.fit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~_in_fold(1, 3)))
+    labels = table(spark, data_dir, "labels").where(~_in_fold(1, 3))
+    return QualityModel.fit(table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def _band_entries(hashes: np.ndarray, sizes: np.ndarray, bands: np.ndarray, perc
     if deletions:
         subset = np.repeat(np.arange(len(firsts)), members)
         gone = np.flatnonzero(members[subset] > 1)
-        parts.append(entries(rows[subset[gone]], signatures[subset[gone]] - hashes[gone], segment_of_hash[gone], 2, True))
+        rests = signatures[subset[gone]] - hashes[gone]
+        parts.append(entries(rows[subset[gone]], rests, segment_of_hash[gone], 2, True))
     columns = dict(zip(("row", "signature", "segment", "levels", "is_deletion"), map(np.concatenate, zip(*parts))))
     return columns | {"all_levels": np.diff(offsets_of(levels)[bounds]).astype(np.int32)[columns["row"]]}
 

@@ -11,7 +11,8 @@ WITH worded AS (
 ), placed AS (
     SELECT doc_id, item_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), runs AS (
-    SELECT *, list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    SELECT *,
+           list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM placed
 ), item_windows AS (
     SELECT DISTINCT item_id, run FROM runs WHERE doc_id IS NULL AND len(run) = least(n, 10)
@@ -20,7 +21,7 @@ WITH worded AS (
     FROM runs, (SELECT DISTINCT len(run) AS width FROM item_windows), item_windows
     WHERE runs.doc_id IS NOT NULL AND runs.run[:width] = item_windows.run AND width = len(item_windows.run)
 ), totals AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items FROM hits GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items FROM hits GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, totals.n_hit IS NOT NULL AS contaminated
@@ -34,9 +35,9 @@ WITH RECURSIVE worded AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
     FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -59,7 +60,7 @@ ARCHIVED_RECORDS = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), originals AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS original
+    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) original
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,

@@ -50,7 +50,8 @@ class SuffixAutomaton:
         target = suffix = moves[last * n_symbols + symbol]
         if longest[target] > longest[last] + 1:
             suffix = link[target] = new_state(longest[last] + 1, link[target], symbols_of[target].copy())
-            moves.update({suffix * n_symbols + other: moves[target * n_symbols + other] for other in symbols_of[target]})
+            for other in symbols_of[target]:
+                moves[suffix * n_symbols + other] = moves[target * n_symbols + other]
             while last >= 0 and moves[last * n_symbols + symbol] == target:
                 moves[last * n_symbols + symbol] = suffix
                 last = link[last]
@@ -73,7 +74,7 @@ class SuffixAutomaton:
             yield state, length
 
     def matches(self, stream: Iterable[int]) -> Iterator[tuple[int, int, int, set[int]]]:
-        """Each occurrence of a window: its start and end, the longest match that ends there, and the items that have it."""
+        """Each occurrence of a window: its start and end, the longest match that ends there, and its items."""
         for end, (state, length) in enumerate(self._walk(stream), 1):
             while state := self._noted[state]:
                 for window, items in self._items[state].items():

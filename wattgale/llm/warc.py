@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattgale.llm.files import create_file, open_file
+from wattgale.llm.tasks import slices
 from wattgale.sources.storage import materialise, new_folder
 
 MIN_REVISIT_BYTES = 100
@@ -112,7 +113,7 @@ def write_warc(
     folder, date = new_folder(pages.sparkSession, folder), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (row for batch in batches for run in slices(batch["payload"]) for row in batch[run].to_pylist())
         members = (zlib.compress(_record(page, date), wbits=_GZIP_FORMAT) for page in rows)
         for number, first in enumerate(members):
             name, n_records, n_bytes = f"pages-{TaskContext.get().partitionId():07}-{number:05}.warc.gz", 0, 0
