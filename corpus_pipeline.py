@@ -25,7 +25,7 @@ MAX_CONTAMINATED_SHARE = 0.5
 
 def _revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that drops rows and gives the others a `clean_text`, without its columns meeting the caller's."""
-    kept = revise(docs.select("text", F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("rest")))
+    kept = revise(docs.selectExpr("text", "struct(* EXCEPT (text)) AS rest"))
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("clean_text")}
     if "n_chars" in columns:
         is_changed = F.col("clean_text") != F.col("text")
@@ -44,7 +44,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The classifier learns from the raw documents, because those that are left hold few examples of bad quality.
     """
     model = quality_model(spark, sf_dir)
-    return _revised(docs, lambda texts: model.score(texts).where("predicted = 1").withColumn("clean_text", F.col("text")))
+
+    def good_ones(texts: DataFrame) -> DataFrame:
+        return model.score(texts).where("predicted = 1").withColumn("clean_text", F.col("text"))
+
+    return _revised(docs, good_ones)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
