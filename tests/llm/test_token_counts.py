@@ -8,7 +8,7 @@ from tests.support import frame, rows_of
 from wattgale.llm import queries
 from wattgale.llm.frames import as_key_filter
 from wattgale.llm.token_counts import TokenCounter
-from wattgale.llm.tokenizing import Memo, TokenizerFile, tokenizer_path
+from wattgale.llm.tokenizing import TokenizerFile, tokenizer_path
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -17,7 +17,7 @@ def library_counts(name: str, texts: list[str | None]) -> list[int]:
     texts = [text or "" for text in texts]
     if name == PIECES:
         return [len(ids) for ids in SentencePieceProcessor(model_file=tokenizer_path(name)).encode(texts)]
-    return [len(found) for found in Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)]
+    return list(map(len, Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)))
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES, PIECES])
@@ -62,13 +62,6 @@ def test_keys_beyond_the_bound_are_not_broadcast(spark):
         assert picked.count() == 3
 
 
-def test_memo_is_bounded(monkeypatch):
-    monkeypatch.setattr(Memo, "CAPACITY", 3)
-    memo = Memo(str.encode)
-    assert [memo[word] for word in ("a", "b", "c", "d", "e" * 100)] == [b"a", b"b", b"c", b"d", b"e" * 100]
-    assert list(memo) == ["d"]
-
-
 def test_query_counts_every_document(spark, data_dir):
     rows, found = stored(data_dir, "documents"), by_id(queries.token_counts(spark, data_dir))
     assert len(found) == len(rows)

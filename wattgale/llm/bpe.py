@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattgale.llm.frames import with_fields
-from wattgale.llm.tasks import SLICE_BYTES, PerWorker, map_texts, offsets_of, runs
-from wattgale.llm.tokenizing import ID_BYTES, TokenizerFile, id_bytes, word_by_word
+from wattgale.llm.tasks import PerWorker, map_texts, offsets_of, runs
+from wattgale.llm.tokenizing import TokenizerFile, batch_encoder
 
 _ABSORBED = -1
+_IDS_PER_SLICE = 2**18
 
 
 def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -84,7 +85,7 @@ class _Codec:
 
         steps = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {"vocab": {}, "merges": []}}))
         self._normaliser, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._encode_text = word_by_word(self._encode) if is_wordwise else self._encode
+        self.encode = batch_encoder(self._encode, is_wordwise)
 
         self._is_byte_level = bool(spec["decoder"])
         byte_of = _byte_of_letter() if self._is_byte_level else {}
@@ -98,7 +99,7 @@ class _Codec:
         text = self._normaliser.normalize_str(text) if self._normaliser is not None else text
         return [word for word, _ in self._splitter.pre_tokenize_str(text)] if self._splitter is not None else [text]
 
-    def _encode(self, text: str) -> bytes:
+    def _encode(self, text: str) -> list[int]:
         ids = []
         for part in self._around_added.split(text):
             if part in self._added:
@@ -107,12 +108,7 @@ class _Codec:
             for word in filter(None, self._words(part)):
                 letters = map(self._vocabulary.get, [*word[:-1], word[-1] + self._word_end])
                 ids += merge_symbols([letter for letter in letters if letter is not None], self._merges)
-        return id_bytes(ids)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._encode_text(text) for text in texts.to_pylist()]
-        offsets = offsets_of([len(ids) // ID_BYTES for ids in encoded])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
+        return ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -154,7 +150,7 @@ class BytePairTokenizer:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in batches:
-                for part in runs(ids.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES // ID_BYTES):
+                for part in runs(ids.value_lengths().fill_null(0).to_numpy(), _IDS_PER_SLICE):
                     yield codec.get().decode(ids[part])
 
         return rows.withColumn("decoded", F.arrow_udf(decode, "STRING")(ids_col))

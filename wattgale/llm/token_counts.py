@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wattgale.llm.frames import as_key_filter
 from wattgale.llm.tasks import map_texts
-from wattgale.llm.tokenizing import ID_BYTES, TokenizerFile, library_encoder
+from wattgale.llm.tokenizing import TokenizerFile, library_encoder
 from wattgale.sources.storage import empty_table, exists, materialise
 
 _CACHE_SCHEMA = "content_digest BINARY, n_tokens BIGINT"
@@ -63,8 +63,7 @@ class TokenCounter:
         encoder = library_encoder(self._spark, self._file)
 
         def lengths(texts: pa.Array) -> pa.Array:
-            encode = encoder.get()
-            return pa.array([len(encode(text)) // ID_BYTES for text in texts.to_pylist()], pa.int64())
+            return encoder.get()(texts).value_lengths().cast(pa.int64())
 
         text = F.col("text")
         counts = misses.select(self._digest(text), map_texts(text, lengths, "BIGINT").alias("n_tokens"))

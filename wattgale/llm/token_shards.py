@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattgale.llm.files import create_file, open_file
 from wattgale.llm.tasks import offsets_of, runs, slices
-from wattgale.llm.tokenizing import ID_BYTES, TokenizerFile, id_bytes, library_encoder
+from wattgale.llm.tokenizing import TokenizerFile, library_encoder
 from wattgale.sources.storage import full_uri, materialise, new_folder
 
 BLOCK_IDS = 2**14
@@ -111,15 +111,14 @@ def _write_shard(file: pa.NativeFile, parts: Iterable[_Encoded], bits: int, bloc
     return {"n_docs": len(documents), "n_tokens": n_tokens}
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], encode: Callable[[str], bytes], end: bytes) -> Iterator[_Encoded]:
-    for batch in batches:
-        for part in slices(batch["text"]):
-            encoded = [encode(text) + end for text in batch["text"][part].to_pylist()]
-            documents = np.empty(len(encoded), _DOCUMENT)
-            documents["id"] = batch["doc_id"][part].fill_null(0)
-            documents["has_id"] = batch["doc_id"][part].is_valid()
-            documents["end"] = np.cumsum([len(ids) // ID_BYTES for ids in encoded])
-            yield documents, np.frombuffer(b"".join(encoded), "<u4")
+def _encoded(batches: Iterable[pa.RecordBatch], encode: Callable, end_id: int) -> Iterator[_Encoded]:
+    for part in (batch[run] for batch in batches for run in slices(batch["text"])):
+        ids = encode(part["text"])
+        lengths = ids.value_lengths().to_numpy()
+        documents = np.empty(len(ids), _DOCUMENT)
+        documents["id"], documents["has_id"] = part["doc_id"].fill_null(0), part["doc_id"].is_valid()
+        documents["end"] = np.cumsum(lengths + 1)
+        yield documents, np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id).astype("<u4")
 
 
 def write_shards(
@@ -145,7 +144,7 @@ def write_shards(
     encoder, folder = library_encoder(spark, file), new_folder(spark, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _encoded(batches, encoder.get(), id_bytes([end_id]))
+        parts = _encoded(batches, encoder.get(), end_id)
         for number, first in enumerate(parts):
             name = f"shard-{TaskContext.get().partitionId():07}-{number:05}.tok"
             with create_file(folder, name) as shard:

@@ -1,31 +1,23 @@
-"""Tokenizer files, and encoding texts with the library that each belongs to.
-
-Prose repeats its words, so where a tokenizer never joins a word with the white space after it, a text is cut there
-and each worker encodes a piece only the first time it meets it.
-"""
+"""Tokenizer files, and encoding texts with the library that each belongs to."""
 
 import hashlib
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from importlib.metadata import version
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wattgale.llm.tasks import PerWorker
+from wattgale.llm.word_cache import IDS_TYPE, TRAILING_MARKS, WordCache
 
-ID_BYTES = 4
 MAX_FILE_BYTES = 2**26
 
-# Unicode's White_Space characters, which are not quite those of Python's \s.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-
 # Steps of a tokenizer file that never look across the end of a word.
 _WORDWISE_NORMALISERS = (
     {"type": "NFC"},
@@ -35,7 +27,6 @@ _WORDWISE_NORMALISERS = (
 )
 _SPACE_DROPPING_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -75,7 +66,7 @@ class TokenizerFile:
         splitter = next(iter(_steps(spec["pre_tokenizer"], "pretokenizers")), {})
         splits_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if all(step in _WORDWISE_NORMALISERS for step in _steps(spec["normalizer"], "normalizers")) and not any(
-            token["rstrip"] or re.search(f"[{_SPACE}]", token["content"]) for token in spec["added_tokens"]
+            token["rstrip"] or re.search(rf"[\s{TRAILING_MARKS}]", token["content"]) for token in spec["added_tokens"]
         ):
             self.drops_spaces = splitter in _SPACE_DROPPING_SPLITTERS
             self.is_wordwise = self.drops_spaces or (splits_bytes and not splitter["add_prefix_space"])
@@ -85,49 +76,22 @@ class TokenizerFile:
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
 
-class Memo(dict):
-    """The results of a function for the short strings seen lately. It starts afresh when it is full."""
-
-    CAPACITY = 500_000
-    MAX_KEY_CHARS = 48
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(key) <= self.MAX_KEY_CHARS:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[key] = value
-        return value
-
+def batch_encoder(encode: Callable[[str], list[int]], is_wordwise: bool) -> Callable[[pa.Array], pa.ListArray]:
+    """An encoder of single texts as one of Arrow arrays, which remembers words if the tokenizer allows it."""
+    if is_wordwise:
+        return WordCache(encode)
+    return lambda texts: pa.array([encode(text) for text in texts.to_pylist()], IDS_TYPE)
 
-def id_bytes(ids: Sequence[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which encoders pass them on."""
-    return struct.pack(f"<{len(ids)}I", *ids)
 
-
-def word_by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """The same encoder for a wordwise tokenizer, but remembering each word with the white space before it."""
-    known = Memo(encode)
-    return lambda text: b"".join(map(known.__getitem__, _SPACED_WORD.findall(text)))
-
-
-def _library_encoder(library: str, content: bytes, is_wordwise: bool) -> Callable[[str], bytes]:
+def _library_encoder(library: str, content: bytes, is_wordwise: bool) -> Callable[[pa.Array], pa.ListArray]:
     if library == "sentencepiece":
-        processor = SentencePieceProcessor(model_proto=content)
-        return lambda text: id_bytes(processor.encode(text))
+        return batch_encoder(SentencePieceProcessor(model_proto=content).encode, is_wordwise)
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    return word_by_word(encode) if is_wordwise else encode
+    return batch_encoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, is_wordwise)
 
 
 def library_encoder(spark: SparkSession, file: TokenizerFile) -> PerWorker:
-    """For each worker, a function from a text to its `id_bytes`, with nothing added, cut off or padded."""
+    """For each worker, a function from texts to their ids, with nothing added, cut off or padded."""
     return PerWorker(spark, _library_encoder, file.library, file.content, file.is_wordwise)
