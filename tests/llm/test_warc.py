@@ -46,6 +46,7 @@ def test_odd_pages_come_back_with_copies_as_revisits(spark, tmp_path):
     ]
     headers = {row.headers.get("page-id"): row.headers for row in records.select("headers").collect()}
     assert headers["7"]["warc-refers-to"] == headers["3"]["warc-record-id"]
+    assert headers["7"]["warc-refers-to-target-uri"] == headers["3"]["warc-target-uri"]
     assert headers["7"]["warc-payload-digest"] == f"sha256:{sha256(hundred.encode()).hexdigest()}"
     for name, n_records, n_bytes in files.collect():
         content = (folder / name).read_bytes()

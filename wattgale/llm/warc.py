@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattgale.functions.columns import aggregates
 from wattgale.llm.files import create_file, open_file
 from wattgale.llm.tasks import slices
 from wattgale.sources.storage import materialise, new_folder
@@ -59,6 +60,10 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
+def _uri(url: str | None) -> str:
+    return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank")
+
+
 def _record(page: dict, date: str) -> bytes:
     """A response, or a revisit that repeats the response's HTTP headers but not its payload."""
     is_revisit = page["refers_to"] is not None
@@ -68,10 +73,12 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": _uri(page["url"]),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "WARC-Refers-To": _record_id(page["refers_to"], page["digest"]) if is_revisit else None,
+        "WARC-Refers-To-Target-URI": _uri(page["original_url"]) if is_revisit else None,
+        "WARC-Refers-To-Date": date if is_revisit else None,
         "Page-ID": page["page_id"],
         "Refers-To-Page-ID": page["refers_to"],
         "Content-Type": "application/http; msgtype=response",
@@ -81,15 +88,17 @@ def _record(page: dict, date: str) -> bytes:
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add `refers_to`: the smallest page id with the same payload, if that is another page.
+    """Add `refers_to` and `original_url`: the smallest page id with the same payload, if that is another page.
 
     Groups of copies are resolved on digests alone. Payloads meet the outcome by page id, which spreads a group out.
     """
     eligible = pages.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull())
-    keys = materialise(eligible.select("page_id", "digest").distinct(), "payloads")
-    groups = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
+    keys = materialise(eligible.groupBy("page_id", "digest").agg(F.min("url").alias("url")), "payloads")
+    groups = keys.groupBy("digest").agg(
+        *aggregates(refers_to="min(page_id)", original_url="min_by(url, page_id)", copies="count(*)")
+    )
     originals = materialise(groups.where("copies > 1").drop("copies"), "originals")
-    revisits = materialise(keys.join(originals, "digest").where("page_id > refers_to"), "revisits")
+    revisits = materialise(keys.drop("url").join(originals, "digest").where("page_id > refers_to"), "revisits")
     return pages.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
 
 
@@ -126,7 +135,8 @@ def write_warc(
 
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("BINARY").alias("payload"))
     payloads = payloads.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload")})
-    records = _with_originals(payloads, min_revisit_bytes)
+    # In a fixed order, a task that is run again writes the very same files.
+    records = _with_originals(payloads, min_revisit_bytes).sortWithinPartitions("page_id", "digest", "url")
     return materialise(records.mapInArrow(write, "name STRING, n_records BIGINT, n_bytes BIGINT"), "archives")
 
 
