@@ -71,6 +71,13 @@ def test_a_bounded_sample_of_odd_rows_gives_a_model_for_unseen_texts(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+def test_a_long_text_is_not_taken_for_a_repetitive_one(spark):
+    texts = [prose(number, 30) * 5 if number % 2 else prose(number, 150) for number in range(100)]
+    model = QualityModel.fit(documents(spark, texts), labels(spark, [(n, 1 - n % 2) for n in range(100)]))
+    unseen = documents(spark, [prose(0, 150_000), prose(200, 30) * 5])
+    assert rows_of(model.score(unseen), "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (1, 1)], 0.5)])
 def test_without_anything_to_tell_apart_the_score_is_constant(spark, marks, score):
     docs = documents(spark, ["same", "same"])

@@ -4,6 +4,7 @@ Only the statistics of a bounded labelled sample reach the fitting code. The fit
 expression, so scoring a corpus is a single scan without Python or a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -29,11 +30,14 @@ def _distinct_share(items: Column) -> Column:
     return _ratio(F.size(F.array_distinct(items)), F.size(items))
 
 
-def _distinct_pairs(words: Column) -> Column:
-    return F.size(F.array_distinct(F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))))
+def _variety(words: Column, context: Callable[[Column], list[Column]]) -> Column:
+    """The share of words that are distinct once some context of their position is added to them."""
+    keys = F.transform(words, lambda word, position: F.xxhash64(word, *context(position)))
+    return _ratio(F.size(F.array_distinct(keys)), F.size(words))
 
 
-# Each statistic from a text, its words and its non-empty lines. All are 0 for the empty text.
+# Each statistic from a text, its words and its non-empty lines. All are 0 for the empty text. Distinct words are
+# counted within stretches of a hundred, because over a whole text their share falls with its length.
 STATISTICS = {
     "words": lambda text, words, lines: F.size(words),
     "chars_per_word": lambda text, words, lines: _ratio(F.length(text), F.size(words)),
@@ -43,8 +47,10 @@ STATISTICS = {
     "digits_per_word": lambda text, words, lines: _ratio(_matches(text, "[0-9]"), F.size(words)),
     "exclamations_per_word": lambda text, words, lines: _ratio(_matches(text, "[!?]"), F.size(words)),
     "stops_per_word": lambda text, words, lines: _ratio(_matches(text, r"[.。](?!\S)"), F.size(words)),
-    "distinct_word_share": lambda text, words, lines: _distinct_share(words),
-    "distinct_pair_share": lambda text, words, lines: _ratio(_distinct_pairs(words), F.size(words)),
+    "distinct_word_share": lambda text, words, lines: _variety(words, lambda at: [F.floor(at / 100)]),
+    "distinct_triple_share": lambda text, words, lines: _variety(
+        words, lambda at: [F.get(words, at + 1), F.get(words, at + 2)]
+    ),
     "distinct_line_share": lambda text, words, lines: _distinct_share(lines),
 }
 
@@ -99,7 +105,9 @@ class QualityModel:
         marked = labels.select(id_col, F.col(label_col).cast("DOUBLE")).toDF("doc_id", "label")
         marked = marked.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
         turn = uniform("doc_id", F.lit(training.seed))
-        chosen = F.broadcast(marked.orderBy(turn, "label").limit(training.max_rows))
+        # Thinning out first keeps the number of rows that meet in one task independent of the number of labels.
+        likely = marked.where(turn * marked.count() < 2 * training.max_rows)
+        chosen = F.broadcast(likely.orderBy(turn, "label").limit(training.max_rows))
         texts = docs.select(id_col, text_col).toDF("doc_id", "text").join(chosen, "doc_id")
         rows = _with_statistics(texts, "measured", "text", list(STATISTICS)).select("doc_id", "label", "measured.*")
         sample = rows.orderBy(turn, "label", *STATISTICS).limit(training.max_rows).toArrow()
