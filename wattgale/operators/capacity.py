@@ -17,7 +17,8 @@ _SPELLINGS = {
 _YEAR = literal(r"\A[12]\d{3}\z")
 _NUMBER = literal(r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
 _OUTER_SPACE = literal(r"(?U)\A\s+|\s+\z")
-_EXACT_MW = "CAST(mw AS DECIMAL(38,18))"
+# Only figures that go into no total can fail this cast, since a document with any other `overflows`.
+_EXACT_MW = "try_cast(mw AS DECIMAL(38,18))"
 # Just under the greatest BIGINT, which totals are stored as.
 _MOST_MW = 9e18
 

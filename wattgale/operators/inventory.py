@@ -11,11 +11,15 @@ from wattgale.operators.ledger import WINDOW_KEY, ledger_status
 
 def count_rows(facts: Mapping[str, DataFrame]) -> DataFrame:
     """The row_count of each window in every `fact` that is given, by scanning them. Windows without rows are absent."""
-    labelled = (
-        facts[name].selectExpr("grid_id", f"'{FACTS[name].source}' AS source", "window_start", f"'{name}' AS fact")
-        for name in sorted(FACTS.keys() & set(facts))
+    names = dict(enumerate(name for name in facts if name in FACTS))
+    rows = union_all(facts[name].selectExpr("grid_id", "window_start", f"{n} AS number") for n, name in names.items())
+    return rows.groupBy(*rows.columns).count().selectExpr(
+        "grid_id",
+        f"{lookup('number', {number: FACTS[name].source for number, name in names.items()})} AS source",
+        "window_start",
+        f"{lookup('number', names)} AS fact",
+        "count AS row_count",
     )
-    return union_all(labelled).groupBy(*WINDOW_KEY, "fact").agg(*aggregates(row_count="count(*)"))
 
 
 def with_source_rows(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ("grid_id",)) -> DataFrame:

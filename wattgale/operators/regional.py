@@ -6,6 +6,7 @@ to days before they meet the periods. Where half-hours themselves are joined to
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from wattgale.functions.numbers import TOLERANCE, round_half_away
 from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
 from wattgale.operators.conform import REGION_PERIOD
 from wattgale.operators.joins import broadcast_if_small
+from wattgale.session import in_parallel
 
 WHOLE_GRID = "ALL"
 _REPORTED_FUELS = [fuel for fuel in FUELS if fuel != "storage"]
@@ -160,11 +162,16 @@ def region_half_hour(
     A missing fuel counts as 0, and half-hours of pure imports are dropped. Wind is the mean over all the grid's
     weather points in that hour. `prices` and `weather` may be cut down to about the last 12 months beforehand.
     """
-    recent = _in_last_12_months(shares, periods).join(broadcast_if_small(regions), "region_id", "left_semi")
-    mix = recent.fillna(0, list(FUELS)).where("imports < 100")
+    counted = [
+        partial(_in_last_12_months, shares, periods),
+        partial(broadcast_if_small, regions),
+        partial(_region_prices, prices, regions),
+    ]
+    recent, known, region_prices = in_parallel(shares.sparkSession, counted)
+    mix = recent.join(known, "region_id", "left_semi").fillna(0, list(FUELS)).where("imports < 100")
     hours = with_columns(weather, hour=epoch_seconds("hour_start_utc")).groupBy("hour", "grid_id")
     wind = hours.agg(*aggregates(wind_speed_100m="try_divide(double(sum(wind_speed_100m)), count(wind_speed_100m))"))
-    priced = mix.join(_region_prices(prices, regions), REGION_PERIOD, "left")
+    priced = mix.join(region_prices, REGION_PERIOD, "left")
     hourly = with_columns(priced, hour=f"floor({epoch_seconds('period_start_utc')} / 3600) * 3600")
     return hourly.join(wind, ["hour", "grid_id"], "left").selectExpr(
         "grid_id",

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
@@ -80,35 +80,40 @@ class Facts(Mapping[str, DataFrame]):
         return inventory.count_rows(self.prepared(FACTS))
 
 
+def _extents(windows: DataFrame) -> list[Column]:
+    """For each source: how many windows it has, their first day, their range of ids and the batches they came in."""
+    arrival = "arrival" if "arrival" in windows.columns else "int(NULL)"
+
+    def extent(source: str) -> str:
+        own = f"if(source = '{source}', {{}}, NULL)".format
+        return f"""struct(count({own("1")}) AS n_windows, min({own("window_start")}) AS first_day,
+                          array(min({own("download_id")}), max({own("download_id")})) AS ids,
+                          flatten(collect_set({own(f"array({arrival})")})) AS arrivals)"""
+
+    return aggregates(**{source: extent(source) for source in SOURCES})
+
+
 class FeedFacts(Facts):
-    """The facts of the downloads in `windows`, computed from the input tables each time they are read."""
+    """The facts of the downloads in `windows`, computed from the input tables each time they are read.
+
+    The windows are written out first, and their `extents` are measured on the way.
+    """
 
     def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE):
-        super().__init__(windows, zone)
+        seen = Observation()
+        super().__init__(materialise(windows.observe(seen, *_extents(windows)), "windows"), zone)
         self.tables = tables
+        self.extents: dict[str, Row] = {source: extent for source, extent in seen.get.items() if extent.n_windows}
 
     @classmethod
     def of_latest(cls, tables: Tables, zone: str = LOCAL_ZONE) -> "FeedFacts":
         """The facts of the newest download of every window."""
-        return cls(tables, materialise(ledger.latest_downloads(tables["downloads"]), "windows"), zone)
+        return cls(tables, ledger.latest_downloads(tables["downloads"]), zone)
 
     @shared
     def regions(self) -> DataFrame:
         return self.tables["grid_regions"]
 
-    @shared
-    def extents(self) -> dict[str, Row]:
-        """For each source with windows: how many, their first day, their range of ids and the batches they came in."""
-        arrival = "arrival" if "arrival" in self.windows.columns else "int(NULL)"
-        sources = ledger.of_sources(self.windows, *SOURCES).groupBy("source")
-        figures = aggregates(
-            n_windows="count(*)",
-            first_day="min(window_start)",
-            ids="array(min(download_id), max(download_id))",
-            arrivals=f"flatten(collect_set(array({arrival})))",
-        )
-        return {row.source: row for row in sources.agg(*figures).collect()}
-
     def _current(self, join: Callable[..., DataFrame], table: str, source: str) -> DataFrame:
         """A source's rows of an input table. Only its windows' batches are read, and there only their range of ids."""
         if not (extent := self.extents.get(source)):
@@ -174,8 +179,15 @@ class FeedFacts(Facts):
         raise KeyError(name)
 
     def arranged(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A fact after a shuffle by grid and window. The mix goes through it while it has one row for all fuels."""
-        return conform.regional_mix(arrange(self.regional_shares)) if name == "regional_mix" else arrange(self[name])
+        """A fact after a shuffle by grid and window, which it goes through before it becomes many narrow rows."""
+        match name:
+            case "regional_mix":
+                return conform.regional_mix(arrange(self.regional_shares))
+            case "weather":
+                return conform.weather(arrange(self.records("weather")))
+            case "generation":
+                return conform.generation(arrange(self.records("megawatts")), self.zone)
+        return arrange(self[name])
 
     def rejected(self, source: str) -> DataFrame | None:
         """The feed rows of a source that cannot be loaded as they stand, if it has rules for that."""

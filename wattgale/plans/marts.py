@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wattgale.domain import CLEAN_FUELS, TARGET, Target
 from wattgale.operators import capacity, inventory, progress, regional
 from wattgale.plans.facts import Facts
-from wattgale.session import shared
+from wattgale.session import in_parallel, shared
 from wattgale.sources.storage import materialise
 
 
@@ -59,8 +59,7 @@ class Marts:
     @shared
     def recent_facts(self) -> Facts:
         """The windows that touch each grid's last 12 months, so that older history is neither parsed nor shuffled."""
-        windows = regional.recent_windows(self.facts.windows, self.reporting_periods)
-        return self.facts.only(materialise(windows, "recent-windows"))
+        return self.facts.only(regional.recent_windows(self.facts.windows, self.reporting_periods))
 
     @shared
     def region_intensity_rank(self) -> DataFrame:
@@ -87,14 +86,9 @@ class Marts:
     @shared
     def region_half_hour(self) -> DataFrame:
         recent = self.recent_facts
-        half_hours = regional.region_half_hour(
-            recent.regional_shares,
-            recent["prices"],
-            recent["weather"],
-            self.reporting_periods,
-            recent.regions,
-            self.clean_fuels,
-        )
+        plans = [lambda: recent.regional_shares, lambda: recent["prices"], lambda: recent["weather"]]
+        inputs = in_parallel(recent.windows.sparkSession, plans)
+        half_hours = regional.region_half_hour(*inputs, self.reporting_periods, recent.regions, self.clean_fuels)
         return self._reusable(half_hours, "region-half-hour")
 
     @shared

@@ -55,7 +55,9 @@ def _stored_schema(fact: str) -> str:
 
 def _by_year_and_grid(rows: DataFrame) -> DataFrame:
     """Bring each year of each grid together, so that its days lie in one file. Spark splits one that is too large."""
-    return with_columns(rows, window_year="year(window_start)").hint("rebalance", "window_year", "grid_id")
+    together = with_columns(rows, window_year="year(window_start)").hint("rebalance", "window_year", "grid_id")
+    time = "period_start_utc" if "period_start_utc" in rows.columns else "window_start"
+    return together.sortWithinPartitions("window_year", "grid_id", time)
 
 
 def _write_load(rows: DataFrame, fact: str, folder: str) -> None:
@@ -203,8 +205,7 @@ class Load:
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
         self._ledger_version = warehouse.ledger.current()
-        self._windows = materialise(pending.selectExpr(*ledger.LEDGER_COLUMNS, "arrival"), "pending-windows")
-        self._facts = FeedFacts(tables, self._windows, warehouse.zone)
+        self._facts = FeedFacts(tables, pending.selectExpr(*ledger.LEDGER_COLUMNS, "arrival"), warehouse.zone)
         self.sources = list(self._facts.extents)
         self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in self.sources}
         self._written: dict[str, DataFrame] = {}
@@ -235,7 +236,7 @@ class Load:
             raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
         self._warehouse.ledger.require_current(self._ledger_version)
         counts = inventory.count_rows(self._written or {"capacity": self._warehouse.read_loads("capacity", [])})
-        outcomes = self._windows.join(
+        outcomes = self._facts.windows.join(
             counts.groupBy(*ledger.WINDOW_KEY).agg(*aggregates(written="collect_list(struct(fact, row_count))")),
             ledger.WINDOW_KEY,
             "left",
@@ -318,9 +319,9 @@ class _StoredWindows(Facts):
     """
 
     def __init__(self, stored: StoredFacts, windows: DataFrame):
-        super().__init__(windows, stored.zone)
+        super().__init__(materialise(windows, "windows"), stored.zone)
         self._stored = stored
-        years = windows.groupBy("source", F.year("window_start").alias("year"))
+        years = self.windows.groupBy("source", F.year("window_start").alias("year"))
         grids = {"low": "min(grid_id)", "high": "max(grid_id)"}
         figures = aggregates(n_windows="count(*)", first_day="min(window_start)", **grids)
         self._years = years.agg(*figures).collect()

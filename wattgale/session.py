@@ -19,6 +19,7 @@ _TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

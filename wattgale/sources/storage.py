@@ -7,6 +7,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options for folders whose completeness is recorded elsewhere, which saves creating a _SUCCESS file in each.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _SEAL = "_SEALED"
 _VERSION = "version="
 
@@ -94,7 +97,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**_UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -167,4 +170,4 @@ class SnapshotTable(Versions):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents."""
         with self.next_version() as folder:
-            rows.write.parquet(folder)
+            rows.write.options(**_UNMARKED).parquet(folder)
