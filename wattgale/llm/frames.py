@@ -1,6 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Some tens of megabytes as a hash table of integers.
@@ -34,3 +36,9 @@ def as_key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> D
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on the values alone, so that retried tasks draw the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now. It notices them only after a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgale.llm.components import local_roots, roots
-from wattgale.llm.frames import as_key_filter, uniform, unused_name
+from wattgale.llm.frames import as_key_filter, release_shuffles, uniform, unused_name
 from wattgale.llm.shingles import overlaps, segment_entries
 from wattgale.llm.tasks import slices
 from wattgale.sources.storage import materialise
@@ -45,6 +45,15 @@ _ENTRY_TYPES = {
 }
 
 
+def _berger_code(number: Column) -> Column:
+    """The top 58 bits of a number, followed by how many of them are 0.
+
+    Setting any further bit spoils such a code, so the bitwise OR of several is a valid code only if they are all equal.
+    """
+    bits = F.shiftrightunsigned(number, 6)
+    return F.shiftleft(bits, 6).bitwiseOR(58 - F.bit_count(bits))
+
+
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a Jaccard similarity of at least `percent` / 100.
 
@@ -73,7 +82,7 @@ class JaccardJoin:
             F.col(id_col).alias("doc_id"),
             text.alias("text"),
             self._row_key.alias("row_key"),
-            F.xxhash64(text).alias("text_key"),
+            _berger_code(F.xxhash64(text)).alias("text_key"),
         )
 
     def components(self) -> DataFrame:
@@ -138,11 +147,10 @@ class JaccardJoin:
         entries = self._entries(self._rows, "text_key", ["signature", "n_shingles", "is_own_band", "segment"])
         # The whole-band entry is made unique here, so that every set has a count for each of its bands.
         signature = F.when(F.col("segment") < 0, F.xxhash64("text_key", "is_own_band")).otherwise(F.col("signature"))
-        owners = entries.groupBy(signature).agg(
-            F.max("text_key").alias("last_key"),
-            *(F.min(name).alias(name) for name in ("text_key", "n_shingles", "is_own_band")),
-        )
-        private = owners.where("text_key = last_key").groupBy("text_key", "n_shingles", "is_own_band").count()
+        # This is the largest shuffle, so one column says both who has a subset and whether anyone else does.
+        owner = ("text_key", "n_shingles", "is_own_band")
+        owners = entries.groupBy(signature).agg(F.bit_or(owner[0]), *map(F.max, owner[1:])).toDF("signature", *owner)
+        private = owners.where(F.col("text_key") == _berger_code(F.col("text_key"))).groupBy(*owner).count()
         is_free = F.col("count") - 1 > self._most_differences(F.col("is_own_band"))
         verdicts = private.groupBy("text_key").agg(
             F.max("n_shingles").alias("n_shingles"),
@@ -165,6 +173,7 @@ class JaccardJoin:
         """
         tasks = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         entries = self._entries(self._texts.repartition(tasks, "set_id"), "set_id", _ENTRY_TYPES)
+        release_shuffles(entries.sparkSession)
         lengths = entries.groupBy("signature").agg(
             F.expr("count_if(is_own_band AND NOT is_deletion) AS subsets"),
             F.expr("count_if(is_own_band AND is_deletion) AS deletions"),
@@ -222,6 +231,7 @@ class JaccardJoin:
     def _groups(self) -> DataFrame:
         """For each set that has candidates, the most central set it meets. Near copies tend to share this `hub`."""
         hubs = self._matches.groupBy("set_id").agg(F.max_by("hub", "hub_centrality").alias("hub"))
+        release_shuffles(hubs.sparkSession)
         weights = self._sets.select("set_id", F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)).alias("weight"))
         return materialise(hubs.join(weights, "set_id").withColumn("core", F.lit(_NO_CORE).cast("BIGINT")), "groups")
 
