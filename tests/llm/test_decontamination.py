@@ -76,6 +76,11 @@ def test_a_passage_is_cut_from_the_end_of_a_long_text_but_never_across_documents
     assert [(row["n_hit"], row["longest_match"]) for row in found.values()] == [(12, 12), (0, 0), (0, 0)]
 
 
+def test_a_text_may_have_very_many_spans(spark):
+    result = decontaminate(documents(spark, ["the end " * 200_000]), benchmark(spark, [(1, "The")]))
+    assert rows_of(result, "n_hit", "size(spans)", "clean_text") == [(200_000, 200_000, " end " * 200_000)]
+
+
 def test_odd_items_repeated_rows_clashing_columns_and_no_rows(spark):
     items = benchmark(spark, [(10, "Leak"), (9, "leak"), (9, "leak"), (None, "two words"), (3, None), (4, "?!")])
     docs = documents(spark, [(1, "a leak"), (1, "a leak"), (None, "Two words."), (2, None)])

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.llm.frames import unused_name, with_fields
+from wattgale.llm.frames import let, unused_name, with_fields
 from wattgale.llm.suffix_automaton import SuffixAutomaton
 from wattgale.llm.tasks import PerWorker, map_texts
 from wattgale.llm.words import WordSplitter
@@ -105,15 +105,26 @@ def _findings(text: Column, items: DataFrame, limits: MatchLimits) -> Column:
 
 
 def _merged(spans: Column) -> Column:
-    """Spans in order, with those that overlap or touch joined into one."""
+    """Spans in order, with those that overlap or touch joined into one.
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = reduce(lambda s, end: s.withField(end, F.greatest(last[end], span[end])), _SPAN_FIELDS[1::2], last)
-        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(last["end_word"] >= span["first_word"], joined).otherwise(F.array_append(done, span))
+    With all starts and all ends sorted apart from each other, a gap lies wherever a start follows the end before it.
+    """
+
+    def sorted_edges(side: str) -> Column:
+        names = (f"{side}_word", f"{side}_byte")
+        return F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in names))))
+
+    def spanning(first: Column, end: Column) -> Column:
+        return F.struct(*((first if name.startswith("first") else end)[name].alias(name) for name in _SPAN_FIELDS))
+
+    def between_gaps(firsts: Column, ends: Column) -> Column:
+        def is_gap(before: Column) -> Column:
+            return F.coalesce(F.get(firsts, before)["first_word"] > F.get(ends, before - 1)["end_word"], F.lit(True))
+
+        opening, closing = F.filter(firsts, lambda _, i: is_gap(i)), F.filter(ends, lambda _, i: is_gap(i + 1))
+        return F.zip_with(opening, closing, spanning)
 
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS_TYPE), add)
+    return let(sorted_edges("first"), lambda firsts: let(sorted_edges("end"), lambda ends: between_gaps(firsts, ends)))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -124,8 +135,7 @@ def _without(text: Column, spans: Column) -> Column:
     def cut(whole: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("STRING"))
 
-    pieces = F.transform(F.array(data), cut)
-    return F.when(F.size(spans) > 0, F.concat_ws("", pieces[0])).otherwise(text)
+    return F.when(F.size(spans) > 0, F.concat_ws("", let(data, cut))).otherwise(text)
 
 
 def decontaminate(

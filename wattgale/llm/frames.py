@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import gc
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for all its uses in `body`. Spark would otherwise redo it for each element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.llm.frames import with_fields
+from wattgale.llm.frames import let, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -64,11 +64,6 @@ class QualityRules:
     max_repeat_percent: int = 50
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for all its uses in `body`. Spark would otherwise redo it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _positions(count: Column) -> Column:
     """The numbers from 0 up to but without `count`."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("ARRAY<INT>"))
@@ -80,7 +75,7 @@ def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
     def with_equal_neighbour(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return _let(F.sort_array(items), with_equal_neighbour)
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -109,7 +104,7 @@ def _repeat_words(words: Column) -> Column:
 def _failed_rule(line: Column, rules: QualityRules) -> Column:
     """The name of the rule that a line fails, or null. Blank lines fail none."""
     chars = F.length(line)
-    is_menu = _let(
+    is_menu = let(
         F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
         lambda separators: (separators >= 2) & (chars / (separators + 1) <= rules.max_menu_entry_chars),
     )
@@ -134,7 +129,7 @@ def _measures(text: Column, words: Column, lines: Column) -> Column:
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_dup_lines": _let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_dup_lines": let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeat_words(words),
         **{f"n_{rule}_lines": failing(rule) for rule in ("navigation", "boilerplate", "punctuation")},
     }
@@ -163,7 +158,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     )
     measures = F.transform(
         F.array(F.regexp_extract_all(text, F.lit(WORD), 0)),
-        lambda words: _let(judged, lambda lines: _measures(text, words, lines)),
+        lambda words: let(judged, lambda lines: _measures(text, words, lines)),
     )
 
     def with_loss(measured: Column) -> Column:
