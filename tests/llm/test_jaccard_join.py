@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, frame, rows_of
 from wattgale.llm import queries, sql
 from wattgale.llm.components import local_roots, roots
 from wattgale.llm.jaccard_join import JaccardJoin
+from wattgale.llm.segment_index import SegmentIndex
 from wattgale.llm.shingles import hashed_sets, segment_entries
+from wattgale.llm.verification import Verifier
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -73,19 +75,28 @@ def test_a_crowd_of_near_copies_with_stragglers_and_chains_is_split_into_blocks(
 
 
 def test_close_copies_are_compared_a_bounded_number_of_times(spark, monkeypatch):
-    shipped, verify = [], JaccardJoin._verify
+    shipped, compare = [], Verifier._compare
 
     def counting(self, tiles, as_stars):
         shipped.append(tiles.count())
-        return verify(self, tiles, as_stars)
+        return compare(self, tiles, as_stars)
 
-    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    monkeypatch.setattr(Verifier, "_compare", counting)
     texts = [edited(prose(0, 200), seed, 1) + f" stamp{seed}" for seed in range(1000)]
     join = JaccardJoin(documents(spark, texts), block_bytes=40_000)
     assert rows_of(join.components(), "component_id") == [(0,)] * 1000
     assert sum(shipped) < 2 * len(texts)
 
 
+def test_a_passage_that_all_share_makes_no_candidates_of_them(spark):
+    passage, index = prose(0, 100), SegmentIndex(5, 75)
+    mostly_own = [f"{passage} {prose(seed, 2000)}" for seed in range(1, 10)]
+    half_own = [f"{passage} {prose(seed, 100)}" for seed in range(10, 60)]
+    assert rows_of(index.screen(documents(spark, mostly_own)), "is_alone") == [(True,)] * 9
+    texts = documents(spark, [*half_own, f"{half_own[0]} more"]).toDF("set_id", "text")
+    assert rows_of(index.matches(texts).select("set_id").distinct()) == [(0,), (50,)]
+
+
 def test_a_set_that_hashes_into_one_segment_still_finds_its_partner(spark):
     words = [f"w{number}" for number in range(1000)]
     hashes, _ = hashed_sets(pa.array(words), 1)

@@ -1,63 +1,29 @@
-"""An exact Jaccard self-join on word shingles, by partitioning the universe (Deng, Li, Wen and Feng, 2015).
-
-Sets are put into size bands, and each band hashes all shingles into its own number of segments. Suppose that two sets
-differ in at most H shingles, and that one gives its segments levels of 0, 1 or 2 which add up to H + 1. Then in some
-segment they differ by less than its level: the subsets are equal, or one is the other with a shingle deleted. So it is
-enough to index subsets and their one-deletion neighbourhoods, and a set may put its levels where the lists are short.
+"""An exact Jaccard self-join of documents on their word shingles, and the groups of near copies that it gives.
 
 1. Exact copies become one set.
-2. Segment subsets are counted over the corpus. A set with more than H subsets that no other has can allocate its levels
-   at no cost, so it has no partner. That settles most of a corpus without listing any neighbourhood.
-3. The other sets are indexed with their neighbourhoods, and allocate their levels by the lengths of the lists.
-4. Candidates are never spelled out as pairs. Sets are dealt into blocks of bounded size, and those that meet in a list
-   are sent to the task for their two blocks, which compares their real shingles.
-
-Tables that meet on a key which may be hot are stored first, as adaptive execution splits only joins of plain shuffles.
+2. `segment_index` rules out the sets that can have no partner, and finds the candidates of the others.
+3. `verification` compares the candidates' real shingles.
+4. `components` follows the links.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.llm.components import local_roots, roots
-from wattgale.llm.frames import as_key_filter, release_shuffles, uniform, unused_name
-from wattgale.llm.shingles import overlaps, segment_entries
-from wattgale.llm.tasks import slices
+from wattgale.llm.components import roots
+from wattgale.llm.frames import as_key_filter, unused_name
+from wattgale.llm.segment_index import SegmentIndex, text_key
+from wattgale.llm.verification import BLOCK_BYTES, Verifier
 from wattgale.sources.storage import materialise
 
-BLOCK_BYTES = 2**21
-
-# A text counts as at least this long, which also bounds the number of sets in a block.
-_MIN_TEXT_BYTES = 2**11
-_NO_CORE = -1
-_ENTRY_TYPES = {
-    "signature": "BIGINT",
-    "n_shingles": "BIGINT",
-    "is_own_band": "BOOLEAN",
-    "segment": "INT",
-    "levels": "TINYINT",
-    "all_levels": "INT",
-    "is_deletion": "BOOLEAN",
-}
-
-
-def _berger_code(number: Column) -> Column:
-    """The top 58 bits of a number, followed by how many of them are 0.
-
-    Setting any further bit spoils such a code, so the bitwise OR of several is a valid code only if they are all equal.
-    """
-    bits = F.shiftrightunsigned(number, 6)
-    return F.shiftleft(bits, 6).bitwiseOR(58 - F.bit_count(bits))
-
 
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a Jaccard similarity of at least `percent` / 100.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text of fewer words is one shingle.
+    Links are verified on the words themselves, while set sizes count 64-bit hashes. `docs` is read several times, so
+    it should be a stored table.
 
     A null or wordless text has no shingles and is linked with nothing, not even its copies. Long texts are compared
     whole, and a similarity exactly on the threshold links. Every row is a document, also if its id is null or
@@ -75,15 +41,10 @@ class JaccardJoin:
     ):
         if not 50 <= percent <= 100 or width < 1:
             raise ValueError("percent must be from 50 to 100, and width at least 1")
-        self._docs, self._width, self._percent, self._block_bytes = docs, width, percent, block_bytes
+        self._docs, self._index, self._block_bytes = docs, SegmentIndex(width, percent), block_bytes
         text = F.coalesce(text_col, F.lit(""))
         self._row_key = F.xxhash64(id_col, text)
-        self._rows = docs.select(
-            F.col(id_col).alias("doc_id"),
-            text.alias("text"),
-            self._row_key.alias("row_key"),
-            _berger_code(F.xxhash64(text)).alias("text_key"),
-        )
+        self._rows = docs.select(id_col, self._row_key, text).toDF("doc_id", "row_key", "text")
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the smallest id that links lead to, or its own."""
@@ -112,7 +73,7 @@ class JaccardJoin:
 
         A group of n near copies has up to n (n - 1) / 2 of these; `components` does without them.
         """
-        links = self._verify(self._tiles(self._blocks(self._groups)), as_stars=False)
+        links = self._verifier.links()
         for end in ("parent", "node"):
             links = links.join(self._sets.selectExpr(f"set_id AS {end}", f"first.doc_id AS {end}_id"), end)
         ids = F.sort_array(F.array("parent_id", "node_id"))
@@ -120,191 +81,31 @@ class JaccardJoin:
 
     @cached_property
     def _keyed(self) -> DataFrame:
-        digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text")
-        return materialise(self._rows.withColumns({"digest": digest, "n_bytes": n_bytes}).drop("text"), "digests")
-
-    def _entries(self, texts: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
-        """Some columns of `segment_entries` for each text. Deletions are listed if `is_deletion` is asked for."""
-        width, percent, columns = self._width, self._percent, list(columns)
-
-        def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[run] for batch in batches for run in slices(batch["text"])):
-                for found in segment_entries(part["text"], width, percent, "is_deletion" in columns):
-                    yield pa.record_batch({key: part[key].take(found["row"])} | {name: found[name] for name in columns})
-
-        schema = ", ".join([f"{key} BIGINT", *(f"{name} {_ENTRY_TYPES[name]}" for name in columns)])
-        return texts.select(key, "text").mapInArrow(listed, schema)
-
-    def _most_differences(self, partner_may_be_larger: Column) -> Column:
-        """H: in how many shingles a set of `n_shingles` can differ from one that it links with."""
-        rest, percent = 100 - self._percent, self._percent
-        with_larger, with_smaller = f"n_shingles * {rest} DIV {percent}", f"n_shingles * {2 * rest} DIV {100 + percent}"
-        return F.when(partner_may_be_larger, F.expr(with_larger)).otherwise(F.expr(with_smaller))
+        """Every row with the `digest` and `text_key` of its text in place of the text."""
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        return materialise(self._rows.select("doc_id", "row_key", digest, text_key(F.col("text"))), "digests")
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """One row for each distinct text: its `first` row, `n_shingles`, and whether it `is_alone` for certain."""
-        entries = self._entries(self._rows, "text_key", ["signature", "n_shingles", "is_own_band", "segment"])
-        # The whole-band entry is made unique here, so that every set has a count for each of its bands.
-        signature = F.when(F.col("segment") < 0, F.xxhash64("text_key", "is_own_band")).otherwise(F.col("signature"))
-        # This is the largest shuffle, so one column says both who has a subset and whether anyone else does.
-        owner = ("text_key", "n_shingles", "is_own_band")
-        owners = entries.groupBy(signature).agg(F.bit_or(owner[0]), *map(F.max, owner[1:])).toDF("signature", *owner)
-        private = owners.where(F.col("text_key") == _berger_code(F.col("text_key"))).groupBy(*owner).count()
-        is_free = F.col("count") - 1 > self._most_differences(F.col("is_own_band"))
-        verdicts = private.groupBy("text_key").agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.bool_and(is_free | (F.col("n_shingles") == 0)).alias("is_alone"),
-        )
+        """One row for each distinct text: its `set_id`, its `first` row, `n_shingles` and whether it `is_alone`."""
         first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")).alias("first")
-        sets = self._keyed.groupBy("digest", "text_key", "n_bytes").agg(first).join(verdicts, "text_key")
+        sets = self._keyed.groupBy("digest", "text_key").agg(first).join(self._index.screen(self._rows), "text_key")
         return materialise(sets.drop("text_key").withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     @cached_property
-    def _texts(self) -> DataFrame:
-        """The text of each set that may have a partner."""
+    def _verifier(self) -> Verifier:
         wanted = as_key_filter(self._sets.where("NOT is_alone").select("first.row_key", "set_id"))
-        return materialise(self._rows.join(wanted, "row_key").select("set_id", "text").distinct(), "texts")
-
-    def _shared_entries(self) -> DataFrame:
-        """The entries that meet another, with how many sets are indexed under them as `subsets` and as `deletions`.
-
-        A set is indexed in its own band only. In the band below it just looks things up.
-        """
-        tasks = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        entries = self._entries(self._texts.repartition(tasks, "set_id"), "set_id", _ENTRY_TYPES)
-        release_shuffles(entries.sparkSession)
-        lengths = entries.groupBy("signature").agg(
-            F.expr("count_if(is_own_band AND NOT is_deletion) AS subsets"),
-            F.expr("count_if(is_own_band AND is_deletion) AS deletions"),
-            F.expr("count(*) > 1 AND any(is_own_band) AND NOT every(is_deletion) AS is_shared"),
-        )
-        return entries.join(materialise(lengths.where("is_shared").drop("is_shared"), "lists"), "signature")
-
-    def _allocated(self) -> DataFrame:
-        """The shared entries, with the `level` that their segment is given.
-
-        Raising a segment to level 1 costs the other sets with the same subset, and level 2 those that are one deletion
-        away. Each set starts with every segment at its top level and takes back the dearest steps while H + 1 are
-        left. In the rare case that it has fewer to begin with, it looks up the whole band.
-        """
-        band = Window.partitionBy("set_id", "is_own_band")
-        segment = Window.partitionBy("set_id", "is_own_band", "segment")
-        equal = F.expr("IF(is_deletion, 0, subsets - INT(is_own_band))")
-        near = F.expr("CASE WHEN is_deletion THEN subsets WHEN levels = 2 THEN deletions ELSE 0 END")
-        popularity = F.expr("IF(is_deletion OR segment < 0, 0, INT(log2(subsets + 1)))")
-        priced = self._shared_entries().repartition("set_id").withColumns(
-            {
-                "equal_cost": F.sum(equal).over(segment),
-                "near_cost": F.sum(near).over(segment),
-                "centrality": F.sum(popularity).over(band) / F.col("all_levels") + uniform("set_id") / 1e6,
-            }
-        )
-        steps = priced.withColumn("level", F.explode(F.expr("sequence(1 + INT(is_deletion), greatest(levels, 1))")))
-        cost = F.expr("IF(level = 1, equal_cost, greatest(equal_cost, near_cost))")
-        dearest_first = band.orderBy(F.col("segment") >= 0, cost.desc(), "segment", F.desc("level"))
-        spare = F.col("all_levels") - self._most_differences(F.lit(False))
-        return steps.withColumn("is_used", F.dense_rank().over(dearest_first) > spare)
-
-    @cached_property
-    def _matches(self) -> DataFrame:
-        """Who looks up (`is_probe`) and who is indexed in each `list` that is looked up, and its most central set."""
-        roles = self._allocated().selectExpr(
-            "set_id",
-            "centrality",
-            "stack(2,"
-            " true, xxhash64(signature, level = 2 AND NOT is_deletion),"
-            " is_used AND CASE WHEN level = 1 THEN equal_cost WHEN is_deletion THEN subsets ELSE deletions END > 0,"
-            " false, xxhash64(signature, is_deletion), is_own_band AND level = 1 + INT(is_deletion)"
-            ") AS (is_probe, list, applies)",
-        )
-        roles = materialise(roles.where("applies").drop("applies"), "roles")
-        lists = roles.groupBy("list").agg(
-            F.bool_or("is_probe").alias("is_probed"),
-            F.max_by("set_id", "centrality").alias("hub"),
-            F.max("centrality").alias("hub_centrality"),
-        )
-        probed = materialise(lists.where("is_probed").drop("is_probed"), "lists")
-        return materialise(roles.drop("centrality").join(probed, "list"), "matches")
-
-    @cached_property
-    def _groups(self) -> DataFrame:
-        """For each set that has candidates, the most central set it meets. Near copies tend to share this `hub`."""
-        hubs = self._matches.groupBy("set_id").agg(F.max_by("hub", "hub_centrality").alias("hub"))
-        release_shuffles(hubs.sparkSession)
-        weights = self._sets.select("set_id", F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)).alias("weight"))
-        return materialise(hubs.join(weights, "set_id").withColumn("core", F.lit(_NO_CORE).cast("BIGINT")), "groups")
-
-    def _blocks(self, groups: DataFrame) -> DataFrame:
-        """Deal the sets of each hub and core into `n_blocks` blocks of about `block_bytes` at most."""
-        sizes = groups.groupBy("hub", "core").agg(F.ceil(F.sum("weight") / self._block_bytes).alias("n_blocks"))
-        groups = groups.join(materialise(sizes.where("n_blocks > 1"), "crowds"), ["hub", "core"], "left")
-        block = F.xxhash64("hub", "core", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-        return materialise(groups.withColumn("block", block), "blocks")
-
-    def _tiles(self, blocks: DataFrame) -> DataFrame:
-        """Which sets go to which pair of blocks: those that meet the other block in a list, unless in the same core."""
-        placed = self._matches.join(blocks, "set_id").select("list", "is_probe", "core", "block", "set_id")
-        placed = materialise(placed, "placed")
-        seats = placed.select("list", "is_probe", "core").distinct()
-        opposite = ("NOT is_probe AS is_probe", "core AS other_core", "block AS other")
-        others = placed.selectExpr("list", *opposite).distinct()
-        offers = seats.join(others, ["list", "is_probe"]).where(f"core = {_NO_CORE} OR core != other_core")
-        met = placed.join(materialise(offers.drop("other_core"), "offers"), ["list", "is_probe", "core"])
-        return met.selectExpr(
-            "least(block, other) AS low", "greatest(block, other) AS high", "block", "set_id"
-        ).distinct()
-
-    def _verify(self, tiles: DataFrame, as_stars: bool) -> DataFrame:
-        """The links within each pair of blocks or, `as_stars`, just one edge a set that leaves the same connected."""
-        width, percent = self._width, self._percent
-
-        def compare(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("set_id")
-            ids, block = tile["set_id"].to_numpy(), tile["block"].to_numpy()
-            left, right = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
-            shared, sizes = overlaps(tile["text"].combine_chunks(), width, left, right)
-            united = sizes[left, None] + sizes[right] - shared
-            is_pair = (left[:, None] < right) | (block[left, None] != block[right])
-            row, column = np.nonzero(is_pair & (100 * shared >= percent * united))
-            node, parent = np.maximum(left[row], right[column]), np.minimum(left[row], right[column])
-            similarity = shared[row, column] / united[row, column]
-            if as_stars:
-                parent = local_roots(len(ids), node, parent)
-                node = np.flatnonzero(parent != np.arange(len(ids)))
-                parent, similarity = parent[node], pa.nulls(len(node), pa.float64())
-            return pa.table({"node": ids[node], "parent": ids[parent], "similarity": similarity})
-
-        texts = materialise(tiles, "tiles").join(self._texts, "set_id")
-        return texts.groupBy("low", "high").applyInArrow(compare, "node BIGINT, parent BIGINT, similarity DOUBLE")
-
-    def _edges(self) -> DataFrame:
-        """Enough verified edges to connect all that links connect.
-
-        The sets of a group that needs several blocks are first compared with its hub alone. Those that link with it
-        form a core whose members need not be compared with each other, so n close copies cost n comparisons.
-        """
-        blocks = self._blocks(self._groups)
-        crowded = blocks.where("n_blocks > 1 AND set_id != hub")
-        if crowded.isEmpty():
-            return self._verify(self._tiles(blocks), as_stars=True)
-        with_hub = crowded.selectExpr("block AS low", "hub AS high", "stack(2, block, set_id, hub, hub) AS (side, id)")
-        spokes = self._verify(with_hub.toDF("low", "high", "block", "set_id").distinct(), as_stars=False)
-        spokes = materialise(spokes, "spokes")
-        linked = spokes.selectExpr("stack(2, node, parent, parent, node) AS (set_id, hub)", "true AS is_linked")
-        core = "IF(n_blocks > 1 AND (is_linked OR set_id = hub), hub, core) AS core"
-        groups = blocks.join(linked, ["set_id", "hub"], "left").selectExpr("set_id", "hub", "weight", core)
-        return spokes.union(self._verify(self._tiles(self._blocks(materialise(groups, "groups"))), as_stars=True))
+        texts = materialise(self._rows.join(wanted, "row_key").select("set_id", "text").distinct(), "texts")
+        return Verifier(self._index.matches(texts), texts, self._index.width, self._index.percent, self._block_bytes)
 
     @cached_property
     def _grouped(self) -> DataFrame:
         """Every row with its component, and whether it `is_first` in it."""
-        labels = roots(self._edges()).withColumnRenamed("node", "set_id")
+        labels = roots(self._verifier.spanning_edges()).withColumnRenamed("node", "set_id")
         sets = self._sets.join(labels, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         sets = materialise(sets.select("digest", "n_shingles", "first", "root"), "sets")
         leaders = materialise(sets.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-        rows = self._keyed.join(sets.join(leaders, "root"), "digest")
-        return rows.selectExpr(
+        return self._keyed.join(sets.join(leaders, "root"), "digest").selectExpr(
             "doc_id",
             "row_key",
             "n_shingles",
