@@ -3,10 +3,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, stored
-from tests.support import frame, rows_of
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, plan_of, prose, stored
+from tests.support import rows_of
 from wattgale.llm import queries
-from wattgale.llm.frames import as_key_filter
 from wattgale.llm.token_counts import TokenCounter
 from wattgale.llm.tokenizing import TokenizerFile, tokenizer_path
 
@@ -54,12 +53,13 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark, tmp_path):
     assert rows_of(counter.count(docs)) == [(None, 3, 2), (1, 0, 0), (1, 1, 1), (1, 1, 1)]
 
 
-def test_keys_beyond_the_bound_are_not_broadcast(spark):
-    keys = frame(spark, "id BIGINT", [(1,), (2,), (3,)])
-    for bound, join in ((3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")):
-        picked = spark.range(10).join(as_key_filter(keys, bound), "id", "left_semi")
-        assert join in picked._jdf.queryExecution().executedPlan().toString()
-        assert picked.count() == 3
+def test_only_the_few_misses_of_a_warm_cache_are_broadcast(spark, tmp_path, monkeypatch):
+    plans, append = [], TokenCounter._append
+    monkeypatch.setattr(TokenCounter, "_append", lambda self, rows: plans.append(plan_of(rows)) or append(self, rows))
+    counter = TokenCounter(spark, tokenizer_path(WORDS), str(tmp_path))
+    for size in (20, 21):
+        counter.count(documents(spark, [prose(seed, 10) for seed in range(size)]))
+    assert "ShuffledHashJoin" in plans[0] and "BroadcastHashJoin" in plans[1]
 
 
 def test_query_counts_every_document(spark, data_dir):

@@ -6,9 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Some tens of megabytes as a hash table of integers.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Spark would otherwise redo it for each element of an array."""
@@ -30,15 +27,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def as_key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Prepare stored, narrow rows with distinct keys for a join that picks rows of a wide table.
-
-    Up to a counted number they are broadcast, and the wide table stays where it is. More are hash joined, so that the
-    wide rows are shuffled but never sorted.
-    """
-    return keys.hint("broadcast" if keys.count() <= max_broadcast else "shuffle_hash")
-
-
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on the values alone, so that retried tasks draw the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.llm.components import roots
-from wattgale.llm.frames import as_key_filter, unused_name
+from wattgale.llm.frames import release_shuffles, unused_name
 from wattgale.llm.segment_index import SegmentIndex, text_key
 from wattgale.llm.verification import BLOCK_BYTES, Verifier
 from wattgale.sources.storage import materialise
@@ -56,7 +56,7 @@ class JaccardJoin:
         firsts = materialise(self._grouped.where("is_first").groupBy(F.col("row_key").alias(key)).count(), "firsts")
 
         def picked(condition: str) -> DataFrame:
-            keys = as_key_filter(firsts.where(condition).select(key))
+            keys = firsts.where(condition).select(key).hint("shuffle_hash")
             return self._docs.join(keys, self._row_key == F.col(key), "left_semi")
 
         if firsts.where("count > 1").isEmpty():
@@ -94,7 +94,9 @@ class JaccardJoin:
 
     @cached_property
     def _verifier(self) -> Verifier:
-        wanted = as_key_filter(self._sets.where("NOT is_alone").select("first.row_key", "set_id"))
+        """Over the sets that may have a partner. A hash join fetches their texts, so that no text is sorted for it."""
+        wanted = self._sets.where("NOT is_alone").select("first.row_key", "set_id").hint("shuffle_hash")
+        release_shuffles(wanted.sparkSession)
         texts = materialise(self._rows.join(wanted, "row_key").select("set_id", "text").distinct(), "texts")
         return Verifier(self._index.matches(texts), texts, self._index.width, self._index.percent, self._block_bytes)
 

@@ -4,11 +4,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgale.llm.frames import as_key_filter
 from wattgale.llm.tasks import map_texts
 from wattgale.llm.tokenizing import TokenizerFile, library_encoder
 from wattgale.sources.storage import empty_table, exists, materialise
 
+# Up to so many misses, if they are also this small a share of the rows, are broadcast so that no text has to move.
+MAX_BROADCAST_MISSES = 1_000_000
+MAX_BROADCAST_SHARE = 0.1
+
 _CACHE_SCHEMA = "content_digest BINARY, n_tokens BIGINT"
 
 
@@ -45,8 +48,9 @@ class TokenCounter:
 
         contents = keyed.groupBy("content_digest").agg(F.min("row_key").alias("row_key"))
         misses = materialise(contents.join(self.cached(), "content_digest", "left_anti").select("row_key"), "misses")
-        if not misses.isEmpty():
-            self._append(texts.join(as_key_filter(misses), "row_key", "left_semi"))
+        if n_misses := misses.count():
+            are_few = n_misses <= min(MAX_BROADCAST_MISSES, MAX_BROADCAST_SHARE * keyed.count())
+            self._append(texts.join(misses.hint("broadcast" if are_few else "shuffle_hash"), "row_key", "left_semi"))
 
         # Both sides are plain scans, which lets adaptive execution split the partition of a much-copied text.
         needed = self.cached().join(contents, "content_digest", "left_semi")
