@@ -94,31 +94,34 @@ class Warehouse:
         """Create the ledger and facts if absent, refresh three dimensions and add missing days to the fourth.
 
         `fuels` and `weather_points` replace those dimensions whole, after both have been validated; `dimensions` says
-        which columns they may have. Without them, the standard fuels and the feed's points are stored, and whatever
-        was given earlier is kept.
+        which columns they may have. Without them, the standard fuels and the feed's points are stored, together
+        with the members that were given earlier.
         """
-        given = {
-            "dim_fuel": fuels and dimensions.FUEL_TYPES.validated(fuels),
-            "dim_weather_point": weather_points and dimensions.WEATHER_POINTS.validated(weather_points),
-        }
+        if fuels is not None:
+            fuels = dimensions.FUEL_TYPES.validated(fuels)
+        if weather_points is not None:
+            weather_points = dimensions.WEATHER_POINTS.validated(weather_points)
 
         def create_fact(name: str) -> None:
             empty_table(self.spark, _stored_schema(name)).write.parquet(self.load_folder(name, "empty"))
 
-        def store(name: str, members: DataFrame) -> None:
-            table = self.dimensions[name]
-            stored = table.read_or_empty()
-            missing = members.join(stored, members.columns[0], "left_anti")
-            if given.get(name):
-                table.replace(given[name])
-            elif name != "dim_date" or not table.current() or not missing.isEmpty():
-                table.replace(union_all([stored, missing]))
+        def extend_calendar(table: SnapshotTable) -> None:
+            missing = dimensions.calendar(self.spark).join(table.read_or_empty(), "date_key", "left_anti")
+            if not table.current() or not missing.isEmpty():
+                table.replace(table.read_or_empty().unionByName(missing))
+
+        def store(table: SnapshotTable, given: DataFrame | None, standard: DataFrame) -> None:
+            if given is None:
+                earlier = table.read_or_empty().where("name IS NOT NULL")
+                given = union_all([earlier, standard.join(earlier, standard.columns[0], "left_anti")])
+            table.replace(given)
 
+        stored, reported_points = self.dimensions, dimensions.weather_points(tables["weather_feed"])
         tasks = [
-            partial(store, "dim_date", dimensions.calendar(self.spark)),
-            partial(self.dimensions["dim_region"].replace, tables["grid_regions"]),
-            partial(store, "dim_weather_point", dimensions.weather_points(tables["weather_feed"])),
-            partial(store, "dim_fuel", dimensions.fuels(self.spark)),
+            partial(extend_calendar, stored["dim_date"]),
+            partial(stored["dim_region"].replace, tables["grid_regions"]),
+            partial(store, stored["dim_weather_point"], weather_points, reported_points),
+            partial(store, stored["dim_fuel"], fuels, dimensions.fuels(self.spark)),
             *(partial(create_fact, name) for name in self.fact_names if not exists(self.spark, f"{self.root}/{name}")),
         ]
         if not self.ledger.current():
@@ -235,12 +238,12 @@ class Load:
         if self._unwritten:
             raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
         self._warehouse.ledger.require_current(self._ledger_version)
-        counts = inventory.count_rows(self._written or {"capacity": self._warehouse.read_loads("capacity", [])})
-        outcomes = self._facts.windows.join(
-            counts.groupBy(*ledger.WINDOW_KEY).agg(*aggregates(written="collect_list(struct(fact, row_count))")),
-            ledger.WINDOW_KEY,
-            "left",
-        ).selectExpr("download_id", "true AS attempted", "written")
+        if not self._written:
+            return
+        by_window = inventory.count_rows(self._written).groupBy(*ledger.WINDOW_KEY)
+        counts = by_window.agg(*aggregates(written="collect_list(struct(fact, row_count))"))
+        outcomes = self._facts.windows.join(counts, ledger.WINDOW_KEY, "left")
+        outcomes = outcomes.selectExpr("download_id", "true AS attempted", "written")
         if documented := [source for source in self.sources if source in DOCUMENT_SOURCES]:
             failed = self._facts.failures(*documented)
             outcomes = outcomes.join(failed.select("download_id", "reason"), "download_id", "left")
