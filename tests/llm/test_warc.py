@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import by_statement, prose
 from tests.support import assert_same_rows, frame, rows_of
 from wattgale.llm import queries, sql
+from wattgale.llm.bpe import BytePairTokenizer
+from wattgale.llm.html_text import extract_main_text
+from wattgale.llm.jaccard_join import JaccardJoin
+from wattgale.llm.quality_rules import apply_quality_rules
+from wattgale.llm.token_shards import read_shards, write_shards
+from wattgale.llm.tokenizing import tokenizer_path
 from wattgale.llm.warc import read_warc, write_warc
+from wattgale.sources.storage import materialise
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 FETCHED = datetime(2030, 1, 2, 3, 4, 5)
@@ -81,6 +88,19 @@ def test_damage_fails_the_job(spark, tmp_path, cut):
         read_warc(spark, str(tmp_path), split_bytes=300).collect()
 
 
+def test_a_crawl_with_a_page_in_another_encoding_reaches_the_token_shards(spark, tmp_path):
+    pages = [f"<nav>Home</nav><p>{prose(seed, 80)} Café.</p>".encode("latin-1") for seed in (1, 1, 2)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(member, pages)))
+    read = read_warc(spark, f"{tmp_path}/crawl.warc.gz").selectExpr("offset AS doc_id", "string(payload) AS html")
+    cleaned = apply_quality_rules(extract_main_text(read)).where("kept").selectExpr("doc_id", "clean_text AS text")
+    unique = JaccardJoin(materialise(cleaned, "cleaned")).drop_near_duplicates()
+    shards, tokenizer = f"{tmp_path}/shards", tokenizer_path("byte_bpe_50k.json")
+    write_shards(unique, shards, tokenizer, end_id=50256)
+    decoded = BytePairTokenizer(spark, tokenizer).decode(read_shards(spark, shards))
+    ending = "Caf\N{REPLACEMENT CHARACTER}.<|endoftext|>"
+    assert rows_of(decoded, "decoded") == sorted((" ".join([*prose(seed, 80).split(), ending]),) for seed in (1, 2))
+
+
 def test_no_rows(spark, tmp_path):
     assert write_warc(frame(spark, PAGES, []), str(tmp_path), FETCHED).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattgale.llm.frames import let, unused_name, with_fields
 from wattgale.llm.suffix_automaton import SuffixAutomaton
-from wattgale.llm.tasks import PerWorker, map_texts
+from wattgale.llm.tasks import PerWorker, map_texts, readable
 from wattgale.llm.words import WordSplitter
 from wattgale.sources.storage import materialise
 
@@ -129,7 +129,7 @@ def _merged(spans: Column) -> Column:
 
 def _without(text: Column, spans: Column) -> Column:
     """The text less the bytes of some ordered spans."""
-    data = text.cast("BINARY")
+    data = readable(text).cast("BINARY")
     starts, ends = F.array_prepend(spans["end_byte"], 0), F.array_append(spans["first_byte"], F.length(data))
 
     def cut(whole: Column) -> Column:

@@ -23,8 +23,13 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def readable(texts: Column | str) -> Column:
+    """Texts as Python can take them: null becomes the empty text, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(texts, F.lit("")))
+
+
 def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply `compute` to small Arrow arrays of whole texts, in which null has become the empty text."""
+    """Apply `compute` to small Arrow arrays of whole, `readable` texts."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -32,7 +37,7 @@ def map_texts(texts: Column, compute: Callable[[pa.Array], pa.Array], returns: s
                 yield compute(batch[part])
 
     # The mark keeps the optimiser from copying the call into every filter on its result.
-    return F.arrow_udf(over_slices, returns).asNondeterministic()(F.coalesce(texts, F.lit("")))
+    return F.arrow_udf(over_slices, returns).asNondeterministic()(readable(texts))
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattgale.llm.files import create_file, open_file
-from wattgale.llm.tasks import offsets_of, runs, slices
+from wattgale.llm.tasks import offsets_of, readable, runs, slices
 from wattgale.llm.tokenizing import TokenizerFile, library_encoder
 from wattgale.sources.storage import full_uri, materialise, new_folder
 
@@ -151,7 +151,7 @@ def write_shards(
                 counts = _write_shard(shard, chain([first], parts), bits, block_ids, shard_ids)
             yield pa.RecordBatch.from_pylist([{"name": name, **counts}])
 
-    texts = docs.select(F.col(id_col).cast("BIGINT").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).cast("BIGINT").alias("doc_id"), readable(text_col).alias("text"))
     order = ("doc_id", F.xxhash64("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = materialise(ordered.mapInArrow(write, "name STRING, n_docs BIGINT, n_tokens BIGINT"), "shards")
