@@ -67,8 +67,12 @@ class Marts:
         return regional.region_intensity_rank(facts["regional_intensity"], self.reporting_periods, facts.regions)
 
     def _summary(self, facts: Facts, periods: DataFrame) -> DataFrame:
-        ranked = regional.region_intensity_rank(facts["regional_intensity"], periods, facts.regions)
-        return regional.region_summary(ranked, facts.daily_shares, periods, facts.regions, self.clean_fuels)
+        plans = [
+            lambda: regional.region_intensity_rank(facts["regional_intensity"], periods, facts.regions),
+            lambda: facts.daily_shares,
+        ]
+        ranked, days = in_parallel(periods.sparkSession, plans)
+        return regional.region_summary(ranked, days, periods, facts.regions, self.clean_fuels)
 
     @shared
     def region_summary(self) -> DataFrame:
