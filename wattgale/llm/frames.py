@@ -33,6 +33,10 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now. It notices them only after a garbage collection."""
+    """Let Spark free the shuffle files of finished steps now.
+
+    It notices them only after a garbage collection, and holds on to the latest query until another has run.
+    """
     gc.collect()
+    spark.range(2, numPartitions=2).count()
     spark._jvm.System.gc()

@@ -95,9 +95,10 @@ class JaccardJoin:
     @cached_property
     def _verifier(self) -> Verifier:
         """Over the sets that may have a partner. A hash join fetches their texts, so that no text is sorted for it."""
-        wanted = self._sets.where("NOT is_alone").select("first.row_key", "set_id").hint("shuffle_hash")
+        wanted = materialise(self._sets.where("NOT is_alone").select("first.row_key", "set_id"), "wanted")
         release_shuffles(wanted.sparkSession)
-        texts = materialise(self._rows.join(wanted, "row_key").select("set_id", "text").distinct(), "texts")
+        fetched = self._rows.join(wanted.hint("shuffle_hash"), "row_key")
+        texts = materialise(fetched.select("set_id", "text").distinct(), "texts")
         return Verifier(self._index.matches(texts), texts, self._index.width, self._index.percent, self._block_bytes)
 
     @cached_property
