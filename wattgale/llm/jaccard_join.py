@@ -15,6 +15,7 @@ from wattgale.llm.components import roots
 from wattgale.llm.frames import release_shuffles, unused_name
 from wattgale.llm.segment_index import SegmentIndex, text_key
 from wattgale.llm.verification import BLOCK_BYTES, Verifier
+from wattgale.operators.joins import MAX_BROADCAST_ROWS
 from wattgale.sources.storage import materialise
 
 
@@ -94,10 +95,11 @@ class JaccardJoin:
 
     @cached_property
     def _verifier(self) -> Verifier:
-        """Over the sets that may have a partner. A hash join fetches their texts, so that no text is sorted for it."""
+        """Over the sets that may have a partner. Their texts stay in place if the sets are few enough to broadcast."""
         wanted = materialise(self._sets.where("NOT is_alone").select("first.row_key", "set_id"), "wanted")
         release_shuffles(wanted.sparkSession)
-        fetched = self._rows.join(wanted.hint("shuffle_hash"), "row_key")
+        are_few = wanted.count() <= MAX_BROADCAST_ROWS
+        fetched = self._rows.join(wanted.hint("broadcast" if are_few else "shuffle_hash"), "row_key")
         texts = materialise(fetched.select("set_id", "text").distinct(), "texts")
         return Verifier(self._index.matches(texts), texts, self._index.width, self._index.percent, self._block_bytes)
 

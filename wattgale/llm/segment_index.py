@@ -60,16 +60,21 @@ class SegmentIndex:
         A set with more than H segment subsets that no other has can allocate its levels at no cost, so it has no
         partner. That settles most of a corpus without listing any neighbourhood.
         """
-        owner = ("text_key", "n_shingles", "is_own_band")
-        entries = self._entries(texts.select(text_key(F.col("text")), "text"), ["signature", "segment", *owner[1:]])
-        # The whole-band entry is made unique here, so that every set has a count for each of its bands.
-        signature = F.expr("IF(segment < 0, xxhash64(text_key, is_own_band), signature)")
-        # This is the largest shuffle, so one column says both who has a subset and whether anyone else does.
-        owners = entries.groupBy(signature).agg(F.bit_or(owner[0]), *map(F.max, owner[1:])).toDF("signature", *owner)
-        private = owners.where(F.col("text_key") == _berger_code(F.col("text_key"))).groupBy(*owner).count()
-        most = F.when(F.col("is_own_band"), self._differences_from_larger()).otherwise(self._differences_from_smaller())
-        is_free = (F.col("count") - 1 > most) | (F.col("n_shingles") == 0)
-        return private.groupBy("text_key").agg(F.max("n_shingles"), F.bool_and(is_free)).toDF(*owner[:2], "is_alone")
+        keyed = texts.select(text_key(F.col("text")), "text")
+        # This is the largest shuffle, so its rows are kept narrow: one column says both who has a subset and whether
+        # anyone else does, and the size is negative in the band below. The whole-band entry is made unique, so that
+        # every set has a count for each of its bands.
+        entries = self._entries(keyed, ["signature", "segment", "n_shingles", "is_own_band"]).selectExpr(
+            "IF(segment < 0, xxhash64(text_key, is_own_band), signature) AS signature",
+            "text_key",
+            "IF(is_own_band, n_shingles, -n_shingles) AS size",
+        )
+        owners = entries.groupBy("signature").agg(*aggregates(text_key="bit_or(text_key)", size="bit_or(size)"))
+        private = owners.where(F.col("text_key") == _berger_code(F.col("text_key"))).groupBy("text_key", "size").count()
+        most = F.when(F.col("size") > 0, self._differences_from_larger()).otherwise(self._differences_from_smaller())
+        is_free = (F.col("count") - 1 > most) | (F.col("size") == 0)
+        sets = with_columns(private, n_shingles="abs(size)").groupBy("text_key")
+        return sets.agg(F.max("n_shingles").alias("n_shingles"), F.bool_and(is_free).alias("is_alone"))
 
     def matches(self, texts: DataFrame) -> DataFrame:
         """For stored rows of `set_id` and `text`: who looks up (`is_probe`) and who is indexed in each `list`.
@@ -84,7 +89,7 @@ class SegmentIndex:
         )
         probed = materialise(lists.where("is_probed").drop("is_probed"), "lists")
         release_shuffles(texts.sparkSession)
-        return materialise(roles.drop("centrality").join(probed, "list"), "matches")
+        return materialise(roles.drop("centrality").join(probed.hint("shuffle_hash"), "list"), "matches")
 
     def _differences_from_larger(self) -> Column:
         return F.expr(f"n_shingles * {100 - self.percent} DIV {self.percent}")
@@ -118,7 +123,8 @@ class SegmentIndex:
                 is_shared="count(*) > 1 AND any(is_own_band) AND NOT every(is_deletion)",
             )
         )
-        return entries.join(materialise(lengths.where("is_shared").drop("is_shared"), "lists"), "signature")
+        shared = materialise(lengths.where("is_shared").drop("is_shared"), "lists")
+        return entries.join(shared.hint("shuffle_hash"), "signature")
 
     def _allocated(self, entries: DataFrame) -> DataFrame:
         """Each entry once for every `level` that it serves, and whether its segment `is_raised` that far.
