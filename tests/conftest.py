@@ -2,9 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from wattgale.session import create_session
 
+# The first example of a property also pays for lazy imports, so its time says nothing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the subfolder of TEST_DATA_DIR to run whole queries on")

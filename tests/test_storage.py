@@ -7,7 +7,16 @@ from pyspark.errors import PySparkException
 from tests.support import at, frame, rows_of
 from wattgale.session import in_parallel, shared
 from wattgale.sources.publishing import for_dashboard, write_json
-from wattgale.sources.storage import SnapshotTable, exists, materialise, scratch_folder, scratch_scope
+from wattgale.sources.storage import (
+    SnapshotTable,
+    children,
+    exists,
+    materialise,
+    materialise_result,
+    scratch_folder,
+    scratch_root,
+    scratch_scope,
+)
 
 
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
@@ -37,6 +46,26 @@ def test_a_scope_releases_the_scratch_folders_of_its_own_jobs_and_no_others(spar
     assert exists(spark, outer) and not any(exists(spark, folder) for folder in inner)
 
 
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    before = set(children(spark, scratch_root(spark)))
+    result = materialise_result(spark, lambda: materialise(spark.range(3), "step").selectExpr("id * 2 AS n"), "result")
+    assert [name.split("-")[0] for name in set(children(spark, scratch_root(spark))) - before] == ["result"]
+    assert rows_of(result) == [(0,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_scratch_space_on_a_local_disk(spark, monkeypatch, tmp_path, master):
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: settings.get(key, default))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_root(spark) == f"file:{tmp_path}/_scratch"
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "refused")
+    settings["spark.checkpoint.dir"] = "/mounted/everywhere/"
+    assert scratch_root(spark) == "/mounted/everywhere"
+
+
 def test_dashboard_records_keep_nulls_and_write_midnight_columns_as_dates(spark, tmp_path):
     rows = [(1 / 3, at("2024-03-10"), at("2024-03-10")), (None, None, at("2024-03-10 02:30"))]
     records = for_dashboard(frame(spark, "share DOUBLE, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ", rows))

@@ -1,7 +1,8 @@
 """Folders on the cluster's file system: scratch space, and tables that are replaced without being overwritten."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,17 +58,22 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return full_uri(spark, path)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach. It lasts until the session ends.
+def scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, where it has none, a folder in its warehouse folder.
 
-    It lies under `spark.checkpoint.dir` or, where that is not set, under the session's warehouse folder.
+    On a cluster a warehouse on the local disk is refused, as each executor would write to a disk of its own.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
-    )
-    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return named.rstrip("/")
+    warehouse = full_uri(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("on a cluster, set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/_scratch"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that every executor can reach. It lasts until its `scratch_scope` or the session ends."""
+    folder = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -90,15 +96,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to scratch space and return them read back.
+def _written(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**_UNMARKED, **(options or {})).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialise(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows to scratch space, with any `options` of the Parquet writer, and return them read back.
 
     The result is computed once, survives the loss of executors, and is cheap to measure before a broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.options(**_UNMARKED).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label), options)
+
+
+def materialise_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialise what `compute` returns, and release all scratch space that it took on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
 
 
 class Versions:
