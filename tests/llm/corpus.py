@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import re
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +47,16 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def alphanumeric_words(text: str | None) -> list[bytes]:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def benchmark(spark: SparkSession, items: list[tuple]) -> DataFrame:
+    """A table of `item_id` and `text`."""
+    return frame(spark, "item_id BIGINT, text STRING", items)
+
+
 def documents(spark: SparkSession, texts: list[str | None] | list[tuple]) -> DataFrame:
     """A table of `doc_id` and `text` from such pairs, or from texts that are numbered from 0."""
     rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]

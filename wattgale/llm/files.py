@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -23,6 +24,14 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def read_folder(uri: str) -> pa.Table | None:
+    """The rows that Spark wrote to a folder as Parquet, or nothing if there is no such folder."""
+    file_system, path = _locate(uri)
+    files = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    readers = [pq.ParquetFile(file.path, filesystem=file_system) for file in files if file.extension == "parquet"]
+    return pa.concat_tables(reader.read(use_threads=False) for reader in readers) if readers else None
+
+
 @contextmanager
 def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and give it its own once it is complete.

@@ -1,11 +1,16 @@
 """DataFrame helpers that the corpus operators share."""
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgale.sources.storage import materialise
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for all its uses in `body`. Spark would otherwise redo it for each element of an array."""
@@ -32,6 +37,28 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query inside the block as soon as that query has finished."""
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+
+
+def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """`materialise` a step and free its shuffle files, which nothing can need once the rows are on shared storage."""
+    with shuffles_removed(rows.sparkSession):
+        return materialise(rows, label, options)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps now.
 

@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: each applies one operator to a whole table and reports one row for each row of it."""
+"""Ready-made corpus queries: each applies one operator to a whole table and reports its whole result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from wattgale.llm.bpe import BytePairTokenizer
 from wattgale.llm.decontamination import decontaminate
 from wattgale.llm.html_text import extract_main_text
+from wattgale.llm.importance import resample
 from wattgale.llm.jaccard_join import JaccardJoin
 from wattgale.llm.language_id import LanguageModel
+from wattgale.llm.lexical_search import rank_documents
 from wattgale.llm.quality_classifier import QualityModel
 from wattgale.llm.quality_rules import apply_quality_rules
+from wattgale.llm.sentence_pieces import PieceTokenizer
 from wattgale.llm.token_counts import TokenCounter
 from wattgale.llm.token_shards import read_shards, write_shards
 from wattgale.llm.tokenizing import tokenizer_path
@@ -19,6 +22,7 @@ from wattgale.sources.storage import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT_ID = 2
 
@@ -137,3 +141,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         headers["refers-to-page-id"].cast("BIGINT").alias("refers_to"),
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's wording, and its rank if it is among the 5% that are drawn."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return resample(docs, table(spark, data_dir, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document into sentence pieces and an end id, decode it, and report the digests of both results."""
+    tokenizer = PieceTokenizer(spark, tokenizer_path(PIECE_TOKENIZER), add_eos=True)
+    return tokenizer.round_trip(table(spark, data_dir, "documents")).select("doc_id", *token_digests())
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated a second time in plain DuckDB SQL. The tests compare the two."""
+"""What five of the corpus queries return, stated a second time in plain DuckDB SQL. The tests compare the two."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -67,3 +67,26 @@ SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response',
        original AS refers_to
 FROM originals
 """
+
+BEST_MATCHES = rf"""
+WITH worded AS (
+    SELECT *, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id, text FROM documents
+          UNION ALL BY NAME SELECT true AS is_item, item_id, text FROM benchmark)
+), totals AS (
+    SELECT count(*) AS documents, sum(len(words))::BIGINT AS terms FROM worded WHERE NOT is_item AND len(words) > 0
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df, any_value(n) AS n
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS term FROM worded WHERE NOT is_item)
+    GROUP BY doc_id, term
+), scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * documents // terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest(words) AS term FROM worded WHERE is_item) JOIN postings USING (term), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -47,3 +47,7 @@ class WordSplitter:
         text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
         values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
         return Words(values, np.searchsorted(starts, text_starts), starts, ends, text_starts)
+
+
+# Words as runs of ASCII letters, digits and non-ASCII characters.
+ALPHANUMERIC = WordSplitter(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
