@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,9 +111,9 @@ def materialise(rows: DataFrame, label: str, options: Mapping[str, str] | None =
 
 def materialise_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialise what `compute` returns, and release all scratch space that it took on the way."""
-    folder = scratch_folder(spark, label)
+    outside = copy_context()
     with scratch_scope(spark):
-        return _written(compute(), folder)
+        return _written(compute(), outside.run(scratch_folder, spark, label))
 
 
 class Versions:
