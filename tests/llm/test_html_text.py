@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose, stored
 from tests.support import frame, rows_of
-from wattgale.llm import queries
+from wattgale.llm import html_text, queries
 from wattgale.llm.html_text import extract_main_text, main_text, smooth, two_means_threshold
 
 # The pages, with their notices and reader comments, are made up for these tests.
@@ -20,6 +21,13 @@ BODY = "".join(PARTS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(6)) + "</ul>"
 CHATTER = "".join(f"<p>{prose(seed, 40)}</p>" for seed in range(10, 16))
 
+
+def sections(tag: str, *names: str) -> str:
+    """The blocks after the title, two to an element."""
+    pairs = zip(names, PARTS[1::2], PARTS[2::2], strict=True)
+    return "".join(f"<{tag} class='{name}'>{first}{second}</{tag}>" for name, first, second in pairs)
+
+
 LAYOUTS = {
     "semantic": (
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -54,6 +62,25 @@ LAYOUTS = {
     "misnamed wrapper": f"<div class='content-sidebar-wrap'><div>{BODY}</div><aside>{prose(5, 30)}</aside></div>",
     "line breaks": f"<div><div>{prose(6, 20)}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{LINKS}</div></div>",
     "unclosed": f"{LINKS}<div>" + "".join(f"<p><b>{text}<br>" for text in BLOCKS),
+    "a division for each block": f"<main>{PARTS[0]}{''.join(f'<div>{part}</div>' for part in PARTS[1:])}</main>",
+    "three unlike parts": f"<main>{PARTS[0]}{sections('div', 'intro', 'body', 'outro')}</main>",
+    "topics named like furniture": (
+        f"<article>{PARTS[0]}{sections('section', 'social-impact', 'related-work', 'market-share')}</article>"
+    ),
+    "open for comments": (
+        f"<header><h1>Site</h1></header><article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>"
+    ),
+    "page builder": f"{LINKS}{PARTS[0]}<div class='elementor-widget-container'>{''.join(PARTS[1:])}</div>{LINKS}",
+    "text only in furniture's clothes": f"{LINKS}{PARTS[0]}<div class='widget'>{''.join(PARTS[1:])}</div>{LINKS}",
+    "discussion inside the article": f"<article>{BODY}<div class='discussion'>{CHATTER}</div></article>",
+    "signed comments inside the article": (
+        f"<article>{BODY}<div>" + f"<div><p>Kim says:</p><p>{prose(20, 60)}</p></div>" * 3 + "</div></article>"
+    ),
+    "counted comments in the same flow": f"{LINKS}<div>{BODY}<h2>6 responses</h2>{CHATTER}</div>",
+    "named commenters": f"<div class='x'>{BODY}</div><div>" + f"<div><b>Kim</b>{CHATTER}</div>" * 2 + "</div>",
+    "teasers as articles": f"<div>{BODY}</div>{LINKS}" + f"<article>{LINKS}<p>{prose(21, 15)}</p></article>" * 3,
+    "flat": f"{LINKS}<div>Buy our things today</div>{BODY}<div>Visit us</div>{LINKS}<p>© 2031</p>",
+    "title above the article": f"{LINKS}{PARTS[0]}<article>{''.join(PARTS[1:])}</article><div>{CHATTER}</div>",
 }
 
 
@@ -64,6 +91,53 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(page.replace("><", ">\n  <")) == "\n\n".join(BLOCKS)
 
 
+def nameless_page(seed: int) -> tuple[str, str]:
+    """A page of bare divisions, and its article. That is cut up by menus, and lone teasers stand among other menus."""
+    chance, blocks, parts = random.Random(seed), [], []
+    for level in "122"[: chance.randint(1, 3)]:
+        texts = [prose(chance.random(), chance.randint(25, 40)) for _ in range(chance.randint(3, 6))]
+        texts.insert(chance.randrange(len(texts) + 1), "Just so.")
+        wrap = chance.choice(["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]).format
+        blocks += ["A heading", *texts]
+        parts.append(f"<div><h{level}>A heading</h{level}>{''.join(map(wrap, texts))}</div>")
+    teaser = f"<div>{LINKS}<div><p>{prose(seed, chance.randint(15, 30))}</p></div>{LINKS}</div>"
+    return teaser + f"<div>{LINKS}</div>".join(parts) + teaser, "\n\n".join(blocks)
+
+
+def share_of_nameless_pages_that_come_out_right() -> float:
+    return np.mean([main_text(page) == text for page, text in map(nameless_page, range(200))])
+
+
+def test_ratios_alone_find_all_parts_of_an_article_on_pages_without_names():
+    assert share_of_nameless_pages_that_come_out_right() == 1
+
+
+@pytest.mark.parametrize(("step", "off"), [("smooth", lambda values, _: values), ("two_means_threshold", lambda _: 0)])
+def test_those_pages_go_wrong_without_smoothing_or_without_clustering(monkeypatch, step, off):
+    monkeypatch.setattr(html_text, step, off)
+    assert share_of_nameless_pages_that_come_out_right() < 0.1
+
+
+def test_lists_tables_and_sections_that_are_named_after_their_heading_stay():
+    cells, items = [str(number) for number in range(40)], [f"{number} eggs" for number in range(20)]
+    body = (
+        f"{BODY}<table>{''.join(f'<tr><td>{cell}<td>{cell}' for cell in cells)}</table>"
+        f"<section id='cookies'><h2>Cookies</h2><ul><li>{'<li>'.join(items)}</ul></section>"
+        f"<section id='discussion'><h2>Discussion</h2>{PARTS[1]}"
+        "<pre>x <span class='comment'># why</span></pre></section>"
+    )
+    blocks = [*BLOCKS, *np.repeat(cells, 2), "Cookies", *items, "Discussion", BLOCKS[1], "x # why"]
+    for tag in ("article", "div"):
+        assert main_text(f"{LINKS}<{tag}>{body}</{tag}>{LINKS}") == "\n\n".join(blocks)
+
+
+def test_a_short_article_outweighs_long_furniture_and_a_notice_alone_is_no_article():
+    notice, comments = f"<div class='ad'>{prose(1, 40)}</div>", f"<div id='comments'>{CHATTER}</div>"
+    assert main_text(f"{notice}<article><h1>A</h1><p>b</article>{comments}") == "A\n\nb"
+    assert main_text(f"{LINKS}<div>{''.join(PARTS[:2])}</div>{comments}") == "\n\n".join(BLOCKS[:2])
+    assert main_text(f"{LINKS}{notice}<article></article>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> Fish &amp;\n chips&#33; &#x263A;<br>un<i>broken</i> <a href='/'>link</a><!-- no --></p>"
     page += "<ul><li>1<li>2"

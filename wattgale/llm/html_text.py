@@ -1,196 +1,33 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Parser events are turned into lines, one for each block of text, so that it does not matter where the source breaks its
-lines. Each gets the ratio of its own text to its tags; links and declared page furniture count as no text. The ratios
-are smoothed and clustered into high and low, and the high regions are widened to the elements that hold them, which
-brings back an article's headings and short paragraphs.
+Each line gets the ratio of its text outside links to its tags. The ratios are smoothed, which sinks a lone paragraph
+among menus, and clustered into high and low. Every region of high lines is content, however many there are and whatever
+elements hold them. Smoothing blurs where a region ends, so its edges are then settled by the page's structure.
 """
 
-import re
 from collections import Counter
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattgale.llm.html_hints import DOUBTFUL, LONG_LINE_CHARS, Hints
+from wattgale.llm.html_lines import GROUPS, HEADINGS, Line, Page
 from wattgale.llm.tasks import map_texts
 
-# HTML elements by the part that they play.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PAGE = frozenset(("html", "body"))
-_GROUPS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
-_BLOCKS = _HEADINGS | _GROUPS | frozenset(
-    "address article aside body caption center details dialog div dt fieldset figcaption footer form header hgroup hr "
-    "html legend main menu nav p pre section summary td th".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
-_ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Class names that describe the page around an element, such as "has-sidebar".
-_DESCRIBES_PAGE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
-# Text counts this many times over inside an article or main element, and again if the page's title leads it.
-_DECLARED_WEIGHT = 4
+SIGMA = 1.5
+
+_TEXT_TAGS = HEADINGS | GROUPS | frozenset("caption dt figcaption p pre summary td th".split())
+# Wrappers and inline markup beyond this many tags say nothing more about a line.
+_MAX_TAGS = 12
+# A line of a declared article counts as this much longer, so that even an article of one word is a region.
+_ARTICLE_CHARS = 20
+# A smoothed ratio that is high however dense the rest of the page is, and one that is low however empty it is.
+_SURELY_HIGH, _SURELY_LOW = 2.5, 0.3
 # A byline and a date may stand between a title and its text.
 _TITLE_REACH = 3
-_SHORT_LINE_CHARS = 80
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element, what it inherits from those around it, and the range of lines inside it."""
-
-    tag: str
-    position: tuple[int, int] = (0, 0)
-    classes: str = ""
-    outer_block: "_Element | None" = None
-    article: "_Element | None" = None
-    is_declared_content: bool = False
-    furniture: str | None = None
-    is_unseen: bool = False
-    is_link: bool = False
-    first_line: int = 0
-    end_line: int | None = None
-
-    @property
-    def block(self) -> "_Element":
-        return self if self.tag in _BLOCKS else self.outer_block
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    own_chars: int
-    tags: int
-    block: _Element
-
-
-def _furniture(tag: str, attributes: dict[str, str], parent: _Element) -> str | None:
-    """Which kind of page furniture an element is or lies in, if any."""
-    if parent.furniture not in (None, "header") and (parent.furniture, tag) != ("form", "article"):
-        return parent.furniture
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else ""
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", names))}
-    if tag in _FURNITURE or words & _FURNITURE_WORDS:
-        return "form" if tag == "form" else "other"
-    return "header" if tag == "header" or "header" in words else parent.furniture
-
-
-class _LineParser(HTMLParser):
-    """Turns the events of one page into lines, keeping only the open elements and those that lines refer to.
-
-    Elements that start at one of the `trusted` positions are no furniture, whatever they are called.
-    """
-
-    def __init__(self, trusted: Collection[tuple[int, int]]):
-        super().__init__()
-        self._trusted = trusted
-        self.lines: list[_Line] = []
-        self._open = [_Element("html")]
-        self._open_tags = Counter()
-        self._pieces: list[str] = []
-        self._own_chars = self._tags = self._breaks = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _BLOCKS and not self._open[-1].is_unseen:
-            self._end_line()
-        if tag in _BLOCKS:
-            block = self._open[-1].block
-            if block.tag == "p" or block.tag in _ENDS_SIBLING.get(tag, ()):
-                self._close(block.tag)
-        elif tag == "a":
-            self._close("a")
-        self._tags += 1
-        if tag == "br":
-            self._pieces.append(" ")
-            self._breaks += 1
-            if self._breaks == 2:
-                self._end_line()
-        elif tag not in _VOID:
-            self._enter(tag, {name: value or "" for name, value in attrs})
-
-    def handle_endtag(self, tag):
-        self._tags += 1
-        if tag not in _PAGE:
-            self._close(tag)
-
-    def handle_data(self, data):
-        element = self._open[-1]
-        if element.is_unseen or (element.furniture and not element.block.furniture):
-            return
-        self._pieces.append(data)
-        self._breaks *= data.isspace()
-        if not element.is_link and not element.furniture:
-            self._own_chars += len(data.strip(" \t\r\n|·•»›/-"))
-
-    def parse_marked_section(self, i, report=True):
-        """Browsers read `<![...>` as a comment, whereas the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        self._end_line()
-
-    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        is_hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-        is_main = "main" in (tag, attributes.get("role"))
-        is_article = "article" in (tag, attributes.get("role"))
-        is_page = is_main or tag in _PAGE or self.getpos() in self._trusted
-        element = _Element(
-            tag,
-            position=self.getpos(),
-            classes=attributes.get("class", ""),
-            outer_block=parent.block,
-            article=parent.article,
-            is_declared_content=parent.is_declared_content or is_main or is_article,
-            furniture=None if is_page else _furniture(tag, attributes, parent),
-            is_unseen=parent.is_unseen or is_hidden or tag in _UNSEEN,
-            is_link=parent.is_link or (tag == "a" and "href" in attributes),
-            first_line=len(self.lines),
-        )
-        if is_article and not parent.article:
-            element.article = element
-        self._open.append(element)
-        self._open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element of this tag and all inside it. An inline tag cannot close a block."""
-        while self._open_tags[tag]:
-            element = self._open[-1]
-            if element.tag in _BLOCKS:
-                if tag not in _BLOCKS and tag not in _UNSEEN and tag != "a" and "-" not in tag:
-                    return
-                if not element.is_unseen:
-                    self._end_line()
-            self._open.pop().end_line = len(self.lines)
-            self._open_tags[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(text, self._own_chars, max(self._tags, 1), self._open[-1].block))
-            self._tags = 0
-        self._pieces, self._own_chars = [], 0
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -208,111 +45,111 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _around(block: _Element) -> Iterator[_Element]:
-    while block := block.outer_block:
-        yield block
+def _high_lines(lines: list[Line], hints: Hints, sigma: float) -> np.ndarray:
+    """Which lines lie in the upper cluster of smoothed ratios, and not only by grace of their neighbours."""
+    chars = np.array([line.own_chars for line in lines])
+    chars = chars + _ARTICLE_CHARS * (hints.in_article & (chars > 0))
+    ratios = hints.weights * np.log1p(chars / np.minimum([line.tags for line in lines], _MAX_TAGS))
+    # What lies before and after the text of a page is markup, with a ratio of 0.
+    margin = int(np.ceil(3 * sigma))
+    smoothed = smooth(np.concatenate([np.zeros(margin), ratios, np.zeros(margin)]), sigma)
+    threshold, smoothed = min(two_means_threshold(smoothed), _SURELY_HIGH), smoothed[margin:-margin]
+    stands_out = (2 * ratios >= smoothed.max()) & (smoothed > _SURELY_LOW)
+    return (smoothed >= threshold) & (ratios > 0) & ((hints.weights >= DOUBTFUL) | stands_out)
 
 
-def _container(block: _Element) -> _Element:
-    """The element whose text a block is part of.
+def _frame(first: Line, last: Line) -> range:
+    """The lines of the smallest element in which both lines stand."""
+    element, other = first.place[0], last.place[0]
+    while element.first_line > other.first_line or element.end_line < other.end_line:
+        element = element.parent
+    return element.lines
 
-    That is its article, or itself if it holds several lines, or else the first around it that is no list or table.
-    """
-    holds_lines = block.tag != "p" and block.tag not in _GROUPS and block.end_line != block.first_line + 1
-    outer = (element for element in _around(block) if element.tag not in _GROUPS)
-    return block.article or (block if holds_lines else next(outer, block))
-
-
-def _title(lines: list[_Line], first: int) -> int | None:
-    """The line of an h1 that opens a region or stands just before it, with no other text of any length in between."""
-    for number in [*range(first, min(first + _TITLE_REACH, len(lines))), *reversed(range(first)[-_TITLE_REACH:])]:
-        if lines[number].block.tag == "h1" and lines[number].own_chars:
-            between = lines[first:number] + lines[number + 1 : first]
-            return number if all(line.own_chars < _SHORT_LINE_CHARS for line in between) else None
-    return None
-
-
-def _regions(lines: list[_Line], sigma: float) -> dict[_Element, list[int]]:
-    """The lines in the upper cluster of smoothed text-to-tag ratios, by their container."""
-    ratios = np.log1p([line.own_chars * _DECLARED_WEIGHT**line.block.is_declared_content / line.tags for line in lines])
-    regions: dict[_Element, list[int]] = {}
-    if ratios.any():
-        smoothed = np.where(ratios > 0, smooth(ratios, sigma), 0.0)
-        for number in np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist():
-            regions.setdefault(_container(lines[number].block), []).append(number)
-    return regions
-
-
-def _extent(lines: list[_Line], regions: dict[_Element, list[int]]) -> tuple[int, int | None]:
-    """The range of lines of the heaviest region, with the sections beside it and the paragraphs around it."""
-
-    def weight(container: _Element) -> int:
-        title = _title(lines, regions[container][0] if container.tag in _PAGE else container.first_line)
-        signs = container.is_declared_content + (title is not None and title <= regions[container][-1])
-        return sum(lines[number].own_chars for number in regions[container]) * _DECLARED_WEIGHT**signs
-
-    main = max(regions, key=weight)
-    if main.tag in _PAGE:
-        return regions[main][0], regions[main][-1] + 1
-    while not main.article and main.outer_block.tag not in _PAGE:
-        if not any(lines[number].block.tag == "p" for number in regions.get(main.outer_block, ())):
-            break
-        main = main.outer_block
-    kind, is_named = (main.tag, main.classes, main.outer_block), main.classes or main.tag == "section"
-    alike = [other for other in regions if is_named and (other.tag, other.classes, other.outer_block) == kind] or [main]
-    return alike[0].first_line, alike[-1].end_line
 
+def _cores(lines: list[Line], hints: Hints, is_high: np.ndarray) -> set[int]:
+    """The long lines of the high regions, less a lone box of bare text that leans on either end of the content."""
+    high = [number for number in np.flatnonzero(is_high).tolist() if not lines[number].is_links]
+    least_chars = min(LONG_LINE_CHARS, max((lines[number].own_chars for number in high), default=0) / 2)
+    cores = [number for number in high if lines[number].own_chars >= least_chars]
+    in_flow = Counter(lines[number].place[0] for number in cores)
+    in_flow.update(line.place[0] for line in lines if line.tag in HEADINGS)
 
-def _is_content(line: _Line) -> bool:
-    """Within the main region, all is content but furniture and lists of links. A header keeps its headings."""
-    if line.block.tag in _HEADINGS:
-        return line.block.furniture in (None, "header")
-    return not line.block.furniture and (line.own_chars > 0 or line.block.tag == "p")
+    def is_box(number: int) -> bool:
+        line = lines[number]
+        return line.tag not in _TEXT_TAGS and in_flow[line.place[0]] == 1 and not hints.in_article[number]
 
+    return set(cores) - set(filter(is_box, (cores[0], cores[-1]) if len(cores) > 2 else ()))
 
-def _lines(html: str, trusted: Collection[tuple[int, int]] = ()) -> list[_Line]:
-    parser = _LineParser(trusted)
-    parser.feed(html)
-    parser.close()
-    return parser.lines
 
+def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
+    """The content: some long lines, and the lesser lines that belong with those.
 
-def _misnamed_wrappers(lines: list[_Line]) -> set[tuple[int, int]]:
-    """Where supposed furniture starts that holds the last h1 and most of the page, such as a "content-sidebar-wrap"."""
-    titles = [line.block for line in lines if line.block.tag == "h1"]
-    chars = [0, *accumulate(len(line.text) for line in lines)]
-    return {
-        element.position
-        for element in (_around(titles[-1]) if titles and all(title.furniture for title in titles) else ())
-        if element.furniture in ("form", "other") and element.tag in ("article", "div", "form", "section")
-        if 2 * (chars[element.end_line or -1] - chars[element.first_line]) > chars[-1]
-    }
+    A lesser line belongs if it is in the same article element, or is text in the same flow as a long line. Where that
+    flow is the whole page, or for text in other elements between long lines, no links or furniture may separate them.
+    """
+    places = {lines[number].place for number in cores}
+    flows = {element for element, _ in places}
+    is_trusted = hints.weights >= min(DOUBTFUL, hints.weights[list(cores)].min())
+    in_article = hints.in_article & hints.in_article[list(cores)].any()
+
+    def is_text(number: int) -> bool:
+        line = lines[number]
+        if line.tag in HEADINGS and in_article[number] and (header := line.element.block.parent).tag == "header":
+            return number in cores or is_trusted[header.end_line : header.end_line + 1].any()
+        return is_trusted[number] and (not line.is_links or line.tag in HEADINGS or line.tag == "p")
+
+    def belongs(number: int, frame: range, between: range) -> bool:
+        line = lines[number]
+        flow, kind = line.place
+        if number in cores or in_article[number]:
+            return True
+        if line.is_links and line.tag == "p":
+            return number in between and flow in flows
+        if flow in flows and (kind in _TEXT_TAGS or line.place in places):
+            return number in frame or len(flow.lines) < len(lines)
+        return number in frame and line.tag in _TEXT_TAGS and (len(frame) < len(lines) or number in between)
+
+    content = []
+    for run in (list(numbers) for is_run, numbers in groupby(range(len(lines)), is_text) if is_run):
+        own = [number for number in run if number in cores]
+        reach = (_frame(lines[own[0]], lines[own[-1]]), range(own[0], own[-1])) if own else (range(0), range(0))
+        content += (number for number in run if belongs(number, *reach))
+    return content
+
+
+def _title(lines: list[Line], hints: Hints, first: int) -> list[int]:
+    """The heading just before the content, unless a menu lies between them or the content has a title of its own."""
+    for number in reversed(range(first)[-_TITLE_REACH:]):
+        line = lines[number]
+        if line.tag in HEADINGS and hints.weights[number]:
+            outranks = line.tag < lines[first].tag and line.element.block.parent.tag != "header" and not line.is_links
+            return [number] if lines[first].tag not in HEADINGS or outranks else []
+        if not hints.weights[number] or not 0 < line.own_chars < LONG_LINE_CHARS:
+            break
+    return []
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
+def main_text(html: str, sigma: float = SIGMA) -> str:
     """The content blocks of one page in their order, each with single spaces, joined by blank lines."""
-    # Python refuses to convert references of thousands of digits; any of over seven is out of range anyway.
-    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html)
-    lines = _lines(html)
-    if wrappers := _misnamed_wrappers(lines):
-        lines = _lines(html, wrappers)
-    if not (regions := _regions(lines, sigma)):
+    page = Page(html)
+    if not (lines := page.lines):
+        return ""
+    hints = Hints(page)
+    if not (cores := _cores(lines, hints, _high_lines(lines, hints, sigma))):
         return ""
-    first, end = _extent(lines, regions)
-    title = _title(lines, first)
-    chosen = ([lines[title]] if title is not None and title < first else []) + lines[first:end]
-    return "\n\n".join(line.text for line in chosen if _is_content(line))
+    content = _settled(lines, hints, cores)
+    return "\n\n".join(lines[number].text for number in _title(lines, hints, content[0]) + content)
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = SIGMA) -> DataFrame:
     """Add `text`: each page's article without menus, headers, footers, sidebars, notices, adverts, forms or comments.
 
     `sigma` is the width of the smoothing in lines. Character references are decoded. One `<br>` counts as a space, and
     two in a row end a block.
 
     A null or empty page, or one with nothing but furniture, gives the empty text. Pages of any length are read whole,
-    and unclosed or stray tags are tolerated. Of two equally heavy regions the first wins. Rows are mapped alone, so
-    repeated rows give repeated results and an empty table stays empty. An input column `text` is replaced.
+    and unclosed or stray tags are tolerated. Equally dense regions are all kept. Rows are mapped alone, so repeated
+    rows give repeated results and an empty table stays empty. An input column `text` is replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
