@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import by_id, documents, prose, stored
 from tests.support import frame, rows_of
 from wattgale.llm import queries
-from wattgale.llm.byte_network import ByteNetwork, softmax
-from wattgale.llm.language_id import LanguageModel, Training
+from wattgale.llm.byte_network import BATCH, PAD, ByteNetwork, softmax
+from wattgale.llm.language_id import LanguageModel, Training, training_windows
 
 # Invented languages. The first two have the same letters in another order, which only the filters can tell apart.
 SYLLABLES = {"xa": "abc def ghi", "xb": "cba fed ihg", "xc": "ло ми ра"}
@@ -49,6 +49,36 @@ def test_unseen_texts_of_common_and_rare_languages(spark, model):
     assert found == [(number, lang, True) for number, lang in enumerate(languages)]
 
 
+def test_scores_match_a_forward_pass_in_plain_loops(spark, model):
+    weights = {name: values.astype(float) for name, values in model.network.weights.items()}
+
+    def probabilities(text: str) -> np.ndarray:
+        data, total = list(text.lower().encode()), 0
+        for start in range(0, len(data), 124):
+            window = (data[start:] + [PAD] * 128)[:128]
+            responses = [weights["embedding"][window[at : at + 5]].ravel() @ weights["filters"] for at in range(124)]
+            pooled = np.maximum(np.max(responses, axis=0) + weights["filter_bias"], 0)
+            total += (pooled @ weights["classes"] + weights["class_bias"]) * min(len(data) - start, 124) / len(data)
+        return np.exp(total) / np.exp(total).sum()
+
+    mixed = [prose(size, size, " ".join(SYLLABLES.values())) for size in (9, 700)]
+    texts = ["a", "ABC Ло", "x" * 124, "y" * 125, *mixed]
+    found = rows_of(model.predict(documents(spark, texts)), "doc_id", "lang_pred", "score")
+    assert found == [
+        (number, model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-5))
+        for number, chances in enumerate(map(probabilities, texts))
+    ]
+
+
+def test_training_windows_come_evenly_from_the_whole_of_long_texts_and_are_bounded_by_the_steps(spark):
+    text = "".join(letter * 100_000 for letter in "abcdefghij")
+    rows = documents(spark, [f"{text}{number}" for number in range(4)]).withColumn("lang", F.lit("xa"))
+    windows = [window for own in training_windows(rows, TRAINING)["windows"].to_pylist() for window in own]
+    assert len(windows) == TRAINING.steps * BATCH and {len(window) for window in windows} == {128}
+    tenths = np.bincount([window[0] - ord("a") for window in windows])
+    assert tenths / len(windows) == pytest.approx([0.1] * 10, abs=0.015)
+
+
 def test_the_whole_of_a_long_text_decides(spark, model):
     text = prose(1, 50_000, SYLLABLES["xa"]) + prose(2, 200_000, SYLLABLES["xb"])
     assert rows_of(model.predict(documents(spark, [text])), "lang_pred") == [("xb",)]

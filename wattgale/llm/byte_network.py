@@ -3,11 +3,11 @@
 import numpy as np
 
 PAD = 256
+BATCH = 64
 
 _EMBEDDING = 8
 _FILTER_WIDTHS = (2, 3, 5)
 _FILTERS_PER_WIDTH = 16
-_BATCH = 64
 _LEARNING_RATE = 0.02
 _SHORTEST_CROP = 8
 
@@ -84,8 +84,8 @@ class ByteNetwork:
         text_starts = sizes.cumsum() - sizes
         mean, square = dict.fromkeys(initial, 0.0), dict.fromkeys(initial, 0.0)
         for step in range(1, steps + 1):
-            chosen = random.integers(len(texts), size=_BATCH)
-            lengths = np.minimum(random.integers(_SHORTEST_CROP, 3 * window // 2, _BATCH), sizes[chosen])
+            chosen = random.integers(len(texts), size=BATCH)
+            lengths = np.minimum(random.integers(_SHORTEST_CROP, 3 * window // 2, BATCH), sizes[chosen])
             starts = text_starts[chosen] + random.integers(sizes[chosen] - lengths + 1)
             windows = cut_windows(data, starts, starts + lengths, window)
             rate = _LEARNING_RATE * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)

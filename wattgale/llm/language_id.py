@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from wattgale.llm.byte_network import REACH, ByteNetwork, cut_windows, softmax
-from wattgale.llm.frames import uniform, with_fields
+from wattgale.llm.byte_network import BATCH, REACH, ByteNetwork, cut_windows, softmax
+from wattgale.llm.frames import store, uniform, with_fields
 from wattgale.llm.tasks import map_texts, offsets_of
+from wattgale.sources.storage import scratch_scope
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -21,10 +23,9 @@ _WINDOWS_PER_BATCH = 32
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on training: at most `max_rows` documents, and of each an excerpt of at most `excerpt_chars`."""
+    """Training takes at most `max_rows` labelled documents, and `steps` batches of windows from anywhere in them."""
 
     max_rows: int = 8000
-    excerpt_chars: int = 1000
     steps: int = 800
     seed: int = 0
 
@@ -33,18 +34,38 @@ def _lower_bytes(texts: pa.Array) -> list[bytes]:
     return pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
 
 
-def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """Excerpts from anywhere in their documents, with about as many for a rare language as for a common one."""
+def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+    """About `max_rows` whole texts with a letter, as many of a rare language as of a common one, with their `turn`."""
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different language labels")
     rows_of_language = F.map_from_arrays(F.lit(list(counts)).cast("ARRAY<STRING>"), F.lit(list(counts.values())))
     turn = uniform("doc_id", F.lit(training.seed)) * rows_of_language[F.col("lang")]
-    start = uniform("text") * F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(0))
-    drawn = labelled.where(turn * len(counts) <= training.max_rows).select(
-        "lang", F.substring("text", start.cast("INT") + 1, training.excerpt_chars).alias("text"), turn.alias("turn")
-    )
-    return drawn.where(F.col("text").rlike(r"\p{L}")).orderBy("turn", "lang", "text").limit(training.max_rows).toArrow()
+    drawn = labelled.where(turn * len(counts) <= training.max_rows).select("lang", "text", turn.alias("turn"))
+    return drawn.where(F.col("text").rlike(r"\p{L}"))
+
+
+def training_windows(labelled: DataFrame, training: Training) -> pa.Table:
+    """For each sampled row of `doc_id`, `text` and `lang`: its `lang`, and `windows` from all over its whole text.
+
+    The executors draw as many windows as the training steps use, so the driver gets `steps` times 8 KB, however long
+    the texts are. Where they are drawn depends on the text alone.
+    """
+    seed = training.seed
+
+    def drawn(texts: pa.Array) -> pa.Array:
+        def windows(text: bytes) -> list[bytes]:
+            places = max(len(text) - WINDOW_BYTES, 0) + 1
+            starts = np.random.default_rng([seed, xxh3_64_intdigest(text)]).integers(places, size=per_text)
+            return [text[start : start + WINDOW_BYTES] for start in starts]
+
+        return pa.array(map(windows, _lower_bytes(texts)), pa.list_(pa.binary()))
+
+    with scratch_scope(labelled.sparkSession):
+        sample = store(_sample(labelled, training), "sample")
+        per_text = -(-training.steps * BATCH // min(sample.count() or 1, training.max_rows))
+        rows = sample.select("turn", "lang", map_texts(F.col("text"), drawn, "ARRAY<BINARY>").alias("windows"))
+        return rows.orderBy(*rows.columns).limit(training.max_rows).toArrow()
 
 
 @dataclass(frozen=True)
@@ -68,11 +89,12 @@ class LanguageModel:
         The same rows give the same model, in any order. Without any such row, the model knows no language.
         """
         labelled = docs.select(id_col, text_col, F.col(label_col).cast("STRING")).toDF("doc_id", "text", "lang")
-        sample = _sample(labelled.where("lang IS NOT NULL"), training)
+        sample = training_windows(labelled.where("lang IS NOT NULL"), training)
         if not sample.num_rows:
             return cls((), None)
         languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-        network = ByteNetwork.train(_lower_bytes(sample["text"]), labels, WINDOW_BYTES, training.steps, training.seed)
+        windows, rows = pc.list_flatten(sample["windows"]), pc.list_parent_indices(sample["windows"]).to_numpy()
+        network = ByteNetwork.train(windows.to_pylist(), labels[rows], WINDOW_BYTES, training.steps, training.seed)
         return cls(tuple(languages.tolist()), network)
 
     def _probabilities(self, texts: list[bytes]) -> np.ndarray:
