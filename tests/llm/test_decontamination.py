@@ -1,28 +1,25 @@
+import math
 import random
-import re
+from collections import defaultdict
+from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, by_statement, documents, plan_of, prose
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import AWKWARD_TEXTS, benchmark, by_id, by_statement, documents, plan_of, prose, stored
+from tests.llm.corpus import alphanumeric_words as words_of
+from tests.support import assert_same_rows, rows_of
 from wattgale.llm import queries, sql
-from wattgale.llm.decontamination import MatchLimits, decontaminate
+from wattgale.llm.benchmark_index import BenchmarkIndex, MatchLimits
+from wattgale.llm.decontamination import decontaminate
 from wattgale.llm.suffix_automaton import SuffixAutomaton
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
 
 
-def benchmark(spark, items):
-    return frame(spark, "item_id BIGINT, text STRING", items)
-
-
-def words_of(text: str | None) -> list[bytes]:
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
 def runs_of(sequence: list, size: int) -> list[list]:
     return [sequence[at : at + size] for at in range(len(sequence) - size + 1)]
 
@@ -30,8 +27,9 @@ def runs_of(sequence: list, size: int) -> list[list]:
 @given(st.lists(st.tuples(SYMBOLS, st.integers(1, 5)), max_size=5), SYMBOLS)
 def test_automaton_finds_exactly_the_windows_and_the_longest_matches(windowed, stream):
     items, windows = [item for item, _ in windowed], [window for _, window in windowed]
-    matches = list(SuffixAutomaton(items, windows, 3).matches(stream))
-    assert {(start, end, item) for start, end, _, found in matches for item in found} == {
+    automaton = SuffixAutomaton.build(items, windows)
+    matches = list(automaton.matches(stream))
+    assert {(start, end, item) for start, end, _, note in matches for item in automaton.items_of(note)} == {
         (start, start + window, number)
         for number, (item, window) in enumerate(windowed)
         for start, run in enumerate(runs_of(stream, window))
@@ -56,7 +54,7 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, limits, aut
     for number, text in enumerate(texts):
         words, hit, item_ids = words_of(text), set(), set()
         for item_id, item in items:
-            size = limits.window(len(words_of(item)))
+            size = max(min(limits.words, math.ceil(limits.item_coverage * len(words_of(item)))), 1)
             for start, run in enumerate(runs_of(words, size)):
                 if len(words) < 200 and run in runs_of(words_of(item), size):
                     hit.update(range(start, start + size))
@@ -76,6 +74,31 @@ def test_a_passage_is_cut_from_the_end_of_a_long_text_but_never_across_documents
     assert [(row["n_hit"], row["longest_match"]) for row in found.values()] == [(12, 12), (0, 0), (0, 0)]
 
 
+def test_a_benchmark_of_very_many_automata_takes_one_scan_of_the_documents(spark):
+    items = [(number, prose(number, 30)) for number in range(600)]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [f"{text} and {items[number - 1][1]}" for number, text in items] + ["clean"]).coalesce(2)
+    result = decontaminate(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), automaton_bytes=1000)
+    assert rows_of(result, "doc_id", "n_hit", "item_ids") == [
+        *((number, 60, sorted([str(number), str((number - 1) % 600)])) for number in range(600)),
+        (600, 0, []),
+    ]
+    assert scanned.value == 601 and "Exchange" not in plan_of(result)
+
+
+def test_an_automaton_takes_a_small_multiple_of_its_text(spark):
+    items = [(number, prose(number, 50)) for number in range(1000)]
+    index = BenchmarkIndex.build(benchmark(spark, items), MatchLimits())
+    [file] = Path(index.folder.removeprefix("file:")).glob("*.arrow")
+    assert file.stat().st_size < 8 * sum(len(text) for _, text in items)
+
+
 def test_a_text_may_have_very_many_spans(spark):
     result = decontaminate(documents(spark, ["the end " * 200_000]), benchmark(spark, [(1, "The")]))
     assert rows_of(result, "n_hit", "size(spans)", "clean_text") == [(200_000, 200_000, " end " * 200_000)]
@@ -98,3 +121,21 @@ def test_query_matches_its_sql_without_a_shuffle(spark, data_dir):
     result = queries.decontamination(spark, data_dir)
     assert "Exchange" not in plan_of(result)
     assert_same_rows(result.toArrow(), by_statement(sql.BENCHMARK_HITS, data_dir))
+
+
+def test_query_names_the_items_that_a_plain_lookup_of_windows_finds(spark, data_dir):
+    items_of = defaultdict(set)
+    for item in stored(data_dir, "benchmark"):
+        words = words_of(item["text"])
+        for run in runs_of(words, min(len(words), 10)) if words else ():
+            items_of[tuple(run)].add(str(item["item_id"]))
+    sizes = set(map(len, items_of))
+
+    def expected(text: str | None) -> tuple:
+        runs = (tuple(run) for size in sizes for run in runs_of(words_of(text), size))
+        found = {item for run in runs for item in items_of.get(run, ())}
+        return len(found), sha256(",".join(sorted(found)).encode()).hexdigest()
+
+    result = rows_of(queries.decontamination(spark, data_dir), "doc_id", "n_items", "items_sha256")
+    assert result == sorted((row["doc_id"], *expected(row["text"])) for row in stored(data_dir, "documents"))
+    assert any(n_items for _, n_items, _ in result)

@@ -1,132 +1,20 @@
 """Finding and removing the passages of test items in training documents.
 
-The normalised items form a generalised suffix automaton, which each worker builds once from a broadcast of bounded
-size. Documents are streamed through it where they lie, without a shuffle.
+The normalised items form generalised suffix automata, which `benchmark_index` builds once on the executors. Documents
+are streamed through them where they lie: in one scan and without a shuffle, however large the benchmark is.
 """
 
-import math
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.llm.frames import let, unused_name, with_fields
-from wattgale.llm.suffix_automaton import SuffixAutomaton
+from wattgale.llm.benchmark_index import PART_BYTES, SPAN_FIELDS, BenchmarkIndex, MatchLimits, Scanner
+from wattgale.llm.frames import let, with_fields
 from wattgale.llm.tasks import PerWorker, map_texts, readable
-from wattgale.llm.words import WordSplitter
-from wattgale.sources.storage import materialise
-
-# Item text for one automaton. It takes about 150 times as much memory in a worker.
-AUTOMATON_BYTES = 2**21
 
-_SPLITTER = WordSplitter(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
-_SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
-_SPANS_TYPE = f"ARRAY<STRUCT<{', '.join(f'{name}: INT' for name in _SPAN_FIELDS)}>>"
+_SPANS_TYPE = f"ARRAY<STRUCT<{', '.join(f'{name}: INT' for name in SPAN_FIELDS)}>>"
 _FINDINGS_TYPE = f"STRUCT<n_words: BIGINT, longest_match: BIGINT, item_ids: ARRAY<STRING>, spans: {_SPANS_TYPE}>"
 
 
-@dataclass(frozen=True)
-class MatchLimits:
-    """A run of words shared with an item counts if it has `words` words, or covers `item_coverage` of that item."""
-
-    words: int = 10
-    item_coverage: float = 1.0
-
-    def window(self, item_words: int) -> int:
-        """The shortest run that counts for an item of this many words."""
-        return max(min(self.words, math.ceil(self.item_coverage * item_words)), 1)
-
-
-class _Matcher:
-    """The automaton of some items, and the scan of a batch of texts with it."""
-
-    def __init__(self, items: pa.Table, limits: tuple[int, float]):
-        words = _SPLITTER.split(items["text"].combine_chunks())
-        coded = words.values.dictionary_encode()
-        self._vocabulary, self._item_ids = coded.dictionary, items["item_id"].to_pylist()
-        numbers = coded.indices.to_numpy().astype(np.int64)
-        sequences = [numbers[start:stop].tolist() for start, stop in pairwise(words.bounds)]
-        windows = [MatchLimits(*limits).window(len(sequence)) for sequence in sequences]
-        self._automaton = SuffixAutomaton(sequences, windows, len(self._vocabulary))
-        self._pairs = pc.unique(pa.array(self._pair_codes(numbers)))
-        self._shortest_window = np.full(len(self._vocabulary) + 1, np.iinfo(np.int32).max)
-        np.minimum.at(self._shortest_window, numbers, np.repeat(np.array(windows, int), np.diff(words.bounds)))
-
-    def _pair_codes(self, numbers: np.ndarray) -> np.ndarray:
-        return numbers[:-1] * (len(self._vocabulary) + 1) + numbers[1:]
-
-    def _stretches(self, numbers: np.ndarray, text_bounds: np.ndarray) -> list[list[int]]:
-        """The stretches of words that can hold a window.
-
-        The automaton forgets all before two neighbouring words that no item has, so texts can be cut there.
-        """
-        is_cut = np.ones(len(numbers) + 1, bool)
-        is_cut[1:-1] = ~np.asarray(pc.is_in(pa.array(self._pair_codes(numbers)), self._pairs))
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        is_long = np.diff(cuts) >= np.minimum.reduceat(self._shortest_window[numbers], cuts[:-1])
-        return np.column_stack([cuts[:-1][is_long], cuts[1:][is_long]]).tolist()
-
-    def scan(self, texts: pa.Array) -> pa.StructArray:
-        words = _SPLITTER.split(texts)
-        numbers = pc.index_in(words.values, self._vocabulary).fill_null(len(self._vocabulary))
-        numbers = numbers.to_numpy().astype(np.int64)
-        longest, items, spans = [0] * len(texts), [set() for _ in texts], [[] for _ in texts]
-        for offset, stop in self._stretches(numbers, words.bounds):
-            row = np.searchsorted(words.bounds, offset, "right") - 1
-            for start, end, length, found in self._automaton.matches(numbers[offset:stop].tolist()):
-                start += offset
-                while spans[row] and spans[row][-1][1] >= start:
-                    start = min(start, spans[row].pop()[0])
-                spans[row].append((start, end + offset))
-                items[row] |= found
-                longest[row] = max(longest[row], length)
-        located = [
-            [(start - word, end - word, words.starts[start] - byte, words.ends[end - 1] - byte) for start, end in found]
-            for found, word, byte in zip(spans, words.bounds, words.text_starts)
-        ]
-        columns = {
-            "n_words": pa.array(np.diff(words.bounds)),
-            "longest_match": pa.array(longest, pa.int64()),
-            "item_ids": pa.array([[self._item_ids[item] for item in found] for found in items], pa.list_(pa.string())),
-            "spans": pa.array(located, pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int32())))),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-
-def _findings(text: Column, items: DataFrame, limits: MatchLimits) -> Column:
-    matcher = PerWorker(items.sparkSession, _Matcher, items.toArrow(), (limits.words, limits.item_coverage))
-    return map_texts(text, lambda texts: matcher.get().scan(texts), _FINDINGS_TYPE)
-
-
-def _merged(spans: Column) -> Column:
-    """Spans in order, with those that overlap or touch joined into one.
-
-    With all starts and all ends sorted apart from each other, a gap lies wherever a start follows the end before it.
-    """
-
-    def sorted_edges(side: str) -> Column:
-        names = (f"{side}_word", f"{side}_byte")
-        return F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in names))))
-
-    def spanning(first: Column, end: Column) -> Column:
-        return F.struct(*((first if name.startswith("first") else end)[name].alias(name) for name in _SPAN_FIELDS))
-
-    def between_gaps(firsts: Column, ends: Column) -> Column:
-        def is_gap(before: Column) -> Column:
-            return F.coalesce(F.get(firsts, before)["first_word"] > F.get(ends, before - 1)["end_word"], F.lit(True))
-
-        opening, closing = F.filter(firsts, lambda _, i: is_gap(i)), F.filter(ends, lambda _, i: is_gap(i + 1))
-        return F.zip_with(opening, closing, spanning)
-
-    return let(sorted_edges("first"), lambda firsts: let(sorted_edges("end"), lambda ends: between_gaps(firsts, ends)))
-
-
 def _without(text: Column, spans: Column) -> Column:
     """The text less the bytes of some ordered spans."""
     data = readable(text).cast("BINARY")
@@ -143,7 +31,7 @@ def decontaminate(
     benchmark: DataFrame,
     limits: MatchLimits = MatchLimits(),
     text_col: str = "text",
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Find the spans that each document shares with the `text` of a benchmark item, and cut them out.
 
@@ -152,35 +40,14 @@ def decontaminate(
     that a span shares with one item), `item_ids` (distinct and sorted, as text) and `clean_text`, which is the text
     unchanged where there is no span.
 
-    A benchmark of more than `automaton_bytes` is dealt by hash into parts of about that size. Each part takes a scan
-    of the documents, and all but the last store their hits, which then meet the documents in a join.
+    One automaton holds about `automaton_bytes` of items, which bounds the memory for building it.
 
     A null text has no words and stays null, and long texts are scanned whole. Items without words match nothing, items
     with equal text all count, and an item without an id marks spans but is not listed. Repeated documents give
     repeated results. Either table may be empty. Input columns with the name of an output are replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("STRING"), "text").where("text IS NOT NULL").distinct()
-    item_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_parts = math.ceil(item_bytes / automaton_bytes)
-    *earlier, last = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
-
-    text, found, others = F.col(text_col), unused_name(docs, "_found"), unused_name(docs, "_others")
-    if earlier:
-        digest, key = F.unhex(F.sha2(text, 256)), unused_name(docs, "_digest")
-        scans = (docs.select(digest.alias(key), _findings(text, part, limits).alias(found)) for part in earlier)
-        hits = [materialise(scan.where(F.size(F.col(found)["spans"]) > 0).distinct(), "hits") for scan in scans]
-        gathered = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_list(found).alias(others))
-        docs = docs.join(materialise(gathered, "hits"), digest == F.col(key), "left").drop(key)
-    else:
-        docs = docs.withColumn(others, F.lit(None).cast(f"ARRAY<{_FINDINGS_TYPE}>"))
-
-    parts = F.array_append(F.coalesce(others, F.array()), F.col(found))
-    combined = F.struct(
-        F.col(found)["n_words"].alias("n_words"),
-        F.array_max(parts["longest_match"]).alias("longest_match"),
-        F.sort_array(F.array_distinct(F.array_compact(F.flatten(parts["item_ids"])))).alias("item_ids"),
-        _merged(F.flatten(parts["spans"])).alias("spans"),
-    )
-    scanned = with_fields(docs.withColumn(found, _findings(text, last, limits)), combined).drop(found, others)
+    index, text = BenchmarkIndex.build(benchmark, limits, automaton_bytes), F.col(text_col)
+    scanner = PerWorker(docs.sparkSession, Scanner, index.folder, index.parts)
+    scanned = with_fields(docs, map_texts(text, lambda texts: scanner.get().scan(texts), _FINDINGS_TYPE))
     n_hit = F.aggregate("spans", F.lit(0).cast("BIGINT"), lambda n, span: n + span["end_word"] - span["first_word"])
     return scanned.withColumns({"n_hit": n_hit, "clean_text": _without(text, F.col("spans"))})

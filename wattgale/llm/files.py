@@ -24,6 +24,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def map_file(uri: str) -> pa.Buffer:
+    """A whole file. On a mounted file system it is mapped, so that all workers of a machine share one copy."""
+    file_system, path = _locate(uri)
+    with pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path) as file:
+        return file.read_buffer()
+
+
 def read_folder(uri: str) -> pa.Table | None:
     """The rows that Spark wrote to a folder as Parquet, or nothing if there is no such folder."""
     file_system, path = _locate(uri)

@@ -5,13 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from wattgale.llm.tasks import offsets_of
-from wattgale.llm.words import WordSplitter
+from wattgale.llm.words import ODD_MULTIPLIER, WordSplitter, run_hashes, word_hashes
 
 _SPLITTER = WordSplitter(r"[\x20\x09-\x0D]")
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A band has this many segments for each shingle in which its largest set may differ from a partner. Some segments are
 # empty, and the surplus lets the others still outnumber the differences.
@@ -45,12 +43,7 @@ def _changes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text in ascending order, laid end to end, and how many each has."""
     vocabulary, numbers, starts, windows = _windows(texts, width)
-    words = np.array([*map(xxh3_64_intdigest, vocabulary.to_pylist()), 0], np.uint64)[numbers]
-    rolling = words.copy()
-    for shift in range(1, width):
-        rolling *= _ODD_MULTIPLIER
-        rolling[:-shift] += words[shift:]
-    hashes = rolling[starts]
+    hashes = run_hashes(np.append(word_hashes(vocabulary), np.uint64(0))[numbers], width)[starts]
     # Without this non-linear step, sums of hashes would not notice words that move from one shingle to another.
     hashes ^= hashes >> 32
     bounds = offsets_of(windows)
@@ -67,7 +60,7 @@ def _band_entries(hashes: np.ndarray, sizes: np.ndarray, bands: np.ndarray, perc
     firsts = np.flatnonzero(_changes(segment_of_hash, sizes))
     members, bounds = np.diff(firsts, append=len(hashes)), np.searchsorted(firsts, offsets_of(sizes))
     rows, levels = np.repeat(np.arange(len(sizes)), np.diff(bounds)), np.minimum(members, 2)
-    band_signatures = bands.astype(np.uint64) * _ODD_MULTIPLIER
+    band_signatures = bands.astype(np.uint64) * ODD_MULTIPLIER
     signatures = np.add.reduceat(hashes, firsts) + band_signatures[rows]
 
     def entries(row, signature, segment, level, is_deletion):

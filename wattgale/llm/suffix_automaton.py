@@ -1,71 +1,109 @@
 """A generalised suffix automaton (Blumer et al., 1985) that finds windows of many word sequences in a stream."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 
+import numpy as np
 
-class SuffixAutomaton:
-    """Recognises every run of words of the given items, each a sequence of word numbers below `n_symbols`.
+from wattgale.llm.tasks import offsets_of
 
-    A state stands for the runs that end at the same places: the suffixes of its longest run, down to one word more
-    than the longest of the state that its link points to. An item's windows are its runs of its own `window` length.
-    Each is noted at its state, so the windows that end at a point of a stream are found along the links.
-    """
 
-    def __init__(self, items: Sequence[Sequence[int]], windows: Sequence[int], n_symbols: int):
-        self._n_symbols = n_symbols
-        self._moves: dict[int, int] = {}
-        self._longest, self._link = [0], [-1]
-        symbols_of: list[list[int]] = [[]]
-        for item in items:
-            state = 0
-            for symbol in item:
-                state = self._extend(state, symbol, symbols_of)
-
-        self._items: dict[int, dict[int, set[int]]] = {}
-        for number, (item, window) in enumerate(zip(items, windows, strict=True)):
-            for state, length in self._walk(item, window):
-                if length == window:
-                    self._items.setdefault(state, {}).setdefault(window, set()).add(number)
-        self._noted = [0] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
-            self._noted[state] = state if state in self._items else self._noted[self._link[state]]
-
-    def _extend(self, last: int, symbol: int, symbols_of: list[list[int]]) -> int:
-        """Add one word after the prefix that `last` stands for, and return the state of the longer prefix."""
-        moves, longest, link, n_symbols = self._moves, self._longest, self._link, self._n_symbols
-
-        def new_state(length: int, parent: int, symbols: list[int]) -> int:
-            longest.append(length)
-            link.append(parent)
-            symbols_of.append(symbols)
-            return len(link) - 1
-
-        added = None if last * n_symbols + symbol in moves else new_state(longest[last] + 1, 0, [])
-        while last >= 0 and last * n_symbols + symbol not in moves:
-            moves[last * n_symbols + symbol] = added
-            symbols_of[last].append(symbol)
-            last = link[last]
+def _states(items: Iterable[Sequence[int]]) -> tuple[list[dict[int, int]], list[int], list[int]]:
+    """Each state's moves, the length of its longest run and its link, built up one word at a time."""
+    moves, longest, link = [{}], [0], [-1]
+
+    def new_state(length: int, parent: int, own_moves: dict[int, int]) -> int:
+        moves.append(own_moves)
+        longest.append(length)
+        link.append(parent)
+        return len(link) - 1
+
+    def extend(last: int, symbol: int) -> int:
+        added = None if symbol in moves[last] else new_state(longest[last] + 1, 0, {})
+        while last >= 0 and symbol not in moves[last]:
+            moves[last][symbol], last = added, link[last]
         if last < 0:
             return added
-        target = suffix = moves[last * n_symbols + symbol]
+        target = suffix = moves[last][symbol]
         if longest[target] > longest[last] + 1:
-            suffix = link[target] = new_state(longest[last] + 1, link[target], symbols_of[target].copy())
-            for other in symbols_of[target]:
-                moves[suffix * n_symbols + other] = moves[target * n_symbols + other]
-            while last >= 0 and moves[last * n_symbols + symbol] == target:
-                moves[last * n_symbols + symbol] = suffix
-                last = link[last]
+            suffix = link[target] = new_state(longest[last] + 1, link[target], moves[target].copy())
+            while last >= 0 and moves[last][symbol] == target:
+                moves[last][symbol], last = suffix, link[last]
         if added is None:
             return suffix
         link[added] = suffix
         return added
 
+    for item in items:
+        state = 0
+        for symbol in item:
+            state = extend(state, symbol)
+    return moves, longest, [0, *link[1:]]
+
+
+def _narrow(numbers: Iterable[int]) -> np.ndarray:
+    values = np.fromiter(numbers, np.int64)
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+class SuffixAutomaton:
+    """Recognises every run of words of some items, from flat `arrays` that may lie in a mapped file.
+
+    A state stands for the runs that end at the same places: the suffixes of its longest run, down to one word more
+    than the longest of the state that its link points to. An item's windows are its runs of its own window length.
+    Each distinct one is a note at its state, so the windows that end at a point of a stream are found along the links.
+    """
+
+    def __init__(self, arrays: Mapping[str, np.ndarray]):
+        self.arrays = arrays
+        self._views = {name: memoryview(values) for name, values in arrays.items()}
+
+    @classmethod
+    def build(cls, items: Sequence[Sequence[int]], windows: Sequence[int]) -> "SuffixAutomaton":
+        """The automaton of some sequences of word numbers, each with its window length."""
+        moves, longest, link = _states(items)
+        arrays = {
+            "move_bounds": _narrow(offsets_of([len(own) for own in moves])),
+            "symbols": _narrow(chain.from_iterable(map(sorted, moves))),
+            "targets": _narrow(own[symbol] for own in moves for symbol in sorted(own)),
+            "longest": _narrow(longest),
+            "link": _narrow(link),
+        }
+        del moves
+        walk = cls(arrays)._walk
+        found = (
+            (state, window, number)
+            for number, (item, window) in enumerate(zip(items, windows, strict=True))
+            for state, length in walk(item, window)
+            if length == window
+        )
+        entries = np.unique(np.fromiter(found, np.dtype((np.int64, 3))), axis=0)
+        firsts = np.flatnonzero(np.diff(entries[:, :2], axis=0, prepend=-1).any(axis=1))
+        n_notes, noted = np.bincount(entries[firsts, 0], minlength=len(link)).tolist(), [0] * len(link)
+        for state in sorted(range(1, len(link)), key=longest.__getitem__):
+            noted[state] = state if n_notes[state] else noted[link[state]]
+        notes = {
+            "noted": noted,
+            "note_bounds": offsets_of(n_notes),
+            "windows": entries[firsts, 1],
+            "item_bounds": np.append(firsts, len(entries)),
+            "items": entries[:, 2],
+        }
+        return cls(arrays | {name: _narrow(values) for name, values in notes.items()})
+
     def _walk(self, stream: Iterable[int], limit: float = float("inf")) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest known run that ends there, up to `limit` words."""
-        moves, longest, link, n_symbols = self._moves, self._longest, self._link, self._n_symbols
+        names = ("move_bounds", "symbols", "targets", "longest", "link")
+        bounds, symbols, targets, longest, link = map(self._views.get, names)
+
+        def moved(state: int, symbol: int) -> int:
+            at = bisect_left(symbols, symbol, bounds[state], end := bounds[state + 1])
+            return targets[at] if at < end and symbols[at] == symbol else 0
+
         state = length = 0
         for symbol in stream:
-            while (target := moves.get(state * n_symbols + symbol, 0)) == 0 and state:
+            while (target := moved(state, symbol)) == 0 and state:
                 state = link[state]
                 length = longest[state]
             state, length = target, min(length + 1, limit) if target else 0
@@ -73,11 +111,16 @@ class SuffixAutomaton:
                 state = link[state]
             yield state, length
 
-    def matches(self, stream: Iterable[int]) -> Iterator[tuple[int, int, int, set[int]]]:
-        """Each occurrence of a window: its start and end, the longest match that ends there, and its items."""
+    def matches(self, stream: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
+        """Each occurrence of a window: its start and end, the longest match that ends there, and its note."""
+        noted, bounds, windows, link = map(self._views.get, ("noted", "note_bounds", "windows", "link"))
         for end, (state, length) in enumerate(self._walk(stream), 1):
-            while state := self._noted[state]:
-                for window, items in self._items[state].items():
-                    if window <= length:
-                        yield end - window, end, length, items
-                state = self._link[state]
+            while state := noted[state]:
+                for note in range(bounds[state], bounds[state + 1]):
+                    if windows[note] <= length:
+                        yield end - windows[note], end, length, note
+                state = link[state]
+
+    def items_of(self, note: int) -> list[int]:
+        """The numbers of the items that have the window of a note."""
+        return self._views["items"][slice(*self._views["item_bounds"][note : note + 2])].tolist()

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from wattgale.llm.tasks import offsets_of
 
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -32,6 +35,11 @@ class WordSplitter:
         pattern = re.compile(separator.encode())
         self._table = bytes(0x20 if pattern.match(bytes([byte])) else byte for byte in bytes(range(256)).lower())
 
+    @property
+    def word_pattern(self) -> str:
+        """A regular expression for the same words in a text that is not lower-cased."""
+        return "[^{}]+".format("".join(rf"\x{byte:02X}" for byte in range(128) if self._table[byte] == 0x20))
+
     def normalise(self, text: bytes) -> bytes:
         """The text with A to Z in lower case and a space for every separator."""
         return text.translate(self._table)
@@ -49,5 +57,19 @@ class WordSplitter:
         return Words(values, np.searchsorted(starts, text_starts), starts, ends, text_starts)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. It takes a Python call each, so the words should be distinct."""
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """From the hashes of some words, that of the `width` words that start at each."""
+    rolling = hashes.copy()
+    for shift in range(1, width):
+        rolling *= ODD_MULTIPLIER
+        rolling[:-shift] += hashes[shift:]
+    return rolling
+
+
 # Words as runs of ASCII letters, digits and non-ASCII characters.
 ALPHANUMERIC = WordSplitter(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
