@@ -1,16 +1,18 @@
 import gzip
 import random
+import tracemalloc
 from datetime import datetime
 from hashlib import sha256
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_statement, prose
+from tests.llm.corpus import by_statement, plan_of, prose
 from tests.support import assert_same_rows, frame, rows_of
-from wattgale.llm import queries, sql
+from wattgale.llm import queries, sql, warc
 from wattgale.llm.bpe import BytePairTokenizer
 from wattgale.llm.html_text import extract_main_text
 from wattgale.llm.jaccard_join import JaccardJoin
@@ -88,6 +90,37 @@ def test_damage_fails_the_job(spark, tmp_path, cut):
         read_warc(spark, str(tmp_path), split_bytes=300).collect()
 
 
+def test_an_archive_in_a_single_member_is_refused_without_being_inflated_whole():
+    records = gzip.decompress(member(prose(0, 20_000).encode())) * 400
+    archive = warc._Archive(pa.BufferReader(gzip.compress(records, 1)), "one-member.warc.gz")
+    tracemalloc.start()
+    with pytest.raises(warc.DamagedArchive):
+        list(archive.records(0, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(records) / 10
+
+
+@pytest.mark.parametrize(("max_rows", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_query_reports_revisits_and_moves_payloads_only_if_those_are_many(spark, tmp_path, monkeypatch, max_rows, join):
+    plans, with_originals = [], warc._with_originals
+    monkeypatch.setattr(warc, "MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(warc, "_with_originals", lambda *given: plans.append(rows := with_originals(*given)) or rows)
+    long, short = "é" * 50, "x" * 99
+    htmls = {7: long, 3: long, 9: long, 4: short, 5: short, 6: None}
+    frame(spark, PAGES, [(page, "u", html) for page, html in htmls.items()]).write.parquet(f"{tmp_path}/pages.parquet")
+    digest = {html: sha256((html or "").encode()).hexdigest() for html in htmls.values()}
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == [
+        (3, 100, digest[long], "response", None),
+        (4, 99, digest[short], "response", None),
+        (5, 99, digest[short], "response", None),
+        (6, 0, digest[None], "response", None),
+        (7, 100, digest[long], "revisit", 3),
+        (9, 100, digest[long], "revisit", 3),
+    ]
+    assert join in plan_of(plans[0])
+
+
 def test_a_crawl_with_a_page_in_another_encoding_reaches_the_token_shards(spark, tmp_path):
     pages = [f"<nav>Home</nav><p>{prose(seed, 80)} Café.</p>".encode("latin-1") for seed in (1, 1, 2)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(member, pages)))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from wattgale.functions.columns import aggregates
 from wattgale.llm.files import create_file, open_file
 from wattgale.llm.tasks import slices
+from wattgale.operators.joins import MAX_BROADCAST_ROWS
 from wattgale.sources.storage import materialise, new_folder
 
 MIN_REVISIT_BYTES = 100
@@ -42,6 +43,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _READ_BYTES = 2**20
 _INFLATE_BYTES = 2**14
 _BATCH_BYTES = 2**22
+_MAX_HEADER_BYTES = 2**24
 
 # Deflate copies at most this many bytes verbatim, so an archive inside a payload cannot look intact for longer.
 _LONGEST_STORED_BLOCK = 2**16
@@ -90,7 +92,8 @@ def _record(page: dict, date: str) -> bytes:
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add `refers_to` and `original_url`: the smallest page id with the same payload, if that is another page.
 
-    Groups of copies are resolved on digests alone. Payloads meet the outcome by page id, which spreads a group out.
+    Groups of copies are resolved on digests alone. Payloads stay where they are if the revisits are few enough to
+    broadcast. Otherwise they meet them by page id, which spreads a group out.
     """
     eligible = pages.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull())
     keys = materialise(eligible.groupBy("page_id", "digest").agg(F.min("url").alias("url")), "payloads")
@@ -99,7 +102,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
     originals = materialise(groups.where("copies > 1").drop("copies"), "originals")
     revisits = materialise(keys.drop("url").join(originals, "digest").where("page_id > refers_to"), "revisits")
-    return pages.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
+    narrow_rows = revisits.selectExpr("sum(octet_length(concat_ws('', digest, original_url)) DIV 16)").first()[0] or 0
+    join = "broadcast" if narrow_rows <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    return pages.join(revisits.hint(join), ["page_id", "digest"], "left")
 
 
 def write_warc(
@@ -160,8 +165,12 @@ class _Archive:
         return self._buffer[offset - self._buffer_at : end - self._buffer_at]
 
     def _record(self, offset: int) -> dict | None:
-        """The record at this offset, or None if the bytes there are not one whole record in one gzip member."""
+        """The record at this offset, or None if the bytes there are not one whole record in one gzip member.
+
+        A member is given up as soon as it outgrows the length that its header declares.
+        """
         inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), offset
+        headers, block_start, limit = None, 0, _MAX_HEADER_BYTES
         while not inflater.eof:
             piece = self._bytes(position, _INFLATE_BYTES)
             position += len(piece)
@@ -171,10 +180,16 @@ class _Archive:
                 return None
             if not piece or (len(content) >= _VERSION_LINE_BYTES and not _VERSION_LINE.match(content)):
                 return None
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        headers, block = _fields(head), rest[: -len(_BLANK_LINE)]
-        if not rest.endswith(_BLANK_LINE) or not re.fullmatch(f"0*{len(block)}", headers.get("content-length", "")):
+            if headers is None and (head_end := content.find(_BLANK_LINE)) >= 0:
+                headers, block_start = _fields(content[:head_end]), head_end + len(_BLANK_LINE)
+                if not (declared := re.fullmatch("0*([0-9]{1,18})", headers.get("content-length", ""))):
+                    return None
+                limit = block_start + int(declared[1]) + len(_BLANK_LINE)
+            if len(content) > limit:
+                return None
+        if len(content) != limit or not content.endswith(_BLANK_LINE):
             return None
+        block = bytes(memoryview(content)[block_start : -len(_BLANK_LINE)])
         is_http = headers.get("content-type", "").startswith("application/http")
         http_head, _, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
         return {
