@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations, count
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import AWKWARD_TEXTS, by_statement, documents, edited, prose
+from tests.llm.corpus import AWKWARD_TEXTS, by_statement, documents, edited, prose, setting
 from tests.support import assert_same_rows, frame, rows_of
 from wattgale.llm import queries, sql
 from wattgale.llm.components import local_roots, roots
 from wattgale.llm.jaccard_join import JaccardJoin
+from wattgale.llm.private_subsets import count_private_subsets
 from wattgale.llm.segment_index import SegmentIndex
 from wattgale.llm.shingles import hashed_sets, segment_entries
 from wattgale.llm.verification import Verifier
@@ -74,18 +76,77 @@ def test_a_crowd_of_near_copies_with_stragglers_and_chains_is_split_into_blocks(
     assert rows_of(join.pairs()) == [link for link in brute_force_links(texts) if set(link[:2]) <= originals]
 
 
-def test_close_copies_are_compared_a_bounded_number_of_times(spark, monkeypatch):
-    shipped, compare = [], Verifier._compare
+@pytest.fixture
+def shipped(monkeypatch) -> list[tuple[int, int]]:
+    """For each pass over tiles, the number of sets that go to them and the bytes of all their rows."""
+    passes, fill = [], Verifier._filled
 
-    def counting(self, tiles, as_stars):
-        shipped.append(tiles.count())
-        return compare(self, tiles, as_stars)
+    def counting(tiles, payloads):
+        passes.append(tuple(fill(tiles, payloads).selectExpr("count(block)", "nvl(sum(length(data)), 0)").first()))
+        return fill(tiles, payloads)
 
-    monkeypatch.setattr(Verifier, "_compare", counting)
+    monkeypatch.setattr(Verifier, "_filled", staticmethod(counting))
+    return passes
+
+
+def from_template(n_texts: int, n_values: int) -> list[str]:
+    """Texts of 200 words that differ in seven, each one of `n_values`. Two link if they agree in two of the seven."""
+    chance, words = random.Random(n_values), prose(0, 200).split()
+    slots = range(37, 200, 25)
+    return [
+        " ".join(f"v{chance.randrange(n_values)}" if at in slots else word for at, word in enumerate(words))
+        for _ in range(n_texts)
+    ]
+
+
+def test_close_copies_are_compared_a_bounded_number_of_times(spark, shipped):
     texts = [edited(prose(0, 200), seed, 1) + f" stamp{seed}" for seed in range(1000)]
     join = JaccardJoin(documents(spark, texts), block_bytes=40_000)
     assert rows_of(join.components(), "component_id") == [(0,)] * 1000
-    assert sum(shipped) < 2 * len(texts)
+    assert sum(n_sets for n_sets, _ in shipped) < 2 * len(texts)
+
+
+def test_pages_from_one_template_are_not_all_compared_and_their_few_links_are_found(spark, shipped):
+    texts = from_template(600, 10**9)
+    texts += [edited(texts[5], 0, 1), edited(texts[6], 0, 2), " ".join(texts[7].split()[:160]), prose(0, 200)]
+    join = JaccardJoin(documents(spark, texts), block_bytes=60_000, max_broadcast_rows=0)
+    assert rows_of(join.components()) == brute_force_components(texts)
+    assert sum(n_sets for n_sets, _ in shipped) < 4 * len(texts)
+
+
+def test_a_loose_cluster_is_connected_in_rounds_and_travels_as_differences(spark, shipped):
+    texts = from_template(600, 15)
+    join = JaccardJoin(documents(spark, texts), block_bytes=60_000)
+    assert rows_of(join.components()) == brute_force_components(texts)
+    (_, whole_bytes), *later = shipped
+    assert sum(n_sets for n_sets, _ in later) < 5 * len(texts) and sum(size for _, size in later) < whole_bytes
+
+
+def test_a_crowd_with_rare_links_loses_none(spark):
+    texts = from_template(300, 70)
+    join = JaccardJoin(documents(spark, texts), block_bytes=60_000)
+    assert rows_of(join.components()) == brute_force_components(texts)
+
+
+def test_private_subsets_are_counted_across_blocks_and_tasks_as_in_one_dictionary(spark):
+    texts = [f"{prose(0, seed % 50)} {prose(seed % 170, seed % 90)}" for seed in range(200)] + ["", " ", "a", "a"]
+    bands = [
+        np.column_stack([found["row"], found["signature"]])[found["segment"] >= 0].tolist()
+        for found in segment_entries(pa.array(texts), 5, 75, deletions=False)
+    ]
+    owners = Counter(signature for band in bands for _, signature in band)
+    own, below = (Counter(row for row, signature in band if owners[signature] == 1) for band in bands)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        found = rows_of(count_private_subsets(documents(spark, texts).coalesce(3), 5, 75, 2**32, block_subsets=700))
+    assert found == [(row, len(shingles_of(text, 5)), own[row], below[row]) for row, text in enumerate(texts)]
+
+
+def test_exact_copies_are_shingled_once_and_a_tie_goes_to_the_row_that_sorts_first(spark, monkeypatch):
+    screened, screen = [], SegmentIndex.screen
+    monkeypatch.setattr(SegmentIndex, "screen", lambda *given: screened.append(given[1].count()) or screen(*given))
+    rows = [(1, "same words", source) for source in "cab"] + [(number, "same words", "a") for number in range(2, 50)]
+    join = JaccardJoin(frame(spark, "doc_id BIGINT, text STRING, source STRING", rows))
+    assert rows_of(join.drop_near_duplicates()) == [(1, "same words", "a")] and screened == [3]
 
 
 def test_a_passage_that_all_share_makes_no_candidates_of_them(spark):

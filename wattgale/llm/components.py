@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.sources.storage import materialise
+from wattgale.llm.frames import store
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -25,19 +25,19 @@ def roots(edges: DataFrame) -> DataFrame:
     logarithmic number of passes even for a long chain. Neighbours are only ever aggregated, never listed, and every
     pass is written to shared storage.
     """
-    edges = materialise(edges.select("node", "parent").distinct(), "edges")
+    edges = store(edges.select("node", "parent").distinct(), "edges")
     while True:
         ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, parents)").groupBy("node")
         if ends.agg(F.sum("parents").alias("up"), F.count("*").alias("all")).where("up > 0 AND all > 1").isEmpty():
             return edges.withColumnRenamed("parent", "root")
         above = _least_parents(edges).withColumnRenamed("node", "parent")
         edges = edges.join(above, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
-        edges = materialise(edges, "edges")
+        edges = store(edges, "edges")
         moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
         edges = edges.join(_least_parents(edges), "node").select(moved.alias("node"), F.col("least").alias("parent"))
-        edges = materialise(edges.distinct(), "edges")
+        edges = store(edges.distinct(), "edges")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
     """Stored, because adaptive execution splits a hot key only in a join of plain shuffles."""
-    return materialise(edges.groupBy("node").agg(F.min("parent").alias("least")), "parents")
+    return store(edges.groupBy("node").agg(F.min("parent").alias("least")), "parents")

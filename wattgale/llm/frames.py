@@ -1,6 +1,5 @@
 """DataFrame helpers that the corpus operators share."""
 
-import gc
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -57,13 +56,3 @@ def store(rows: DataFrame, label: str, options: Mapping[str, str] | None = None)
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now.
-
-    It notices them only after a garbage collection, and holds on to the latest query until another has run.
-    """
-    gc.collect()
-    spark.range(2, numPartitions=2).count()
-    spark._jvm.System.gc()

@@ -8,15 +8,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgale.functions.columns import aggregates
 from wattgale.llm.components import roots
-from wattgale.llm.frames import release_shuffles, unused_name
-from wattgale.llm.segment_index import SegmentIndex, text_key
+from wattgale.llm.frames import store, unused_name
+from wattgale.llm.segment_index import SegmentIndex
 from wattgale.llm.verification import BLOCK_BYTES, Verifier
-from wattgale.operators.joins import MAX_BROADCAST_ROWS
-from wattgale.sources.storage import materialise
+from wattgale.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 
 class JaccardJoin:
@@ -39,35 +39,40 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
         block_bytes: int = BLOCK_BYTES,
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     ):
         if not 50 <= percent <= 100 or width < 1:
             raise ValueError("percent must be from 50 to 100, and width at least 1")
-        self._docs, self._index, self._block_bytes = docs, SegmentIndex(width, percent), block_bytes
+        self._docs, self._index = docs, SegmentIndex(width, percent)
+        self._block_bytes, self._max_broadcast_rows = block_bytes, max_broadcast_rows
         text = F.coalesce(text_col, F.lit(""))
-        self._row_key = F.xxhash64(id_col, text)
-        self._rows = docs.select(id_col, self._row_key, text).toDF("doc_id", "row_key", "text")
+        # Rows are told apart by their id, and only those with the same id by a hash. Keys sort as ties are broken.
+        fields = F.isnull(id_col).alias("has_no_id"), F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("hash")
+        self._row_key = F.struct(*fields)
+        self._rows = docs.select(self._row_key, text).toDF("row_key", "text")
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles` and `component_id`: the smallest id that links lead to, or its own."""
-        return self._grouped.select("doc_id", "n_shingles", "component_id")
+        return self._grouped.select("row_key.doc_id", "n_shingles", "component_id")
 
     def drop_near_duplicates(self) -> DataFrame:
-        """The input with all its columns, but with only one row of each component: that with the smallest id."""
-        key = unused_name(self._docs, "_row_key")
-        firsts = materialise(self._grouped.where("is_first").groupBy(F.col("row_key").alias(key)).count(), "firsts")
+        """The input with all its columns, but with only one row of each component: that with the smallest id.
 
-        def picked(condition: str) -> DataFrame:
-            keys = firsts.where(condition).select(key).hint("shuffle_hash")
-            return self._docs.join(keys, self._row_key == F.col(key), "left_semi")
-
-        if firsts.where("count > 1").isEmpty():
-            return picked("count = 1")
-        repeated = picked("count > 1").withColumn(key, self._row_key).dropDuplicates([key]).drop(key)
-        return picked("count = 1").union(repeated)
+        Of rows with that id the one with the least hash of its text stays, and of those that differ only in other
+        columns the one that sorts first as JSON.
+        """
+        verdicts = self._grouped.groupBy("row_key", "is_first").count()
+        affected = store(verdicts.where("NOT is_first OR count > 1"), "affected")
+        unique, tied = self._meet(self._docs, self._row_key, affected, "left_anti"), affected.where("is_first")
+        if tied.isEmpty():
+            return unique
+        repeated = self._meet(self._docs, self._row_key, tied, "left_semi")
+        groups = repeated.select(self._row_key.alias("key"), F.struct("*").alias("row")).groupBy("key")
+        return unique.union(groups.agg(*aggregates(row="min_by(row, to_json(row))")).select("row.*"))
 
     def copies(self) -> DataFrame:
         """Each row's `doc_id` and `original_id`: the smallest id with exactly the same text."""
-        return self._keyed.join(self._sets, "digest").select("doc_id", F.col("first.doc_id").alias("original_id"))
+        return self._keyed.join(self._distinct, "digest").selectExpr("row_key.doc_id", "first.doc_id AS original_id")
 
     def pairs(self) -> DataFrame:
         """Every link between different texts, as the `left_id` and `right_id` of their originals and the `similarity`.
@@ -80,27 +85,40 @@ class JaccardJoin:
         ids = F.sort_array(F.array("parent_id", "node_id"))
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
+    def _meet(self, texts: DataFrame, row_key: Column, keys: DataFrame, how: str, *added: str) -> DataFrame:
+        """Join texts to a stored table of `row_key`. The texts stay in place if that is small enough to broadcast."""
+        name = unused_name(texts, "_row_key")
+        keys = broadcast_if_small(keys.select(F.col("row_key").alias(name), *added), self._max_broadcast_rows)
+        return texts.join(keys, row_key == F.col(name), how)
+
     @cached_property
     def _keyed(self) -> DataFrame:
-        """Every row with the `digest` and `text_key` of its text in place of the text."""
-        digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        return materialise(self._rows.select("doc_id", "row_key", digest, text_key(F.col("text"))), "digests")
+        """Every row with the `digest` and `n_bytes` of its text in place of the text."""
+        digests = self._rows.selectExpr("row_key", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS n_bytes")
+        return store(digests, "digests")
+
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        """One row for each distinct text, with the key of its `first` row."""
+        figures = aggregates(first="min(row_key)", n_bytes="max(n_bytes)", n_rows="count(*)")
+        return store(self._keyed.groupBy("digest").agg(*figures), "distinct")
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """One row for each distinct text: its `set_id`, its `first` row, `n_shingles` and whether it `is_alone`."""
-        first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")).alias("first")
-        sets = self._keyed.groupBy("digest", "text_key").agg(first).join(self._index.screen(self._rows), "text_key")
-        return materialise(sets.drop("text_key").withColumn("set_id", F.monotonically_increasing_id()), "sets")
+        """`_distinct` with each text's `set_id`, `n_shingles` and whether it `is_alone`. Copies are not shingled."""
+        copies = self._keyed.join(self._distinct.where("n_rows > 1"), "digest").where("row_key != first")
+        originals = self._meet(self._rows, F.col("row_key"), store(copies.select("row_key"), "copies"), "left_anti")
+        screened = self._index.screen(originals, self._distinct.agg(F.sum("n_bytes")).first()[0] or 0)
+        sets = self._distinct.join(screened.dropDuplicates(["row_key"]), F.col("first") == F.col("row_key"))
+        sets = sets.select("digest", "first", "n_shingles", "is_alone", F.monotonically_increasing_id().alias("set_id"))
+        return store(sets, "sets")
 
     @cached_property
     def _verifier(self) -> Verifier:
-        """Over the sets that may have a partner. Their texts stay in place if the sets are few enough to broadcast."""
-        wanted = materialise(self._sets.where("NOT is_alone").select("first.row_key", "set_id"), "wanted")
-        release_shuffles(wanted.sparkSession)
-        are_few = wanted.count() <= MAX_BROADCAST_ROWS
-        fetched = self._rows.join(wanted.hint("broadcast" if are_few else "shuffle_hash"), "row_key")
-        texts = materialise(fetched.select("set_id", "text").distinct(), "texts")
+        """Over the sets that may have a partner."""
+        wanted = self._sets.where("NOT is_alone").selectExpr("first AS row_key", "set_id")
+        fetched = self._meet(self._rows, F.col("row_key"), wanted, "inner", "set_id")
+        texts = store(fetched.select("set_id", "text").distinct(), "texts")
         return Verifier(self._index.matches(texts), texts, self._index.width, self._index.percent, self._block_bytes)
 
     @cached_property
@@ -108,12 +126,11 @@ class JaccardJoin:
         """Every row with its component, and whether it `is_first` in it."""
         labels = roots(self._verifier.spanning_edges()).withColumnRenamed("node", "set_id")
         sets = self._sets.join(labels, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        sets = materialise(sets.select("digest", "n_shingles", "first", "root"), "sets")
-        leaders = materialise(sets.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
+        sets = store(sets.select("digest", "n_shingles", "first", "root"), "sets")
+        leaders = store(sets.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
         return self._keyed.join(sets.join(leaders, "root"), "digest").selectExpr(
-            "doc_id",
             "row_key",
             "n_shingles",
-            "IF(n_shingles = 0, doc_id, leader.doc_id) AS component_id",
-            "n_shingles = 0 OR row_key = leader.row_key AS is_first",
+            "IF(n_shingles = 0, row_key.doc_id, leader.doc_id) AS component_id",
+            "n_shingles = 0 OR row_key = leader AS is_first",
         )

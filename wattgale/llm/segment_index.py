@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgale.functions.columns import aggregates, with_columns
-from wattgale.llm.frames import release_shuffles, uniform
+from wattgale.llm.frames import shuffle_partitions, store, uniform
+from wattgale.llm.private_subsets import count_private_subsets
 from wattgale.llm.shingles import segment_entries
 from wattgale.llm.tasks import slices
-from wattgale.sources.storage import materialise
 
 _ENTRY_TYPES = {
     "signature": "BIGINT",
@@ -33,20 +33,6 @@ _ENTRY_TYPES = {
 }
 
 
-def _berger_code(number: Column) -> Column:
-    """The top 58 bits of a number, followed by how many of them are 0.
-
-    Setting any further bit spoils such a code, so the bitwise OR of several is a valid code only if they are all equal.
-    """
-    bits = F.shiftrightunsigned(number, 6)
-    return F.shiftleft(bits, 6).bitwiseOR(58 - F.bit_count(bits))
-
-
-def text_key(text: Column) -> Column:
-    """The hash by which `SegmentIndex.screen` names a text."""
-    return _berger_code(F.xxhash64(text)).alias("text_key")
-
-
 @dataclass(frozen=True)
 class SegmentIndex:
     """For shingles of `width` words and a similarity of at least `percent` / 100."""
@@ -54,27 +40,17 @@ class SegmentIndex:
     width: int
     percent: int
 
-    def screen(self, texts: DataFrame) -> DataFrame:
-        """For each distinct `text`: its `text_key`, its `n_shingles`, and whether it `is_alone` for certain.
+    def screen(self, texts: DataFrame, text_bytes: int = 0) -> DataFrame:
+        """Replace each `text`, of about `text_bytes` in all, by its `n_shingles` and whether it `is_alone` for certain.
 
         A set with more than H segment subsets that no other has can allocate its levels at no cost, so it has no
         partner. That settles most of a corpus without listing any neighbourhood.
         """
-        keyed = texts.select(text_key(F.col("text")), "text")
-        # This is the largest shuffle, so its rows are kept narrow: one column says both who has a subset and whether
-        # anyone else does, and the size is negative in the band below. The whole-band entry is made unique, so that
-        # every set has a count for each of its bands.
-        entries = self._entries(keyed, ["signature", "segment", "n_shingles", "is_own_band"]).selectExpr(
-            "IF(segment < 0, xxhash64(text_key, is_own_band), signature) AS signature",
-            "text_key",
-            "IF(is_own_band, n_shingles, -n_shingles) AS size",
-        )
-        owners = entries.groupBy("signature").agg(*aggregates(text_key="bit_or(text_key)", size="bit_or(size)"))
-        private = owners.where(F.col("text_key") == _berger_code(F.col("text_key"))).groupBy("text_key", "size").count()
-        most = F.when(F.col("size") > 0, self._differences_from_larger()).otherwise(self._differences_from_smaller())
-        is_free = (F.col("count") - 1 > most) | (F.col("size") == 0)
-        sets = with_columns(private, n_shingles="abs(size)").groupBy("text_key")
-        return sets.agg(F.max("n_shingles").alias("n_shingles"), F.bool_and(is_free).alias("is_alone"))
+        counted = count_private_subsets(texts, self.width, self.percent, text_bytes)
+        stays_in_band = F.expr(f"length(bin((n_shingles * {self.percent} + 99) DIV 100)) = length(bin(n_shingles))")
+        is_free = F.col("n_private") > self._differences_from_larger()
+        is_free &= stays_in_band | (F.col("n_private_below") > self._differences_from_smaller())
+        return counted.withColumn("is_alone", is_free | (F.col("n_shingles") == 0)).drop("n_private", "n_private_below")
 
     def matches(self, texts: DataFrame) -> DataFrame:
         """For stored rows of `set_id` and `text`: who looks up (`is_probe`) and who is indexed in each `list`.
@@ -82,14 +58,12 @@ class SegmentIndex:
         Every linked pair meets in some list, one on either side. Lists that nobody looks up are left out. The `hub`
         of a list is its set with the greatest `centrality`, which grows with how popular a set's segments are.
         """
-        release_shuffles(texts.sparkSession)
-        roles = materialise(self._roles(self._allocated(self._shared_entries(texts))), "roles")
+        roles = store(self._roles(self._allocated(self._shared_entries(texts))), "roles")
         lists = roles.groupBy("list").agg(
             *aggregates(is_probed="any(is_probe)", hub="max_by(set_id, centrality)", centrality="max(centrality)")
         )
-        probed = materialise(lists.where("is_probed").drop("is_probed"), "lists")
-        release_shuffles(texts.sparkSession)
-        return materialise(roles.drop("centrality").join(probed.hint("shuffle_hash"), "list"), "matches")
+        probed = store(lists.where("is_probed").drop("is_probed"), "lists")
+        return store(roles.drop("centrality").join(probed.hint("shuffle_hash"), "list"), "matches")
 
     def _differences_from_larger(self) -> Column:
         return F.expr(f"n_shingles * {100 - self.percent} DIV {self.percent}")
@@ -97,25 +71,26 @@ class SegmentIndex:
     def _differences_from_smaller(self) -> Column:
         return F.expr(f"n_shingles * {2 * (100 - self.percent)} DIV {100 + self.percent}")
 
-    def _entries(self, keyed_texts: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """Some columns of `segment_entries` after each text's key. Deletions are listed if `is_deletion` is one."""
-        width, percent, key, columns = self.width, self.percent, keyed_texts.columns[0], list(columns)
+    def _entries(self, texts: DataFrame) -> DataFrame:
+        """The `segment_entries` of each `set_id`, deletions included."""
+        width, percent = self.width, self.percent
 
         def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (batch[run] for batch in batches for run in slices(batch["text"])):
-                for found in segment_entries(part["text"], width, percent, "is_deletion" in columns):
-                    yield pa.record_batch({key: part[key].take(found["row"])} | {name: found[name] for name in columns})
+                for found in segment_entries(part["text"], width, percent, deletions=True):
+                    columns = {name: found[name] for name in _ENTRY_TYPES}
+                    yield pa.record_batch({"set_id": part["set_id"].take(found["row"])} | columns)
 
-        fields = [f"{key} BIGINT", *(f"{name} {_ENTRY_TYPES[name]}" for name in columns)]
-        return keyed_texts.mapInArrow(listed, ", ".join(fields))
+        fields = ["set_id BIGINT", *(f"{name} {kind}" for name, kind in _ENTRY_TYPES.items())]
+        return texts.mapInArrow(listed, ", ".join(fields))
 
     def _shared_entries(self, texts: DataFrame) -> DataFrame:
         """The entries that meet another, with how many sets are indexed under them as `subsets` and as `deletions`.
 
         A set is indexed in its own band only. In the band below it just looks things up.
         """
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        entries = self._entries(texts.select("set_id", "text").repartition(tasks, "set_id"), _ENTRY_TYPES)
+        tasks = shuffle_partitions(texts.sparkSession)
+        entries = self._entries(texts.select("set_id", "text").repartition(tasks, "set_id"))
         lengths = entries.groupBy("signature").agg(
             *aggregates(
                 subsets="count_if(is_own_band AND NOT is_deletion)",
@@ -123,7 +98,7 @@ class SegmentIndex:
                 is_shared="count(*) > 1 AND any(is_own_band) AND NOT every(is_deletion)",
             )
         )
-        shared = materialise(lengths.where("is_shared").drop("is_shared"), "lists")
+        shared = store(lengths.where("is_shared").drop("is_shared"), "lists")
         return entries.join(shared.hint("shuffle_hash"), "signature")
 
     def _allocated(self, entries: DataFrame) -> DataFrame:

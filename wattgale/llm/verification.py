@@ -1,45 +1,37 @@
 """Verifying the candidates of a similarity join without ever spelling them out as pairs.
 
-Sets that meet the same hub are dealt into blocks of bounded size. A tile is a pair of blocks, with just those sets of
-each that meet the other block in some list. One task compares the real shingles of one tile.
+Sets that meet the same hub are a family, and are dealt into blocks of bounded size. A tile is a pair of blocks, with
+just those sets of each that meet the other block in some list. One task compares the real shingles of one tile.
+
+A crowd, a family of several blocks, would need a tile for every pair of them. So its sets are first sorted into cores,
+whose members need not be compared with each other:
+
+- those that link with the hub, which settles close copies;
+- those with too many shingles of their own to link with each other, which settles pages from one template;
+- those that are connected after some rounds of comparisons within random blocks, which settles loose clusters.
+
+All three are exact. Whatever is left meets all blocks, but as differences from the hub and not as whole texts.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
-from wattgale.llm.components import local_roots
-from wattgale.llm.shingles import overlaps
-from wattgale.sources.storage import materialise
+from wattgale.functions.columns import aggregates, union_all, with_columns
+from wattgale.llm.components import roots
+from wattgale.llm.frames import shuffle_partitions, store
+from wattgale.llm.tiles import LINKS_SCHEMA, VARIANTS_SCHEMA, tile_links, variants
 
 BLOCK_BYTES = 2**21
 
 # A text counts as at least this long, which also bounds the number of sets in a block.
 _MIN_TEXT_BYTES = 2**11
+# A connected core is named after one of its sets, and one whose sets cannot link by a number below this.
 _NO_CORE = -1
-
-
-def _tile_links(tile: pa.Table, width: int, percent: int, as_stars: bool) -> pa.Table:
-    """The links between a tile's two blocks or, `as_stars`, at most one edge a set that connects the same."""
-    tile = tile.sort_by("set_id")
-    ids, block = tile["set_id"].to_numpy(), tile["block"].to_numpy()
-    left, right = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low", "high"))
-    shared, sizes = overlaps(tile["text"].combine_chunks(), width, left, right)
-    united = sizes[left, None] + sizes[right] - shared
-    is_pair = (left[:, None] < right) | (block[left, None] != block[right])
-    row, column = np.nonzero(is_pair & (100 * shared >= percent * united))
-    node, parent = np.maximum(left[row], right[column]), np.minimum(left[row], right[column])
-    if as_stars:
-        roots = local_roots(len(ids), node, parent)
-        node = np.flatnonzero(roots != np.arange(len(ids)))
-        parent, similarity = roots[node], pa.nulls(len(node), pa.float64())
-    else:
-        similarity = shared[row, column] / united[row, column]
-    return pa.table({"node": ids[node], "parent": ids[parent], "similarity": similarity})
+# Rounds go on while each connects at least this share of the sets that were in no core.
+_LEAST_PROGRESS = 0.1
 
 
 @dataclass(frozen=True)
@@ -54,52 +46,114 @@ class Verifier:
 
     def links(self) -> DataFrame:
         """Every link, once, with its `similarity`."""
-        return self._compare(self._tiles(self._blocks(self._groups())), as_stars=False)
+        return self._compare(self._tiles(self._blocks(self._families())), self._whole_texts, as_stars=False)
 
     def spanning_edges(self) -> DataFrame:
-        """Enough edges to connect exactly what the links connect.
-
-        The sets of a group that needs several blocks are first compared with its hub alone. Those that link with it
-        form a core whose members need not be compared with each other, so n close copies cost n comparisons.
-        """
-        blocks = self._blocks(self._groups())
-        crowded = blocks.where("n_blocks > 1 AND set_id != hub")
-        if crowded.isEmpty():
-            return self._compare(self._tiles(blocks), as_stars=True)
-        with_hub = crowded.selectExpr("block", "hub", "stack(2, block, set_id, hub, hub)").distinct()
-        spokes = materialise(self._compare(with_hub.toDF("low", "high", "block", "set_id"), as_stars=False), "spokes")
-        linked = spokes.selectExpr("stack(2, node, parent, parent, node) AS (set_id, hub)", "true AS is_linked")
-        core = "IF(n_blocks > 1 AND (is_linked OR set_id = hub), hub, core) AS core"
-        groups = blocks.join(linked, ["set_id", "hub"], "left").selectExpr("set_id", "hub", "weight", core)
-        return spokes.union(self._compare(self._tiles(self._blocks(groups)), as_stars=True))
-
-    def _groups(self) -> DataFrame:
+        """Enough edges to connect exactly what the links connect."""
+        blocks = self._blocks(self._families())
+        crowds, others = blocks.where("n_blocks > 1"), blocks.where("n_blocks IS NULL")
+        if crowds.isEmpty():
+            return self._compare(self._tiles(blocks), self._whole_texts, as_stars=True)
+        described = self._against_hubs(crowds)
+        payloads = self._whole_texts.union(described.selectExpr("set_id", "hub AS base", "data"))
+        spokes = described.where("is_linked AND set_id != hub")
+        spokes = spokes.selectExpr("greatest(set_id, hub) AS node", "least(set_id, hub) AS parent")
+        members = crowds.selectExpr("set_id", "hub", "weight", "hub AS base").join(self._cores(described), "set_id")
+        members, edges = self._connect(store(members, "members"), spokes, payloads)
+        tiles = self._tiles(self._blocks(members.unionByName(others.select(*members.columns))))
+        return union_all([edges, self._compare(tiles, payloads, as_stars=True)])
+
+    @property
+    def _whole_texts(self) -> DataFrame:
+        return self.texts.selectExpr("set_id", "bigint(NULL) AS base", "binary(text) AS data")
+
+    def _families(self) -> DataFrame:
         """For each set that has candidates, the most central set it meets. Near copies tend to share this `hub`."""
-        hubs = self.matches.groupBy("set_id").agg(*aggregates(hub="max_by(hub, centrality)", core=f"{_NO_CORE}L"))
-        weight = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
-        return hubs.join(self.texts.select("set_id", weight.alias("weight")), "set_id")
+        hubs = self.matches.groupBy("set_id").agg(*aggregates(hub="max_by(hub, centrality)"))
+        weight = f"greatest(octet_length(text), {_MIN_TEXT_BYTES}) AS weight"
+        sets = self.texts.selectExpr("set_id", weight, "bigint(NULL) AS base", f"{_NO_CORE}L AS core")
+        return hubs.join(sets, "set_id")
 
-    def _blocks(self, groups: DataFrame) -> DataFrame:
+    def _blocks(self, members: DataFrame, seed: int = 0) -> DataFrame:
         """Deal the sets of each hub and core into blocks of about `block_bytes` at most. `n_blocks` is null for one."""
-        groups = materialise(groups, "groups")
-        sizes = groups.groupBy("hub", "core").agg(F.ceil(F.sum("weight") / self.block_bytes).alias("n_blocks"))
-        groups = groups.join(materialise(sizes.where("n_blocks > 1"), "crowds"), ["hub", "core"], "left")
-        block = F.xxhash64("hub", "core", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-        return materialise(groups.withColumn("block", block), "blocks")
+        members = store(members, "members")
+        sizes = members.groupBy("hub", "core").agg(F.ceil(F.sum("weight") / self.block_bytes).alias("n_blocks"))
+        members = members.join(store(sizes.where("n_blocks > 1"), "crowds"), ["hub", "core"], "left")
+        block = F.xxhash64("hub", "core", F.pmod(F.xxhash64("set_id", F.lit(seed)), "n_blocks"))
+        return store(members.withColumn("block", block), "blocks")
+
+    def _against_hubs(self, crowds: DataFrame) -> DataFrame:
+        """The `tiles.variants` of some blocks."""
+        width, percent = self.width, self.percent
+        seats = crowds.selectExpr("block AS low", "hub AS high", "stack(2, block, set_id, bigint(NULL), hub)", "base")
+        filled = self._filled(seats.toDF("low", "high", "block", "set_id", "base").distinct(), self._whole_texts)
+        tiles = filled.groupBy("low", "high")
+        return store(tiles.applyInArrow(lambda tile: variants(tile, width, percent), VARIANTS_SCHEMA), "variants")
+
+    def _cores(self, described: DataFrame) -> DataFrame:
+        """Each variant's `core`: that of the sets linked with its hub, that of the sets which stand apart, or none.
+
+        Among the unlinked sets of a family, one can share at most its shingles less those that no other has. That gives
+        the size of its largest possible partner there: its `reach`. So no two link if both are at least as large as a
+        pivot that both their reaches fall short of. Any pivot would be right; the median suits most sets.
+        """
+        unlinked = described.where("NOT is_linked")
+        extras = unlinked.selectExpr("hub", "set_id", "explode(extras) AS extra").groupBy("hub", "extra")
+        owned = extras.agg(*aggregates(set_id="min(set_id)", owners="count(*)")).where("owners = 1")
+        counted = unlinked.join(owned.groupBy("set_id").count(), "set_id", "left")
+        reach = f"{100 + self.percent} * (n_shingles - coalesce(count, 0)) DIV {self.percent} - n_shingles AS reach"
+        aloof = store(counted.selectExpr("set_id", "hub", "n_shingles", reach).where("reach < n_shingles"), "aloof")
+        pivots = aloof.groupBy("hub").agg(*aggregates(pivot="approx_percentile((reach + 1 + n_shingles) DIV 2, 0.5)"))
+        apart = aloof.join(store(pivots, "pivots"), "hub").where("reach < pivot AND pivot <= n_shingles")
+        core = f"CASE WHEN is_linked THEN hub WHEN is_apart THEN {_NO_CORE} - 1 - hub ELSE {_NO_CORE} END AS core"
+        marked = described.join(apart.selectExpr("set_id", "true AS is_apart"), "set_id", "left")
+        return marked.selectExpr("set_id", core)
+
+    def _connect(self, members: DataFrame, edges: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of the crowds and the edges among them, after rounds in which only the sets of a block meet.
+
+        A crowd takes part while more than a block of it is in no core. A component of more than a block is a core.
+        """
+        n_joined = edges.count()
+        for seed in count(1):
+            loose = members.where(f"core = {_NO_CORE}").groupBy("hub")
+            loose = loose.agg(*aggregates(n="count(*)", size="sum(weight)"))
+            loose = store(loose.where(f"size > {self.block_bytes}"), "loose")
+            if not (n_loose := loose.agg(F.sum("n")).first()[0]):
+                return members, edges
+            linkable = members.where(f"core >= {_NO_CORE}")
+            blocks = self._blocks(with_columns(linkable.join(loose, "hub", "left_semi"), core=f"{_NO_CORE}L"), seed)
+            tiles = blocks.selectExpr("block AS low", "block AS high", "block", "set_id", "base")
+            labels = roots(union_all([edges, self._compare(tiles, payloads, as_stars=True)]))
+            edges = labels.selectExpr("node", "root AS parent")
+            rooted = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+            rooted = store(with_columns(rooted, root="coalesce(root, set_id)"), "members")
+            large = rooted.groupBy("root").agg(*aggregates(size="sum(weight)")).where(f"size > {self.block_bytes}")
+            rooted = rooted.join(store(large, "cores"), "root", "left")
+            members = store(with_columns(rooted, core="nvl2(size, root, core)").select(*members.columns), "members")
+            n_before, n_joined = n_joined, labels.count()
+            if n_joined - n_before < _LEAST_PROGRESS * n_loose:
+                return members, edges
 
     def _tiles(self, blocks: DataFrame) -> DataFrame:
         """Each set once for every block that it meets on the other side of a list, unless that is of its own core."""
         seat = ["list", "is_probe", "core"]
-        placed = materialise(self.matches.join(blocks, "set_id").select(*seat, "block", "set_id"), "placed")
+        placed = store(self.matches.join(blocks, "set_id").select(*seat, "block", "set_id", "base"), "placed")
         opposite = placed.selectExpr("list", "NOT is_probe AS is_probe", "core AS other_core", "block AS other")
         offers = placed.select(seat).distinct().join(opposite.distinct(), ["list", "is_probe"])
-        offers = materialise(offers.where(f"core = {_NO_CORE} OR core != other_core"), "offers")
+        offers = store(offers.where(f"core = {_NO_CORE} OR core != other_core"), "offers")
         tile = ("least(block, other) AS low", "greatest(block, other) AS high")
-        return placed.join(offers, seat).selectExpr(*tile, "block", "set_id").distinct()
-
-    def _compare(self, tiles: DataFrame, as_stars: bool) -> DataFrame:
-        width, percent = self.width, self.percent
-        filled = materialise(tiles, "tiles").join(self.texts, "set_id").groupBy("low", "high")
-        return filled.applyInArrow(
-            lambda tile: _tile_links(tile, width, percent, as_stars), "node BIGINT, parent BIGINT, similarity DOUBLE"
-        )
+        return placed.join(offers, seat).selectExpr(*tile, "block", "set_id", "base").distinct()
+
+    @staticmethod
+    def _filled(tiles: DataFrame, payloads: DataFrame) -> DataFrame:
+        """The rows of some tiles with their `data`. They are spread over all tasks, as small ones may be much work."""
+        offered = payloads.withColumnsRenamed({"set_id": "offered", "base": "against"})
+        filled = tiles.join(offered, F.expr("set_id = offered AND base <=> against")).drop("offered", "against")
+        return filled.repartition(shuffle_partitions(tiles.sparkSession), "low", "high")
+
+    def _compare(self, tiles: DataFrame, payloads: DataFrame, as_stars: bool) -> DataFrame:
+        width, percent, tiles = self.width, self.percent, store(tiles, "tiles")
+        bases = tiles.where("base IS NOT NULL").selectExpr("low", "high", "base AS set_id").distinct()
+        filled = self._filled(union_all([tiles, bases]), payloads).groupBy("low", "high")
+        return filled.applyInArrow(lambda tile: tile_links(tile, width, percent, as_stars), LINKS_SCHEMA)
