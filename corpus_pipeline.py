@@ -6,18 +6,19 @@ passes through every stage as an empty table, long texts are processed whole, an
 and `n_chars` are passed on untouched, whatever their names and even if null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgale.llm.bpe import BytePairTokenizer
 from wattgale.llm.decontamination import decontaminate
+from wattgale.llm.frames import shuffles_removed
 from wattgale.llm.jaccard_join import JaccardJoin
 from wattgale.llm.quality_rules import apply_quality_rules
 from wattgale.llm.queries import WORD_TOKENIZER, quality_model, table, token_digests
 from wattgale.llm.tokenizing import tokenizer_path
-from wattgale.sources.storage import materialise
+from wattgale.sources.storage import materialise_result
 
 # A document with more of its words in benchmark passages is taken for a copy of the benchmark, and goes altogether.
 MAX_CONTAMINATED_SHARE = 0.5
@@ -52,7 +53,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies, once. Texts without words are in no group."""
+    """Keep the smallest id of each group of exact and near copies, once. Texts without words are in no group.
+
+    Of rows that are equal in id and text, the one that sorts first as JSON stays.
+    """
     return JaccardJoin(docs).drop_near_duplicates()
 
 
@@ -78,9 +82,17 @@ STAGES = [
 ]
 
 
+def _output_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialise_result(spark, lambda: stage(spark, _output_of(earlier, spark, sf_dir), sf_dir), name)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put `documents` through all stages. Each result is written as Parquet to shared storage and read from there."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    """Put `documents` through all stages. Each result is written as Parquet to shared storage and read from there.
+
+    Once it is written, the result before it and all of the stage's own tables and shuffle files are released.
+    """
+    with shuffles_removed(spark):
+        return _output_of(STAGES, spark, sf_dir)
