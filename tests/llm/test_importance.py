@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import AWKWARD_TEXTS, alphanumeric_words, benchmark, documents, prose, stored
+from tests.llm.corpus import AWKWARD_TEXTS, alphanumeric_words, benchmark, documents, prose, setting, stored
 from tests.support import frame, rows_of
 from wattgale.llm import queries
 from wattgale.llm.importance import Draw, Features, gumbel_noise, resample
@@ -40,7 +40,8 @@ def brute_force(docs: list[tuple], target: list[str], draw: Draw = Draw(), featu
         h = int(hashlib.sha256(f"{draw.seed}:{doc_id}".encode()).hexdigest()[:8], 16)
         return weight[doc_id] + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
 
-    eligible = sorted((-score(doc_id), doc_id) for doc_id, text in docs if len(alphanumeric_words(text)) >= draw.min_words)
+    long_enough = (doc_id for doc_id, text in docs if len(alphanumeric_words(text)) >= draw.min_words)
+    eligible = sorted((-score(doc_id), doc_id) for doc_id in long_enough)
     rank = {doc_id: place for place, (_, doc_id) in enumerate(eligible[: len(eligible) * draw.percent // 100], 1)}
     return sorted((doc_id, len(hashed[doc_id]), weight[doc_id], score(doc_id), rank.get(doc_id)) for doc_id in hashed)
 
@@ -68,11 +69,8 @@ def test_ranks_when_a_third_of_the_rows_tie_on_score_and_id(spark, k):
     pairs = [(chance.randrange(-5, 6), chance.choice([None, chance.randrange(-9999, 9999)])) for _ in range(1000)]
     pairs += [(0, 7)] * 500
     rows = materialise(frame(spark, "score BIGINT, doc_id BIGINT", pairs).withColumn("_place", F.lit("mine")), "scores")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         ranked = with_top_ranks(rows, k)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     ordered = sorted(pairs, key=lambda pair: (-pair[0], pair[1] is None, pair[1]))
     expected = [(*pair, "mine", place if place <= k else None) for place, pair in enumerate(ordered, 1)]
     assert Counter(rows_of(ranked)) == Counter(expected)
@@ -83,7 +81,8 @@ def test_the_draw_matches_brute_force_and_prefers_the_wording_of_the_target(spar
     texts = [*near, *AWKWARD_TEXTS, prose(0, 100_000), *(prose(seed, seed % 70) for seed in range(200))]
     target = [prose(seed, 300, "ba ko zu ni") for seed in range(100, 110)] + [None, ""]
     draw, features = Draw(percent=10, min_words=5, seed=7), Features(2, 5000)
-    result = resample(documents(spark, texts), benchmark(spark, list(enumerate(target))), draw, features, keep_text=True)
+    items = benchmark(spark, list(enumerate(target)))
+    result = resample(documents(spark, texts), items, draw, features, keep_text=True)
     assert rows_of(result, *OUTPUTS) == brute_force(list(enumerate(texts)), target, draw, features)
     drawn = {text for (text,) in rows_of(result.where("rank IS NOT NULL"), "text")}
     assert len(drawn) > 20 and drawn <= set(near)
@@ -97,7 +96,8 @@ def test_noise_makes_the_best_score_a_draw_in_proportion_to_the_weights(spark):
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "c d"), (2, None)])
-    docs, target = docs.withColumns(dict.fromkeys(["rank", "score", "key"], F.lit("old"))), benchmark(spark, [(0, "a b")])
+    docs = docs.withColumns(dict.fromkeys(["rank", "score", "key"], F.lit("old")))
+    target = benchmark(spark, [(0, "a b")])
     result = resample(docs, target, Draw(percent=100, min_words=1))
     assert sorted(result.columns) == sorted([*OUTPUTS, "n_words", "key"])
     assert rows_of(result, "doc_id", "n_features", "score IS NULL", "key") == [

@@ -57,7 +57,8 @@ def test_similar_documents_share_blocks_and_the_other_blocks_are_never_opened(mo
     # All documents hold term 0. In random order, each also holds the five terms of one of eight topics, which further
     # documents make commoner than term 0.
     topics = np.append(np.random.default_rng(0).integers(8, size=800), np.repeat(np.arange(8), 800))
-    vectors = np.column_stack([np.arange(len(topics)) < 800, np.repeat(np.eye(8, dtype=int)[topics], 5, axis=1)]) * 500_000
+    of_topic = np.repeat(np.eye(8, dtype=int)[topics], 5, axis=1)
+    vectors = 500_000 * np.column_stack([np.arange(len(topics)) < 800, of_topic])
     search, opened = ShardSearch(shard_of(vectors, 16), 10), []
     scores = search.scores
     monkeypatch.setattr(search, "scores", lambda docs: opened.extend(docs) or scores(docs))
@@ -71,8 +72,10 @@ def test_many_shards_with_a_crowd_of_copies_match_brute_force(spark):
     texts += [prose(999, 40)] * 200
     random.Random(0).shuffle(texts)
     docs = list(enumerate(texts))
-    items = list(enumerate([*AWKWARD_TEXTS, prose(999, 12), "ta", "TA ta ri", *(prose(-seed, seed) for seed in range(40))]))
-    assert rows_of(rank_documents(documents(spark, docs), benchmark(spark, items), layout=SMALL)) == brute_force(docs, items)
+    asked = [*AWKWARD_TEXTS, prose(999, 12), "ta", "TA ta ri", *(prose(-seed, seed) for seed in range(40))]
+    items = list(enumerate(asked))
+    found = rank_documents(documents(spark, docs), benchmark(spark, items), layout=SMALL)
+    assert rows_of(found) == brute_force(docs, items)
 
 
 def test_an_index_of_all_terms_serves_later_queries_in_batches(spark):

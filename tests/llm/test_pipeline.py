@@ -6,6 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, by_id, edited, prose
 from tests.support import frame, rows_of
 from wattgale.llm.tokenizing import tokenizer_path
+from wattgale.sources.storage import children, scratch_root
 
 ITEM = prose(900, 30)
 LONG_ITEM = prose(901, 80)
@@ -42,13 +43,30 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_the_decisions_of_every_stage_reach_the_tokens(spark, folder):
+@pytest.fixture
+def scratch_log(spark, monkeypatch) -> list:
+    """The labels of the new scratch folders whenever a stage starts, and a function that lists them now."""
+    before, log = set(children(spark, scratch_root(spark))), []
+
+    def labels() -> list[str]:
+        return [name.split("-")[0] for name in set(children(spark, scratch_root(spark))) - before]
+
+    def logged(stage):
+        return lambda *given: log.append(labels()) or stage(*given)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, logged(stage)) for name, stage in corpus_pipeline.STAGES])
+    return [log, labels]
+
+
+def test_the_decisions_of_every_stage_reach_the_tokens_and_only_its_output_outlives_it(spark, folder, scratch_log):
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     left = {1: TEXTS[1], 3: prose(3, 120), 8: f"{prose(8, 120)}\n.", 10: TEXTS[10], 11: TEXTS[11]}
     found = by_id(corpus_pipeline.run(spark, folder))
     assert {number: row["ids"] for number, row in found.items()} == {
         number: library.encode(text, add_special_tokens=False).ids for number, text in left.items()
     }
+    at_starts, now = scratch_log
+    assert [*at_starts, now()] == [[], *([name] for name, _ in corpus_pipeline.STAGES)]
 
 
 @pytest.mark.parametrize(

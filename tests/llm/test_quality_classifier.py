@@ -1,14 +1,15 @@
 import re
+import unicodedata
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, plan_of, prose, stored
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, plan_of, prose, stored
 from tests.support import frame, rows_of
 from wattgale.llm import queries
-from wattgale.llm.quality_classifier import STATISTICS, QualityModel, Training
+from wattgale.llm.quality_classifier import STATISTICS, QualityModel, Training, _with_statistics
 from wattgale.llm.rule_ensemble import Condition, fit_rules, lasso_logistic
 
 
@@ -22,6 +23,29 @@ def labels(spark, rows):
     return frame(spark, "doc_id BIGINT, quality INT", rows)
 
 
+def test_statistics_match_plain_counting(spark):
+    def counted(text: str) -> dict[str, float]:
+        words, lines = [word.decode() for word in text.encode().split()], [line for line in text.split("\n") if line]
+        per_word = {
+            "chars_per_word": len(text),
+            "symbols_per_word": sum(char in "#*$%&|<>" for char in text),
+            "capitals_per_word": sum(unicodedata.category(char) == "Lu" for char in text),
+            "digits_per_word": sum(char in "0123456789" for char in text),
+            "exclamations_per_word": text.count("!") + text.count("?"),
+            "stops_per_word": sum(word[-1] in ".。" for word in words),
+            "distinct_word_share": len({(word, at // 100) for at, word in enumerate(words)}),
+            "distinct_triple_share": len({tuple(words[at : at + 3]) for at in range(len(words))}),
+        }
+        per_line = {"words_per_line": len(words), "distinct_line_share": len(set(lines))}
+        shares = [(per_word, len(words)), (per_line, len(lines)), ({"words": len(words)}, 1)]
+        return {name: count / max(whole, 1) for counts, whole in shares for name, count in counts.items()}
+
+    texts = [*AWKWARD_TEXTS, *map(example, range(8)), "Buy now!!! 50% off?\n" * 3 + "v1.2 終わり。 <End>.", prose(0, 350)]
+    found = by_id(_with_statistics(documents(spark, texts), "found", "text", list(STATISTICS)))
+    for number, text in enumerate(texts):
+        assert found[number]["found"] == pytest.approx(counted(text or "")), text
+
+
 def test_lasso_meets_the_conditions_of_an_optimum():
     random, penalty = np.random.default_rng(0), 0.01
     inputs = (random.random((2000, 30)) < 0.4).astype(np.float32)

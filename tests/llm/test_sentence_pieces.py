@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpus import AWKWARD_TEXTS, documents, plan_of, prose, stored
+from tests.llm.corpus import AWKWARD_TEXTS, documents, plan_of, prose, setting, stored
 from tests.support import frame, rows_of
 from wattgale.llm import queries
 from wattgale.llm.chunk_table import ChunkTable
@@ -31,7 +31,8 @@ SQUEEZED_WITHOUT_PREFIX = b"\x1a\x04\x18\x00\x20\x01"
 
 
 def odd_texts() -> list[str | None]:
-    chance, parts = random.Random(3), [" ", "  ", MARKER, "\n", "\r", "\t", "of", "the", "é", "日", "🙂", "<s>", "\x00", "7"]
+    chance = random.Random(3)
+    parts = [" ", "  ", MARKER, "\n", "\r", "\t", "of", "the", "é", "日", "🙂", "<s>", "\x00", "7"]
     jumbles = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(300)]
     return [*AWKWARD_TEXTS, *jumbles, " " * 40 + "of the", prose(0, 20_000), *(prose(seed, 50) for seed in range(50))]
 
@@ -80,11 +81,8 @@ def test_each_distinct_chunk_is_segmented_once_and_unseen_blocks_still_get_their
         found = rows.select("text", table.encode(F.col("text"), lambda ids: ids, "ARRAY<INT>")).collect()
         return len(found) > 0 and all(bytes(ids) == text.replace(" ", "").encode() for text, ids in found)
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         assert is_right(docs)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(log.read_text().split(" ")[:-1]) == sorted({word for text in texts for word in text.split(" ")})
     assert is_right(docs.where("doc_id % 2 = 0").union(documents(spark, ["never seen"])))
 

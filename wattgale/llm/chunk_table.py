@@ -1,6 +1,6 @@
 """Tokenising a corpus by segmenting each distinct chunk once, with a per-split semi-join (Blanas et al., 2010).
 
-1. Each task cuts its texts into blocks, and asks for the distinct chunks of each block, in one row for each hash bucket.
+1. Each task cuts its texts into blocks, and asks for the distinct chunks of each, in one row per hash bucket.
 2. The requests meet by bucket, where every distinct chunk of the corpus is segmented once.
 3. The answers are stored by block, in the order of the requests.
 4. On a second reading, each block opens its own answers and puts the ids at the positions of its chunks.

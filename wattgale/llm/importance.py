@@ -51,7 +51,8 @@ class Features:
             yield pa.record_batch({"bucket": used, "n": counts[used]})
 
         partial = docs.select(readable(text_col).alias("text")).mapInArrow(counted, "bucket BIGINT, n BIGINT")
-        totals, histogram = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_buckets, np.int64)
+        totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+        histogram = np.zeros(n_buckets, np.int64)
         histogram[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
         return histogram
 

@@ -29,8 +29,9 @@ QUERY_BATCH_TERMS = 2**22
 
 # Every document with words is listed under the empty term, so that the totals are counted like any other term.
 _ALL_DOCUMENTS = -1
-# A document takes as much room in a shard as this many postings do, and a term in a broadcast as one row per so many bytes.
+# A document takes as much room in a shard as this many postings.
 _POSTINGS_PER_DOCUMENT = 32
+# In a broadcast, a long term counts as a further row for every so many bytes.
 _TERM_BYTES_PER_ROW = 16
 
 _SHARD_TYPES = {field.name: pa.list_(pa.int32()) for field in fields(Shard)} | {
@@ -49,7 +50,7 @@ _LARGE_ROWS = {
 
 @dataclass(frozen=True)
 class Bm25:
-    """BM25 in integers, with k1 in tenths and b in percent. A score is the sum of weight times impact over the terms."""
+    """BM25 in integers, with k1 in tenths and b in percent. A score sums weight times impact over the terms."""
 
     k1_tenths: int = 8
     b_percent: int = 90
@@ -122,7 +123,8 @@ def _stored_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Shard, p
     for batch in batches:
         for row in range(len(batch)):
             cells = {name: batch[name][row] for name in _SHARD_TYPES}
-            doc_ids, summaries = cells.pop("doc_ids").values, np.frombuffer(cells.pop("summaries").as_buffer(), np.uint8)
+            doc_ids = cells.pop("doc_ids").values
+            summaries = np.frombuffer(cells.pop("summaries").as_buffer(), np.uint8)
             yield Shard(**{name: cell.values.to_numpy() for name, cell in cells.items()}, summaries=summaries), doc_ids
 
 
@@ -133,10 +135,11 @@ def _ranked(shards: DataFrame, queries: DataFrame, k: int, answer: Callable) ->
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, floors, terms = (column.combine_chunks() for column in shared.value.columns)
         term_ids, weights = (field.to_numpy() for field in terms.values.flatten())
-        spans = [slice(*span) for span in pairwise(terms.offsets.to_pylist())]
-        for shard, doc_ids in _stored_shards(batches if spans else ()):
+        spans = (slice(*span) for span in pairwise(terms.offsets.to_pylist()))
+        asked = [(term_ids[span], weights[span], floor) for span, floor in zip(spans, floors.to_pylist())]
+        for shard, doc_ids in _stored_shards(batches if asked else ()):
             search = ShardSearch(shard, k)
-            found = [answer(search, term_ids[span], weights[span], floor) for span, floor in zip(spans, floors.tolist())]
+            found = [answer(search, *query) for query in asked]
             docs, scores = (np.concatenate(parts) for parts in zip(*found))
             query = np.repeat(numbers.to_numpy(), [len(best) for best, _ in found])
             yield pa.record_batch({"query": query, "doc_id": doc_ids.take(docs), "score": scores})

@@ -61,7 +61,8 @@ class Shard:
         by_list, list_bounds = np.argsort(coordinates, kind="stable"), offsets_of(lengths[commonest_first])
         members = docs[by_list]
         points = np.zeros((docs[-1] + 1, SUMMARY_CELLS), np.uint8)
-        np.maximum.at(points.ravel(), docs * SUMMARY_CELLS + _cells(coordinates), (-(-impacts // _STEP)).astype(np.uint8))
+        levels = (-(-impacts // _STEP)).astype(np.uint8)
+        np.maximum.at(points.ravel(), docs * SUMMARY_CELLS + _cells(coordinates), levels)
 
         block_sizes, summaries = [np.zeros(0, int)] * len(term_ids), [np.zeros(0, np.uint8)] * len(term_ids)
         for coordinate in range(np.count_nonzero(2 * lengths >= block_size)):
@@ -88,7 +89,7 @@ class Shard:
 
 
 class ShardSearch:
-    """Answers one query after another from a shard. A query is some distinct term ids and their weights of 0 or more."""
+    """Answers one query after another from a shard. A query is some distinct term ids with weights of 0 or more."""
 
     def __init__(self, shard: Shard, k: int):
         self._shard, self._k = shard, k
@@ -125,7 +126,8 @@ class ShardSearch:
         shard = self._shard
         sizes = shard.vector_bounds[docs + 1] - shard.vector_bounds[docs]
         entries = concatenated_ranges(shard.vector_bounds[docs], sizes)
-        return np.add.reduceat(self._weights[shard.coordinates[entries]] * shard.impacts[entries], offsets_of(sizes)[:-1])
+        products = self._weights[shard.coordinates[entries]] * shard.impacts[entries]
+        return np.add.reduceat(products, offsets_of(sizes)[:-1])
 
     def _ask(self, term_ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Make a query the current one, and return those of its coordinates that the shard has, in order."""

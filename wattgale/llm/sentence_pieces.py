@@ -5,7 +5,7 @@ merge can cross the place before a run of markers, and a text's ids are those of
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -109,7 +109,12 @@ class PieceTokenizer:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, add_bos: bool = False, add_eos: bool = False, block_bytes: int = BLOCK_BYTES
+        self,
+        spark: SparkSession,
+        path: str,
+        add_bos: bool = False,
+        add_eos: bool = False,
+        block_bytes: int = BLOCK_BYTES,
     ):
         file = TokenizerFile(path)
         library = SentencePieceProcessor(model_proto=file.content)
