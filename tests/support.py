@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -32,6 +34,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for a while, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path in contents:
+        path.write_bytes(b"not Parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def published(releases: Releases, dataset: str) -> list[dict]:
     """The records of a dataset in the current release, read without Spark."""
     files = Path(releases.dataset(dataset)).glob("*.json")

@@ -6,10 +6,11 @@ from datetime import UTC
 from pathlib import Path
 
 from tests import feeds
-from tests.support import at, day, frame, rows_of
+from tests.support import at, day, frame, rows_of, unreadable
 from wattgale.operators import ledger
-from wattgale.plans.imports import ArchiveImport, import_hazards
+from wattgale.plans.imports import ArchiveImport, import_hazards, imported_hazards
 from wattgale.plans.warehouse import Warehouse
+from wattgale.queries.imports import daily_import
 from wattgale.sources import archive, hazard_files
 from wattgale.sources.tables import Tables
 
@@ -63,8 +64,9 @@ def test_documents_unpack_into_the_feed_tables(spark, tmp_path):
     save(tmp_path / "weather/2024-05-01.json", [{}, 7, {"hourly": hourly | {"temperature_2m": ["NaN"]}}])
     save(tmp_path / "prices/2024-05-01.json", {"parts": parts})
     save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [None, output]}})
-    ArchiveImport(spark, f"{tmp_path}/tables").add_folders([str(tmp_path)], TODAY)
-    found = Tables(spark, f"{tmp_path}/tables")
+    job = ArchiveImport(spark, f"{tmp_path}/tables")
+    job.add_folders([str(tmp_path)], TODAY)
+    found = Tables(spark, job.folder)
     expected = {
         "regional_feed": [feeds.regional(0, TIME, 3, mix=[("gas", 5.0), None, ("coal", None)])],
         "weather_feed": [{"grid_id": 1, "point_id": 1}, feeds.weather(0, 3, [TIME], [1.5])],
@@ -78,6 +80,68 @@ def test_documents_unpack_into_the_feed_tables(spark, tmp_path):
     for name, rows in expected.items():
         assert_table(spark, found[name], name, rows)
     assert rows_of(found["downloads"], "body", "compressed_bytes > 0") == [(None, True)] * 4
+    counted = [("megawatts", 1, 0.0), ("prices", 3, 2.0), ("regional", 1, 5.0), ("weather", 2, 1.5)]
+    assert rows_of(job.contents(), "source", "feed_rows", "total") == counted
+
+
+def test_values_keep_their_json_type_and_quoted_json_is_only_text(spark, tmp_path):
+    region = {"regionid": 3, "intensity": {"forecast": "100", "index": 7}, "generationmix": '[{"fuel": "gas"}]'}
+    output = {"DATETIME": 20240502, "COAL": True, "WIND": {"a": 1}, "GAS": 1.5e3, "SOLAR": "n/a", "HYDRO": [1]}
+    part = {"product": 7, "from": "2024-05-01", "to": "2024-06-01", "regions": {"A": "[]"}}
+    save(tmp_path / "regional/2024-04-26.json", {"data": [{"regions": ["{oops", json.dumps(region), region]}]})
+    save(tmp_path / "megawatts/2024-05-01.json", {"result": {"records": [output, json.dumps(output)]}})
+    save(tmp_path / "prices/2024-05-01.json", {"parts": [part, part | {"regions": '{"B": []}'}]})
+    quoted = dict.fromkeys(["national/2024-05-03", "regional/2024-05-03"], {"data": "[]"})
+    quoted |= {"weather/2024-05-01": '"[]"', "megawatts/2024-04-01": {"result": '{"records": []}'}}
+    for name, document in quoted.items():
+        save(tmp_path / f"{name}.json", document)
+    job = ArchiveImport(spark, f"{tmp_path}/tables")
+    assert job.add_folders([str(tmp_path)], TODAY).where("status = 'quarantined'").count() == 4
+    expected = {
+        "regional_feed": [feeds.regional(0, None, 3, forecast=None, label=None, mix=None)],
+        "megawatt_feed": [feeds.megawatts(0, None, gas="1500", solar="n/a")],
+        "price_feed": [feeds.prices(0, 1, "A", [], product=None) | {"rates": None}],
+    }
+    for name, rows in expected.items():
+        assert_table(spark, Tables(spark, job.folder)[name], name, rows)
+
+
+def test_an_ignored_file_is_imported_once_its_path_resolves_and_is_listed_once(spark, tmp_path):
+    save(tmp_path / "raw/output/2024-05-01.json", {"result": {"records": [{"GAS": 1}]}}, "2024-06-01")
+    save(tmp_path / "raw/weather/2024-08-01.json", [{}], "2024-06-02")
+    save(tmp_path / "raw/weather/2024-05-01.json", [{}], "2024-06-03")
+    save(tmp_path / "raw/weather/notes.json", [{}])
+    job, raw, alias = ArchiveImport(spark, f"{tmp_path}/tables"), [f"{tmp_path}/raw"], {"output": "megawatts"}
+    assert rows_of(job.add_folders(raw, TODAY), "status") == [("ignored",)] * 3 + [("imported",)]
+    resolved = [("megawatts/2024-05-01.json", "imported"), ("weather/2024-08-01.json", "imported")]
+    assert rows_of(job.add_folders(raw, day("2024-08-02"), alias), "path", "status") == resolved
+    assert job.add_folders(raw, day("2024-08-02"), alias).isEmpty() and job.add_folders(raw, TODAY).isEmpty()
+    assert rows_of(job.contents(), "status", "feed_rows") == [("ignored", 0)] + [("imported", 1)] * 3
+    assert list(Tables(spark, job.folder).arrivals) == [1, 2]
+
+
+def test_the_daily_report_with_a_price_revision_that_lacks_its_version(spark, tmp_path):
+    def prices(month: int, n_rates: int, **changed) -> str:
+        rates = [{"from": f"2024-0{month}-02T1{hour}:00Z", "p": 9} for hour in range(n_rates)]
+        part = {"product": "V1", "from": "2024-01-01", "to": "2025-01-01", "regions": {"A": rates}}
+        return json.dumps({"parts": [part, part | {"regions": {"Z": []}} | changed]})
+
+    earlier = [(1, prices(1, 1)), (2, prices(2, 2)), (3, prices(3, 3)), (4, prices(4, 4))]
+    today = [(2, "<html>"), (3, prices(3, 9, to=None)), (4, prices(4, 0)), (5, prices(5, 5)), (6, "")]
+    files = [
+        (number, 1, f"prices/2024-0{month}-01.json", feeds.NOW if number > 4 else at("2024-06-30 23:59"), body)
+        for number, (month, body) in enumerate(earlier + today, 1)
+    ]
+    for name, rows in (("archive_files", files), ("grid_regions", feeds.REGIONS)):
+        frame(spark, name, rows).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [row[3:] for row in rows_of(daily_import(spark, str(tmp_path), feeds.NOW))] == [
+        (1, 0, 1, "kept", 1, 1, True),
+        (1, 1, 2, "kept", 2, 2, True),
+        (2, 0, 6, "revised", 3, 3, False),
+        (2, 0, 7, "revised", 4, 0, True),
+        (1, 0, 8, "added", 0, 5, True),
+        (0, 1, None, "kept", 0, 0, False),
+    ]
 
 
 def test_the_next_day_adds_only_its_files_sets_a_broken_one_aside_and_loads_only_its_batch(spark, tmp_path):
@@ -89,15 +153,9 @@ def test_the_next_day_adds_only_its_files_sets_a_broken_one_aside_and_loads_only
     def run() -> tuple[list, list]:
         seen = job.add_folders([f"{tmp_path}/raw"], TODAY)
         warehouse.log(Tables(spark, job.folder)["downloads"])
-        # Earlier batches are deliberately corrupted while the load runs, so that reading one would fail it.
-        *batches, _ = sorted(tmp_path.glob("tables/arrivals/*"))
-        earlier = [path for batch in batches for path in batch.glob("*/*.parquet")]
-        contents = [path.read_bytes() for path in earlier]
-        for path in earlier:
-            path.write_bytes(b"not Parquet")
-        warehouse.load(Tables(spark, job.folder), feeds.NOW)
-        for path, content in zip(earlier, contents):
-            path.write_bytes(content)
+        *earlier, _ = sorted(tmp_path.glob("tables/arrivals/*"))
+        with unreadable(path for batch in earlier for path in batch.glob("*/*.parquet")):
+            warehouse.load(Tables(spark, job.folder), feeds.NOW)
         return rows_of(seen, "month(window_start)", "status"), rows_of(warehouse.read()["generation"], "int(mw)")
 
     for month, mw in (("03", 1), ("04", 2), ("05", 3)):
@@ -128,23 +186,33 @@ def test_hazard_files(spark, tmp_path):
     daily = {"time": ["2020-01-01", "2020-01-02"], "wind_gusts_10m_max": [20.5, None]}
     site = {"site_id": 9, "daily": daily | {"wind_gusts_10m_max": [20.5, "NaN"]}}
     save(tmp_path / "raw/gusts/2020.json", [site, "n/a", site, site])
-    areas = [{"notation": "011A", "lat": 52, "long": -1.5}, 7, {"notation": 7, "lat": "52"}]
+    areas = [{"notation": "011A", "lat": 52, "long": -1.5}, 7, {"notation": 7, "lat": "52"}, "{oops", "{}"]
     save(tmp_path / "raw/flood_areas/page.json", {"items": areas})
     rings = [[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]
     shapes = [{"type": "MultiPolygon", "coordinates": [rings]}, {"type": "Polygon", "coordinates": rings}, None]
     features = [{"properties": {"Name": "_A"}, "geometry": shape} for shape in shapes]
     save(tmp_path / "raw/boundaries/map.json", {"features": features})
     save(tmp_path / "later/boundaries/map.json", "<html>")
+    save(tmp_path / "later/flood_areas/page.json", {"items": "[]"})
     save(tmp_path / "later/tides/any.json", [])
 
     regions = frame(spark, "grid_regions", feeds.REGIONS)
-    for folder, broken in (("raw", []), ("later", [("boundaries",), ("tides",)])):
+    for folder, broken in (("raw", []), ("later", [("boundaries",), ("flood_areas",), ("tides",)])):
         files = hazard_files.read_files(spark, f"{tmp_path}/{folder}")
         assert rows_of(import_hazards(files, regions, f"{tmp_path}/tables"), "kind") == broken
     tables = Tables(spark, f"{tmp_path}/tables")
     assert_table(spark, tables["gust_feed"], "gust_feed", [(9, 1, daily), (9, 3, daily)])
     assert_table(spark, tables["flood_areas"], "flood_areas", [("011A", 52.0, -1.5), (None, None, None)])
     assert_table(spark, tables["boundaries"], "boundaries", [(1, "_A", [rings]), (2, "_A", [rings]), (3, "_A", None)])
+    assert rows_of(imported_hazards(spark, f"{tmp_path}/tables"), "kind", "item_no", "polygons", "points", "total") == [
+        ("boundaries", 1, 1, 4, 2.0),
+        ("boundaries", 2, 1, 4, 2.0),
+        ("boundaries", 3, 0, 0, 0.0),
+        ("flood_areas", 1, None, None, None),
+        ("flood_areas", 3, None, None, None),
+        ("gusts", 1, None, 1, 20.5),
+        ("gusts", 3, None, 1, 20.5),
+    ]
 
 
 def test_csv_files(spark, tmp_path):

@@ -225,3 +225,31 @@ def test_every_dropped_price_has_its_first_reason(spark):
         ("unknown_letter", True, 1),
     ]
     assert facts["prices"].count() == 2
+
+
+def test_every_weather_hour_and_gust_day_that_is_left_out_is_counted_with_its_first_reason(spark):
+    times, winds = [TEN, "n/a", None, "2024-06-01T00:00", HALF_PAST, HALF_PAST], [1.0, None, 1.0, None, NAN, None]
+    records = [feeds.weather(1, 1, times, winds), feeds.weather(1, 2, [TEN], []), feeds.weather(1, 3, [TEN], None)]
+    facts = feeds.facts(spark, downloads=[download(1, "weather")], weather_feed=records)
+    assert rows_of(rejections.weather(facts.records("weather")), "reason", "whole_row", "records") == [
+        ("bad_time", False, 2),
+        ("no_value", False, 2),
+        ("null_list", True, 1),
+        ("outside_dates", False, 1),
+        ("unequal_lists", True, 1),
+    ]
+    days = {"time": ["2020-01-01", "2020-02-30", None, "2020-01-03"], "wind_gusts_10m_max": [9.0, 9.0, None, NAN]}
+    gusts = frame(spark, "gust_feed", [(7, 1, days), (7, 1, days), (8, 1, None), (8, 1, days | {"time": []})])
+    assert rows_of(rejections.gusts(gusts)) == [
+        ("gusts", 7, "bad_time", False, 4),
+        ("gusts", 7, "no_value", False, 2),
+        ("gusts", 8, "null_list", True, 1),
+        ("gusts", 8, "unequal_lists", True, 1),
+    ]
+
+
+def test_a_national_document_takes_no_quoted_entry_and_no_number_for_a_label(spark):
+    quoted = f'{{"from": "{HALF_PAST}", "intensity": {{"forecast": 5}}}}'
+    body = {"data": [quoted, "{oops", *feeds.national((TEN, "90", 95, 7))["data"]]}
+    rows = feeds.facts(spark, downloads=[download(1, "national", body=body)])["national_intensity"]
+    assert rows_of(rows, "forecast", "actual", "intensity_index") == [(None, 95, None)]

@@ -3,17 +3,29 @@
 import json
 import random
 
+import pytest
+
 from tests.support import frame
-from wattgale.functions.json_text import read_json
+from wattgale.functions.json_text import NUMERAL, read_json
 
-ITEM = "STRUCT<x: DOUBLE, ys: ARRAY<DOUBLE>, inner: STRUCT<n: INT>>"
-SCHEMA = f"name STRING, items ARRAY<{ITEM}>, by_key MAP<STRING, ARRAY<INT>>"
-SHAPE = {"name": str, "items": [{"x": float, "ys": [float], "inner": {"n": int}}], "by_key": ([int],)}
+ITEM = "STRUCT<x: DOUBLE, ys: ARRAY<DOUBLE>, tags: ARRAY<STRING>, inner: STRUCT<n: INT, label: STRING>>"
+ITEM_SHAPE = {"x": float, "ys": [float], "tags": [str], "inner": {"n": int, "label": str}}
+SHAPES = {
+    f"name STRING, items ARRAY<{ITEM}>, by_key MAP<STRING, ARRAY<INT>>": {
+        "name": str,
+        "items": [ITEM_SHAPE],
+        "by_key": ([int],),
+    },
+    f"ARRAY<{ITEM}>": [ITEM_SHAPE],
+}
+STRAYS = [None, 7, 2.5, "", "n/a", "7", "1.5", "NaN", "true", True, [], {}, [[1]], {"x": "y"}, "[]", "{}", "{oops"]
 
 
 def invented(shape, chance: random.Random):
-    if shape is not str and chance.random() < 0.15:
-        return chance.choice([None, 7, "n/a", "1.5", "NaN", True, [], {}, [[1]], {"x": "y"}])
+    if chance.random() < 0.15:
+        return chance.choice(STRAYS)
+    if chance.random() < 0.03:
+        return json.dumps(invented(shape, chance))
     match shape:
         case dict():
             return {name: invented(inner, chance) for name, inner in shape.items()} | {"undeclared": [1, {}]}
@@ -35,20 +47,28 @@ def conformed(value, shape):
     return value if type(value) is shape or (shape, type(value)) == (float, int) else None
 
 
-def test_a_wrong_type_costs_one_value_and_wrong_syntax_the_whole_text(spark):
+@pytest.mark.parametrize(("schema", "shape"), SHAPES.items(), ids=["object", "list"])
+def test_a_wrong_type_costs_one_value_and_wrong_syntax_the_whole_text(spark, schema, shape):
     chance = random.Random(0)
-    texts = [json.dumps(invented(SHAPE, chance), indent=chance.choice([None, 1])) for _ in range(400)]
+    texts = [json.dumps(invented(shape, chance), indent=chance.choice([None, 1])) for _ in range(400)]
     for text in texts[:200]:
         at = chance.choice([position for position, char in enumerate(f"{text}}}") if char in '{}[],:"'])
         texts.append(text[:at] + chance.choice(["", "]", "}", ",", "],[", '},{"a":']) + text[at + 1 :])
 
     def expected(text: str):
         try:
-            return conformed(json.loads(text), SHAPE)
+            return conformed(json.loads(text), shape)
         except ValueError:
             return None
 
     bodies = frame(spark, "body STRING", [(text,) for text in texts])
-    rows = bodies.selectExpr("body", f"{read_json('body', SCHEMA)} AS read")
+    rows = bodies.selectExpr("body", f"{read_json('body', schema)} AS read")
     for row in rows.toArrow().to_pylist():
         assert row["read"] == expected(row["body"]), row["body"]
+
+
+def test_a_numeral_is_text_or_a_number_in_plain_digits(spark):
+    read_as = {'" 1,2"': " 1,2", "-7": "-7", "100.0": "100", "0.25": "0.25", "0.0000001": "0.0000001"}
+    read_as |= {"1e7": "10000000", "25E-5": "0.00025", "1e999": None, "true": None, "[1]": None, '{"a":1}': None}
+    body = frame(spark, "body STRING", [(f'{{"n": [{", ".join(read_as)}, null]}}',)])
+    assert body.selectExpr(read_json("body", f"n ARRAY<{NUMERAL}>")).first()[0].n == [*read_as.values(), None]

@@ -1,90 +1,131 @@
-"""Reading JSON strictly as to its syntax and leniently as to its types.
+"""Reading JSON strictly as to its syntax, and value by value as to its types.
 
-Spark's reader does the opposite in two ways. It ignores whatever follows the first value, and one list item of the
-wrong type costs the whole list. Here a text must be exactly one valid value, and a wrong type costs only that value.
+Spark's reader ignores whatever follows the first value, takes any value for a string, and drops a whole list for one
+item of the wrong type. Here a text must be exactly one valid value. Its plain values are read as VARIANT, which keeps
+their JSON type, and one of the wrong type costs only itself.
 """
 
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    MapType,
+    NullType,
+    StringType,
+    StructType,
+    VarcharType,
+    VariantType,
+)
+
+from wattgale.functions.numbers import finite
+
+# Two further types for schemas. A NUMERAL is text that may also come as a number, and is read as a STRING. An UNREAD
+# value may be anything, as it is only counted.
+NUMERAL = "VARCHAR(1)"
+UNREAD = "VOID"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_PLAIN_DIGITS = f"0.{'#' * 340}"
 
 
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _ddl(kind: DataType) -> str:
+def _shape(kind: DataType, extra: tuple[str, ...] = ()) -> str:
+    """A type with VARIANT for its plain values, and with some `extra` fields in its outermost struct."""
     match kind:
         case StructType():
-            return f"STRUCT<{', '.join(f'`{field.name}`: {_ddl(field.dataType)}' for field in kind)}>"
+            return f"STRUCT<{', '.join([*(f'`{field.name}`: {_shape(field.dataType)}' for field in kind), *extra])}>"
         case ArrayType():
-            return f"ARRAY<{_ddl(kind.elementType)}>"
+            return f"ARRAY<{_shape(kind.elementType, extra)}>"
         case MapType():
-            return f"MAP<STRING, {_ddl(kind.valueType)}>"
-    return kind.simpleString()
+            return f"MAP<STRING, {_shape(kind.valueType)}>"
+    return "STRING" if kind == NullType() else "VARIANT"
 
 
-def _attempt(text: str, ddl: str) -> str:
-    """A struct of the `value` in a JSON text, and a `fault` that is null only if all of it had the right types."""
-    return f"""from_json(concat('{{"value":', {text}, '}}'), 'value {ddl}, fault STRING', {_STRICT})"""
+def _typed(value: str, kind: DataType, depth: int = 0) -> str:
+    """A value of `_shape(kind)` as `kind`, with null for each plain value of another JSON type."""
+    part, found = f"part{depth}", f"schema_of_variant({value})"
+    match kind:
+        case StructType():
+            fields = (f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType, depth)}" for field in kind)
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        case ArrayType():
+            return f"transform({value}, {part} -> {_typed(part, kind.elementType, depth + 1)})"
+        case MapType():
+            return f"transform_values({value}, (key{depth}, {part}) -> {_typed(part, kind.valueType, depth + 1)})"
+        case StringType():
+            return f"if({found} = 'STRING', string({value}), NULL)"
+        case IntegralType():
+            return f"if({found} = 'BIGINT', try_cast({value} AS {kind.simpleString()}), NULL)"
+        case DoubleType():
+            return f"if({found} IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
+        case VarcharType():
+            number = _typed(value, DoubleType())
+            digits = f"if({finite(number)}, format_number({number}, '{_PLAIN_DIGITS}'), NULL)"
+            return f"if({found} RLIKE '^(STRING|BIGINT|DECIMAL)', try_cast({value} AS STRING), {digits})"
+        case VariantType() | NullType():
+            return value
+    raise ValueError(f"JSON has no values of type {kind.simpleString()}")
+
+
+def _in_text_order(value: str, text: str, kind: DataType, depth: int = 0) -> str:
+    """A value from a VARIANT, which sorts keys, with the entries of its maps in the order of its JSON text."""
+    if "map<" not in kind.simpleString():
+        return value
+    key, part, piece = f"key{depth}", f"part{depth}", f"piece{depth}"
+    inner = partial(_in_text_order, depth=depth + 1)
+    match kind:
+        case ArrayType():
+            item = inner(part, piece, kind.elementType)
+            ordered = f"zip_with({value}, from_json({text}, 'ARRAY<STRING>'), ({part}, {piece}) -> {item})"
+        case MapType():
+            entry = inner(f"{value}[{key}]", piece, kind.valueType)
+            ordered = f"transform_values(from_json({text}, 'MAP<STRING, STRING>'), ({key}, {piece}) -> {entry})"
+        case _:
+            texts = {name: f"from_json({text}, '`{name}` STRING').`{name}`" for name in kind.names}
+            fields = (f"'{name}', {inner(f'{value}.`{name}`', texts[name], kind[name].dataType)}" for name in texts)
+            ordered = f"named_struct({', '.join(fields)})"
+    return f"if({value} IS NULL, NULL, {ordered})"
 
 
-def _between_seals(text: str, seal: str, ddl: str, field: str) -> str:
+def _between_seals(text: str, seal: str, ddl: str, unsealed: str) -> str:
     """The value of a text that is exactly one JSON value of this type, or else null.
 
     It is parsed as the middle one of three list items. The outer two hold the text's own digest, which the text cannot
     imitate, so whatever it does to end the list early or to add to it shows.
     """
     item = f"format_string('{seal}', digest)"
-    parsed = _attempt(f"concat('[', {item}, ',', {text}, ',', {item}, ']')", f"ARRAY<{ddl}>")
-    is_whole = " AND ".join(f"get(parsed.value, {position}){field} = digest" for position in (0, 2))
+    listed = f"""concat('{{"value":[', {item}, ',', {text}, ',', {item}, ']}}')"""
+    parsed = f"from_json({listed}, 'value ARRAY<{ddl}>, fault STRING', {_STRICT})"
+    is_whole = " AND ".join(f"{unsealed.format(f'get(parsed.value, {position})')} = digest" for position in (0, 2))
     middle = f"if(parsed.fault IS NULL AND array_size(parsed.value) = 3 AND {is_whole}, parsed.value[1], NULL)"
     return _let("digest", f"sha1({text})", _let("parsed", parsed, middle))
 
 
-def _typed(text: str, kind: DataType, depth: int) -> str:
-    """Compact and valid JSON as a list, map or struct. It is taken apart only if it cannot be read in one go."""
-    part = f"part{depth}"
-
-    def inner(value: str, inner_kind: DataType) -> str:
-        return value if isinstance(inner_kind, AtomicType) else _typed(value, inner_kind, depth + 1)
-
-    def shallow(inner_kind: DataType) -> str:
-        return _ddl(inner_kind) if isinstance(inner_kind, AtomicType) else "STRING"
-
-    match kind:
-        case ArrayType(elementType=AtomicType() as element) if element != StringType():
-            item = f"{_attempt(f'to_json({part})', _ddl(element))}.value"
-            piecemeal = f"transform(from_json({text}, 'ARRAY<VARIANT>'), {part} -> {item})"
-        case ArrayType(elementType=element):
-            piecemeal = f"transform(from_json({text}, 'ARRAY<STRING>'), {part} -> {inner(part, element)})"
-        case MapType(valueType=element):
-            entries = f"from_json({text}, 'MAP<STRING, {shallow(element)}>')"
-            piecemeal = f"transform_values({entries}, (key{depth}, {part}) -> {inner(part, element)})"
-        case _:
-            outline = ", ".join(f"`{field.name}`: {shallow(field.dataType)}" for field in kind)
-            fields = ", ".join(f"'{field.name}', {inner(f'{part}.`{field.name}`', field.dataType)}" for field in kind)
-            piecemeal = _let(part, f"from_json({text}, 'STRUCT<{outline}>', {_STRICT})", f"named_struct({fields})")
-    whole = f"whole{depth}"
-    either = _let(whole, _attempt(text, _ddl(kind)), f"if({whole}.fault IS NULL, {whole}.value, {piecemeal})")
-    return f"if(startswith({text}, '{'[' if isinstance(kind, ArrayType) else '{'}'), {either}, NULL)"
+def read_variant(variant: str, schema: str) -> str:
+    """A VARIANT as a struct, list or map. Undeclared fields are ignored, and a value of the wrong type becomes null."""
+    kind = DataType.fromDDL(schema)
+    return _let("shaped", f"try_cast({variant} AS {_shape(kind)})", _typed("shaped", kind))
 
 
 @cache
 def read_json(text: str, schema: str) -> str:
-    """A text as a struct or list; null unless it is one complete, valid JSON object or list.
+    """A text as a struct or a list of structs; null unless it is one complete, valid JSON object or list.
 
-    Undeclared fields are ignored. A value of the wrong type becomes null, except that a STRING takes any value as its
-    JSON text. An object without such values is checked and read in a single parse.
+    Undeclared fields are ignored. A value of the wrong type becomes null: `7` is no STRING, `"7"` no number, and a
+    string never an object or list, whatever it holds. A text whose objects and lists are where the schema has them is
+    checked and read in a single parse. Any other is read whole as a VARIANT, and must then have no key twice.
     """
     kind = DataType.fromDDL(schema)
-    opener = "\\\\[" if isinstance(kind, ArrayType) else "\\\\{"
-    valid = f"""if({text} RLIKE '^\\\\s*{opener}', {_between_seals(text, '"%s"', "STRING", "")}, NULL)"""
-    careful = _let("valid", valid, _typed("valid", kind, 0))
-    if not isinstance(kind, StructType):
-        return careful
-    sealed = _between_seals(text, '{"seal":"%s"}', _ddl(StructType(list(kind)).add("seal", "string")), ".seal")
-    fields = ", ".join(f"'{name}', clean.`{name}`" for name in kind.names)
-    return _let("clean", sealed, f"if(clean IS NULL, {careful}, named_struct({fields}))")
+    shape, seal, unsealed = _shape(kind, ("seal: STRING",)), '{"seal":"%s"}', "{}.seal"
+    if isinstance(kind, ArrayType):
+        seal, unsealed = f"[{seal}]", "get({}, 0).seal"
+    valid = f"""if({_between_seals(text, '"%s"', "STRING", "{}")} IS NULL, NULL, try_parse_json({text}))"""
+    careful = _let("sorted", read_variant(valid, schema), _in_text_order("sorted", text, kind))
+    either = f"if(declared IS NULL, {careful}, {_typed('declared', kind)})"
+    return _let("declared", _between_seals(text, seal, shape, unsealed), either)

@@ -14,11 +14,12 @@ from wattgale.functions.columns import aggregates, evaluated_once, lookup, with_
 from wattgale.functions.numbers import finite, fits, round_as_written
 from wattgale.functions.timekeys import parse_minute, parse_second, with_local_keys
 from wattgale.operators import capacity
-from wattgale.operators.joins import broadcast_if_small
+from wattgale.operators.joins import broadcast_if_small, row_count
 
 WEATHER_LISTS = ("hourly.time", "hourly.wind_speed_100m", "hourly.shortwave_radiation", "hourly.temperature_2m")
 HAS_WEATHER = " OR ".join(map(finite, ("wind", "radiation", "temperature")))
 HAS_PRICE = fits("rate.p", 7, 3)
+LACKS_VERSION = "product IS NULL OR valid_from IS NULL OR valid_to IS NULL"
 
 # The time comes first because it tells rows apart soonest when an aggregate has to sort.
 _GRID_PERIOD = ("period_start_utc", "grid_id")
@@ -164,7 +165,7 @@ def generation(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def listed_rates(records: DataFrame, regions: DataFrame) -> DataFrame:
     """Each `rate` of a known tariff letter with its region, and with bounds narrowed to its tariff version's dates."""
-    placed = records.join(broadcast_if_small(regions), "tariff_letter")
+    placed = records.join(broadcast_if_small(regions, rows=row_count(regions)), "tariff_letter")
     on_sale = with_columns(placed, from_utc="greatest(from_utc, valid_from)", until_utc="least(until_utc, valid_to)")
     return on_sale.selectExpr("*", "posexplode(rates) AS (position, rate)")
 
@@ -185,7 +186,7 @@ def prices(records: DataFrame, regions: DataFrame, zone: str = LOCAL_ZONE) -> Da
 
 def rejected_prices(records: DataFrame, regions: DataFrame) -> DataFrame:
     """The price records whose tariff letter belongs to no region."""
-    return records.join(broadcast_if_small(regions), "tariff_letter", "left_anti")
+    return records.join(broadcast_if_small(regions, rows=row_count(regions)), "tariff_letter", "left_anti")
 
 
 def reported_periods(feed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

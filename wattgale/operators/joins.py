@@ -1,10 +1,21 @@
 """Choosing how a fact is joined to a smaller table."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 # A few hundred megabytes in memory, for the narrow rows that facts are joined to.
 MAX_BROADCAST_ROWS = 4_000_000
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def row_count(table: DataFrame) -> int:
+    """The rows of a stored table from which several join sides are derived. Each DataFrame is counted only once."""
+    if table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts[table]
+
 
 def broadcast_if_small(side: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if it has few enough rows, so that the fact is not shuffled for the join.

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
-from wattgale.functions.columns import aggregates, union_all
+from wattgale.functions.columns import aggregates, union_all, with_columns
 from wattgale.operators import capacity, conform, inventory, ledger, regional
 from wattgale.session import in_parallel, shared
 from wattgale.sources.documents import DOCUMENT_SOURCES, parsed
-from wattgale.sources.storage import materialise
-from wattgale.sources.tables import FEEDS, Tables
+from wattgale.sources.storage import empty_table, materialise
+from wattgale.sources.tables import FEEDS, SCHEMAS, Tables
+
+# The sources whose downloads can fail to load.
+FALLIBLE_SOURCES = (*DOCUMENT_SOURCES, "prices")
 
 
 class Facts(Mapping[str, DataFrame]):
@@ -96,13 +99,14 @@ def _extents(windows: DataFrame) -> list[Column]:
 class FeedFacts(Facts):
     """The facts of the downloads in `windows`, computed from the input tables each time they are read.
 
-    The windows are written out first, and their `extents` are measured on the way.
+    The windows are written out first, and their `extents` are measured on the way. Parsed documents are written out
+    only for a caller that reads the facts together `with_failures`, or that has all tables `prepared`.
     """
 
-    def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE):
+    def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE, with_failures: bool = False):
         seen = Observation()
         super().__init__(materialise(windows.observe(seen, *_extents(windows)), "windows"), zone)
-        self.tables = tables
+        self.tables, self._with_failures = tables, with_failures
         self.extents: dict[str, Row] = {source: extent for source, extent in seen.get.items() if extent.n_windows}
 
     @classmethod
@@ -114,12 +118,19 @@ class FeedFacts(Facts):
     def regions(self) -> DataFrame:
         return self.tables["grid_regions"]
 
-    def _current(self, join: Callable[..., DataFrame], table: str, source: str) -> DataFrame:
-        """A source's rows of an input table. Only its windows' batches are read, and there only their range of ids."""
+    def prepared(self, names: Iterable[str] | None = None) -> Facts:
+        self._with_failures |= names is None
+        return super().prepared(names)
+
+    def _scan(self, table: str, source: str) -> DataFrame:
+        """The rows of an input table that may be a source's: those in its windows' batches and range of ids."""
         if not (extent := self.extents.get(source)):
-            return join(self.tables[table].limit(0), self.windows, source, n_windows=0)
-        rows = self.tables.of_arrivals(extent.arrivals)[table].where(F.col("download_id").between(*extent.ids))
-        return join(rows, self.windows, source, n_windows=extent.n_windows)
+            return empty_table(self.tables.spark, SCHEMAS[table])
+        return self.tables.of_arrivals(extent.arrivals)[table].where(F.col("download_id").between(*extent.ids))
+
+    def _current(self, join: Callable[..., DataFrame], table: str, source: str) -> DataFrame:
+        n_windows = self.extents[source].n_windows if source in self.extents else 0
+        return join(self._scan(table, source), self.windows, source, n_windows=n_windows)
 
     def records(self, source: str) -> DataFrame:
         """The feed rows of a source's downloads."""
@@ -134,11 +145,26 @@ class FeedFacts(Facts):
         """`parse_documents` written out, so that the facts and the failures come from one parse."""
         return self._once(f"{source} documents", lambda: materialise(self.parse_documents(source), "documents"))
 
+    def _fact_documents(self, source: str) -> DataFrame:
+        is_shared = self._with_failures or f"{source} documents" in self._made
+        return self.documents(source) if is_shared else self.parse_documents(source)
+
     def failures(self, *sources: str) -> DataFrame:
-        """The windows of some document sources that cannot be loaded, with the `reason`."""
-        documents = in_parallel(self.tables.spark, (partial(self.documents, source) for source in sources))
-        columns = ("grid_id", "source", "window_start", "download_id", "reason")
-        return union_all(rows.select(*columns) for rows in documents).where("reason IS NOT NULL")
+        """The windows of some of the FALLIBLE_SOURCES that cannot be loaded, with the `reason`."""
+
+        def judged(source: str) -> DataFrame:
+            rows = self._unversioned_prices if source == "prices" else self.documents(source)
+            return rows.select(*ledger.WINDOW_KEY, "download_id", "reason")
+
+        parts = in_parallel(self.tables.spark, (partial(judged, source) for source in sources))
+        return union_all(parts).where("reason IS NOT NULL")
+
+    @shared
+    def _unversioned_prices(self) -> DataFrame:
+        """The price windows with a record that lacks its product or dates. File statistics mostly rule that out."""
+        lacking = self._scan(FEEDS["prices"], "prices").where(conform.LACKS_VERSION)
+        windows = with_columns(ledger.of_sources(self.windows, "prices"), reason="'no version'")
+        return windows.limit(0) if lacking.isEmpty() else windows.join(lacking, "download_id", "left_semi")
 
     @shared
     def _accepted_regional(self) -> DataFrame:
@@ -159,9 +185,9 @@ class FeedFacts(Facts):
     def _plan(self, name: str) -> DataFrame:
         match name:
             case "national_intensity":
-                return conform.national_intensity(self.documents("national"), self.zone)
+                return conform.national_intensity(self._fact_documents("national"), self.zone)
             case "national_mix":
-                return conform.national_mix(self.documents("generation"), self.zone)
+                return conform.national_mix(self._fact_documents("generation"), self.zone)
             case "regional_intensity":
                 return conform.regional_intensity(self._accepted_regional)
             case "regional_mix":
@@ -169,13 +195,14 @@ class FeedFacts(Facts):
             case "weather":
                 return conform.weather(self.records("weather"))
             case "prices":
-                return conform.prices(self.records("prices"), self.regions, self.zone)
+                versioned = self.records("prices").join(self._unversioned_prices, "download_id", "left_anti")
+                return conform.prices(versioned, self.regions, self.zone)
             case "generation":
                 return conform.generation(self.records("megawatts"), self.zone)
             case "capacity":
-                return capacity.capacity_fact(self.documents("capacity").where("reason IS NULL"))
+                return capacity.capacity_fact(self._fact_documents("capacity").where("reason IS NULL"))
             case "pending":
-                return self.failures(*DOCUMENT_SOURCES)
+                return self.failures(*FALLIBLE_SOURCES)
         raise KeyError(name)
 
     def arranged(self, name: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -199,4 +226,4 @@ class FeedFacts(Facts):
         return None
 
     def only(self, windows: DataFrame) -> "FeedFacts":
-        return FeedFacts(self.tables, windows, self.zone)
+        return FeedFacts(self.tables.replacing(grid_regions=self.regions), windows, self.zone)

@@ -1,10 +1,13 @@
 """Jobs that turn raw files into a folder of input tables, setting the broken ones aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.functions.numbers import finite
@@ -12,13 +15,26 @@ from wattgale.operators.joins import broadcast_if_small
 from wattgale.session import in_parallel
 from wattgale.sources import archive, hazard_files
 from wattgale.sources.storage import SnapshotTable, empty_table, materialise, scratch_scope
-from wattgale.sources.tables import SCHEMAS, Tables, arrivals_in, snapshot_in
+from wattgale.sources.tables import SCHEMAS, Tables, arrivals_in, columns, snapshot_in
 
 _FILES_SCHEMA = (
-    "file_id BIGINT, grid_id BIGINT, path STRING, source STRING, window_start DATE, window_end DATE, status STRING"
+    "file_id BIGINT, grid_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, source STRING, window_start DATE, "
+    "window_end DATE, status STRING"
 )
 
 
+@dataclass(frozen=True)
+class ArchiveFolders:
+    """The files that `archive.read_files` finds under some folders."""
+
+    folders: Sequence[str]
+    aliases: Mapping[str, str] | None = None
+
+
+# The rows of an archive_files table, or the folders that hold such files.
+type RawFiles = DataFrame | ArchiveFolders
+
+
 def _total(numbers: str) -> str:
     return f"coalesce(aggregate({numbers}, 0D, (total, number) -> total + if({finite('number')}, number, 0)), 0)"
 
@@ -26,8 +42,9 @@ def _total(numbers: str) -> str:
 class ArchiveImport:
     """Adds raw files to the downloads and feed tables in `folder`, day after day.
 
-    Each run appends one batch, which appears whole or not at all. The batch also lists every file that the run saw and
-    keeps a copy of the quarantined ones, so a later run passes over all of them. Loads read only the batches that
+    Each run appends one batch, which appears whole or not at all. The batch also lists its files and keeps a copy of
+    the quarantined ones, so a later run passes over all that have been read. An ignored file was never opened: every
+    run judges its path again, and imports it as soon as that names a wanted window. Loads read only the batches that
     their pending downloads came in.
     """
 
@@ -41,41 +58,55 @@ class ArchiveImport:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def files(self) -> DataFrame:
-        """Every file seen so far, with its window and its `status`: imported, quarantined or ignored."""
-        return self._read("files", _FILES_SCHEMA)
+        """Every file seen so far, once, with its window and its latest `status`: imported, quarantined or ignored."""
+        listed = self._read("files", _FILES_SCHEMA)
+        opened = listed.where("status <> 'ignored'")
+        return opened.unionByName(listed.where("status = 'ignored'").join(opened, "file_id", "left_anti"))
 
     def quarantined(self) -> DataFrame:
         """The files that could not be read, as they came."""
         return self._read("quarantine", SCHEMAS["archive_files"])
 
-    def _unseen(self, files: DataFrame) -> tuple[DataFrame, datetime | None]:
-        """The ids of the files that no run has seen, ready to be joined, and when the oldest of them was modified."""
-        listed = files.select("file_id", "modified_at")
-        unseen = materialise(listed.join(self.files(), "file_id", "left_anti"), "unseen-files")
-        count, since = unseen.selectExpr("count(*)", "min(modified_at)").first()
-        return broadcast_if_small(unseen.select("file_id"), rows=count), since
+    def add(self, files: RawFiles, today: date, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Import the files that no run has read, and return those whose status is new, as `files` lists them.
 
-    def add(self, files: DataFrame, today: date) -> DataFrame:
-        """Import the unseen rows of an archive_files table, and return them as `files` lists them."""
+        `only` is given all files with their windows but without their bodies, and returns the `file_id` of those to
+        import; the others are ignored for now. Files older than all that are due are not opened.
+        """
         with scratch_scope(self.spark):
-            unseen, since = self._unseen(files)
-            return self._append(files.where(f"modified_at >= {literal(since)}"), unseen, since, today)
+            due = materialise(self._due(self._modified_since(files, None).drop("body"), today, only), "due-files")
+            count, since = due.selectExpr("count(*)", "min(modified_at) FILTER (WHERE is_wanted)").first()
+            if not count and self._arrivals.current():
+                return empty_table(self.spark, _FILES_SCHEMA)
+            bodies = self._modified_since(files, since).select("file_id", "body")
+            wanted = broadcast_if_small(due.where("is_wanted"), rows=count)
+            opened = (bodies if since else bodies.limit(0)).join(wanted, "file_id")
+            return self._append(materialise(archive.parse_files(opened), "parsed-files"), due.where("NOT is_wanted"))
 
     def add_folders(self, folders: Sequence[str], today: date, aliases: Mapping[str, str] | None = None) -> DataFrame:
-        """As `add`, for the files that `archive.read_files` finds. Those older than all unseen ones are not opened."""
-        with scratch_scope(self.spark):
-            unseen, since = self._unseen(archive.read_files(self.spark, folders))
-            return self._append(archive.read_files(self.spark, folders, aliases, since), unseen, since, today)
-
-    def _append(self, files: DataFrame, unseen: DataFrame, since: datetime | None, today: date) -> DataFrame:
-        listed = empty_table(self.spark, _FILES_SCHEMA)
-        if since is None and self._arrivals.current():
-            return listed
-        chosen = archive.with_windows(files.join(unseen, "file_id", "left_semi"), today)
-        parsed = materialise(archive.parse_files(chosen), "parsed-files")
+        """`add` the files under some folders."""
+        return self.add(ArchiveFolders(folders, aliases), today)
+
+    def _modified_since(self, files: RawFiles, since: datetime | None) -> DataFrame:
+        if isinstance(files, ArchiveFolders):
+            return archive.read_files(self.spark, files.folders, files.aliases, since)
+        return files.where(f"modified_at >= {literal(since)}") if since else files
+
+    def _due(self, listed: DataFrame, today: date, only: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        """The files that are new, or no longer to be ignored, with their windows and whether each `is_wanted`."""
+        placed = archive.with_windows(listed, today)
+        if only:
+            placed = placed.join(only(placed).selectExpr("file_id", "true AS is_chosen"), "file_id", "left")
+        judged = with_columns(placed, is_wanted=f"source IS NOT NULL AND {'is_chosen IS TRUE' if only else 'true'}")
+        known = self._read("files", _FILES_SCHEMA).selectExpr("file_id AS known_id", "status")
+        is_known = F.expr("file_id = known_id AND (status <> 'ignored' OR NOT is_wanted)")
+        return judged.drop("is_chosen").join(known, is_known, "left_anti").dropDuplicates(["file_id"])
+
+    def _append(self, parsed: DataFrame, ignored: DataFrame) -> DataFrame:
+        listed = union_all([parsed, with_columns(ignored, status="'ignored'")])
         outputs = archive.unpack(parsed) | {
-            "files": parsed.select(*listed.columns),
-            "quarantine": parsed.where("status = 'quarantined'").select(*files.columns),
+            "files": listed.select(*StructType.fromDDL(_FILES_SCHEMA).names),
+            "quarantine": parsed.where("status = 'quarantined'").select(*columns("archive_files")),
         }
         with self._arrivals.next_version() as batch:
             outputs["downloads"] = with_columns(outputs["downloads"], arrival=str(self._arrivals.number(batch)))
@@ -121,10 +152,10 @@ def import_hazards(files: DataFrame, regions: DataFrame, folder: str) -> DataFra
 def imported_hazards(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored site, area and outline with its file and position, and a count and total of its numbers."""
 
-    def stored(kind: str, **columns: str) -> DataFrame:
+    def stored(kind: str, **added: str) -> DataFrame:
         name = hazard_files.TABLES[kind]
         table = SnapshotTable(spark, f"{folder}/{name}", f"file_id BIGINT, item_no INT, {SCHEMAS[name]}")
-        return with_columns(table.read(), kind=f"'{kind}'", **columns)
+        return with_columns(table.read(), kind=f"'{kind}'", **added)
 
     gusts = "array_compact(daily.wind_gusts_10m_max)"
     points = "array_compact(flatten(array_compact(flatten(array_compact(coordinates)))))"

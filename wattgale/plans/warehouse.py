@@ -22,9 +22,8 @@ from wattgale.domain import FACTS, LOCAL_ZONE, SOURCES
 from wattgale.functions.columns import aggregates, literal, union_all, with_columns
 from wattgale.operators import constraints, dimensions, freshness, inventory, ledger
 from wattgale.operators.joins import broadcast_if_small
-from wattgale.plans.facts import Facts, FeedFacts
+from wattgale.plans.facts import FALLIBLE_SOURCES, Facts, FeedFacts
 from wattgale.session import in_parallel, shared
-from wattgale.sources.documents import DOCUMENT_SOURCES
 from wattgale.sources.storage import SnapshotTable, children, empty_table, exists, materialise
 from wattgale.sources.tables import SCHEMAS, Tables
 
@@ -128,17 +127,32 @@ class Warehouse:
             tasks.append(partial(self.ledger.replace, self.ledger.read_or_empty()))
         in_parallel(self.spark, tasks)
 
+    def _logged(self, downloads: DataFrame) -> DataFrame:
+        return ledger.upsert(self.ledger.read_or_empty(), downloads, keep=_LOAD_STATE, carry=["arrival"])
+
     def log(self, downloads: DataFrame) -> None:
         """Enter downloads in the ledger. Windows that are new, or that have a newer download now, become pending."""
-        self.ledger.replace(ledger.upsert(self.ledger.read_or_empty(), downloads, keep=_LOAD_STATE, carry=["arrival"]))
+        self.ledger.replace(self._logged(downloads))
+
+    def _pending(self, entries: DataFrame) -> DataFrame:
+        return ledger.of_sources(entries, *{FACTS[name].source for name in self.fact_names}).where("loaded_at IS NULL")
 
     def begin_load(self, tables: Tables, only: str = "true") -> "Load":
         """Start loading the pending windows whose downloads are in `tables` and whose ledger rows meet `only`."""
-        sources = {FACTS[name].source for name in self.fact_names}
-        pending = ledger.of_sources(self.ledger.read(), *sources).where(f"loaded_at IS NULL AND ({only})")
+        version, entries = self.ledger.current(), self.ledger.read()
+        pending = self._pending(entries).where(only)
         if tables.arrivals:
             tables = tables.of_arrivals([row.arrival for row in pending.select("arrival").distinct().collect()])
-        return Load(self, tables, pending.join(tables["downloads"], "download_id", "left_semi"))
+        return Load(self, tables, version, entries, pending.join(tables["downloads"], "download_id", "left_semi"))
+
+    def log_and_load(self, tables: Tables, now: datetime) -> None:
+        """`log` the downloads of `tables` and `load` them, with one write of the ledger: both happen, or neither."""
+        version, entries = self.ledger.current(), self._logged(tables["downloads"])
+        pending = self._pending(entries)
+        offered = pending.join(tables["downloads"], "download_id", "left_semi") if version else pending
+        load = Load(self, tables, version, entries, offered)
+        load.write(self.fact_names)
+        load.commit(now)
 
     def load(self, tables: Tables, now: datetime, only: str = "true") -> None:
         """Load pending windows, each replacing its own earlier rows. One that fails keeps them and stays pending."""
@@ -202,13 +216,19 @@ class Warehouse:
 
 
 class Load:
-    """One attempt to load some pending windows. Nothing it writes is visible before `commit`."""
+    """One attempt to load the `pending` ones of the `entries` that follow from one `version` of the ledger.
+
+    Nothing it writes is visible before `commit`.
+    """
 
-    def __init__(self, warehouse: Warehouse, tables: Tables, pending: DataFrame):
+    def __init__(
+        self, warehouse: Warehouse, tables: Tables, version: str | None, entries: DataFrame, pending: DataFrame
+    ):
         self.id = uuid.uuid4().hex
         self._warehouse = warehouse
-        self._ledger_version = warehouse.ledger.current()
-        self._facts = FeedFacts(tables, pending.selectExpr(*ledger.LEDGER_COLUMNS, "arrival"), warehouse.zone)
+        self._ledger_version, self._entries = version, entries
+        windows = pending.selectExpr(*ledger.LEDGER_COLUMNS, "arrival")
+        self._facts = FeedFacts(tables, windows, warehouse.zone, with_failures=True)
         self.sources = list(self._facts.extents)
         self._unwritten = {name for name in warehouse.fact_names if FACTS[name].source in self.sources}
         self._written: dict[str, DataFrame] = {}
@@ -238,29 +258,29 @@ class Load:
         if self._unwritten:
             raise RuntimeError(f"cannot commit before these facts are written: {sorted(self._unwritten)}")
         self._warehouse.ledger.require_current(self._ledger_version)
-        if not self._written:
-            return
+        updated = self._with_outcomes(now) if self._written else self._entries
+        self._warehouse.ledger.replace(updated.selectExpr(*ledger.LEDGER_COLUMNS, "arrival", *_LOAD_STATE))
+
+    def _with_outcomes(self, now: datetime) -> DataFrame:
         by_window = inventory.count_rows(self._written).groupBy(*ledger.WINDOW_KEY)
         counts = by_window.agg(*aggregates(written="collect_list(struct(fact, row_count))"))
         outcomes = self._facts.windows.join(counts, ledger.WINDOW_KEY, "left")
         outcomes = outcomes.selectExpr("download_id", "true AS attempted", "written")
-        if documented := [source for source in self.sources if source in DOCUMENT_SOURCES]:
-            failed = self._facts.failures(*documented)
+        if fallible := [source for source in self.sources if source in FALLIBLE_SOURCES]:
+            failed = self._facts.failures(*fallible)
             outcomes = outcomes.join(failed.select("download_id", "reason"), "download_id", "left")
         else:
             outcomes = outcomes.selectExpr("*", "string(NULL) AS reason")
-        entries = self._warehouse.ledger.read().join(outcomes, "download_id", "left")
         loaded = "attempted AND reason IS NULL"
         with_earlier_load = "array_compact(concat(coalesce(replaced_loads, array()), array(load_id)))"
-        updated = with_columns(
-            entries,
+        return with_columns(
+            self._entries.join(outcomes, "download_id", "left"),
             loaded_at=f"if({loaded}, {literal(now)}, loaded_at)",
             failure="if(attempted, reason, failure)",
             load_id=f"if({loaded}, '{self.id}', load_id)",
             row_counts=f"if({loaded}, written, row_counts)",
             replaced_loads=f"if({loaded}, {with_earlier_load}, replaced_loads)",
         )
-        self._warehouse.ledger.replace(updated.selectExpr(*ledger.LEDGER_COLUMNS, "arrival", *_LOAD_STATE))
 
 
 class StoredFacts(Facts):

@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattgale.domain import SOURCES
 from wattgale.functions.columns import aggregates, literal
 from wattgale.operators import inventory, ledger
 from wattgale.plans import imports
 from wattgale.plans.facts import Facts
+from wattgale.plans.rebuild import Rebuild
 from wattgale.plans.warehouse import Warehouse
 from wattgale.queries import AS_OF
 from wattgale.sources.storage import scratch_folder
@@ -18,7 +20,15 @@ def import_archive(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """Import the raw files of all seven sources, and report each one's window, status and stored feed rows."""
     job = imports.ArchiveImport(spark, scratch_folder(spark, "tables"))
     job.add(Tables(spark, data_dir)["archive_files"], now.date())
-    return job.contents().drop("path")
+    return job.contents().drop("path", "modified_at")
+
+
+def _with_stored_rows(windows: DataFrame, before: Facts, after: Facts) -> DataFrame:
+    """Add each window's `rows_before` and `rows_after`, counted in the files of two states of the facts."""
+    for name, facts in (("rows_before", before), ("rows_after", after)):
+        counted = inventory.with_source_rows(windows, inventory.count_rows(facts), ["grid_id", "window_start"])
+        windows = counted.withColumnRenamed("row_count", name)
+    return windows
 
 
 def daily_import(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -35,10 +45,8 @@ def daily_import(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 
     before, after = run(files.where(f"modified_at < {literal(now.date())}")), run(files)
     statuses = aggregates(**{status: f"count_if(status = '{status}')" for status in ("imported", "quarantined")})
-    report = job.files().where("status <> 'ignored'").groupBy(*ledger.WINDOW_KEY).agg(*statuses)
-    for name, facts in (("rows_before", before), ("rows_after", after)):
-        counted = inventory.with_source_rows(report, inventory.count_rows(facts), ["grid_id", "window_start"])
-        report = counted.withColumnRenamed("row_count", name)
+    windows = job.files().where("status <> 'ignored'").groupBy(*ledger.WINDOW_KEY).agg(*statuses)
+    report = _with_stored_rows(windows, before, after)
     return report.join(ledger.changes(before.windows, after.windows), ledger.WINDOW_KEY, "left").selectExpr(
         *ledger.WINDOW_KEY,
         "imported",
@@ -51,6 +59,22 @@ def daily_import(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
     )
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Rebuild a warehouse from the settled files, first without the megawatts and then with them.
+
+    Reports the final state of every expected window, and its stored rows after either run.
+    """
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "rebuild")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    rebuild = Rebuild(imports.ArchiveImport(spark, f"{root}/tables"), warehouse, tables["grid_regions"])
+    rebuild.run(tables["archive_files"], now, SOURCES.keys() - {"megawatts"})
+    before = warehouse.read()
+    rebuild.run(tables["archive_files"], now)
+    return _with_stored_rows(rebuild.states.read(), before, warehouse.read()).select(
+        *ledger.WINDOW_KEY, "window_end", "state", "file_id", "rows_before", "rows_after"
+    )
+
+
 def import_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the raw gust, flood area and boundary files, and report each stored item."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "tables")

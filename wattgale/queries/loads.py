@@ -14,8 +14,8 @@ from wattgale.sources.tables import Tables
 def _load(spark: SparkSession, data_dir: str, fact: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), facts=[fact])
-    warehouse.log(tables["downloads"].where(F.col("source") == FACTS[fact].source))
-    warehouse.load(tables, AS_OF)
+    downloads = tables["downloads"].where(F.col("source") == FACTS[fact].source)
+    warehouse.log_and_load(tables.replacing(downloads=downloads), AS_OF)
     return warehouse.read()[fact].drop("window_start")
 
 

@@ -1,4 +1,4 @@
--- uses: latest_downloads
+-- uses: latest_downloads, unversioned_prices
 WITH rates AS (
     SELECT *,
            try_strptime(regexp_extract(rate."from", '^\d{4}-\d\d-\d\dT\d\d:\d\d'), '%Y-%m-%dT%H:%M')
@@ -8,7 +8,7 @@ WITH rates AS (
     FROM (SELECT w.*, region_id, entry_no, product, valid_from, valid_to,
                  unnest(rates) AS rate, generate_subscripts(rates, 1) AS position
           FROM price_feed JOIN latest_downloads w USING (download_id) JOIN grid_regions USING (tariff_letter)
-          WHERE source = 'prices'))
+          WHERE source = 'prices' AND download_id NOT IN (SELECT * FROM unversioned_prices)))
 SELECT grid_id, period_start_utc, region_id, strftime(wall_clock, '%Y%m%d')::INT AS date_key,
        (hour(wall_clock) * 2 + minute(wall_clock) // 30)::INT AS half_hour, price_p_kwh, product AS product_code
 FROM rates

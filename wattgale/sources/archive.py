@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from wattgale.domain import FUELS, SOURCES
 from wattgale.functions.columns import evaluated_once, literal, one_of, with_columns
-from wattgale.functions.json_text import read_json
+from wattgale.functions.json_text import NUMERAL, read_json
 from wattgale.functions.timekeys import parse_day
 from wattgale.sources import tables
 from wattgale.sources.documents import DOCUMENT_SOURCES, OUTLINE
 
 CSV_TABLES = ("flood_warnings", "grid_regions", "loss_events", "tariff_products")
 
-_PATH = literal(r"\A(?:_unsettled/)?([^/]+)/([^/]{10})\.json\z")
+# The folder beside the sources' own that holds what was fetched before its window had settled.
+UNSETTLED_FOLDER = "_unsettled"
+
+_PATH = literal(rf"\A(?:{UNSETTLED_FOLDER}/)?([^/]+)/([^/]{{10}})\.json\z")
 _MEGAWATT_COLUMNS = (*FUELS, "wind_emb")
 
 _REGION = f"STRUCT<regionid: BIGINT, intensity: {tables.REGIONAL_INTENSITY_TYPE}, generationmix: {tables.MIX_TYPE}>"
-_MEGAWATT_RECORD = f"STRUCT<DATETIME: STRING, {', '.join(f'{name.upper()}: STRING' for name in _MEGAWATT_COLUMNS)}>"
+_MEGAWATT_RECORD = f"STRUCT<DATETIME: STRING, {', '.join(f'{name.upper()}: {NUMERAL}' for name in _MEGAWATT_COLUMNS)}>"
 _PRICE_PART = f"STRUCT<product: STRING, `from`: STRING, `to`: STRING, regions: MAP<STRING, {tables.RATES_TYPE}>>"
 
 # For each source: the schema of its documents, and the way to the list that a document must hold.
@@ -55,13 +58,15 @@ def read_files(
     described = (files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC)) if since else files).selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         r"coalesce(try_cast(regexp_extract(path, '/grid=([0-9]+)/') AS BIGINT), 1) AS grid_id",
+        f"if(split_part(path, '/', -3) = '{UNSETTLED_FOLDER}', '{UNSETTLED_FOLDER}/', '') AS prefix",
         "split_part(path, '/', -2) AS source",
         "left(split_part(path, '/', -1), 10) AS day",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at",
         "string(content) AS body",
     )
     named = described.replace(dict(aliases), subset=["source"]) if aliases else described
-    return with_columns(named, path="concat(source, '/', day, '.json')").select(*tables.columns("archive_files"))
+    path = "concat(prefix, source, '/', day, '.json')"
+    return with_columns(named, path=path).select(*tables.columns("archive_files"))
 
 
 def with_windows(files: DataFrame, today: date) -> DataFrame:
@@ -87,7 +92,7 @@ def _compressed_bytes(body: Column) -> Column:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Read the rows of `with_windows`, each once, and give each a `status`: ignored, quarantined or imported.
+    """Read the rows of `with_windows` that have a window, each once, and give each a `status`: quarantined or imported.
 
     A file is quarantined unless it is one valid JSON document with its source's list. The items of the four feed
     sources end up in a column named after the source, and only the other files keep their body.
@@ -102,7 +107,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     sized = files.withColumn("compressed_bytes", _compressed_bytes(F.col("body")))
     read = with_columns(sized, lists=evaluated_once(f"struct({fields})")).selectExpr("* EXCEPT (lists)", "lists.*")
     has_list = " OR ".join(f"{source} IS NOT NULL" for source in lists)
-    status = f"CASE WHEN source IS NULL THEN 'ignored' WHEN {has_list} THEN 'imported' ELSE 'quarantined' END"
+    status = f"if({has_list}, 'imported', 'quarantined')"
     body = f"if(status = 'quarantined' OR {one_of('source', DOCUMENT_SOURCES)}, body, NULL)"
     return with_columns(with_columns(read, status=status), body=body).drop(*DOCUMENT_SOURCES)
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgale.functions.columns import evaluated_once, one_of, with_columns
-from wattgale.functions.json_text import read_json
+from wattgale.functions.json_text import NUMERAL, UNREAD, read_json
 
 # Capacity records are read as maps, because their keys change between editions.
-_RECORDS = "ARRAY<MAP<STRING, STRING>>"
+_RECORDS = f"ARRAY<MAP<STRING, {NUMERAL}>>"
 _INTENSITY = "intensity: STRUCT<forecast: INT, actual: INT, index: STRING>"
-_MIX = "generationmix: ARRAY<STRUCT<fuel: STRING, perc: STRING>>"
+_MIX = f"generationmix: ARRAY<STRUCT<fuel: STRING, perc: {NUMERAL}>>"
 _SCHEMAS = {
     "national": f"data ARRAY<STRUCT<`from`: STRING, {_INTENSITY}>>",
     "generation": f"data ARRAY<STRUCT<`from`: STRING, {_MIX}>>",
@@ -17,8 +17,8 @@ _SCHEMAS = {
 
 DOCUMENT_SOURCES = tuple(_SCHEMAS)
 
-# The lists of any of the documents, with their items left as text.
-OUTLINE = "data ARRAY<STRING>, fes MAP<STRING, ARRAY<STRING>>, adequacy ARRAY<STRING>"
+# The lists of any of the documents, whatever their items are.
+OUTLINE = f"data ARRAY<{UNREAD}>, fes MAP<STRING, ARRAY<{UNREAD}>>, adequacy ARRAY<{UNREAD}>"
 
 _LANDED_SCHEMA = "download_id BIGINT, grid_id BIGINT, body STRING, source STRING"
 

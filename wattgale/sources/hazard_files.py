@@ -3,24 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgale.functions.columns import evaluated_once, with_columns
-from wattgale.functions.json_text import read_json
+from wattgale.functions.json_text import read_json, read_variant
 from wattgale.sources.tables import DAILY_TYPE, POLYGONS_TYPE
 
 # The table that each kind of document feeds.
 TABLES = {"gusts": "gust_feed", "flood_areas": "flood_areas", "boundaries": "boundaries"}
 
-_FEATURE = "STRUCT<properties: STRUCT<Name: VARIANT>, geometry: STRUCT<type: STRING, coordinates: STRING>>"
+_FEATURE = "STRUCT<properties: STRUCT<Name: STRING>, geometry: STRUCT<type: STRING, coordinates: VARIANT>>"
 _ITEM_LISTS = {
     "gusts": (f"ARRAY<STRUCT<site_id: BIGINT, daily: {DAILY_TYPE}>>", ""),
-    "flood_areas": ("items ARRAY<STRUCT<notation: VARIANT, lat: DOUBLE, long: DOUBLE>>", ".items"),
+    "flood_areas": ("items ARRAY<STRUCT<notation: STRING, lat: DOUBLE, long: DOUBLE>>", ".items"),
     "boundaries": (f"features ARRAY<{_FEATURE}>", ".features"),
 }
 
 
-def _text(variant: str) -> str:
-    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
-
-
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file `<kind>/<name>` under a folder, as a row of hazard_files with its `path`."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -55,13 +51,13 @@ def unpack(parsed: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
 
     network = regions.where("NOT is_aggregate").selectExpr("sort_array(collect_list(region_id))").scalar()
     sites = with_columns(items("gusts").withColumn("network", network), region_id="get(network, item_no - 1)")
-    polygons = f"""CASE geometry.type WHEN 'MultiPolygon' THEN {read_json("geometry.coordinates", POLYGONS_TYPE)}
-        WHEN 'Polygon' THEN array({read_json("geometry.coordinates", "ARRAY<ARRAY<ARRAY<DOUBLE>>>")}) END"""
+    polygons = f"""CASE geometry.type WHEN 'MultiPolygon' THEN {read_variant("geometry.coordinates", POLYGONS_TYPE)}
+        WHEN 'Polygon' THEN array({read_variant("geometry.coordinates", "ARRAY<ARRAY<ARRAY<DOUBLE>>>")}) END"""
     place = ("file_id", "item_no")
     return {
         "gusts": sites.where("region_id IS NOT NULL").select(*place, "site_id", "region_id", "daily"),
-        "flood_areas": items("flood_areas").selectExpr(*place, f"{_text('notation')} AS code", "lat", "long AS lon"),
+        "flood_areas": items("flood_areas").selectExpr(*place, "notation AS code", "lat", "long AS lon"),
         "boundaries": items("boundaries").selectExpr(
-            *place, "bigint(item_no) AS feature_no", f"{_text('properties.Name')} AS name", f"{polygons} AS coordinates"
+            *place, "bigint(item_no) AS feature_no", "properties.Name AS name", f"{polygons} AS coordinates"
         ),
     }
