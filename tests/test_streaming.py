@@ -1,11 +1,17 @@
 """Streams under revisions, late rows, restarts and repeated batches. All rows are made up."""
 
+import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests import feeds
 from tests.feeds import NOW, download, national, regional
-from tests.support import at, day, frame, rows_of
+from tests.support import at, day, frame, rows_of, unreadable
+from wattgale.plans.imports import ArchiveImport
 from wattgale.plans.warehouse import Warehouse
+from wattgale.sources.tables import Tables
 from wattgale.streaming import flood_counts, live_share, refresh
 
 
@@ -38,6 +44,33 @@ def test_the_newest_revision_stays_whatever_the_order_of_arrival(spark, tmp_path
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch
 
 
+def test_a_micro_batch_opens_only_its_own_import_and_writes_the_ledger_once(spark, tmp_path):
+    job, warehouse = ArchiveImport(spark, f"{tmp_path}/tables"), Warehouse(spark, f"{tmp_path}/store", ["generation"])
+    tables = Tables(spark, job.folder)
+
+    def add(file_id: int, month: int, mw: int) -> Path:
+        body = json.dumps({"result": {"records": [{"DATETIME": f"2024-0{month}-02T10:00:00", "GAS": mw}]}})
+        file = (file_id, 1, f"megawatts/2024-0{month}-01.json", NOW, body)
+        job.add(frame(spark, "archive_files", [file]), NOW.date())
+        return max(tmp_path.glob("tables/arrivals/*"))
+
+    def catch_up(own: Path) -> tuple[list, int]:
+        with unreadable(path for path in tmp_path.glob("tables/arrivals/*/*/*.parquet") if own not in path.parents):
+            refresh.refresh_warehouse(tables.imported_downloads(), f"{tmp_path}/progress", tables, warehouse, NOW)
+        return rows_of(warehouse.read()["generation"], "int(mw)"), len(warehouse.ledger.sealed())
+
+    assert catch_up(add(1, 3, 10)) == ([(10,)], 1)
+    assert catch_up(add(2, 4, 20)) == ([(10,), (20,)], 2)
+    assert catch_up(add(3, 3, 30)) == ([(20,), (30,)], 3)
+
+    (unfinished := add(4, 5, 40)).joinpath("_SEALED").unlink()
+    with pytest.raises(StreamingQueryException, match="import 4 has not finished"):
+        refresh.refresh_warehouse(tables.imported_downloads(), f"{tmp_path}/progress", tables, warehouse, NOW)
+    assert add(4, 5, 40) != unfinished
+    refresh.refresh_warehouse(tables.imported_downloads(), f"{tmp_path}/progress", tables, warehouse, NOW)
+    assert rows_of(warehouse.read()["generation"], "int(mw)") == [(20,), (30,), (40,)]
+
+
 def test_a_late_half_hour_never_replaces_a_newer_share(spark, tmp_path):
     landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/progress"
     table = live_share.share_table(spark, f"{tmp_path}/shares")

@@ -55,6 +55,9 @@ SCHEMAS = {
     "hazard_files": "file_id BIGINT, kind STRING, body STRING",
 }
 
+# Imported downloads also say which batch they and their records came in.
+ARRIVED_DOWNLOADS = f"{SCHEMAS['downloads']}, arrival INT"
+
 # The table that holds the records of each source whose downloads have no body.
 FEEDS = {"regional": "regional_feed", "weather": "weather_feed", "prices": "price_feed", "megawatts": "megawatt_feed"}
 
@@ -104,9 +107,17 @@ class Tables:
         return union_all(parts)
 
     def _arrived(self, name: str) -> DataFrame:
-        schema = f"{SCHEMAS[name]}, arrival INT" if name == "downloads" else SCHEMAS[name]
+        schema = ARRIVED_DOWNLOADS if name == "downloads" else SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*(f"{batch}/{name}" for batch in self.arrivals.values()))
 
+    def reopened(self) -> "Tables":
+        """The same tables as they stand now."""
+        return Tables(self.spark, self._folder, self._frames)
+
+    def imported_downloads(self) -> str:
+        """A pattern for the folders of downloads that imports have added or will add, unfinished ones included."""
+        return f"{arrivals_in(self.spark, self._folder).path}/*/downloads"
+
     def of_arrivals(self, numbers: Collection[int | None]) -> "Tables":
         """The same tables with only some batches of downloads and records; with all if one of those is unknown."""
         if not numbers or not self.arrivals.keys() >= set(numbers):

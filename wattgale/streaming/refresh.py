@@ -1,8 +1,9 @@
 """Keeping the warehouse current from a stream of downloads."""
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.domain import SOURCES
@@ -10,10 +11,17 @@ from wattgale.operators.inventory import count_rows, with_source_rows
 from wattgale.plans.facts import Facts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.sources.storage import scratch_folder, scratch_scope
-from wattgale.sources.tables import SCHEMAS, Tables
+from wattgale.sources.tables import Tables
 from wattgale.streaming.runner import FILES_PER_BATCH, catch_up, file_stream
 
 
+def _is_complete(finished: Collection[int]) -> Column:
+    """Whether all records of a download can be read. It is an error if its import may still be writing them."""
+    arrival = F.col("arrival")
+    too_early = F.raise_error(F.format_string("import %d has not finished; refresh again after an import has", arrival))
+    return F.when(arrival > max(finished, default=0), too_early).otherwise(arrival.isNull() | arrival.isin(*finished))
+
+
 def refresh_warehouse(
     landing: str,
     checkpoint: str,
@@ -24,19 +32,23 @@ def refresh_warehouse(
 ) -> None:
     """Log and load the downloads that have landed since the last call. Their feed records must be in `tables`.
 
-    There is no watermark, since a revision is a correction and never too late. The ledger is the only state: it
-    ignores a download that is not newer than the one it holds, which also makes a repeated batch harmless.
+    To follow the imports into those tables, pass `tables.imported_downloads()` as `landing`. An imported download names
+    the batch it came in, and a micro-batch opens the feed files of only those. Downloads of an import that never
+    finished are passed over once a later one has; until then they stop the stream, which can simply be run again.
+
+    There is no watermark, since a revision is a correction and never too late. The ledger is the only state, and is
+    written once per micro-batch. It ignores a download that is not newer than the one it holds, which also makes a
+    repeated micro-batch harmless.
     """
     spark = warehouse.spark
 
     def load_batch(batch: DataFrame, _: int) -> None:
+        current = tables.reopened()
         # Each fact reads only its own columns and source from a written batch, and with adaptive execution.
         with scratch_scope(spark):
             folder = f"{scratch_folder(spark, 'arrivals')}/rows"
-            batch.where(F.col("source").isin(*SOURCES)).write.parquet(folder)
-            arrivals = spark.read.schema(SCHEMAS["downloads"]).parquet(folder)
-            warehouse.log(arrivals)
-            warehouse.load(tables.replacing(downloads=arrivals), now)
+            batch.where(F.col("source").isin(*SOURCES) & _is_complete(current.arrivals)).write.parquet(folder)
+            warehouse.log_and_load(current.replacing(downloads=spark.read.schema(batch.schema).parquet(folder)), now)
 
     catch_up(file_stream(spark, "downloads", landing, files_per_batch), checkpoint, load_batch)
 

@@ -5,14 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgale.sources.tables import SCHEMAS
+from wattgale.sources.tables import ARRIVED_DOWNLOADS, SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
 
 def file_stream(spark: SparkSession, table: str, landing: str, files_per_batch: int) -> DataFrame:
-    """The rows of an input table, as a stream of the Parquet files that land in a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """An input table as a stream of the Parquet files that land in a folder. Downloads keep their `arrival`."""
+    schema = ARRIVED_DOWNLOADS if table == "downloads" else SCHEMAS[table]
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def catch_up(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
