@@ -10,7 +10,7 @@ from tests.feeds import NOW, download, healthy_grid, national, regional
 from tests.support import assert_same_rows, by_sql, frame, published, rows_of
 from wattgale.operators import dimensions, inventory
 from wattgale.plans import daily, export
-from wattgale.plans.catalog import register_views
+from wattgale.plans.catalog import register_views, view_contents
 from wattgale.plans.marts import Marts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.queries.warehouse import compact_warehouse
@@ -183,6 +183,20 @@ def test_the_warehouse_can_be_queried_in_sql(spark, two_days):
     assert rows_of(spark.sql("SELECT grid_id FROM quality_gate WHERE may_export")) == [(1,)]
 
 
+def test_the_views_are_counted_for_every_grid(spark, two_days):
+    marts = ["annual_mix", "capacity_gw"]
+    register_views(two_days[0], NOW, marts)
+    # Grid 1 fails three coverage checks, and grid 2 has a pending load as well. Grid 3 lacks three whole facts.
+    expected = {
+        "annual_mix": [(2, None), (2, None), (0, None)],
+        "capacity_gw": [(12, None), (12, None), (0, None)],
+        "data_checks": [(14, 3), (14, 4), (14, 3)],
+        "quality_gate": [(1, 0), (1, 1), (1, 1)],
+    }
+    found = rows_of(view_contents(spark, marts), "view_name", "grid_id", "row_count", "failing")
+    assert found == [(view, grid, *counts) for view, grids in expected.items() for grid, counts in enumerate(grids, 1)]
+
+
 def test_the_ledger_counts_what_the_facts_hold_without_scanning_them(two_days):
     facts = two_days[0].read()
     assert rows_of(facts.row_counts) == rows_of(inventory.count_rows(facts))

@@ -6,7 +6,6 @@ to days before they meet the periods. Where half-hours themselves are joined to
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +14,12 @@ from wattgale.functions.columns import aggregates, with_columns
 from wattgale.functions.numbers import TOLERANCE, round_half_away
 from wattgale.functions.timekeys import date_key, epoch_seconds, key_to_date, season, with_local_keys
 from wattgale.operators.conform import REGION_PERIOD
-from wattgale.operators.joins import broadcast_if_small
-from wattgale.session import in_parallel
+from wattgale.operators.joins import broadcast_if_small, row_count
 
 WHOLE_GRID = "ALL"
 _REPORTED_FUELS = [fuel for fuel in FUELS if fuel != "storage"]
+# A period touches at most this many calendar months.
+_MONTHS_PER_PERIOD = 13
 _SUMMARY_KEY = ["grid_id", "period", "region_id"]
 _DAY_KEY = ["grid_id", "date_key", "region_id"]
 _MEAN_PRICE = "double(sum(price_p_kwh)) / count(*)"
@@ -55,7 +55,7 @@ def reporting_periods(
 def _in_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Each row once for every period of its grid that holds its date_key, by an equi-join on grid and month."""
     every_month = "explode(filter(sequence(from_key DIV 100, to_key DIV 100), month -> month % 100 BETWEEN 1 AND 12))"
-    months = broadcast_if_small(with_columns(periods, month=every_month))
+    months = broadcast_if_small(with_columns(periods, month=every_month), rows=_MONTHS_PER_PERIOD * row_count(periods))
     joined = with_columns(rows, month="date_key DIV 100").join(months, ["grid_id", "month"])
     return joined.where("date_key BETWEEN from_key AND to_key")
 
@@ -136,7 +136,8 @@ def _areas(regions: DataFrame) -> DataFrame:
 
 def area_prices(prices: DataFrame, periods: DataFrame, regions: DataFrame) -> DataFrame:
     """The mean price over the regions of each country, and of the whole grid, per half-hour of the last 12 months."""
-    placed = _in_last_12_months(prices, periods).join(broadcast_if_small(_areas(regions)), "region_id")
+    areas = broadcast_if_small(_areas(regions), rows=2 * row_count(regions))
+    placed = _in_last_12_months(prices, periods).join(areas, "region_id")
     return placed.groupBy("grid_id", "period_start_utc", "area").agg(*aggregates(regions="count(*)", price=_MEAN_PRICE))
 
 
@@ -145,7 +146,8 @@ def _region_prices(prices: DataFrame, regions: DataFrame) -> DataFrame:
     own = regions.where("NOT is_aggregate").selectExpr("region_id", "region_id AS shown_as")
     totals = regions.where("is_aggregate").selectExpr("country AS area", "region_id AS shown_as")
     counted_in = own.unionByName(_areas(regions).join(totals, "area").drop("area"))
-    relabelled = with_columns(prices.join(broadcast_if_small(counted_in), "region_id"), region_id="shown_as")
+    counted_in = broadcast_if_small(counted_in, rows=row_count(regions) ** 2)
+    relabelled = with_columns(prices.join(counted_in, "region_id"), region_id="shown_as")
     return relabelled.groupBy(*REGION_PERIOD).agg(*aggregates(price=_MEAN_PRICE))
 
 
@@ -162,12 +164,8 @@ def region_half_hour(
     A missing fuel counts as 0, and half-hours of pure imports are dropped. Wind is the mean over all the grid's
     weather points in that hour. `prices` and `weather` may be cut down to about the last 12 months beforehand.
     """
-    counted = [
-        partial(_in_last_12_months, shares, periods),
-        partial(broadcast_if_small, regions),
-        partial(_region_prices, prices, regions),
-    ]
-    recent, known, region_prices = in_parallel(shares.sparkSession, counted)
+    recent, region_prices = _in_last_12_months(shares, periods), _region_prices(prices, regions)
+    known = broadcast_if_small(regions, rows=row_count(regions))
     mix = recent.join(known, "region_id", "left_semi").fillna(0, list(FUELS)).where("imports < 100")
     hours = with_columns(weather, hour=epoch_seconds("hour_start_utc")).groupBy("hour", "grid_id")
     wind = hours.agg(*aggregates(wind_speed_100m="try_divide(double(sum(wind_speed_100m)), count(wind_speed_100m))"))

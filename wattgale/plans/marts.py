@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattgale.domain import CLEAN_FUELS, TARGET, Target
 from wattgale.operators import capacity, inventory, progress, regional
+from wattgale.operators.joins import row_count
 from wattgale.plans.facts import Facts
 from wattgale.session import in_parallel, shared
 from wattgale.sources.storage import materialise
@@ -89,10 +90,14 @@ class Marts:
 
     @shared
     def region_half_hour(self) -> DataFrame:
-        recent = self.recent_facts
-        plans = [lambda: recent.regional_shares, lambda: recent["prices"], lambda: recent["weather"]]
-        inputs = in_parallel(recent.windows.sparkSession, plans)
-        half_hours = regional.region_half_hour(*inputs, self.reporting_periods, recent.regions, self.clean_fuels)
+        plans = [
+            lambda: self.recent_facts.regional_shares,
+            lambda: self.recent_facts["prices"],
+            lambda: self.recent_facts["weather"],
+            lambda: [row_count(self.facts.regions), row_count(self.reporting_periods)],
+        ]
+        *inputs, _ = in_parallel(self.facts.windows.sparkSession, plans)
+        half_hours = regional.region_half_hour(*inputs, self.reporting_periods, self.facts.regions, self.clean_fuels)
         return self._reusable(half_hours, "region-half-hour")
 
     @shared
