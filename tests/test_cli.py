@@ -16,6 +16,7 @@ def test_a_made_up_archive_is_imported_loaded_and_blocked_by_the_checks(spark, t
     def run(*arguments):
         return cli.main(arguments, spark)
 
+    assert run("import", f"--archive={tmp_path}/raw", tables) == cli.NEEDS_ATTENTION
     for _ in range(2):
         assert run("import", f"--archive={tmp_path}/raw", "--alias=carbon=national", tables) == 0
         assert run("import-table", "--table=grid_regions", f"--files={tmp_path}/regions.csv", tables) == 0
@@ -29,3 +30,10 @@ def test_a_made_up_archive_is_imported_loaded_and_blocked_by_the_checks(spark, t
     assert to_fetch == [(1, "national", "2018-05-25"), (2, "national", "2018-05-11")]
     assert run("check", warehouse, now) == cli.NEEDS_ATTENTION
     assert "capacity_incomplete,generation_empty" in capsys.readouterr().out
+
+    again, archive = f"--warehouse={tmp_path}/rebuilt", (f"--archive={tmp_path}/raw", "--alias=carbon=national")
+    assert run("rebuild", *archive, tables, again, "--now=2018-06-02", f"--report={tmp_path}/to-fetch") == 0
+    to_fetch = spark.read.json(f"{tmp_path}/to-fetch").where("source = 'national'")
+    assert rows_of(to_fetch, "window_start", "state") == [("2018-05-25", "unsettled")]
+    assert run("score-forecasts", again, f"--report={tmp_path}/errors") == run("reconcile", again) == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/errors"), "month", "bias") == [("2018-05-01", -1.0)]

@@ -8,11 +8,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattgale.domain import SOURCES
 from wattgale.functions.columns import literal, union_all
-from wattgale.operators import freshness, inventory, quality
+from wattgale.operators import accuracy, freshness, inventory, quality
 from wattgale.plans import daily, export, imports
 from wattgale.plans.hazards import Hazards, HazardStore
 from wattgale.plans.loss_model import LossModel
+from wattgale.plans.rebuild import Rebuild
 from wattgale.plans.region_map import publish_map
 from wattgale.plans.risk_release import publish_model
 from wattgale.plans.warehouse import Warehouse
@@ -45,11 +47,14 @@ def _exit_code(is_fine: bool) -> int:
     return 0 if is_fine else NEEDS_ATTENTION
 
 
+def _archive(args: argparse.Namespace) -> imports.ArchiveFolders:
+    return imports.ArchiveFolders(args.archive, dict(pair.split("=") for pair in args.alias))
+
+
 def import_archive(spark: SparkSession, args: argparse.Namespace) -> int:
     """Add the new and revised raw JSON files under some folders to the downloads and feed tables."""
-    aliases = dict(pair.split("=") for pair in args.alias)
-    seen = imports.ArchiveImport(spark, args.tables).add_folders(args.archive, args.now.date(), aliases)
-    return _exit_code(_report(seen, args, args.tables).where("status = 'quarantined'").isEmpty())
+    seen = imports.ArchiveImport(spark, args.tables).add(_archive(args), args.now.date())
+    return _exit_code(_report(seen, args, args.tables).where("status <> 'imported'").isEmpty())
 
 
 def import_hazards(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -71,6 +76,14 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Restore a lost warehouse from the archive's settled files, and list the windows to fetch again."""
+    job, warehouse = imports.ArchiveImport(spark, args.tables), Warehouse(spark, args.warehouse)
+    restoring = Rebuild(job, warehouse, Tables(spark, args.tables)["grid_regions"])
+    restoring.run(_archive(args), args.now, args.sources)
+    return _exit_code(_report(restoring.to_fetch.read(), args, args.warehouse).where("state = 'broken'").isEmpty())
+
+
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Log and load downloads, run the checks, and publish the grids that pass."""
     warehouse, releases = Warehouse(spark, args.warehouse), Releases(spark, args.publish)
@@ -86,10 +99,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the downloads that have landed in a folder since the last refresh."""
+    """Load the downloads that were imported, or have landed in a folder, since the last refresh."""
     tables, warehouse = Tables(spark, args.tables), Warehouse(spark, args.warehouse)
     warehouse.set_up(tables)
-    refresh_warehouse(args.landing, f"{args.warehouse}/stream_progress", tables, warehouse, args.now)
+    landing = args.landing or tables.imported_downloads()
+    refresh_warehouse(landing, f"{args.warehouse}/stream_progress", tables, warehouse, args.now)
     return _exit_code(warehouse.read()["pending"].isEmpty())
 
 
@@ -99,6 +113,21 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return _exit_code(_report(gate, args, args.warehouse).where("NOT may_export").isEmpty())
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare the published national fuel shares with the metered output."""
+    facts = Warehouse(spark, args.warehouse).read()
+    paired = accuracy.paired_shares(facts["national_mix"], facts["generation"])
+    _report(accuracy.mix_reconciliation(paired), args, args.warehouse)
+    return 0
+
+
+def score_forecasts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Measure the errors of the carbon intensity forecast, month by month."""
+    national = Warehouse(spark, args.warehouse).read()["national_intensity"]
+    _report(accuracy.forecast_accuracy(national), args, args.warehouse)
+    return 0
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the checks and publish the marts of the grids that pass."""
     gate = export.check_and_publish(Warehouse(spark, args.warehouse).read(), Releases(spark, args.publish), args.now)
@@ -162,7 +191,8 @@ _OPTIONS = {
     "table": {"required": True, "choices": archive.CSV_TABLES},
     "files": {"required": True, "help": "raw file, or folder of them"},
     "tables": {"required": True, "help": "folder of input tables"},
-    "landing": {"required": True, "help": "folder where Parquet files of new downloads arrive"},
+    "sources": {"nargs": "+", "choices": SOURCES, "default": list(SOURCES), "help": "the sources to restore now"},
+    "landing": {"help": "folder where Parquet files of new downloads arrive; by default the imports are followed"},
     "warehouse": {"required": True, "help": "root of the warehouse"},
     "hazards": {"required": True, "help": "root of the stored hazards"},
     "publish": {"required": True, "help": "folder of published releases"},
@@ -175,10 +205,13 @@ _COMMANDS = {
     "import-hazards": (import_hazards, "files tables report"),
     "import-table": (import_table, "table files tables"),
     "backfill": (backfill, "tables warehouse now"),
+    "rebuild": (rebuild, "archive alias sources tables warehouse now report"),
     "daily": (run_daily, "tables warehouse publish now report"),
     "load": (load, "tables warehouse now report"),
     "refresh": (refresh, "landing tables warehouse now"),
     "check": (check, "warehouse now report"),
+    "reconcile": (reconcile, "warehouse report"),
+    "score-forecasts": (score_forecasts, "warehouse report"),
     "publish": (publish, "warehouse publish now report"),
     "status": (status, "warehouse report"),
     "plan-fetch": (plan_fetch, "warehouse grids now report"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattgale.functions.columns import union_all
-from wattgale.operators import quality, rejections
+from wattgale.operators import accuracy, quality, rejections
 from wattgale.plans import audit, export
 from wattgale.queries import AS_OF, feed_facts
 
@@ -58,3 +58,14 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
             rejections.gusts(facts.tables["gust_feed"]),
         ]
     )
+
+
+def mix_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the published national fuel shares are from the shares of metered output, per year and fuel."""
+    facts = feed_facts(spark, data_dir)
+    return accuracy.mix_reconciliation(accuracy.paired_shares(facts["national_mix"], facts["generation"]))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and the size of the errors in each grid's carbon intensity forecast, month by month."""
+    return accuracy.forecast_accuracy(feed_facts(spark, data_dir)["national_intensity"])
