@@ -81,6 +81,25 @@ LAYOUTS = {
     "teasers as articles": f"<div>{BODY}</div>{LINKS}" + f"<article>{LINKS}<p>{prose(21, 15)}</p></article>" * 3,
     "flat": f"{LINKS}<div>Buy our things today</div>{BODY}<div>Visit us</div>{LINKS}<p>© 2031</p>",
     "title above the article": f"{LINKS}{PARTS[0]}<article>{''.join(PARTS[1:])}</article><div>{CHATTER}</div>",
+    "dated comments": (
+        f"<article>{BODY}<section><h3>What readers say</h3>"
+        + f"<div><b>Kim</b> on 3 May 2031<p>{prose(22, 30)}</p></div>" * 2
+    ),
+    "comments as nested articles": f"<article>{BODY}" + f"<article><footer>Kim</footer>{CHATTER}</article>" * 2,
+    "a list of teasers": (
+        f"<div>{BODY}</div><div><h2>More</h2>" + f"<div><h3><a href='/'>Story</a></h3><p>{prose(23, 20)}</p></div>" * 5
+    ),
+    "nameless sidebar first": f"<div><h3>About</h3><p>{prose(24, 30)}</p><p>{prose(25, 30)}</p></div><div>{BODY}</div>",
+    "nameless footer": f"{LINKS}<div class='x'>{BODY}</div><div><p>{prose(26, 30)}</p>{LINKS}</div>",
+    "site name as h1": f"<div id='header'><h1>Site</h1></div><div>{BODY.replace('h2', 'h3').replace('h1', 'h2')}</div>",
+    "sections with headers": (
+        f"<header>{PARTS[0]}</header><section>{''.join(PARTS[1:3])}</section>"
+        f"<section><div class='section-header'>{PARTS[3]}</div>{''.join(PARTS[4:])}</section>"
+    ),
+    "a sidebar in a wrapper named after it": (
+        f"{PARTS[0]}<div class='sidebar-right'><div>{''.join(PARTS[1:])}</div><div id='sidebar'>{CHATTER}</div></div>"
+    ),
+    "footer in the next table row": f"<table><tr><td>{LINKS}<td><font>{'<br><br>'.join(BLOCKS)}<tr><td>Webmaster",
 }
 
 
@@ -101,7 +120,7 @@ def nameless_page(seed: int) -> tuple[str, str]:
         blocks += ["A heading", *texts]
         parts.append(f"<div><h{level}>A heading</h{level}>{''.join(map(wrap, texts))}</div>")
     teaser = f"<div>{LINKS}<div><p>{prose(seed, chance.randint(15, 30))}</p></div>{LINKS}</div>"
-    return teaser + f"<div>{LINKS}</div>".join(parts) + teaser, "\n\n".join(blocks)
+    return teaser + chance.choice([LINKS, teaser]).join(parts) + teaser, "\n\n".join(blocks)
 
 
 def share_of_nameless_pages_that_come_out_right() -> float:

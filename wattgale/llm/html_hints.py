@@ -15,6 +15,8 @@ import numpy as np
 from wattgale.llm.html_lines import HEADINGS, Element, Page
 
 LONG_LINE_CHARS = 80
+# Less text than this is too little to be taken for a story.
+_STORY_CHARS = 400
 
 # The weights of what may be furniture, of what lies outside the page's article, and of what seems to be furniture.
 DOUBTFUL, _OUTSIDE, _UNLIKELY = 0.8, 0.2, 0.15
@@ -28,9 +30,9 @@ _FURNITURE_WORDS = frozenset(
     "gdpr masthead nav navbar newsletter pager pagination popup sidebar signup toolbar topbar".split()
 )
 _AMBIGUOUS_WORDS = frozenset(
-    "advertising alert banner consent cookie cookies copyright dialog discussion feedback header menu modal navigation "
-    "notice promo reactions recommended related replies reply respond responses share sharing social sponsor sponsored "
-    "subscribe widget".split()
+    "advertising alert author banner bio byline consent cookie cookies copyright dialog discussion feedback menu meta "
+    "modal navigation notice promo reactions recommended related replies reply respond responses share sharing social "
+    "sponsor sponsored subscribe tags widget".split()
 )
 _LAYOUT_WORDS = frozenset(
     "area article articles bar block bottom box button buttons container entry global icons inner item items js left "
@@ -39,6 +41,7 @@ _LAYOUT_WORDS = frozenset(
 )
 # Names that describe the page around an element, such as "has-sidebar" and "comments-open".
 _DESCRIBES_PAGE = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_]|[-_](closed|enabled|free|open)$")
+_HEADER_NAME = re.compile(r"(^|\s)((article|entry|main|page|post|section|site)[-_]*)?[hH]eader(\s|$)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # The wording of headings over what follows an article, of the line that signs a comment, and of notices.
@@ -47,9 +50,13 @@ _AFTERWORD = re.compile(
     r"|leave a (comment|reply)|join the discussion|related (articles|posts|stories)|you (may|might) also like",
     re.IGNORECASE,
 )
-_SIGNATURE = re.compile(r".{1,60} (says|wrote|replied|commented):?|.{0,40}\b\d+ \w+ ago\b.{0,20}|reply", re.IGNORECASE)
+_SIGNATURE = re.compile(
+    r".{1,60} (says|wrote|replied|commented):?|.{0,40}\b\d+ \w+ ago\b.{0,20}|reply"
+    r"|\w.{0,40} (\d\d? \w+ \d{4}|\w+ \d\d?, \d{4}|\d{4}-\d\d-\d\d)\b[^.]{0,20}",
+    re.IGNORECASE,
+)
 _NAME = re.compile(r"[\w.-]{1,20}( [\w.-]{1,20})?")
-_NOTICE = re.compile(r"©|copyright (©|\(c\)|\d{4})|(we|this (web)?site) uses? cookies|advertisement$", re.IGNORECASE)
+_NOTICE = re.compile(r"©|copyright (©|\(c\)|\d{4})|(we|this (web)?site) uses? cookies", re.IGNORECASE)
 
 
 def _words(text: str) -> set[str]:
@@ -63,6 +70,11 @@ def _name_weight(name: str) -> float:
     return DOUBTFUL if words & _AMBIGUOUS_WORDS else 1.0
 
 
+def _nested(outer: float, own: float) -> float:
+    """Furniture within furniture is less likely still, whereas doubts do not add up."""
+    return outer * own if own < DOUBTFUL else min(outer, own)
+
+
 def _span(element: Element) -> slice:
     return slice(element.first_line, element.end_line)
 
@@ -73,44 +85,52 @@ class Hints:
     def __init__(self, page: Page):
         self._page, self._lines = page, page.lines
         self._chars = [0, *accumulate(line.own_chars for line in page.lines)]
-        self._titles = self._find_titles()
+        zones = self._zones()
+        headings = [number for number, line in enumerate(page.lines) if line.tag in HEADINGS]
+        headings = [number for number in headings if zones[number] != "furniture"]
+        self._titles = [number for number in headings if page.lines[number].tag == "h1"]
         weight_of = {None: 1.0}
         for element in page.elements:
             is_main = "main" in (element.tag, element.role)
-            weight_of[element] = 1.0 if is_main else min(weight_of[element.parent], self._own_weight(element))
+            weight_of[element] = 1.0 if is_main else _nested(weight_of[element.parent], self._own_weight(element))
         self.weights = np.array([weight_of[line.element] for line in page.lines])
+        articles = self._articles([element for element in page.elements if weight_of[element] >= DOUBTFUL])
         self.in_article = np.zeros(len(page.lines), bool)
-        for article in self._articles([element for element in page.elements if weight_of[element] >= DOUBTFUL]):
+        for article in articles:
             self.in_article[_span(article)] = True
-        for span in (*self._afterwords(), *self._comments(), *self._notices(), *self._appendage()):
+        in_header = np.isin(zones, ("header", "furniture"))
+        in_header[headings] = False
+        for span in (in_header, *self._afterwords(), *self._threads(), *self._notices(), *self._appendage()):
             self.weights[span] = np.minimum(self.weights[span], _UNLIKELY)
-        if self.in_article.any():
+        if articles:
             self.weights[~self.in_article] *= _OUTSIDE
-        elif self._titles and 4 * self._chars[self._titles[0]] < self._chars[-1]:
+        elif self._titles and 2 * self._chars[self._titles[0]] < self._chars[-1]:
             self.weights[: self._titles[0]] *= _OUTSIDE
 
     def _size(self, element: Element) -> int:
         return self._chars[element.end_line] - self._chars[element.first_line]
 
-    def _find_titles(self) -> list[int]:
-        """The lines of the h1 headings, but for those in furniture or in the header of the whole page."""
+    def _zones(self) -> list[str]:
+        """For each line, whether it is in the `header` of some content, in that of the page or other `furniture`."""
         zone = {None: "page"}
         for element in self._page.elements:
-            outer = zone[element.parent]
-            if element.tag in ("aside", "footer", "nav") or (element.tag, outer) == ("header", "page"):
+            zone[element] = outer = zone[element.parent]
+            is_header = element.tag == "header" or element.role == "banner" or _HEADER_NAME.search(element.names)
+            if element.tag in ("aside", "footer", "nav"):
                 zone[element] = "furniture"
-            else:
-                zone[element] = "content" if element.tag in ("article", "main") and outer == "page" else outer
-        return [n for n, line in enumerate(self._lines) if line.tag == "h1" and zone[line.element] != "furniture"]
+            elif is_header and outer != "furniture" and 2 * self._size(element) <= max(self._chars[-1], _STORY_CHARS):
+                opens_page = outer == "page" and self._chars[element.first_line] < _STORY_CHARS
+                zone[element] = "furniture" if opens_page else "header"
+            elif element.tag in ("article", "main", "section") and outer == "page":
+                zone[element] = "content"
+        return [zone[line.element] for line in self._lines]
 
     def _own_weight(self, element: Element) -> float:
         """The weight for an element's own tag, role and names."""
-        if element.tag == "form" and 2 * self._size(element) > max(self._chars[-1], 4 * LONG_LINE_CHARS):
+        if element.tag == "form" and 2 * self._size(element) > max(self._chars[-1], _STORY_CHARS):
             return DOUBTFUL
         if element.tag in _FURNITURE_TAGS or element.role in _FURNITURE_ROLES:
             return 0.0
-        if element.tag == "header" or element.role == "banner":
-            return _UNLIKELY
         weight = min(map(_name_weight, element.names.split()), default=1.0)
         return DOUBTFUL if weight < DOUBTFUL and self._belies_its_name(element) else weight
 
@@ -119,12 +139,11 @@ class Hints:
         if not element.lines:
             return False
         first = self._lines[element.first_line]
-        if first.tag in HEADINGS and element.tag in ("section", first.tag):
-            words = _words(element.names)
-            if not words & _FURNITURE_WORDS and words & _AMBIGUOUS_WORDS <= _words(first.text):
-                return True
+        is_section = first.tag in HEADINGS and element.tag in ("section", first.tag)
+        if is_section and any(_words(name) == _words(first.text) for name in element.names.split()):
+            return not _words(first.text) <= _FURNITURE_WORDS
         holds_titles = self._titles and self._titles[0] in element.lines and self._titles[-1] in element.lines
-        return bool(holds_titles) and 3 * self._size(element) > max(self._chars[-1], 6 * LONG_LINE_CHARS)
+        return bool(holds_titles) and 3 * self._size(element) > max(self._chars[-1], _STORY_CHARS)
 
     def _articles(self, elements: list[Element]) -> list[Element]:
         """The article elements that hold or follow a title, else such a main element, else those with most text."""
@@ -142,32 +161,38 @@ class Hints:
         for start, line in enumerate(self._lines):
             follows_text = start >= end and self._chars[start] >= LONG_LINE_CHARS
             if follows_text and line.tag in HEADINGS - {"h1"} and _AFTERWORD.fullmatch(line.text):
-                end, limit = start + 1, line.place[0].end_line
+                end, limit = start + 1, line.flow.end_line
                 while end < limit and not "h1" <= self._lines[end].tag <= line.tag:
                     end += 1
                 spans.append(slice(start, end))
         return spans
 
-    def _comments(self) -> list[slice]:
-        """Two or more elements side by side that each hold some text and a short line that signs it.
+    def _threads(self) -> list[slice]:
+        """Comments and teasers: two or more elements side by side that each hold some text and a line that marks it.
 
-        After the element that holds the title and a story, a bare name will do as a signature.
+        Within a story that must be a signature or the element an article of its own. After the element that holds the
+        title and the story, a bare name or a linked heading will do.
         """
         threads = defaultdict(list)
-        story = self._lines[self._titles[0]].place[0] if self._titles else self._page.elements[0]
-        story_end = story.end_line if self._size(story) > 6 * LONG_LINE_CHARS else len(self._lines)
+        story = self._lines[self._titles[0]].flow if self._titles else self._page.elements[0]
+        story_end = story.end_line if self._size(story) > _STORY_CHARS else len(self._lines)
         for element in self._page.elements:
-            if element.tag in ("article", "div", "li") and len(element.lines) > 1:
+            if element.tag in ("article", "div", "li") and element.end_line - 1 > element.first_line > story.first_line:
                 first, last = self._lines[element.first_line], self._lines[element.end_line - 1]
-                is_named = element.first_line >= story_end and first.tag == "div" and _NAME.fullmatch(first.text)
-                ends = (line.text for line in (first, last) if line.tag not in HEADINGS)
-                if element.first_line > story.first_line and (is_named or any(map(_SIGNATURE.fullmatch, ends))):
+                is_signed = any(_SIGNATURE.fullmatch(line.text) for line in (first, last) if line.tag not in HEADINGS)
+                is_nested = element.tag == story.tag == "article" and first.tag not in HEADINGS
+                is_teaser = first.tag in HEADINGS and first.is_links
+                is_named = is_teaser or (first.tag == "div" and _NAME.fullmatch(first.text))
+                if is_signed or is_nested or (is_named and element.first_line >= story_end):
                     threads[element.parent].append(_span(element))
         return [span for thread in threads.values() if len(thread) > 1 for span in thread]
 
-    def _notices(self) -> list[slice]:
-        outside = np.flatnonzero(~self.in_article).tolist()
-        return [slice(number, number + 1) for number in outside if _NOTICE.match(self._lines[number].text)]
+    def _notices(self) -> list[int]:
+        return [
+            number
+            for number, (line, is_inside) in enumerate(zip(self._lines, self.in_article))
+            if line.text in ("Advertisement", "ADVERTISEMENT") or (not is_inside and _NOTICE.match(line.text))
+        ]
 
     def _appendage(self) -> list[slice]:
         """An element without a heading that comes straight after a complete article, if neither has a name.
@@ -176,8 +201,8 @@ class Hints:
         """
         if len(self._titles) != 1 or self.in_article.any():
             return []
-        article = self._lines[self._titles[0]].place[0]
-        own = [line for line in self._lines[_span(article)] if line.place[0] is article]
+        article = self._lines[self._titles[0]].flow
+        own = [line for line in self._lines[_span(article)] if line.flow is article]
         n_headings = sum(line.tag in HEADINGS for line in own)
         if article.names or n_headings < 2 or sum(line.own_chars >= LONG_LINE_CHARS for line in own) < 3:
             return []

@@ -20,7 +20,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# The open blocks that a start tag ends, besides a paragraph.
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS_OPEN = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS}
 
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LINK_SEPARATORS = " \t\r\n|·•»›/-"
@@ -72,10 +74,16 @@ class Line:
         return self.own_chars < min(self.link_chars, _LINK_LABEL_CHARS)
 
     @property
-    def place(self) -> tuple[Element, str]:
-        """The element in whose flow of text the line stands, and as what: its unit's tag, or none for bare text."""
+    def flow(self) -> Element:
+        """The element of whose running text the line is part."""
         block = self.element.block
-        return (block.unit.outer_block, block.unit.tag) if block.unit else (block, "")
+        return block.unit.outer_block if block.unit else block
+
+    @property
+    def unit_tag(self) -> str:
+        """As what the line stands in its flow, or nothing for text that stands there bare."""
+        unit = self.element.block.unit
+        return unit.tag if unit else ""
 
 
 class Page(HTMLParser):
@@ -105,7 +113,7 @@ class Page(HTMLParser):
             self._end_line()
         if tag in _BLOCKS:
             block = self._open[-1].block
-            if block.tag == "p" or block.tag in _ENDS_SIBLING.get(tag, ()):
+            if block.tag == "p" or block.tag in _ENDS_OPEN.get(tag, ()):
                 self._close(block.tag)
         elif tag == "a":
             self._close("a")

@@ -60,25 +60,29 @@ def _high_lines(lines: list[Line], hints: Hints, sigma: float) -> np.ndarray:
 
 def _frame(first: Line, last: Line) -> range:
     """The lines of the smallest element in which both lines stand."""
-    element, other = first.place[0], last.place[0]
+    element, other = first.flow, last.flow
     while element.first_line > other.first_line or element.end_line < other.end_line:
         element = element.parent
     return element.lines
 
 
 def _cores(lines: list[Line], hints: Hints, is_high: np.ndarray) -> set[int]:
-    """The long lines of the high regions, less a lone box of bare text that leans on either end of the content."""
+    """The long lines of the high regions, less a notice or footer that is high only because it leans on one."""
     high = [number for number in np.flatnonzero(is_high).tolist() if not lines[number].is_links]
     least_chars = min(LONG_LINE_CHARS, max((lines[number].own_chars for number in high), default=0) / 2)
     cores = [number for number in high if lines[number].own_chars >= least_chars]
-    in_flow = Counter(lines[number].place[0] for number in cores)
-    in_flow.update(line.place[0] for line in lines if line.tag in HEADINGS)
+    in_flow = Counter(lines[number].flow for number in cores)
+    in_flow.update(line.flow for line in lines if line.tag in HEADINGS)
 
-    def is_box(number: int) -> bool:
-        line = lines[number]
-        return line.tag not in _TEXT_TAGS and in_flow[line.place[0]] == 1 and not hints.in_article[number]
+    def leans(number: int, neighbour: int) -> bool:
+        line, gap = lines[number], lines[min(number, neighbour) : max(number, neighbour)]
+        if in_flow[line.flow] > 1 or hints.in_article[number] or any(other.is_links for other in gap):
+            return False
+        has_links = neighbour not in line.flow.lines and any(lines[other].is_links for other in line.flow.lines)
+        return has_links or line.tag not in _TEXT_TAGS
 
-    return set(cores) - set(filter(is_box, (cores[0], cores[-1]) if len(cores) > 2 else ()))
+    ends = (cores[:2], cores[:-3:-1]) if len(cores) > 2 else ()
+    return set(cores) - {number for number, neighbour in ends if leans(number, neighbour)}
 
 
 def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
@@ -87,44 +91,48 @@ def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
     A lesser line belongs if it is in the same article element, or is text in the same flow as a long line. Where that
     flow is the whole page, or for text in other elements between long lines, no links or furniture may separate them.
     """
-    places = {lines[number].place for number in cores}
-    flows = {element for element, _ in places}
+    flows = {lines[number].flow for number in cores}
+    looks = {(lines[number].flow, lines[number].unit_tag, lines[number].tag) for number in cores}
     is_trusted = hints.weights >= min(DOUBTFUL, hints.weights[list(cores)].min())
     in_article = hints.in_article & hints.in_article[list(cores)].any()
 
     def is_text(number: int) -> bool:
         line = lines[number]
-        if line.tag in HEADINGS and in_article[number] and (header := line.element.block.parent).tag == "header":
-            return number in cores or is_trusted[header.end_line : header.end_line + 1].any()
         return is_trusted[number] and (not line.is_links or line.tag in HEADINGS or line.tag == "p")
 
     def belongs(number: int, frame: range, between: range) -> bool:
         line = lines[number]
-        flow, kind = line.place
         if number in cores or in_article[number]:
             return True
         if line.is_links and line.tag == "p":
-            return number in between and flow in flows
-        if flow in flows and (kind in _TEXT_TAGS or line.place in places):
-            return number in frame or len(flow.lines) < len(lines)
-        return number in frame and line.tag in _TEXT_TAGS and (len(frame) < len(lines) or number in between)
+            return number in between and line.flow in flows
+        is_like_core = (line.flow, line.unit_tag, line.tag) in looks
+        if is_like_core or (line.flow in flows and line.unit_tag in _TEXT_TAGS):
+            return number in frame or len(line.flow.lines) < len(lines)
+        is_enclosed = number in between or (line.tag in HEADINGS and number + 1 in cores)
+        return number in frame and line.tag in _TEXT_TAGS and (is_enclosed or len(frame) < len(lines))
 
     content = []
     for run in (list(numbers) for is_run, numbers in groupby(range(len(lines)), is_text) if is_run):
         own = [number for number in run if number in cores]
         reach = (_frame(lines[own[0]], lines[own[-1]]), range(own[0], own[-1])) if own else (range(0), range(0))
         content += (number for number in run if belongs(number, *reach))
+    # A last heading that has lost all that stood under it was the heading of furniture.
+    while lines[last := content[-1]].tag in HEADINGS and last not in cores and last + 1 in lines[last].flow.lines:
+        content.pop()
     return content
 
 
-def _title(lines: list[Line], hints: Hints, first: int) -> list[int]:
-    """The heading just before the content, unless a menu lies between them or the content has a title of its own."""
-    for number in reversed(range(first)[-_TITLE_REACH:]):
-        line = lines[number]
-        if line.tag in HEADINGS and hints.weights[number]:
-            outranks = line.tag < lines[first].tag and line.element.block.parent.tag != "header" and not line.is_links
-            return [number] if lines[first].tag not in HEADINGS or outranks else []
-        if not hints.weights[number] or not 0 < line.own_chars < LONG_LINE_CHARS:
+def _title(lines: list[Line], hints: Hints, content: list[int]) -> list[int]:
+    """The heading just before the content, unless a menu lies between them or it seems to be the name of the site."""
+    tags = [lines[number].tag for number in content]
+    has_title = tags[0] in HEADINGS and (tags.count(tags[0]) == 1 or hints.in_article[content[0]])
+    for number in reversed(range(content[0])[-_TITLE_REACH:]):
+        line, weight = lines[number], hints.weights[number]
+        if line.tag in HEADINGS and weight:
+            outranks = line.tag < tags[0] and weight >= DOUBTFUL and not line.is_links
+            return [number] if outranks or not has_title else []
+        if not weight or not 0 < line.own_chars < LONG_LINE_CHARS:
             break
     return []
 
@@ -138,7 +146,7 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     if not (cores := _cores(lines, hints, _high_lines(lines, hints, sigma))):
         return ""
     content = _settled(lines, hints, cores)
-    return "\n\n".join(lines[number].text for number in _title(lines, hints, content[0]) + content)
+    return "\n\n".join(lines[number].text for number in _title(lines, hints, content) + content)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = SIGMA) -> DataFrame:
