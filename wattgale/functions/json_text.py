@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
+    FractionalType,
     IntegralType,
     MapType,
     NullType,
@@ -62,8 +63,8 @@ def _typed(value: str, kind: DataType, depth: int = 0) -> str:
             return f"if({found} = 'STRING', string({value}), NULL)"
         case IntegralType():
             return f"if({found} = 'BIGINT', try_cast({value} AS {kind.simpleString()}), NULL)"
-        case DoubleType():
-            return f"if({found} IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
+        case FractionalType():
+            return f"if({found} IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS {kind.simpleString()}))"
         case VarcharType():
             number = _typed(value, DoubleType())
             digits = f"if({finite(number)}, format_number({number}, '{_PLAIN_DIGITS}'), NULL)"

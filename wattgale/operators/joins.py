@@ -20,11 +20,9 @@ def row_count(table: DataFrame) -> int:
 def broadcast_if_small(side: DataFrame, max_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if it has few enough rows, so that the fact is not shuffled for the join.
 
-    Spark's own choice goes by compressed size, which says little about repetitive tables, so the side is counted
-    until it passes the limit, unless the caller has just counted its `rows`. A side with too many is sort-merge joined,
-    and adaptive execution splits the hot keys. Sides should be stored tables, or cheap to derive from them.
+    Spark's own choice goes by compressed size, which says little about repetitive tables, so the side is counted,
+    unless the caller knows a bound on its `rows`. A side with too many is sort-merge joined, and adaptive execution
+    splits the hot keys. Sides should be stored tables, or cheap to derive from them.
     """
     limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    if rows is None:
-        rows = side.coalesce(1).limit(limit + 1).count()
-    return side.hint("broadcast" if rows <= limit else "merge")
+    return side.hint("broadcast" if (side.count() if rows is None else rows) <= limit else "merge")

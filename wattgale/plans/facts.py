@@ -100,7 +100,7 @@ class FeedFacts(Facts):
     """The facts of the downloads in `windows`, computed from the input tables each time they are read.
 
     The windows are written out first, and their `extents` are measured on the way. Parsed documents are written out
-    only for a caller that reads the facts together `with_failures`, or that has all tables `prepared`.
+    only where they are read twice: for capacity, `with_failures`, or when all tables are `prepared`.
     """
 
     def __init__(self, tables: Tables, windows: DataFrame, zone: str = LOCAL_ZONE, with_failures: bool = False):
@@ -200,7 +200,7 @@ class FeedFacts(Facts):
             case "generation":
                 return conform.generation(self.records("megawatts"), self.zone)
             case "capacity":
-                return capacity.capacity_fact(self._fact_documents("capacity").where("reason IS NULL"))
+                return capacity.capacity_fact(self.documents("capacity").where("reason IS NULL"))
             case "pending":
                 return self.failures(*FALLIBLE_SOURCES)
         raise KeyError(name)

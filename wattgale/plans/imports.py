@@ -17,6 +17,7 @@ from wattgale.sources import archive, hazard_files
 from wattgale.sources.storage import SnapshotTable, empty_table, materialise, scratch_scope
 from wattgale.sources.tables import SCHEMAS, Tables, arrivals_in, columns, snapshot_in
 
+_MAX_BROADCAST_FILES = 1_000_000
 _FILES_SCHEMA = (
     "file_id BIGINT, grid_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, source STRING, window_start DATE, "
     "window_end DATE, status STRING"
@@ -79,7 +80,7 @@ class ArchiveImport:
             if not count and self._arrivals.current():
                 return empty_table(self.spark, _FILES_SCHEMA)
             bodies = self._modified_since(files, since).select("file_id", "body")
-            wanted = broadcast_if_small(due.where("is_wanted"), rows=count)
+            wanted = broadcast_if_small(due.where("is_wanted"), _MAX_BROADCAST_FILES, count)
             opened = (bodies if since else bodies.limit(0)).join(wanted, "file_id")
             return self._append(materialise(archive.parse_files(opened), "parsed-files"), due.where("NOT is_wanted"))
 

@@ -8,7 +8,7 @@ from wattgale.functions.json_text import NUMERAL, UNREAD, read_json
 # Capacity records are read as maps, because their keys change between editions.
 _RECORDS = f"ARRAY<MAP<STRING, {NUMERAL}>>"
 _INTENSITY = "intensity: STRUCT<forecast: INT, actual: INT, index: STRING>"
-_MIX = f"generationmix: ARRAY<STRUCT<fuel: STRING, perc: {NUMERAL}>>"
+_MIX = "generationmix: ARRAY<STRUCT<fuel: STRING, perc: DECIMAL(4,1)>>"
 _SCHEMAS = {
     "national": f"data ARRAY<STRUCT<`from`: STRING, {_INTENSITY}>>",
     "generation": f"data ARRAY<STRUCT<`from`: STRING, {_MIX}>>",
