@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            # The jobs are too short for the optimising compiler to pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "8g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",

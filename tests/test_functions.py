@@ -9,7 +9,7 @@ import pytest
 from tests.support import at, day, frame, rows_of
 from wattgale.functions import numbers, projection, timekeys
 from wattgale.functions.columns import literal
-from wattgale.operators.quantiles import exact_quantile
+from wattgale.operators.quantiles import exact_quantile, exact_quantiles
 
 
 def apply(spark, kind, values, expression) -> list:
@@ -104,6 +104,15 @@ def test_exact_quantile_agrees_with_sorting_each_group(spark, q):
     assert [cut for _, cut in found] == pytest.approx([np.quantile(values, q) for values in groups], rel=1e-12, abs=0)
 
 
+def test_several_quantiles_of_groups_with_a_null_key_and_a_common_value(spark):
+    random, qs = np.random.default_rng(2), [0, 0.3, 0.5, 0.995, 1]
+    groups = {None: random.pareto(1.2, 9_000) * (random.random(9_000) > 0.4), 1: random.normal(5, 1e-4, 500), 2: [7.0]}
+    table = frame(spark, "grp INT, value DOUBLE", [(key, value) for key, values in groups.items() for value in values])
+    assert rows_of(exact_quantiles(table, ["grp"], "value", qs, "cut", n_groups=3)) == [
+        (key, q, pytest.approx(np.quantile(values, q), rel=1e-12)) for key, values in groups.items() for q in qs
+    ]
+
+
 def test_projection_matches_the_published_worked_example(spark):
     degrees = (52 + 39 / 60 + 27.2531 / 3600, 1 + 43 / 60 + 4.5177 / 3600)
     [position] = rows_of(projection.transverse_mercator(frame(spark, "grid_lat DOUBLE, grid_lon DOUBLE", [degrees])))

@@ -3,36 +3,65 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattgale.functions.columns import aggregates
+from wattgale.functions.columns import aggregates, literal, with_columns
+from wattgale.operators.joins import broadcast_if_small
 
 # Slices per factor of e. They are about 0.01% of a value wide, so gusts up to 100 m/s fall into under 40,000 of them.
 _SLICES = 8192
 
 
-def exact_quantile(rows: DataFrame, by: Sequence[str], column: str, q: float, name: str) -> DataFrame:
-    """Per group, the q quantile of a finite column, interpolated linearly at position (n - 1) * q.
+def _sliced(rows: DataFrame, column: str, slices: int) -> DataFrame:
+    return with_columns(rows, slice=f"coalesce(floor(signum({column}) * log1p(abs({column})) * {slices}), 0)")
 
-    The built-in `percentile` gathers each group's distinct values in one task. Here equal values are counted first,
-    a histogram of narrow slices then shows which one or two slices hold the wanted position, and only the distinct
-    values in those are put in order.
-    """
+
+def _wanted_slices(values: DataFrame, by: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """For each group and `q`, the one or two slices that hold its `position`, and how many values lie `below` each."""
     group = f"PARTITION BY {', '.join(by)}"
-    values = rows.dropna(subset=[*by, column]).groupBy(*by, column).agg(*aggregates(copies="count(*)"))
-    values = values.selectExpr("*", f"coalesce(floor(signum({column}) * log1p(abs({column})) * {_SLICES}), 0) AS slice")
     slices = values.groupBy(*by, "slice").agg(*aggregates(size="sum(copies)"))
-    wanted = slices.selectExpr(
-        "*",
-        f"sum(size) OVER ({group} ORDER BY slice) - size AS below",
-        f"(sum(size) OVER ({group}) - 1) * double({q}) AS position",
-    ).where("below <= ceil(position) AND below + size > floor(position)")
-    ranked = values.join(wanted, [*by, "slice"]).selectExpr(
-        "*", f"min(below) OVER ({group}) + sum(copies) OVER ({group} ORDER BY {column}) AS at_or_below"
-    )
-    neighbours = ranked.groupBy(*by, "position").agg(
+    below, total = f"sum(size) OVER ({group} ORDER BY slice) - size", f"sum(size) OVER ({group})"
+    asked = with_columns(with_columns(slices, below=below, total=total), q=f"explode({literal(map(float, qs))})")
+    placed = with_columns(asked, position="(total - 1) * q")
+    return placed.where("below <= ceil(position) AND below + size > floor(position)")
+
+
+def _interpolated(values: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+    """The quantiles, from the distinct values in their wanted slices and the `copies` of those."""
+    group = f"PARTITION BY {', '.join(by)}, q"
+    at_or_below = f"min(below) OVER ({group}) + sum(copies) OVER ({group} ORDER BY {column})"
+    neighbours = with_columns(values, at_or_below=at_or_below).groupBy(*by, "q", "position").agg(
         *aggregates(
             low=f"min({column}) FILTER (WHERE at_or_below > floor(position))",
             high=f"min({column}) FILTER (WHERE at_or_below > ceil(position))",
         )
     )
-    return neighbours.selectExpr(*by, f"low + (position - floor(position)) * (high - low) AS {name}")
+    return neighbours.selectExpr(*by, "q", f"low + (position - floor(position)) * (high - low) AS {name}")
+
+
+def exact_quantile(rows: DataFrame, by: Sequence[str], column: str, q: float, name: str) -> DataFrame:
+    """Per group, the q quantile of a finite column, interpolated linearly at position (n - 1) * q.
+
+    The built-in `percentile` gathers each group's distinct values in one task. Here equal values are counted first,
+    a histogram of narrow slices then shows which one or two slices hold the wanted position, and only the distinct
+    values in those are put in order.
+    """
+    values = rows.dropna(subset=[*by, column]).groupBy(*by, column).agg(*aggregates(copies="count(*)"))
+    values = _sliced(values, column, _SLICES)
+    return _interpolated(values.join(_wanted_slices(values, by, [q]), [*by, "slice"]), by, column, name).drop("q")
+
+
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], column: str, qs: Sequence[float], name: str, n_groups: int, slices: int = 64
+) -> DataFrame:
+    """As `exact_quantile` with a row for each `q`, where keys may be null, but values never are and are seldom equal.
+
+    Counting equal values would then shuffle them all. Instead the rows of at most `n_groups` groups are read twice:
+    for the histogram, and for the values in the wanted slices.
+    """
+    values = with_columns(_sliced(rows, column, slices), copies="1L")
+    wanted = _wanted_slices(values, by, qs).withColumnsRenamed({key: f"wanted_{key}" for key in (*by, "slice")})
+    is_wanted = F.expr(" AND ".join(f"{key} <=> wanted_{key}" for key in (*by, "slice")))
+    near = values.join(broadcast_if_small(wanted, rows=2 * len(qs) * n_groups), is_wanted)
+    near = near.groupBy(*by, "q", "position", "below", column)
+    return _interpolated(near.agg(*aggregates(copies="count(*)")), by, column, name)

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattgale.domain import PERILS
-from wattgale.functions.columns import aggregates, literal, with_columns
+from wattgale.functions.columns import aggregates, lookup, with_columns
 from wattgale.functions.kernels import sample_annual_losses
 from wattgale.functions.numbers import sorted_quantile
+from wattgale.operators.quantiles import exact_quantiles
 
 RETURN_PERIODS = (2, 5, 10, 20, 50, 100, 200, 500)
 
@@ -75,9 +76,16 @@ def level(curve: str, return_years: str | int) -> str:
     return sorted_quantile(curve, f"1 - 1 / {return_years}")
 
 
-def return_levels(curves: DataFrame, keys: Sequence[str], periods: Sequence[int] = RETURN_PERIODS) -> DataFrame:
-    """The `level` of each peril and of the total at each return period. Levels do not add across perils."""
-    listed = with_columns(curves, return_years=f"explode({literal(periods)})")
-    levels = ", ".join(f"'{name}', {level(name, 'return_years')}" for name in (*PERILS, "total"))
-    long = listed.selectExpr("*", f"explode(map({levels})) AS (peril, level)")
-    return long.select(*keys, "peril", "return_years", "level")
+def return_levels(
+    year_losses: DataFrame, keys: Sequence[str], n_groups: int, periods: Sequence[int] = RETURN_PERIODS
+) -> DataFrame:
+    """The `level` of each peril and of the total at each return period, for at most `n_groups` values of `keys`.
+
+    Levels do not add across perils. Only the years that lie close to a level are shuffled.
+    """
+    kinds, chances = (*PERILS, "total"), {1 - 1 / years: years for years in periods}
+    losses = f"posexplode(array({', '.join(f'{kind}_loss' for kind in kinds)})) AS (kind, loss)"
+    long = year_losses.selectExpr(*keys, losses)
+    levels = exact_quantiles(long, [*keys, "kind"], "loss", list(chances), "level", len(kinds) * n_groups)
+    peril, return_years = lookup("kind", dict(enumerate(kinds))), lookup("q", chances)
+    return levels.selectExpr(*keys, f"{peril} AS peril", f"{return_years} AS return_years", "level")

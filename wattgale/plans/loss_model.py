@@ -118,9 +118,12 @@ class LossModel:
         return self.region_models.unionByName(self.portfolio_models)
 
     def sample(self, models: DataFrame) -> DataFrame:
-        """The year-loss table of each scope. A null adds nothing to a hash, so the portfolio's stream is the seed's."""
+        """The year-loss table of each scope."""
+        return self._sample_fitted(severity.with_tails(models, self.settings))
+
+    def _sample_fitted(self, fitted: DataFrame) -> DataFrame:
+        # A null adds nothing to a hash, so the portfolio's stream is the seed's.
         stream = f"xxhash64({self.settings.seed}, region_id)"
-        fitted = severity.with_tails(models, self.settings)
         return year_losses.sample_years(fitted, SCOPE, self.settings.sampled_years, stream)
 
     def curves(self, models: DataFrame) -> DataFrame:
@@ -129,7 +132,8 @@ class LossModel:
 
     def return_levels(self, models: DataFrame) -> DataFrame:
         """The losses that each scope exceeds once in 2 to 500 years."""
-        return year_losses.return_levels(self.curves(models), SCOPE)
+        fitted = materialise(severity.with_tails(models, self.settings), "fitted-models")
+        return year_losses.return_levels(self._sample_fitted(fitted), SCOPE, n_groups=fitted.count())
 
     @shared
     def region_risk(self) -> DataFrame:
