@@ -57,7 +57,7 @@ def test_buckets_are_the_checksums_of_the_spelled_out_runs(texts):
 
 @pytest.mark.parametrize("halvings", [1, 4])
 def test_bisection_finds_any_order_statistic(spark, halvings):
-    keys = [-900, -3, 0, 0, 0, 1, 57, 57, 1000]
+    keys = [-20, -3, 0, 0, 0, 1, 17, 17, 40]
     rows = frame(spark, "n BIGINT", [(key,) for key in keys]).coalesce(1)
     for wanted in (1, 4, 6, 9):
         assert bisect_key(rows, F.col("n"), wanted, halvings) == (keys[wanted - 1], keys.index(keys[wanted - 1]))

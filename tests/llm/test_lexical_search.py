@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -78,12 +79,15 @@ def test_many_shards_with_a_crowd_of_copies_match_brute_force(spark):
     assert rows_of(found) == brute_force(docs, items)
 
 
-def test_an_index_of_all_terms_serves_later_queries_in_batches(spark):
+def test_a_saved_index_of_all_terms_serves_later_queries_in_batches(spark, tmp_path):
     docs = [(seed, prose(seed, 50)) for seed in range(150)]
     items = [(seed, prose(-seed, 8) + " unknown") for seed in range(12)]
-    index = LexicalIndex.build(documents(spark, docs), scoring=Bm25(12, 75), layout=SMALL)
+    LexicalIndex.build(documents(spark, docs), scoring=Bm25(12, 75), layout=SMALL).save(str(tmp_path))
+    index = LexicalIndex.open(spark, str(tmp_path))
     assert index.shards.count() > 1
     assert rows_of(index.search(benchmark(spark, items), k=3, batch_terms=40)) == brute_force(docs, items, 3, 12, 75)
+    with pytest.raises(ValueError, match="not built for the term 'unknown'"):
+        replace(index, has_all_terms=False).search(benchmark(spark, [(0, "ta unknown")]))
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):

@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -152,10 +152,11 @@ def _ranked(shards: DataFrame, queries: DataFrame, k: int, answer: Callable) ->
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The `lexicon` of terms with their weights, and the `shards` of all documents. Both are stored tables."""
+    """The stored `shards` of all documents and a `lexicon` of weighted terms, which need not be all of theirs."""
 
     lexicon: DataFrame
     shards: DataFrame
+    has_all_terms: bool
 
     @classmethod
     def build(
@@ -196,7 +197,19 @@ class LexicalIndex:
             lambda own: _shard_row(own, scoring, (n_documents, n_terms), layout.block_size),
             from_arrow_schema(pa.schema(_SHARD_TYPES)),
         )
-        return cls(lexicon, store(shards, "shards", _LARGE_ROWS))
+        return cls(lexicon, store(shards, "shards", _LARGE_ROWS), vocabulary is None)
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond the session, in a new folder."""
+        self.shards.write.options(**_LARGE_ROWS).parquet(f"{folder}/shards")
+        self.lexicon.write.parquet(f"{folder}/lexicon")
+        self.lexicon.sparkSession.sql(f"SELECT {self.has_all_terms} AS has_all_terms").write.parquet(f"{folder}/about")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
+        """An index that was saved. One whose saving stopped half way is an error."""
+        lexicon, shards, about = (spark.read.parquet(f"{folder}/{name}") for name in ("lexicon", "shards", "about"))
+        return cls(lexicon, shards, about.first().has_all_terms)
 
     def search(
         self,
@@ -209,12 +222,14 @@ class LexicalIndex:
         """Each query's `k` best documents with a score above 0: its `item_id`, a `rank` from 1, `doc_id` and `score`.
 
         A term counts once in a query, and rows with the same id, null included, are one query with all their terms.
-        Of equal scores the smaller `doc_id` ranks first and a null one last. A query without terms has no results. A
-        term that is not in the lexicon matches nothing.
+        Of equal scores the smaller `doc_id` ranks first and a null one last. A query without terms has no results.
+        It is an error to ask for a term outside the vocabulary that the index was built for.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         terms = term_counts(queries.select(id_col, text_col).toDF("item_id", "text"), "text").select("item_id", "term")
+        if not self.has_all_terms and (unknown := terms.join(self.lexicon, "term", "left_anti").first()):
+            raise ValueError(f"the index was not built for the term {unknown.term.decode()!r}")
         known = self.lexicon.where((F.col("weight") > 0) & (F.col("term_id") != _ALL_DOCUMENTS))
         vectors = terms.distinct().join(known, "term").groupBy("item_id")
         vectors = vectors.agg(F.collect_list(F.struct("term_id", "weight")).alias("terms"))
