@@ -99,6 +99,11 @@ LAYOUTS = {
     "a sidebar in a wrapper named after it": (
         f"{PARTS[0]}<div class='sidebar-right'><div>{''.join(PARTS[1:])}</div><div id='sidebar'>{CHATTER}</div></div>"
     ),
+    "a section about adverts": (
+        f"<article>{''.join(PARTS[:3])}<section class='ad-spending'>{''.join(PARTS[3:])}</section>"
+        f"<section class='wide related-posts'><h2>Read on</h2>{CHATTER}</section></article>"
+    ),
+    "bare lead under the title": f"{LINKS}{PARTS[0]}<div><div>{BLOCKS[1]}</div><div>{''.join(PARTS[2:])}</div></div>",
     "footer in the next table row": f"<table><tr><td>{LINKS}<td><font>{'<br><br>'.join(BLOCKS)}<tr><td>Webmaster",
 }
 

@@ -70,6 +70,11 @@ def _name_weight(name: str) -> float:
     return DOUBTFUL if words & _AMBIGUOUS_WORDS else 1.0
 
 
+def _names_topic(name: str, heading: str) -> bool:
+    """Whether a name has a word that is not for furniture, or is ambiguous and repeated by the heading."""
+    return bool(_words(name) - _LAYOUT_WORDS - _FURNITURE_WORDS - (_AMBIGUOUS_WORDS - _words(heading)))
+
+
 def _nested(outer: float, own: float) -> float:
     """Furniture within furniture is less likely still, whereas doubts do not add up."""
     return outer * own if own < DOUBTFUL else min(outer, own)
@@ -135,13 +140,13 @@ class Hints:
         return DOUBTFUL if weight < DOUBTFUL and self._belies_its_name(element) else weight
 
     def _belies_its_name(self, element: Element) -> bool:
-        """Whether it wraps the title and much of the text, or is a section that is named after its heading."""
+        """Whether it wraps the title and much of the text, or is a section that is named after its topic."""
         if not element.lines:
             return False
-        first = self._lines[element.first_line]
+        first, names = self._lines[element.first_line], element.names.split()
         is_section = first.tag in HEADINGS and element.tag in ("section", first.tag)
-        if is_section and any(_words(name) == _words(first.text) for name in element.names.split()):
-            return not _words(first.text) <= _FURNITURE_WORDS
+        if is_section and all(_names_topic(name, first.text) for name in names if _name_weight(name) < DOUBTFUL):
+            return True
         holds_titles = self._titles and self._titles[0] in element.lines and self._titles[-1] in element.lines
         return bool(holds_titles) and 3 * self._size(element) > max(self._chars[-1], _STORY_CHARS)
 

@@ -6,7 +6,7 @@ elements hold them. Smoothing blurs where a region ends, so its edges are then s
 """
 
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ def _cores(lines: list[Line], hints: Hints, is_high: np.ndarray) -> set[int]:
     least_chars = min(LONG_LINE_CHARS, max((lines[number].own_chars for number in high), default=0) / 2)
     cores = [number for number in high if lines[number].own_chars >= least_chars]
     in_flow = Counter(lines[number].flow for number in cores)
-    in_flow.update(line.flow for line in lines if line.tag in HEADINGS)
+    in_flow.update(line.flow for pair in pairwise(lines) if pair[0].tag in HEADINGS for line in pair)
 
     def leans(number: int, neighbour: int) -> bool:
         line, gap = lines[number], lines[min(number, neighbour) : max(number, neighbour)]
