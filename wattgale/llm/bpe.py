@@ -7,6 +7,7 @@ because their results depend on the Unicode tables that it was built with.
 import json
 import re
 from collections.abc import Iterator, Mapping
+from copy import copy
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 from wattgale.llm.frames import with_fields
 from wattgale.llm.tasks import PerWorker, map_texts, offsets_of, runs
 from wattgale.llm.tokenizing import TokenizerFile, batch_encoder
+from wattgale.llm.word_cache import SLOT_BITS
 
 _ABSORBED = -1
 _IDS_PER_SLICE = 2**18
@@ -73,7 +75,7 @@ def _require_supported(spec: dict) -> None:
 class _Codec:
     """The tables of one tokenizer file, as a worker holds them."""
 
-    def __init__(self, content: bytes, is_wordwise: bool):
+    def __init__(self, content: bytes, is_wordwise: bool, cache_bits: int = SLOT_BITS):
         spec = json.loads(content)
         self._vocabulary = vocabulary = spec["model"]["vocab"]
         self._word_end = spec["model"].get("end_of_word_suffix") or ""
@@ -85,7 +87,8 @@ class _Codec:
 
         steps = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {"vocab": {}, "merges": []}}))
         self._normaliser, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self.encode = batch_encoder(self._encode, is_wordwise)
+        # Through a copy, since a cycle would keep the word cache in a worker long after its job.
+        self.encode = batch_encoder(copy(self)._encode, is_wordwise, cache_bits)
 
         self._is_byte_level = bool(spec["decoder"])
         byte_of = _byte_of_letter() if self._is_byte_level else {}
@@ -128,12 +131,14 @@ class BytePairTokenizer:
     No special tokens are added, but their strings inside a text become their ids. Nothing is truncated or padded,
     however long a text is. Every method maps each row alone, so repeated rows give repeated results and an empty
     table stays empty. Input columns with the name of an output are replaced.
+
+    Each worker remembers the ids of `2**cache_bits` words, at 64 bytes each. That trades memory for time only.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str):
+    def __init__(self, spark: SparkSession, tokenizer_path: str, cache_bits: int = SLOT_BITS):
         file = TokenizerFile(tokenizer_path)
         _require_supported(json.loads(file.content))
-        self._codec = PerWorker(spark, _Codec, file.content, file.is_wordwise)
+        self._codec = PerWorker(spark, _Codec, file.content, file.is_wordwise, cache_bits)
 
     def encode(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add `ids`. A null or empty text has none."""

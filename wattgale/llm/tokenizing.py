@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wattgale.llm.tasks import PerWorker
-from wattgale.llm.word_cache import IDS_TYPE, TRAILING_MARKS, WordCache
+from wattgale.llm.word_cache import IDS_TYPE, SLOT_BITS, TRAILING_MARKS, WordCache
 
 MAX_FILE_BYTES = 2**26
 
@@ -76,10 +76,12 @@ class TokenizerFile:
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
 
-def batch_encoder(encode: Callable[[str], list[int]], is_wordwise: bool) -> Callable[[pa.Array], pa.ListArray]:
+def batch_encoder(
+    encode: Callable[[str], list[int]], is_wordwise: bool, cache_bits: int = SLOT_BITS
+) -> Callable[[pa.Array], pa.ListArray]:
     """An encoder of single texts as one of Arrow arrays, which remembers words if the tokenizer allows it."""
     if is_wordwise:
-        return WordCache(encode)
+        return WordCache(encode, cache_bits)
     return lambda texts: pa.array([encode(text) for text in texts.to_pylist()], IDS_TYPE)
 
 

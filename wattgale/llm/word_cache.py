@@ -13,6 +13,9 @@ IDS_TYPE = pa.list_(pa.int32())
 # A text is cut before these marks where they follow a letter, so that "word" and "word," share an entry.
 TRAILING_MARKS = ".,;:!?)#$%&*"
 
+# A table of 128 MiB.
+SLOT_BITS = 21
+
 _KEY_BYTES = 24
 _KEY_COLUMNS = _KEY_BYTES // 4
 _IDS_PER_SLOT = 10
@@ -48,7 +51,7 @@ class WordCache:
     piece that was there. Slots hold the piece itself, so a hit is never a mere collision. Long pieces are not kept.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], slot_bits: int = 21):
+    def __init__(self, encode: Callable[[str], list[int]], slot_bits: int = SLOT_BITS):
         self._encode, self._slot_bits = encode, slot_bits
         self._slots = np.zeros((2**slot_bits, _KEY_COLUMNS + _IDS_PER_SLOT), np.int32)
 
