@@ -22,6 +22,8 @@ from wattgale.sources.storage import materialise_result
 
 # A document with more of its words in benchmark passages is taken for a copy of the benchmark, and goes altogether.
 MAX_CONTAMINATED_SHARE = 0.5
+# The join leaves the executors' heaps fully grown, so the workers that encode get a word cache of only 32 MiB.
+WORD_CACHE_BITS = 19
 
 
 def _revised(docs: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -69,7 +71,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id` and token `ids`, with their count, their digest and that of their decoding. Null has none."""
-    tokenizer = BytePairTokenizer(spark, tokenizer_path(WORD_TOKENIZER))
+    tokenizer = BytePairTokenizer(spark, tokenizer_path(WORD_TOKENIZER), WORD_CACHE_BITS)
     return tokenizer.round_trip(docs).select("doc_id", "ids", *token_digests())
 
 
