@@ -18,6 +18,9 @@ from wattgale.llm.segment_index import SegmentIndex
 from wattgale.llm.verification import BLOCK_BYTES, Verifier
 from wattgale.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
+# A row key takes about twice the room of a narrow row.
+MAX_BROADCAST_KEYS = MAX_BROADCAST_ROWS // 2
+
 
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a Jaccard similarity of at least `percent` / 100.
@@ -39,7 +42,7 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
         block_bytes: int = BLOCK_BYTES,
-        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+        max_broadcast_rows: int = MAX_BROADCAST_KEYS,
     ):
         if not 50 <= percent <= 100 or width < 1:
             raise ValueError("percent must be from 50 to 100, and width at least 1")

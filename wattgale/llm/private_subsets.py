@@ -18,7 +18,7 @@ from wattgale.llm.frames import shuffle_partitions
 from wattgale.llm.shingles import segment_entries
 from wattgale.llm.tasks import SLICE_BYTES, offsets_of, runs
 
-BLOCK_SUBSETS = 2**21
+BLOCK_SUBSETS = 2**20
 
 # An entry is the low bits of a signature, followed by its owner: twice the text's number in its block, plus one for the
 # band below. The high bits of the signature choose the bucket.
@@ -26,8 +26,8 @@ _OWNER_BITS = 20
 _SEVERAL_OWNERS = 2**_OWNER_BITS - 1
 # A text counts as this many bytes and subsets at least, which keeps the owners of a block within their bits.
 _LEAST_SIZE = 16
-# This much text gives a bucket about six million entries.
-_BYTES_PER_BUCKET = 2**26
+# This much text gives a bucket about three million entries.
+_BYTES_PER_BUCKET = 2**25
 
 
 def _is_repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int, percent: int, size: i
             bands = list(segment_entries(batch["text"][run], width, percent, deletions=False))
             for is_below, found in enumerate(bands):
                 signatures.append(found["signature"][found["segment"] >= 0].view(np.uint64))
-                owners.append(2 * (n_rows + found["row"][found["segment"] >= 0]) + is_below)
+                owners.append(2 * (n_rows + found["row"][found["segment"] >= 0].astype(np.int32)) + is_below)
             sizes = bands[0]["n_shingles"][bands[0]["segment"] < 0]
             # A copy, since a slice would keep the texts of its whole batch in memory.
             others = batch.drop_columns("text").take(np.arange(run.start, run.stop))
@@ -87,11 +87,11 @@ def _shared_owners(packets: pa.Table) -> pa.Table:
     """The packets of one bucket, with only the owners of those entries that another block has sent as well."""
     lists = packets["entries"].combine_chunks()
     entries = lists.flatten().to_numpy()
-    order, owners, is_shared = np.argsort(entries), entries & _SEVERAL_OWNERS, np.empty(len(entries), bool)
-    is_shared[order] = _is_repeated(entries[order] >> _OWNER_BITS)[1]
-    is_shared &= owners != _SEVERAL_OWNERS
-    bounds = offsets_of(is_shared)[offsets_of(lists.value_lengths().to_numpy())].astype(np.int32)
-    return packets.set_column(2, "entries", pa.ListArray.from_arrays(bounds, owners[is_shared]))
+    is_shared = _is_repeated(np.sort(entries >> _OWNER_BITS))[1]
+    shared = np.sort(np.argsort(entries)[is_shared])
+    shared = shared[entries[shared] & _SEVERAL_OWNERS != _SEVERAL_OWNERS]
+    bounds = np.searchsorted(shared, offsets_of(lists.value_lengths().to_numpy())).astype(np.int32)
+    return packets.set_column(2, "entries", pa.ListArray.from_arrays(bounds, entries[shared] & _SEVERAL_OWNERS))
 
 
 def _counted_rows(answers: pa.Table) -> pa.Table:
