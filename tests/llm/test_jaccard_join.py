@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import AWKWARD_TEXTS, by_statement, documents, edited, prose, setting
 from tests.support import assert_same_rows, frame, rows_of
 from wattgale.llm import queries, sql
+from wattgale.llm.circles import encircle
 from wattgale.llm.components import local_roots, roots
 from wattgale.llm.jaccard_join import JaccardJoin
 from wattgale.llm.private_subsets import count_private_subsets
@@ -128,6 +129,38 @@ def test_a_crowd_with_rare_links_loses_none(spark):
     assert rows_of(join.components()) == brute_force_components(texts)
 
 
+def test_a_template_whose_words_recur_is_compared_in_circles_and_not_with_all_its_blocks(spark, shipped):
+    texts = from_template(500, 250)
+    texts += [edited(texts[5], 0, 2), " ".join(texts[7].split()[:160]), f"{texts[8]} {prose(1, 50)}"]
+    join = JaccardJoin(documents(spark, texts), block_bytes=30_000)
+    expected = brute_force_components(texts)
+    assert rows_of(join.components()) == expected and sum(doc_id != root for doc_id, _, root in expected) > 20
+    assert sum(n_sets for n_sets, _ in shipped) < 13 * len(texts)
+
+
+@pytest.mark.parametrize("block_bytes", [6, 200])
+def test_linked_sets_that_were_set_apart_always_share_a_tile(spark, block_bytes):
+    chance, sets, rows = random.Random(3), {}, []
+    for set_id in range(600):
+        values = [(slot, int(chance.paretovariate(0.25)) % 300) for slot in range(4)]
+        extras = [1000 * value + 10 * slot + part for slot, value in values for part in range(2)]
+        sets[set_id] = {*range(-chance.randrange(22, 26), 0), *extras}
+        rows.append((set_id, set_id % 2, 1, len(sets[set_id]), extras, 2.0 if set_id % 7 == 0 else 50.0))
+    schema = "set_id BIGINT, hub BIGINT, weight INT, n_shingles BIGINT, extras ARRAY<BIGINT>, n_blocks DOUBLE"
+    apart, tiles = encircle(frame(spark, schema, rows), 75, block_bytes)
+    seats = {set_id: set() for (set_id,) in rows_of(apart, "set_id")}
+    for set_id, block in rows_of(tiles, "set_id", "block"):
+        seats[set_id].add(block)
+    links = [
+        (one, other)
+        for one, other in combinations(seats, 2)
+        if one % 2 == other % 2 and 4 * len(sets[one] & sets[other]) >= 3 * len(sets[one] | sets[other])
+    ]
+    assert links and all(seats[one] & seats[other] for one, other in links)
+    assert all(len(blocks) < 2 for set_id, blocks in seats.items() if set_id % 7 == 0)
+    assert max(Counter(block for blocks in seats.values() for block in blocks).values()) <= block_bytes
+
+
 def test_private_subsets_are_counted_across_blocks_and_tasks_as_in_one_dictionary(spark):
     texts = [f"{prose(0, seed % 50)} {prose(seed % 170, seed % 90)}" for seed in range(200)] + ["", " ", "a", "a"]
     bands = [

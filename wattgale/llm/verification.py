@@ -8,9 +8,10 @@ whose members need not be compared with each other:
 
 - those that link with the hub, which settles close copies;
 - those with too many shingles of their own to link with each other, which settles pages from one template;
-- those that are connected after some rounds of comparisons within random blocks, which settles loose clusters.
+- those that are connected after some rounds of comparisons within random blocks, which settles loose clusters;
+- those that can link only within small `circles`, which settles templates whose variable words recur.
 
-All three are exact. Whatever is left meets all blocks, but as differences from the hub and not as whole texts.
+All four are exact. Whatever is left meets all blocks, but as differences from the hub and not as whole texts.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgale.functions.columns import aggregates, union_all, with_columns
+from wattgale.llm.circles import encircle, reach, standing_apart
 from wattgale.llm.components import roots
 from wattgale.llm.frames import shuffle_partitions, store
 from wattgale.llm.tiles import LINKS_SCHEMA, VARIANTS_SCHEMA, tile_links, variants
@@ -30,6 +32,7 @@ BLOCK_BYTES = 2**21
 _MIN_TEXT_BYTES = 2**11
 # A connected core is named after one of its sets, and one whose sets cannot link by a number below this.
 _NO_CORE = -1
+_APART_CORE = f"{_NO_CORE} - 1 - hub"
 # Rounds go on while each connects at least this share of the sets that were in no core.
 _LEAST_PROGRESS = 0.1
 
@@ -60,8 +63,9 @@ class Verifier:
         spokes = spokes.selectExpr("greatest(set_id, hub) AS node", "least(set_id, hub) AS parent")
         members = crowds.selectExpr("set_id", "hub", "weight", "hub AS base").join(self._cores(described), "set_id")
         members, edges = self._connect(store(members, "members"), spokes, payloads)
+        members, circle_tiles = self._encircle(members, described)
         tiles = self._tiles(self._blocks(members.unionByName(others.select(*members.columns))))
-        return union_all([edges, self._compare(tiles, payloads, as_stars=True)])
+        return union_all([edges, self._compare(union_all([tiles, *circle_tiles]), payloads, as_stars=True)])
 
     @property
     def _whole_texts(self) -> DataFrame:
@@ -94,18 +98,15 @@ class Verifier:
         """Each variant's `core`: that of the sets linked with its hub, that of the sets which stand apart, or none.
 
         Among the unlinked sets of a family, one can share at most its shingles less those that no other has. That gives
-        the size of its largest possible partner there: its `reach`. So no two link if both are at least as large as a
-        pivot that both their reaches fall short of. Any pivot would be right; the median suits most sets.
+        the size of its largest possible partner there: its `reach`.
         """
         unlinked = described.where("NOT is_linked")
         extras = unlinked.selectExpr("hub", "set_id", "explode(extras) AS extra").groupBy("hub", "extra")
         owned = extras.agg(*aggregates(set_id="min(set_id)", owners="count(*)")).where("owners = 1")
         counted = unlinked.join(owned.groupBy("set_id").count(), "set_id", "left")
-        reach = f"{100 + self.percent} * (n_shingles - coalesce(count, 0)) DIV {self.percent} - n_shingles AS reach"
-        aloof = store(counted.selectExpr("set_id", "hub", "n_shingles", reach).where("reach < n_shingles"), "aloof")
-        pivots = aloof.groupBy("hub").agg(*aggregates(pivot="approx_percentile((reach + 1 + n_shingles) DIV 2, 0.5)"))
-        apart = aloof.join(store(pivots, "pivots"), "hub").where("reach < pivot AND pivot <= n_shingles")
-        core = f"CASE WHEN is_linked THEN hub WHEN is_apart THEN {_NO_CORE} - 1 - hub ELSE {_NO_CORE} END AS core"
+        reaches = counted.selectExpr("set_id", "hub", "n_shingles", f"{reach('count', self.percent)} AS reach")
+        apart = standing_apart(reaches)
+        core = f"CASE WHEN is_linked THEN hub WHEN is_apart THEN {_APART_CORE} ELSE {_NO_CORE} END AS core"
         marked = described.join(apart.selectExpr("set_id", "true AS is_apart"), "set_id", "left")
         return marked.selectExpr("set_id", core)
 
@@ -135,6 +136,24 @@ class Verifier:
             if n_joined - n_before < _LEAST_PROGRESS * n_loose:
                 return members, edges
 
+    def _encircle(self, members: DataFrame, described: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """The members after their unconnected sets were sorted anew with the help of circles, and the tiles of those.
+
+        A crowd takes part if more than a block of it is still in no core.
+        """
+        unconnected = members.where(f"core <= {_NO_CORE}")
+        sizes = aggregates(
+            n_blocks=f"sum(weight) / {self.block_bytes}", loose=f"sum(weight) FILTER (WHERE core = {_NO_CORE})"
+        )
+        crowds = store(unconnected.groupBy("hub").agg(*sizes).where(f"loose > {self.block_bytes}"), "loose")
+        if crowds.isEmpty():
+            return members, []
+        sets = unconnected.join(crowds, "hub").join(described.select("set_id", "n_shingles", "extras"), "set_id")
+        apart, tiles = encircle(store(sets, "unconnected"), self.percent, self.block_bytes)
+        marked = members.join(crowds, "hub", "left").join(apart.select("set_id", "pivot"), "set_id", "left")
+        core = f"IF(loose IS NULL OR core > {_NO_CORE}, core, nvl2(pivot, {_APART_CORE}, {_NO_CORE}))"
+        return with_columns(marked, core=core).select(*members.columns), [tiles]
+
     def _tiles(self, blocks: DataFrame) -> DataFrame:
         """Each set once for every block that it meets on the other side of a list, unless that is of its own core."""
         seat = ["list", "is_probe", "core"]
