@@ -105,6 +105,25 @@ LAYOUTS = {
     ),
     "bare lead under the title": f"{LINKS}{PARTS[0]}<div><div>{BLOCKS[1]}</div><div>{''.join(PARTS[2:])}</div></div>",
     "footer in the next table row": f"<table><tr><td>{LINKS}<td><font>{'<br><br>'.join(BLOCKS)}<tr><td>Webmaster",
+    "a last part beyond an inset": (
+        f"{LINKS}<div>{PARTS[0]}<div>{''.join(PARTS[1:5])}</div><aside>{LINKS * 2}</aside>"
+        f"<div>{''.join(PARTS[5:])}</div></div>{LINKS}"
+    ),
+    "a box of links in the article": (
+        f"<article>{''.join(PARTS[:3])}<div><h3>Read more</h3>{LINKS}</div>{''.join(PARTS[3:])}</article>"
+    ),
+    "lead in the header": f"<article><header>{''.join(PARTS[:2])}<p>By Kim</p></header>{''.join(PARTS[2:])}</article>",
+    "logo as h1": f"<h1><a href='/'>Site</a></h1>{LINKS}<article>{BODY.replace('h1', 'h2')}</article><div>{CHATTER}",
+    "an alert and an inline advert": (
+        f"<article>{''.join(PARTS[:2])}<div role='alert'>{prose(27, 20)}</div>{PARTS[2]}"
+        f"<ins class='adsbygoogle'>Buy our things</ins>{''.join(PARTS[3:])}</article>"
+    ),
+    "nameless consent notice": (
+        f"{LINKS}<div class='x'>{BODY}</div><div><p>By going on you agree to our use of cookies. {prose(28, 15)}</div>"
+    ),
+    "a body that is marked for adverts": (
+        f"<article>{''.join(PARTS[:2])}<div class='article-body js-inline-ads'>{''.join(PARTS[2:])}</div></article>"
+    ),
 }
 
 
@@ -155,6 +174,19 @@ def test_lists_tables_and_sections_that_are_named_after_their_heading_stay():
         assert main_text(f"{LINKS}<{tag}>{body}</{tag}>{LINKS}") == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("mark", ["Monday 3 May 2031", "The minister replied:"])
+def test_dated_or_quoted_parts_stay_if_the_story_goes_on_after_them(mark):
+    entry, end = prose(30, 30), prose(31, 30)
+    entries = f"<div><p>{mark}</p><p>{entry}</p></div>" * 3
+    page = f"{LINKS}<article>{BODY}{entries}<p>{end}</p><div>{entries}</div></article>{LINKS}"
+    assert main_text(page) == "\n\n".join([*BLOCKS, *[mark, entry] * 3, end])
+
+
+def test_a_heading_whose_anchor_repeats_it_stays():
+    page = f"<article>{BODY}<h2 id='sidebar'>Sidebar</h2>{PARTS[1]}<h2 id='comments'>Comments</h2>{CHATTER}</article>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "Sidebar", BLOCKS[1]])
+
+
 def test_a_short_article_outweighs_long_furniture_and_a_notice_alone_is_no_article():
     notice, comments = f"<div class='ad'>{prose(1, 40)}</div>", f"<div id='comments'>{CHATTER}</div>"
     assert main_text(f"{notice}<article><h1>A</h1><p>b</article>{comments}") == "A\n\nb"

@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from wattgale.llm.html_lines import HEADINGS, Element, Page
+from wattgale.llm.html_lines import HEADINGS, Element, Line, Page
 
 LONG_LINE_CHARS = 80
 # Less text than this is too little to be taken for a story.
@@ -22,12 +22,12 @@ _STORY_CHARS = 400
 DOUBTFUL, _OUTSIDE, _UNLIKELY = 0.8, 0.2, 0.15
 
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_ROLES = frozenset("alertdialog complementary contentinfo dialog menu navigation search".split())
+_FURNITURE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog menu navigation search".split())
 
 # Words of classes and ids: those for furniture, those that may just as well name a topic, and those for mere layout.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments disqus footer "
-    "gdpr masthead nav navbar newsletter pager pagination popup sidebar signup toolbar topbar".split()
+    "ad ads adsbygoogle adsense advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments "
+    "disqus footer gdpr masthead nav navbar newsletter pager pagination popup sidebar signup toolbar topbar".split()
 )
 _AMBIGUOUS_WORDS = frozenset(
     "advertising alert author banner bio byline consent cookie cookies copyright dialog discussion feedback menu meta "
@@ -42,6 +42,7 @@ _LAYOUT_WORDS = frozenset(
 # Names that describe the page around an element, such as "has-sidebar" and "comments-open".
 _DESCRIBES_PAGE = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_]|[-_](closed|enabled|free|open)$")
 _HEADER_NAME = re.compile(r"(^|\s)((article|entry|main|page|post|section|site)[-_]*)?[hH]eader(\s|$)")
+_BODY_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # The wording of headings over what follows an article, of the line that signs a comment, and of notices.
@@ -56,7 +57,9 @@ _SIGNATURE = re.compile(
     re.IGNORECASE,
 )
 _NAME = re.compile(r"[\w.-]{1,20}( [\w.-]{1,20})?")
-_NOTICE = re.compile(r"©|copyright (©|\(c\)|\d{4})|(we|this (web)?site) uses? cookies", re.IGNORECASE)
+_NOTICE = re.compile(
+    r"©|copyright (©|\(c\)|\d{4})|(we|this (web)?site) uses? cookies|.{0,120}\bour use of cookies", re.IGNORECASE
+)
 
 
 def _words(text: str) -> set[str]:
@@ -80,12 +83,19 @@ def _nested(outer: float, own: float) -> float:
     return outer * own if own < DOUBTFUL else min(outer, own)
 
 
+def _is_prose(line: Line) -> bool:
+    return line.tag == "p" and line.own_chars >= LONG_LINE_CHARS
+
+
 def _span(element: Element) -> slice:
     return slice(element.first_line, element.end_line)
 
 
 class Hints:
-    """The `weights` of a page's lines, and which of them lie `in_article`: in an element that is declared as that."""
+    """The `weights` of a page's lines, and which of them lie `in_article`: in an element that is declared as that.
+
+    A line `is_inset` if it is declared furniture within the story: the part of the page in which the title stands.
+    """
 
     def __init__(self, page: Page):
         self._page, self._lines = page, page.lines
@@ -94,17 +104,22 @@ class Hints:
         headings = [number for number, line in enumerate(page.lines) if line.tag in HEADINGS]
         headings = [number for number in headings if zones[number] != "furniture"]
         self._titles = [number for number in headings if page.lines[number].tag == "h1"]
+        self._story = page.lines[self._titles[0]].flow if self._titles else page.elements[0]
+        self._is_story_apart = self._story.tag == "article" or len(self._story.lines) < len(page.lines)
         weight_of = {None: 1.0}
         for element in page.elements:
             is_main = "main" in (element.tag, element.role)
             weight_of[element] = 1.0 if is_main else _nested(weight_of[element.parent], self._own_weight(element))
         self.weights = np.array([weight_of[line.element] for line in page.lines])
+        self.is_inset = np.zeros(len(page.lines), bool)
+        self.is_inset[_span(self._story)] = self._is_story_apart & (self.weights[_span(self._story)] == 0)
         articles = self._articles([element for element in page.elements if weight_of[element] >= DOUBTFUL])
         self.in_article = np.zeros(len(page.lines), bool)
         for article in articles:
             self.in_article[_span(article)] = True
         in_header = np.isin(zones, ("header", "furniture"))
-        in_header[headings] = False
+        leads = [number for number, zone in enumerate(zones) if zone == "header" and _is_prose(page.lines[number])]
+        in_header[headings + leads] = False
         for span in (in_header, *self._afterwords(), *self._threads(), *self._notices(), *self._appendage()):
             self.weights[span] = np.minimum(self.weights[span], _UNLIKELY)
         if articles:
@@ -140,10 +155,14 @@ class Hints:
         return DOUBTFUL if weight < DOUBTFUL and self._belies_its_name(element) else weight
 
     def _belies_its_name(self, element: Element) -> bool:
-        """Whether it wraps the title and much of the text, or is a section that is named after its topic."""
+        """Whether it is named after its topic or also as a story's body, or wraps the title and much of the text."""
         if not element.lines:
             return False
         first, names = self._lines[element.first_line], element.names.split()
+        if element.tag in HEADINGS and _words(element.names) <= _words(first.text):
+            return True
+        if self._size(element) > _STORY_CHARS and any(map(_BODY_NAME.fullmatch, names)):
+            return True
         is_section = first.tag in HEADINGS and element.tag in ("section", first.tag)
         if is_section and all(_names_topic(name, first.text) for name in names if _name_weight(name) < DOUBTFUL):
             return True
@@ -151,12 +170,18 @@ class Hints:
         return bool(holds_titles) and 3 * self._size(element) > max(self._chars[-1], _STORY_CHARS)
 
     def _articles(self, elements: list[Element]) -> list[Element]:
-        """The article elements that hold or follow a title, else such a main element, else those with most text."""
+        """The article elements that hold or follow a title, else such a main element, else those with most text.
+
+        Where every title is a link, as a logo is, a page's only article element counts once it is as long as a story.
+        """
         kinds = [[one for one in elements if kind in (one.tag, one.role)] for kind in ("article", "main")]
         before = partial(bisect_left, self._titles)
         for declared in kinds:
             if titled := [one for one in declared if before(one.end_line) > before(one.first_line - 1)]:
                 return titled
+        has_title = not all(self._lines[number].is_links for number in self._titles)
+        if not has_title and len(kinds[0]) == 1 and self._size(kinds[0][0]) > _STORY_CHARS:
+            return kinds[0]
         plain = sum(line.own_chars for line, weight in zip(self._lines, self.weights) if weight >= DOUBTFUL)
         return next((declared for declared in kinds if 2 * max(map(self._size, declared), default=0) > plain), [])
 
@@ -176,15 +201,18 @@ class Hints:
         """Comments and teasers: two or more elements side by side that each hold some text and a line that marks it.
 
         Within a story that must be a signature or the element an article of its own. After the element that holds the
-        title and the story, a bare name or a linked heading will do.
+        title and the story, a bare name or a linked heading will do. Signed parts after which the story goes on are its
+        own, as in a timeline or an interview.
         """
-        threads = defaultdict(list)
-        story = self._lines[self._titles[0]].flow if self._titles else self._page.elements[0]
+        threads, story = defaultdict(list), self._story
+        told = (number for number in story.lines if self._lines[number].flow is story and self._is_story_apart)
+        last_told = max((number for number in told if _is_prose(self._lines[number])), default=0)
         story_end = story.end_line if self._size(story) > _STORY_CHARS else len(self._lines)
         for element in self._page.elements:
             if element.tag in ("article", "div", "li") and element.end_line - 1 > element.first_line > story.first_line:
                 first, last = self._lines[element.first_line], self._lines[element.end_line - 1]
-                is_signed = any(_SIGNATURE.fullmatch(line.text) for line in (first, last) if line.tag not in HEADINGS)
+                marks = (first, last) if element.first_line > last_told else ()
+                is_signed = any(_SIGNATURE.fullmatch(line.text) for line in marks if line.tag not in HEADINGS)
                 is_nested = element.tag == story.tag == "article" and first.tag not in HEADINGS
                 is_teaser = first.tag in HEADINGS and first.is_links
                 is_named = is_teaser or (first.tag == "div" and _NAME.fullmatch(first.text))

@@ -50,10 +50,10 @@ def _high_lines(lines: list[Line], hints: Hints, sigma: float) -> np.ndarray:
     chars = np.array([line.own_chars for line in lines])
     chars = chars + _ARTICLE_CHARS * (hints.in_article & (chars > 0))
     ratios = hints.weights * np.log1p(chars / np.minimum([line.tags for line in lines], _MAX_TAGS))
-    # What lies before and after the text of a page is markup, with a ratio of 0.
-    margin = int(np.ceil(3 * sigma))
-    smoothed = smooth(np.concatenate([np.zeros(margin), ratios, np.zeros(margin)]), sigma)
-    threshold, smoothed = min(two_means_threshold(smoothed), _SURELY_HIGH), smoothed[margin:-margin]
+    # What lies before and after the text of a page is markup, with a ratio of 0. The text runs on around an inset.
+    margin, smoothed = int(np.ceil(3 * sigma)), np.zeros(len(lines))
+    running = smooth(np.concatenate([np.zeros(margin), ratios[~hints.is_inset], np.zeros(margin)]), sigma)
+    threshold, smoothed[~hints.is_inset] = min(two_means_threshold(running), _SURELY_HIGH), running[margin:-margin]
     stands_out = (2 * ratios >= smoothed.max()) & (smoothed > _SURELY_LOW)
     return (smoothed >= threshold) & (ratios > 0) & ((hints.weights >= DOUBTFUL) | stands_out)
 
@@ -85,6 +85,12 @@ def _cores(lines: list[Line], hints: Hints, is_high: np.ndarray) -> set[int]:
     return set(cores) - {number for number, neighbour in ends if leans(number, neighbour)}
 
 
+def _heads_links(lines: list[Line], number: int) -> bool:
+    """Whether a line is the heading of a box with several links and nothing else."""
+    box = lines[number].flow.lines if lines[number].tag in HEADINGS else range(0)
+    return len(box) > 2 and box[0] == number and all(lines[other].is_links for other in box[1:])
+
+
 def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
     """The content: some long lines, and the lesser lines that belong with those.
 
@@ -117,6 +123,7 @@ def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
         own = [number for number in run if number in cores]
         reach = (_frame(lines[own[0]], lines[own[-1]]), range(own[0], own[-1])) if own else (range(0), range(0))
         content += (number for number in run if belongs(number, *reach))
+    content[1:] = [number for number in content[1:] if number in cores or not _heads_links(lines, number)]
     # A last heading that has lost all that stood under it was the heading of furniture.
     while lines[last := content[-1]].tag in HEADINGS and last not in cores and last + 1 in lines[last].flow.lines:
         content.pop()
