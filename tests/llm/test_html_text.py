@@ -121,6 +121,12 @@ LAYOUTS = {
     "nameless consent notice": (
         f"{LINKS}<div class='x'>{BODY}</div><div><p>By going on you agree to our use of cookies. {prose(28, 15)}</div>"
     ),
+    "a last part beyond related links": (
+        f"{LINKS}<div>{PARTS[0]}<div>{''.join(PARTS[1:5])}</div><div class='related'>{LINKS * 2}</div>"
+        f"<div>{''.join(PARTS[5:])}</div></div>{LINKS}"
+    ),
+    "title above a table of contents": f"{LINKS}<div>{PARTS[0]}</div><nav>{LINKS}</nav><div>{''.join(PARTS[1:])}</div>",
+    "title above many details": f"{LINKS}<div>{PARTS[0]}{'<div>Today</div>' * 5}</div><div>{''.join(PARTS[1:])}</div>",
     "a body that is marked for adverts": (
         f"<article>{''.join(PARTS[:2])}<div class='article-body js-inline-ads'>{''.join(PARTS[2:])}</div></article>"
     ),
@@ -182,6 +188,22 @@ def test_dated_or_quoted_parts_stay_if_the_story_goes_on_after_them(mark):
     assert main_text(page) == "\n\n".join([*BLOCKS, *[mark, entry] * 3, end])
 
 
+def test_a_chapter_called_discussion_and_a_second_article_stay():
+    chapters = "".join(f"<div id='{name}'><h2>{name}</h2>{PARTS[1]}</div>" for name in ("discussion", "outlook"))
+    page = f"<main><article>{BODY}{chapters}</article><article>{BODY.replace('h1', 'h2')}</article></main>"
+    assert main_text(page) == "\n\n".join([*BLOCKS, "discussion", BLOCKS[1], "outlook", BLOCKS[1], *BLOCKS])
+
+
+def test_the_wording_of_a_notice_counts_for_nothing_amid_the_story():
+    recipe = f"We use cookies for the base. {prose(32, 30)}"
+    page = f"{LINKS}<div>{''.join(PARTS[:2])}<p>{recipe}</p>{''.join(PARTS[2:])}</div>{LINKS}"
+    assert main_text(page) == "\n\n".join([*BLOCKS[:2], recipe, *BLOCKS[2:]])
+
+
+def test_a_name_above_the_menu_is_no_title():
+    assert main_text(f"<h1>Site</h1>{LINKS}<div>{''.join(PARTS[1:])}</div>") == "\n\n".join(BLOCKS[1:])
+
+
 def test_a_heading_whose_anchor_repeats_it_stays():
     page = f"<article>{BODY}<h2 id='sidebar'>Sidebar</h2>{PARTS[1]}<h2 id='comments'>Comments</h2>{CHATTER}</article>"
     assert main_text(page) == "\n\n".join([*BLOCKS, "Sidebar", BLOCKS[1]])

@@ -94,7 +94,8 @@ def _span(element: Element) -> slice:
 class Hints:
     """The `weights` of a page's lines, and which of them lie `in_article`: in an element that is declared as that.
 
-    A line `is_inset` if it is declared furniture within the story: the part of the page in which the title stands.
+    The story is the part of the page in which the first of its `titles` stands. A line of the story `is_inset` if it is
+    declared as furniture, or is a link in what is named so.
     """
 
     def __init__(self, page: Page):
@@ -103,16 +104,18 @@ class Hints:
         zones = self._zones()
         headings = [number for number, line in enumerate(page.lines) if line.tag in HEADINGS]
         headings = [number for number in headings if zones[number] != "furniture"]
-        self._titles = [number for number in headings if page.lines[number].tag == "h1"]
-        self._story = page.lines[self._titles[0]].flow if self._titles else page.elements[0]
+        self.titles = [number for number in headings if page.lines[number].tag == "h1"]
+        self._story = page.lines[self.titles[0]].flow if self.titles else page.elements[0]
         self._is_story_apart = self._story.tag == "article" or len(self._story.lines) < len(page.lines)
+        told = (number for number in self._story.lines if page.lines[number].flow is self._story)
+        last_prose = max((number for number in told if _is_prose(page.lines[number])), default=0)
+        self._midst = range(self._story.first_line, last_prose if self._is_story_apart else 0)
         weight_of = {None: 1.0}
         for element in page.elements:
             is_main = "main" in (element.tag, element.role)
             weight_of[element] = 1.0 if is_main else _nested(weight_of[element.parent], self._own_weight(element))
         self.weights = np.array([weight_of[line.element] for line in page.lines])
-        self.is_inset = np.zeros(len(page.lines), bool)
-        self.is_inset[_span(self._story)] = self._is_story_apart & (self.weights[_span(self._story)] == 0)
+        self.is_inset = self._insets()
         articles = self._articles([element for element in page.elements if weight_of[element] >= DOUBTFUL])
         self.in_article = np.zeros(len(page.lines), bool)
         for article in articles:
@@ -124,12 +127,17 @@ class Hints:
             self.weights[span] = np.minimum(self.weights[span], _UNLIKELY)
         if articles:
             self.weights[~self.in_article] *= _OUTSIDE
-        elif self._titles and 2 * self._chars[self._titles[0]] < self._chars[-1]:
-            self.weights[: self._titles[0]] *= _OUTSIDE
+        elif self.titles and 2 * self._chars[self.titles[0]] < self._chars[-1]:
+            self.weights[: self.titles[0]] *= _OUTSIDE
 
     def _size(self, element: Element) -> int:
         return self._chars[element.end_line] - self._chars[element.first_line]
 
+    def _insets(self) -> np.ndarray:
+        is_links, in_story = np.array([line.is_links for line in self._lines]), np.zeros(len(self._lines), bool)
+        in_story[_span(self._story)] = self._is_story_apart
+        return in_story & ((self.weights == 0) | (is_links & (self.weights < DOUBTFUL)))
+
     def _zones(self) -> list[str]:
         """For each line, whether it is in the `header` of some content, in that of the page or other `furniture`."""
         zone = {None: "page"}
@@ -163,23 +171,38 @@ class Hints:
             return True
         if self._size(element) > _STORY_CHARS and any(map(_BODY_NAME.fullmatch, names)):
             return True
-        is_section = first.tag in HEADINGS and element.tag in ("section", first.tag)
+        is_section = first.tag in HEADINGS and (element.tag in ("section", first.tag) or self._is_chapter(element))
         if is_section and all(_names_topic(name, first.text) for name in names if _name_weight(name) < DOUBTFUL):
             return True
-        holds_titles = self._titles and self._titles[0] in element.lines and self._titles[-1] in element.lines
+        holds_titles = self.titles and self.titles[0] in element.lines and self.titles[-1] in element.lines
         return bool(holds_titles) and 3 * self._size(element) > max(self._chars[-1], _STORY_CHARS)
 
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether a part with an equal heading, running text and no doubtful name comes next in the same parent."""
+        if element.end_line + 1 not in element.parent.lines:
+            return False
+        heading, text = self._lines[element.end_line : element.end_line + 2]
+        is_plain = all(_name_weight(name) == 1 for name in heading.flow.names.split())
+        return heading.tag == self._lines[element.first_line].tag and _is_prose(text) and is_plain
+
+    def _is_sequel(self, article: Element, first: Element) -> bool:
+        """Whether it is a whole story beside the first, under a heading of its own that is no link."""
+        if article.parent is not first.parent or self._size(article) <= _STORY_CHARS:
+            return False
+        heading = self._lines[article.first_line]
+        return heading.tag == "h2" and not heading.is_links
+
     def _articles(self, elements: list[Element]) -> list[Element]:
         """The article elements that hold or follow a title, else such a main element, else those with most text.
 
         Where every title is a link, as a logo is, a page's only article element counts once it is as long as a story.
         """
         kinds = [[one for one in elements if kind in (one.tag, one.role)] for kind in ("article", "main")]
-        before = partial(bisect_left, self._titles)
+        before = partial(bisect_left, self.titles)
         for declared in kinds:
             if titled := [one for one in declared if before(one.end_line) > before(one.first_line - 1)]:
-                return titled
-        has_title = not all(self._lines[number].is_links for number in self._titles)
+                return titled + [one for one in declared if self._is_sequel(one, titled[0])]
+        has_title = not all(self._lines[number].is_links for number in self.titles)
         if not has_title and len(kinds[0]) == 1 and self._size(kinds[0][0]) > _STORY_CHARS:
             return kinds[0]
         plain = sum(line.own_chars for line, weight in zip(self._lines, self.weights) if weight >= DOUBTFUL)
@@ -205,13 +228,11 @@ class Hints:
         own, as in a timeline or an interview.
         """
         threads, story = defaultdict(list), self._story
-        told = (number for number in story.lines if self._lines[number].flow is story and self._is_story_apart)
-        last_told = max((number for number in told if _is_prose(self._lines[number])), default=0)
         story_end = story.end_line if self._size(story) > _STORY_CHARS else len(self._lines)
         for element in self._page.elements:
             if element.tag in ("article", "div", "li") and element.end_line - 1 > element.first_line > story.first_line:
                 first, last = self._lines[element.first_line], self._lines[element.end_line - 1]
-                marks = (first, last) if element.first_line > last_told else ()
+                marks = () if element.first_line in self._midst else (first, last)
                 is_signed = any(_SIGNATURE.fullmatch(line.text) for line in marks if line.tag not in HEADINGS)
                 is_nested = element.tag == story.tag == "article" and first.tag not in HEADINGS
                 is_teaser = first.tag in HEADINGS and first.is_links
@@ -221,10 +242,13 @@ class Hints:
         return [span for thread in threads.values() if len(thread) > 1 for span in thread]
 
     def _notices(self) -> list[int]:
+        def is_told(number: int) -> bool:
+            return self.in_article[number] or (number in self._midst and self._lines[number].flow is self._story)
+
         return [
             number
-            for number, (line, is_inside) in enumerate(zip(self._lines, self.in_article))
-            if line.text in ("Advertisement", "ADVERTISEMENT") or (not is_inside and _NOTICE.match(line.text))
+            for number, line in enumerate(self._lines)
+            if line.text in ("Advertisement", "ADVERTISEMENT") or (not is_told(number) and _NOTICE.match(line.text))
         ]
 
     def _appendage(self) -> list[slice]:
@@ -232,9 +256,9 @@ class Hints:
 
         An article is complete if its title, a subheading and three long lines all stand in one element.
         """
-        if len(self._titles) != 1 or self.in_article.any():
+        if len(self.titles) != 1 or self.in_article.any():
             return []
-        article = self._lines[self._titles[0]].flow
+        article = self._lines[self.titles[0]].flow
         own = [line for line in self._lines[_span(article)] if line.flow is article]
         n_headings = sum(line.tag in HEADINGS for line in own)
         if article.names or n_headings < 2 or sum(line.own_chars >= LONG_LINE_CHARS for line in own) < 3:

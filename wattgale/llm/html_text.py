@@ -131,7 +131,10 @@ def _settled(lines: list[Line], hints: Hints, cores: set[int]) -> list[int]:
 
 
 def _title(lines: list[Line], hints: Hints, content: list[int]) -> list[int]:
-    """The heading just before the content, unless a menu lies between them or it seems to be the name of the site."""
+    """The heading just before the content, unless it seems to be the name of the site.
+
+    Content without a title takes the page's from farther away, if that stands below a menu and so is not the site's.
+    """
     tags = [lines[number].tag for number in content]
     has_title = tags[0] in HEADINGS and (tags.count(tags[0]) == 1 or hints.in_article[content[0]])
     for number in reversed(range(content[0])[-_TITLE_REACH:]):
@@ -141,7 +144,9 @@ def _title(lines: list[Line], hints: Hints, content: list[int]) -> list[int]:
             return [number] if outranks or not has_title else []
         if not weight or not 0 < line.own_chars < LONG_LINE_CHARS:
             break
-    return []
+    menu = next((number for number, line in enumerate(lines) if line.is_links), len(lines))
+    distant = [number for number in hints.titles if menu < number < content[0] and not lines[number].is_links]
+    return [] if has_title else [number for number in distant[-1:] if hints.weights[number]]
 
 
 def main_text(html: str, sigma: float = SIGMA) -> str:
