@@ -1,9 +1,9 @@
 """Finding the variants of a hub that cannot link with each other, or only within small circles.
 
-A variant's extras are the shingles that its hub lacks. An extra is private if no other variant has it, and rare if those
-that have it, its circle, fit into one block. Pages that fill one template from long lists of names have few private
-extras but many rare ones. Two of them can then link only if they share a circle, so each page meets its few circles
-instead of every block of its family.
+A variant's extras are the shingles that its hub lacks. An extra is private if no other variant has it, and rare if
+those that have it, its circle, fit into one block. Pages that fill one template from long lists of names have few
+private extras but many rare ones. Two of them can then link only if they share a circle, so each page meets its few
+circles instead of every block of its family.
 """
 
 from pyspark.sql import DataFrame
