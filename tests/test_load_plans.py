@@ -64,3 +64,27 @@ def test_overlapping_loads_keep_their_settings_until_the_last_ends(spark):
             during = spark.conf.getAll
         assert spark.conf.getAll == during != settings
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("fact", ["regional_intensity", "prices"])
+def test_repeats_are_resolved_in_the_shuffle_that_gathers_each_year(spark, capsys, fact):
+    assert steps(feeds.facts(spark, feeds.healthy_grid(1)).arranged(fact), capsys).count("Exchange") == 1
+
+
+def test_generation_is_sorted_before_it_becomes_a_row_per_fuel(spark, capsys):
+    found = steps(feeds.facts(spark, feeds.healthy_grid(1)).arranged("generation"), capsys)
+    assert found[found.index("Exchange") :] == ["Exchange", "Sort", "Generate", "Generate"]
+
+
+def test_gathered_prices_are_rounded_as_written_and_the_first_rate_wins(spark, monkeypatch):
+    monkeypatch.setattr(feed_facts, "READINGS_PER_TASK", 1)
+    given = [1.0005, -1.0005, 9999.9994, 0.1 + 0.2, 1e-9]
+    downloads = [download(1, "prices", "2023-12-20"), download(2, "prices", "2024-01-01")]
+    on_sale = ("2023-01-01", "2025-01-01")
+    records = [
+        feeds.prices(1, 1, "A", [(f"2024-01-01T1{hour}:00", rate) for hour, rate in enumerate(given)], "V1", on_sale),
+        feeds.prices(2, 2, "A", [(NEW_YEAR, 50.0)], "V2", on_sale),
+    ]
+    prices = feeds.facts(spark, downloads=downloads, price_feed=records).arranged("prices")
+    found = rows_of(prices, "half_hour DIV 2", "string(price_p_kwh)", "product_code")
+    assert found == [(*price, "V1") for price in enumerate(["1.001", "-1.001", "9999.999", "0.300", "0.000"], 10)]
