@@ -88,3 +88,19 @@ def test_gathered_prices_are_rounded_as_written_and_the_first_rate_wins(spark, m
     prices = feeds.facts(spark, downloads=downloads, price_feed=records).arranged("prices")
     found = rows_of(prices, "half_hour DIV 2", "string(price_p_kwh)", "product_code")
     assert found == [(*price, "V1") for price in enumerate(["1.001", "-1.001", "9999.999", "0.300", "0.000"], 10)]
+
+
+def test_compaction_moves_the_regional_mix_by_the_half_hour_and_keeps_each_windows_rows(
+    spark, tmp_path, monkeypatch, capsys
+):
+    warehouse, written, write = Warehouse(spark, str(tmp_path), facts=["regional_mix"]), {}, layout.write
+    for number, start in ((1, "2023-12-30"), (2, "2024-01-01")):
+        records = [regional(number, NEW_YEAR, 1, mix=[("wind", number + 0.1), ("storage", -0.3)])]
+        downloads = [download(number, "regional", start, 7)]
+        warehouse.log_and_load(feeds.tables(spark, downloads=downloads, regional_feed=records), NOW)
+    before = rows_of(warehouse.read()["regional_mix"])
+    monkeypatch.setattr(layout, "write", lambda rows, folder: write(written.setdefault(folder, rows), folder))
+    warehouse.compact()
+    assert len(before) == 4 and rows_of(warehouse.read()["regional_mix"]) == before
+    (settled,) = (rows for folder, rows in written.items() if folder.endswith("settled"))
+    assert steps(settled, capsys)[-2:] == ["Sort", "Generate"]
