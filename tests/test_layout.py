@@ -13,6 +13,7 @@ from wattgale.operators import joins
 from wattgale.plans import daily
 from wattgale.plans.marts import Marts
 from wattgale.plans.warehouse import Warehouse
+from wattgale.session import configured
 
 YEARS = {1: range(2018, 2025), 2: range(2018, 2021)}
 
@@ -90,3 +91,11 @@ def test_no_half_hourly_fact_is_shuffled_by_grid_alone_even_without_broadcasts(w
     assert "period_start_utc" not in plan_of(marts.region_summary)
     for mart in (marts.region_summary, marts.region_half_hour, marts.area_prices, marts.annual_mix):
         assert not re.search(r"hashpartitioning\(grid_id#\d+L, \d+\)", plan_of(mart))
+
+
+def test_half_hours_meet_their_wind_by_the_week_and_without_their_fuel_columns(spark, warehouse, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        Marts(warehouse.read()).region_half_hour.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    ((columns, keys),) = ((columns, keys) for columns, keys in shuffles if "clean_pct" in columns)
+    assert keys.startswith("hashpartitioning(week") and "nuclear" not in columns
