@@ -66,6 +66,14 @@ def test_overlapping_loads_keep_their_settings_until_the_last_ends(spark):
     assert spark.conf.getAll == settings
 
 
+def test_the_end_of_a_load_does_not_take_open_files_from_other_writes(spark):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    with layout.writing(session):
+        during = session.conf.get(setting)
+    assert session.conf.get(setting) == during != "0"
+
+
 @pytest.mark.parametrize("fact", ["regional_intensity", "prices"])
 def test_repeats_are_resolved_in_the_shuffle_that_gathers_each_year(spark, capsys, fact):
     assert steps(feeds.facts(spark, feeds.healthy_grid(1)).arranged(fact), capsys).count("Exchange") == 1
