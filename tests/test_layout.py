@@ -11,6 +11,7 @@ from tests import feeds
 from tests.support import rows_of
 from wattgale.operators import joins
 from wattgale.plans import daily
+from wattgale.plans.catalog import register_views
 from wattgale.plans.marts import Marts
 from wattgale.plans.warehouse import Warehouse
 from wattgale.session import configured
@@ -99,3 +100,15 @@ def test_half_hours_meet_their_wind_by_the_week_and_without_their_fuel_columns(s
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
     ((columns, keys),) = ((columns, keys) for columns, keys in shuffles if "clean_pct" in columns)
     assert keys.startswith("hashpartitioning(week") and "nuclear" not in columns
+
+
+def test_the_views_of_half_hours_share_one_scan_of_the_regional_mix(spark, warehouse, capsys):
+    views = ["region_half_hour", "region_profile", "wind_bands"]
+    register_views(warehouse, feeds.NOW, views)
+
+    def scans(names: list[str]) -> int:
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            spark.sql(" UNION ALL ".join(f"SELECT grid_id FROM {name}" for name in names)).explain("formatted")
+        return len(re.findall(r"ReadSchema: .*share_pct", capsys.readouterr().out))
+
+    assert scans(views) == scans(views[:1]) > 0
