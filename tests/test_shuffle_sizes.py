@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
+
 from tests import feeds
-from tests.feeds import NOW
-from tests.support import frame, rows_of
+from tests.feeds import NOW, download
+from tests.support import day, frame, rows_of
 from wattgale.domain import FUELS
 from wattgale.functions.packing import packed, unpacked
 from wattgale.plans import daily, export, layout
@@ -54,3 +56,29 @@ def test_a_load_lowers_the_size_of_tasks_but_never_raises_it(spark):
     session.conf.set(PARTITION, "1g")
     with layout.writing(session):
         assert (session.conf.get(SPLIT), session.conf.get(PARTITION)) == (str(2**20), str(2**24))
+
+
+@pytest.mark.parametrize("fact", ["national_intensity", "national_mix"])
+def test_national_facts_are_shuffled_only_as_whole_documents(spark, capsys, fact):
+    columns = gathered_columns(feeds.facts(spark, feeds.healthy_grid(1)).arranged(fact), capsys)
+    assert "period_start_utc" not in columns
+
+
+def test_national_repeats_are_resolved_across_overlapping_windows_of_two_years(spark, monkeypatch):
+    monkeypatch.setattr("wattgale.plans.facts.READINGS_PER_TASK", 1)
+    time = "2024-01-01T10:00"
+
+    def mix(*shares) -> dict:
+        listed = [{"fuel": fuel, "perc": share} for fuel, share in shares]
+        return {"data": [{"from": time, "generationmix": listed}, {"from": time}, None]}
+
+    downloads = [
+        download(1, "generation", "2023-12-25", 14, mix(("wind", 7), ("gas", 1))),
+        download(2, "generation", "2024-01-01", 14, mix(("wind", 5), ("gas", 2))),
+        download(3, "national", "2023-12-25", 14, feeds.national((time, 30))),
+        download(4, "national", "2024-01-01", 14, feeds.national(("soon", 1), (time, 40))),
+    ]
+    facts, newer = feeds.facts(spark, downloads=downloads), day("2024-01-01")
+    shares = rows_of(facts.arranged("national_mix"), "fuel_id", "share_pct", "window_start")
+    assert shares == [(1, 7, newer), (8, 2, newer)]
+    assert rows_of(facts.arranged("national_intensity"), "forecast", "window_start") == [(30, newer)]
