@@ -82,3 +82,12 @@ def test_national_repeats_are_resolved_across_overlapping_windows_of_two_years(s
     shares = rows_of(facts.arranged("national_mix"), "fuel_id", "share_pct", "window_start")
     assert shares == [(1, 7, newer), (8, 2, newer)]
     assert rows_of(facts.arranged("national_intensity"), "forecast", "window_start") == [(30, newer)]
+
+
+def test_prices_are_shuffled_as_lists_and_unusable_rates_keep_their_place(spark, capsys):
+    ten, eleven = "2024-05-02T10:00", "2024-05-02T11:00"
+    rates = [None, (ten, None), (ten, 1e9), (None, 1.0), (eleven, float("nan")), (ten, 2.0), (eleven, 3.0), (ten, 4.0)]
+    facts = feeds.facts(spark, downloads=[download(1, "prices")], price_feed=[feeds.prices(1, 1, "A", rates)])
+    prices = facts.arranged("prices")
+    assert gathered_columns(prices, capsys).isdisjoint({"period_start_utc", "rates"})
+    assert rows_of(prices, "hour(period_start_utc)", "price_p_kwh") == [(10, 2), (11, 3)]
